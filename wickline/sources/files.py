@@ -1,0 +1,66 @@
+"""The few file operations that DataFrames lack, on any Hadoop file system."""
+
+from pyspark.sql import SparkSession
+
+
+def join(root: str, *parts: str) -> str:
+    """A path below ``root``, which may be a local path or a URI."""
+    return "/".join([root.rstrip("/"), *parts])
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    configuration = spark._jsparkSession.sessionState().newHadoopConf()
+    return location.getFileSystem(configuration), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def qualify(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def children(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names directly inside a folder; none if it is missing."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file, and the folders above it."""
+    system, location = _locate(spark, path)
+    system.create(location, True).close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, True)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small text file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a staging file or folder that the caller made under a fresh name in this run."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)

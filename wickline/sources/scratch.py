@@ -1,0 +1,55 @@
+"""Working space that outlives any executor: the shared folder in ``spark.checkpoint.dir``."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wickline.sources import files
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names for intermediate results.
+
+    A local session without one gets a temporary folder. A cluster has to name its own, because
+    executors on other machines could not see a folder made here.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="wickline-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that nothing has used."""
+    return files.join(shared_folder(spark), "wickline", f"{label}-{uuid.uuid4().hex}")
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Write ``rows`` to the shared folder and read them back.
+
+    This cuts the lineage, fixes values that differ between evaluations and gives the planner a
+    true size. The result can be read many times and survives the loss of executors.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, label)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors within a block. Lost parts are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
