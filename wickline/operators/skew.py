@@ -1,0 +1,89 @@
+"""Size checks that choose between a direct plan and one that spreads a hot group."""
+
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wickline.sources.scratch import materialize
+
+GROUP_ROWS_SETTING = "spark.wickline.maxGroupRows"
+BROADCAST_ROWS_SETTING = "spark.wickline.maxBroadcastRows"
+
+
+def max_group_rows(spark: SparkSession) -> int:
+    """The most rows of one key that a single task is asked to put in order."""
+    return int(spark.conf.get(GROUP_ROWS_SETTING, "2000000"))
+
+
+def max_broadcast_rows(spark: SparkSession) -> int:
+    """The most rows of a narrow table that are copied to every executor."""
+    return int(spark.conf.get(BROADCAST_ROWS_SETTING, "1000000"))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by ``keys`` into the session's full number of partitions.
+
+    Adaptive execution merges partitions by their bytes. This keeps them apart for steps whose
+    cost lies in computing or in the rows they generate.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def broadcast_if_small(rows: DataFrame, count: int | None = None) -> DataFrame:
+    """Mark ``rows`` for broadcast if their count allows it; otherwise the join shuffles."""
+    count = rows.count() if count is None else count
+    return F.broadcast(rows) if count <= max_broadcast_rows(rows.sparkSession) else rows
+
+
+def join_on_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on equal keys, null equal to null, and keep the keys of ``rows``."""
+    twins = {key: f"_other_{key}" for key in keys}
+    same = reduce(and_, (F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()))
+    return rows.join(other.withColumnsRenamed(twins), same, how).drop(*twins.values())
+
+
+class HotSplit(NamedTuple):
+    """A table divided by whether a row's key has too many rows for one task."""
+
+    ordinary: DataFrame
+    hot: DataFrame
+    n_hot_rows: int
+
+
+def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotSplit | None:
+    """Separate the keys with more than ``max_group_rows`` rows; ``None`` if there are none.
+
+    This runs one pre-aggregated count that reads the key columns only.
+    """
+    limit = max_group_rows(rows.sparkSession)
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit)
+    if sizes.isEmpty():
+        return None
+    sizes = materialize(sizes, "hot-keys")
+    n_keys, n_rows = sizes.agg(F.count("*"), F.sum("_rows")).first()
+    hot_keys = broadcast_if_small(sizes.select(*keys), n_keys)
+    return HotSplit(
+        ordinary=join_on_keys(rows, hot_keys, keys, "left_anti"),
+        hot=join_on_keys(rows, hot_keys, keys, "left_semi"),
+        n_hot_rows=n_rows,
+    )
+
+
+def count_copies(rows: DataFrame, name: str) -> DataFrame:
+    """Each distinct row once, with the number of its copies in the column ``name``."""
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias(name))
+
+
+def repeat_rows(rows: DataFrame, copies: str, chunk_rows: int = 100_000) -> DataFrame:
+    """The inverse of ``count_copies``. Many tasks share the copies of a much repeated row."""
+    total, done = F.col(copies), F.col("_done")
+    chunks = rows.withColumn("_done", F.explode(F.sequence(F.lit(0), total - 1, F.lit(chunk_rows))))
+    return (
+        spread(chunks, *chunks.columns)
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least(total - done, F.lit(chunk_rows)))))
+        .drop(copies, "_done", "_copy")
+    )
