@@ -4,3 +4,24 @@ Every public function here takes ``(spark, data_dir)`` and returns a DataFrame.
 after a function, such as ``CANDLE_GAPS_SQL``, states the same result in DuckDB SQL; the tests
 compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def available() -> dict[str, Query]:
+    """All ready-made queries by name."""
+    found = {}
+    for listed in pkgutil.iter_modules(__path__):
+        module = importlib.import_module(f"{__name__}.{listed.name}")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            is_own = function.__module__ == module.__name__ and not name.startswith("_")
+            if is_own and "data_dir" in inspect.signature(function).parameters:
+                found[name] = function
+    return found
