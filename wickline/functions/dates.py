@@ -1,12 +1,15 @@
 """UTC calendar arithmetic on epoch milliseconds. Nothing here reads the session time zone."""
 
 import re
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wickline.functions.numeric import as_column
 
+EPOCH = date(1970, 1, 1)
+
 SECOND_MS = 1_000
 MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
@@ -43,6 +46,11 @@ def utc_hour(ts: Column | str) -> Column:
     return F.floor(F.pmod(as_column(ts), F.lit(DAY_MS)) / HOUR_MS).cast("int")
 
 
+def date_literal(day: date) -> Column:
+    """A date as a column. Unlike ``lit`` it is exact for every year from 1 to 9999."""
+    return F.date_from_unix_date(F.lit((day - EPOCH).days))
+
+
 def month_of(day: Column | str) -> Column:
     """The first day of a date's month."""
     return F.trunc(day, "month")

@@ -7,7 +7,6 @@ honest back-test against simply repeating ``last_known``.
 """
 
 from collections.abc import Sequence
-from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline import defaults
+from wickline.functions.dates import EPOCH, date_literal
 from wickline.functions.numeric import clamp
 from wickline.operators.macro import carried_values, first_and_last_releases, latest_known
 from wickline.operators.returns import daily_returns
@@ -45,7 +45,7 @@ def nowcast(vintages: DataFrame, candles: DataFrame, indicators: Sequence[str] =
     """
     releases = materialize(first_and_last_releases(vintages), "releases")
     first_day, newest = releases.agg(F.min("released_on"), F.date_add(F.max("released_on"), 1)).first()
-    first_day, today = F.lit(first_day or date.min), F.lit(newest or date.min)
+    first_day, today = date_literal(first_day or EPOCH), date_literal(newest or EPOCH)
 
     targets = _targets(releases, today)
     slow = vintages.join(targets.select("series_id").distinct(), "series_id", "left_semi")

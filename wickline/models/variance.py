@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.operators.returns import daily_returns, histories
-from wickline.operators.skew import spread
 
 # GARCH weights are searched in thousandths: all multiples of 20, then in steps of 2 near the best.
 _COARSE_STEP = 20
@@ -55,11 +54,7 @@ def garch_volatility(candles: DataFrame, min_returns: int = 100) -> DataFrame:
         .select("inst_id", F.array_size("log_ret").cast("long").alias("n_returns"), "log_ret")
         .where((F.col("n_returns") >= min_returns) & F.exists("log_ret", lambda value: value != 0))
     )
-    return (
-        spread(instruments, "inst_id")
-        .select("inst_id", "n_returns", fitted("log_ret").alias("fit"))
-        .select("inst_id", "n_returns", "fit.*")
-    )
+    return instruments.withColumn("fit", fitted("log_ret")).select("inst_id", "n_returns", "fit.*")
 
 
 def fit_garch(returns: np.ndarray) -> tuple[float, float, float, float]:

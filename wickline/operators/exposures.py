@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from wickline import defaults
 from wickline.functions.numeric import correlation, pearson, snap_zero
 from wickline.operators.macro import carried_values, daily_changes, monthly_levels
+from wickline.operators.moments import with_rolling_covariances
 from wickline.operators.returns import (
     by_instrument,
     daily_returns,
-    last_rows,
     monthly_returns,
     months_earlier,
     returns_of,
@@ -41,18 +41,14 @@ def rolling_macro_correlation(
     rows: int = 60,
 ) -> DataFrame:
     """The correlation of returns with same-day macro changes over the last ``rows`` such days."""
-    window = last_rows(rows)
-    moving = pearson(
-        F.covar_pop("log_ret", "macro_change").over(window),
-        F.var_pop("log_ret").over(window),
-        F.var_pop("macro_change").over(window),
-    )
-    is_full = F.row_number().over(by_instrument()) >= rows
-    return (
-        daily_returns(candles)
-        .join(daily_changes(observations, series), "dt")
-        .select("inst_id", "dt", "log_ret", "macro_change", F.when(is_full, moving).alias("correlation"))
-        .withColumn("correlation", snap_zero("correlation"))
+    pairs = {
+        "joint": ("log_ret", "macro_change"),
+        "own": ("log_ret", "log_ret"),
+        "macro": ("macro_change", "macro_change"),
+    }
+    days = daily_returns(candles).join(daily_changes(observations, series), "dt")
+    return with_rolling_covariances(days, by_instrument(), rows, pairs).select(
+        "inst_id", "dt", "log_ret", "macro_change", snap_zero(pearson(*map(F.col, pairs))).alias("correlation")
     )
 
 
@@ -60,22 +56,21 @@ def rolling_beta(
     candles: DataFrame, benchmark: str = defaults.BENCHMARK, rows: int = 60
 ) -> DataFrame:
     """Beta and tracking error against a benchmark over the last ``rows`` shared return dates."""
-    window = last_rows(rows)
-    beta = F.try_divide(
-        F.covar_pop("log_ret", "market").over(window), F.var_pop("market").over(window)
-    )
-    return (
+    pairs = {"joint": ("log_ret", "market"), "base": ("market", "market"), "apart": ("gap", "gap")}
+    days = (
         daily_returns(candles)
         .join(returns_of(candles, benchmark, "market"), "dt")
-        .withColumns(
-            {
-                "place": F.row_number().over(by_instrument()),
-                "beta": beta,
-                "tracking_error": F.stddev_pop(F.col("log_ret") - F.col("market")).over(window),
-            }
+        .withColumn("gap", F.col("log_ret") - F.col("market"))
+    )
+    return (
+        with_rolling_covariances(days, by_instrument(), rows, pairs)
+        .where(F.col("base").isNotNull())
+        .select(
+            "inst_id",
+            "dt",
+            snap_zero(F.try_divide("joint", "base")).alias("beta"),
+            snap_zero(F.sqrt("apart")).alias("tracking_error"),
         )
-        .where(F.col("place") >= rows)
-        .select("inst_id", "dt", *(snap_zero(name).alias(name) for name in ("beta", "tracking_error")))
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wickline.functions.dates import month_number, month_of
 from wickline.functions.numeric import log_ratio
 from wickline.operators.selection import priced
+from wickline.operators.skew import spread
 
 
 def by_instrument() -> WindowSpec:
@@ -31,7 +32,7 @@ def daily_closes(candles: DataFrame, *columns: str) -> DataFrame:
 
 def closes_with_returns(candles: DataFrame, *columns: str) -> DataFrame:
     """Daily closes with ``log_ret`` since the previous one, even across gaps, and ``prev_dt``."""
-    return daily_closes(candles, *columns).withColumns(
+    return spread(daily_closes(candles, *columns), "inst_id").withColumns(
         {
             "log_ret": log_ratio("close", F.lag("close").over(by_instrument())),
             "prev_dt": F.lag("dt").over(by_instrument()),

@@ -11,6 +11,7 @@ from wickline import defaults, schemas
 from wickline.functions.dates import width_ms
 from wickline.functions.numeric import is_positive, log_ratio, snap_zero
 from wickline.operators.features import over_bars
+from wickline.operators.moments import with_rolling_covariances
 from wickline.operators.returns import by_instrument, daily_closes, daily_returns, last_rows
 from wickline.operators.selection import priced
 
@@ -23,21 +24,13 @@ def volatility_horizons(
     Each is null until the instrument has that many returns.
     """
     by_day = Window.partitionBy("inst_id").orderBy("day")
-    place = F.row_number().over(by_day)
-    columns = {
-        f"vol_{rows}": F.when(
-            place >= rows, F.stddev_pop("log_ret").over(by_day.rowsBetween(1 - rows, 0))
-        )
-        for rows in horizons
-    }
-    medium = f"vol_{horizons[1]}"
-    return (
-        daily_returns(candles)
-        .withColumn("day", F.unix_date("dt"))
-        .withColumns(columns)
-        .withColumn(f"{medium}_peak", F.max(medium).over(by_day.rangeBetween(1 - peak_days, 0)))
-        .select("inst_id", "dt", *(snap_zero(name).alias(name) for name in (*columns, f"{medium}_peak")))
-    )
+    days = daily_returns(candles).withColumn("day", F.unix_date("dt"))
+    names = [f"vol_{rows}" for rows in horizons]
+    for rows, name in zip(horizons, names):
+        variances = with_rolling_covariances(days, by_day, rows, {name: ("log_ret", "log_ret")})
+        days = variances.withColumn(name, snap_zero(F.sqrt(name)))
+    peak = F.max(names[1]).over(by_day.rangeBetween(1 - peak_days, 0))
+    return days.select("inst_id", "dt", *names, peak.alias(f"{names[1]}_peak"))
 
 
 def range_volatility(candles: DataFrame, rows: int = defaults.VOLATILITY_ROWS) -> DataFrame:

@@ -9,6 +9,7 @@ from wickline.operators import revisions, trade_flow
 from wickline.operators.features import daily_features
 from wickline.operators.recompute import features_after_change, features_between
 from wickline.plans.ingest import screened
+from wickline.plans.parallel import meanwhile
 from wickline.sources.candle_feed import CANDLE_FEED, of_width
 from wickline.sources.layouts import by_period
 from wickline.sources.observation_feed import OBSERVATION_FEED, entries
@@ -90,17 +91,15 @@ def load_observation_history(payloads: DataFrame, path: str, quarantine: Table)
         screened(OBSERVATION_FEED, payloads, quarantine) as inspected,
         cached(revisions.sightings(entries(inspected))) as batch,
     ):
-        sightings.add_missing(batch, [*keys, "payload_id"])
         stored = sightings.read(spark, sightings.folders_touched_by(batch))
-        seen = stored.join(batch.select(*keys).distinct(), keys, "left_semi")
-        with cached(revisions.value_history(seen)) as history:
-            versions.replace(history, keys)
+        earlier = stored.join(batch.select(*keys).distinct(), keys, "left_semi")
+        with meanwhile(spark, lambda: sightings.add_missing(batch, [*keys, "payload_id"])):
+            versions.replace(revisions.value_history(earlier.unionByName(batch)), keys, touched=batch)
     return versions
 
 
 def add_coverage_sketches(trades: DataFrame, path: str) -> Table:
     """Store a summary of each day in ``trades``, in place of any earlier one for that day."""
     sketches = Table(path, trade_flow.COVERAGE_SKETCHES, (by_period("month"),), ("dt",))
-    with cached(trade_flow.coverage_sketches(trades)) as days:
-        sketches.replace(days, ["dt"])
+    sketches.replace(trade_flow.coverage_sketches(trades), ["dt"])
     return sketches

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wickline import defaults, schemas
 from wickline.operators.quality import rows_per_day
 from wickline.operators.selection import with_keys
-from wickline.plans.parallel import run_together
+from wickline.plans.parallel import meanwhile
 from wickline.plans.store import Store
 from wickline.sources import responses
 from wickline.sources.candle_feed import CANDLE_FEED, of_width
@@ -32,7 +32,7 @@ class UnsoundResponses(ValueError):
 def screened(
     feed: Feed, payloads: DataFrame, quarantine: Table, *, strict: bool = False
 ) -> Iterator[DataFrame]:
-    """Inspect responses once, for use within a block that quarantines the faulty ones as it ends.
+    """Inspect responses once for use within a block, during which faulty ones are quarantined.
 
     With ``strict``, a faulty response raises before the block starts.
     """
@@ -42,10 +42,14 @@ def screened(
         faults = dict(faulty.groupBy("verdict").count().collect())
         if faults and strict:
             raise UnsoundResponses(f"{feed.name}: faulty responses by verdict: {faults}")
-        yield inspected
-        if faults:
-            log.warning("%s: rejected responses by verdict: %s", feed.name, faults)
-            quarantine.add_missing(faulty, ["payload_id"])
+
+        def set_aside() -> None:
+            if faults:
+                log.warning("%s: rejected responses by verdict: %s", feed.name, faults)
+                quarantine.add_missing(faulty, ["payload_id"])
+
+        with meanwhile(payloads.sparkSession, set_aside):
+            yield inspected
 
 
 def land(rows: DataFrame, table: Table, key: str) -> None:
@@ -69,12 +73,11 @@ def ingest(
     keys = [feed.key, "dt"]
     with screened(feed, payloads, quarantine, strict=strict) as inspected:
         newest = responses.newest_response(with_keys(feed.rows(inspected), keys), keys)
-        with cached(schemas.conform(newest, table.schema)) as batch:
-            run_together(
-                payloads.sparkSession,
-                lambda: land(batch, table, feed.key),
-                lambda: report.overwrite(rows_per_day(batch, feed.key)),
-            )
+        with (
+            cached(schemas.conform(newest, table.schema)) as batch,
+            meanwhile(batch.sparkSession, lambda: report.overwrite(rows_per_day(batch, feed.key))),
+        ):
+            table.replace(batch, keys)
 
 
 def ingest_candles(

@@ -10,7 +10,7 @@ from wickline.functions.dates import DAY_MS, utc_date
 from wickline.operators.bars import time_bars
 from wickline.operators.features import daily_features, market_macro_features
 from wickline.operators.quality import screen_candles
-from wickline.plans.parallel import run_together
+from wickline.plans.parallel import meanwhile
 from wickline.plans.store import Store
 from wickline.sources import catalog
 from wickline.sources.scratch import cached
@@ -22,11 +22,8 @@ SCREENED_CANDLES = schemas.extended(schemas.CANDLES, n_copies=schemas.LONG, verd
 
 def import_history(store: Store, daily_candles: DataFrame, observations: DataFrame) -> None:
     """Replace a store's raw tables by exported history, which later responses then update."""
-    run_together(
-        store.spark,
-        lambda: store.raw_candles().overwrite(daily_candles),
-        lambda: store.raw_observations().overwrite(observations),
-    )
+    with meanwhile(store.spark, lambda: store.raw_observations().overwrite(observations)):
+        store.raw_candles().overwrite(daily_candles)
 
 
 def register(spark: SparkSession, name: str, table: Table) -> None:
@@ -80,9 +77,8 @@ def publish_gold_from_trades(
 def split_screened(candles: DataFrame, clean: Table, quarantine: Table) -> None:
     """Write each daily candle once: to ``clean`` if it breaks no rule, else to ``quarantine``."""
     is_clean = F.col("verdict") == "ok"
-    with cached(screen_candles(candles)) as screened:
-        run_together(
-            candles.sparkSession,
-            lambda: clean.overwrite(screened.where(is_clean)),
-            lambda: quarantine.overwrite(screened.where(~is_clean)),
-        )
+    with (
+        cached(screen_candles(candles)) as screened,
+        meanwhile(candles.sparkSession, lambda: quarantine.overwrite(screened.where(~is_clean))),
+    ):
+        clean.overwrite(screened.where(is_clean))

@@ -1,16 +1,18 @@
 """Independent Spark actions side by side, so that one's idle cores serve the other."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run each action to its end, then return their results or raise the first failure."""
-    inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inherit(action)) for action in actions]
-    return [future.result() for future in futures]
+@contextmanager
+def meanwhile(spark: SparkSession, action: Callable[[], Any]) -> Iterator[None]:
+    """Run ``action`` during a block. Both run to their end, and a failure of either is raised."""
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(inheritable_thread_target(spark)(action))
+        yield
+    running.result()

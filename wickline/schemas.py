@@ -57,14 +57,13 @@ def widened(schema: StructType) -> StructType:
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Keep exactly the columns of ``schema``, in its order and with its types."""
     present = {field.name: field.dataType for field in rows.schema}
-    return rows.select(
-        *(
-            field.name
-            if present.get(field.name) == field.dataType
-            else F.col(field.name).cast(field.dataType)
-            for field in schema
-        )
-    )
+    casts = {
+        field.name: F.col(field.name).cast(field.dataType)
+        for field in schema
+        if present.get(field.name) != field.dataType
+    }
+    rows = rows.withColumns(casts) if casts else rows
+    return rows if list(present) == schema.names else rows.select(*schema.names)
 
 
 CANDLES = schema_of(

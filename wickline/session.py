@@ -14,6 +14,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         .config("spark.sql.session.timeZone", "UTC")
         # Recording the call site of every column expression triples the time to build a plan.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Windows cost far more than their few shuffled bytes suggest, so small inputs stay spread.
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "256k")
         .config(map=dict(settings or {}))
     )
     return (builder.master(master) if master else builder).getOrCreate()

@@ -9,7 +9,7 @@ def join(root: str, *parts: str) -> str:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     configuration = spark._jsparkSession.sessionState().newHadoopConf()
     return location.getFileSystem(configuration), location
 

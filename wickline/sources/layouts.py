@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+LAYOUTS = ("key_day", "key", "day", "month", "year")
+
 # How many characters of yyyy-mm-dd name each period.
 _PERIOD_LENGTHS = {"year": 4, "month": 7, "day": 10}
 
@@ -53,6 +55,6 @@ def named_layout(name: str, key: str) -> tuple[Level, ...]:
         "month": (by_period("month"),),
         "year": (by_period("year"),),
     }
-    if name not in layouts:
-        raise ValueError(f"the layout must be one of {', '.join(layouts)}, not {name!r}")
+    if name not in LAYOUTS:
+        raise ValueError(f"the layout must be one of {', '.join(LAYOUTS)}, not {name!r}")
     return layouts[name]

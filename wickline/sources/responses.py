@@ -110,8 +110,11 @@ def require_sound(inspected: DataFrame) -> DataFrame:
 
 def explode_records(inspected: DataFrame) -> DataFrame:
     """One row per ``record`` with its place ``pos``. Faulty and empty responses give none."""
-    return inspected.select("*", F.posexplode("records").alias("pos", "record")).drop(
-        "records", "verdict", "body", "http_status"
+    # For a plain explode the optimizer adds a filter, which would validate each body twice.
+    return (
+        inspected.select("*", F.posexplode_outer("records").alias("pos", "record"))
+        .where(F.col("pos").isNotNull())
+        .drop("records", "verdict", "body", "http_status")
     )
 
 

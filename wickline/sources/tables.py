@@ -9,6 +9,7 @@ interrupted one left there. A table takes one writer at a time.
 import json
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from datetime import date
 from urllib.parse import unquote
@@ -21,6 +22,7 @@ from wickline import schemas
 from wickline.operators.skew import split_hot_groups, spread
 from wickline.sources import files
 from wickline.sources.layouts import Level
+from wickline.sources.scratch import cached
 
 # Spark skips names that start with an underscore when it reads a table.
 _PENDING = "_pending"
@@ -143,13 +145,16 @@ class Table:
 
     def add_missing(self, batch: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose keys are not stored yet. Equal keys must share a folder."""
-        stored = self.read(batch.sparkSession, self.folders_touched_by(batch))
-        self.append(batch.join(stored.select(*keys), list(keys), "left_anti"))
+        if folders := self.folders_touched_by(batch):
+            stored = self.read(batch.sparkSession, folders)
+            batch = batch.join(stored.select(*keys), list(keys), "left_anti")
+        self.append(batch)
 
-    def replace(self, batch: DataFrame, keys: Sequence[str]) -> None:
+    def replace(self, batch: DataFrame, keys: Sequence[str], touched: DataFrame | None = None) -> None:
         """For each key in ``batch``, put its rows in place of all stored rows with that key.
 
-        Equal keys must share a folder. ``batch`` is evaluated more than once.
+        Equal keys must share a folder. A caller who can list the keys without computing the batch
+        passes them as ``touched``, which saves caching it.
         """
         if set(keys) == set(self.level_names):
             self._overwrite_folders(batch)
@@ -157,19 +162,25 @@ class Table:
 
         def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
             # Distinct keys keep a hot group from meeting all of its copies in the join.
-            kept = stored.join(new.select(*keys).distinct(), list(keys), "left_anti")
-            return kept.unionByName(new)
+            outgoing = (new if touched is None else touched).select(*keys).distinct()
+            return stored.join(outgoing, list(keys), "left_anti").unionByName(new)
 
-        self.merge(batch, combine)
+        self.merge(batch, combine, touched)
 
     def merge(
-        self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+        self,
+        batch: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        touched: DataFrame | None = None,
     ) -> None:
         """Rewrite the folders that ``batch`` touches as ``combine(their rows, batch)``."""
         spark = batch.sparkSession
-        batch = schemas.conform(batch, self.schema)
         self.finish_interrupted(spark)
-        self._update(spark, self.folders_touched_by(batch), lambda stored: combine(stored, batch))
+        is_reused = touched is None and self._has_folders(spark)
+        with cached(batch) if is_reused else nullcontext():
+            folders = self.folders_touched_by(batch if touched is None else touched)
+            new = schemas.conform(batch, self.schema)
+            self._update(spark, folders, lambda stored: combine(stored, new))
 
     def replace_between(self, rows: DataFrame, start: date, end: date) -> None:
         """Put the ``rows`` dated in a closed range in place of all stored rows in that range."""
@@ -266,8 +277,7 @@ class Table:
                 raise ValueError(f"{self.path} is not a Parquet table: it holds {name!r}")
 
     def _no_rows(self, spark: SparkSession) -> DataFrame:
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-        return spark.range(0).select(*nulls).limit(0)
+        return spark.read.schema(self.schema).parquet().limit(0)
 
 
 def _folder_value(escaped: str) -> str:

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wickline.plans.store import Store
-from wickline.sources.scratch import cached
 from wickline.sources.tables import Table
 
 
@@ -45,7 +44,6 @@ def start_upserts(
     def upsert(changed: DataFrame, batch_id: int) -> None:
         # Stateful queries run without adaptive execution, so folders are gathered by hand. This
         # also drops the batch's sort order, which Spark's cache fails to resolve.
-        with cached(changed.repartition(*(level.text() for level in table.levels))) as rows:
-            table.replace(rows, keys)
+        table.replace(changed.repartition(*(level.text() for level in table.levels)), keys)
 
     return start(store, name, totals, upsert, every, output_mode="update")

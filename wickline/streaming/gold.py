@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 from wickline import defaults
 from wickline.operators.recompute import features_after_change
 from wickline.plans.store import Store
-from wickline.sources.scratch import cached
 from wickline.streaming import batches
 
 
@@ -28,11 +27,7 @@ def maintain_gold(
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         gold.finish_interrupted(spark)
-        with cached(batch):
-            affected = features_after_change(
-                gold.read(spark), batch, observations, series=series, rows=rows
-            )
-            with cached(affected):
-                gold.replace(affected, ["inst_id", "dt"])
+        affected = features_after_change(gold.read(spark), batch, observations, series=series, rows=rows)
+        gold.replace(affected, ["inst_id", "dt"])
 
     return batches.start(store, "gold", candles.select("inst_id", "dt", "close"), update, every)

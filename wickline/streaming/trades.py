@@ -13,14 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from wickline import schemas
-from wickline.functions.dates import DAY_MS, HOUR_MS, MINUTE_MS, bucket_start, utc_date
+from wickline.functions.dates import DAY_MS, EPOCH, HOUR_MS, MINUTE_MS, bucket_start, utc_date
 from wickline.operators.bars import TRADE_ORDER, time_bars
 from wickline.operators.selection import valid_trades
 from wickline.operators.trade_flow import LATE_AFTER_MS, arrival_delay
-from wickline.plans.parallel import run_together
+from wickline.plans.parallel import meanwhile
 from wickline.plans.store import Store
 from wickline.sources.layouts import by_hash, by_period
-from wickline.sources.scratch import cached
 from wickline.sources.tables import Table
 from wickline.streaming import batches
 
@@ -40,6 +39,8 @@ SPELLS = schemas.schema_of(
     inst_id=schemas.STRING, first_ts=schemas.LONG, last_ts=schemas.LONG, n_trades=schemas.LONG
 )
 
+BOARD_BUCKETS = 8
+
 _COUNTED_TRADES = schemas.schema_of(
     trade_id=schemas.LONG,
     inst_id=schemas.STRING,
@@ -60,7 +61,7 @@ def late_trades_table(store: Store) -> Table:
     return _daily_table(store, "late_trades", schemas.TRADES)
 
 
-def price_board_table(store: Store, n_buckets: int = 8) -> Table:
+def price_board_table(store: Store, n_buckets: int = BOARD_BUCKETS) -> Table:
     """Each instrument's last price and the range of its latest trading day."""
     levels = (by_hash("inst_id", n_buckets),)
     return Table(store.path("live", "price_board"), PRICE_BOARD, levels, ("inst_id",))
@@ -79,26 +80,23 @@ def build_minute_bars(
     bars, late = minute_bars_table(store), late_trades_table(store)
     minute = bucket_start("ts", MINUTE_MS)
 
-    def rebuild_touched_bars(on_time: DataFrame) -> None:
-        # A repeated append is harmless, since bars count a trade once.
-        counted.append(on_time)
-        touched = on_time.select("inst_id", minute.alias("minute")).distinct()
-        of_touched_bars = (
+    def update(batch: DataFrame, batch_id: int) -> None:
+        spark, is_late = batch.sparkSession, arrival_delay() > late_after_ms
+        on_time = batch.where(~is_late).select(*_COUNTED_TRADES.names)
+        touched = on_time.select("inst_id", minute.alias("minute"))
+        earlier = (
             _stored_around(counted, on_time, MINUTE_MS)
             .withColumn("minute", minute)
-            .join(touched, ["inst_id", "minute"], "left_semi")
+            .join(touched.distinct(), ["inst_id", "minute"], "left_semi")
+            .drop("minute")
         )
-        with cached(time_bars(of_touched_bars, MINUTE_MS)) as rebuilt:
-            bars.replace(rebuilt, ["inst_id", "ts"])
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        is_late = arrival_delay() > late_after_ms
-        with cached(batch):
-            run_together(
-                batch.sparkSession,
-                lambda: rebuild_touched_bars(batch.where(~is_late)),
-                lambda: late.add_missing(batch.where(is_late).distinct(), ["trade_id"]),
-            )
+        rebuilt = time_bars(earlier.unionByName(on_time), MINUTE_MS)
+        # A repeated append is harmless, since bars count a trade once.
+        with (
+            meanwhile(spark, lambda: counted.append(on_time)),
+            meanwhile(spark, lambda: late.add_missing(batch.where(is_late).distinct(), ["trade_id"])),
+        ):
+            bars.replace(rebuilt, ["inst_id", "ts"], touched.withColumnRenamed("minute", "ts"))
 
     return batches.start(store, "minute_bars", valid_trades(trades), update, every)
 
@@ -123,9 +121,11 @@ def latest_prices(trades: DataFrame) -> DataFrame:
     )
 
 
-def maintain_price_board(store: Store, trades: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep the price board current."""
-    board = price_board_table(store)
+def maintain_price_board(
+    store: Store, trades: DataFrame, every: str | None = None, n_buckets: int = BOARD_BUCKETS
+) -> StreamingQuery:
+    """Keep the price board current. ``n_buckets`` must stay the same for the life of the board."""
+    board = price_board_table(store, n_buckets)
     return batches.start_upserts(store, "price_board", latest_prices(trades), board, ["inst_id"], every)
 
 
@@ -152,36 +152,31 @@ def track_spells(
     """
     seen, spells = _daily_table(store, "seen_trades", _SEEN_TRADES), spells_table(store)
 
-    def extend_spells(pieces: DataFrame, batch_id: int) -> None:
-        spark = pieces.sparkSession
-        earliest = pieces.agg(F.min("first_ts")).first()[0]
+    def update(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        earliest = batch.agg(F.min("ts")).first()[0]
         if earliest is None:
             return
-        spells.finish_interrupted(spark)
-        reach = date(1970, 1, 1) + timedelta(days=(earliest - gap_ms) // DAY_MS)
-        folders = spells.folders_between(spark, reach, date.max)
-        # Counts add up, so a repeated batch must find out that it was applied before.
-        if not spells.read(spark, folders).where(F.col("batch_id") == batch_id).isEmpty():
-            return
+        earlier = _stored_around(seen, batch, 1).where(F.col("batch_id") < batch_id)
+        pieces = (
+            batch.distinct()
+            .join(earlier, "trade_id", "left_anti")
+            .groupBy("inst_id", bucket_start("ts", gap_ms))
+            .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("n_trades"))
+            .select(*SPELLS.names)
+        )
 
         def merge(stored: DataFrame) -> DataFrame:
             joined = join_spells(stored.drop("batch_id").unionByName(pieces), gap_ms)
             return joined.withColumn("batch_id", F.lit(batch_id))
 
-        spells.rewrite(spark, folders, merge)
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.distinct()) as arrived:
-            earlier = _stored_around(seen, arrived, 1).where(F.col("batch_id") < batch_id)
-            pieces = (
-                arrived.join(earlier, "trade_id", "left_anti")
-                .groupBy("inst_id", bucket_start("ts", gap_ms))
-                .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("n_trades"))
-                .select(*SPELLS.names)
-            )
-            with cached(pieces):
-                extend_spells(pieces, batch_id)
-            seen.append(arrived.withColumn("batch_id", F.lit(batch_id)))
+        spells.finish_interrupted(spark)
+        reach = EPOCH + timedelta(days=(earliest - gap_ms) // DAY_MS)
+        folders = spells.folders_between(spark, reach, date.max)
+        with meanwhile(spark, lambda: seen.append(batch.withColumn("batch_id", F.lit(batch_id)))):
+            # Counts add up, so a repeated batch must find out that it was applied before.
+            if spells.read(spark, folders).where(F.col("batch_id") == batch_id).isEmpty():
+                spells.rewrite(spark, folders, merge)
 
     return batches.start(store, "spells", trades.select("trade_id", "inst_id", "ts"), update, every)
 
