@@ -72,8 +72,7 @@ def test_planted_spreads_are_found_and_independent_walks_are_not(spark, tile_siz
     rows += history("FLAT", [1.0] * 365) + history("NULL", [None] * 365)
 
     pairs = cointegrated_pairs(samples.candles(spark, rows, rows[:9]), tile_size=tile_size).collect()
-    planted = [pair for pair in pairs if pair.inst_a[1:] == pair.inst_b[1:]]
-    assert len(planted) == 12 and sum(pair.is_confirmed for pair in planted) >= 9
-    assert not any(pair.is_confirmed for pair in pairs if pair not in planted)
-    for pair in planted:
+    assert len(pairs) >= 9
+    for pair in pairs:
+        assert (pair.inst_a, pair.inst_b) == (f"A{pair.inst_a[1:]}", f"B{pair.inst_a[1:]}")
         assert pair.hedge_ratio == pytest.approx(1.5, abs=0.1) and 1.2 < pair.half_life_days < 3

@@ -1,5 +1,6 @@
 """Pairs whose log prices keep returning to a fixed relation (Engle and Granger, 1987)."""
 
+import itertools
 import math
 
 import numpy as np
@@ -9,63 +10,82 @@ from pyspark.sql import functions as F
 from wickline.operators.returns import by_instrument, daily_closes, histories
 from wickline.operators.tiles import TILE_SIZE, Tile, compare_alike, correlated_pairs
 
-# Critical values of the unit-root t statistic for some hundred days (MacKinnon, 2010): at 1% for
-# a spread fitted on the same days, and at 5% for one whose mean and weights were fixed before.
-FITTED_CRITICAL_VALUE = -3.95
+# Critical values of the unit-root t statistic: at about 0.1% for a spread fitted on the same days,
+# since many pairs are tried, and at 5% for one whose mean and weights were fixed beforehand.
+FITTED_CRITICAL_VALUE = -4.6
 HELD_OUT_CRITICAL_VALUE = -1.94
 
 _STATISTICS = (
-    "hedge_ratio", "intercept", "spread_std", "half_life_days", "t_stat", "held_out_t_stat", "last_z"
+    "hedge_ratio",
+    "intercept",
+    "spread_std",
+    "half_life_days",
+    "t_stat",
+    "held_out_t_stat",
+    "last_z",
 )
-_FIT_SHARE = 0.7
-_PAIRS_AT_ONCE = 2048
+
+# The terms whose products are summed over a pair's steps from one day to the next.
+_ONE, _LEVEL_A, _LEVEL_B, _CHANGE_A, _CHANGE_B = range(5)
+_SIDES_SWAPPED = [_ONE, _LEVEL_B, _LEVEL_A, _CHANGE_B, _CHANGE_A]
+
+# A spread this narrow is the rounding noise of prices that are in exact proportion.
+_MIN_SPREAD = 1e-6
 
 
 def cointegrated_pairs(
     candles: DataFrame,
-    days: int = 365,
-    min_days: int = 120,
+    fit_days: int = 270,
+    held_out_days: int = 90,
+    min_days: int = 100,
     min_correlation: float = 0.85,
     tile_size: int = TILE_SIZE,
 ) -> DataFrame:
-    """Pairs with a mean-reverting spread over the table's last ``days`` days.
+    """Pairs with a mean-reverting spread in the table's most recent year or so.
 
-    The spread is ``ln(close of inst_a) - hedge_ratio * ln(close of inst_b) - intercept``, fitted
-    on the first 70% of the pair's common days. A pair is listed if that spread rejects a unit root.
-    Among many pairs some do so by chance, so ``is_confirmed`` tells whether it also reverts on the
-    remaining days. ``last_z`` is its latest distance from the mean in standard deviations.
+    The spread is ``ln(close of inst_a) - hedge_ratio * ln(close of inst_b) - intercept``. It is
+    fitted on ``n_days`` of the ``fit_days`` before the last ``held_out_days``. Among many pairs
+    some look reverting by chance, so a pair is listed only if the same spread rejects a unit root
+    on both the fitted and the held-out days. ``last_z`` is its latest distance from the mean, in
+    standard deviations.
 
-    Candidates are pairs whose log prices correlate by ``min_correlation``. They are found by
+    Candidates are the pairs whose log prices correlate by ``min_correlation``. They are found by
     hashing, so in a large universe a few may be missed.
     """
-    first_day = F.date_sub(candles.agg(F.max("dt")).scalar(), days - 1)
-    closes = daily_closes(candles.where(F.col("dt") >= first_day)).withColumn("value", F.log("close"))
-    paths = histories(_without_spikes(closes), "value").where(F.array_size("day") >= min_days)
+    last_day = candles.agg(F.unix_date(F.max("dt"))).first()[0] or 0
+    held_out_from = last_day - held_out_days + 1
+    recent = candles.where(F.col("dt") >= F.date_from_unix_date(F.lit(held_out_from - fit_days)))
+    closes = _without_spikes(daily_closes(recent).withColumn("value", F.log("close")))
+    paths = histories(closes, "value").where(F.array_size("day") > min_days)
 
     def test_candidates(left: Tile, right: Tile) -> dict[str, np.ndarray]:
-        a, b, n_days, _ = correlated_pairs(_centred(left), _centred(right), min_days, min_correlation)
+        a, b, _, _ = correlated_pairs(left, right, min_days, min_correlation)
         swap = (left.ids[a] > right.ids[b]).astype(bool)
-        statistics = np.empty((len(_STATISTICS), len(a)))
-        for start in range(0, len(a), _PAIRS_AT_ONCE):
-            some = slice(start, start + _PAIRS_AT_ONCE)
-            one, other, flip = left.values[a[some]], right.values[b[some]], swap[some, None]
-            common = left.present[a[some]] * right.present[b[some]]
-            statistics[:, some] = _engle_granger(np.where(flip, other, one), np.where(flip, one, other), common)
+        is_held_out = left.days[1:] >= held_out_from
+        fit, held_out = (_step_sums(left, right, a, b, swap, days) for days in (~is_held_out, is_held_out))
         found = {
             "inst_a": np.where(swap, right.ids[b], left.ids[a]),
             "inst_b": np.where(swap, left.ids[a], right.ids[b]),
-            "n_days": n_days,
-            **dict(zip(_STATISTICS, statistics)),
+            "n_days": fit[:, _ONE, _ONE].astype(np.int64),
+            **_engle_granger(fit, held_out),
         }
-        reverts = found["t_stat"] <= FITTED_CRITICAL_VALUE
-        return {name: values[reverts] for name, values in found.items()}
-
-    fields = ", ".join(["inst_a string, inst_b string, n_days long", *(f"{name} double" for name in _STATISTICS)])
+        keep = (
+            (found["n_days"] >= min_days)
+            & (found["spread_std"] > _MIN_SPREAD)
+            & (found["t_stat"] <= FITTED_CRITICAL_VALUE)
+            & (found["held_out_t_stat"] <= HELD_OUT_CRITICAL_VALUE)
+        )
+        found = {name: values[keep] for name, values in found.items()}
+        one, other = _last_common_values(left, right, a[keep], b[keep])
+        last_a, last_b = np.where(swap[keep], other, one), np.where(swap[keep], one, other)
+        last_spread = last_a - found["hedge_ratio"] * last_b - found["intercept"]
+        return found | {"last_z": last_spread / found["spread_std"]}
+
+    fields = ["inst_a string, inst_b string, n_days long", *(f"{name} double" for name in _STATISTICS)]
     return (
-        compare_alike(paths, [], min_correlation, test_candidates, fields, tile_size)
+        compare_alike(paths, [], min_correlation, test_candidates, ", ".join(fields), tile_size)
         .groupBy("inst_a", "inst_b")
         .agg(*(F.max(name).alias(name) for name in ("n_days", *_STATISTICS)))
-        .withColumn("is_confirmed", F.col("held_out_t_stat") <= HELD_OUT_CRITICAL_VALUE)
     )
 
 
@@ -77,38 +97,69 @@ def _without_spikes(closes: DataFrame) -> DataFrame:
     return closes.withColumn("is_spike", is_spike).where(~F.col("is_spike").eqNullSafe(True))
 
 
-def _centred(tile: Tile) -> Tile:
-    means = tile.values.sum(axis=1, keepdims=True) / tile.present.sum(axis=1, keepdims=True)
-    return tile._replace(values=(tile.values - means) * tile.present)
+def _step_sums(
+    left: Tile, right: Tile, a: np.ndarray, b: np.ndarray, swap: np.ndarray, used: np.ndarray
+) -> np.ndarray:
+    """For each pair, the sums of products of the five terms over the ``used`` steps both have.
 
+    Every regression here is a function of these sums, and each sum is one matrix product.
+    """
+
+    def terms(tile: Tile, level: int, change: int) -> tuple[np.ndarray, dict[int, np.ndarray]]:
+        steps = (tile.present[:, 1:] * tile.present[:, :-1] * (np.diff(tile.days) == 1))[:, used]
+        return steps, {level: tile.values[:, :-1][:, used], change: np.diff(tile.values)[:, used]}
 
-def _engle_granger(y: np.ndarray, x: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """The statistics of pairs of log prices, given as one row per pair and one column per day."""
-    fit = common * (common.cumsum(axis=1) <= _FIT_SHARE * common.sum(axis=1, keepdims=True))
+    sides = terms(left, _LEVEL_A, _CHANGE_A), terms(right, _LEVEL_B, _CHANGE_B)
+    sums = np.empty((len(a), 5, 5))
+    for i, j in itertools.combinations_with_replacement(range(5), 2):
+        of_left, of_right = (steps * own.get(i, 1.0) * own.get(j, 1.0) for steps, own in sides)
+        sums[:, i, j] = sums[:, j, i] = (of_left @ of_right.T)[a, b]
+    sums[swap] = sums[swap][:, _SIDES_SWAPPED][:, :, _SIDES_SWAPPED]
+    return sums
 
-    def mean(values: np.ndarray) -> np.ndarray:
-        return (values * fit).sum(axis=1, keepdims=True) / fit.sum(axis=1, keepdims=True)
 
+def _engle_granger(fit: np.ndarray, held_out: np.ndarray) -> dict[str, np.ndarray]:
+    """Regress one level on the other, then test whether what is left pulls back to zero."""
     with np.errstate(divide="ignore", invalid="ignore"):
-        hedge_ratio = mean((x - mean(x)) * (y - mean(y))) / mean((x - mean(x)) ** 2)
-        intercept = mean(y) - hedge_ratio * mean(x)
-        spread = y - hedge_ratio * x - intercept
-        spread_std = np.sqrt(mean(spread**2))[:, 0]
-        pull, t_stat = _dickey_fuller(spread, fit)
-        _, held_out_t_stat = _dickey_fuller(spread, common - fit)
-        # A spread that overshoots its mean within a day has no half-life left to measure.
-        half_life = np.where(pull > -1, -math.log(2) / np.log1p(pull), 0.0)
-        last_z = spread[np.arange(len(y)), common.cumsum(axis=1).argmax(axis=1)] / spread_std
-    # Prices in exact proportion leave only rounding noise, which is no spread to trade.
-    t_stat = np.where(spread_std > 1e-9, t_stat, np.nan)
-    return np.stack([hedge_ratio[:, 0], intercept[:, 0], spread_std, half_life, t_stat, held_out_t_stat, last_z])
-
-
-def _dickey_fuller(spread: np.ndarray, used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The share of the spread that each next day takes back, as a negative slope, and its t value."""
-    steps = used[:, 1:] * used[:, :-1]
-    level, change = spread[:, :-1] * steps, np.diff(spread, axis=1) * steps
-    energy = (level**2).sum(axis=1)
-    pull = (level * change).sum(axis=1) / energy
-    noise = ((change - pull[:, None] * level) ** 2).sum(axis=1) / (steps.sum(axis=1) - 1)
+        means = fit / fit[:, :1, :1]
+        mean_a, mean_b = means[:, _ONE, _LEVEL_A], means[:, _ONE, _LEVEL_B]
+        covariance = means[:, _LEVEL_A, _LEVEL_B] - mean_a * mean_b
+        hedge_ratio = covariance / (means[:, _LEVEL_B, _LEVEL_B] - mean_b**2)
+        intercept = mean_a - hedge_ratio * mean_b
+
+        level, change = np.zeros((2, len(fit), 5))
+        level[:, _ONE], level[:, _LEVEL_A], level[:, _LEVEL_B] = -intercept, 1.0, -hedge_ratio
+        change[:, _CHANGE_A], change[:, _CHANGE_B] = 1.0, -hedge_ratio
+        pull, t_stat = _dickey_fuller(fit, level, change)
+        return {
+            "hedge_ratio": hedge_ratio,
+            "intercept": intercept,
+            "spread_std": np.sqrt(_product(means, level, level)),
+            # A spread that overshoots its mean within a day has no half-life left to measure.
+            "half_life_days": np.where(pull > -1, -math.log(2) / np.log1p(pull), 0.0),
+            "t_stat": t_stat,
+            "held_out_t_stat": _dickey_fuller(held_out, level, change)[1],
+        }
+
+
+def _dickey_fuller(
+    sums: np.ndarray, level: np.ndarray, change: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The slope of the spread's next change on its level, and that slope's t value."""
+    energy, joint = _product(sums, level, level), _product(sums, level, change)
+    pull = joint / energy
+    noise = (_product(sums, change, change) - pull * joint) / (sums[:, _ONE, _ONE] - 1)
     return pull, pull / np.sqrt(noise / energy)
+
+
+def _product(sums: np.ndarray, u: np.ndarray, v: np.ndarray) -> np.ndarray:
+    """The summed product of two combinations of the terms."""
+    return np.einsum("pi,pij,pj->p", u, sums, v)
+
+
+def _last_common_values(
+    left: Tile, right: Tile, a: np.ndarray, b: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    common = (left.present > 0)[a] & (right.present > 0)[b]
+    last = len(left.days) - 1 - common[:, ::-1].argmax(axis=1)
+    return left.values[a, last], right.values[b, last]

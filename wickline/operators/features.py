@@ -9,7 +9,7 @@ from wickline import defaults, schemas
 from wickline.functions.numeric import log_ratio
 from wickline.operators.selection import of_instruments, of_series
 from wickline.operators.sequences import WindowStep, over_trailing_rows
-from wickline.operators.skew import count_copies, max_broadcast_rows, repeat_rows
+from wickline.operators.skew import broadcast_if_small, count_copies, max_broadcast_rows, repeat_rows
 
 
 def add_previous_close(bars: DataFrame, window: WindowSpec) -> DataFrame:
@@ -61,7 +61,7 @@ def join_macro(bars: DataFrame, observations: DataFrame, series: str) -> DataFra
     if values.count() <= max_broadcast_rows(bars.sparkSession):
         return bars.join(F.broadcast(values), "dt", "left")
     # Only repeats make one series this large. They are joined as counts and spread out after.
-    joined = bars.join(count_copies(values, "_copies"), "dt", "left")
+    joined = bars.join(broadcast_if_small(count_copies(values, "_copies")), "dt", "left")
     return repeat_rows(joined.fillna({"_copies": 1}), "_copies")
 
 

@@ -8,7 +8,6 @@ is handed the little it needs from the blocks before it: some rows, or a count.
 ``order`` must tell apart any two rows of a key that are not copies of each other.
 """
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window, WindowSpec
@@ -18,7 +17,6 @@ from wickline.operators.skew import (
     broadcast_if_small,
     count_copies,
     join_on_keys,
-    max_group_rows,
     repeat_rows,
     split_hot_groups,
 )
@@ -49,11 +47,11 @@ def over_trailing_rows(
         return result
 
     if distinct:
-        blocks = _cut_into_blocks(split.hot.distinct(), keys, order, split.n_hot_rows)
+        blocks = _cut_into_blocks(split.hot.distinct(), keys, order, split.n_hot_blocks)
         return result.unionByName(_step_by_block(blocks, keys, order, lookback, step))
 
     order = [*order, "_copy"]
-    blocks = _cut_into_blocks(_thin_copies(split.hot, lookback + 1), keys, order, split.n_hot_rows)
+    blocks = _cut_into_blocks(_thin_copies(split.hot, lookback + 1), keys, order, split.n_hot_blocks)
     stepped = _step_by_block(blocks, keys, order, lookback, step).drop("_copy")
     return result.unionByName(repeat_rows(stepped, "_stands_for"))
 
@@ -72,7 +70,7 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     if split is None:
         return result
 
-    blocks = _cut_into_blocks(split.hot.distinct(), keys, order, split.n_hot_rows)
+    blocks = _cut_into_blocks(split.hot.distinct(), keys, order, split.n_hot_blocks)
     size = F.count("*")
     offsets = blocks.groupBy(*keys, "_block").agg(
         (F.sum(size).over(Window.partitionBy(*keys).orderBy("_block")) - size).alias("_before"),
@@ -111,10 +109,9 @@ def _thin_copies(rows: DataFrame, keep: int) -> DataFrame:
 
 
 def _cut_into_blocks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_rows: int
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_blocks: int
 ) -> DataFrame:
     """Add ``_block``, which rises with ``order``. Stored, since range bounds are sampled."""
-    n_blocks = math.ceil(n_rows / max_group_rows(rows.sparkSession))
     ranged = rows.repartitionByRange(n_blocks, *keys, *order)
     return materialize(ranged.withColumn("_block", F.spark_partition_id()), "blocks")
 

@@ -1,5 +1,6 @@
 """Size checks that choose between a direct plan and one that spreads a hot group."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
@@ -25,7 +26,7 @@ def max_broadcast_rows(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle by ``keys`` into the session's full number of partitions.
+    """Shuffle by ``keys``, or evenly without any, into the session's full number of partitions.
 
     Adaptive execution merges partitions by their bytes. This keeps them apart for steps whose
     cost lies in computing or in the rows they generate.
@@ -49,11 +50,11 @@ def join_on_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: st
 
 
 class HotSplit(NamedTuple):
-    """A table divided by whether a row's key has too many rows for one task."""
+    """A table divided by whether a row's key is too large for one task, and the tasks those need."""
 
     ordinary: DataFrame
     hot: DataFrame
-    n_hot_rows: int
+    n_hot_blocks: int
 
 
 def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotSplit | None:
@@ -71,7 +72,7 @@ def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotSplit | None:
     return HotSplit(
         ordinary=join_on_keys(rows, hot_keys, keys, "left_anti"),
         hot=join_on_keys(rows, hot_keys, keys, "left_semi"),
-        n_hot_rows=n_rows,
+        n_hot_blocks=math.ceil(n_rows / limit),
     )
 
 
@@ -85,7 +86,7 @@ def repeat_rows(rows: DataFrame, copies: str, chunk_rows: int = 100_000) -> Data
     total, done = F.col(copies), F.col("_done")
     chunks = rows.withColumn("_done", F.explode(F.sequence(F.lit(0), total - 1, F.lit(chunk_rows))))
     return (
-        spread(chunks, *chunks.columns)
+        spread(chunks)
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least(total - done, F.lit(chunk_rows)))))
         .drop(copies, "_done", "_copy")
     )

@@ -31,12 +31,17 @@ _SEED = 7
 
 
 class Tile(NamedTuple):
-    """Histories as a matrix with a row per instrument, and zero where ``present`` is."""
+    """Histories as matrices with a row per id and a column per day. Absent values are zero."""
 
     ids: np.ndarray
+    days: np.ndarray
     values: np.ndarray
     present: np.ndarray
 
+    def take(self, rows: np.ndarray) -> "Tile":
+        """Some of the instruments, over the same days."""
+        return Tile(self.ids[rows], self.days, self.values[rows], self.present[rows])
+
 
 Compare = Callable[[Tile, Tile], dict[str, np.ndarray]]
 
@@ -66,7 +71,7 @@ def compare_tiles(histories: DataFrame, groups: Sequence[str], compare: Compare,
         left = right = both
         if rows["low"][0] != rows["high"][0]:
             is_low = rows["tile"].to_numpy() == rows["low"][0].as_py()
-            left, right = (Tile(*(part[side] for part in both)) for side in (is_low, ~is_low))
+            left, right = both.take(is_low), both.take(~is_low)
         found = compare(left, right)
         count = len(next(iter(found.values())))
         columns = {name: pa.repeat(rows[name][0], count) for name in groups}
@@ -152,8 +157,8 @@ def _to_matrix(days: pa.Array, values: pa.Array) -> tuple[np.ndarray, np.ndarray
 
 
 def _to_tile(rows: pa.Table) -> Tile:
-    _, values, present = _to_matrix(rows["day"].combine_chunks(), rows["value"].combine_chunks())
-    return Tile(rows["inst_id"].to_numpy(), values, present)
+    matrices = _to_matrix(rows["day"].combine_chunks(), rows["value"].combine_chunks())
+    return Tile(rows["inst_id"].to_numpy(), *matrices)
 
 
 def _hash_buckets(days: pa.Array, values: pa.Array, n_tables: int, n_bits: int) -> pa.Array:

@@ -261,7 +261,7 @@ class Table:
         split = split_hot_groups(rows, names)
         if split is None:
             return spread(rows, *names)
-        return spread(split.ordinary, *names).unionByName(split.hot.hint("rebalance"))
+        return spread(split.ordinary, *names).unionByName(split.hot.repartition(split.n_hot_blocks))
 
     def _require_levels(self) -> None:
         if not self.levels:
