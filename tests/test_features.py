@@ -78,10 +78,10 @@ def test_heaps_of_copies_on_both_sides_keep_every_row(spark, configure):
     assert_same_rows(market_macro_features(candles, observations, rows=4), direct)
 
 
-@pytest.mark.parametrize("length", [1, 7, 12])
+@pytest.mark.parametrize("length", [1, 7, 24, 29, 60])
 def test_pooled_moments_equal_direct_ones_even_after_a_huge_value(spark, length):
-    closes = np.random.default_rng(2).normal(3.0, 1e-3, 60)
-    closes[5], closes[30:45] = 1e9, 0.1
+    closes = np.random.default_rng(2).normal(3.0, 1e-3, 200)
+    closes[5], closes[90:155] = 1e9, 0.1
     rows = samples.candles(spark, history("A", closes.tolist()))
     window = Window.partitionBy("inst_id").orderBy("dt")
     found = with_rolling_covariances(rows, window, length, {"variance": ("close", "close")})
@@ -89,7 +89,7 @@ def test_pooled_moments_equal_direct_ones_even_after_a_huge_value(spark, length)
     expected = np.lib.stride_tricks.sliding_window_view(closes, length).var(axis=1)
     assert variances[: length - 1] == [None] * (length - 1)
     assert variances[length - 1 :] == pytest.approx(expected, rel=1e-9, abs=1e-30)
-    assert variances[44] == 0.0
+    assert variances[154] == 0.0
 
 
 def test_gold_takes_one_shuffle_one_sort_and_a_broadcast(spark, small_dir):

@@ -7,9 +7,9 @@ from pyspark.errors import AnalysisException, PySparkException
 
 from tests import samples
 from tests.compare import assert_same_rows, rows_of
-from tests.samples import bar, candle, candle_response, day, history, observation_response
+from tests.samples import bar, candle, candle_response, day, history, midnight, observation_response
 from wickline import defaults, schemas
-from wickline.operators import trade_flow
+from wickline.operators import refetch, trade_flow
 from wickline.operators.features import market_macro_features
 from wickline.plans import compaction, incremental, ingest, layers, sql_scripts
 from wickline.plans.refresh import Run, refresh
@@ -102,6 +102,18 @@ def test_a_second_refresh_changes_nothing_and_a_revision_reaches_gold(spark, sto
     assert spark.table(store.name("silver_candles")).count() == 3
 
 
+def test_a_refresh_can_publish_under_other_column_names(spark, store, payloads):
+    assert rows_of(refresh(store, *payloads, names=defaults.PAIR_COLUMNS)) == [(3, day(0), day(2), 2)]
+    assert spark.read.parquet(store.gold().path).columns[2:] == list(defaults.PAIR_COLUMNS.values())
+
+
+def test_a_long_gap_is_requested_in_pages(spark):
+    rows = [candle("A", 0, None), candle("A", 1, 1.0), candle("A", 7, 1.0, confirm=0)]
+    requests = refetch.candle_requests(samples.candles(spark, rows), "1D", page_bars=4)
+    pages = [(0, 0, 1), (2, 5, 4), (6, 7, 2)]
+    assert rows_of(requests) == [("A", midnight(first), midnight(last), n) for first, last, n in pages]
+
+
 def test_a_stage_that_fails_once_is_tried_again(store, payloads, monkeypatch):
     calls = failing(monkeypatch, layers, "publish_gold", times=1)
     assert rows_of(refresh(store, *payloads)) == [(3, day(0), day(2), 2)]

@@ -73,7 +73,8 @@ def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
         _responses(spark, args, OBSERVATION_FEED, args.observation_responses),
         series=args.series,
         rows=args.rows,
-        instruments=args.instrument,
+        instruments=[defaults.BENCHMARK] if args.pair else args.instrument,
+        names=defaults.PAIR_COLUMNS if args.pair else None,
         strict=args.strict,
         run_id=args.run_id,
         land_only=args.land_only,
@@ -195,7 +196,9 @@ def _parser() -> argparse.ArgumentParser:
     added = command("refresh", _refresh, "Land both feeds, rebuild silver and gold, report.", store, saved, strict, features)
     added.add_argument("candle_responses")
     added.add_argument("observation_responses")
-    added.add_argument("--instrument", action="append", help="limit gold to these; default all")
+    scope = added.add_mutually_exclusive_group()
+    scope.add_argument("--instrument", action="append", help="limit gold to these; default all")
+    scope.add_argument("--pair", action="store_true", help="only the benchmark, under its public names")
     added.add_argument("--run-id", help="give the same id again to resume a stopped run")
     added.add_argument("--land-only", action="store_true", help="pause after landing")
     added.add_argument("--retry-delay", type=float, default=0.0, metavar="SECONDS")

@@ -61,10 +61,11 @@ def rolling_beta(
         daily_returns(candles)
         .join(returns_of(candles, benchmark, "market"), "dt")
         .withColumn("gap", F.col("log_ret") - F.col("market"))
+        .withColumn("place", F.row_number().over(by_instrument()))
     )
     return (
         with_rolling_covariances(days, by_instrument(), rows, pairs)
-        .where(F.col("base").isNotNull())
+        .where(F.col("place") >= rows)
         .select(
             "inst_id",
             "dt",

@@ -1,16 +1,22 @@
-"""Variances and covariances over a long run of rows, in far fewer steps than the run has rows.
+"""Variances and covariances over a long run of rows, in fewer steps than the run has rows.
 
 Spark computes a sliding frame afresh for every row. Here the frame is a short block, and the
 moments of the blocks before it are fetched with ``lag`` and pooled. Unlike differences of running
 sums, pooling loses no precision after a huge value, and a constant run gives exactly zero.
 """
 
-import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import add
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+# Shorter blocks save less than a further window pass costs, and more of them would make the
+# generated code too large for the JVM to compile.
+_MIN_BLOCK_ROWS = 12
+_MAX_BLOCKS = 5
+
 
 def with_rolling_covariances(
     rows: DataFrame, window: WindowSpec, length: int, pairs: Mapping[str, tuple[str, str]]
@@ -20,33 +26,42 @@ def with_rolling_covariances(
     A column paired with itself gives its variance. The columns hold no nulls, and the result is
     null until that many rows exist.
     """
-    block = max(size for size in range(1, math.isqrt(length) + 1) if length % size == 0)
-    n_blocks, frame = length // block, window.rowsBetween(1 - block, 0)
+    most = min(_MAX_BLOCKS, length // _MIN_BLOCK_ROWS)
+    n_blocks = max((count for count in range(2, most + 1) if length % count == 0), default=1)
+    block_rows = length // n_blocks
+    frame = window.rowsBetween(1 - block_rows, 0)
+    is_full = F.row_number().over(window) >= block_rows
+    within = {
+        name: (F.var_pop(a) if a == b else F.covar_pop(a, b)).over(frame)
+        for name, (a, b) in pairs.items()
+    }
+    if n_blocks == 1:
+        return rows.withColumns({name: F.when(is_full, value) for name, value in within.items()})
+
     columns = dict.fromkeys(column for pair in pairs.values() for column in pair)
-    moments = F.struct(
-        *(F.avg(column).over(frame).alias(f"mean_{column}") for column in columns),
-        *(
-            (F.var_pop(a) if a == b else F.covar_pop(a, b)).over(frame).alias(name)
-            for name, (a, b) in pairs.items()
-        ),
-    )
+    means = {f"mean_{column}": F.avg(column).over(frame) for column in columns}
+    moments = F.struct(*(value.alias(name) for name, value in (within | means).items()))
     blocks = [f"_block_{back}" for back in range(n_blocks)]
-    earlier = {name: F.lag(blocks[0], back * block).over(window) for back, name in enumerate(blocks) if back}
+    earlier = {
+        name: F.lag(blocks[0], back * block_rows).over(window)
+        for back, name in enumerate(blocks[1:], 1)
+    }
+    # Block means are taken relative to the newest one, so that equal means cancel exactly.
+    shifts = {
+        column: [F.col(f"{name}.mean_{column}") - F.col(f"_block_0.mean_{column}") for name in earlier]
+        for column in columns
+    }
 
-    def pooled(name: str, a: str, b: str) -> str:
-        # Block means are taken relative to the newest one, so that equal means cancel exactly.
-        shifts_a, shifts_b = ([f"({one}.mean_{column} - {blocks[0]}.mean_{column})" for one in blocks] for column in (a, b))
-        within = _mean([f"{one}.{name}" for one in blocks])
-        products = _mean([f"{x} * {y}" for x, y in zip(shifts_a, shifts_b)])
-        return f"{within} + ({products} - {_mean(shifts_a)} * {_mean(shifts_b)})"
+    def mean(terms: Iterable[Column]) -> Column:
+        return reduce(add, terms) * (1 / n_blocks)
+
+    def pooled(name: str, a: str, b: str) -> Column:
+        between = mean(x * y for x, y in zip(shifts[a], shifts[b])) - mean(shifts[a]) * mean(shifts[b])
+        return mean(F.col(f"{block}.{name}") for block in blocks) + between
 
     return (
-        rows.withColumn(blocks[0], F.when(F.row_number().over(window) >= block, moments))
+        rows.withColumn(blocks[0], F.when(is_full, moments))
         .withColumns(earlier)
-        .withColumns({name: F.expr(pooled(name, a, b)) for name, (a, b) in pairs.items()})
+        .withColumns({name: pooled(name, a, b) for name, (a, b) in pairs.items()})
         .drop(*blocks)
     )
-
-
-def _mean(terms: list[str]) -> str:
-    return f"(({' + '.join(terms)}) / {len(terms)})"

@@ -84,20 +84,23 @@ def instrument_quality(
     return summary.withColumn("days_behind", F.datediff(_latest_date(candles), "max_dt"))
 
 
-def screen_candles(candles: DataFrame) -> DataFrame:
-    """Each daily candle once, with ``n_copies`` and the first rule it breaks, or ``ok``."""
+def broken_rule() -> Column:
+    """The first rule for prices and volumes that a candle breaks, or null."""
     lowest, highest = F.least(*schemas.PRICES), F.greatest(*schemas.PRICES)
     volumes_valid = _all(is_finite(name) & (F.col(name) >= 0) for name in schemas.VOLUMES)
-    has_later_day = F.lead("dt").over(by_instrument()).isNotNull()
-    verdict = (
+    return (
         F.when(~_all(map(is_finite, schemas.PRICES)), "missing_price")
         .when(lowest <= 0, "nonpositive_price")
         .when((F.col("high") < highest) | (F.col("low") > lowest), "bad_range")
         .when(~volumes_valid, "bad_volume")
-        .when((F.col("confirm") == 0) & has_later_day, "never_confirmed")
-        .otherwise("ok")
     )
-    return count_copies(candles, "n_copies").withColumn("verdict", verdict)
+
+
+def screen_candles(candles: DataFrame) -> DataFrame:
+    """Each daily candle once, with ``n_copies`` and the first rule it breaks, or ``ok``."""
+    has_later_day = F.lead("dt").over(by_instrument()).isNotNull()
+    verdict = broken_rule().when((F.col("confirm") == 0) & has_later_day, "never_confirmed")
+    return count_copies(candles, "n_copies").withColumn("verdict", verdict.otherwise("ok"))
 
 
 def candle_gaps(candles: DataFrame, bar: str) -> DataFrame:

@@ -15,6 +15,9 @@ from wickline.operators.moments import with_rolling_covariances
 from wickline.operators.returns import by_instrument, daily_closes, daily_returns, last_rows
 from wickline.operators.selection import priced
 
+# The 95% point of the chi-squared distribution with one degree of freedom.
+CHI_SQUARED_95 = 3.841
+
 
 def volatility_horizons(
     candles: DataFrame, horizons: tuple[int, int, int] = (5, 20, 60), peak_days: int = 365
@@ -134,5 +137,30 @@ def value_at_risk(candles: DataFrame, history: int = 100, percent: int = 95) ->
     )
 
 
+def backtest_value_at_risk(limits: DataFrame, percent: int = 95) -> DataFrame:
+    """Per instrument, whether its loss limits were broken about as often as they should be.
+
+    ``kupiec_lr`` is the likelihood ratio of the observed breach rate against the promised one
+    (Kupiec, 1995). Limits are rejected whether they are too tight or too loose.
+    """
+    n_days, n_breaches, promised = F.col("n_days"), F.col("n_breaches"), 1 - percent / 100
+
+    def evidence(count: Column, chance: float) -> Column:
+        return F.when(count > 0, count * F.log(count / (n_days * chance))).otherwise(0.0)
+
+    ratio = 2 * (evidence(n_breaches, promised) + evidence(n_days - n_breaches, 1 - promised))
+    excess_loss = F.when(F.col("is_breach"), -F.col("log_ret") - F.col(f"var_{percent}"))
+    return (
+        limits.groupBy("inst_id")
+        .agg(
+            F.count("*").alias("n_days"),
+            F.count_if("is_breach").alias("n_breaches"),
+            F.avg(excess_loss).alias("mean_excess_loss"),
+        )
+        .withColumn("kupiec_lr", snap_zero(ratio))
+        .withColumn("is_rejected", F.col("kupiec_lr") > CHI_SQUARED_95)
+    )
+
+
 def _square(value: Column) -> Column:
     return value * value

@@ -1,14 +1,12 @@
 """Bars and trade-level measures."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wickline import defaults
 from wickline.operators import bars, trade_flow
 from wickline.plans import incremental
 from wickline.plans.store import scratch_store
 from wickline.queries import shared_sql as sql
-from wickline.sources.datasets import load
+from wickline.sources.datasets import for_both_widths, load
 
 
 def bars_from_trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,11 +66,7 @@ FROM rolled"""
 
 def latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest 300 daily and five-minute bars of each instrument."""
-    daily, intraday = (
-        bars.latest_bars(load(spark, data_dir, table)).select(F.lit(bar).alias("bar"), "*")
-        for bar, table in ((defaults.DAILY_BAR, "daily_candles"), (defaults.INTRADAY_BAR, "intraday_candles"))
-    )
-    return daily.unionByName(intraday)
+    return for_both_widths(spark, data_dir, lambda candles, bar: bars.latest_bars(candles))
 
 
 LATEST_BARS_SQL = f"""

@@ -1,9 +1,10 @@
 """Decoding, auditing and landing the saved responses of both feeds."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wickline import defaults, schemas
-from wickline.operators import revisions
+from wickline.operators import refetch, revisions
 from wickline.plans import incremental, ingest
 from wickline.plans.store import feed_table, scratch_store, with_origin
 from wickline.queries import shared_sql as sql
@@ -67,6 +68,35 @@ LEFT JOIN fetched_entries USING (payload_id)
 GROUP BY payload_id, v.series_id, verdict, sound"""
 
 
+def failing_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The instruments and series whose newest response is faulty, so that their data is stale."""
+    candles, observations = (
+        refetch.failing_requests(feed.inspect(load(spark, data_dir, table)), request)
+        .withColumnRenamed(feed.key, "feed_key")
+        .select(F.lit(feed.name).alias("feed"), "*")
+        for feed, table, request in (
+            (CANDLE_FEED, "candle_payloads", ["inst_id", "bar"]),
+            (OBSERVATION_FEED, "observation_payloads", ["series_id"]),
+        )
+    )
+    return candles.unionByName(observations, allowMissingColumns=True)
+
+
+FAILING_REQUESTS_SQL = f"""
+WITH {sql.FETCHED_CANDLES}, {sql.FETCHED_ENTRIES},
+judged AS (
+    SELECT 'candles' AS feed, inst_id AS feed_key, bar, verdict, fetched_at, payload_id
+    FROM candle_verdicts
+    UNION ALL
+    SELECT 'observations', series_id, NULL, verdict, fetched_at, payload_id FROM observation_verdicts
+)
+SELECT feed, feed_key, bar, verdict, fetched_at AS failed_at,
+    max(fetched_at) FILTER (verdict IN ('ok', 'empty')) OVER request AS last_sound_at,
+    count(*) FILTER (verdict NOT IN ('ok', 'empty')) OVER request AS n_faulty
+FROM judged WINDOW request AS (PARTITION BY feed, feed_key, bar)
+QUALIFY row_number() OVER (request {sql.NEWEST_RESPONSE}) = 1 AND verdict NOT IN ('ok', 'empty')"""
+
+
 def ingest_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw daily candles after the saved responses have replaced the days they hold."""
     store = scratch_store(spark, "ingest-candles")

@@ -5,12 +5,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline import defaults
-from wickline.operators import quality
+from wickline.operators import quality, refetch
 from wickline.plans import layers
 from wickline.plans.store import scratch_store
 from wickline.queries import shared_sql as sql
-from wickline.sources.datasets import load
+from wickline.sources.datasets import for_both_widths, load
 from wickline.sources.tables import Table
 
 
@@ -79,11 +78,7 @@ FROM (SELECT *, count(*) AS n_copies FROM daily_candles GROUP BY ALL)"""
 
 def candle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of missing daily and five-minute bars, as ranges to fetch again."""
-    daily, intraday = (
-        quality.candle_gaps(load(spark, data_dir, table), bar).select(F.lit(bar).alias("bar"), "*")
-        for bar, table in ((defaults.DAILY_BAR, "daily_candles"), (defaults.INTRADAY_BAR, "intraday_candles"))
-    )
-    return daily.unionByName(intraday)
+    return for_both_widths(spark, data_dir, quality.candle_gaps)
 
 
 CANDLE_GAPS_SQL = """
@@ -98,6 +93,36 @@ FROM (SELECT *, lead(slot) OVER (PARTITION BY bar, inst_id ORDER BY slot) AS nex
 WHERE n_missing > 0"""
 
 
+def refetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests of up to 300 bars that would replace every missing, invalid or open candle."""
+    return for_both_widths(spark, data_dir, refetch.candle_requests)
+
+
+REFETCH_REQUESTS_SQL = """
+WITH slots AS (
+    SELECT bar, width, inst_id, floor(ts / width)::BIGINT AS slot, (
+        confirm = 1 AND isfinite(open + high + low + close + volume + vol_ccy + vol_ccy_quote)
+        AND low > 0 AND open BETWEEN low AND high AND close BETWEEN low AND high
+        AND least(volume, vol_ccy, vol_ccy_quote) >= 0
+    ) AS is_settled
+    FROM (
+        SELECT '1D' AS bar, 86400000 AS width, * FROM daily_candles
+        UNION ALL SELECT '5m', 300000, * FROM intraday_candles
+    )
+),
+wanted AS (
+    SELECT bar, width, inst_id, unnest(generate_series(min(slot), max(slot))) AS slot
+    FROM slots GROUP BY bar, width, inst_id
+    EXCEPT SELECT bar, width, inst_id, slot FROM slots WHERE is_settled
+),
+runs AS (
+    SELECT *, slot - row_number() OVER (PARTITION BY bar, inst_id ORDER BY slot) AS run FROM wanted
+)
+SELECT bar, inst_id, min(slot * width) AS from_ts, max(slot * width) AS to_ts, count(*) AS n_bars
+FROM (SELECT *, (slot - min(slot) OVER (PARTITION BY bar, inst_id, run)) // 300 AS page FROM runs)
+GROUP BY bar, inst_id, run, page"""
+
+
 def fill_daily_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """An unbroken calendar per instrument, with the last good close on missing or bad days."""
     return quality.fill_calendar(load(spark, data_dir, "daily_candles"))

@@ -97,6 +97,23 @@ FROM (
 ) WHERE place > 100"""
 
 
+def value_at_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each instrument broke its daily loss limits about one day in twenty."""
+    return risk.backtest_value_at_risk(historical_value_at_risk(spark, data_dir))
+
+
+VALUE_AT_RISK_BACKTEST_SQL = f"""
+SELECT inst_id, n_days, n_breaches, mean_excess_loss, 2 * (
+        n_breaches * ln(greatest(rate, 1e-300) / 0.05)
+        + (n_days - n_breaches) * ln(greatest(1 - rate, 1e-300) / 0.95)
+    ) AS kupiec_lr, kupiec_lr > 3.841 AS is_rejected
+FROM (
+    SELECT inst_id, count(*) AS n_days, count(*) FILTER (is_breach) AS n_breaches,
+        avg(is_breach::INT) AS rate, avg(-log_ret - var_95) FILTER (is_breach) AS mean_excess_loss
+    FROM ({HISTORICAL_VALUE_AT_RISK_SQL}) GROUP BY inst_id
+)"""
+
+
 def rolling_benchmark_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instrument's sensitivity to the benchmark over its last 60 shared days."""
     return exposures.rolling_beta(load(spark, data_dir, "daily_candles"))

@@ -1,9 +1,12 @@
 """Exported input tables: one ``<name>.parquet`` file or folder each, side by side."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wickline import schemas
+from wickline import defaults, schemas
 from wickline.sources import files
 
 SCHEMAS = {
@@ -41,6 +44,18 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, files.join(data_dir, f"{name}.parquet"), SCHEMAS[name])
 
 
+def for_both_widths(
+    spark: SparkSession, data_dir: str, operator: Callable[[DataFrame, str], DataFrame]
+) -> DataFrame:
+    """``operator(candles, bar)`` on the daily and the intraday table, told apart by ``bar``."""
+    tables = {defaults.DAILY_BAR: "daily_candles", defaults.INTRADAY_BAR: "intraday_candles"}
+    daily, intraday = (
+        operator(load(spark, data_dir, name), bar).select(F.lit(bar).alias("bar"), "*")
+        for bar, name in tables.items()
+    )
+    return daily.unionByName(intraday)
+
+
 def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the exported tables as a stream of its files."""
     # A stream takes a folder or a glob, and a glob matches a single file as well.
