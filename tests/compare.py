@@ -34,7 +34,9 @@ def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
         floating = [any(isinstance(value, float) for value in column) for column in zip(*rows)]
 
     def order(row: tuple) -> tuple:
-        exact = [repr(value) if value is None else str(value) for value, f in zip(row, floating) if not f]
+        exact = [
+            repr(value) if value is None else str(value) for value, f in zip(row, floating) if not f
+        ]
         return exact, [_coarse(value) for value, f in zip(row, floating) if f]
 
     return sorted(rows, key=order)
@@ -44,7 +46,9 @@ def assert_same_rows(actual, expected, rel: float = 1e-9, tolerance: float = 1e-
     """Equal rows with equal repeats, allowing doubles to differ by rounding."""
     actual, expected = rows_of(actual), rows_of(expected)
     for found, wanted in zip(actual, expected):
-        same = len(found) == len(wanted) and all(_same(a, b, rel, tolerance) for a, b in zip(found, wanted))
+        same = len(found) == len(wanted) and all(
+            _same(a, b, rel, tolerance) for a, b in zip(found, wanted)
+        )
         assert same, f"found {found}\nwanted {wanted}\n({len(actual)} and {len(expected)} rows)"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
@@ -68,5 +72,7 @@ def _coarse(value: float | None) -> tuple:
 
 def _same(a, b, rel: float, tolerance: float) -> bool:
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=rel, abs_tol=tolerance) or (math.isnan(a) and math.isnan(b))
+        return math.isclose(a, b, rel_tol=rel, abs_tol=tolerance) or (
+            math.isnan(a) and math.isnan(b)
+        )
     return a == b

@@ -65,7 +65,9 @@ def observations(spark: SparkSession, values: Iterable[tuple], series: str = "VI
     return frame(spark, rows, schemas.OBSERVATIONS)
 
 
-def trade(trade_id: int, inst_id: str, ms: int, price: float | None = 1.0, delay: int = 0, **changes) -> dict:
+def trade(
+    trade_id: int, inst_id: str, ms: int, price: float | None = 1.0, delay: int = 0, **changes
+) -> dict:
     ts = midnight(0) + ms
     values = {"price": price, "qty": 1.0, "side": "buy", "received_ts": ts + delay}
     return {"trade_id": trade_id, "inst_id": inst_id, "ts": ts, **values, **changes}
@@ -80,19 +82,27 @@ def candle_response(
     payload_id: int, inst_id: str, bars: Sequence | str | None, hour: int | None = None, **changes
 ) -> dict:
     """A saved response, fetched ``hour`` hours in. Text stands for the whole body."""
-    body = bars if bars is None or isinstance(bars, str) else json.dumps({"code": "0", "data": bars})
+    body = bars if bars is None or isinstance(bars, str) else json.dumps(
+        {"code": "0", "data": bars}
+    )
     return _response(payload_id, body, hour) | {"inst_id": inst_id, "bar": "1D", **changes}
 
 
 def observation_response(
-    payload_id: int, series_id: str, values: Sequence[tuple] | str | None, hour: int | None = None, **changes
+    payload_id: int,
+    series_id: str,
+    values: Sequence[tuple] | str | None,
+    hour: int | None = None,
+    **changes,
 ) -> dict:
     """A saved response from ``(day offset, value)`` pairs. Text stands for the whole body."""
     body = values
     if not (values is None or isinstance(values, str)):
         listed = [{"date": str(day(offset)), "value": value} for offset, value in values]
         body = json.dumps({"observations": listed})
-    return _response(payload_id, body, hour) | {"series_id": series_id, "observation_start": START, **changes}
+    return _response(payload_id, body, hour) | {
+        "series_id": series_id, "observation_start": START, **changes
+    }
 
 
 def _response(payload_id: int, body: str | None, hour: int | None) -> dict:
@@ -132,9 +142,16 @@ def spoil(source: str, folder: Path) -> str:
         for name, schema in SCHEMAS.items():
             rows = f"read_parquet('{source}/{name}.parquet')"
             if name in keys:
-                faults = [_faulty(field.name, keys[name]) for field in schema if field.dataType == schemas.DOUBLE]
+                faults = [
+                    _faulty(field.name, keys[name])
+                    for field in schema
+                    if field.dataType == schemas.DOUBLE
+                ]
                 if name == "macro_vintages":
-                    faults += [_bad_date(column, keys[name]) for column in ("realtime_start", "realtime_end")]
+                    faults += [
+                        _bad_date(column, keys[name])
+                        for column in ("realtime_start", "realtime_end")
+                    ]
                 rows = f"""(
                     SELECT * REPLACE ({", ".join(faults)}) FROM (
                         SELECT *, unnest(range(if(hash({keys[name]}) % 701 = 0, 30, 1))) FROM {rows}

@@ -14,12 +14,15 @@ def test_a_store_from_import_to_backfill(spark, store, tiny_dir, capsys):
         return f"{tiny_dir}/{name}.parquet"
 
     run("import", table("daily_candles"), table("macro_observations"))
-    assert "n_missing" in run("refresh", table("candle_payloads"), table("observation_payloads"), "--rows", "5")
+    assert "n_missing" in run(
+        "refresh", table("candle_payloads"), table("observation_payloads"), "--rows", "5"
+    )
     assert "rows_missing_vix" in run("sql")
     assert "n_rows" in run("ingest-candles", table("candle_payloads"), "--bar", "5m")
     run("compact")
     run("register", "--bar", "5m")
-    assert spark.table(store.name("raw_candles_5m")).count() == store.raw_candles("5m").read(spark).count() > 0
+    named, stored = spark.table(store.name("raw_candles_5m")), store.raw_candles("5m").read(spark)
+    assert named.count() == stored.count() > 0
     run("backfill", "2025-01-01", "2025-01-31")
     assert store.gold_by_month().read(spark).count() > 0
 

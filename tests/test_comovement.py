@@ -21,10 +21,16 @@ def test_clusters_follow_chains_across_tiles(spark, tmp_path):
     crowd = [factors[2] + chance.normal(0, 0.002, 150) for _ in range(15)]
     loners = [chance.normal(0, 0.02, 150) for _ in range(8)]
     names = chance.permutation(100)
-    rows = [row for name, returns in zip(names, chain + crowd + loners) for row in from_returns(f"I{name}", returns)]
+    rows = [
+        row
+        for name, returns in zip(names, chain + crowd + loners)
+        for row in from_returns(f"I{name}", returns)
+    ]
     rows += history("FLAT", [2.0] * 150) + history("STEADY", [2.0**power for power in range(150)])
     rows += from_returns("SHORT", factors[2][:59]) + history("SINGLE", [1.0])
-    data_dir = samples.write_tables(tmp_path, daily_candles=[row for row in rows if chance.random() > 0.01])
+    data_dir = samples.write_tables(
+        tmp_path, daily_candles=[row for row in rows if chance.random() > 0.01]
+    )
 
     clusters = comovement.correlation_clusters(load(spark, data_dir, "daily_candles"), tile_size=6)
     assert_matches_sql(clusters, market.CORRELATION_CLUSTERS_SQL, data_dir)
@@ -41,7 +47,9 @@ def test_hashing_finds_nearly_all_twins_despite_gaps_and_bad_prints(spark, tmp_p
     common = chance.normal(0, 0.01, 90)
     for pair in range(150):
         returns = common + chance.normal(0, 0.02, 90)
-        one, other = (from_returns(f"{name}{pair}", returns + chance.normal(0, 0.0035, 90)) for name in "AB")
+        one, other = (
+            from_returns(f"{name}{pair}", returns + chance.normal(0, 0.0035, 90)) for name in "AB"
+        )
         if pair < 50:
             # One twin ends early, and the other has a tenfold close after that.
             one, other[85]["close"] = one[:80], other[85]["close"] * 10
@@ -51,7 +59,9 @@ def test_hashing_finds_nearly_all_twins_despite_gaps_and_bad_prints(spark, tmp_p
     data_dir = samples.write_tables(tmp_path, daily_candles=rows)
 
     true = {row[:3]: row for row in rows_of(run_sql(market.ALL_TWIN_INSTRUMENTS_SQL, data_dir))}
-    found = rows_of(comovement.twin_instruments(load(spark, data_dir, "daily_candles"), tile_size=24))
+    found = rows_of(
+        comovement.twin_instruments(load(spark, data_dir, "daily_candles"), tile_size=24)
+    )
     assert_same_rows(found, [true[row[:3]] for row in found])
     assert len({row[:3] for row in found}) == len(found)
     for kind in "AC":
@@ -71,7 +81,8 @@ def test_planted_spreads_are_found_and_independent_walks_are_not(spark, tile_siz
         rows += history(f"A{pair}", closes.tolist()) + history(f"B{pair}", np.exp(walk).tolist())
     rows += history("FLAT", [1.0] * 365) + history("NULL", [None] * 365)
 
-    pairs = cointegrated_pairs(samples.candles(spark, rows, rows[:9]), tile_size=tile_size).collect()
+    candles = samples.candles(spark, rows, rows[:9])
+    pairs = cointegrated_pairs(candles, tile_size=tile_size).collect()
     assert len(pairs) >= 9
     for pair in pairs:
         assert (pair.inst_a, pair.inst_b) == (f"A{pair.inst_a[1:]}", f"B{pair.inst_a[1:]}")

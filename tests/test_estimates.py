@@ -20,17 +20,22 @@ def test_return_quantiles(spark, spoiled_dir):
     statement = f"""
         WITH {sql.RETURNS}
         SELECT coalesce(period, 'all'), list(log_ret ORDER BY log_ret)
-        FROM (SELECT strftime(dt, '%Y-%m') AS period, log_ret FROM returns) GROUP BY ROLLUP (period)"""
+        FROM (SELECT strftime(dt, '%Y-%m') AS period, log_ret FROM returns)
+        GROUP BY ROLLUP (period)"""
     exact = dict(rows_of(run_sql(statement, spoiled_dir)))
     found = market.approx_return_quantiles(spark, spoiled_dir).collect()
-    assert {row.period: row.n_returns for row in found} == {period: len(values) for period, values in exact.items()}
+    assert {row.period: row.n_returns for row in found} == {
+        period: len(values) for period, values in exact.items()
+    }
     for row in found:
         for estimate, p in zip(row[2:], (0.01, 0.05, 0.5, 0.95, 0.99)):
             assert_near_quantile(estimate, exact[row.period], p, 0.002)
 
 
 def test_trade_size_quantiles(spark, spoiled_dir):
-    statement = f"WITH {sql.VALID_TRADES} SELECT inst_id, list(qty ORDER BY qty) FROM valid_trades GROUP BY 1"
+    statement = f"""
+        WITH {sql.VALID_TRADES}
+        SELECT inst_id, list(qty ORDER BY qty) FROM valid_trades GROUP BY inst_id"""
     exact = dict(rows_of(run_sql(statement, spoiled_dir)))
     found = bars.approx_trade_size_quantiles(spark, spoiled_dir).collect()
     assert {row.inst_id: (row.n_trades, row.max_qty) for row in found} == {
@@ -44,10 +49,14 @@ def test_trade_size_quantiles(spark, spoiled_dir):
 def test_coverage_is_exact_while_the_sketches_have_room(spark, spoiled_dir):
     statement = f"""
         WITH dated AS (SELECT *, {sql.utc_date("ts")} AS dt FROM trades)
-        SELECT dt, count(*), count(DISTINCT trade_id), count(DISTINCT inst_id),
-            (SELECT count(DISTINCT inst_id) FROM dated week WHERE week.dt BETWEEN day.dt - 6 AND day.dt)
+        SELECT dt, count(*), count(DISTINCT trade_id), count(DISTINCT inst_id), (
+            SELECT count(DISTINCT inst_id) FROM dated week
+            WHERE week.dt BETWEEN day.dt - 6 AND day.dt
+        )
         FROM dated day GROUP BY dt"""
-    assert_same_rows(bars.approx_daily_coverage(spark, spoiled_dir), run_sql(statement, spoiled_dir))
+    assert_same_rows(
+        bars.approx_daily_coverage(spark, spoiled_dir), run_sql(statement, spoiled_dir)
+    )
 
 
 def test_large_coverage_is_close_and_ignores_repeats_and_order(spark):

@@ -17,7 +17,8 @@ from wickline.operators.skew import BROADCAST_ROWS_SETTING, GROUP_ROWS_SETTING
 
 
 def features_of(spark, closes, column: str, **options) -> list:
-    candles, no_macro = samples.candles(spark, history("A", closes)), samples.observations(spark, [])
+    candles = samples.candles(spark, history("A", closes))
+    no_macro = samples.observations(spark, [])
     rows = market_macro_features(candles, no_macro, **options).orderBy("dt").collect()
     return [row[column] for row in rows]
 
@@ -46,7 +47,9 @@ def test_a_week_with_a_weekend(spark):
 
 def test_zero_null_and_negative_closes(spark):
     closes, double = [100, 0, 50, 100, None, 80, -40, -80], pytest.approx(math.log(2))
-    assert features_of(spark, closes, "log_ret") == [None, None, None, double, None, None, None, double]
+    assert features_of(spark, closes, "log_ret") == [
+        None, None, None, double, None, None, None, double
+    ]
     assert features_of(spark, closes, "roll_vol") == [None] * 3 + [0.0] * 5
 
 
@@ -70,7 +73,9 @@ def test_scaling_prices_changes_no_return(spark):
 
 def test_heaps_of_copies_on_both_sides_keep_every_row(spark, configure):
     copies = [samples.candle("A", 2, 4.0)] * 60
-    candles = samples.candles(spark, history("A", [1, 2, 4, 3, 5, 6]), copies, history("B", [7, 8, 9]))
+    candles = samples.candles(
+        spark, history("A", [1, 2, 4, 3, 5, 6]), copies, history("B", [7, 8, 9])
+    )
     observations = samples.observations(spark, [(2, 15.0)] * 7 + [(2, 16.0), (3, None)])
     direct = rows_of(market_macro_features(candles, observations, rows=4))
     assert len(direct) == 62 * 8 + 7
@@ -109,4 +114,6 @@ def test_a_body_is_parsed_and_validated_once(spark, small_dir):
 @pytest.mark.parametrize("name", ["latest_bars", "daily_top_movers", "preview_candle_batch"])
 def test_rank_limits_apply_before_the_shuffle(spark, small_dir, name):
     plan = plan_of(queries.available()[name](spark, small_dir))
-    assert any("WindowGroupLimit" in line and line.endswith("Partial") for line in plan.splitlines())
+    assert any(
+        "WindowGroupLimit" in line and line.endswith("Partial") for line in plan.splitlines()
+    )

@@ -34,7 +34,9 @@ def payloads(spark):
     """Three daily candles, a macro value for the first day, and a faulty response in each feed."""
     return (
         candle_payloads(
-            spark, candle_response(1, BTC, [bar(2, 4), bar(1, 2), bar(0, 1)]), candle_response(2, BTC, "")
+            spark,
+            candle_response(1, BTC, [bar(2, 4), bar(1, 2), bar(0, 1)]),
+            candle_response(2, BTC, ""),
         ),
         observation_payloads(
             spark,
@@ -62,7 +64,8 @@ def test_ingest_reports_what_it_wrote_and_what_it_rejected(spark, store, payload
     for _ in range(2):
         raw = ingest.ingest_candles(store, payloads[0])
         assert raw.read(spark).count() == 3
-        assert rows_of(store.landing_report(CANDLE_FEED, "1D").read(spark)) == [(BTC, day(n), 1) for n in range(3)]
+        written = store.landing_report(CANDLE_FEED, "1D").read(spark)
+        assert rows_of(written) == [(BTC, day(n), 1) for n in range(3)]
         rejected = store.quarantine(CANDLE_FEED).read(spark).select("payload_id", "body", "verdict")
         assert rows_of(rejected) == [(2, "", "json")]
     assert store.raw_candles("5m").read(spark).count() == 0
@@ -83,12 +86,18 @@ def test_a_withdrawn_value_keeps_its_old_number(spark, store):
 
 def test_merging_bars_keeps_the_rest_of_the_day_and_the_newer_version(spark, store):
     table = feed_table(CANDLE_FEED, store.path("merged"), "key_day", with_origin(schemas.CANDLES))
-    table.overwrite(ingest.without_origin(samples.candles(spark, [candle("A", 0, 1.0, ms) for ms in (0, 5)])))
+    table.overwrite(
+        ingest.without_origin(samples.candles(spark, [candle("A", 0, 1.0, ms) for ms in (0, 5)]))
+    )
     newer = candle_response(7, "A", [bar(0, 2, ms=5), bar(0, 3, ms=5)], bar="5m")
     older = candle_response(4, "A", [bar(0, 8, ms=5), bar(0, 9, ms=9)], bar="5m")
     for response in (newer, older, newer):
-        ingest.merge_candles(candle_payloads(spark, response), "5m", table, store.quarantine(CANDLE_FEED))
-    assert_same_rows(table.read(spark).select("close", "payload_id"), [(1.0, None), (3.0, 7), (9.0, 4)])
+        ingest.merge_candles(
+            candle_payloads(spark, response), "5m", table, store.quarantine(CANDLE_FEED)
+        )
+    assert_same_rows(
+        table.read(spark).select("close", "payload_id"), [(1.0, None), (3.0, 7), (9.0, 4)]
+    )
 
 
 def test_a_second_refresh_changes_nothing_and_a_revision_reaches_gold(spark, store, payloads):
@@ -103,7 +112,8 @@ def test_a_second_refresh_changes_nothing_and_a_revision_reaches_gold(spark, sto
 
 
 def test_a_refresh_can_publish_under_other_column_names(spark, store, payloads):
-    assert rows_of(refresh(store, *payloads, names=defaults.PAIR_COLUMNS)) == [(3, day(0), day(2), 2)]
+    report = refresh(store, *payloads, names=defaults.PAIR_COLUMNS)
+    assert rows_of(report) == [(3, day(0), day(2), 2)]
     assert spark.read.parquet(store.gold().path).columns[2:] == list(defaults.PAIR_COLUMNS.values())
 
 
@@ -111,7 +121,9 @@ def test_a_long_gap_is_requested_in_pages(spark):
     rows = [candle("A", 0, None), candle("A", 1, 1.0), candle("A", 7, 1.0, confirm=0)]
     requests = refetch.candle_requests(samples.candles(spark, rows), "1D", page_bars=4)
     pages = [(0, 0, 1), (2, 5, 4), (6, 7, 2)]
-    assert rows_of(requests) == [("A", midnight(first), midnight(last), n) for first, last, n in pages]
+    assert rows_of(requests) == [
+        ("A", midnight(first), midnight(last), n) for first, last, n in pages
+    ]
 
 
 def test_a_stage_that_fails_once_is_tried_again(store, payloads, monkeypatch):
@@ -134,7 +146,9 @@ def test_a_failed_feed_blocks_gold_but_not_the_other_feed(spark, store, payloads
 
 def test_resuming_replaces_a_half_written_silver_table(spark, store, payloads):
     refresh(store, *payloads, run_id="monday", land_only=True)
-    store.silver_candles().append(samples.candles(spark, history("PARTIAL", [1], first=90), history(BTC, [1])))
+    store.silver_candles().append(
+        samples.candles(spark, history("PARTIAL", [1], first=90), history(BTC, [1]))
+    )
     assert rows_of(refresh(store, *payloads, run_id="monday")) == [(3, day(0), day(2), 2)]
     assert_same_rows(store.silver_candles().read(spark), store.raw_candles().read(spark))
 
@@ -143,7 +157,8 @@ def test_resuming_replaces_a_half_written_silver_table(spark, store, payloads):
 def sparse_history() -> list[dict]:
     """A daily instrument, one that trades every tenth day and one that was just listed."""
     rare = [candle("RARE", offset, 2.0 + offset % 7) for offset in range(0, 120, 10)]
-    return history("DAILY", [1.0 + offset % 5 for offset in range(120)]) + rare + history("NEW", [1, 3], 99)
+    daily = history("DAILY", [1.0 + offset % 5 for offset in range(120)])
+    return daily + rare + history("NEW", [1, 3], 99)
 
 
 def test_updating_gold_equals_rebuilding_it(spark, store, sparse_history):
@@ -151,51 +166,74 @@ def test_updating_gold_equals_rebuilding_it(spark, store, sparse_history):
     incremental.build_gold(gold, samples.candles(spark, sparse_history), observations, rows=5)
     changes = [candle("DAILY", 100, 9.0), candle("RARE", 95, 9.0), candle("OTHER", 101, 9.0)]
     responses = candle_payloads(
-        spark, *(candle_response(n, row["inst_id"], [bar((row["dt"] - day(0)).days, 9)]) for n, row in enumerate(changes))
+        spark,
+        *(
+            candle_response(n, row["inst_id"], [bar((row["dt"] - day(0)).days, 9)])
+            for n, row in enumerate(changes)
+        ),
     )
     updated = {(row["inst_id"], row["dt"]): row for row in sparse_history + changes}
     rebuilt = market_macro_features(samples.candles(spark, updated.values()), observations, rows=5)
     for _ in range(2):
         written = incremental.update_gold(gold, responses, observations, rows=5)
-        assert dict(written.groupBy("inst_id").count().collect()) == {"DAILY": 6, "RARE": 3, "OTHER": 1}
+        assert dict(written.groupBy("inst_id").count().collect()) == {
+            "DAILY": 6, "RARE": 3, "OTHER": 1
+        }
         assert_same_rows(gold.read(spark), rebuilt)
 
 
 def test_a_backfill_uses_distant_history_and_leaves_other_dates(spark, store, sparse_history):
     gold, observations = store.gold_by_month(), samples.observations(spark, [(100, 20.0)])
-    incremental.build_gold(gold, samples.candles(spark, history("STALE", [1.0] * 120)), observations)
+    incremental.build_gold(
+        gold, samples.candles(spark, history("STALE", [1.0] * 120)), observations
+    )
     before, candles = rows_of(gold.read(spark)), samples.candles(spark, sparse_history)
     incremental.backfill_gold(gold, candles, observations, day(85), day(105), rows=5)
     rebuilt = rows_of(market_macro_features(candles, observations, rows=5))
     inside = [row for row in rebuilt if day(85) <= row[0] <= day(105)]
-    assert_same_rows(gold.read(spark), inside + [row for row in before if not day(85) <= row[0] <= day(105)])
+    assert_same_rows(
+        gold.read(spark), inside + [row for row in before if not day(85) <= row[0] <= day(105)]
+    )
 
 
 def test_a_response_saved_late_takes_its_place_in_the_history(spark, store):
     values = {1: "5", 2: "6", 3: "5.0", 4: "."}
     for batch in ([1, 3, 4], [2], [2, 3]):
-        responses = observation_payloads(spark, *(observation_response(n, "S", [(0, values[n])]) for n in batch))
-        versions = incremental.load_observation_history(responses, store.path("history"), store.quarantine(OBSERVATION_FEED))
+        responses = observation_payloads(
+            spark, *(observation_response(n, "S", [(0, values[n])]) for n in batch)
+        )
+        versions = incremental.load_observation_history(
+            responses, store.path("history"), store.quarantine(OBSERVATION_FEED)
+        )
     rows = versions.read(spark).orderBy("version").collect()
-    assert [(row.version, row.value, row.payload_id) for row in rows] == [(1, 5.0, 1), (2, 6.0, 2), (3, 5.0, 3), (4, None, 4)]
+    assert [(row.version, row.value, row.payload_id) for row in rows] == [
+        (1, 5.0, 1), (2, 6.0, 2), (3, 5.0, 3), (4, None, 4)
+    ]
     assert [row.valid_to for row in rows] == [row.valid_from for row in rows[1:]] + [None]
 
 
 def test_stored_sketches_combine_over_a_range(spark, store):
     trades = [samples.trade(n, f"I{n % 4 + n // 10}", n // 10 * 86_400_000) for n in range(30)]
     for part in (trades[:20], trades[10:] * 2):
-        sketches = incremental.add_coverage_sketches(samples.frame(spark, part, schemas.TRADES), store.path("coverage"))
-    assert rows_of(trade_flow.coverage_between(sketches.read(spark), day(0), day(1))) == [(30, 20, 5)]
+        sketches = incremental.add_coverage_sketches(
+            samples.frame(spark, part, schemas.TRADES), store.path("coverage")
+        )
+    coverage = trade_flow.coverage_between(sketches.read(spark), day(0), day(1))
+    assert rows_of(coverage) == [(30, 20, 5)]
 
 
 def test_compaction_keeps_the_rows_and_takes_later_landings(spark, store):
-    rows = samples.candles(spark, *(history(name, [1, None, 3]) * 2 for name in samples.AWKWARD_IDS))
+    rows = samples.candles(
+        spark, *(history(name, [1, None, 3]) * 2 for name in samples.AWKWARD_IDS)
+    )
     store.raw_candles("5m").overwrite(rows)
     for _ in range(2):
         compaction.compact_candles(store, "5m")
         assert_same_rows(store.raw_candles("5m").read(spark), rows)
         assert len(store.raw_candles("5m").read(spark).inputFiles()) == 1
-    ingest.ingest_candles(store, candle_payloads(spark, candle_response(1, "007", [bar(0, 5)], bar="5m")), "5m")
+    ingest.ingest_candles(
+        store, candle_payloads(spark, candle_response(1, "007", [bar(0, 5)], bar="5m")), "5m"
+    )
     assert store.raw_candles("5m").read(spark).count() == rows.count() - 1
 
 
@@ -209,13 +247,20 @@ def test_compaction_does_not_switch_to_a_copy_that_differs(spark, store, monkeyp
 
 
 def test_statements_end_only_at_real_semicolons():
-    script = "-- it's; nothing\nSELECT ';', `a;b` /* ; */ FROM t;;\nSELECT /*+ HINT */ '\\';--' -- end"
-    assert sql_scripts.split_statements(script) == ["SELECT ';', `a;b`   FROM t", "SELECT /*+ HINT */ '\\';--'"]
+    script = """
+        -- it's; nothing
+        SELECT ';', `a;b` /* ; */ FROM t;;
+        SELECT /*+ HINT */ '\\';--' -- end"""
+    assert sql_scripts.split_statements(script) == [
+        "SELECT ';', `a;b`   FROM t", "SELECT /*+ HINT */ '\\';--'"
+    ]
 
 
 def test_scripts_build_the_same_gold_as_the_library_under_any_root(spark, store, tmp_path):
     store = Store(spark, str(tmp_path / "it's; a root"), store.database, daily_layout="key_day")
-    candles = samples.candles(spark, history(BTC, [1, 2, 0, 4, 5]), [candle(BTC, 3, 4.0)] * 40, history("007", [1]))
+    candles = samples.candles(
+        spark, history(BTC, [1, 2, 0, 4, 5]), [candle(BTC, 3, 4.0)] * 40, history("007", [1])
+    )
     observations = samples.observations(spark, [(3, 15.0), (3, 15.0), (4, None)])
     layers.import_history(store, candles, observations)
     for script in sql_scripts.REBUILD_SCRIPTS:
@@ -223,7 +268,9 @@ def test_scripts_build_the_same_gold_as_the_library_under_any_root(spark, store,
         report = sql_scripts.run_scripts(apart, [script])
     assert rows_of(report) == [(86, day(0), day(4), 4)]
     pair = store.gold("pair", schemas.renamed(schemas.FEATURES, defaults.PAIR_COLUMNS))
-    assert_same_rows(pair.read(spark), market_macro_features(candles, observations, instruments=[BTC]))
+    assert_same_rows(
+        pair.read(spark), market_macro_features(candles, observations, instruments=[BTC])
+    )
     assert_same_rows(store.silver_candles().read(spark), candles)
 
 
@@ -237,7 +284,9 @@ def test_scripts_build_the_same_gold_as_the_library_under_any_root(spark, store,
 )
 def test_a_script_stops_at_its_first_failure(store, tmp_path, statement, error):
     script = tmp_path / "script.sql"
-    script.write_text(statement + "; INSERT OVERWRITE DIRECTORY '${root}/after' USING PARQUET SELECT 1")
+    script.write_text(
+        statement + "; INSERT OVERWRITE DIRECTORY '${root}/after' USING PARQUET SELECT 1"
+    )
     with pytest.raises(error):
         sql_scripts.run_scripts(store, [script])
     assert not Path(store.path("after")).exists()

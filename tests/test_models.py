@@ -39,15 +39,19 @@ def test_garch_beats_every_grid_point(spark, spoiled_dir):
     alphas, betas = np.array([(a, b) for a in range(50) for b in range(50 - a)]).T * 0.02
     for fit in fits:
         own = returns[fit.inst_id].dropna().to_numpy()
-        assert fit.n_returns == len(own) and min(fit.alpha, fit.beta) >= 0 and fit.alpha + fit.beta <= 0.999
-        assert (fit.loglik, fit.next_vol) == pytest.approx(garch_loglik(own, fit.alpha, fit.beta), rel=1e-9)
+        assert fit.n_returns == len(own)
+        assert min(fit.alpha, fit.beta) >= 0 and fit.alpha + fit.beta <= 0.999
+        assert (fit.loglik, fit.next_vol) == pytest.approx(
+            garch_loglik(own, fit.alpha, fit.beta), rel=1e-9
+        )
         assert fit.loglik >= garch_loglik(own, alphas, betas)[0].max() - 1e-8
 
 
 def test_constant_prices_have_no_garch_fit_and_no_surprise(spark):
     candles = samples.candles(spark, history("FLAT", [1.0] * 120))
     assert variance.garch_volatility(candles).count() == 0
-    assert variance.ewma_volatility(candles).select("ewma_vol", "surprise").distinct().collect() == [(0.0, None)]
+    smoothed = variance.ewma_volatility(candles).select("ewma_vol", "surprise")
+    assert smoothed.distinct().collect() == [(0.0, None)]
 
 
 def test_principal_component_equals_a_dense_decomposition(spark, spoiled_dir):
@@ -56,8 +60,12 @@ def test_principal_component_equals_a_dense_decomposition(spark, spoiled_dir):
     z = ((kept - kept.mean()) / kept.std(ddof=0)).fillna(0).to_numpy()
     _, singular, vectors = np.linalg.svd(z, full_matrices=False)
     loadings, share = vectors[0] * np.sign(vectors[0].sum()), singular[0] ** 2 / (z**2).sum()
-    expected = [(name, int(kept[name].count()), float(w), float(share)) for name, w in zip(kept, loadings)]
-    assert_same_rows(models.market_principal_component(spark, spoiled_dir), expected, tolerance=1e-8)
+    expected = [
+        (name, int(kept[name].count()), float(w), float(share)) for name, w in zip(kept, loadings)
+    ]
+    assert_same_rows(
+        models.market_principal_component(spark, spoiled_dir), expected, tolerance=1e-8
+    )
 
 
 def test_segments_are_tight_and_settled(spark, spoiled_dir):
@@ -92,41 +100,63 @@ def test_volatility_forecasts_beat_the_baseline_on_held_out_days(spark, spoiled_
     assert_same_rows(found.drop("forecast"), run_sql(statement, spoiled_dir))
     rows = found.toPandas()
     assert np.isfinite(rows["forecast"]).all() and (rows["forecast"] >= 0).all()
-    assert (rows["forecast"] - rows["actual"]).abs().mean() < (rows["baseline"] - rows["actual"]).abs().mean()
+    errors = rows[["forecast", "baseline"]].sub(rows["actual"], axis=0).abs().mean()
+    assert errors["forecast"] < errors["baseline"]
 
 
 def test_large_moves_are_ranked_and_calibrated_on_held_out_days(spark, spoiled_dir):
     found = models.large_move_classifier(spark, spoiled_dir)
     labels = f"""
         WITH {sql.RETURNS}
-        SELECT inst_id, dt, (abs(lead(log_ret) OVER by_day) > 0.05)::INT AS label, lead(dt) OVER by_day AS known_on
-        FROM returns WINDOW by_day AS (PARTITION BY inst_id ORDER BY dt) QUALIFY place >= 20 AND label IS NOT NULL"""
-    held_out = run_sql(f"SELECT inst_id, dt, label FROM ({labels}) WHERE dt >= DATE '2025-01-01'", spoiled_dir)
+        SELECT inst_id, dt, (abs(lead(log_ret) OVER by_day) > 0.05)::INT AS label,
+            lead(dt) OVER by_day AS known_on
+        FROM returns WINDOW by_day AS (PARTITION BY inst_id ORDER BY dt)
+        QUALIFY place >= 20 AND label IS NOT NULL"""
+    held_out = run_sql(
+        f"SELECT inst_id, dt, label FROM ({labels}) WHERE dt >= DATE '2025-01-01'", spoiled_dir
+    )
     assert_same_rows(found.drop("probability"), held_out)
-    share = run_sql(f"SELECT avg(label) FROM ({labels}) WHERE known_on < DATE '2025-01-01'", spoiled_dir)[0][0].as_py()
+    in_training = f"SELECT avg(label) FROM ({labels}) WHERE known_on < DATE '2025-01-01'"
+    share = run_sql(in_training, spoiled_dir)[0][0].as_py()
     rows = found.toPandas()
     is_large = rows["label"] == 1
-    area = (rows["probability"].rank()[is_large].mean() - (is_large.sum() + 1) / 2) / (~is_large).sum()
+    area = (
+        rows["probability"].rank()[is_large].mean() - (is_large.sum() + 1) / 2
+    ) / (~is_large).sum()
     assert area >= 0.6
-    assert ((rows["probability"] - rows["label"]) ** 2).mean() < ((share - rows["label"]) ** 2).mean()
+    squared_error = ((rows["probability"] - rows["label"]) ** 2).mean()
+    assert squared_error < ((share - rows["label"]) ** 2).mean()
 
 
 def test_forecasts_use_nothing_from_after_their_day(spark, small_dir):
     cut, start = date(2025, 1, 20), models.HELD_OUT_FROM
-    candles, observations = load(spark, small_dir, "daily_candles"), load(spark, small_dir, "macro_observations")
+    candles, observations = load(spark, small_dir, "daily_candles"), load(
+        spark, small_dir, "macro_observations"
+    )
     results = []
     for last_day in (cut, date(2030, 1, 1)):
-        examples = forecasts.examples(*(rows.where(F.col("dt") <= last_day) for rows in (candles, observations)))
-        scored = forecasts.forecast_volatility(examples, forecasts.train_volatility(examples, start))
-        results.append(scored.where(F.col("dt").between(start, cut)).select("inst_id", "dt", "forecast"))
+        examples = forecasts.examples(
+            *(rows.where(F.col("dt") <= last_day) for rows in (candles, observations))
+        )
+        scored = forecasts.forecast_volatility(
+            examples, forecasts.train_volatility(examples, start)
+        )
+        results.append(
+            scored.where(F.col("dt").between(start, cut)).select("inst_id", "dt", "forecast")
+        )
     assert_same_rows(*results, rel=1e-7)
 
 
 def test_too_little_history_still_gives_usable_models(spark):
-    examples = forecasts.examples(samples.candles(spark, history("FLAT", [1.0] * 40)), samples.observations(spark, []))
+    examples = forecasts.examples(
+        samples.candles(spark, history("FLAT", [1.0] * 40)), samples.observations(spark, [])
+    )
     scored = forecasts.forecast_volatility(examples, forecasts.train_volatility(examples, day(99)))
-    rows = forecasts.score_large_moves(scored, forecasts.train_large_moves(examples, day(99))).collect()
-    assert len(rows) == 20 and all(0 <= row.forecast < 1e-5 and 0 < row.probability < 0.1 for row in rows)
+    classifier = forecasts.train_large_moves(examples, day(99))
+    rows = forecasts.score_large_moves(scored, classifier).collect()
+    assert len(rows) == 20 and all(
+        0 <= row.forecast < 1e-5 and 0 < row.probability < 0.1 for row in rows
+    )
 
 
 def test_planted_regimes_are_recovered(spark):
@@ -140,7 +170,9 @@ def test_planted_regimes_are_recovered(spark):
         returns = chance.normal(0, 0.002 * (number + 1), 400) * np.where(states, 4, 1)
         rows += from_returns(f"I{number}", returns[1 : 400 - 10 * number])
         truth |= {(f"I{number}", day(offset)): state for offset, state in enumerate(states)}
-    index = samples.observations(spark, [(offset, 30.0 if on else 12.0) for offset, on in enumerate(is_stressed)])
+    index = samples.observations(
+        spark, [(offset, 30.0 if on else 12.0) for offset, on in enumerate(is_stressed)]
+    )
     odd = history("FLAT", [1.0] * 30) + history("BRIEF", [1.0, None, 2.0])
 
     histories = regimes.regime_histories(samples.candles(spark, rows, odd, rows[:5]), index)
@@ -150,20 +182,26 @@ def test_planted_regimes_are_recovered(spark):
     found = regimes.state_probabilities(histories, model).collect()
     assert len(found) == len(rows) - 20 + 30
     assert all(0 <= row.p_turbulent <= 1 and 0 <= row.p_turbulent_so_far <= 1 for row in found)
-    hits = [(row.state == "turbulent") == truth[row.inst_id, row.dt] for row in found if row.inst_id[0] == "I"]
+    hits = [
+        (row.state == "turbulent") == truth[row.inst_id, row.dt]
+        for row in found
+        if row.inst_id[0] == "I"
+    ]
     assert np.mean(hits) > 0.92
 
 
 @pytest.fixture
 def vintages() -> list[dict]:
-    """A daily indicator, and a monthly figure that follows its mid-month value and is later revised."""
+    """A daily indicator, and a revised monthly figure that follows its mid-month value."""
     chance = np.random.default_rng(5)
     days = pd.date_range("2018-01-01", "2023-12-31")
     indicator = pd.Series(np.cumsum(chance.normal(0, 1, len(days))), days)
 
     def version(series: str, dated: pd.Timestamp, lag: int, value: float | None) -> dict:
         published = str((dated + pd.Timedelta(days=lag)).date())
-        return {"series_id": series, "dt": dated.date(), "value": value, "realtime_start": published}
+        return {
+            "series_id": series, "dt": dated.date(), "value": value, "realtime_start": published
+        }
 
     rows = [version("FAST", dated, 1, value) for dated, value in indicator.items()]
     for month in pd.date_range("2018-01-01", "2023-11-01", freq="MS"):
@@ -177,16 +215,22 @@ def test_nowcasts_beat_the_last_known_figure_and_ignore_later_publications(spark
 
     def estimate(last_publication: str) -> pd.DataFrame:
         known = (row for row in vintages if row["realtime_start"] <= last_publication)
-        found = nowcast.nowcast(samples.frame(spark, known, schemas.OBSERVATIONS), candles, ["FAST"])
+        found = nowcast.nowcast(
+            samples.frame(spark, known, schemas.OBSERVATIONS), candles, ["FAST"]
+        )
         return found.toPandas().set_index("period").sort_index()
 
     full = estimate("9999")
     assert set(full["series_id"]) == {"SLOW"} and np.isnan(full["first_release"].iloc[-1])
     tested = full[full["n_train"] >= 24].dropna()
-    error, naive_error = ((tested[name] - tested["first_release"]).abs().mean() for name in ("nowcast", "last_known"))
+    error, naive_error = (
+        (tested[name] - tested["first_release"]).abs().mean() for name in ("nowcast", "last_known")
+    )
     assert error < 0.4 * naive_error
 
     # On the eve of a release, the estimate for the next period is the one the back-test shows.
     on_the_eve = estimate("2022-07-10")
     assert on_the_eve.index[-1] == date(2022, 6, 1)
-    assert on_the_eve["nowcast"].to_dict() == pytest.approx(full["nowcast"][: len(on_the_eve)].to_dict())
+    assert on_the_eve["nowcast"].to_dict() == pytest.approx(
+        full["nowcast"][: len(on_the_eve)].to_dict()
+    )

@@ -46,9 +46,17 @@ def test_splitting_small_groups_changes_no_result(spark, configure, tiny_dir, na
 
 
 @pytest.mark.parametrize(
-    "name", ["decode_candles", "audit_observation_payloads", "market_macro_features", "macro_monthly_changes"]
+    "name",
+    [
+        "decode_candles",
+        "audit_observation_payloads",
+        "market_macro_features",
+        "macro_monthly_changes",
+    ],
 )
-def test_results_do_not_depend_on_ansi_mode_or_adaptive_execution(spark, configure, spoiled_dir, name):
+def test_results_do_not_depend_on_ansi_mode_or_adaptive_execution(
+    spark, configure, spoiled_dir, name
+):
     configure({"spark.sql.ansi.enabled": False, "spark.sql.adaptive.enabled": False})
     assert_matches_sql(QUERIES[name](spark, spoiled_dir), STATEMENTS[name], spoiled_dir)
 

@@ -52,7 +52,10 @@ CANDLE_CASES = [
     ('{"code": "51001", "data": [["1"]]}', "code", None),
     ([*with_value(1, "x"), GOOD[:7]], "short", None),
     ([[]], "short", None),
-    *((with_value(4, text), "number", None) for text in (None, "", "NaN", "1d", "1,5", " 1", "1\n", "1 1", "0x1")),
+    *(
+        (with_value(4, text), "number", None)
+        for text in (None, "", "NaN", "1d", "1,5", " 1", "1\n", "1 1", "0x1")
+    ),
     *((with_value(0, text), "number", None) for text in ("1.0", "1e3", "9" * 25, "9" * 18)),
     *((with_value(8, text), "number", None) for text in (None, "yes", "1.0", "9" * 12)),
     ([[*GOOD[:7], "1 1"]], "number", None),
@@ -60,13 +63,27 @@ CANDLE_CASES = [
 
 OBSERVATION_CASES = [
     ([(0, "1.5"), (0, "-2e1"), (1, "."), (2, None)], "ok", (2, 2, 0)),
-    ('{"observations": [{"value": "1"}, {"date": "2024-02-30", "value": "1"}, {}]}', "ok", (0, 1, 2)),
-    ('{"observations": [{"date": "2024-1-5", "value": "1"}, {"date": 7, "value": "."}]}', "ok", (0, 1, 1)),
+    (
+        '{"observations": [{"value": "1"}, {"date": "2024-02-30", "value": "1"}, {}]}',
+        "ok",
+        (0, 1, 2),
+    ),
+    (
+        '{"observations": [{"date": "2024-1-5", "value": "1"}, {"date": 7, "value": "."}]}',
+        "ok",
+        (0, 1, 1),
+    ),
     ([], "empty", (0, 0, 0)),
     ('{"count": 0}', "empty", (0, 0, 0)),
     ('{"observations": null}', "empty", (0, 0, 0)),
-    *((body, "json", None) for body in (None, "", "[]", '{"observations": [1]}', '{"observations": [null]}')),
-    *(([(0, "1"), (1, value)], "number", None) for value in ("", "n/a", "..", "Infinity", 1.5, True, [])),
+    *(
+        (body, "json", None)
+        for body in (None, "", "[]", '{"observations": [1]}', '{"observations": [null]}')
+    ),
+    *(
+        ([(0, "1"), (1, value)], "number", None)
+        for value in ("", "n/a", "..", "Infinity", 1.5, True, [])
+    ),
 ]
 
 
@@ -81,17 +98,29 @@ def observation_payloads(spark, *rows):
 @pytest.mark.parametrize("ansi", [True, False])
 def test_candle_verdicts(spark, configure, ansi):
     configure({"spark.sql.ansi.enabled": ansi})
-    rows = (samples.candle_response(number, "A", case[0]) for number, case in enumerate(CANDLE_CASES))
-    audit = candle_feed.audit(candle_feed.inspect(candle_payloads(spark, *rows))).orderBy("payload_id")
-    found = [(case[0], row.verdict, row.n_candles) for case, row in zip(CANDLE_CASES, audit.collect())]
+    rows = (
+        samples.candle_response(number, "A", case[0]) for number, case in enumerate(CANDLE_CASES)
+    )
+    inspected = candle_feed.inspect(candle_payloads(spark, *rows))
+    audit = candle_feed.audit(inspected).orderBy("payload_id")
+    found = [
+        (case[0], row.verdict, row.n_candles) for case, row in zip(CANDLE_CASES, audit.collect())
+    ]
     assert found == CANDLE_CASES
 
 
 def test_observation_verdicts_and_counts(spark):
-    rows = (samples.observation_response(number, "S", case[0]) for number, case in enumerate(OBSERVATION_CASES))
+    rows = (
+        samples.observation_response(number, "S", case[0])
+        for number, case in enumerate(OBSERVATION_CASES)
+    )
     audit = observation_feed.audit(observation_feed.inspect(observation_payloads(spark, *rows)))
     found = [
-        (case[0], row.verdict, None if row.n_usable is None else (row.n_usable, row.n_missing, row.n_undated))
+        (
+            case[0],
+            row.verdict,
+            None if row.n_usable is None else (row.n_usable, row.n_missing, row.n_undated),
+        )
         for case, row in zip(OBSERVATION_CASES, audit.orderBy("payload_id").collect())
     ]
     assert found == OBSERVATION_CASES
@@ -149,14 +178,17 @@ def test_newest_goes_by_fetch_time_then_id_then_place(spark):
         )
     )
     keys = ["inst_id", "dt"]
-    assert rows_of(responses.newest_response(decoded, keys).select("close")) == [(1.0,), (3.0,), (4.0,)]
+    whole_days = responses.newest_response(decoded, keys)
+    assert rows_of(whole_days.select("close")) == [(1.0,), (3.0,), (4.0,)]
     assert rows_of(responses.newest_row(decoded, keys).select("close")) == [(1.0,), (3.0,)]
 
 
 @settings(max_examples=5, deadline=None, database=None)
 @given(
     st.lists(
-        st.tuples(st.integers(0, 4 * 10**12), *[st.floats(allow_nan=False, allow_infinity=False)] * 7),
+        st.tuples(
+            st.integers(0, 4 * 10**12), *[st.floats(allow_nan=False, allow_infinity=False)] * 7
+        ),
         min_size=20,
     )
 )

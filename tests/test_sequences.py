@@ -31,7 +31,10 @@ def frame(spark, rows):
 
 def in_order(rows) -> list[tuple]:
     ordered = sorted(rows, key=lambda row: (str(row[0]), row[1]))
-    return [(key, [at for _, at in group]) for key, group in itertools.groupby(ordered, lambda row: row[0])]
+    return [
+        (key, [at for _, at in group])
+        for key, group in itertools.groupby(ordered, lambda row: row[0])
+    ]
 
 
 @pytest.mark.parametrize("distinct", [False, True])
@@ -43,7 +46,9 @@ def test_trailing_sums_are_those_of_one_long_window(spark, configure, rows, limi
     def add_total(part, window):
         return part.withColumn("total", F.sum("at").over(window.rowsBetween(-9, 0)))
 
-    found = sequences.over_trailing_rows(frame(spark, rows), ["key"], ["at"], 9, add_total, distinct=distinct)
+    found = sequences.over_trailing_rows(
+        frame(spark, rows), ["key"], ["at"], 9, add_total, distinct=distinct
+    )
     expected = [
         (key, at, sum(values[max(place - 9, 0) : place + 1]))
         for key, values in in_order(set(rows) if distinct else rows)
@@ -84,7 +89,8 @@ def test_components_of_a_long_shuffled_chain_and_a_cycle(spark):
     links = [*zip(chain, chain[1:]), (200, 201), (201, 202), (202, 200)]
     schema = schemas.schema_of(node=schemas.LONG, root=schemas.LONG)
     edges = samples.frame(spark, ({"node": max(link), "root": min(link)} for link in links), schema)
-    expected = [(node, min(chain)) for node in chain if node != min(chain)] + [(201, 200), (202, 200)]
+    expected = [(node, min(chain)) for node in chain if node != min(chain)]
+    expected += [(201, 200), (202, 200)]
     assert_same_rows(smallest_connected(edges), expected)
 
 

@@ -46,7 +46,9 @@ def feed_in_parts(spark, tmp_path, monkeypatch):
                 order = random.Random(5).sample(range(len(rows)), len(rows))
                 folder = tmp_path / "arrivals" / name
                 folder.mkdir(parents=True, exist_ok=True)
-                pq.write_table(rows.take(pa.array(order[part::3], pa.int64())), folder / f"{part}.parquet")
+                pq.write_table(
+                    rows.take(pa.array(order[part::3], pa.int64())), folder / f"{part}.parquet"
+                )
                 inputs.append(stream_parquet(spark, str(folder), SCHEMAS[name]))
             if part == 1:
                 with pytest.raises(StreamingQueryException, match="stopped before the commit"):
@@ -64,26 +66,43 @@ def assert_final_state(spark, table, statement: str, data_dir: str) -> None:
 
 
 def test_candles(spark, store, small_dir, feed_in_parts):
-    feed_in_parts(lambda payloads: feeds.land_candles(store, payloads), small_dir, "candle_payloads")
-    assert_final_state(spark, feeds.candles_table(store), streams.STREAM_INGEST_CANDLES_SQL, small_dir)
-    faulty = CANDLE_FEED.inspect(load(spark, small_dir, "candle_payloads")).where("verdict NOT IN ('ok', 'empty')")
+    feed_in_parts(
+        lambda payloads: feeds.land_candles(store, payloads), small_dir, "candle_payloads"
+    )
+    assert_final_state(
+        spark, feeds.candles_table(store), streams.STREAM_INGEST_CANDLES_SQL, small_dir
+    )
+    faulty = CANDLE_FEED.inspect(load(spark, small_dir, "candle_payloads")).where(
+        "verdict NOT IN ('ok', 'empty')"
+    )
     quarantine = store.quarantine(CANDLE_FEED)
     assert_same_rows(quarantine.read(spark), faulty.select(*quarantine.schema.names))
 
 
 def test_observations(spark, store, small_dir, feed_in_parts):
-    feed_in_parts(lambda payloads: feeds.land_observations(store, payloads), small_dir, "observation_payloads")
-    assert_final_state(spark, feeds.observations_table(store), streams.STREAM_INGEST_OBSERVATIONS_SQL, small_dir)
+    feed_in_parts(
+        lambda payloads: feeds.land_observations(store, payloads), small_dir, "observation_payloads"
+    )
+    assert_final_state(
+        spark, feeds.observations_table(store), streams.STREAM_INGEST_OBSERVATIONS_SQL, small_dir
+    )
 
 
 def test_feed_health(spark, store, small_dir, feed_in_parts):
-    feed_in_parts(lambda *both: feeds.watch_feeds(store, *both), small_dir, "candle_payloads", "observation_payloads")
+    feed_in_parts(
+        lambda *both: feeds.watch_feeds(store, *both),
+        small_dir,
+        "candle_payloads",
+        "observation_payloads",
+    )
     assert_final_state(spark, feeds.health_table(store), streams.STREAM_FEED_HEALTH_SQL, small_dir)
 
 
 def test_gold(spark, store, tiny_dir, feed_in_parts):
     observations = load(spark, tiny_dir, "macro_observations")
-    feed_in_parts(lambda candles: gold.maintain_gold(store, candles, observations), tiny_dir, "daily_candles")
+    feed_in_parts(
+        lambda candles: gold.maintain_gold(store, candles, observations), tiny_dir, "daily_candles"
+    )
     assert_final_state(spark, store.gold_by_month(), streams.STREAM_GOLD_FEATURES_SQL, tiny_dir)
 
 
@@ -106,19 +125,25 @@ def trades_dir(tmp_path) -> str:
 
 def test_minute_bars(spark, store, trades_dir, feed_in_parts):
     feed_in_parts(lambda stream: trades.build_minute_bars(store, stream), trades_dir, "trades")
-    assert_final_state(spark, trades.minute_bars_table(store), streams.STREAM_MINUTE_BARS_SQL, trades_dir)
+    assert_final_state(
+        spark, trades.minute_bars_table(store), streams.STREAM_MINUTE_BARS_SQL, trades_dir
+    )
     too_late = "SELECT DISTINCT * FROM trades WHERE price > 0 AND received_ts - ts > 600000"
     assert_final_state(spark, trades.late_trades_table(store), too_late, trades_dir)
 
 
 def test_price_board(spark, store, trades_dir, feed_in_parts):
     feed_in_parts(lambda stream: trades.maintain_price_board(store, stream), trades_dir, "trades")
-    assert_final_state(spark, trades.price_board_table(store), streams.STREAM_LATEST_PRICES_SQL, trades_dir)
+    assert_final_state(
+        spark, trades.price_board_table(store), streams.STREAM_LATEST_PRICES_SQL, trades_dir
+    )
 
 
 def test_spells(spark, store, trades_dir, feed_in_parts):
     feed_in_parts(lambda stream: trades.track_spells(store, stream), trades_dir, "trades")
-    assert_final_state(spark, trades.spells_table(store), streams.STREAM_TRADING_SPELLS_SQL, trades_dir)
+    assert_final_state(
+        spark, trades.spells_table(store), streams.STREAM_TRADING_SPELLS_SQL, trades_dir
+    )
 
 
 def test_a_late_trade_joins_two_spells_across_midnight(spark, store, tmp_path):
@@ -126,6 +151,7 @@ def test_a_late_trade_joins_two_spells_across_midnight(spark, store, tmp_path):
     for part, listed in enumerate(times):
         rows = samples.arrow_table((trade(ms, "A", ms) for ms in listed), schemas.TRADES)
         pq.write_table(rows, Path(tmp_path, f"{part}.parquet"))
-        trades.track_spells(store, stream_parquet(spark, str(tmp_path), schemas.TRADES)).awaitTermination()
+        arrivals = stream_parquet(spark, str(tmp_path), schemas.TRADES)
+        trades.track_spells(store, arrivals).awaitTermination()
         counts = rows_of(trades.spells_table(store).read(spark).select("n_trades"))
         assert counts == ([(1,), (1,)] if part == 0 else [(3,)])

@@ -35,11 +35,17 @@ def data_files(path: Path) -> set[Path]:
 def test_landing_replaces_only_the_days_in_the_batch(spark, tmp_path, layout):
     table = table_at(tmp_path / "raw", layout)
     assert closes(spark, table) == []
-    land(samples.candles(spark, *(history(name, [1, 2], first=30) for name in AWKWARD_IDS)), table, "inst_id")
+    land(
+        samples.candles(spark, *(history(name, [1, 2], first=30) for name in AWKWARD_IDS)),
+        table,
+        "inst_id",
+    )
     revised = AWKWARD_IDS[1:]
     batch = samples.candles(spark, *(history(name, [3, 4], first=31) for name in revised))
     expected = [("007", day(30), 1.0), ("007", day(31), 2.0)] + [
-        (name, day(offset), close) for name in revised for offset, close in ((30, 1.0), (31, 3.0), (32, 4.0))
+        (name, day(offset), close)
+        for name in revised
+        for offset, close in ((30, 1.0), (31, 3.0), (32, 4.0))
     ]
     for again in (batch, batch, batch.limit(0)):
         land(again, table, "inst_id")
@@ -47,7 +53,9 @@ def test_landing_replaces_only_the_days_in_the_batch(spark, tmp_path, layout):
 
 
 def test_a_folder_per_key_and_day_holds_one_file_without_the_keys(spark, tmp_path):
-    rows = [candle("A", 0, 1.0, ms) for ms in range(50)] + [candle("A", 1, 2.0), candle("A", 0, 1.0, dt=None)]
+    rows = [candle("A", 0, 1.0, ms) for ms in range(50)] + [
+        candle("A", 1, 2.0), candle("A", 0, 1.0, dt=None)
+    ]
     land(samples.candles(spark, rows).repartition(5), table_at(tmp_path, "key_day"), "inst_id")
     files = sorted(data_files(tmp_path))
     assert [str(file.parent.relative_to(tmp_path)) for file in files] == [
@@ -76,8 +84,12 @@ def test_untouched_folders_keep_their_files(spark, tmp_path):
 
 def test_replacing_a_range_can_empty_a_folder(spark, tmp_path):
     table = table_at(tmp_path)
-    table.overwrite(samples.candles(spark, [candle("A", offset, 1.0) for offset in (0, 20, 40, 70)]))
-    table.replace_between(samples.candles(spark, [candle("A", 25, 2.0), candle("A", 70, 9.0)]), day(10), day(65))
+    table.overwrite(
+        samples.candles(spark, [candle("A", offset, 1.0) for offset in (0, 20, 40, 70)])
+    )
+    table.replace_between(
+        samples.candles(spark, [candle("A", 25, 2.0), candle("A", 70, 9.0)]), day(10), day(65)
+    )
     assert closes(spark, table) == [("A", day(0), 1.0), ("A", day(25), 2.0), ("A", day(70), 1.0)]
 
 
@@ -94,7 +106,9 @@ def test_a_stop_in_the_middle_of_a_swap_loses_no_row(spark, tmp_path, monkeypatc
         land(samples.candles(spark, [candle("A", 1, 7.0)]), table, "inst_id")
     for close in (8.0, 9.0):
         land(samples.candles(spark, [candle("B", 0, close)]), table, "inst_id")
-        assert closes(spark, table) == [("A", day(0), 1.0), ("A", day(1), 7.0), ("B", day(0), close)]
+        assert closes(spark, table) == [
+            ("A", day(0), 1.0), ("A", day(1), 7.0), ("B", day(0), close)
+        ]
 
 
 def test_overwriting_refuses_a_folder_with_other_content(spark, tmp_path):
@@ -108,8 +122,12 @@ def test_files_with_64_bit_confirm_flags_are_read(spark, tmp_path):
     rows = samples.arrow_table([candle("007", 0, 1.0)], CANDLE_FEED.row_schema).to_pandas()
     folder = tmp_path / "inst_id=007" / "dt=2024-01-01"
     folder.mkdir(parents=True)
-    rows.drop(columns=["inst_id", "dt"]).astype({"confirm": "int64"}).to_parquet(folder / "part-0.parquet")
-    assert_same_rows(table_at(tmp_path, "key_day").read(spark), samples.candles(spark, [candle("007", 0, 1.0)]))
+    rows.drop(columns=["inst_id", "dt"]).astype({"confirm": "int64"}).to_parquet(
+        folder / "part-0.parquet"
+    )
+    assert_same_rows(
+        table_at(tmp_path, "key_day").read(spark), samples.candles(spark, [candle("007", 0, 1.0)])
+    )
 
 
 def test_an_external_table_shows_folders_once_they_are_discovered(spark, store, tmp_path):
@@ -129,7 +147,8 @@ def test_an_external_table_shows_folders_once_they_are_discovered(spark, store,
 
 def test_rebuilding_silver_leaves_nothing_of_the_last_build(spark, configure, store, tmp_path):
     configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
-    raw, silver, name = table_at(tmp_path / "raw", "key"), table_at(tmp_path / "silver"), store.name("silver")
+    raw, silver = table_at(tmp_path / "raw", "key"), table_at(tmp_path / "silver")
+    name = store.name("silver")
     for rows in (history("OLD", [1], first=100), history("007", [1, None]) * 2, []):
         raw.overwrite(samples.candles(spark, rows))
         raw_files = data_files(tmp_path / "raw")

@@ -155,7 +155,9 @@ def _assignment(text: str) -> tuple[str, str]:
 def _parser() -> argparse.ArgumentParser:
     session = argparse.ArgumentParser(add_help=False)
     session.add_argument("--master", help="leave out under spark-submit")
-    session.add_argument("--conf", type=_assignment, action="append", default=[], metavar="KEY=VALUE")
+    session.add_argument(
+        "--conf", type=_assignment, action="append", default=[], metavar="KEY=VALUE"
+    )
     session.add_argument("--show", type=int, default=20, help="rows of the result to print")
 
     store = argparse.ArgumentParser(add_help=False)
@@ -166,19 +168,25 @@ def _parser() -> argparse.ArgumentParser:
     store.add_argument("--observation-layout", choices=LAYOUTS, default=Store.observation_layout)
 
     saved = argparse.ArgumentParser(add_help=False)
-    saved.add_argument("--bodies", action="store_true", help="responses are JSON files, not Parquet")
+    saved.add_argument(
+        "--bodies", action="store_true", help="responses are JSON files, not Parquet"
+    )
     strict = argparse.ArgumentParser(add_help=False)
     strict.add_argument("--strict", action="store_true", help="fail on a faulty response")
 
     features = argparse.ArgumentParser(add_help=False)
     features.add_argument("--series", default=defaults.VOLATILITY_INDEX)
-    features.add_argument("--rows", type=int, default=defaults.VOLATILITY_ROWS, help="volatility window")
+    features.add_argument(
+        "--rows", type=int, default=defaults.VOLATILITY_ROWS, help="volatility window"
+    )
 
     parser = argparse.ArgumentParser(prog="wickline", description="Market and macro data jobs.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run, summary: str, *options: argparse.ArgumentParser):
-        added = commands.add_parser(name, help=summary, description=summary, parents=[session, *options])
+        added = commands.add_parser(
+            name, help=summary, description=summary, parents=[session, *options]
+        )
         added.set_defaults(run=run)
         return added
 
@@ -186,19 +194,33 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("candles")
     added.add_argument("observations")
 
-    added = command("ingest-candles", _ingest_candles, "Land candle responses.", store, saved, strict)
+    added = command(
+        "ingest-candles", _ingest_candles, "Land candle responses.", store, saved, strict
+    )
     added.add_argument("responses")
     added.add_argument("--bar", default=defaults.DAILY_BAR)
 
-    added = command("ingest-observations", _ingest_observations, "Land macro responses.", store, saved, strict)
+    added = command(
+        "ingest-observations", _ingest_observations, "Land macro responses.", store, saved, strict
+    )
     added.add_argument("responses")
 
-    added = command("refresh", _refresh, "Land both feeds, rebuild silver and gold, report.", store, saved, strict, features)
+    added = command(
+        "refresh",
+        _refresh,
+        "Land both feeds, rebuild silver and gold, report.",
+        store,
+        saved,
+        strict,
+        features,
+    )
     added.add_argument("candle_responses")
     added.add_argument("observation_responses")
     scope = added.add_mutually_exclusive_group()
     scope.add_argument("--instrument", action="append", help="limit gold to these; default all")
-    scope.add_argument("--pair", action="store_true", help="only the benchmark, under its public names")
+    scope.add_argument(
+        "--pair", action="store_true", help="only the benchmark, under its public names"
+    )
     added.add_argument("--run-id", help="give the same id again to resume a stopped run")
     added.add_argument("--land-only", action="store_true", help="pause after landing")
     added.add_argument("--retry-delay", type=float, default=0.0, metavar="SECONDS")
@@ -206,15 +228,26 @@ def _parser() -> argparse.ArgumentParser:
     added = command("register", _register, "Name the raw tables and discover new folders.", store)
     added.add_argument("--bar", default=defaults.DAILY_BAR)
 
-    added = command("sql", _sql, "Run SQL files; by default those that rebuild silver and gold.", store)
+    added = command(
+        "sql", _sql, "Run SQL files; by default those that rebuild silver and gold.", store
+    )
     added.add_argument("scripts", nargs="*")
     added.add_argument("--set", type=_assignment, action="append", default=[], metavar="NAME=VALUE")
 
-    added = command("backfill", _backfill, "Recompute the monthly gold table for some dates.", store, features)
+    added = command(
+        "backfill", _backfill, "Recompute the monthly gold table for some dates.", store, features
+    )
     added.add_argument("start", type=date.fromisoformat)
     added.add_argument("end", type=date.fromisoformat)
 
-    added = command("update-gold", _update_gold, "Apply candle responses to the monthly gold table.", store, saved, features)
+    added = command(
+        "update-gold",
+        _update_gold,
+        "Apply candle responses to the monthly gold table.",
+        store,
+        saved,
+        features,
+    )
     added.add_argument("responses")
 
     added = command("compact", _compact, "Rewrite raw candles into few large files.", store)

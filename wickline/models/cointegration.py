@@ -62,7 +62,9 @@ def cointegrated_pairs(
         a, b, _, _ = correlated_pairs(left, right, min_days, min_correlation)
         swap = (left.ids[a] > right.ids[b]).astype(bool)
         is_held_out = left.days[1:] >= held_out_from
-        fit, held_out = (_step_sums(left, right, a, b, swap, days) for days in (~is_held_out, is_held_out))
+        fit, held_out = (
+            _step_sums(left, right, a, b, swap, days) for days in (~is_held_out, is_held_out)
+        )
         found = {
             "inst_a": np.where(swap, right.ids[b], left.ids[a]),
             "inst_b": np.where(swap, left.ids[a], right.ids[b]),
@@ -81,7 +83,9 @@ def cointegrated_pairs(
         last_spread = last_a - found["hedge_ratio"] * last_b - found["intercept"]
         return found | {"last_z": last_spread / found["spread_std"]}
 
-    fields = ["inst_a string, inst_b string, n_days long", *(f"{name} double" for name in _STATISTICS)]
+    fields = [
+        "inst_a string, inst_b string, n_days long", *(f"{name} double" for name in _STATISTICS)
+    ]
     return (
         compare_alike(paths, [], min_correlation, test_candidates, ", ".join(fields), tile_size)
         .groupBy("inst_a", "inst_b")

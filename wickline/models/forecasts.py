@@ -25,6 +25,7 @@ LARGE_MOVE = 0.05
 
 FEATURES = ("size_5", "size_20", "size_60", "size_all", "index_level", "index_known", "after_jump")
 
+_SIZE_ROWS = (5, 20, 60)
 # Returns are capped at a jump, and the smallest size is floored, before taking logarithms.
 _JUMP = 0.5
 _FLOOR = 1e-6
@@ -52,7 +53,7 @@ def examples(
             {
                 "place": F.row_number().over(by_instrument()),
                 "baseline": F.sqrt(F.avg(square).over(last_rows(BASELINE_RETURNS))),
-                **{f"size_{rows}": F.avg(size).over(last_rows(rows)) for rows in (5, 20, 60)},
+                **{f"size_{rows}": F.avg(size).over(last_rows(rows)) for rows in _SIZE_ROWS},
                 "size_all": F.avg(size).over(so_far),
                 "actual_dt": actual_dt,
                 "actual": F.when(actual_dt.isNotNull(), F.sqrt(coming)),
@@ -63,8 +64,17 @@ def examples(
         .where(F.col("place") >= BASELINE_RETURNS)
         .join(carried_values(candles, observations, {"level": series}), "dt", "left")
         .select(
-            "inst_id", "dt", "baseline", "actual", "actual_dt", "label", "label_dt",
-            *(_log_size(F.col(f"size_{rows}"), F.col("size_all")).alias(f"size_{rows}") for rows in (5, 20, 60)),
+            "inst_id",
+            "dt",
+            "baseline",
+            "actual",
+            "actual_dt",
+            "label",
+            "label_dt",
+            *(
+                _log_size(F.col(f"size_{rows}"), F.col("size_all")).alias(f"size_{rows}")
+                for rows in _SIZE_ROWS
+            ),
             F.log(F.col("size_all") + _FLOOR).alias("size_all"),
             F.coalesce(F.log(level / _USUAL_INDEX_LEVEL), F.lit(0.0)).alias("index_level"),
             level.isNotNull().cast("double").alias("index_known"),

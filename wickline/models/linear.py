@@ -35,7 +35,9 @@ class LinearScore:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model at a path that is not in use, so that no earlier model is lost."""
-        weights = F.array(*(F.struct(F.lit(name), F.lit(weight)) for name, weight in self.weights.items()))
+        weights = F.array(
+            *(F.struct(F.lit(name), F.lit(weight)) for name, weight in self.weights.items())
+        )
         row = F.struct(F.lit(self.intercept), weights).cast(f"STRUCT<{_STORED}>")
         spark.range(1, numPartitions=1).select(row.alias("row")).select("row.*").write.parquet(path)
 

@@ -22,7 +22,9 @@ def principal_component(candles: DataFrame, min_returns: int = 60) -> DataFrame:
     total_energy = rows.agg(F.sum("n_returns")).first()[0]
     if total_energy is None:
         zero = F.lit(0.0)
-        return rows.select("inst_id", "n_returns", zero.alias("loading"), zero.alias("explained_share"))
+        return rows.select(
+            "inst_id", "n_returns", zero.alias("loading"), zero.alias("explained_share")
+        )
 
     vectors = MLUtils.convertVectorColumnsFromML(rows.select(array_to_vector("z").alias("z")))
     with cached(vectors):
@@ -31,11 +33,16 @@ def principal_component(candles: DataFrame, min_returns: int = 60) -> DataFrame:
 
     products = F.zip_with("z", F.lit(factor / singular_value), lambda z, weight: z * weight)
     loadings = rows.select(
-        "inst_id", "n_returns", F.aggregate(products, F.lit(0.0), lambda a, b: a + b).alias("loading")
+        "inst_id",
+        "n_returns",
+        F.aggregate(products, F.lit(0.0), lambda a, b: a + b).alias("loading"),
     )
     sign = -1 if loadings.agg(F.sum("loading")).first()[0] < 0 else 1
     return loadings.withColumns(
-        {"loading": sign * F.col("loading"), "explained_share": F.lit(singular_value**2 / total_energy)}
+        {
+            "loading": sign * F.col("loading"),
+            "explained_share": F.lit(singular_value**2 / total_energy),
+        }
     )
 
 
@@ -54,6 +61,7 @@ def _standardised_rows(candles: DataFrame, min_returns: int) -> DataFrame:
     )
     whole = Window.partitionBy("inst_id")
     deviation = F.col("log_ret") - F.avg("log_ret").over(whole)
+    previous_column = F.lag("column", default=0).over(by_instrument())
     is_last = F.lead("column").over(by_instrument()).isNull()
     entries = (
         daily_returns(candles)
@@ -62,14 +70,16 @@ def _standardised_rows(candles: DataFrame, min_returns: int) -> DataFrame:
             {
                 "n_returns": F.count("*").over(whole),
                 "z": F.try_divide(deviation, F.stddev_pop("log_ret").over(whole)),
-                "zeros_before": F.col("column") - F.lag("column", default=0).over(by_instrument()) - 1,
+                "zeros_before": F.col("column") - previous_column - 1,
                 "zeros_after": F.when(is_last, F.col("n_columns") - F.col("column")).otherwise(0),
             }
         )
         .where((F.col("n_returns") >= min_returns) & F.col("z").isNotNull())
     )
     zero = F.lit(0.0)
-    run = F.concat(F.array_repeat(zero, "zeros_before"), F.array("z"), F.array_repeat(zero, "zeros_after"))
+    run = F.concat(
+        F.array_repeat(zero, "zeros_before"), F.array("z"), F.array_repeat(zero, "zeros_after")
+    )
     return histories(entries.withColumn("run", run), "run").select(
         "inst_id", F.array_size("day").cast("long").alias("n_returns"), F.flatten("run").alias("z")
     )

@@ -10,25 +10,29 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline import defaults
 from wickline.functions.dates import EPOCH, date_literal
 from wickline.functions.numeric import clamp
-from wickline.operators.macro import carried_values, first_and_last_releases, latest_known
+from wickline.operators.macro import first_and_last_releases, latest_known
 from wickline.operators.returns import daily_returns
 from wickline.operators.selection import of_series
 from wickline.operators.skew import spread
 from wickline.sources.scratch import materialize
 
-INDICATORS = tuple(defaults.HEADLINE_SERIES[name] for name in ("volatility_index", "rate", "jobless"))
+INDICATORS = tuple(
+    defaults.HEADLINE_SERIES[name] for name in ("volatility_index", "rate", "jobless")
+)
 
 # Where in a period the indicators are read, as shares of its length.
 _READING_POINTS = (0.0, 0.5, 1.0)
 _MIN_RELEASES = 12
 _PENALTIES = np.array([1.0, 3.0, 10.0, 30.0, 100.0, 1000.0])
 _MARKET = "market"
+# A larger daily log return is taken for a bad print and cut back.
+_LARGEST_MOVE = 0.5
 
 _RESULT = (
     "series_id string, period date, months int, as_of date, last_known double, nowcast double, "
@@ -36,7 +40,9 @@ _RESULT = (
 )
 
 
-def nowcast(vintages: DataFrame, candles: DataFrame, indicators: Sequence[str] = INDICATORS) -> DataFrame:
+def nowcast(
+    vintages: DataFrame, candles: DataFrame, indicators: Sequence[str] = INDICATORS
+) -> DataFrame:
     """One estimate per release of each monthly and quarterly series, and one for its next period.
 
     ``as_of`` is the day of release, or for the next period the day after the newest publication;
@@ -44,36 +50,43 @@ def nowcast(vintages: DataFrame, candles: DataFrame, indicators: Sequence[str] =
     equals ``last_known``.
     """
     releases = materialize(first_and_last_releases(vintages), "releases")
-    first_day, newest = releases.agg(F.min("released_on"), F.date_add(F.max("released_on"), 1)).first()
-    first_day, today = date_literal(first_day or EPOCH), date_literal(newest or EPOCH)
+    span = releases.agg(F.min("released_on"), F.date_add(F.max("released_on"), 1)).first()
+    first_day, today = (date_literal(day or EPOCH) for day in span)
 
     targets = _targets(releases, today)
-    slow = vintages.join(targets.select("series_id").distinct(), "series_id", "left_semi")
-    bases = latest_known(slow, first_day, today).select(
+    of_targets = vintages.join(targets, "series_id", "left_semi")
+    bases = latest_known(of_targets, first_day, today).select(
         "series_id",
         F.col("dt").alias("as_of"),
         F.col("macro_dt").alias("base_period"),
         F.col("macro_value").alias("last_known"),
     )
-    cases = targets.join(bases, ["series_id", "as_of"]).where(F.col("base_period") < F.col("period"))
-
-    readings = _readings(of_series(vintages, indicators), candles, indicators, first_day, today)
-    described = cases.withColumn("stop", F.explode(_reading_days())).select("*", "stop.*").drop("stop")
-    moves = (
-        described.join(readings, "dt", "left")
-        .groupBy(*cases.columns)
-        .agg(F.sort_array(F.collect_list(F.struct("slot", "levels"))).alias("stops"))
-        .select(*cases.columns, F.flatten(_levels_or_gaps(len(indicators) + 1)).alias("levels"))
+    is_unreleased = F.col("base_period") < F.col("period")
+    cases = targets.join(bases, ["series_id", "as_of"]).where(is_unreleased)
+
+    market = _market_vintages(candles)
+    fast = of_series(vintages, indicators).unionByName(market, allowMissingColumns=True)
+    levels = (
+        F.max(F.when(F.col("series_id") == series, F.col("macro_value")))
+        for series in (*indicators, _MARKET)
     )
-    return spread(moves, "series_id").groupBy("series_id").applyInPandas(_backtest, _RESULT)
+    readings = latest_known(fast, first_day, today).groupBy("dt").agg(F.array(*levels))
+    described = _with_moves(cases, materialize(readings.toDF("day", "levels"), "readings"))
+    n_moves = len(_READING_POINTS) * (len(indicators) + 1)
+
+    def backtest(of_one_series: pd.DataFrame) -> pd.DataFrame:
+        return _backtest(of_one_series, n_moves)
+
+    return spread(described, "series_id").groupBy("series_id").applyInPandas(backtest, _RESULT)
 
 
-def _targets(releases: DataFrame, today) -> DataFrame:
+def _targets(releases: DataFrame, today: Column) -> DataFrame:
     """The periods of the series that are dated monthly or quarterly, with the next one to come."""
-    in_order, whole = Window.partitionBy("series_id").orderBy("dt"), Window.partitionBy("series_id")
-    months_apart = F.months_between("dt", F.lag("dt").over(in_order))
+    whole = Window.partitionBy("series_id")
+    in_order = whole.orderBy("dt")
     slow = (
-        releases.withColumns({"apart": months_apart, "is_last": F.lead("dt").over(in_order).isNull()})
+        releases.withColumn("apart", F.months_between("dt", F.lag("dt").over(in_order)))
+        .withColumn("is_last", F.lead("dt").over(in_order).isNull())
         .withColumn("months", F.mode("apart", deterministic=True).over(whole))
         .where(F.col("months").isin(1, 3))
         .withColumn("months", F.col("months").cast("int"))
@@ -91,49 +104,40 @@ def _targets(releases: DataFrame, today) -> DataFrame:
     return released.unionByName(coming, allowMissingColumns=True)
 
 
-def _reading_days():
-    """The days on which a case reads the indicators: within its period, then within its base's."""
-    stops = []
-    for period in ("period", "base_period"):
-        length = F.datediff(F.add_months(period, "months"), period) - 1
-        for share in _READING_POINTS:
-            day_after = F.date_add(period, F.round(length * share).cast("int") + 1)
-            stops.append(F.struct(F.lit(len(stops)).alias("slot"), F.least(day_after, "as_of").alias("dt")))
-    return F.array(*stops)
-
-
-def _readings(vintages: DataFrame, candles: DataFrame, indicators: Sequence[str], first_day, today) -> DataFrame:
-    """Per day, ``levels`` of the indicators and the market as known before it. Marked for broadcast."""
-    known = latest_known(vintages, first_day, today)
-    levels = known.groupBy("dt").agg(
-        *(
-            F.max(F.when(F.col("series_id") == series, F.col("macro_value"))).alias(f"level_{place}")
-            for place, series in enumerate(indicators)
-        )
+def _market_vintages(candles: DataFrame) -> DataFrame:
+    """The running total of all instruments' mean return, as a series published daily."""
+    mean_move = F.avg(clamp("log_ret", -_LARGEST_MOVE, _LARGEST_MOVE))
+    days = daily_returns(candles).groupBy("dt").agg(mean_move.alias("move"))
+    # One row per date is left, so the running sum is bounded by the calendar.
+    return days.select(
+        F.lit(_MARKET).alias("series_id"),
+        "dt",
+        F.sum("move").over(Window.orderBy("dt")).alias("value"),
+        F.col("dt").cast("string").alias("realtime_start"),
     )
-    # One row per date is left, so the running sum and the broadcast are bounded by the calendar.
-    market = (
-        daily_returns(candles)
-        .groupBy("dt")
-        .agg(F.avg(clamp("log_ret", -0.5, 0.5)).alias("move"))
-        .select(F.lit(_MARKET).alias("series_id"), "dt", F.sum("move").over(Window.orderBy("dt")).alias("value"))
-    )
-    days = vintages.sparkSession.range(1).select(F.explode(F.sequence(first_day, today)).alias("dt"))
-    carried = carried_values(days, market, {_MARKET: _MARKET}, delay_days=1)
-    names = [f"level_{place}" for place in range(len(indicators))]
-    return F.broadcast(carried.join(levels, "dt", "left").select("dt", F.array(*names, _MARKET).alias("levels")))
-
 
-def _levels_or_gaps(width: int):
-    gap = F.array_repeat(F.lit(None).cast("double"), width)
-    return F.transform("stops", lambda stop: F.coalesce(stop["levels"], gap))
 
+def _with_moves(cases: DataFrame, readings: DataFrame) -> DataFrame:
+    """Add ``moves``: per reading point, how the indicators changed since the base period.
 
-def _backtest(cases: pd.DataFrame) -> pd.DataFrame:
-    """Estimate each release of one series from the releases before it."""
+    ``readings`` has one row per day, so the calendar bounds its broadcast.
+    """
+    columns, moves = cases.columns, []
+    for point, share in enumerate(_READING_POINTS):
+        for period in ("period", "base_period"):
+            last = F.datediff(F.add_months(period, "months"), period) - 1
+            day = F.least(F.date_add(period, F.floor(last * share).cast("int") + 1), "as_of")
+            reading = F.broadcast(readings.toDF("day", f"{period}_{point}"))
+            cases = cases.withColumn("day", day).join(reading, "day", "left")
+        moves.append(F.zip_with(f"period_{point}", f"base_period_{point}", lambda a, b: a - b))
+    return cases.select(*columns, F.concat(*moves).alias("moves"))
+
+
+def _backtest(cases: pd.DataFrame, n_moves: int) -> pd.DataFrame:
+    """Estimate each release of one series from the releases before it. Unknown moves count as 0."""
     cases = cases.sort_values(["as_of", "period"], ignore_index=True)
-    now, before = np.hsplit(np.array(cases["levels"].tolist(), dtype=float), 2)
-    moves = np.nan_to_num(now - before, posinf=0.0, neginf=0.0)
+    listed = [np.zeros(n_moves) if moves is None else moves for moves in cases["moves"]]
+    moves = np.nan_to_num(np.array(listed, dtype=float), posinf=0.0, neginf=0.0)
     changes = (cases["first_release"] - cases["last_known"]).to_numpy(dtype=float)
     as_of = cases["as_of"].to_numpy()
     estimates, n_train = np.zeros(len(cases)), np.zeros(len(cases), dtype=np.int32)
@@ -143,7 +147,7 @@ def _backtest(cases: pd.DataFrame) -> pd.DataFrame:
         if n_train[case] >= _MIN_RELEASES:
             estimates[case] = _ridge_estimate(moves[earlier], changes[earlier], moves[case])
     result = cases.assign(nowcast=cases["last_known"] + estimates, n_train=n_train)
-    return result.drop(columns=["levels", "base_period"])
+    return result.drop(columns=["moves", "base_period"])
 
 
 def _ridge_estimate(moves: np.ndarray, changes: np.ndarray, latest: np.ndarray) -> float:

@@ -15,13 +15,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline import defaults
-from wickline.operators.exposures import CALM_BELOW, STRESSED_FROM
+from wickline.operators.exposures import MACRO_REGIMES, macro_regime
 from wickline.operators.macro import carried_values
 from wickline.operators.returns import daily_returns, histories
 from wickline.sources.scratch import materialize
 
-# Bands of the index: calm, normal, stressed and unknown.
-N_BANDS = 4
+N_BANDS = len(MACRO_REGIMES)
 
 _DEGREES_OF_FREEDOM = 5.0
 _HISTORIES_AT_ONCE = 512
@@ -37,9 +36,8 @@ class RegimeModel(NamedTuple):
 def regime_histories(
     candles: DataFrame, observations: DataFrame, series: str = defaults.VOLATILITY_INDEX
 ) -> DataFrame:
-    """Per instrument, arrays of ``day``, ``log_ret``, the scaled return ``z`` and the index ``band``."""
-    level = F.col("level")
-    band = F.when(level < CALM_BELOW, 0).when(level < STRESSED_FROM, 1).when(level.isNotNull(), 2).otherwise(3)
+    """Per instrument, arrays of ``day``, ``log_ret``, its scaled form ``z`` and ``band``."""
+    band = F.array_position(F.lit(MACRO_REGIMES), macro_regime(F.col("level"))) - 1
     moved = F.nullif(F.abs("log_ret"), F.lit(0.0))
     z = F.col("log_ret") / F.median(moved).over(Window.partitionBy("inst_id"))
     days = (
@@ -87,7 +85,9 @@ def state_probabilities(histories: DataFrame, model: RegimeModel) -> DataFrame:
             so_far.append(beliefs.filtered[..., 1].T[beliefs.present.T])
             overall.append(beliefs.smoothed[..., 1].T[beliefs.present.T])
         offsets = np.concatenate([[0], np.cumsum(z.value_lengths().to_numpy())]).astype(np.int32)
-        lists = [pa.ListArray.from_arrays(offsets, np.concatenate(parts)) for parts in (so_far, overall)]
+        lists = [
+            pa.ListArray.from_arrays(offsets, np.concatenate(parts)) for parts in (so_far, overall)
+        ]
         return pa.StructArray.from_arrays(lists, ["so_far", "overall"])
 
     p_turbulent = F.col("overall")
@@ -108,7 +108,7 @@ def state_probabilities(histories: DataFrame, model: RegimeModel) -> DataFrame:
 
 
 class _Beliefs(NamedTuple):
-    """Arrays indexed by step, instrument and state. ``present`` masks the padding of short histories."""
+    """Arrays by step, instrument and state. ``present`` masks the padding of short histories."""
 
     z: np.ndarray
     band: np.ndarray
@@ -123,7 +123,8 @@ def _forward_backward(model: RegimeModel, z_lists: pa.Array, band_lists: pa.Arra
     lengths = z_lists.value_lengths().to_numpy()
     present = np.arange(lengths.max())[:, None] < lengths
     z, band = np.zeros(present.shape), np.zeros(present.shape, dtype=int)
-    z.T[present.T], band.T[present.T] = z_lists.flatten().to_numpy(), band_lists.flatten().to_numpy()
+    z.T[present.T] = z_lists.flatten().to_numpy()
+    band.T[present.T] = band_lists.flatten().to_numpy()
 
     squared = (z[..., None] / model.scales) ** 2
     density = (1 + squared / _DEGREES_OF_FREEDOM) ** (-(_DEGREES_OF_FREEDOM + 1) / 2) / model.scales
@@ -180,7 +181,9 @@ def _baum_welch_pass(histories: DataFrame, model: RegimeModel) -> tuple[float, R
     totals = dict(partials.groupBy("place").sum("total").collect())
     sums = np.array([totals.get(place, 0.0) for place in range(1 + 2 * (2 + 2 * N_BANDS))])
     counts = sums[1:].reshape(-1, 2)
-    returns, squares, days, exits = counts[0], counts[1], counts[2 : 2 + N_BANDS], counts[2 + N_BANDS :]
+    returns, squares, days, exits = counts[0], counts[1], counts[2 : 2 + N_BANDS], counts[
+        2 + N_BANDS :
+    ]
     # One imagined return and ten imagined days keep states and bands that are never seen defined.
     scales = np.sqrt((squares + model.scales**2) / (returns + 1))
     return sums[0] / max(returns.sum(), 1), RegimeModel(scales, (exits + 0.3) / (days + 10))

@@ -24,7 +24,11 @@ def instrument_segments(
             F.avg(F.abs("log_ret")).alias("mean_abs_ret"),
             F.avg(positive("vol_ccy_quote")).alias("mean_turnover"),
         )
-        .where((F.col("n_returns") >= min_returns) & is_positive("mean_abs_ret") & is_positive("mean_turnover"))
+        .where(
+            (F.col("n_returns") >= min_returns)
+            & is_positive("mean_abs_ret")
+            & is_positive("mean_turnover")
+        )
         .drop("n_returns"),
         "profiles",
     )
@@ -39,5 +43,7 @@ def instrument_segments(
         for name, (mean, deviation) in zip(_MEASURES, scales)
     )
     points = profiles.withColumn("point", array_to_vector(F.array(*coordinates)))
-    k_means = KMeans(k=n_segments, featuresCol="point", predictionCol="segment", maxIter=200, tol=1e-3, seed=seed)
+    k_means = KMeans(
+        k=n_segments, featuresCol="point", predictionCol="segment", maxIter=200, tol=1e-3, seed=seed
+    )
     return k_means.fit(points).transform(points).drop("point")

@@ -22,7 +22,9 @@ def ewma_volatility(candles: DataFrame, decay: float = 0.94) -> DataFrame:
     @F.pandas_udf("array<double>")
     def volatilities(histories_of_returns: pd.Series) -> pd.Series:
         def smooth(returns: np.ndarray) -> np.ndarray:
-            return np.sqrt(pd.Series(returns**2).ewm(alpha=1 - decay, adjust=False).mean().to_numpy())
+            return np.sqrt(
+                pd.Series(returns**2).ewm(alpha=1 - decay, adjust=False).mean().to_numpy()
+            )
 
         return histories_of_returns.map(smooth)
 

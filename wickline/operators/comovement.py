@@ -37,7 +37,9 @@ def correlation_clusters(
         return {"node": ids[linked], "root": ids[roots[linked]], "n_links": n_links[linked]}
 
     fields = "node string, root string, n_links long"
-    found = compare_tiles(long_enough.withColumn("n_tiles", F.lit(n_tiles)), [], local_clusters, fields)
+    found = compare_tiles(
+        long_enough.withColumn("n_tiles", F.lit(n_tiles)), [], local_clusters, fields
+    )
     found = materialize(found, "links")
     roots = smallest_connected(found.where(F.col("root") != F.col("node")).select("node", "root"))
     members = (
@@ -48,7 +50,9 @@ def correlation_clusters(
         .agg(F.max("root").alias("root"), F.coalesce(F.sum("n_links"), F.lit(0)).alias("n_links"))
         .withColumn("cluster_id", F.coalesce("root", "inst_id"))
     )
-    sizes = roots.groupBy(F.col("root").alias("cluster_id")).agg((F.count("*") + 1).alias("cluster_size"))
+    sizes = roots.groupBy(F.col("root").alias("cluster_id")).agg(
+        (F.count("*") + 1).alias("cluster_size")
+    )
     return (
         members.join(sizes, "cluster_id", "left")
         .fillna({"cluster_size": 1})
@@ -57,7 +61,10 @@ def correlation_clusters(
 
 
 def twin_instruments(
-    candles: DataFrame, min_correlation: float = 0.95, min_days: int = 75, tile_size: int = TILE_SIZE
+    candles: DataFrame,
+    min_correlation: float = 0.95,
+    min_days: int = 75,
+    tile_size: int = TILE_SIZE,
 ) -> DataFrame:
     """Pairs with nearly identical returns in a calendar quarter.
 
@@ -72,20 +79,26 @@ def twin_instruments(
 
     def twins(left: Tile, right: Tile) -> dict[str, np.ndarray]:
         a, b, n_days, correlations = correlated_pairs(left, right, min_days, min_correlation)
-        return {"one": left.ids[a], "other": right.ids[b], "n_days": n_days, "correlation": correlations}
+        return {
+            "one": left.ids[a], "other": right.ids[b], "n_days": n_days, "correlation": correlations
+        }
 
     # Days that only one of the two has lower their cosine by up to this factor.
     similarity = min_correlation * math.sqrt(min(min_days / _DAYS_PER_QUARTER, 1.0))
     fields = "one string, other string, n_days long, correlation double"
     return (
         compare_alike(quarters, ["quarter"], similarity, twins, fields, tile_size)
-        .groupBy("quarter", F.least("one", "other").alias("inst_a"), F.greatest("one", "other").alias("inst_b"))
+        .groupBy(
+            "quarter",
+            F.least("one", "other").alias("inst_a"),
+            F.greatest("one", "other").alias("inst_b"),
+        )
         .agg(F.max("n_days").alias("n_days"), F.max("correlation").alias("correlation"))
     )
 
 
 def _smallest_linked(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For nodes numbered from 0, the smallest node that the edges ``a[i], b[i]`` connect each to."""
+    """For nodes numbered from 0, the smallest one that edges ``a[i], b[i]`` connect each to."""
     roots = np.arange(count)
     while (roots[a] != roots[b]).any():
         np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))

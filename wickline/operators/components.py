@@ -11,9 +11,9 @@ from wickline.sources.scratch import materialize
 
 
 def smallest_connected(edges: DataFrame) -> DataFrame:
-    """Given edges ``(node, root)`` with ``root < node``, link each node to its component's smallest.
+    """Link each node to the smallest in its component, which itself gets no row.
 
-    The smallest nodes themselves have no row.
+    Edges come and go as ``(node, root)`` with ``root < node``.
     """
     while not _is_star_forest(edges):
         edges = materialize(_small_star(_large_star(edges)).distinct(), "components")
@@ -26,7 +26,9 @@ def _is_star_forest(edges: DataFrame) -> bool:
         F.struct(F.col("node").alias("id"), F.col("root").alias("root")),
         F.struct(F.col("root").alias("id"), F.col("root").alias("root")),
     )
-    roots = edges.select(F.inline(ends)).groupBy("id").agg((F.min("root") != F.max("root")).alias("many"))
+    roots = edges.select(F.inline(ends)).groupBy("id").agg(
+        (F.min("root") != F.max("root")).alias("many")
+    )
     return roots.where("many").isEmpty()
 
 

@@ -36,7 +36,10 @@ def conversion_rates(candles: DataFrame, target: str = defaults.SETTLEMENT_CURRE
     )
     # Most currencies trade against the target itself, and need no search.
     direct = markets.where(F.col("quote") == target).select(
-        *keys, F.lit(1).alias("hops"), F.col("inst_id").alias("via_inst_id"), F.col("close").alias("rate")
+        *keys,
+        F.lit(1).alias("hops"),
+        F.col("inst_id").alias("via_inst_id"),
+        F.col("close").alias("rate"),
     )
     indirect = markets.where(F.col("quote") != target)
     folder = new_folder(spark, "conversion-levels")
@@ -48,7 +51,11 @@ def conversion_rates(candles: DataFrame, target: str = defaults.SETTLEMENT_CURRE
         level = (
             indirect.join(quotes, ["dt", "quote"])
             .groupBy(*keys)
-            .agg(F.lit(hops).alias("hops"), best["inst_id"].alias("via_inst_id"), best["rate"].alias("rate"))
+            .agg(
+                F.lit(hops).alias("hops"),
+                best["inst_id"].alias("via_inst_id"),
+                best["rate"].alias("rate"),
+            )
             .join(reached, keys, "left_anti")
         )
         levels.append(files.join(folder, str(hops)))

@@ -38,7 +38,10 @@ def monthly_performance(candles: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("n_bars"),
             F.max_by("close", "dt").alias("last_close"),
-            *(snap_zero(statistic("log_ret")).alias(name) for name, statistic in statistics.items()),
+            *(
+                snap_zero(statistic("log_ret")).alias(name)
+                for name, statistic in statistics.items()
+            ),
             F.sum(finite("vol_ccy_quote")).alias("turnover"),
         )
     )
@@ -46,7 +49,9 @@ def monthly_performance(candles: DataFrame) -> DataFrame:
 
 def top_movers(candles: DataFrame, count: int = 10) -> DataFrame:
     """Each day's largest gainers and losers since the calendar day before."""
-    largest_first = Window.partitionBy("dt", "direction").orderBy(F.abs("log_ret").desc(), "inst_id")
+    largest_first = Window.partitionBy("dt", "direction").orderBy(
+        F.abs("log_ret").desc(), "inst_id"
+    )
     # Spark applies the limit before the shuffle as well, so a day's instruments never meet.
     return (
         daily_returns(candles)
@@ -62,7 +67,9 @@ def momentum_quintiles(candles: DataFrame) -> DataFrame:
     """Mean monthly returns of five groups formed on the previous month's return."""
     pairs = (
         monthly_returns(candles)
-        .select("month", "inst_id", "log_ret", months_earlier("inst_id", "log_ret", 1).alias("prior"))
+        .select(
+            "month", "inst_id", "log_ret", months_earlier("inst_id", "log_ret", 1).alias("prior")
+        )
         .where(F.col("log_ret").isNotNull() & F.col("prior").isNotNull())
     )
     ranked = number_rows(materialize(pairs, "monthly-returns"), ["month"], ["prior", "inst_id"])
@@ -161,7 +168,9 @@ def intraday_seasonality(candles: DataFrame) -> DataFrame:
         .where(is_positive("open") & is_finite("volume") & (F.col("volume") >= 0))
         .select("inst_id", "dt", "ts", "open", "close", "volume")
         .distinct()
-        .groupBy("inst_id", (F.weekday("dt") >= 5).alias("is_weekend"), utc_hour("ts").alias("hour_utc"))
+        .groupBy(
+            "inst_id", (F.weekday("dt") >= 5).alias("is_weekend"), utc_hour("ts").alias("hour_utc")
+        )
         .agg(
             F.count("*").alias("n_bars"),
             F.avg("volume").alias("mean_volume"),

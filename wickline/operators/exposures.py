@@ -19,13 +19,14 @@ from wickline.operators.selection import of_instruments
 # Levels of the volatility index at which a market stops being calm and starts being stressed.
 CALM_BELOW = 15.0
 STRESSED_FROM = 25.0
+MACRO_REGIMES = ["calm", "normal", "stressed", "unknown"]
 
 # Two regressors whose squared correlation is this close to 1 cannot be told apart.
 _COLLINEAR = 1e-12
 
 
 def macro_regime(level: Column) -> Column:
-    """``calm``, ``normal`` or ``stressed`` for a level of the volatility index; else ``unknown``."""
+    """``calm``, ``normal``, ``stressed`` or ``unknown``, for a level of the volatility index."""
     return (
         F.when(level < CALM_BELOW, "calm")
         .when(level < STRESSED_FROM, "normal")
@@ -48,7 +49,11 @@ def rolling_macro_correlation(
     }
     days = daily_returns(candles).join(daily_changes(observations, series), "dt")
     return with_rolling_covariances(days, by_instrument(), rows, pairs).select(
-        "inst_id", "dt", "log_ret", "macro_change", snap_zero(pearson(*map(F.col, pairs))).alias("correlation")
+        "inst_id",
+        "dt",
+        "log_ret",
+        "macro_change",
+        snap_zero(pearson(*map(F.col, pairs))).alias("correlation"),
     )
 
 
@@ -106,7 +111,9 @@ def shock_study(
     around_shocks = (
         daily_changes(observations, series)
         .where(F.col("macro_change") > jump)
-        .select("dt", F.explode(F.sequence(F.lit(-days_before), F.lit(days_after))).alias("offset_days"))
+        .select(
+            "dt", F.explode(F.sequence(F.lit(-days_before), F.lit(days_after))).alias("offset_days")
+        )
         .withColumn("dt", F.date_add("dt", "offset_days"))
     )
     so_far = Window.partitionBy("inst_id").orderBy("offset_days")
@@ -134,7 +141,9 @@ def lead_screen(
         monthly_returns(of_instruments(candles, [benchmark]))
         .where(F.col("log_ret").isNotNull())
         .withColumn("lead_months", F.explode(F.sequence(F.lit(0), F.lit(max_lead_months))))
-        .select(F.add_months("month", -F.col("lead_months")).alias("month"), "lead_months", "log_ret")
+        .select(
+            F.add_months("month", -F.col("lead_months")).alias("month"), "lead_months", "log_ret"
+        )
     )
     change = F.col("last_value") - months_earlier("series_id", "last_value", 1)
     both_vary = F.least(*(F.max(name) - F.min(name) for name in ("change", "log_ret"))) >= min_span
@@ -185,7 +194,9 @@ def factor_exposures(
         F.col, ("var_market", "var_macro", "between", "with_market", "with_macro")
     )
     product = var_market * var_macro
-    determinant = F.when(product - between * between > _COLLINEAR * product, product - between * between)
+    determinant = F.when(
+        product - between * between > _COLLINEAR * product, product - between * between
+    )
     fitted = moments.withColumns(
         {
             "beta_market": (with_market * var_macro - with_macro * between) / determinant,

@@ -9,7 +9,12 @@ from wickline import defaults, schemas
 from wickline.functions.numeric import log_ratio
 from wickline.operators.selection import of_instruments, of_series
 from wickline.operators.sequences import WindowStep, over_trailing_rows
-from wickline.operators.skew import broadcast_if_small, count_copies, max_broadcast_rows, repeat_rows
+from wickline.operators.skew import (
+    broadcast_if_small,
+    count_copies,
+    max_broadcast_rows,
+    repeat_rows,
+)
 
 
 def add_previous_close(bars: DataFrame, window: WindowSpec) -> DataFrame:
@@ -49,7 +54,9 @@ def over_bars(
     Bars that share a ``ts`` are ordered by close, so that the result is always the same.
     """
     closes = candles.select("ts", "dt", "inst_id", "close")
-    return over_trailing_rows(closes, ["inst_id"], ["ts", "close"], lookback, step, distinct=distinct)
+    return over_trailing_rows(
+        closes, ["inst_id"], ["ts", "close"], lookback, step, distinct=distinct
+    )
 
 
 def join_macro(bars: DataFrame, observations: DataFrame, series: str) -> DataFrame:
@@ -67,7 +74,9 @@ def join_macro(bars: DataFrame, observations: DataFrame, series: str) -> DataFra
 
 def join_macro_once(bars: DataFrame, observations: DataFrame, series: str) -> DataFrame:
     """Like ``join_macro``, but a repeated observation counts once."""
-    values = of_series(observations, [series]).groupBy("dt").agg(F.max("value").alias("macro_value"))
+    values = of_series(observations, [series]).groupBy("dt").agg(
+        F.max("value").alias("macro_value")
+    )
     # One row per date: the calendar bounds the broadcast.
     return bars.join(F.broadcast(values), "dt", "left")
 

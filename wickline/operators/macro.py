@@ -176,7 +176,9 @@ def latest_known(vintages: DataFrame, first_day: Column, last_day: Column) -> Da
     Ending its days there keeps the expansion near one row per series and day.
     """
     published = F.col("published_on")
-    next_version = F.lead(published).over(Window.partitionBy("series_id", "macro_dt").orderBy(published))
+    next_version = F.lead(published).over(
+        Window.partitionBy("series_id", "macro_dt").orderBy(published)
+    )
     versions = (
         published_versions(vintages)
         .select("series_id", F.col("dt").alias("macro_dt"), "published_on", "value")
@@ -194,13 +196,17 @@ def latest_known(vintages: DataFrame, first_day: Column, last_day: Column) -> Da
     overtaken = (
         versions.groupBy("series_id", "macro_dt")
         .agg(F.coalesce(withdrawn_until, F.min(published)).alias("settled_on"))
-        .select("series_id", "macro_dt", F.min("settled_on").over(later_dates).alias("overtaken_on"))
+        .select(
+            "series_id", "macro_dt", F.min("settled_on").over(later_dates).alias("overtaken_on")
+        )
     )
     offers = (
         valued(versions)
         .join(overtaken, ["series_id", "macro_dt"])
         .withColumn("from_day", F.greatest(F.date_add(published, 1), first_day))
-        .withColumn("n_more", F.datediff(F.least("replaced_on", "overtaken_on", last_day), "from_day"))
+        .withColumn(
+            "n_more", F.datediff(F.least("replaced_on", "overtaken_on", last_day), "from_day")
+        )
         .where(F.col("n_more") >= 0)
         .withColumn("ahead", F.explode(F.sequence(F.lit(0), "n_more")))
     )
@@ -211,10 +217,14 @@ def latest_known(vintages: DataFrame, first_day: Column, last_day: Column) -> Da
     )
 
 
-def closes_point_in_time(candles: DataFrame, vintages: DataFrame, series: Sequence[str]) -> DataFrame:
+def closes_point_in_time(
+    candles: DataFrame, vintages: DataFrame, series: Sequence[str]
+) -> DataFrame:
     """Each daily close once per series, with the figure known before that day, or nulls."""
     known = latest_known(
-        of_series(vintages, series), candles.agg(F.min("dt")).scalar(), candles.agg(F.max("dt")).scalar()
+        of_series(vintages, series),
+        candles.agg(F.min("dt")).scalar(),
+        candles.agg(F.max("dt")).scalar(),
     )
     # One row per named series and date: the calendar bounds the broadcast.
     return (

@@ -48,7 +48,9 @@ def with_rolling_covariances(
     }
     # Block means are taken relative to the newest one, so that equal means cancel exactly.
     shifts = {
-        column: [F.col(f"{name}.mean_{column}") - F.col(f"_block_0.mean_{column}") for name in earlier]
+        column: [
+            F.col(f"{name}.mean_{column}") - F.col(f"_block_0.mean_{column}") for name in earlier
+        ]
         for column in columns
     }
 
@@ -56,7 +58,8 @@ def with_rolling_covariances(
         return reduce(add, terms) * (1 / n_blocks)
 
     def pooled(name: str, a: str, b: str) -> Column:
-        between = mean(x * y for x, y in zip(shifts[a], shifts[b])) - mean(shifts[a]) * mean(shifts[b])
+        products = mean(x * y for x, y in zip(shifts[a], shifts[b]))
+        between = products - mean(shifts[a]) * mean(shifts[b])
         return mean(F.col(f"{block}.{name}") for block in blocks) + between
 
     return (

@@ -9,10 +9,13 @@ from wickline.operators.quality import broken_rule, candle_gaps
 from wickline.sources.responses import is_sound
 
 
-def candle_requests(candles: DataFrame, bar: str, page_bars: int = defaults.LATEST_BARS) -> DataFrame:
+def candle_requests(
+    candles: DataFrame, bar: str, page_bars: int = defaults.LATEST_BARS
+) -> DataFrame:
     """Ranges of at most ``page_bars`` bars that cover every missing, invalid or unconfirmed bar."""
     width = width_ms(bar)
-    settled = candles.where(broken_rule().isNull() & (F.col("confirm") == 1)).select("inst_id", "ts")
+    is_settled = broken_rule().isNull() & (F.col("confirm") == 1)
+    settled = candles.where(is_settled).select("inst_id", "ts")
     # A slot just outside each end turns bad first and last bars into gaps as well.
     fences = (
         candles.groupBy("inst_id")
@@ -24,7 +27,9 @@ def candle_requests(candles: DataFrame, bar: str, page_bars: int = defaults.LATE
         candle_gaps(settled.unionByName(fences), bar)
         .withColumn("from_ts", F.explode(F.sequence(from_ts, to_ts, F.lit(page_bars * width))))
         .withColumn("to_ts", F.least(to_ts, from_ts + (page_bars - 1) * width))
-        .select("inst_id", from_ts, to_ts, ((to_ts - from_ts) / width + 1).cast("long").alias("n_bars"))
+        .select(
+            "inst_id", from_ts, to_ts, ((to_ts - from_ts) / width + 1).cast("long").alias("n_bars")
+        )
     )
 
 

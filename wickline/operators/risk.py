@@ -58,7 +58,8 @@ def range_volatility(candles: DataFrame, rows: int = defaults.VOLATILITY_ROWS) -
         )
     )
     range_squared, body_squared, true_range = (
-        F.avg(name).over(last_rows(rows)) for name in ("range_squared", "body_squared", "true_range")
+        F.avg(name).over(last_rows(rows))
+        for name in ("range_squared", "body_squared", "true_range")
     )
     return bars.select(
         "inst_id",

@@ -51,7 +51,9 @@ def over_trailing_rows(
         return result.unionByName(_step_by_block(blocks, keys, order, lookback, step))
 
     order = [*order, "_copy"]
-    blocks = _cut_into_blocks(_thin_copies(split.hot, lookback + 1), keys, order, split.n_hot_blocks)
+    blocks = _cut_into_blocks(
+        _thin_copies(split.hot, lookback + 1), keys, order, split.n_hot_blocks
+    )
     stepped = _step_by_block(blocks, keys, order, lookback, step).drop("_copy")
     return result.unionByName(repeat_rows(stepped, "_stands_for"))
 
@@ -65,7 +67,10 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     window = Window.partitionBy(*keys).orderBy(*order)
     whole_key = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     result = _drop_copies(rows if split is None else split.ordinary, window).withColumns(
-        {"place": F.row_number().over(window).cast("long"), "group_rows": F.count("*").over(whole_key)}
+        {
+            "place": F.row_number().over(window).cast("long"),
+            "group_rows": F.count("*").over(whole_key),
+        }
     )
     if split is None:
         return result

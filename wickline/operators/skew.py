@@ -50,7 +50,7 @@ def join_on_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: st
 
 
 class HotSplit(NamedTuple):
-    """A table divided by whether a row's key is too large for one task, and the tasks those need."""
+    """The rows of ordinary keys, those of oversized keys, and the tasks that the latter need."""
 
     ordinary: DataFrame
     hot: DataFrame
@@ -87,6 +87,8 @@ def repeat_rows(rows: DataFrame, copies: str, chunk_rows: int = 100_000) -> Data
     chunks = rows.withColumn("_done", F.explode(F.sequence(F.lit(0), total - 1, F.lit(chunk_rows))))
     return (
         spread(chunks)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least(total - done, F.lit(chunk_rows)))))
+        .withColumn(
+            "_copy", F.explode(F.sequence(F.lit(1), F.least(total - done, F.lit(chunk_rows))))
+        )
         .drop(copies, "_done", "_copy")
     )

@@ -46,7 +46,9 @@ class Tile(NamedTuple):
 Compare = Callable[[Tile, Tile], dict[str, np.ndarray]]
 
 
-def compare_tiles(histories: DataFrame, groups: Sequence[str], compare: Compare, fields: str) -> DataFrame:
+def compare_tiles(
+    histories: DataFrame, groups: Sequence[str], compare: Compare, fields: str
+) -> DataFrame:
     """Call ``compare`` once for each pair of tiles in a group, a tile with itself included.
 
     ``histories`` has the column ``n_tiles``. The result has the ``groups`` and the ``fields``.
@@ -81,7 +83,9 @@ def compare_tiles(histories: DataFrame, groups: Sequence[str], compare: Compare,
 
     keys = [*groups, "low", "high"]
     schema = [f"{name} {routed.schema[name].dataType.simpleString()}" for name in groups]
-    return spread(routed, *keys).groupBy(*keys).applyInArrow(compare_pair, ", ".join([*schema, fields]))
+    return spread(routed, *keys).groupBy(*keys).applyInArrow(
+        compare_pair, ", ".join([*schema, fields])
+    )
 
 
 def compare_alike(
@@ -118,7 +122,8 @@ def compare_alike(
         .agg(F.ceil(F.count("*") / tile_size).alias("n_tiles"))
         .where(F.col("n_tiles") > 1)
     )
-    sized = members.join(materialize(crowded, "crowded-buckets"), keys, "left").fillna({"n_tiles": 1})
+    crowded = materialize(crowded, "crowded-buckets")
+    sized = members.join(crowded, keys, "left").fillna({"n_tiles": 1})
     return compare_tiles(sized, keys, compare, fields).drop("bucket")
 
 
@@ -169,13 +174,18 @@ def _hash_buckets(days: pa.Array, values: pa.Array, n_tables: int, n_bits: int)
     calendar, matrix, present = _to_matrix(days, values)
     # Each day seeds its own coordinates, so that all tasks use the same hyperplanes.
     planes = np.stack(
-        [np.random.default_rng([_SEED, int(day) % 2**32]).standard_normal(n_tables * n_bits) for day in calendar]
+        [
+            np.random.default_rng([_SEED, int(day) % 2**32]).standard_normal(n_tables * n_bits)
+            for day in calendar
+        ]
     )
     gapped = np.where(present > 0, matrix, np.nan)
     middle = np.nanmedian(gapped, axis=1, keepdims=True)
     limit = _CLIP_DEVIATIONS * np.nanmedian(np.abs(gapped - middle), axis=1, keepdims=True)
     buckets = []
-    for view in (gapped, np.where(limit > 0, np.clip(gapped, middle - limit, middle + limit), gapped)):
+    for view in (
+        gapped, np.where(limit > 0, np.clip(gapped, middle - limit, middle + limit), gapped)
+    ):
         centred = np.nan_to_num(view - np.nanmean(view, axis=1, keepdims=True))
         bits = (centred @ planes > 0).reshape(len(matrix), n_tables, n_bits)
         buckets.append(bits @ (1 << np.arange(n_bits)) + (np.arange(n_tables) << n_bits))

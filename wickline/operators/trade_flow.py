@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from wickline import schemas
@@ -23,7 +23,7 @@ COVERAGE_SKETCHES = schemas.schema_of(
 _SKETCH_BITS = 14
 
 
-def arrival_delay():
+def arrival_delay() -> Column:
     """The milliseconds between a trade and its first arrival."""
     return F.col("received_ts") - F.col("ts")
 
@@ -38,7 +38,7 @@ def daily_trade_flow(trades: DataFrame) -> DataFrame:
         stood_ms = F.col("ts") - F.lag("ts").over(window)
         return rows.withColumn("price_ms", F.lag("price").over(window) * stood_ms)
 
-    def quantity_where(condition):
+    def quantity_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("qty")).otherwise(0.0))
 
     used = valid_trades(trades).select(
@@ -70,7 +70,7 @@ def off_market_trades(trades: DataFrame, history: int = 21, factor: float = 1.5)
         lags = {name: F.lag("price", back).over(window) for back, name in enumerate(names, 1)}
         return rows.withColumns(lags)
 
-    def is_far(low, high):
+    def is_far(low: Column, high: Column) -> Column:
         return (price > factor * low) | (price * factor < high)
 
     used = valid_trades(trades).select("trade_id", "inst_id", "ts", "price")
@@ -179,5 +179,5 @@ def coverage_between(sketches: DataFrame, start: date, end: date) -> DataFrame:
     )
 
 
-def _estimate_union(column: str):
+def _estimate_union(column: str) -> Column:
     return F.theta_sketch_estimate(F.theta_union_agg(column, _SKETCH_BITS))

@@ -33,7 +33,11 @@ def compact_candles(store: Store, bar: str, layout: str = "month") -> Table:
     spark, source = store.spark, store.raw_candles(bar)
     source.finish_interrupted(spark)
     generations = store.compacted_candles(bar)
-    taken = [int(name.partition("-")[0]) for name in files.children(spark, generations) if name[0].isdigit()]
+    taken = [
+        int(name.partition("-")[0])
+        for name in files.children(spark, generations)
+        if name[0].isdigit()
+    ]
     path = files.join(generations, f"{max(taken, default=0) + 1:06d}-{layout}")
     compacted = feed_table(CANDLE_FEED, path, layout)
 

@@ -47,7 +47,9 @@ def update_gold(
     fetched = CANDLE_FEED.decode(of_width(candle_payloads, defaults.DAILY_BAR))
     gold.finish_interrupted(spark)
     with cached(newest_row(fetched, keys).select(*keys, "close")) as changes:
-        affected = features_after_change(gold.read(spark), changes, observations, series=series, rows=rows)
+        affected = features_after_change(
+            gold.read(spark), changes, observations, series=series, rows=rows
+        )
         affected = materialize(affected, "gold-update")
     gold.replace(affected, keys)
     return affected
@@ -71,7 +73,7 @@ def backfill_gold(
 
 
 def history_tables(path: str) -> tuple[Table, Table]:
-    """The tables under ``path`` of what each fetch said, and of the versions that follow from it."""
+    """The tables under ``path`` of what each fetch said, and of the versions derived from it."""
     levels, order = (by_period("year"),), ("series_id", "dt")
     return (
         Table(f"{path}/sightings", revisions.SIGHTINGS, levels, order),
@@ -94,7 +96,9 @@ def load_observation_history(payloads: DataFrame, path: str, quarantine: Table)
         stored = sightings.read(spark, sightings.folders_touched_by(batch))
         earlier = stored.join(batch.select(*keys).distinct(), keys, "left_semi")
         with meanwhile(spark, lambda: sightings.add_missing(batch, [*keys, "payload_id"])):
-            versions.replace(revisions.value_history(earlier.unionByName(batch)), keys, touched=batch)
+            versions.replace(
+                revisions.value_history(earlier.unionByName(batch)), keys, touched=batch
+            )
     return versions
 
 

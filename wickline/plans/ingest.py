@@ -36,7 +36,9 @@ def screened(
 
     With ``strict``, a faulty response raises before the block starts.
     """
-    inspected = feed.inspect(payloads).withColumn("body", F.when(~responses.is_sound(), F.col("body")))
+    inspected = feed.inspect(payloads).withColumn(
+        "body", F.when(~responses.is_sound(), F.col("body"))
+    )
     with cached(inspected):
         faulty = inspected.where(~responses.is_sound())
         faults = dict(faulty.groupBy("verdict").count().collect())
@@ -86,7 +88,14 @@ def ingest_candles(
     """Land the responses for one bar width in that width's raw table."""
     table = store.raw_candles(bar)
     report = store.landing_report(CANDLE_FEED, bar)
-    ingest(CANDLE_FEED, of_width(payloads, bar), table, store.quarantine(CANDLE_FEED), report, strict=strict)
+    ingest(
+        CANDLE_FEED,
+        of_width(payloads, bar),
+        table,
+        store.quarantine(CANDLE_FEED),
+        report,
+        strict=strict,
+    )
     return table
 
 

@@ -68,7 +68,9 @@ def publish_gold_from_trades(
     rows: int = defaults.VOLATILITY_ROWS,
 ) -> Table:
     """Replace the gold table at ``path`` by features of each day's last valid trade."""
-    days = time_bars(trades, DAY_MS).select("inst_id", utc_date("ts").alias("dt"), "close", "n_trades")
+    days = time_bars(trades, DAY_MS).select(
+        "inst_id", utc_date("ts").alias("dt"), "close", "n_trades"
+    )
     gold = Table(path, TRADE_FEATURES)
     gold.overwrite(daily_features(days, observations, series=series, rows=rows))
     return gold

@@ -65,7 +65,9 @@ class Store:
         if not bar.isalnum():
             raise ValueError(f"{bar!r} is not a bar width")
         generations = self.compacted_candles(bar)
-        live = [name for name in files.children(self.spark, generations) if name.endswith(LIVE_SUFFIX)]
+        live = [
+            name for name in files.children(self.spark, generations) if name.endswith(LIVE_SUFFIX)
+        ]
         if live:
             generation = live[-1].removesuffix(LIVE_SUFFIX)
             layout = generation.partition("-")[2]
@@ -79,7 +81,9 @@ class Store:
 
     def raw_observations(self) -> Table:
         """The landed macro values."""
-        return feed_table(OBSERVATION_FEED, self.path("raw", "observations"), self.observation_layout)
+        return feed_table(
+            OBSERVATION_FEED, self.path("raw", "observations"), self.observation_layout
+        )
 
     def silver_candles(self) -> Table:
         """The daily candles as of the last rebuild."""
@@ -107,7 +111,9 @@ class Store:
 
     def landing_report(self, feed: Feed, *parts: str) -> Table:
         """The rows that the latest batch of a feed wrote for each key and day."""
-        schema = schemas.schema_of(**{feed.key: schemas.STRING}, dt=schemas.DATE, n_rows=schemas.LONG)
+        schema = schemas.schema_of(
+            **{feed.key: schemas.STRING}, dt=schemas.DATE, n_rows=schemas.LONG
+        )
         return Table(self.path("reports", "landed", feed.name, *parts), schema)
 
     def quality_report(self) -> Table:

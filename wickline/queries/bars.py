@@ -117,7 +117,9 @@ def off_market_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 OFF_MARKET_TRADES_SQL = f"""
 WITH {sql.VALID_TRADES}
 SELECT trade_id, inst_id, ts, price, median(price) OVER before AS ref_price FROM valid_trades
-WINDOW before AS (PARTITION BY inst_id ORDER BY ts, trade_id ROWS BETWEEN 21 PRECEDING AND 1 PRECEDING)
+WINDOW before AS (
+    PARTITION BY inst_id ORDER BY ts, trade_id ROWS BETWEEN 21 PRECEDING AND 1 PRECEDING
+)
 QUALIFY count(*) OVER before = 21 AND (price > 1.5 * ref_price OR price * 1.5 < ref_price)"""
 
 

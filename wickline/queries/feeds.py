@@ -88,7 +88,8 @@ judged AS (
     SELECT 'candles' AS feed, inst_id AS feed_key, bar, verdict, fetched_at, payload_id
     FROM candle_verdicts
     UNION ALL
-    SELECT 'observations', series_id, NULL, verdict, fetched_at, payload_id FROM observation_verdicts
+    SELECT 'observations', series_id, NULL, verdict, fetched_at, payload_id
+    FROM observation_verdicts
 )
 SELECT feed, feed_key, bar, verdict, fetched_at AS failed_at,
     max(fetched_at) FILTER (verdict IN ('ok', 'empty')) OVER request AS last_sound_at,
@@ -108,7 +109,7 @@ INGEST_CANDLES_SQL = f"WITH {sql.landed_candles('daily_candles', '1D')} FROM lan
 
 
 def ingest_intraday_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw five-minute candles, one file per instrument and day, after whole days are replaced."""
+    """The raw five-minute candles, a file per instrument and day, with fetched days replaced."""
     store, bar = scratch_store(spark, "ingest-intraday"), defaults.INTRADAY_BAR
     store.raw_candles(bar).overwrite(load(spark, data_dir, "intraday_candles"))
     return ingest.ingest_candles(store, load(spark, data_dir, "candle_payloads"), bar).read(spark)
@@ -148,13 +149,16 @@ winners AS (
 )
 SELECT * FROM winners
 UNION ALL
-SELECT DISTINCT {sql.CANDLE_COLUMNS}, NULL FROM intraday_candles ANTI JOIN winners USING (inst_id, ts)"""
+SELECT DISTINCT {sql.CANDLE_COLUMNS}, NULL
+FROM intraday_candles ANTI JOIN winners USING (inst_id, ts)"""
 
 
 def preview_candle_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """What landing the fetched daily candles would insert or change. Nothing is written."""
     payloads = candle_feed.of_width(load(spark, data_dir, "candle_payloads"), defaults.DAILY_BAR)
-    return revisions.preview_batch(CANDLE_FEED.decode(payloads), load(spark, data_dir, "daily_candles"))
+    return revisions.preview_batch(
+        CANDLE_FEED.decode(payloads), load(spark, data_dir, "daily_candles")
+    )
 
 
 PREVIEW_CANDLE_BATCH_SQL = f"""
@@ -192,8 +196,10 @@ FROM fetched_candles WHERE confirm = 1 GROUP BY inst_id, bar, ts HAVING n_versio
 def observation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each version of each macro value across fetches, with the period in which it was current."""
     store = scratch_store(spark, "observation-history")
-    payloads, quarantine = load(spark, data_dir, "observation_payloads"), store.quarantine(OBSERVATION_FEED)
-    return incremental.load_observation_history(payloads, store.path("history"), quarantine).read(spark)
+    payloads = load(spark, data_dir, "observation_payloads")
+    quarantine = store.quarantine(OBSERVATION_FEED)
+    versions = incremental.load_observation_history(payloads, store.path("history"), quarantine)
+    return versions.read(spark)
 
 
 OBSERVATION_HISTORY_SQL = f"""

@@ -113,7 +113,7 @@ FROM (SELECT {sql.QUALITY_COLUMNS} FROM gold WHERE inst_id = 'BTC-USDT')"""
 
 
 def incremental_gold_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored gold rows that the fetched daily candles affect, after only those were rewritten."""
+    """The stored gold rows that fetched daily candles affect, after only those were rewritten."""
     gold = scratch_store(spark, "gold-update").gold_by_month()
     candles, observations = _silver(spark, data_dir)
     incremental.build_gold(gold, candles, observations)
@@ -149,7 +149,9 @@ SELECT ts, {sql.GOLD_COLUMNS} FROM gold"""
 
 def gold_from_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored gold features of daily closes taken from single trades."""
-    trades, observations = load(spark, data_dir, "trades"), load(spark, data_dir, "macro_observations")
+    trades, observations = load(spark, data_dir, "trades"), load(
+        spark, data_dir, "macro_observations"
+    )
     path = scratch_store(spark, "gold-from-trades").gold("trade_features").path
     return layers.publish_gold_from_trades(trades, observations, path).read(spark)
 

@@ -28,7 +28,15 @@ def features_with_carried_macro(spark: SparkSession, data_dir: str) -> DataFrame
     """Each daily close beside five macro series, carried over weekends and between releases."""
     carried = macro.closes_with_carried_macro(*_market_and_macro(spark, data_dir))
     return carried.withColumnRenamed("volatility_index_age_days", "volatility_age_days").select(
-        "inst_id", "dt", "close", "volatility_index", "volatility_age_days", "rate", "jobless", "prices", "output"
+        "inst_id",
+        "dt",
+        "close",
+        "volatility_index",
+        "volatility_age_days",
+        "rate",
+        "jobless",
+        "prices",
+        "output",
     )
 
 
@@ -47,7 +55,9 @@ ASOF LEFT JOIN (FROM known WHERE series_id = 'OUTPUTQ') o ON c.dt >= o.dt"""
 def features_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each daily close with three macro figures as published before that day, without revisions."""
     series = [defaults.HEADLINE_SERIES[name] for name in ("prices", "output", "jobless")]
-    candles, vintages = load(spark, data_dir, "daily_candles"), load(spark, data_dir, "macro_vintages")
+    candles, vintages = load(spark, data_dir, "daily_candles"), load(
+        spark, data_dir, "macro_vintages"
+    )
     return macro.closes_point_in_time(candles, vintages, series)
 
 
@@ -122,7 +132,7 @@ LEFT JOIN levels c ON a.series_id = c.series_id AND a.month = c.month + INTERVAL
 
 
 def rolling_macro_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each instrument's returns moved with the volatility index over its last 60 shared days."""
+    """How each instrument's returns moved with the volatility index over 60 shared days."""
     return exposures.rolling_macro_correlation(*_market_and_macro(spark, data_dir))
 
 
@@ -162,7 +172,8 @@ MACRO_SHOCK_STUDY_SQL = f"""
 WITH {sql.RETURNS}, {sql.MACRO_CHANGES}
 SELECT *, sum(mean_ret) OVER (PARTITION BY inst_id ORDER BY offset_days) AS cum_ret
 FROM (
-    SELECT inst_id, (r.dt - s.dt)::INT AS offset_days, count(*) AS n_events, avg(log_ret) AS mean_ret
+    SELECT inst_id, (r.dt - s.dt)::INT AS offset_days, count(*) AS n_events,
+        avg(log_ret) AS mean_ret
     FROM returns r JOIN changes s ON r.dt BETWEEN s.dt - 5 AND s.dt + 10
     WHERE macro_change > 0.15 GROUP BY ALL
 )"""
@@ -177,7 +188,8 @@ MACRO_LEAD_SCREEN_SQL = f"""
 WITH {sql.MONTHLY_LEVELS}, {sql.MONTHLY_RETURNS},
 changes AS (
     SELECT a.series_id, a.month, a.last_value - b.last_value AS change
-    FROM levels a JOIN levels b ON a.series_id = b.series_id AND a.month = b.month + INTERVAL 1 MONTH
+    FROM levels a JOIN levels b
+        ON a.series_id = b.series_id AND a.month = b.month + INTERVAL 1 MONTH
 )
 SELECT series_id, datediff('month', c.month, r.month)::INT AS lead_months, count(*) AS n_pairs,
     CASE WHEN max(change) - min(change) >= 1e-9 AND max(log_ret) - min(log_ret) >= 1e-9
@@ -187,7 +199,7 @@ WHERE inst_id = 'BTC-USDT' GROUP BY ALL HAVING n_pairs >= 6"""
 
 
 def macro_factor_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each instrument's returns fitted to the benchmark's and to changes of the volatility index."""
+    """Each instrument's returns fitted to the benchmark's and to volatility index changes."""
     return exposures.factor_exposures(*_market_and_macro(spark, data_dir))
 
 
@@ -198,12 +210,14 @@ days AS (
     SELECT r.inst_id, r.log_ret AS y, b.log_ret AS market, macro_change AS macro,
         market - macro * regr_slope(market, macro) OVER own AS market_alone,
         macro - market * regr_slope(macro, market) OVER own AS macro_alone
-    FROM returns r JOIN (FROM returns WHERE inst_id = 'BTC-USDT') b USING (dt) JOIN changes USING (dt)
+    FROM returns r JOIN (FROM returns WHERE inst_id = 'BTC-USDT') b USING (dt)
+    JOIN changes USING (dt)
     WHERE r.inst_id <> 'BTC-USDT'
     WINDOW own AS (PARTITION BY r.inst_id) QUALIFY count(*) OVER own >= 30
 ),
 slopes AS (
-    SELECT inst_id, regr_slope(y, market_alone) AS beta_market, regr_slope(y, macro_alone) AS beta_macro
+    SELECT inst_id, regr_slope(y, market_alone) AS beta_market,
+        regr_slope(y, macro_alone) AS beta_macro
     FROM days GROUP BY inst_id
 )
 SELECT inst_id, count(*) AS n_days, avg(y - beta_market * market - beta_macro * macro) AS alpha,

@@ -29,7 +29,8 @@ def daily_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 DAILY_TOP_MOVERS_SQL = f"""
 WITH {sql.RETURNS}
 SELECT dt, if(log_ret > 0, 'up', 'down') AS direction,
-    (row_number() OVER (PARTITION BY dt, log_ret > 0 ORDER BY abs(log_ret) DESC, inst_id))::INT AS place,
+    (row_number() OVER (PARTITION BY dt, log_ret > 0 ORDER BY abs(log_ret) DESC, inst_id))::INT
+        AS place,
     inst_id, close, log_ret
 FROM closes WHERE prev_dt = dt - 1 AND log_ret <> 0 QUALIFY place <= 10"""
 
@@ -78,9 +79,11 @@ def intraday_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
 INTRADAY_SEASONALITY_SQL = f"""
 SELECT inst_id, isodow(dt) >= 6 AS is_weekend, hour(epoch_ms(ts))::INT AS hour_utc,
     count(*) AS n_bars, avg(volume) AS mean_volume, avg(abs(ln(close / open))) AS mean_abs_move,
-    sum(volume) / nullif(sum(sum(volume)) OVER (PARTITION BY inst_id, is_weekend), 0) AS volume_share
+    sum(volume) / nullif(sum(sum(volume)) OVER (PARTITION BY inst_id, is_weekend), 0)
+        AS volume_share
 FROM {sql.once("intraday_candles")}
-WHERE isfinite(open) AND open > 0 AND isfinite(close) AND close > 0 AND isfinite(volume) AND volume >= 0
+WHERE isfinite(open) AND open > 0 AND isfinite(close) AND close > 0
+    AND isfinite(volume) AND volume >= 0
 GROUP BY inst_id, is_weekend, hour_utc"""
 
 
@@ -143,14 +146,15 @@ GROUP BY ALL HAVING n_days >= 75 AND correlation >= 0.95"""
 
 
 def usdt_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every currency's daily price in USDT, through other currencies where it has no such market."""
+    """Every currency's daily price in USDT, through others where it has no such market."""
     return conversion.conversion_rates(load(spark, data_dir, "daily_candles"))
 
 
 USDT_CONVERSION_RATES_SQL = f"""
 WITH RECURSIVE {sql.RETURNS},
 markets AS (
-    SELECT dt, inst_id, close, split_part(inst_id, '-', 1) AS base, split_part(inst_id, '-', 2) AS quote
+    SELECT dt, inst_id, close,
+        split_part(inst_id, '-', 1) AS base, split_part(inst_id, '-', 2) AS quote
     FROM closes WHERE regexp_full_match(inst_id, '[^-]+-[^-]+') AND base <> 'USDT'
 ),
 walks AS (

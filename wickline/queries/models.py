@@ -13,8 +13,10 @@ from wickline.sources.scratch import materialize, new_folder
 HELD_OUT_FROM = date(2025, 1, 1)
 
 
-def volatility_forecast(spark: SparkSession, data_dir: str, start: date = HELD_OUT_FROM) -> DataFrame:
-    """Forecasts of each next ten returns' volatility from ``start`` on, by a model stored before."""
+def volatility_forecast(
+    spark: SparkSession, data_dir: str, start: date = HELD_OUT_FROM
+) -> DataFrame:
+    """The next ten returns' volatility from ``start`` on, by a stored model of earlier days."""
     examples, path = _examples(spark, data_dir), new_folder(spark, "volatility-model")
     forecasts.train_volatility(examples, start).save(spark, path)
     held_out = examples.where((F.col("dt") >= start) & F.col("actual").isNotNull())
@@ -22,8 +24,10 @@ def volatility_forecast(spark: SparkSession, data_dir: str, start: date = HELD_O
     return scored.select("inst_id", "dt", "baseline", "actual", "forecast")
 
 
-def large_move_classifier(spark: SparkSession, data_dir: str, start: date = HELD_OUT_FROM) -> DataFrame:
-    """The chance of a next return beyond five percent from ``start`` on, by a model stored before."""
+def large_move_classifier(
+    spark: SparkSession, data_dir: str, start: date = HELD_OUT_FROM
+) -> DataFrame:
+    """The chance of a 5% move next, from ``start`` on, by a stored model of earlier days."""
     examples, path = _examples(spark, data_dir), new_folder(spark, "large-move-model")
     forecasts.train_large_moves(examples, start).save(spark, path)
     held_out = examples.where((F.col("dt") >= start) & F.col("label").isNotNull())
@@ -48,16 +52,22 @@ def cointegrated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hidden_market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each instrument-day was calm or turbulent, from a learned model."""
-    candles, observations = load(spark, data_dir, "daily_candles"), load(spark, data_dir, "macro_observations")
+    candles, observations = load(spark, data_dir, "daily_candles"), load(
+        spark, data_dir, "macro_observations"
+    )
     histories = regimes.regime_histories(candles, observations)
     return regimes.state_probabilities(histories, regimes.fit_regimes(histories))
 
 
 def macro_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly and quarterly figures estimated before their release, from what was known then."""
-    return nowcast.nowcast(load(spark, data_dir, "macro_vintages"), load(spark, data_dir, "daily_candles"))
+    return nowcast.nowcast(
+        load(spark, data_dir, "macro_vintages"), load(spark, data_dir, "daily_candles")
+    )
 
 
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    candles, observations = load(spark, data_dir, "daily_candles"), load(spark, data_dir, "macro_observations")
+    candles, observations = load(spark, data_dir, "daily_candles"), load(
+        spark, data_dir, "macro_observations"
+    )
     return materialize(forecasts.examples(candles, observations), "examples")

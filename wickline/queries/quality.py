@@ -15,7 +15,9 @@ from wickline.sources.tables import Table
 
 def partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows held for each key and day of the three raw tables, and how many are repeats."""
-    keys = {"daily_candles": "inst_id", "intraday_candles": "inst_id", "macro_observations": "series_id"}
+    keys = {
+        "daily_candles": "inst_id", "intraday_candles": "inst_id", "macro_observations": "series_id"
+    }
     counts = (
         quality.partition_counts(load(spark, data_dir, table), key).select(
             F.lit(table).alias("feed"), F.col(key).alias("feed_key"), "dt", "n_rows", "n_repeats"
@@ -56,11 +58,15 @@ FROM daily_candles GROUP BY inst_id"""
 
 
 def screen_daily_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict on each daily candle, read from the clean and quarantine tables it splits into."""
+    """The verdict on each daily candle, read back from the clean and quarantine tables."""
     store = scratch_store(spark, "screening")
-    clean, quarantine = (Table(store.path(name), layers.SCREENED_CANDLES) for name in ("clean", "quarantine"))
+    clean, quarantine = (
+        Table(store.path(name), layers.SCREENED_CANDLES) for name in ("clean", "quarantine")
+    )
     layers.split_screened(load(spark, data_dir, "daily_candles"), clean, quarantine)
-    return clean.read(spark).unionByName(quarantine.read(spark)).select("inst_id", "dt", "n_copies", "verdict")
+    return clean.read(spark).unionByName(quarantine.read(spark)).select(
+        "inst_id", "dt", "n_copies", "verdict"
+    )
 
 
 SCREEN_DAILY_CANDLES_SQL = """

@@ -1,8 +1,8 @@
 """Common table expressions that several of the DuckDB statements start from."""
 
-CANDLE_COLUMNS = (
-    "ts, open, high, low, close, volume, vol_ccy, vol_ccy_quote, confirm::INT AS confirm, inst_id, dt"
-)
+CANDLE_COLUMNS = """
+    ts, open, high, low, close, volume, vol_ccy, vol_ccy_quote, confirm::INT AS confirm,
+    inst_id, dt"""
 OBSERVATION_COLUMNS = "value, realtime_start, realtime_end, series_id, dt"
 GOLD_COLUMNS = "dt, inst_id, close, log_ret, roll_vol, macro_value"
 QUALITY_COLUMNS = """
@@ -31,7 +31,8 @@ def _listed(table: str, field: str, element_type: str) -> str:
     return f"""
     SELECT *, doc IS NULL OR json_type(doc) <> 'OBJECT'
         OR coalesce(json_type(doc, '$.{field}'), 'NULL') NOT IN ('NULL', 'ARRAY')
-        OR len([e FOR e IN items IF json_type(e) IS DISTINCT FROM '{element_type}']) > 0 AS malformed
+        OR len([e FOR e IN items IF json_type(e) IS DISTINCT FROM '{element_type}']) > 0
+        AS malformed
     FROM (
         SELECT *, coalesce(json_extract(doc, '$.{field}[*]'), []) AS items
         FROM (SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS doc FROM {table})

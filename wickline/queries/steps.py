@@ -77,7 +77,9 @@ FROM candle_records"""
 def cast_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text values of each fetched bar as integers and doubles."""
     numbers = candle_feed.bar_columns(F.col("record"))
-    return _candle_records(spark, data_dir).withColumns(numbers).select("payload_id", "pos", *numbers)
+    return _candle_records(spark, data_dir).withColumns(numbers).select(
+        "payload_id", "pos", *numbers
+    )
 
 
 CAST_NUMBERS_SQL = f"""
@@ -132,7 +134,9 @@ CONFORM_COLUMNS_SQL = f"SELECT {sql.CANDLE_COLUMNS} FROM daily_candles"
 
 def epoch_to_utc_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The UTC day of each trade, whatever the session's time zone."""
-    return load(spark, data_dir, "trades").select("trade_id", "ts", dates.utc_date("ts").alias("dt"))
+    return load(spark, data_dir, "trades").select(
+        "trade_id", "ts", dates.utc_date("ts").alias("dt")
+    )
 
 
 EPOCH_TO_UTC_DATE_SQL = f"SELECT trade_id, ts, {sql.utc_date('ts')} AS dt FROM trades"
@@ -175,7 +179,9 @@ FILTER_INSTRUMENT_SQL = f"{CONFORM_COLUMNS_SQL} WHERE inst_id = 'BTC-USDT'"
 
 def filter_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations of the volatility index."""
-    return selection.of_series(load(spark, data_dir, "macro_observations"), [defaults.VOLATILITY_INDEX])
+    return selection.of_series(
+        load(spark, data_dir, "macro_observations"), [defaults.VOLATILITY_INDEX]
+    )
 
 
 FILTER_SERIES_SQL = f"""
@@ -203,7 +209,8 @@ LOG_RETURNS_SQL = f"WITH {sql.gold()} SELECT dt, inst_id, close, log_ret FROM ch
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each daily log return with the population standard deviation of the last twenty rows."""
     candles, rows = load(spark, data_dir, "daily_candles"), defaults.VOLATILITY_ROWS
-    return features.over_bars(candles, rows, features.return_and_volatility(rows)).drop("ts", "close")
+    step = features.return_and_volatility(rows)
+    return features.over_bars(candles, rows, step).drop("ts", "close")
 
 
 ROLLING_VOLATILITY_SQL = f"WITH {sql.gold()} SELECT dt, inst_id, log_ret, roll_vol FROM measured"

@@ -46,13 +46,17 @@ REBUILD_SILVER_OBSERVATIONS_SQL = f"SELECT {sql.OBSERVATION_COLUMNS} FROM macro_
 
 def register_raw_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instrument's rows in an external table, before and after the latest day is landed."""
-    store, candles = scratch_store(spark, "register-candles"), load(spark, data_dir, "intraday_candles")
+    store, candles = scratch_store(spark, "register-candles"), load(
+        spark, data_dir, "intraday_candles"
+    )
     raw, name = store.raw_candles(defaults.INTRADAY_BAR), store.name("raw_candles")
     is_latest = F.col("dt") == candles.agg(F.max("dt")).first()[0]
 
     ingest.land(candles.where(~is_latest), raw, "inst_id")
     layers.register(spark, name, raw)
-    counts = catalog.read_named(spark, name, raw).groupBy("inst_id").agg(F.count("*").alias("n_before"))
+    counts = catalog.read_named(spark, name, raw).groupBy("inst_id").agg(
+        F.count("*").alias("n_before")
+    )
     before = materialize(counts, "rows-before")
 
     ingest.land(candles.where(is_latest), raw, "inst_id")
@@ -97,7 +101,7 @@ FROM macro_observations GROUP BY series_id"""
 
 
 def compact_raw_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five-minute candles after their file per instrument and day has become a few large ones."""
+    """The five-minute candles after their many daily files have become a few large ones."""
     store, bar = scratch_store(spark, "compaction"), defaults.INTRADAY_BAR
     store.raw_candles(bar).overwrite(load(spark, data_dir, "intraday_candles"))
     compaction.compact_candles(store, bar)
@@ -153,7 +157,7 @@ SELECT strftime(dt, '%Y') AS year, count(*) AS n_rows FROM macro_observations GR
 
 
 def land_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows and files in each instrument's and day's folder after landing five-minute candles."""
+    """The rows and files in each instrument-day's folder after landing five-minute candles."""
     raw = scratch_store(spark, "landing").raw_candles(defaults.INTRADAY_BAR)
     ingest.land(load(spark, data_dir, "intraday_candles"), raw, "inst_id")
     return (
@@ -170,7 +174,8 @@ SELECT inst_id, dt, count(*) AS n_rows, 1::BIGINT AS n_files FROM intraday_candl
 
 def replace_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows per instrument and day after fetched days have replaced theirs in daily folders."""
-    store, bar = replace(scratch_store(spark, "replacement"), intraday_layout="day"), defaults.INTRADAY_BAR
+    store = replace(scratch_store(spark, "replacement"), intraday_layout="day")
+    bar = defaults.INTRADAY_BAR
     store.raw_candles(bar).overwrite(load(spark, data_dir, "intraday_candles"))
     raw = ingest.ingest_candles(store, load(spark, data_dir, "candle_payloads"), bar)
     return quality.rows_per_day(raw.read(spark), "inst_id")

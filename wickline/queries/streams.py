@@ -13,7 +13,9 @@ def stream_ingest_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candles of all widths after their responses were landed as they arrived."""
     store = scratch_store(spark, "stream-candles")
     feeds.land_candles(store, load_stream(spark, data_dir, "candle_payloads")).awaitTermination()
-    return feeds.candles_table(store).read(spark).select("bar", *schemas.CANDLES.names, "payload_id")
+    return feeds.candles_table(store).read(spark).select(
+        "bar", *schemas.CANDLES.names, "payload_id"
+    )
 
 
 STREAM_INGEST_CANDLES_SQL = f"""
@@ -25,8 +27,11 @@ QUALIFY rank() OVER (PARTITION BY bar, inst_id, dt {sql.NEWEST_RESPONSE}) = 1"""
 def stream_ingest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current macro values after their responses were landed as they arrived."""
     store = scratch_store(spark, "stream-observations")
-    feeds.land_observations(store, load_stream(spark, data_dir, "observation_payloads")).awaitTermination()
-    return feeds.observations_table(store).read(spark).select(*schemas.OBSERVATIONS.names, "payload_id")
+    payloads = load_stream(spark, data_dir, "observation_payloads")
+    feeds.land_observations(store, payloads).awaitTermination()
+    return feeds.observations_table(store).read(spark).select(
+        *schemas.OBSERVATIONS.names, "payload_id"
+    )
 
 
 STREAM_INGEST_OBSERVATIONS_SQL = f"""
@@ -38,7 +43,9 @@ QUALIFY row_number() OVER (PARTITION BY series_id, dt {sql.NEWEST_ROW}) = 1"""
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of good and faulty responses per feed and hour, to notice a failing source."""
     store = scratch_store(spark, "stream-health")
-    payloads = (load_stream(spark, data_dir, name) for name in ("candle_payloads", "observation_payloads"))
+    payloads = (
+        load_stream(spark, data_dir, name) for name in ("candle_payloads", "observation_payloads")
+    )
     feeds.watch_feeds(store, *payloads).awaitTermination()
     return feeds.health_table(store).read(spark)
 
@@ -58,7 +65,9 @@ FROM (
 def stream_gold_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold features kept current as daily candles arrive, late ones included."""
     store = scratch_store(spark, "stream-gold")
-    candles, observations = load_stream(spark, data_dir, "daily_candles"), load(spark, data_dir, "macro_observations")
+    candles, observations = load_stream(spark, data_dir, "daily_candles"), load(
+        spark, data_dir, "macro_observations"
+    )
     gold.maintain_gold(store, candles, observations).awaitTermination()
     return store.gold_by_month().read(spark)
 
@@ -111,7 +120,8 @@ def stream_trading_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_TRADING_SPELLS_SQL = """
 WITH marked AS (
-    SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY inst_id ORDER BY ts) > 3600000, true) AS starts
+    SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY inst_id ORDER BY ts) > 3600000, true)
+        AS starts
     FROM (SELECT DISTINCT trade_id, inst_id, ts FROM trades)
 )
 SELECT inst_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS n_trades

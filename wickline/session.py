@@ -5,7 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session that leaves sizing, storage credentials and the master to ``spark-submit``."""
     builder = (
         SparkSession.builder.appName("wickline")

@@ -29,9 +29,9 @@ def reports_success() -> Column:
 
 
 def inspect(payloads: DataFrame) -> DataFrame:
-    """Judge each response: ``http``, ``json``, ``code``, ``short``, ``number``, ``empty``, ``ok``.
+    """Give each response the first verdict that applies. No response makes this fail.
 
-    The first verdict that applies is given. No response makes this fail.
+    They are ``http``, ``json``, ``code``, ``short``, ``number``, ``empty`` and ``ok``.
     """
     bars = F.col("document.data")
     faults = (

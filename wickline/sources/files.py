@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on any Hadoop file system."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -8,7 +9,7 @@ def join(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     configuration = spark._jsparkSession.sessionState().newHadoopConf()
     return location.getFileSystem(configuration), location

@@ -19,9 +19,9 @@ _FIELDS = (
 
 
 def inspect(payloads: DataFrame) -> DataFrame:
-    """Judge each response: ``http``, ``json``, ``number``, ``empty`` or ``ok``.
+    """Give each response the first verdict that applies. No response makes this fail.
 
-    The first verdict that applies is given. No response makes this fail.
+    They are ``http``, ``json``, ``number``, ``empty`` and ``ok``.
     """
     records = F.col("document.observations")
     faults = (

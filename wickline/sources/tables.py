@@ -150,7 +150,9 @@ class Table:
             batch = batch.join(stored.select(*keys), list(keys), "left_anti")
         self.append(batch)
 
-    def replace(self, batch: DataFrame, keys: Sequence[str], touched: DataFrame | None = None) -> None:
+    def replace(
+        self, batch: DataFrame, keys: Sequence[str], touched: DataFrame | None = None
+    ) -> None:
         """For each key in ``batch``, put its rows in place of all stored rows with that key.
 
         Equal keys must share a folder. A caller who can list the keys without computing the batch

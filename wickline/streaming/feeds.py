@@ -55,7 +55,9 @@ def land_candles(store: Store, payloads: DataFrame, every: str | None = None) ->
     return batches.start(store, "land_candles", payloads, land, every)
 
 
-def land_observations(store: Store, payloads: DataFrame, every: str | None = None) -> StreamingQuery:
+def land_observations(
+    store: Store, payloads: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep each series and date at the newest usable value. A withdrawal removes nothing."""
     table, quarantine = observations_table(store), store.quarantine(OBSERVATION_FEED)
 
@@ -74,7 +76,10 @@ def feed_health(candle_payloads: DataFrame, observation_payloads: DataFrame) ->
             "verdict",
             responses.record_count().alias("n_records"),
         )
-        for feed, payloads in ((CANDLE_FEED, candle_payloads), (OBSERVATION_FEED, observation_payloads))
+        for feed, payloads in (
+            (CANDLE_FEED, candle_payloads),
+            (OBSERVATION_FEED, observation_payloads),
+        )
     )
     is_http_error = F.col("verdict") == "http"
     return (
@@ -90,7 +95,10 @@ def feed_health(candle_payloads: DataFrame, observation_payloads: DataFrame) ->
 
 
 def watch_feeds(
-    store: Store, candle_payloads: DataFrame, observation_payloads: DataFrame, every: str | None = None
+    store: Store,
+    candle_payloads: DataFrame,
+    observation_payloads: DataFrame,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep the health table current. The state grows by two rows an hour."""
     counts = feed_health(candle_payloads, observation_payloads)

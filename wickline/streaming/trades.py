@@ -94,7 +94,9 @@ def build_minute_bars(
         # A repeated append is harmless, since bars count a trade once.
         with (
             meanwhile(spark, lambda: counted.append(on_time)),
-            meanwhile(spark, lambda: late.add_missing(batch.where(is_late).distinct(), ["trade_id"])),
+            meanwhile(
+                spark, lambda: late.add_missing(batch.where(is_late).distinct(), ["trade_id"])
+            ),
         ):
             bars.replace(rebuilt, ["inst_id", "ts"], touched.withColumnRenamed("minute", "ts"))
 
@@ -126,7 +128,9 @@ def maintain_price_board(
 ) -> StreamingQuery:
     """Keep the price board current. ``n_buckets`` must stay the same for the life of the board."""
     board = price_board_table(store, n_buckets)
-    return batches.start_upserts(store, "price_board", latest_prices(trades), board, ["inst_id"], every)
+    return batches.start_upserts(
+        store, "price_board", latest_prices(trades), board, ["inst_id"], every
+    )
 
 
 def join_spells(spells: DataFrame, gap_ms: int) -> DataFrame:
@@ -162,7 +166,11 @@ def track_spells(
             batch.distinct()
             .join(earlier, "trade_id", "left_anti")
             .groupBy("inst_id", bucket_start("ts", gap_ms))
-            .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("n_trades"))
+            .agg(
+                F.min("ts").alias("first_ts"),
+                F.max("ts").alias("last_ts"),
+                F.count("*").alias("n_trades"),
+            )
             .select(*SPELLS.names)
         )
 
