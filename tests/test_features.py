@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 
 from tests import samples
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, plan_of, rows_of
 from tests.samples import day, history
 from wickline import queries
 from wickline.operators.features import market_macro_features
@@ -23,10 +23,6 @@ def features_of(spark, closes, column: str, **options) -> list:
     return [row[column] for row in rows]
 
 
-def plan_of(result) -> str:
-    return result._jdf.queryExecution().executedPlan().toString()
-
-
 def test_a_week_with_a_weekend(spark):
     candles = samples.candles(spark, history("A", [100, 110, 99, 99, 108.9]), history("B", [1, 2]))
     observations = samples.observations(spark, [(-1, 20.0), (0, 14.0), (4, 13.0)]).union(

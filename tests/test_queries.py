@@ -4,7 +4,7 @@ import sys
 
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, plan_of
 from wickline import queries
 from wickline.operators.skew import BROADCAST_ROWS_SETTING, GROUP_ROWS_SETTING
 
@@ -15,6 +15,8 @@ STATEMENTS = {
     if (statement := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
 }
 
+UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
 # The queries that order or join the rows of a key which nothing but the data's size bounds.
 SPLITTING = (
     "market_macro_features",
@@ -30,7 +32,9 @@ SPLITTING = (
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_statement_on_dirty_tables(spark, spoiled_dir, name):
-    assert_matches_sql(QUERIES[name](spark, spoiled_dir), STATEMENTS[name], spoiled_dir)
+    result = QUERIES[name](spark, spoiled_dir)
+    assert not [operator for operator in UNSCALABLE if operator in plan_of(result)]
+    assert_matches_sql(result, STATEMENTS[name], spoiled_dir)
 
 
 @pytest.mark.parametrize("name", SPLITTING)

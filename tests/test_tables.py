@@ -111,6 +111,15 @@ def test_a_stop_in_the_middle_of_a_swap_loses_no_row(spark, tmp_path, monkeypatc
         ]
 
 
+def test_appending_ignores_what_a_killed_job_left_behind(spark, tmp_path):
+    rows = samples.candles(spark, history("A", [1, 2]))
+    table = table_at(tmp_path)
+    table_at(tmp_path / "_temporary" / "0" / "task_202401010000_0001_m_000000").overwrite(rows)
+    for _ in range(2):
+        table.add_missing(rows, ["inst_id", "dt"])
+        assert_same_rows(table.read(spark), rows)
+
+
 def test_overwriting_refuses_a_folder_with_other_content(spark, tmp_path):
     (tmp_path / "raw").mkdir()
     with pytest.raises(ValueError, match="not a Parquet table"):

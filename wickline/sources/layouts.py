@@ -17,12 +17,14 @@ class Level:
     """One level of ``name=value`` folders.
 
     It is a column of the table unless ``derive`` computes it, as text, from other columns. The
-    values of a ``dated`` level are leading parts of ISO dates.
+    values of a ``dated`` level are leading parts of ISO dates. A level ``per_key`` has as many
+    folders as there are instruments or series.
     """
 
     name: str
     derive: Callable[[], Column] | None = None
     dated: bool = False
+    per_key: bool = False
 
     def text(self) -> Column:
         """The value in the folder name of a row."""
@@ -47,10 +49,10 @@ def named_layout(name: str, key: str) -> tuple[Level, ...]:
     file. ``day``, ``month`` and ``year`` keep files large and let a batch of recent days touch
     few folders. ``key`` suits readers who want a few instruments over their whole history.
     """
-    day = Level("dt", dated=True)
+    own, day = Level(key, per_key=True), Level("dt", dated=True)
     layouts = {
-        "key_day": (Level(key), day),
-        "key": (Level(key),),
+        "key_day": (own, day),
+        "key": (own,),
         "day": (day,),
         "month": (by_period("month"),),
         "year": (by_period("year"),),

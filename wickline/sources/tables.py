@@ -7,6 +7,7 @@ interrupted one left there. A table takes one writer at a time.
 """
 
 import json
+import secrets
 import uuid
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
@@ -141,7 +142,10 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at the stored ones."""
-        self._writer(rows).mode("append").save(self.path)
+        # Under the default attempt number, the commit would adopt the files of a killed job too.
+        attempt = secrets.randbelow(2**31 - 1) + 1
+        writer = self._writer(rows).option("mapreduce.job.application.attempt.id", attempt)
+        writer.mode("append").save(self.path)
 
     def add_missing(self, batch: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose keys are not stored yet. Equal keys must share a folder."""
@@ -256,10 +260,10 @@ class Table:
     def _gather_folders(self, rows: DataFrame) -> DataFrame:
         """Bring the rows of a folder together, so that tasks write few, large files."""
         names = self.level_names
-        if len(names) == 1:
+        if not any(level.per_key for level in self.levels):
             # Rebalancing splits a large folder over many tasks and merges small ones.
             return rows.hint("rebalance", *names)
-        # Nested folders are many and small: one file each, unless one is too big for a task.
+        # Folders per key are many and small: one file each, unless one is too big for a task.
         split = split_hot_groups(rows, names)
         if split is None:
             return spread(rows, *names)
