@@ -14,7 +14,7 @@ from wickline.sources.candle_feed import CANDLE_FEED, of_width
 from wickline.sources.layouts import by_period
 from wickline.sources.observation_feed import OBSERVATION_FEED, entries
 from wickline.sources.responses import newest_row
-from wickline.sources.scratch import cached, materialize
+from wickline.sources.scratch import materialize, staged
 from wickline.sources.tables import Table
 
 
@@ -46,12 +46,12 @@ def update_gold(
     spark, keys = observations.sparkSession, ["inst_id", "dt"]
     fetched = CANDLE_FEED.decode(of_width(candle_payloads, defaults.DAILY_BAR))
     gold.finish_interrupted(spark)
-    with cached(newest_row(fetched, keys).select(*keys, "close")) as changes:
+    with staged(newest_row(fetched, keys).select(*keys, "close"), "changes") as changes:
         affected = features_after_change(
             gold.read(spark), changes, observations, series=series, rows=rows
         )
         affected = materialize(affected, "gold-update")
-    gold.replace(affected, keys)
+    gold.replace(affected, keys, touched=affected)
     return affected
 
 
@@ -91,7 +91,7 @@ def load_observation_history(payloads: DataFrame, path: str, quarantine: Table)
     sightings, versions = history_tables(path)
     with (
         screened(OBSERVATION_FEED, payloads, quarantine) as inspected,
-        cached(revisions.sightings(entries(inspected))) as batch,
+        staged(revisions.sightings(entries(inspected)), "sightings") as batch,
     ):
         stored = sightings.read(spark, sightings.folders_touched_by(batch))
         earlier = stored.join(batch.select(*keys).distinct(), keys, "left_semi")

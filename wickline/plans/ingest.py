@@ -16,7 +16,7 @@ from wickline.sources import responses
 from wickline.sources.candle_feed import CANDLE_FEED, of_width
 from wickline.sources.observation_feed import OBSERVATION_FEED
 from wickline.sources.responses import Feed
-from wickline.sources.scratch import cached, materialize
+from wickline.sources.scratch import cached, materialize, staged
 from wickline.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -76,10 +76,10 @@ def ingest(
     with screened(feed, payloads, quarantine, strict=strict) as inspected:
         newest = responses.newest_response(with_keys(feed.rows(inspected), keys), keys)
         with (
-            cached(schemas.conform(newest, table.schema)) as batch,
+            staged(schemas.conform(newest, table.schema), "batch") as batch,
             meanwhile(batch.sparkSession, lambda: report.overwrite(rows_per_day(batch, feed.key))),
         ):
-            table.replace(batch, keys)
+            table.replace(batch, keys, touched=batch)
 
 
 def ingest_candles(

@@ -12,8 +12,8 @@ from wickline.operators.features import daily_features, market_macro_features
 from wickline.operators.quality import screen_candles
 from wickline.plans.parallel import meanwhile
 from wickline.plans.store import Store
-from wickline.sources import catalog
-from wickline.sources.scratch import cached
+from wickline.sources import catalog, files
+from wickline.sources.layouts import Level
 from wickline.sources.tables import Table
 
 TRADE_FEATURES = schemas.extended(schemas.FEATURES, n_trades=schemas.LONG)
@@ -76,11 +76,13 @@ def publish_gold_from_trades(
     return gold
 
 
-def split_screened(candles: DataFrame, clean: Table, quarantine: Table) -> None:
-    """Write each daily candle once: to ``clean`` if it breaks no rule, else to ``quarantine``."""
+def split_screened(candles: DataFrame, path: str) -> tuple[Table, Table]:
+    """Write each daily candle once, to the clean or the quarantine table under ``path``.
+
+    The two are folders of one write, which is what keeps a candle from ending up in both.
+    """
     is_clean = F.col("verdict") == "ok"
-    with (
-        cached(screen_candles(candles)) as screened,
-        meanwhile(candles.sparkSession, lambda: quarantine.overwrite(screened.where(~is_clean))),
-    ):
-        clean.overwrite(screened.where(is_clean))
+    outcome = Level("outcome", lambda: F.when(is_clean, "clean").otherwise("faulty"))
+    Table(path, SCREENED_CANDLES, (outcome,)).overwrite(screen_candles(candles), shuffle=False)
+    clean, quarantine = (files.join(path, f"outcome={name}") for name in ("clean", "faulty"))
+    return Table(clean, SCREENED_CANDLES), Table(quarantine, SCREENED_CANDLES)

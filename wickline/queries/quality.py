@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from wickline.operators import quality, refetch
 from wickline.plans import layers
-from wickline.plans.store import scratch_store
 from wickline.queries import shared_sql as sql
 from wickline.sources.datasets import for_both_widths, load
-from wickline.sources.tables import Table
+from wickline.sources.scratch import new_folder
 
 
 def partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,14 +58,9 @@ FROM daily_candles GROUP BY inst_id"""
 
 def screen_daily_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each daily candle, read back from the clean and quarantine tables."""
-    store = scratch_store(spark, "screening")
-    clean, quarantine = (
-        Table(store.path(name), layers.SCREENED_CANDLES) for name in ("clean", "quarantine")
-    )
-    layers.split_screened(load(spark, data_dir, "daily_candles"), clean, quarantine)
-    return clean.read(spark).unionByName(quarantine.read(spark)).select(
-        "inst_id", "dt", "n_copies", "verdict"
-    )
+    candles, path = load(spark, data_dir, "daily_candles"), new_folder(spark, "screening")
+    clean, quarantine = (table.read(spark) for table in layers.split_screened(candles, path))
+    return clean.unionByName(quarantine).select("inst_id", "dt", "n_copies", "verdict")
 
 
 SCREEN_DAILY_CANDLES_SQL = """

@@ -39,20 +39,29 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, fixes values that differ between evaluations and gives the planner a
     true size. The result can be read many times and survives the loss of executors.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, new_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, for rows that are needed within one block only."""
+    path = new_folder(rows.sparkSession, label)
+    try:
+        yield _write_and_read(rows, path)
+    finally:
+        files.remove_own(rows.sparkSession, path)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors within a block. Lost parts are computed again."""
-    if rows.is_cached:
-        yield rows
-        return
     rows.persist()
     try:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -23,7 +23,7 @@ from wickline import schemas
 from wickline.operators.skew import split_hot_groups, spread
 from wickline.sources import files
 from wickline.sources.layouts import Level
-from wickline.sources.scratch import cached
+from wickline.sources.scratch import staged
 
 # Spark skips names that start with an underscore when it reads a table.
 _PENDING = "_pending"
@@ -129,7 +129,7 @@ class Table:
     def overwrite(self, rows: DataFrame, *, name: str | None = None, shuffle: bool = True) -> None:
         """Replace the whole table, and with ``name`` its catalog entry.
 
-        Pass ``shuffle=False`` for rows that were read from the same layout.
+        Pass ``shuffle=False`` if each task already holds rows of few folders.
         """
         spark = rows.sparkSession
         self._refuse_other_content(spark)
@@ -160,7 +160,7 @@ class Table:
         """For each key in ``batch``, put its rows in place of all stored rows with that key.
 
         Equal keys must share a folder. A caller who can list the keys without computing the batch
-        passes them as ``touched``, which saves caching it.
+        passes them as ``touched``, which saves staging it.
         """
         if set(keys) == set(self.level_names):
             self._overwrite_folders(batch)
@@ -182,10 +182,10 @@ class Table:
         """Rewrite the folders that ``batch`` touches as ``combine(their rows, batch)``."""
         spark = batch.sparkSession
         self.finish_interrupted(spark)
+        batch = schemas.conform(batch, self.schema)
         is_reused = touched is None and self._has_folders(spark)
-        with cached(batch) if is_reused else nullcontext():
-            folders = self.folders_touched_by(batch if touched is None else touched)
-            new = schemas.conform(batch, self.schema)
+        with staged(batch, "batch") if is_reused else nullcontext(batch) as new:
+            folders = self.folders_touched_by(new if touched is None else touched)
             self._update(spark, folders, lambda stored: combine(stored, new))
 
     def replace_between(self, rows: DataFrame, start: date, end: date) -> None:
@@ -234,11 +234,11 @@ class Table:
             self._overwrite_folders(change(self._no_rows(spark)))
 
     def _publish(self, spark: SparkSession, staging: str) -> None:
-        staged = replace(self, path=staging)
-        self._overwrite_folders(staged.read(spark), shuffle=False)
+        pending = replace(self, path=staging)
+        self._overwrite_folders(pending.read(spark), shuffle=False)
         # Dynamic overwrite never visits a folder that has lost all of its rows.
         replaced = json.loads(files.read_text(spark, files.join(staging, _REPLACES)))
-        for folder in sorted(set(replaced) - set(staged.folders(spark))):
+        for folder in sorted(set(replaced) - set(pending.folders(spark))):
             no_rows = self._no_rows(spark).drop(*self.level_names)
             no_rows.write.mode("overwrite").parquet(files.join(self.path, folder))
 

@@ -42,8 +42,7 @@ def start_upserts(
     """Keep ``table`` equal to a streaming aggregate by upserting the rows that changed."""
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        # Stateful queries run without adaptive execution, so folders are gathered by hand. This
-        # also drops the batch's sort order, which Spark's cache fails to resolve.
+        # Stateful queries run without adaptive execution, so folders are gathered by hand.
         table.replace(changed.repartition(*(level.text() for level in table.levels)), keys)
 
     return start(store, name, totals, upsert, every, output_mode="update")
