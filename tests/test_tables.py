@@ -120,6 +120,14 @@ def test_appending_ignores_what_a_killed_job_left_behind(spark, tmp_path):
         assert_same_rows(table.read(spark), rows)
 
 
+@pytest.mark.parametrize(("stored", "assumed"), [("key_day", "month"), ("key", "key_day")])
+def test_landing_refuses_a_table_in_another_layout(spark, tmp_path, stored, assumed):
+    rows = samples.candles(spark, history("A", [1]))
+    table_at(tmp_path, stored).overwrite(rows)
+    with pytest.raises(ValueError, match="is laid out by"):
+        land(rows, table_at(tmp_path, assumed), "inst_id")
+
+
 def test_overwriting_refuses_a_folder_with_other_content(spark, tmp_path):
     (tmp_path / "raw").mkdir()
     with pytest.raises(ValueError, match="not a Parquet table"):

@@ -36,11 +36,10 @@ def screened(
 
     With ``strict``, a faulty response raises before the block starts.
     """
-    inspected = feed.inspect(payloads).withColumn(
-        "body", F.when(~responses.is_sound(), F.col("body"))
-    )
+    is_faulty = ~responses.is_sound()
+    inspected = feed.inspect(payloads).withColumn("body", F.when(is_faulty, F.col("body")))
     with cached(inspected):
-        faulty = inspected.where(~responses.is_sound())
+        faulty = inspected.where(is_faulty)
         faults = dict(faulty.groupBy("verdict").count().collect())
         if faults and strict:
             raise UnsoundResponses(f"{feed.name}: faulty responses by verdict: {faults}")
@@ -86,16 +85,9 @@ def ingest_candles(
     store: Store, payloads: DataFrame, bar: str = defaults.DAILY_BAR, *, strict: bool = False
 ) -> Table:
     """Land the responses for one bar width in that width's raw table."""
-    table = store.raw_candles(bar)
-    report = store.landing_report(CANDLE_FEED, bar)
-    ingest(
-        CANDLE_FEED,
-        of_width(payloads, bar),
-        table,
-        store.quarantine(CANDLE_FEED),
-        report,
-        strict=strict,
-    )
+    feed, table = CANDLE_FEED, store.raw_candles(bar)
+    report = store.landing_report(feed, bar)
+    ingest(feed, of_width(payloads, bar), table, store.quarantine(feed), report, strict=strict)
     return table
 
 
@@ -121,8 +113,11 @@ def keep_newest(
     """
 
     def combine(stored: DataFrame, fetched: DataFrame) -> DataFrame:
+        fetched_keys = fetched.select(*keys).distinct()
+        kept = stored.join(fetched_keys, list(keys), "left_anti")
+        contested = stored.join(fetched_keys, list(keys), "left_semi")
         # A row that is fetched again ties with its stored self.
-        return newest(stored.unionByName(fetched), keys).distinct()
+        return kept.unionByName(newest(contested.unionByName(fetched), keys).distinct())
 
     with screened(feed, payloads, quarantine) as inspected:
         table.merge(with_keys(feed.rows(inspected), keys), combine)

@@ -18,6 +18,8 @@ def build_session(
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Windows cost far more than their few shuffled bytes suggest, so small inputs stay spread.
         .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "256k")
+        # A refresh or a micro-batch generates more classes than the default of 100 keeps compiled.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config(map=dict(settings or {}))
     )
     return (builder.master(master) if master else builder).getOrCreate()

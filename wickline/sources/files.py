@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on any Hadoop file system."""
 
+from collections.abc import Iterator
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -27,12 +29,18 @@ def qualify(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def children(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names directly inside a folder; none if it is missing."""
+def iterate(spark: SparkSession, path: str) -> Iterator[str]:
+    """The names directly inside a folder, fetched as they are asked for; none if it is missing."""
     system, location = _locate(spark, path)
-    if not system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    if system.exists(location):
+        statuses = system.listStatusIterator(location)
+        while statuses.hasNext():
+            yield statuses.next().getPath().getName()
+
+
+def children(spark: SparkSession, path: str) -> list[str]:
+    """All names directly inside a folder, sorted."""
+    return sorted(iterate(spark, path))
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from datetime import date
+from itertools import islice
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -34,6 +35,8 @@ _PUBLISHED = "_PUBLISHED"
 # The folder value that Spark writes for empty text, and reads back as null.
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
+_NAMES_CHECKED = 100
+
 FolderValues = tuple[str, ...]
 
 
@@ -119,7 +122,7 @@ class Table:
         """The existing folders that rows of ``batch`` belong in."""
         spark = batch.sparkSession
         self._require_levels()
-        if not self._has_folders(spark):
+        if not self._stored_levels(spark):
             return []
         touched = batch.select(*(level.text() for level in self.levels)).distinct().collect()
         depths = range(1, len(self.levels) + 1)
@@ -163,6 +166,7 @@ class Table:
         passes them as ``touched``, which saves staging it.
         """
         if set(keys) == set(self.level_names):
+            self.finish_interrupted(batch.sparkSession)
             self._overwrite_folders(batch)
             return
 
@@ -183,7 +187,7 @@ class Table:
         spark = batch.sparkSession
         self.finish_interrupted(spark)
         batch = schemas.conform(batch, self.schema)
-        is_reused = touched is None and self._has_folders(spark)
+        is_reused = touched is None and self._stored_levels(spark)
         with staged(batch, "batch") if is_reused else nullcontext(batch) as new:
             folders = self.folders_touched_by(new if touched is None else touched)
             self._update(spark, folders, lambda stored: combine(stored, new))
@@ -216,7 +220,8 @@ class Table:
         files.remove_own(spark, staging)
 
     def finish_interrupted(self, spark: SparkSession) -> None:
-        """Publish a rewrite that was fully staged when its writer stopped."""
+        """Check the stored layout, and publish a rewrite that a stopped writer had staged."""
+        self._stored_levels(spark)
         for name in files.children(spark, files.join(self.path, _PENDING)):
             staging = files.join(self.path, _PENDING, name)
             markers = files.children(spark, staging)
@@ -273,12 +278,19 @@ class Table:
         if not self.levels:
             raise ValueError(f"{self.path} has no partition folders; overwrite it instead")
 
-    def _has_folders(self, spark: SparkSession) -> bool:
-        return any("=" in name for name in files.children(spark, self.path))
+    def _stored_levels(self, spark: SparkSession) -> list[str]:
+        """The levels of the first stored folder, if any. Fails if they are not this table's."""
+        path, stored = self.path, []
+        while name := next((name for name in files.iterate(spark, path) if "=" in name), None):
+            path = files.join(path, name)
+            stored.append(name.partition("=")[0])
+        if stored and stored != self.level_names:
+            raise ValueError(f"{self.path} is laid out by {stored}, not by {self.level_names}")
+        return stored
 
     def _refuse_other_content(self, spark: SparkSession) -> None:
         """Overwriting clears the path, so a mistaken one must not take other data with it."""
-        for name in files.children(spark, self.path):
+        for name in islice(files.iterate(spark, self.path), _NAMES_CHECKED):
             if not (name.startswith(("_", ".")) or name.endswith(".parquet") or "=" in name):
                 raise ValueError(f"{self.path} is not a Parquet table: it holds {name!r}")
 
