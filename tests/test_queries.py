@@ -22,6 +22,7 @@ SPLITTING = (
     "market_macro_features",
     "intraday_features",
     "candle_gaps",
+    "latest_bars",
     "realized_volatility",
     "trade_count_bars",
     "daily_trade_flow",

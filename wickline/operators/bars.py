@@ -17,6 +17,7 @@ from wickline.functions.dates import bucket_start, utc_date, width_ms
 from wickline.functions.numeric import finite, is_finite
 from wickline.operators.selection import valid_trades
 from wickline.operators.sequences import number_rows
+from wickline.operators.skew import split_hot_groups
 
 TRADE_ORDER = ("ts", "trade_id")
 
@@ -115,13 +116,18 @@ def trade_count_bars(trades: DataFrame, trades_per_bar: int = 100) -> DataFrame:
 
 
 def latest_bars(candles: DataFrame, count: int = defaults.LATEST_BARS) -> DataFrame:
-    """The newest ``count`` candles of each instrument; ``recency`` is 1 for the newest."""
+    """The newest ``count`` candles of each instrument, once each; ``recency`` 1 is the newest.
+
+    Spark applies the limit before the shuffle as well, so older bars are never moved. Copies tie
+    and would all pass it, which is why those of hot instruments are merged beforehand.
+    """
+    if split := split_hot_groups(candles, ["inst_id"]):
+        candles = split.ordinary.unionByName(split.hot.distinct())
     newest_first = Window.partitionBy("inst_id").orderBy(F.desc("ts"))
-    # Spark applies the limit before the shuffle as well, so a long history never meets one task.
     return (
-        candles.distinct()
-        .select(F.row_number().over(newest_first).alias("recency"), "*")
+        candles.select(F.dense_rank().over(newest_first).alias("recency"), "*")
         .where(F.col("recency") <= count)
+        .distinct()
     )
 
 

@@ -1,7 +1,5 @@
 """Daily prices of every currency in one currency, through chains of markets."""
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,39 +26,31 @@ def conversion_rates(candles: DataFrame, target: str = defaults.SETTLEMENT_CURRE
     """
     spark, keys = candles.sparkSession, ["dt", "currency"]
     sides = F.split("inst_id", "-")
-    markets = materialize(
+    markets = (
         daily_closes(candles.where(matches("inst_id", "[^-]+-[^-]+")))
         .select("dt", sides[0].alias("currency"), sides[1].alias("quote"), "inst_id", "close")
-        .where(F.col("currency") != target),
-        "markets",
-    )
-    # Most currencies trade against the target itself, and need no search.
-    direct = markets.where(F.col("quote") == target).select(
-        *keys,
-        F.lit(1).alias("hops"),
-        F.col("inst_id").alias("via_inst_id"),
-        F.col("close").alias("rate"),
+        .where(F.col("currency") != target)
     )
-    indirect = markets.where(F.col("quote") != target)
-    folder = new_folder(spark, "conversion-levels")
-    levels: list[str] = []
-    frontier = reached = direct
-    for hops in itertools.count(2):
+    # Most currencies trade against the target itself, and stay out of the search.
+    direct = markets.where(F.col("quote") == target).select(*keys, F.lit(1), "inst_id", "close")
+    direct = materialize(direct.toDF(*RATES.names), "direct-rates")
+    unreached = markets.where(F.col("quote") != target).join(direct, keys, "left_anti")
+    unreached = materialize(unreached, "indirect-markets")
+
+    folder, levels = new_folder(spark, "conversion-levels"), []
+    frontier, reached = direct, direct.limit(0)
+    while not frontier.isEmpty():
         quotes = frontier.select("dt", F.col("currency").alias("quote"), "rate")
         best = F.min(F.struct("inst_id", (F.col("close") * F.col("rate")).alias("rate")))
         level = (
-            indirect.join(quotes, ["dt", "quote"])
+            unreached.join(quotes, ["dt", "quote"])
             .groupBy(*keys)
-            .agg(
-                F.lit(hops).alias("hops"),
-                best["inst_id"].alias("via_inst_id"),
-                best["rate"].alias("rate"),
-            )
+            .agg(F.lit(len(levels) + 2), best["inst_id"], best["rate"])
+            .toDF(*RATES.names)
             .join(reached, keys, "left_anti")
         )
-        levels.append(files.join(folder, str(hops)))
+        levels.append(files.join(folder, str(len(levels) + 2)))
         level.write.parquet(levels[-1])
         frontier = spark.read.schema(RATES).parquet(levels[-1])
-        if frontier.isEmpty():
-            return reached
-        reached = direct.unionByName(spark.read.schema(RATES).parquet(*levels))
+        reached = spark.read.schema(RATES).parquet(*levels)
+    return direct.unionByName(reached)

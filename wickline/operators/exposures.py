@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline import defaults
+from wickline.functions.dates import month_of
 from wickline.functions.numeric import correlation, pearson, snap_zero
-from wickline.operators.macro import carried_values, daily_changes, monthly_levels
+from wickline.operators.macro import carried_values, daily_changes
 from wickline.operators.moments import with_rolling_covariances
 from wickline.operators.returns import (
     by_instrument,
@@ -14,7 +15,7 @@ from wickline.operators.returns import (
     months_earlier,
     returns_of,
 )
-from wickline.operators.selection import of_instruments
+from wickline.operators.selection import of_instruments, valued
 
 # Levels of the volatility index at which a market stops being calm and starts being stressed.
 CALM_BELOW = 15.0
@@ -149,7 +150,9 @@ def lead_screen(
     both_vary = F.least(*(F.max(name) - F.min(name) for name in ("change", "log_ret"))) >= min_span
     # One row per month and lead: the calendar bounds the broadcast.
     return (
-        monthly_levels(observations)
+        valued(observations)
+        .groupBy("series_id", month_of("dt").alias("month"))
+        .agg(F.max_by("value", "dt").alias("last_value"))
         .withColumn("change", change)
         .where(F.col("change").isNotNull())
         .join(F.broadcast(later_returns), "month")

@@ -98,9 +98,17 @@ def broken_rule() -> Column:
 
 def screen_candles(candles: DataFrame) -> DataFrame:
     """Each daily candle once, with ``n_copies`` and the first rule it breaks, or ``ok``."""
-    has_later_day = F.lead("dt").over(by_instrument()).isNotNull()
-    verdict = broken_rule().when((F.col("confirm") == 0) & has_later_day, "never_confirmed")
-    return count_copies(candles, "n_copies").withColumn("verdict", verdict.otherwise("ok"))
+    is_open = F.col("confirm").eqNullSafe(0)
+    last_days = candles.groupBy("inst_id").agg(F.max("dt").alias("last_dt"))
+    # Only the few open bars need their instrument's last day, so the rest skip that join.
+    closed = count_copies(candles.where(~is_open), "n_copies")
+    still_open = count_copies(candles.where(is_open), "n_copies").join(last_days, "inst_id")
+    verdict = broken_rule().when(F.col("dt") < F.col("last_dt"), "never_confirmed").otherwise("ok")
+    return (
+        closed.unionByName(still_open, allowMissingColumns=True)
+        .withColumn("verdict", verdict)
+        .drop("last_dt")
+    )
 
 
 def candle_gaps(candles: DataFrame, bar: str) -> DataFrame:
@@ -187,7 +195,10 @@ def reconcile_days(
         )
     )
     days = (
-        daily.select("inst_id", "dt", *values).distinct().withColumn("day_usable", is_usable)
+        daily.where(F.col("dt") >= intraday.agg(F.min("dt")).scalar())
+        .select("inst_id", "dt", *values)
+        .dropDuplicates(["inst_id", "dt"])
+        .withColumn("day_usable", is_usable)
     )
     volume_gap = F.abs(F.col("rolled_volume") - F.col("volume"))
     status = (

@@ -41,7 +41,7 @@ def preview_batch(fetched: DataFrame, stored: DataFrame) -> DataFrame:
     keys = ["inst_id", "dt"]
     compared = ("ts", *_VALUES, "confirm")
     new = newest_row(fetched, keys).select(*keys, "payload_id", F.struct(*compared).alias("new"))
-    old = stored.distinct().select(*keys, F.struct(*compared).alias("old"))
+    old = stored.dropDuplicates(keys).select(*keys, F.struct(*compared).alias("old"))
     unchanged = reduce(and_, (F.col(f"new.{name}") == F.col(f"old.{name}") for name in compared))
     action = (
         F.when(F.col("old").isNull(), "insert")
