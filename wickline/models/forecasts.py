@@ -89,7 +89,8 @@ def train_volatility(examples: DataFrame, before: date) -> LinearScore:
     usual = F.col("size_all")
     outcome = clamp(F.log(F.col("actual") + _FLOOR), usual - math.log(4), usual + math.log(8))
     known = examples.where(F.col("actual_dt") < before)
-    if known.count() < _MIN_EXAMPLES:
+    # Outcomes overlap, so it takes a horizon's worth of examples to learn as much as from one.
+    if known.count() < _MIN_EXAMPLES * HORIZON_RETURNS:
         # For normal returns, volatility is the mean absolute return times the root of pi / 2.
         return LinearScore(0.5 * math.log(math.pi / 2), {"size_20": 1.0})
     training = known.select(outcome.alias("label"), feature_vector(FEATURES))
