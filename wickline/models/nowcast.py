@@ -62,7 +62,7 @@ def nowcast(
         F.col("macro_value").alias("last_known"),
     )
     is_unreleased = F.col("base_period") < F.col("period")
-    cases = targets.join(bases, ["series_id", "as_of"]).where(is_unreleased)
+    cases = materialize(targets.join(bases, ["series_id", "as_of"]).where(is_unreleased), "cases")
 
     market = _market_vintages(candles)
     fast = of_series(vintages, indicators).unionByName(market, allowMissingColumns=True)

@@ -70,8 +70,13 @@ def twin_instruments(
 
     Every pair returned is checked exactly. In a large universe a few may be missed.
     """
+    quarter = F.trunc("dt", "quarter")
+    # Counting days from the start of their quarter lets all quarters share 92 matrix columns.
     returns = daily_returns(candles).select(
-        "inst_id", "dt", F.trunc("dt", "quarter").alias("quarter"), F.col("log_ret").alias("value")
+        "inst_id",
+        quarter.alias("quarter"),
+        F.date_from_unix_date(F.datediff("dt", quarter)).alias("dt"),
+        F.col("log_ret").alias("value"),
     )
     quarters = histories(returns, "value", by=["quarter"]).where(
         (F.array_size("day") >= min_days) & (F.array_min("value") < F.array_max("value"))

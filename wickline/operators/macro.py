@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline import defaults
-from wickline.functions.dates import month_of
+from wickline.functions.dates import date_literal, month_of
 from wickline.functions.numeric import is_finite, is_positive, log_ratio, snap_zero
 from wickline.functions.parsing import parse_date
 from wickline.operators.returns import months_earlier
@@ -176,37 +176,29 @@ def latest_known(vintages: DataFrame, first_day: Column, last_day: Column) -> Da
     Ending its days there keeps the expansion near one row per series and day.
     """
     published = F.col("published_on")
-    next_version = F.lead(published).over(
-        Window.partitionBy("series_id", "macro_dt").orderBy(published)
+    of_date = Window.partitionBy("series_id", "macro_dt")
+    later_dates = (
+        Window.partitionBy("series_id")
+        .orderBy(F.unix_date("macro_dt").desc())
+        .rangeBetween(Window.unboundedPreceding, -1)
     )
+    withdrawn_until = F.when(~is_finite("value"), F.coalesce("replaced_on", date_literal(date.max)))
+    settled_on = F.coalesce(F.max(withdrawn_until).over(of_date), F.min(published).over(of_date))
+    # With one version per date and publication day, the calendar bounds a series' rows.
     versions = (
         published_versions(vintages)
         .select("series_id", F.col("dt").alias("macro_dt"), "published_on", "value")
         .distinct()
-        .withColumn("replaced_on", next_version)
-    )
-    withdrawn_until = F.max(
-        F.when(~is_finite("value"), F.coalesce("replaced_on", F.lit(date.max)))
-    )
-    later_dates = (
-        Window.partitionBy("series_id")
-        .orderBy(F.desc("macro_dt"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    overtaken = (
-        versions.groupBy("series_id", "macro_dt")
-        .agg(F.coalesce(withdrawn_until, F.min(published)).alias("settled_on"))
-        .select(
-            "series_id", "macro_dt", F.min("settled_on").over(later_dates).alias("overtaken_on")
-        )
+        .repartition("series_id")
+        .withColumn("replaced_on", F.lead(published).over(of_date.orderBy(published)))
+        .withColumn("settled_on", settled_on)
+        .withColumn("overtaken_on", F.min("settled_on").over(later_dates))
     )
+    until_day = F.least("replaced_on", "overtaken_on", last_day)
     offers = (
         valued(versions)
-        .join(overtaken, ["series_id", "macro_dt"])
         .withColumn("from_day", F.greatest(F.date_add(published, 1), first_day))
-        .withColumn(
-            "n_more", F.datediff(F.least("replaced_on", "overtaken_on", last_day), "from_day")
-        )
+        .withColumn("n_more", F.datediff(until_day, "from_day"))
         .where(F.col("n_more") >= 0)
         .withColumn("ahead", F.explode(F.sequence(F.lit(0), "n_more")))
     )

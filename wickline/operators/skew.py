@@ -85,10 +85,5 @@ def repeat_rows(rows: DataFrame, copies: str, chunk_rows: int = 100_000) -> Data
     """The inverse of ``count_copies``. Many tasks share the copies of a much repeated row."""
     total, done = F.col(copies), F.col("_done")
     chunks = rows.withColumn("_done", F.explode(F.sequence(F.lit(0), total - 1, F.lit(chunk_rows))))
-    return (
-        spread(chunks)
-        .withColumn(
-            "_copy", F.explode(F.sequence(F.lit(1), F.least(total - done, F.lit(chunk_rows))))
-        )
-        .drop(copies, "_done", "_copy")
-    )
+    each_copy = F.explode(F.sequence(F.lit(1), F.least(total - done, F.lit(chunk_rows))))
+    return spread(chunks).withColumn("_copy", each_copy).drop(copies, "_done", "_copy")

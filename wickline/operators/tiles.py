@@ -83,9 +83,8 @@ def compare_tiles(
 
     keys = [*groups, "low", "high"]
     schema = [f"{name} {routed.schema[name].dataType.simpleString()}" for name in groups]
-    return spread(routed, *keys).groupBy(*keys).applyInArrow(
-        compare_pair, ", ".join([*schema, fields])
-    )
+    pairs_of_tiles = spread(routed, *keys).groupBy(*keys)
+    return pairs_of_tiles.applyInArrow(compare_pair, ", ".join([*schema, fields]))
 
 
 def compare_alike(
@@ -182,10 +181,9 @@ def _hash_buckets(days: pa.Array, values: pa.Array, n_tables: int, n_bits: int)
     gapped = np.where(present > 0, matrix, np.nan)
     middle = np.nanmedian(gapped, axis=1, keepdims=True)
     limit = _CLIP_DEVIATIONS * np.nanmedian(np.abs(gapped - middle), axis=1, keepdims=True)
+    clipped = np.where(limit > 0, np.clip(gapped, middle - limit, middle + limit), gapped)
     buckets = []
-    for view in (
-        gapped, np.where(limit > 0, np.clip(gapped, middle - limit, middle + limit), gapped)
-    ):
+    for view in (gapped, clipped):
         centred = np.nan_to_num(view - np.nanmean(view, axis=1, keepdims=True))
         bits = (centred @ planes > 0).reshape(len(matrix), n_tables, n_bits)
         buckets.append(bits @ (1 << np.arange(n_bits)) + (np.arange(n_tables) << n_bits))

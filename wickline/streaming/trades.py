@@ -91,12 +91,11 @@ def build_minute_bars(
             .drop("minute")
         )
         rebuilt = time_bars(earlier.unionByName(on_time), MINUTE_MS)
+        too_late = batch.where(is_late).distinct()
         # A repeated append is harmless, since bars count a trade once.
         with (
             meanwhile(spark, lambda: counted.append(on_time)),
-            meanwhile(
-                spark, lambda: late.add_missing(batch.where(is_late).distinct(), ["trade_id"])
-            ),
+            meanwhile(spark, lambda: late.add_missing(too_late, ["trade_id"])),
         ):
             bars.replace(rebuilt, ["inst_id", "ts"], touched.withColumnRenamed("minute", "ts"))
 
@@ -126,11 +125,13 @@ def latest_prices(trades: DataFrame) -> DataFrame:
 def maintain_price_board(
     store: Store, trades: DataFrame, every: str | None = None, n_buckets: int = BOARD_BUCKETS
 ) -> StreamingQuery:
-    """Keep the price board current. ``n_buckets`` must stay the same for the life of the board."""
-    board = price_board_table(store, n_buckets)
-    return batches.start_upserts(
-        store, "price_board", latest_prices(trades), board, ["inst_id"], every
-    )
+    """Keep the price board current.
+
+    Each bucket's changes are written by one task, so a large universe needs more of them. Their
+    number must stay the same for the life of the board.
+    """
+    prices, board = latest_prices(trades), price_board_table(store, n_buckets)
+    return batches.start_upserts(store, "price_board", prices, board, ["inst_id"], every)
 
 
 def join_spells(spells: DataFrame, gap_ms: int) -> DataFrame:
@@ -164,7 +165,7 @@ def track_spells(
         earlier = _stored_around(seen, batch, 1).where(F.col("batch_id") < batch_id)
         pieces = (
             batch.distinct()
-            .join(earlier, "trade_id", "left_anti")
+            .join(earlier.select("trade_id").distinct(), "trade_id", "left_anti")
             .groupBy("inst_id", bucket_start("ts", gap_ms))
             .agg(
                 F.min("ts").alias("first_ts"),
