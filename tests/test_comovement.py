@@ -69,6 +69,15 @@ def test_hashing_finds_nearly_all_twins_despite_gaps_and_bad_prints(spark, tmp_p
         assert n_found >= 0.95 * n_true > 100
 
 
+def test_a_relation_is_reported_only_for_the_period_in_which_it_held(spark):
+    chance = np.random.default_rng(4)
+    walk, drift = np.cumsum(chance.normal(0, 0.03, (2, 720)), axis=1)
+    spread = np.concatenate([chance.normal(0, 0.01, 360), drift[:360]])
+    one, other = history("A", np.exp(walk + spread).tolist()), history("B", np.exp(walk).tolist())
+    pairs = cointegrated_pairs(samples.candles(spark, one, other))
+    assert rows_of(pairs.select("period_end", "inst_a", "inst_b")) == [(samples.day(359), "A", "B")]
+
+
 @pytest.mark.parametrize("tile_size", [8, 1024])
 def test_planted_spreads_are_found_and_independent_walks_are_not(spark, tile_size):
     chance, rows = np.random.default_rng(3), []
@@ -85,5 +94,6 @@ def test_planted_spreads_are_found_and_independent_walks_are_not(spark, tile_siz
     pairs = cointegrated_pairs(candles, tile_size=tile_size).collect()
     assert len(pairs) >= 9
     for pair in pairs:
+        assert pair.period_end == samples.day(364)
         assert (pair.inst_a, pair.inst_b) == (f"A{pair.inst_a[1:]}", f"B{pair.inst_a[1:]}")
         assert pair.hedge_ratio == pytest.approx(1.5, abs=0.1) and 1.2 < pair.half_life_days < 3

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from tests.compare import assert_same_rows
 from wickline import schemas
 from wickline.operators import sequences, skew
 from wickline.operators.components import smallest_connected
-from wickline.sources.scratch import materialize
+from wickline.sources.scratch import materialize, shared_folder
 
 SCHEMA = schemas.schema_of(key=schemas.STRING, at=schemas.LONG)
 
@@ -97,3 +98,9 @@ def test_components_of_a_long_shuffled_chain_and_a_cycle(spark):
 def test_intermediate_tables_go_to_the_folder_the_session_names(spark):
     (stored,) = materialize(spark.range(3, numPartitions=1), "test").inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in stored
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))

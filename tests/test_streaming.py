@@ -146,6 +146,12 @@ def test_spells(spark, store, trades_dir, feed_in_parts):
     )
 
 
+def test_an_exported_table_may_be_a_folder_of_files(spark, tiny_dir, tmp_path):
+    load(spark, tiny_dir, "trades").repartition(3).write.parquet(str(tmp_path / "trades.parquet"))
+    board = streams.stream_latest_prices(spark, str(tmp_path))
+    assert_same_rows(board, run_sql(streams.STREAM_LATEST_PRICES_SQL, tiny_dir))
+
+
 def test_a_late_trade_joins_two_spells_across_midnight(spark, store, tmp_path):
     times = [[DAY_MS - HOUR_MS, DAY_MS + HOUR_MS], [DAY_MS]]
     for part, listed in enumerate(times):

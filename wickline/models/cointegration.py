@@ -41,27 +41,37 @@ def cointegrated_pairs(
     min_correlation: float = 0.85,
     tile_size: int = TILE_SIZE,
 ) -> DataFrame:
-    """Pairs with a mean-reverting spread in the table's most recent year or so.
+    """Pairs with a mean-reverting spread, for each period of the history.
 
-    The spread is ``ln(close of inst_a) - hedge_ratio * ln(close of inst_b) - intercept``. It is
-    fitted on ``n_days`` of the ``fit_days`` before the last ``held_out_days``. Among many pairs
-    some look reverting by chance, so a pair is listed only if the same spread rejects a unit root
-    on both the fitted and the held-out days. ``last_z`` is its latest distance from the mean, in
-    standard deviations.
+    Relations come and go, so the history is cut into periods of ``fit_days + held_out_days``, the
+    latest ending on the table's last date. The spread is
+    ``ln(close of inst_a) - hedge_ratio * ln(close of inst_b) - intercept``, fitted on ``n_days``
+    of a period's first ``fit_days``. Among many pairs some look reverting by chance, so a pair is
+    listed only if the same spread rejects a unit root on both the fitted and the held-out days.
+    ``last_z`` is its final distance from the mean, in standard deviations.
 
     Candidates are the pairs whose log prices correlate by ``min_correlation``. They are found by
     hashing, so in a large universe a few may be missed.
     """
-    last_day = candles.agg(F.unix_date(F.max("dt"))).first()[0] or 0
-    held_out_from = last_day - held_out_days + 1
-    recent = candles.where(F.col("dt") >= F.date_from_unix_date(F.lit(held_out_from - fit_days)))
-    closes = _without_spikes(daily_closes(recent).withColumn("value", F.log("close")))
-    paths = histories(closes, "value").where(F.array_size("day") > min_days)
+    length = fit_days + held_out_days
+    days_left = F.pmod(F.datediff(candles.agg(F.max("dt")).scalar(), "dt"), F.lit(length))
+    # Days are counted from the start of their period, so that all periods share matrix columns.
+    closes = (
+        _without_spikes(daily_closes(candles).withColumn("value", F.log("close")))
+        .withColumn("days_left", days_left)
+        .select(
+            "inst_id",
+            F.date_add("dt", "days_left").alias("period_end"),
+            F.date_from_unix_date(length - 1 - F.col("days_left")).alias("dt"),
+            "value",
+        )
+    )
+    paths = histories(closes, "value", by=["period_end"]).where(F.array_size("day") > min_days)
 
     def test_candidates(left: Tile, right: Tile) -> dict[str, np.ndarray]:
         a, b, _, _ = correlated_pairs(left, right, min_days, min_correlation)
         swap = (left.ids[a] > right.ids[b]).astype(bool)
-        is_held_out = left.days[1:] >= held_out_from
+        is_held_out = left.days[1:] >= fit_days
         fit, held_out = (
             _step_sums(left, right, a, b, swap, days) for days in (~is_held_out, is_held_out)
         )
@@ -83,12 +93,11 @@ def cointegrated_pairs(
         last_spread = last_a - found["hedge_ratio"] * last_b - found["intercept"]
         return found | {"last_z": last_spread / found["spread_std"]}
 
-    fields = [
-        "inst_a string, inst_b string, n_days long", *(f"{name} double" for name in _STATISTICS)
-    ]
+    statistics = ", ".join(f"{name} double" for name in _STATISTICS)
+    fields = f"inst_a string, inst_b string, n_days long, {statistics}"
     return (
-        compare_alike(paths, [], min_correlation, test_candidates, ", ".join(fields), tile_size)
-        .groupBy("inst_a", "inst_b")
+        compare_alike(paths, ["period_end"], min_correlation, test_candidates, fields, tile_size)
+        .groupBy("period_end", "inst_a", "inst_b")
         .agg(*(F.max(name).alias(name) for name in ("n_days", *_STATISTICS)))
     )
 
