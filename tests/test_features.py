@@ -13,7 +13,7 @@ from wickline import queries
 from wickline.operators.features import market_macro_features
 from wickline.operators.moments import with_rolling_covariances
 from wickline.operators.quality import quality_report
-from wickline.operators.skew import BROADCAST_ROWS_SETTING, GROUP_ROWS_SETTING
+from wickline.support.skew import BROADCAST_ROWS_SETTING, GROUP_ROWS_SETTING
 
 
 def features_of(spark, closes, column: str, **options) -> list:

@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import assert_matches_sql, plan_of
 from wickline import queries
-from wickline.operators.skew import BROADCAST_ROWS_SETTING, GROUP_ROWS_SETTING
+from wickline.support.skew import BROADCAST_ROWS_SETTING, GROUP_ROWS_SETTING
 
 QUERIES = queries.available()
 STATEMENTS = {

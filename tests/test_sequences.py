@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tests import samples
 from tests.compare import assert_same_rows
 from wickline import schemas
-from wickline.operators import sequences, skew
+from wickline.operators import sequences
 from wickline.operators.components import smallest_connected
-from wickline.sources.scratch import materialize, shared_folder
+from wickline.support import skew
+from wickline.support.scratch import materialize, shared_folder
 
 SCHEMA = schemas.schema_of(key=schemas.STRING, at=schemas.LONG)
 

@@ -9,7 +9,6 @@ import pytest
 from tests import samples
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import AWKWARD_IDS, candle, day, history
-from wickline.operators.skew import GROUP_ROWS_SETTING
 from wickline.plans import layers
 from wickline.plans.ingest import land
 from wickline.plans.store import feed_table
@@ -17,6 +16,7 @@ from wickline.sources import catalog
 from wickline.sources.candle_feed import CANDLE_FEED
 from wickline.sources.layouts import LAYOUTS
 from wickline.sources.tables import Table
+from wickline.support.skew import GROUP_ROWS_SETTING
 
 
 def table_at(path: Path, layout: str = "month") -> Table:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.operators.returns import by_instrument, daily_returns, histories
-from wickline.sources.scratch import cached, materialize
+from wickline.support.scratch import cached, materialize
 
 
 def principal_component(candles: DataFrame, min_returns: int = 60) -> DataFrame:

@@ -19,8 +19,8 @@ from wickline.functions.numeric import clamp
 from wickline.operators.macro import first_and_last_releases, latest_known
 from wickline.operators.returns import daily_returns
 from wickline.operators.selection import of_series
-from wickline.operators.skew import spread
-from wickline.sources.scratch import materialize
+from wickline.support.scratch import materialize
+from wickline.support.skew import spread
 
 INDICATORS = tuple(
     defaults.HEADLINE_SERIES[name] for name in ("volatility_index", "rate", "jobless")

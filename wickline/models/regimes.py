@@ -18,7 +18,7 @@ from wickline import defaults
 from wickline.operators.exposures import MACRO_REGIMES, macro_regime
 from wickline.operators.macro import carried_values
 from wickline.operators.returns import daily_returns, histories
-from wickline.sources.scratch import materialize
+from wickline.support.scratch import materialize
 
 N_BANDS = len(MACRO_REGIMES)
 

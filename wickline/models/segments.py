@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.numeric import is_positive, positive
 from wickline.operators.returns import closes_with_returns
-from wickline.sources.scratch import materialize
+from wickline.support.scratch import materialize
 
 _MEASURES = ("mean_abs_ret", "mean_turnover")
 

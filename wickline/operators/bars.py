@@ -17,7 +17,7 @@ from wickline.functions.dates import bucket_start, utc_date, width_ms
 from wickline.functions.numeric import finite, is_finite
 from wickline.operators.selection import valid_trades
 from wickline.operators.sequences import number_rows
-from wickline.operators.skew import split_hot_groups
+from wickline.support.skew import split_hot_groups
 
 TRADE_ORDER = ("ts", "trade_id")
 

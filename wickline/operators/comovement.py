@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wickline.operators.components import smallest_connected
 from wickline.operators.returns import daily_returns, histories
 from wickline.operators.tiles import TILE_SIZE, Tile, compare_alike, compare_tiles, correlated_pairs
-from wickline.sources.scratch import materialize
+from wickline.support.scratch import materialize
 
 _DAYS_PER_QUARTER = 92
 

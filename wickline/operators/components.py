@@ -7,7 +7,7 @@ grows with the logarithm of a chain's length, and the number of edges never grow
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.sources.scratch import materialize
+from wickline.support.scratch import materialize
 
 
 def smallest_connected(edges: DataFrame) -> DataFrame:

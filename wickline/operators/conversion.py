@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from wickline import defaults, schemas
 from wickline.functions.parsing import matches
 from wickline.operators.returns import daily_closes
-from wickline.sources import files
-from wickline.sources.scratch import materialize, new_folder
+from wickline.support import files
+from wickline.support.scratch import materialize, new_folder
 
 RATES = schemas.schema_of(
     dt=schemas.DATE,

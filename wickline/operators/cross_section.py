@@ -24,7 +24,7 @@ from wickline.operators.returns import (
 )
 from wickline.operators.selection import priced, quoted_in
 from wickline.operators.sequences import number_rows
-from wickline.sources.scratch import materialize
+from wickline.support.scratch import materialize
 
 RETURN_QUANTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
@@ -67,9 +67,8 @@ def momentum_quintiles(candles: DataFrame) -> DataFrame:
     """Mean monthly returns of five groups formed on the previous month's return."""
     pairs = (
         monthly_returns(candles)
-        .select(
-            "month", "inst_id", "log_ret", months_earlier("inst_id", "log_ret", 1).alias("prior")
-        )
+        .withColumn("prior", months_earlier("inst_id", "log_ret", 1))
+        .select("month", "inst_id", "log_ret", "prior")
         .where(F.col("log_ret").isNotNull() & F.col("prior").isNotNull())
     )
     ranked = number_rows(materialize(pairs, "monthly-returns"), ["month"], ["prior", "inst_id"])

@@ -112,9 +112,7 @@ def shock_study(
     around_shocks = (
         daily_changes(observations, series)
         .where(F.col("macro_change") > jump)
-        .select(
-            "dt", F.explode(F.sequence(F.lit(-days_before), F.lit(days_after))).alias("offset_days")
-        )
+        .withColumn("offset_days", F.explode(F.sequence(F.lit(-days_before), F.lit(days_after))))
         .withColumn("dt", F.date_add("dt", "offset_days"))
     )
     so_far = Window.partitionBy("inst_id").orderBy("offset_days")
@@ -142,9 +140,7 @@ def lead_screen(
         monthly_returns(of_instruments(candles, [benchmark]))
         .where(F.col("log_ret").isNotNull())
         .withColumn("lead_months", F.explode(F.sequence(F.lit(0), F.lit(max_lead_months))))
-        .select(
-            F.add_months("month", -F.col("lead_months")).alias("month"), "lead_months", "log_ret"
-        )
+        .withColumn("month", F.add_months("month", -F.col("lead_months")))
     )
     change = F.col("last_value") - months_earlier("series_id", "last_value", 1)
     both_vary = F.least(*(F.max(name) - F.min(name) for name in ("change", "log_ret"))) >= min_span
@@ -197,9 +193,8 @@ def factor_exposures(
         F.col, ("var_market", "var_macro", "between", "with_market", "with_macro")
     )
     product = var_market * var_macro
-    determinant = F.when(
-        product - between * between > _COLLINEAR * product, product - between * between
-    )
+    determinant = product - between * between
+    determinant = F.when(determinant > _COLLINEAR * product, determinant)
     fitted = moments.withColumns(
         {
             "beta_market": (with_market * var_macro - with_macro * between) / determinant,

@@ -9,12 +9,7 @@ from wickline import defaults, schemas
 from wickline.functions.numeric import log_ratio
 from wickline.operators.selection import of_instruments, of_series
 from wickline.operators.sequences import WindowStep, over_trailing_rows
-from wickline.operators.skew import (
-    broadcast_if_small,
-    count_copies,
-    max_broadcast_rows,
-    repeat_rows,
-)
+from wickline.support.skew import broadcast_if_small, count_copies, max_broadcast_rows, repeat_rows
 
 
 def add_previous_close(bars: DataFrame, window: WindowSpec) -> DataFrame:

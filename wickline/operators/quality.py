@@ -13,7 +13,7 @@ from wickline.functions.numeric import is_finite, is_positive
 from wickline.operators.returns import by_instrument, daily_closes, daily_returns
 from wickline.operators.selection import of_series, valued
 from wickline.operators.sequences import over_trailing_rows
-from wickline.operators.skew import count_copies
+from wickline.support.skew import count_copies
 
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
 MAD_TO_SIGMA = 1.4826

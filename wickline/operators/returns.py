@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wickline.functions.dates import month_number, month_of
 from wickline.functions.numeric import log_ratio
 from wickline.operators.selection import priced
-from wickline.operators.skew import spread
+from wickline.support.skew import spread
 
 
 def by_instrument() -> WindowSpec:

@@ -10,7 +10,7 @@ from wickline import schemas
 from wickline.operators.selection import with_keys
 from wickline.operators.sequences import number_rows, over_trailing_rows
 from wickline.sources.responses import newest_row
-from wickline.sources.scratch import materialize
+from wickline.support.scratch import materialize
 
 SIGHTINGS = schemas.schema_of(
     series_id=schemas.STRING,

@@ -13,14 +13,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wickline.operators.skew import (
+from wickline.support.scratch import materialize
+from wickline.support.skew import (
     broadcast_if_small,
     count_copies,
     join_on_keys,
     repeat_rows,
     split_hot_groups,
 )
-from wickline.sources.scratch import materialize
 
 WindowStep = Callable[[DataFrame, WindowSpec], DataFrame]
 

@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.operators.skew import spread
-from wickline.sources.scratch import materialize
+from wickline.support.scratch import materialize
+from wickline.support.skew import spread
 
 TILE_SIZE = 1024
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.plans.store import LIVE_SUFFIX, Store, feed_table
-from wickline.sources import files
 from wickline.sources.candle_feed import CANDLE_FEED
 from wickline.sources.tables import Table
+from wickline.support import files
 
 log = logging.getLogger(__name__)
 

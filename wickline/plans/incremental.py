@@ -9,13 +9,13 @@ from wickline.operators import revisions, trade_flow
 from wickline.operators.features import daily_features
 from wickline.operators.recompute import features_after_change, features_between
 from wickline.plans.ingest import screened
-from wickline.plans.parallel import meanwhile
 from wickline.sources.candle_feed import CANDLE_FEED, of_width
 from wickline.sources.layouts import by_period
 from wickline.sources.observation_feed import OBSERVATION_FEED, entries
 from wickline.sources.responses import newest_row
-from wickline.sources.scratch import materialize, staged
 from wickline.sources.tables import Table
+from wickline.support.parallel import meanwhile
+from wickline.support.scratch import materialize, staged
 
 
 def build_gold(

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from wickline import defaults, schemas
 from wickline.operators.quality import rows_per_day
 from wickline.operators.selection import with_keys
-from wickline.plans.parallel import meanwhile
 from wickline.plans.store import Store
 from wickline.sources import responses
 from wickline.sources.candle_feed import CANDLE_FEED, of_width
 from wickline.sources.observation_feed import OBSERVATION_FEED
 from wickline.sources.responses import Feed
-from wickline.sources.scratch import cached, materialize, staged
 from wickline.sources.tables import Table
+from wickline.support.parallel import meanwhile
+from wickline.support.scratch import cached, materialize, staged
 
 log = logging.getLogger(__name__)
 

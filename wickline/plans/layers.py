@@ -10,11 +10,12 @@ from wickline.functions.dates import DAY_MS, utc_date
 from wickline.operators.bars import time_bars
 from wickline.operators.features import daily_features, market_macro_features
 from wickline.operators.quality import screen_candles
-from wickline.plans.parallel import meanwhile
 from wickline.plans.store import Store
-from wickline.sources import catalog, files
+from wickline.sources import catalog
 from wickline.sources.layouts import Level
 from wickline.sources.tables import Table
+from wickline.support import files
+from wickline.support.parallel import meanwhile
 
 TRADE_FEATURES = schemas.extended(schemas.FEATURES, n_trades=schemas.LONG)
 SCREENED_CANDLES = schemas.extended(schemas.CANDLES, n_copies=schemas.LONG, verdict=schemas.STRING)

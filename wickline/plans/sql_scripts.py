@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from wickline import defaults
 from wickline.plans.store import Store
-from wickline.sources import files
 from wickline.sources.catalog import escape_text, quote_name
+from wickline.support import files
 
 REBUILD_SCRIPTS = tuple(
     Path(__file__).parent / "sql" / f"{name}.sql"

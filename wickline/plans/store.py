@@ -9,13 +9,14 @@ from pyspark.sql.types import StructType
 
 from wickline import defaults, schemas
 from wickline.functions.dates import utc_date
-from wickline.sources import catalog, files
+from wickline.sources import catalog
 from wickline.sources.candle_feed import CANDLE_FEED
 from wickline.sources.layouts import by_period, named_layout
 from wickline.sources.observation_feed import OBSERVATION_FEED
 from wickline.sources.responses import Feed
-from wickline.sources.scratch import new_folder
 from wickline.sources.tables import Table
+from wickline.support import files
+from wickline.support.scratch import new_folder
 
 # A compacted table replaces the one before it once a marker with this suffix stands beside it.
 LIVE_SUFFIX = ".live"

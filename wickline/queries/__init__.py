@@ -1,7 +1,7 @@
 """Ready-made queries over a folder of exported tables.
 
-Every public function here takes ``(spark, data_dir)`` and returns a DataFrame. A constant named
-after a function, such as ``CANDLE_GAPS_SQL``, states the same result in DuckDB SQL; the tests
+A query is a function that takes ``(spark, data_dir)`` and returns a DataFrame. A constant named
+after a query, such as ``CANDLE_GAPS_SQL``, states the same result in DuckDB SQL; the tests
 compare the two.
 """
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wickline.models import cointegration, forecasts, market_factor, nowcast, regimes, segments
 from wickline.models.linear import LinearScore
 from wickline.sources.datasets import load
-from wickline.sources.scratch import materialize, new_folder
+from wickline.support.scratch import materialize, new_folder
 
 HELD_OUT_FROM = date(2025, 1, 1)
 

@@ -9,7 +9,7 @@ from wickline.operators import quality, refetch
 from wickline.plans import layers
 from wickline.queries import shared_sql as sql
 from wickline.sources.datasets import for_both_widths, load
-from wickline.sources.scratch import new_folder
+from wickline.support.scratch import new_folder
 
 
 def partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,11 @@ from wickline import defaults, schemas
 from wickline.functions import dates, numeric, parsing
 from wickline.operators import features, quality, selection
 from wickline.queries import shared_sql as sql
-from wickline.sources import candle_feed, files, observation_feed, responses
+from wickline.sources import candle_feed, observation_feed, responses
 from wickline.sources.candle_feed import CANDLE_FEED
 from wickline.sources.datasets import load, read_parquet
 from wickline.sources.observation_feed import OBSERVATION_FEED
+from wickline.support import files
 
 
 def parse_payload(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,13 @@ from wickline.operators import quality
 from wickline.plans import compaction, ingest, layers
 from wickline.plans.store import feed_table, scratch_store
 from wickline.queries import shared_sql as sql
-from wickline.sources import catalog, files
+from wickline.sources import catalog
 from wickline.sources.candle_feed import CANDLE_FEED
 from wickline.sources.datasets import load
 from wickline.sources.observation_feed import OBSERVATION_FEED
-from wickline.sources.scratch import materialize
 from wickline.sources.tables import Table
+from wickline.support import files
+from wickline.support.scratch import materialize
 
 
 def rebuild_silver_candles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1 +1 @@
-"""Readers and writers: service responses, Parquet tables, the catalog and scratch space."""
+"""Readers and writers: service responses, Parquet tables and the catalog."""

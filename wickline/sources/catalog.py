@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.sources import files
 from wickline.sources.tables import Table
+from wickline.support import files
 
 
 def escape_text(text: str) -> str:

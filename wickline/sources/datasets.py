@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wickline import defaults, schemas
-from wickline.sources import files
+from wickline.support import files
 
 SCHEMAS = {
     "candle_payloads": schemas.CANDLE_PAYLOADS,

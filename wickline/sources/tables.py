@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wickline import schemas
-from wickline.operators.skew import split_hot_groups, spread
-from wickline.sources import files
 from wickline.sources.layouts import Level
-from wickline.sources.scratch import staged
+from wickline.support import files
+from wickline.support.scratch import staged
+from wickline.support.skew import split_hot_groups, spread
 
 # Spark skips names that start with an underscore when it reads a table.
 _PENDING = "_pending"

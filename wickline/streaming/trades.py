@@ -17,11 +17,11 @@ from wickline.functions.dates import DAY_MS, EPOCH, HOUR_MS, MINUTE_MS, bucket_s
 from wickline.operators.bars import TRADE_ORDER, time_bars
 from wickline.operators.selection import valid_trades
 from wickline.operators.trade_flow import LATE_AFTER_MS, arrival_delay
-from wickline.plans.parallel import meanwhile
 from wickline.plans.store import Store
 from wickline.sources.layouts import by_hash, by_period
 from wickline.sources.tables import Table
 from wickline.streaming import batches
+from wickline.support.parallel import meanwhile
 
 MINUTE_BARS = schemas.schema_of(
     inst_id=schemas.STRING,

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.sources import files
+from wickline.support import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

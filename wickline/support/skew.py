@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.sources.scratch import materialize
+from wickline.support.scratch import materialize
 
 GROUP_ROWS_SETTING = "spark.wickline.maxGroupRows"
 BROADCAST_ROWS_SETTING = "spark.wickline.maxBroadcastRows"
