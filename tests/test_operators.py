@@ -89,6 +89,16 @@ def test_a_drawdown_ends_when_the_record_is_matched(spark):
     assert_same_rows(risk.drawdown_episodes(candles), expected)
 
 
+def test_a_volatility_peak_expires_by_the_calendar_despite_gaps(spark):
+    chance = random.Random(4)
+    rows = [candle("A", n, chance.uniform(1, 2)) for n in range(120) if chance.random() < 0.6]
+    found = risk.volatility_horizons(samples.candles(spark, rows), (2, 3, 4), peak_days=7).collect()
+    assert len(found) == len(rows) - 1
+    for row in found:
+        within = [other.vol_3 for other in found if 0 <= (row.dt - other.dt).days < 7]
+        assert row.vol_3_peak == max((value for value in within if value is not None), default=None)
+
+
 def test_conversion_takes_the_shortest_chain_and_survives_cycles(spark):
     closes = {f"C{n + 1}-C{n}": 2.0 for n in range(6)} | {"C0-USDT": 3.0, "C0-C6": 9.0}
     closes |= {"X-C1": 5.0, "X-C5": 7.0, "T-X": 1.0, "T-C2": 4.0, "P-Q": 1.0, "Q-P": 1.0}

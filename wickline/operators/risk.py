@@ -26,14 +26,12 @@ def volatility_horizons(
 
     Each is null until the instrument has that many returns.
     """
-    by_day = Window.partitionBy("inst_id").orderBy("day")
-    days = daily_returns(candles).withColumn("day", F.unix_date("dt"))
-    names = [f"vol_{rows}" for rows in horizons]
+    days, names = daily_returns(candles), [f"vol_{rows}" for rows in horizons]
     for rows, name in zip(horizons, names):
-        variances = with_rolling_covariances(days, by_day, rows, {name: ("log_ret", "log_ret")})
+        pairs = {name: ("log_ret", "log_ret")}
+        variances = with_rolling_covariances(days, by_instrument(), rows, pairs)
         days = variances.withColumn(name, snap_zero(F.sqrt(name)))
-    peak = F.max(names[1]).over(by_day.rangeBetween(1 - peak_days, 0))
-    return days.select("inst_id", "dt", *names, peak.alias(f"{names[1]}_peak"))
+    return _with_peak(days.select("inst_id", "dt", *names), names[1], peak_days)
 
 
 def range_volatility(candles: DataFrame, rows: int = defaults.VOLATILITY_ROWS) -> DataFrame:
@@ -163,5 +161,26 @@ def backtest_value_at_risk(limits: DataFrame, percent: int = 95) -> DataFrame:
     )
 
 
+def _with_peak(rows: DataFrame, column: str, days: int) -> DataFrame:
+    """Add ``<column>_peak``, the largest value in the ``days`` calendar days ending on ``dt``.
+
+    Time is cut into blocks of that length, and each row is lent to the next block too. A window
+    is then the start of its own block and the end of the one before, so two running maxima do
+    the work of scanning it for every row.
+    """
+    day, is_lent = F.unix_date("dt"), F.col("is_lent")
+    block = Window.partitionBy("inst_id", "block")
+    start = F.max(F.when(~is_lent, F.col(column))).over(block.orderBy("offset"))
+    end = F.max(F.when(is_lent, F.col(column))).over(block.orderBy(F.desc("offset"), is_lent))
+    return (
+        rows.withColumn("is_lent", F.explode(F.lit([False, True])))
+        .withColumn("block", F.floor(day / days) + is_lent.cast("int"))
+        .withColumn("offset", F.pmod(day, F.lit(days)))
+        .withColumn(f"{column}_peak", F.greatest(start, end))
+        .where(~is_lent)
+        .drop("is_lent", "block", "offset")
+    )
+
+
 def _square(value: Column) -> Column:
     return value * value
