@@ -1,8 +1,11 @@
 """The command line, end to end on a small store."""
 
+import shutil
+
 import pytest
 
 from wickline.cli import main
+from wickline.streaming.trades import price_board_table
 
 
 def test_a_store_from_import_to_backfill(spark, store, tiny_dir, capsys):
@@ -25,6 +28,7 @@ def test_a_store_from_import_to_backfill(spark, store, tiny_dir, capsys):
     assert named.count() == stored.count() > 0
     run("backfill", "2025-01-01", "2025-01-31")
     assert store.gold_by_month().read(spark).count() > 0
+    assert "roll_vol" in run("update-gold", table("candle_payloads"))
 
 
 def test_a_query_is_written_where_asked(spark, tiny_dir, tmp_path):
@@ -32,6 +36,12 @@ def test_a_query_is_written_where_asked(spark, tiny_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "range")).columns == ["min_dt", "max_dt"]
 
 
+def test_a_stream_catches_up_and_stops(spark, store, tiny_dir, tmp_path):
+    shutil.copy(f"{tiny_dir}/trades.parquet", tmp_path)
+    main(["stream", "price-board", str(tmp_path), "--root", store.root], spark)
+    assert price_board_table(store).read(spark).count() > 0
+
+
 def test_a_stream_needs_one_folder_per_input(spark, store):
     with pytest.raises(SystemExit, match="reads 2 folder"):
         main(["stream", "feed-health", "only-one", "--root", store.root], spark)

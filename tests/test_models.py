@@ -207,7 +207,9 @@ def vintages() -> list[dict]:
     for month in pd.date_range("2018-01-01", "2023-11-01", freq="MS"):
         value = 100 + 2 * indicator[month + pd.Timedelta(days=14)] + chance.normal(0, 0.5)
         rows += [version("SLOW", month, 40, value), version("SLOW", month, 100, value + 0.1)]
-    return rows + rows[:3] + [version("SLOW", days[0], 500, None), version("LONE", days[0], 5, 1.0)]
+    unpublished = version("NEVER", days[0], 0, 1.0) | {"realtime_start": "9999-12-31"}
+    odd = [version("SLOW", days[0], 500, None), version("LONE", days[0], 5, 1.0), unpublished]
+    return rows + rows[:3] + odd
 
 
 def test_nowcasts_beat_the_last_known_figure_and_ignore_later_publications(spark, vintages):
@@ -220,7 +222,7 @@ def test_nowcasts_beat_the_last_known_figure_and_ignore_later_publications(spark
         )
         return found.toPandas().set_index("period").sort_index()
 
-    full = estimate("9999")
+    full = estimate("9999-12-31")
     assert set(full["series_id"]) == {"SLOW"} and np.isnan(full["first_release"].iloc[-1])
     tested = full[full["n_train"] >= 24].dropna()
     error, naive_error = (

@@ -7,6 +7,7 @@ honest back-test against simply repeating ``last_known``.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -50,7 +51,9 @@ def nowcast(
     equals ``last_known``.
     """
     releases = materialize(first_and_last_releases(vintages), "releases")
-    span = releases.agg(F.min("released_on"), F.date_add(F.max("released_on"), 1)).first()
+    # The last possible date stands for "not yet", as it does at the end of a real-time period.
+    published = releases.where(F.col("released_on") < date_literal(date.max))
+    span = published.agg(F.min("released_on"), F.date_add(F.max("released_on"), 1)).first()
     first_day, today = (date_literal(day or EPOCH) for day in span)
 
     targets = _targets(releases, today)
