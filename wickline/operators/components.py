@@ -7,41 +7,53 @@ grows with the logarithm of a chain's length, and the number of edges never grow
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.support.scratch import materialize
+from wickline.support.scratch import Workspace
+from wickline.support.skew import max_group_rows, salted_join
 
 
 def smallest_connected(edges: DataFrame) -> DataFrame:
     """Link each node to the smallest in its component, which itself gets no row.
 
-    Edges come and go as ``(node, root)`` with ``root < node``.
+    Edges come and go as ``(node, root)`` with ``root < node``. The edges of a node that has very
+    many are shared by several tasks.
     """
-    while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)).distinct(), "components")
-    return edges.distinct()
+    with Workspace(edges.sparkSession, "components") as work:
+        while True:
+            n_unsettled, most_edges = _survey(edges)
+            if not n_unsettled:
+                return work.keep(edges.distinct())
+            has_hub = most_edges > max_group_rows(edges.sparkSession)
+            edges = work.save(_small_star(_large_star(edges, has_hub), has_hub).distinct())
 
 
-def _is_star_forest(edges: DataFrame) -> bool:
-    """Whether every node has one root at most, and no root has a root of its own."""
+def _survey(edges: DataFrame) -> tuple[int, int | None]:
+    """How many nodes have several roots or are roots that have one, and the most edges of a node."""
     ends = F.array(
         F.struct(F.col("node").alias("id"), F.col("root").alias("root")),
         F.struct(F.col("root").alias("id"), F.col("root").alias("root")),
     )
-    roots = edges.select(F.inline(ends)).groupBy("id").agg(
-        (F.min("root") != F.max("root")).alias("many")
+    nodes = edges.select(F.inline(ends)).groupBy("id").agg(
+        (F.min("root") != F.max("root")).alias("unsettled"), F.count("*").alias("n_edges")
     )
-    return roots.where("many").isEmpty()
+    return tuple(nodes.agg(F.count_if("unsettled"), F.max("n_edges")).first())
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, has_hub: bool) -> DataFrame:
     """Attach each node's larger neighbours to the smallest in its neighbourhood."""
     smallest = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("smallest"))
-    return edges.join(smallest, "root", "left").select(
+    return _look_up(edges, smallest, "root", has_hub).select(
         "node", F.coalesce("smallest", "root").alias("root")
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, has_hub: bool) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of those."""
     smallest = edges.groupBy("node").agg(F.min("root").alias("smallest"))
     moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(smallest, "node").select(moved.alias("node"), F.col("smallest").alias("root"))
+    return _look_up(edges, smallest, "node", has_hub).select(
+        moved.alias("node"), F.col("smallest").alias("root")
+    )
+
+
+def _look_up(edges: DataFrame, table: DataFrame, end: str, has_hub: bool) -> DataFrame:
+    return salted_join(edges, table, [end], "left") if has_hub else edges.join(table, end, "left")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wickline.support import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,6 +53,35 @@ def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
         files.remove_own(rows.sparkSession, path)
 
 
+class Workspace:
+    """The intermediate tables of one job, which are removed when its ``with`` block ends.
+
+    Within the block, Spark also frees the shuffle files of each finished action, so a job of many
+    steps needs the disk of its largest step and not that of all together.
+    """
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._spark, self._label = spark, label
+        self._folder = new_folder(spark, label)
+
+    def __enter__(self) -> "Workspace":
+        self._cleanup_before = self._spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+        self._spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._spark.conf.set(_SHUFFLE_CLEANUP_SETTING, self._cleanup_before)
+        files.remove_own(self._spark, self._folder)
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` for use within the block, and read them back."""
+        return _write_and_read(rows, files.join(self._folder, uuid.uuid4().hex))
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Write a result that outlives the block, and read it back."""
+        return materialize(rows, self._label)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors within a block. Lost parts are computed again."""

@@ -25,15 +25,19 @@ def max_broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_SETTING, "1000000"))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle of this session starts with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by ``keys``, or evenly without any, into the session's full number of partitions.
 
     Adaptive execution merges partitions by their bytes. This keeps them apart for steps whose
     cost lies in computing or in the rows they generate.
     """
-    settings = rows.sparkSession.conf
-    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return rows.repartition(int(initial or settings.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def broadcast_if_small(rows: DataFrame, count: int | None = None) -> DataFrame:
@@ -49,6 +53,39 @@ def join_on_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: st
     return rows.join(other.withColumnsRenamed(twins), same, how).drop(*twins.values())
 
 
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    sizes: DataFrame | None = None,
+    limit: int | None = None,
+) -> DataFrame:
+    """An inner or left join in which the rows of an oversized key are shared by many tasks.
+
+    A key with more than ``limit`` of the ``rows`` gets one salt for each ``limit`` of them, and
+    its rows in ``table`` are repeated for every salt. ``sizes`` holds a ``count`` for the keys, or
+    for the leading ones; without it they are counted here.
+    """
+    limit = limit or max_group_rows(rows.sparkSession)
+    sizes = rows.groupBy(*keys).count() if sizes is None else sizes
+    counted = [key for key in keys if key in sizes.columns]
+    hot = sizes.where(F.col("count") > limit)
+    if hot.isEmpty():
+        return rows.join(table, list(keys), how)
+    hot = hot.select(*counted, F.ceil(F.col("count") / limit).alias("_salts"))
+    hot = broadcast_if_small(materialize(hot, "hot-keys"))
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = rows.join(hot, counted, "left").withColumn(
+        "_salt", F.pmod(F.xxhash64(*rows.columns), salts)
+    )
+    repeated = table.join(hot, counted, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0).cast("long"), salts - 1))
+    )
+    joined = salted.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how)
+    return joined.drop("_salt")
+
+
 class HotSplit(NamedTuple):
     """The rows of ordinary keys, those of oversized keys, and the tasks that the latter need."""
 
