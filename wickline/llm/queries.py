@@ -4,15 +4,28 @@ They read ``documents``, ``labels``, ``benchmark`` and ``embeddings``. Texts and
 reported as digests, which is enough to compare two runs; the operators give the data themselves.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.llm import decontamination, jaccard, packing, repeats, token_store, tokens
+from wickline.llm import (
+    decontamination,
+    jaccard,
+    licences,
+    neighbours,
+    packing,
+    quality,
+    repeats,
+    token_store,
+    tokens,
+    toxicity,
+    transducer,
+)
 from wickline.support import files
 from wickline.support.scratch import new_folder
 
 BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
 WORD_LEVEL_TOKENIZER = "word_bpe_49k.json"
+DECISION_THRESHOLD = 0.3
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,12 +33,30 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(files.join(data_dir, f"{name}.parquet"))
 
 
+def read_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    """One column of the exported labels, as ``doc_id`` and ``label``."""
+    return read_table(spark, data_dir, "labels").select("doc_id", F.col(column).alias("label"))
+
+
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies: 4-word shingles, and a Jaccard similarity of 0.85."""
     docs = read_table(spark, data_dir, "documents")
     return jaccard.jaccard_components(docs, width=4, threshold=0.85)
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, by a model that never saw the labels of a fifth of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, of=5)
+    model = quality.fit_quality(docs, read_labels(spark, data_dir, "quality").where(~held_out))
+    return _decisions(quality.score_quality(docs, model), held_out)
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors by cosine, for each vector whose id is divisible by 50."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when all strings of 200 bytes that occur twice are removed."""
     cut = repeats.remove_repeats(read_table(spark, data_dir, "documents"), length=200)
@@ -38,6 +69,26 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's size in bytes and in tokens, and whether it exceeds 512 tokens."""
+    docs = read_table(spark, data_dir, "documents")
+    counts = transducer.count_tokens(docs, tokens.tokenizer_path(BYTE_LEVEL_TOKENIZER))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, comma-joined, and the closest match among them."""
+    scanned = licences.scan_licences(read_table(spark, data_dir, "documents"))
+    best = F.array_max(F.transform("matches", lambda m: F.struct(m["dice"], m["licence"])))
+    return scanned.select(
+        "doc_id",
+        F.size("matches").cast("long").alias("n_matches"),
+        F.array_join(F.array_sort(F.array_distinct("matches.licence")), ",").alias("licences"),
+        best["licence"].alias("best_licence"),
+        best["dice"].alias("best_dice"),
+    )
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies once all are packed into sequences of 2048 tokens."""
     docs = read_table(spark, data_dir, "documents")
@@ -60,9 +111,25 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score, by a model that never saw the labels of a quarter of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=4)
+    model = toxicity.fit_toxicity(docs, read_labels(spark, data_dir, "toxic").where(~held_out))
+    return _decisions(toxicity.score_toxicity(docs, model), held_out)
+
+
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token ids, written to a new store in the shared folder and read back."""
     store = new_folder(spark, "tokens")
     docs = read_table(spark, data_dir, "documents")
     token_store.write_tokens(docs, store, tokens.tokenizer_path(WORD_LEVEL_TOKENIZER), end_id=2)
     return token_store.read_tokens(spark, store).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % of == fold
+
+
+def _decisions(scores: DataFrame, held_out: Column) -> DataFrame:
+    predicted = (F.col("score") >= DECISION_THRESHOLD).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
