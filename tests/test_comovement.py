@@ -97,3 +97,15 @@ def test_planted_spreads_are_found_and_independent_walks_are_not(spark, tile_siz
         assert pair.period_end == samples.day(364)
         assert (pair.inst_a, pair.inst_b) == (f"A{pair.inst_a[1:]}", f"B{pair.inst_a[1:]}")
         assert pair.hedge_ratio == pytest.approx(1.5, abs=0.1) and 1.2 < pair.half_life_days < 3
+
+
+def test_inverse_and_partly_overlapping_pairs_are_found(spark):
+    chance = np.random.default_rng(5)
+    one, other = np.cumsum(chance.normal(0, 0.03, (2, 360)), axis=1)
+    noise = chance.normal(0, 0.01, (2, 360))
+    rows = history("A", np.exp(noise[0] - one).tolist()) + history("B", np.exp(one).tolist())
+    rows += history("C", np.exp(noise[1] + other)[150:].tolist(), first=150)
+    rows += history("D", np.exp(other).tolist())
+    pairs = cointegrated_pairs(samples.candles(spark, rows)).collect()
+    found = sorted((pair.inst_a, pair.inst_b, round(pair.hedge_ratio)) for pair in pairs)
+    assert found == [("A", "B", -1), ("C", "D", 1)]

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.operators.returns import by_instrument, daily_closes, histories
-from wickline.operators.tiles import TILE_SIZE, Tile, compare_alike, correlated_pairs
+from wickline.operators.tiles import Tile, compare_all, correlated_pairs
+from wickline.support.scratch import materialize
 
 # Critical values of the unit-root t statistic: at about 0.1% for a spread fitted on the same days,
 # since many pairs are tried, and at 5% for one whose mean and weights were fixed beforehand.
@@ -29,6 +30,9 @@ _STATISTICS = (
 _ONE, _LEVEL_A, _LEVEL_B, _CHANGE_A, _CHANGE_B = range(5)
 _SIDES_SWAPPED = [_ONE, _LEVEL_B, _LEVEL_A, _CHANGE_B, _CHANGE_A]
 
+# A pair carries fifty sums, so these tiles are smaller than those for correlations.
+_TILE_SIZE = 256
+
 # A spread this narrow is the rounding noise of prices that are in exact proportion.
 _MIN_SPREAD = 1e-6
 
@@ -38,8 +42,7 @@ def cointegrated_pairs(
     fit_days: int = 270,
     held_out_days: int = 90,
     min_days: int = 100,
-    min_correlation: float = 0.85,
-    tile_size: int = TILE_SIZE,
+    tile_size: int = _TILE_SIZE,
 ) -> DataFrame:
     """Pairs with a mean-reverting spread, for each period of the history.
 
@@ -50,8 +53,8 @@ def cointegrated_pairs(
     listed only if the same spread rejects a unit root on both the fitted and the held-out days.
     ``last_z`` is its final distance from the mean, in standard deviations.
 
-    Candidates are the pairs whose log prices correlate by ``min_correlation``. They are found by
-    hashing, so in a large universe a few may be missed.
+    Every pair that shares ``min_days`` is tested, whether its prices move alike or inversely. No
+    index can rule pairs out, so the work grows with the square of the universe.
     """
     length = fit_days + held_out_days
     days_left = F.pmod(F.datediff(candles.agg(F.max("dt")).scalar(), "dt"), F.lit(length))
@@ -68,8 +71,8 @@ def cointegrated_pairs(
     )
     paths = histories(closes, "value", by=["period_end"]).where(F.array_size("day") > min_days)
 
-    def test_candidates(left: Tile, right: Tile) -> dict[str, np.ndarray]:
-        a, b, _, _ = correlated_pairs(left, right, min_days, min_correlation)
+    def test_pairs(left: Tile, right: Tile) -> dict[str, np.ndarray]:
+        a, b, _, _ = correlated_pairs(left, right, min_days, -np.inf)
         swap = (left.ids[a] > right.ids[b]).astype(bool)
         is_held_out = left.days[1:] >= fit_days
         fit, held_out = (
@@ -95,11 +98,8 @@ def cointegrated_pairs(
 
     statistics = ", ".join(f"{name} double" for name in _STATISTICS)
     fields = f"inst_a string, inst_b string, n_days long, {statistics}"
-    return (
-        compare_alike(paths, ["period_end"], min_correlation, test_candidates, fields, tile_size)
-        .groupBy("period_end", "inst_a", "inst_b")
-        .agg(*(F.max(name).alias(name) for name in ("n_days", *_STATISTICS)))
-    )
+    paths = materialize(paths, "price-paths")
+    return compare_all(paths, ["period_end"], test_pairs, fields, min_days, tile_size)
 
 
 def _without_spikes(closes: DataFrame) -> DataFrame:

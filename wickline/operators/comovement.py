@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from wickline.operators.components import smallest_connected
 from wickline.operators.returns import daily_returns, histories
-from wickline.operators.tiles import TILE_SIZE, Tile, compare_alike, compare_tiles, correlated_pairs
+from wickline.operators.tiles import TILE_SIZE, Tile, compare_alike, compare_all, correlated_pairs
 from wickline.support.scratch import materialize
+from wickline.support.skew import salted_join
 
 _DAYS_PER_QUARTER = 92
 
@@ -20,13 +21,12 @@ def correlation_clusters(
     """Clusters of instruments joined by chains of highly correlated returns.
 
     Each pair is correlated over its own common dates, which no index can rule out exactly, so
-    every pair of tiles is multiplied. A task reduces its links to one row per instrument, which
-    keeps the output small even if most instruments are linked to each other.
+    every pair of tiles that overlap in time is multiplied. A task reduces its links to one row per
+    instrument, which keeps the output small even if most instruments are linked to each other.
     """
     returns = daily_returns(candles).withColumnRenamed("log_ret", "value")
     instruments = materialize(histories(returns, "value"), "histories")
     long_enough = instruments.where(F.array_size("day") >= min_days)
-    n_tiles = max(math.ceil(long_enough.count() / tile_size), 1)
 
     def local_clusters(left: Tile, right: Tile) -> dict[str, np.ndarray]:
         a, b, _, _ = correlated_pairs(left, right, min_days, min_correlation)
@@ -37,9 +37,7 @@ def correlation_clusters(
         return {"node": ids[linked], "root": ids[roots[linked]], "n_links": n_links[linked]}
 
     fields = "node string, root string, n_links long"
-    found = compare_tiles(
-        long_enough.withColumn("n_tiles", F.lit(n_tiles)), [], local_clusters, fields
-    )
+    found = compare_all(long_enough, [], local_clusters, fields, min_days, tile_size)
     found = materialize(found, "links")
     roots = smallest_connected(found.where(F.col("root") != F.col("node")).select("node", "root"))
     members = (
@@ -50,11 +48,10 @@ def correlation_clusters(
         .agg(F.max("root").alias("root"), F.coalesce(F.sum("n_links"), F.lit(0)).alias("n_links"))
         .withColumn("cluster_id", F.coalesce("root", "inst_id"))
     )
-    sizes = roots.groupBy(F.col("root").alias("cluster_id")).agg(
-        (F.count("*") + 1).alias("cluster_size")
-    )
+    counts = roots.groupBy(F.col("root").alias("cluster_id")).count()
+    sizes = counts.select("cluster_id", (F.col("count") + 1).alias("cluster_size"))
     return (
-        members.join(sizes, "cluster_id", "left")
+        salted_join(members, sizes, ["cluster_id"], "left", sizes=counts)
         .fillna({"cluster_size": 1})
         .select("inst_id", "cluster_id", "cluster_size", "n_links")
     )
@@ -68,7 +65,7 @@ def twin_instruments(
 ) -> DataFrame:
     """Pairs with nearly identical returns in a calendar quarter.
 
-    Every pair returned is checked exactly. In a large universe a few may be missed.
+    Every pair returned is checked exactly. About one in 200 may be missed.
     """
     quarter = F.trunc("dt", "quarter")
     # Counting days from the start of their quarter lets all quarters share 92 matrix columns.
@@ -92,7 +89,7 @@ def twin_instruments(
     similarity = min_correlation * math.sqrt(min(min_days / _DAYS_PER_QUARTER, 1.0))
     fields = "one string, other string, n_days long, correlation double"
     return (
-        compare_alike(quarters, ["quarter"], similarity, twins, fields, tile_size)
+        compare_alike(quarters, ["quarter"], similarity, twins, fields, min_days, tile_size)
         .groupBy(
             "quarter",
             F.least("one", "other").alias("inst_a"),

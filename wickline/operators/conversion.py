@@ -8,6 +8,7 @@ from wickline.functions.parsing import matches
 from wickline.operators.returns import daily_closes
 from wickline.support import files
 from wickline.support.scratch import materialize, new_folder
+from wickline.support.skew import salted_join
 
 RATES = schemas.schema_of(
     dt=schemas.DATE,
@@ -36,6 +37,7 @@ def conversion_rates(candles: DataFrame, target: str = defaults.SETTLEMENT_CURRE
     direct = materialize(direct.toDF(*RATES.names), "direct-rates")
     unreached = markets.where(F.col("quote") != target).join(direct, keys, "left_anti")
     unreached = materialize(unreached, "indirect-markets")
+    per_quote = unreached.groupBy("dt", "quote").count()
 
     folder, levels = new_folder(spark, "conversion-levels"), []
     frontier, reached = direct, direct.limit(0)
@@ -43,7 +45,7 @@ def conversion_rates(candles: DataFrame, target: str = defaults.SETTLEMENT_CURRE
         quotes = frontier.select("dt", F.col("currency").alias("quote"), "rate")
         best = F.min(F.struct("inst_id", (F.col("close") * F.col("rate")).alias("rate")))
         level = (
-            unreached.join(quotes, ["dt", "quote"])
+            salted_join(unreached, quotes, ["dt", "quote"], sizes=per_quote)
             .groupBy(*keys)
             .agg(F.lit(len(levels) + 2), best["inst_id"], best["rate"])
             .toDF(*RATES.names)

@@ -1,32 +1,35 @@
 """Comparing histories without ever making a row per pair.
 
-Instruments that need comparing are hashed into tiles of a bounded size. A task gets two tiles,
-correlates them with a few matrix products and emits only what it finds. A large universe is first
-narrowed down by random-hyperplane hashing (Charikar, 2002), which puts alike histories in one
-bucket; a crowded bucket is tiled in turn, so nothing is capped.
+Instruments that need comparing are hashed into blocks of a few tiles of a bounded size. A task gets
+two blocks, correlates their tiles with a few matrix products and emits only what it finds. Searches
+that may miss a few pairs first narrow them down by random-hyperplane hashing (Charikar, 2002), which
+puts alike histories in one bucket; a crowded bucket is cut into blocks in turn, so nothing is capped.
 
 Histories are rows of ``inst_id`` and the arrays ``day`` and ``value``.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import combinations_with_replacement, product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.support.scratch import materialize
-from wickline.support.skew import spread
+from wickline.support.skew import broadcast_if_small, spread
 
 TILE_SIZE = 1024
+TILES_PER_BLOCK = 4
 
 # Below this share of the squared values, a variance is what rounding left of a constant.
 _CONSTANT = 1e-12
 # Hashing looks at values as they are and with those beyond this many median deviations cut back.
 _CLIP_DEVIATIONS = 8.0
-_MISS_RATE = 0.02
+_MISS_RATE = 0.005
 _SEED = 7
 
 
@@ -38,7 +41,7 @@ class Tile(NamedTuple):
     values: np.ndarray
     present: np.ndarray
 
-    def take(self, rows: np.ndarray) -> "Tile":
+    def take(self, rows: slice) -> "Tile":
         """Some of the instruments, over the same days."""
         return Tile(self.ids[rows], self.days, self.values[rows], self.present[rows])
 
@@ -46,45 +49,60 @@ class Tile(NamedTuple):
 Compare = Callable[[Tile, Tile], dict[str, np.ndarray]]
 
 
-def compare_tiles(
-    histories: DataFrame, groups: Sequence[str], compare: Compare, fields: str
+def compare_all(
+    histories: DataFrame,
+    groups: Sequence[str],
+    compare: Compare,
+    fields: str,
+    min_days: int,
+    tile_size: int = TILE_SIZE,
 ) -> DataFrame:
     """Call ``compare`` once for each pair of tiles in a group, a tile with itself included.
 
-    ``histories`` has the column ``n_tiles``. The result has the ``groups`` and the ``fields``.
+    Tiles hold histories that start at about the same time, and two whose spans share fewer than
+    ``min_days`` are skipped. The result has the ``groups`` and the ``fields``. ``histories`` is
+    evaluated twice.
     """
-    n_tiles = F.col("n_tiles")
+    groups_or_all = [*groups, "everything"]
+    histories = histories.withColumn("everything", F.lit(True))
+    crowded = (
+        histories.groupBy(*groups_or_all)
+        .agg(F.ceil(F.count("*") / (tile_size * TILES_PER_BLOCK)).alias("n_blocks"))
+        .where(F.col("n_blocks") > 1)
+    )
+    crowded = broadcast_if_small(materialize(crowded, "crowded-groups"))
+    sized = histories.join(crowded, groups_or_all, "left").fillna({"n_blocks": 1})
     routed = (
-        histories.withColumn("tile", F.pmod(F.xxhash64("inst_id"), n_tiles))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
+        sized.withColumn("block", F.pmod(F.xxhash64("inst_id"), F.col("n_blocks")))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .select(
             *groups,
-            F.least("tile", "partner").alias("low"),
-            F.greatest("tile", "partner").alias("high"),
-            "tile",
+            F.least("block", "partner").alias("low"),
+            F.greatest("block", "partner").alias("high"),
+            "block",
+            F.array_min("day").alias("first"),
+            F.array_max("day").alias("last"),
             "inst_id",
             "day",
             "value",
         )
     )
 
-    def compare_pair(rows: pa.Table) -> pa.Table:
-        both = _to_tile(rows)
-        left = right = both
-        if rows["low"][0] != rows["high"][0]:
-            is_low = rows["tile"].to_numpy() == rows["low"][0].as_py()
-            left, right = both.take(is_low), both.take(~is_low)
-        found = compare(left, right)
-        count = len(next(iter(found.values())))
-        columns = {name: pa.repeat(rows[name][0], count) for name in groups}
-        for name, values in found.items():
-            columns[name] = pa.array(values, pa.string() if values.dtype == object else None)
-        return pa.table(columns)
+    def compare_blocks(rows: pa.Table) -> pa.Table:
+        results = []
+        for left, right in _pairs_of_tiles(rows, tile_size, min_days):
+            found = compare(left, right)
+            count = len(next(iter(found.values())))
+            columns = {name: pa.repeat(rows[name][0], count) for name in groups}
+            for name, values in found.items():
+                columns[name] = pa.array(values, pa.string() if values.dtype == object else None)
+            results.append(pa.table(columns))
+        return pa.concat_tables(results) if results else pa.table({})
 
     keys = [*groups, "low", "high"]
     schema = [f"{name} {routed.schema[name].dataType.simpleString()}" for name in groups]
-    pairs_of_tiles = spread(routed, *keys).groupBy(*keys)
-    return pairs_of_tiles.applyInArrow(compare_pair, ", ".join([*schema, fields]))
+    pairs_of_blocks = spread(routed, *keys).groupBy(*keys)
+    return pairs_of_blocks.applyInArrow(compare_blocks, ", ".join([*schema, fields]))
 
 
 def compare_alike(
@@ -93,19 +111,16 @@ def compare_alike(
     similarity: float,
     compare: Compare,
     fields: str,
+    min_days: int,
     tile_size: int = TILE_SIZE,
 ) -> DataFrame:
-    """Like ``compare_tiles``, for pairs whose centred histories have about this cosine or more.
+    """Like ``compare_all``, for pairs whose centred histories have about this cosine or more.
 
-    Such a pair meets with a probability of 98%, and may meet more than once. While no group
-    exceeds one tile, hashing would save nothing and all pairs meet.
+    At any size such a pair meets with a probability of 99.5%, and may meet more than once.
     """
     histories = materialize(histories, "histories")
     largest = histories.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
-    if largest <= tile_size:
-        return compare_tiles(histories.withColumn("n_tiles", F.lit(1)), groups, compare, fields)
-
-    n_bits = math.ceil(math.log2(largest / tile_size)) + 1
+    n_bits = math.ceil(largest / tile_size).bit_length() + 1
     collision = (1 - math.acos(similarity) / math.pi) ** n_bits
     n_tables = math.ceil(math.log(_MISS_RATE) / math.log(1 - collision))
 
@@ -115,15 +130,8 @@ def compare_alike(
 
     hashed = materialize(histories.withColumn("buckets", buckets_of("day", "value")), "hashed")
     members = hashed.withColumn("bucket", F.explode(F.array_distinct("buckets"))).drop("buckets")
-    keys = [*groups, "bucket"]
-    crowded = (
-        members.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / tile_size).alias("n_tiles"))
-        .where(F.col("n_tiles") > 1)
-    )
-    crowded = materialize(crowded, "crowded-buckets")
-    sized = members.join(crowded, keys, "left").fillna({"n_tiles": 1})
-    return compare_tiles(sized, keys, compare, fields).drop("bucket")
+    found = compare_all(members, [*groups, "bucket"], compare, fields, min_days, tile_size)
+    return found.drop("bucket")
 
 
 def correlated_pairs(
@@ -150,6 +158,25 @@ def correlated_pairs(
     return a, b, n_days[a, b].astype(np.int64), np.minimum(correlations[a, b], 1.0)
 
 
+def _pairs_of_tiles(rows: pa.Table, tile_size: int, min_days: int) -> Iterator[tuple[Tile, Tile]]:
+    """The pairs of tiles between two blocks, or within one, that can share ``min_days``."""
+    rows, blocks = rows.sort_by([("first", "ascending"), ("last", "ascending")]), []
+    for number in {rows["low"][0].as_py(), rows["high"][0].as_py()}:
+        block = rows.filter(pc.equal(rows["block"], number))
+        blocks.append([block.slice(at, tile_size) for at in range(0, len(block), tile_size)])
+    pairs = product(*blocks) if len(blocks) == 2 else combinations_with_replacement(blocks[0], 2)
+    for left, right in pairs:
+        first = max(tile["first"][0].as_py() for tile in (left, right))
+        last = min(pc.max(tile["last"]).as_py() for tile in (left, right))
+        if last - first + 1 < min_days:
+            continue
+        if left is right:
+            yield (_to_tile(left),) * 2
+        else:
+            both = _to_tile(pa.concat_tables([left, right]))
+            yield both.take(slice(len(left))), both.take(slice(len(left), None))
+
+
 def _to_matrix(days: pa.Array, values: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The days that occur, and a matrix of values and one of presence with a column for each."""
     calendar, column = np.unique(days.flatten().to_numpy(), return_inverse=True)
