@@ -190,6 +190,31 @@ def test_planted_regimes_are_recovered(spark):
     assert np.mean(hits) > 0.92
 
 
+def test_the_live_regime_signal_ignores_later_days(spark):
+    returns = np.random.default_rng(6).normal(0, 0.01, 200) * np.repeat([1, 5], 100)
+    model = regimes.RegimeModel(np.array([1.0, 3.0]), np.full((regimes.N_BANDS, 2), 0.05))
+    signals = []
+    for length in (100, 200):
+        candles = samples.candles(spark, from_returns("A", returns[:length]))
+        histories = regimes.regime_histories(candles, samples.observations(spark, []))
+        found = regimes.state_probabilities(histories, model).where(F.col("dt") <= day(100))
+        signals.append(found.select("dt", "p_turbulent_so_far"))
+    assert_same_rows(*signals)
+    with pytest.raises(regimes.NotConverged):
+        regimes.fit_regimes(histories, max_passes=2)
+
+
+def test_a_few_dozen_examples_are_fitted_too(spark):
+    returns = np.random.default_rng(7).normal(0, 0.02, 70) * np.repeat([1, 4], 35)
+    examples = forecasts.examples(
+        samples.candles(spark, from_returns("A", returns)), samples.observations(spark, [])
+    )
+    for train in (forecasts.train_volatility, forecasts.train_large_moves):
+        model = train(examples, day(99))
+        scores = dict(examples.select("dt", model.column()).collect())
+        assert model.weights["size_5"] != 0 and scores[day(50)] > scores[day(20)]
+
+
 @pytest.fixture
 def vintages() -> list[dict]:
     """A daily indicator, and a revised monthly figure that follows its mid-month value."""

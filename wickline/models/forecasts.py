@@ -30,7 +30,8 @@ _SIZE_ROWS = (5, 20, 60)
 _JUMP = 0.5
 _FLOOR = 1e-6
 _USUAL_INDEX_LEVEL = 20.0
-_MIN_EXAMPLES = 100
+# The penalty on the weights counts as much as this many examples, and so fades as they grow.
+_PRIOR_EXAMPLES = 5
 
 
 def examples(
@@ -89,12 +90,15 @@ def train_volatility(examples: DataFrame, before: date) -> LinearScore:
     usual = F.col("size_all")
     outcome = clamp(F.log(F.col("actual") + _FLOOR), usual - math.log(4), usual + math.log(8))
     known = examples.where(F.col("actual_dt") < before)
-    # Outcomes overlap, so it takes a horizon's worth of examples to learn as much as from one.
-    if known.count() < _MIN_EXAMPLES * HORIZON_RETURNS:
+    if not (n_examples := known.count()):
         # For normal returns, volatility is the mean absolute return times the root of pi / 2.
         return LinearScore(0.5 * math.log(math.pi / 2), {"size_20": 1.0})
-    training = known.select(outcome.alias("label"), feature_vector(FEATURES))
-    return LinearScore.of(LinearRegression(solver="normal", regParam=1e-4).fit(training), FEATURES)
+    # The change from the recent size is fitted, so the penalty draws the model towards that size.
+    training = known.select((outcome - F.col("size_20")).alias("label"), feature_vector(FEATURES))
+    # Outcomes overlap, so it takes a horizon's worth of examples to learn as much as from one.
+    penalty = _PRIOR_EXAMPLES * HORIZON_RETURNS / n_examples
+    change = LinearScore.of(LinearRegression(solver="normal", regParam=penalty).fit(training), FEATURES)
+    return LinearScore(change.intercept, {**change.weights, "size_20": change.weights["size_20"] + 1})
 
 
 def forecast_volatility(examples: DataFrame, model: LinearScore) -> DataFrame:
@@ -106,10 +110,11 @@ def train_large_moves(examples: DataFrame, before: date) -> LinearScore:
     """Fit the log odds of a large next return on the examples known ``before`` a day."""
     known = examples.where(F.col("label_dt") < before)
     n_examples, n_large = known.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if n_examples < _MIN_EXAMPLES or n_large in (0, n_examples):
+    if n_large in (0, n_examples):
         return LinearScore(math.log((n_large + 1) / (n_examples - n_large + 1)), {"size_20": 0.0})
     training = known.select("label", feature_vector(FEATURES))
-    return LinearScore.of(LogisticRegression(regParam=1e-3, tol=1e-4).fit(training), FEATURES)
+    regression = LogisticRegression(regParam=_PRIOR_EXAMPLES / n_examples, tol=1e-4)
+    return LinearScore.of(regression.fit(training), FEATURES)
 
 
 def score_large_moves(examples: DataFrame, model: LinearScore) -> DataFrame:

@@ -1,9 +1,9 @@
 """Estimates of monthly and quarterly figures on the eve of their release.
 
 Each series gets its own ridge regression of the change since its last known figure on how faster
-indicators and the market moved between the same points of the two periods. Every estimate is
-fitted afresh on earlier releases and uses nothing published later, so the output is also an
-honest back-test against simply repeating ``last_known``.
+indicators, the breadth of all daily and weekly series, and the market moved between the same points
+of the two periods. Every estimate is fitted afresh on earlier releases and uses nothing published
+later, so the output is also an honest back-test against simply repeating ``last_known``.
 """
 
 from collections.abc import Sequence
@@ -29,9 +29,11 @@ INDICATORS = tuple(
 
 # Where in a period the indicators are read, as shares of its length.
 _READING_POINTS = (0.0, 0.5, 1.0)
-_MIN_RELEASES = 12
-_PENALTIES = np.array([1.0, 3.0, 10.0, 30.0, 100.0, 1000.0])
-_MARKET = "market"
+# How much a drift, and the indicators together, may explain, in units of the noise's variance.
+_DRIFT_SHARES = np.array([0.0, 0.0, 0.1, 1.0, 10.0])[:, None]
+_MOVE_SHARES = np.array([0.0, 0.0, 0.1, 0.3, 1.0, 3.0, 10.0, 30.0])
+_MARKET, _BREADTH = "market", "breadth"
+_FAST_DAYS = 10
 # A larger daily log return is taken for a bad print and cut back.
 _LARGEST_MOVE = 0.5
 
@@ -47,8 +49,8 @@ def nowcast(
     """One estimate per release of each monthly and quarterly series, and one for its next period.
 
     ``as_of`` is the day of release, or for the next period the day after the newest publication;
-    the estimate knows what was published before it. Until ``n_train`` reaches twelve releases it
-    equals ``last_known``.
+    the estimate knows what was published before it. The fewer the ``n_train`` earlier releases, the
+    closer it stays to ``last_known``.
     """
     releases = materialize(first_and_last_releases(vintages), "releases")
     # The last possible date stands for "not yet", as it does at the end of a real-time period.
@@ -67,15 +69,15 @@ def nowcast(
     is_unreleased = F.col("base_period") < F.col("period")
     cases = materialize(targets.join(bases, ["series_id", "as_of"]).where(is_unreleased), "cases")
 
-    market = _market_vintages(candles)
-    fast = of_series(vintages, indicators).unionByName(market, allowMissingColumns=True)
+    pooled = _market_vintages(candles).union(_breadth_vintages(published))
+    fast = of_series(vintages, indicators).unionByName(pooled, allowMissingColumns=True)
     levels = (
         F.max(F.when(F.col("series_id") == series, F.col("macro_value")))
-        for series in (*indicators, _MARKET)
+        for series in (*indicators, _MARKET, _BREADTH)
     )
     readings = latest_known(fast, first_day, today).groupBy("dt").agg(F.array(*levels))
     described = _with_moves(cases, materialize(readings.toDF("day", "levels"), "readings"))
-    n_moves = len(_READING_POINTS) * (len(indicators) + 1)
+    n_moves = len(_READING_POINTS) * (len(indicators) + 2)
 
     def backtest(of_one_series: pd.DataFrame) -> pd.DataFrame:
         return _backtest(of_one_series, n_moves)
@@ -110,10 +112,25 @@ def _targets(releases: DataFrame, today: Column) -> DataFrame:
 def _market_vintages(candles: DataFrame) -> DataFrame:
     """The running total of all instruments' mean return, as a series published daily."""
     mean_move = F.avg(clamp("log_ret", -_LARGEST_MOVE, _LARGEST_MOVE))
-    days = daily_returns(candles).groupBy("dt").agg(mean_move.alias("move"))
+    return _running_total(daily_returns(candles).groupBy("dt").agg(mean_move.alias("move")), _MARKET)
+
+
+def _breadth_vintages(releases: DataFrame) -> DataFrame:
+    """The running total of rises minus falls, as a share of each day's releases of fast series."""
+    as_published = Window.partitionBy("series_id").orderBy("released_on", "dt")
+    steps = releases.select(
+        F.col("released_on").alias("day"),
+        F.datediff("dt", F.lag("dt").over(as_published)).alias("apart"),
+        F.signum(F.col("first_value") - F.lag("first_value").over(as_published)).alias("direction"),
+    ).where(F.col("apart").between(1, _FAST_DAYS))
+    days = steps.groupBy(F.col("day").alias("dt")).agg(F.avg("direction").alias("move"))
+    return _running_total(days, _BREADTH)
+
+
+def _running_total(days: DataFrame, name: str) -> DataFrame:
     # One row per date is left, so the running sum is bounded by the calendar.
     return days.select(
-        F.lit(_MARKET).alias("series_id"),
+        F.lit(name).alias("series_id"),
         "dt",
         F.sum("move").over(Window.orderBy("dt")).alias("value"),
         F.col("dt").cast("string").alias("realtime_start"),
@@ -147,22 +164,34 @@ def _backtest(cases: pd.DataFrame, n_moves: int) -> pd.DataFrame:
     for case in range(len(cases)):
         earlier = (as_of < as_of[case]) & np.isfinite(changes)
         n_train[case] = earlier.sum()
-        if n_train[case] >= _MIN_RELEASES:
+        if n_train[case]:
             estimates[case] = _ridge_estimate(moves[earlier], changes[earlier], moves[case])
     result = cases.assign(nowcast=cases["last_known"] + estimates, n_train=n_train)
     return result.drop(columns=["moves", "base_period"])
 
 
 def _ridge_estimate(moves: np.ndarray, changes: np.ndarray, latest: np.ndarray) -> float:
-    """A ridge prediction at ``latest``, with the penalty that has the least leave-one-out error."""
-    centre, scale = moves.mean(axis=0), moves.std(axis=0)
-    scale[scale == 0] = np.inf
+    """The mean of ridge predictions at ``latest``, each weighed by how well it explains the past.
+
+    Among the penalties are those that allow no drift or no effect at all, so a few noisy releases
+    move the estimate little, and no least number of them is needed.
+    """
+    count, centre, scale = len(changes), moves.mean(axis=0), moves.std(axis=0)
+    if not (size := np.abs(changes).max()):
+        return 0.0
+    changes = changes / size
+    scale[scale < 1e-12 * np.abs(centre) + 1e-300] = np.inf
+    scale *= np.sqrt(moves.shape[1])
     left, singular, right = np.linalg.svd((moves - centre) / scale, full_matrices=False)
-    deviations = changes - changes.mean()
-    along = left.T @ deviations
-    kept = singular**2 / (singular**2 + _PENALTIES[:, None])
-    leverage = kept @ (left**2).T + 1 / len(changes)
-    errors = (((deviations - (kept * along) @ left.T) / (1 - leverage)) ** 2).mean(axis=1)
-    weights = right.T @ (singular / (singular**2 + _PENALTIES[errors.argmin()]) * along)
+    along = left.T @ (changes - changes.mean())
     # An indicator that has only just appeared can be far outside anything seen in training.
-    return changes.mean() + ((latest - centre) / scale).clip(-4, 4) @ weights
+    limit = 4 / np.sqrt(moves.shape[1])
+    place = right @ ((latest - centre) / scale).clip(-limit, limit)
+
+    drift, spread_out = count * _DRIFT_SHARES, _MOVE_SHARES[:, None] * singular**2
+    drift_kept, kept = drift / (1 + drift), spread_out / (1 + spread_out)
+    unexplained = changes @ changes - drift_kept * count * changes.mean() ** 2 - kept @ along**2
+    cost = np.log1p(drift) + np.log1p(spread_out).sum(axis=1) + count * np.log(unexplained)
+    effects = (_MOVE_SHARES[:, None] * singular / (1 + spread_out)) @ (along * place)
+    estimates = drift_kept * changes.mean() + effects
+    return size * np.average(estimates, weights=np.exp((cost.min() - cost) / 2))

@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,10 @@ _DEGREES_OF_FREEDOM = 5.0
 _HISTORIES_AT_ONCE = 512
 
 
+class NotConverged(RuntimeError):
+    """The fit was still improving after its last allowed pass."""
+
+
 class RegimeModel(NamedTuple):
     """The scale of returns per state, and ``switch[band, state]``, the daily chance to leave it."""
 
@@ -48,11 +53,11 @@ def regime_histories(
     return materialize(histories(days, "log_ret", "z", "band"), "regime-histories")
 
 
-def fit_regimes(histories: DataFrame, max_passes: int = 40, tolerance: float = 2e-5) -> RegimeModel:
+def fit_regimes(histories: DataFrame, max_passes: int = 300, tolerance: float = 2e-5) -> RegimeModel:
     """Fit the model until a pass gains less than ``tolerance`` log-likelihood per return.
 
     Plain passes creep, so each step is stretched for as long as that pays (Salakhutdinov and
-    Roweis, 2003), and taken back if it does not.
+    Roweis, 2003), and taken back if it does not. Raises ``NotConverged`` after ``max_passes``.
     """
     model = safe = RegimeModel(np.array([0.9, 2.0]), np.full((N_BANDS, 2), 0.03))
     best, stretch = -np.inf, 1.0
@@ -66,6 +71,8 @@ def fit_regimes(histories: DataFrame, max_passes: int = 40, tolerance: float = 2
             break
         stretch *= 1.5
         model = _stretched(model, improved, stretch)
+    else:
+        raise NotConverged(f"the regime model had not settled after {max_passes} passes")
     order = np.argsort(safe.scales)
     return RegimeModel(safe.scales[order], safe.switch[:, order])
 
@@ -73,16 +80,18 @@ def fit_regimes(histories: DataFrame, max_passes: int = 40, tolerance: float = 2
 def state_probabilities(histories: DataFrame, model: RegimeModel) -> DataFrame:
     """Per instrument and day, the probability of each state given the whole history.
 
-    ``p_turbulent_so_far`` weighs only the returns up to that day, as a live signal would.
+    ``p_turbulent_so_far`` weighs only the returns up to that day, as a live signal would, and
+    measures each by the median size until then.
     """
 
     @F.arrow_udf("so_far array<double>, overall array<double>")
-    def turbulence(z: pa.Array, band: pa.Array) -> pa.Array:
+    def turbulence(log_ret: pa.Array, z: pa.Array, band: pa.Array) -> pa.Array:
         so_far, overall = [], []
         for start in range(0, len(z), _HISTORIES_AT_ONCE):
             some = slice(start, start + _HISTORIES_AT_ONCE)
             beliefs = _forward_backward(model, z[some], band[some])
-            so_far.append(beliefs.filtered[..., 1].T[beliefs.present.T])
+            live = _forward_backward(model, _scaled_so_far(log_ret[some]), band[some])
+            so_far.append(live.filtered[..., 1].T[live.present.T])
             overall.append(beliefs.smoothed[..., 1].T[beliefs.present.T])
         offsets = np.concatenate([[0], np.cumsum(z.value_lengths().to_numpy())]).astype(np.int32)
         lists = [
@@ -92,7 +101,7 @@ def state_probabilities(histories: DataFrame, model: RegimeModel) -> DataFrame:
 
     p_turbulent = F.col("overall")
     return (
-        histories.withColumn("beliefs", turbulence("z", "band"))
+        histories.withColumn("beliefs", turbulence("log_ret", "z", "band"))
         .select("inst_id", "day", "log_ret", "beliefs.*")
         .select("inst_id", F.inline(F.arrays_zip("day", "log_ret", "so_far", "overall")))
         .select(
@@ -107,6 +116,15 @@ def state_probabilities(histories: DataFrame, model: RegimeModel) -> DataFrame:
     )
 
 
+def _scaled_so_far(returns: pa.Array) -> pa.Array:
+    """Each return in units of the median size of its history's moves up to and including it."""
+    lengths, values = returns.value_lengths().to_numpy(), returns.flatten().to_numpy()
+    sizes = pd.Series(np.abs(values)).where(values != 0)
+    medians = sizes.groupby(np.repeat(np.arange(len(lengths)), lengths)).expanding().median()
+    offsets = np.append(0, lengths.cumsum()).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.nan_to_num(values / medians.to_numpy()))
+
+
 class _Beliefs(NamedTuple):
     """Arrays by step, instrument and state. ``present`` masks the padding of short histories."""
 
