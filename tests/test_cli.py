@@ -4,11 +4,14 @@ import shutil
 
 import pytest
 
+from tests.compare import assert_same_rows
 from wickline.cli import main
+from wickline.operators.features import market_macro_features
+from wickline.sources.datasets import load
 from wickline.streaming.trades import price_board_table
 
 
-def test_a_store_from_import_to_backfill(spark, store, tiny_dir, capsys):
+def test_a_store_from_import_to_compaction(spark, store, tiny_dir, capsys):
     def run(command: str, *arguments: str) -> str:
         main([command, "--root", store.root, "--database", store.database, *arguments], spark)
         return capsys.readouterr().out
@@ -26,9 +29,31 @@ def test_a_store_from_import_to_backfill(spark, store, tiny_dir, capsys):
     run("register", "--bar", "5m")
     named, stored = spark.table(store.name("raw_candles_5m")), store.raw_candles("5m").read(spark)
     assert named.count() == stored.count() > 0
-    run("backfill", "2025-01-01", "2025-01-31")
-    assert store.gold_by_month().read(spark).count() > 0
-    assert "roll_vol" in run("update-gold", table("candle_payloads"))
+
+
+def test_updates_after_a_refresh_equal_a_full_rebuild(spark, store, tiny_dir, tmp_path):
+    def run(command: str, *arguments: str) -> None:
+        main([command, "--root", store.root, "--database", store.database, *arguments], spark)
+
+    def assert_gold_is_current() -> None:
+        raw = store.raw_candles().read(spark), store.raw_observations().read(spark)
+        assert_same_rows(spark.table(store.name("features")).drop("month"), market_macro_features(*raw))
+
+    nothing, arrivals = str(tmp_path / "nothing"), str(tmp_path / "arrivals")
+    load(spark, tiny_dir, "candle_payloads").limit(0).write.parquet(nothing)
+    late = load(spark, tiny_dir, "daily_candles").where("dt = '2025-02-03'")
+    late.withColumn("close", 2 * late.close).write.parquet(arrivals)
+
+    run("import", f"{tiny_dir}/daily_candles.parquet", f"{tiny_dir}/macro_observations.parquet")
+    run("refresh", nothing, f"{tiny_dir}/observation_payloads.parquet")
+    n_before = store.gold().read(spark).count()
+    run("update-gold", f"{tiny_dir}/candle_payloads.parquet")
+    assert store.gold().read(spark).count() > n_before
+    assert_gold_is_current()
+    run("stream", "gold", arrivals)
+    assert_gold_is_current()
+    run("backfill", "2025-01-01", "2025-04-30")
+    assert_gold_is_current()
 
 
 def test_a_query_is_written_where_asked(spark, tiny_dir, tmp_path):

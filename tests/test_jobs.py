@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import functions as F
 
 from tests import samples
 from tests.compare import assert_same_rows, rows_of
@@ -11,9 +12,11 @@ from tests.samples import bar, candle, candle_response, day, history, midnight,
 from wickline import defaults, schemas
 from wickline.operators import refetch, trade_flow
 from wickline.operators.features import market_macro_features
+from wickline.operators.recompute import candles_in
 from wickline.plans import compaction, incremental, ingest, layers, sql_scripts
 from wickline.plans.refresh import Run, refresh
 from wickline.plans.store import Store, feed_table, with_origin
+from wickline.sources import catalog
 from wickline.sources.candle_feed import CANDLE_FEED
 from wickline.sources.observation_feed import OBSERVATION_FEED
 from wickline.sources.tables import Table
@@ -114,7 +117,8 @@ def test_a_second_refresh_changes_nothing_and_a_revision_reaches_gold(spark, sto
 def test_a_refresh_can_publish_under_other_column_names(spark, store, payloads):
     report = refresh(store, *payloads, names=defaults.PAIR_COLUMNS)
     assert rows_of(report) == [(3, day(0), day(2), 2)]
-    assert spark.read.parquet(store.gold().path).columns[2:] == list(defaults.PAIR_COLUMNS.values())
+    selected = spark.table(store.name("selected_features"))
+    assert selected.columns[2:] == list(defaults.PAIR_COLUMNS.values()) and selected.count() == 3
 
 
 def test_a_long_gap_is_requested_in_pages(spark):
@@ -122,12 +126,48 @@ def test_a_long_gap_is_requested_in_pages(spark):
     requests = refetch.candle_requests(samples.candles(spark, rows), "1D", page_bars=4)
     pages = [(0, 0, 1), (2, 5, 4), (6, 7, 2)]
     assert rows_of(requests) == [
-        ("A", midnight(first), midnight(last), n) for first, last, n in pages
+        ("A", midnight(first), midnight(last + 1) - 1, n) for first, last, n in pages
     ]
 
 
+def test_a_request_covers_a_bar_stamped_in_the_afternoon(spark):
+    bad = candle("A", 1, None, 16 * 3_600_000)
+    (request,) = refetch.candle_requests(samples.candles(spark, [bad]), "1D").collect()
+    assert request.from_ts <= bad["ts"] <= request.to_ts and request.n_bars == 1
+
+
+def test_a_failed_gold_write_keeps_the_old_gold_and_is_resumed(spark, store, payloads, monkeypatch):
+    refresh(store, *payloads)
+    before = rows_of(store.gold().read(spark))
+    revision = candle_payloads(spark, candle_response(3, BTC, [bar(3, 8)])), observation_payloads(spark)
+
+    def failing_features(*args, **options):
+        failure = F.raise_error(F.lit("executor lost")).cast("double")
+        return market_macro_features(*args, **options).withColumn("close", failure)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="executor lost"):
+        patch.setattr(layers, "market_macro_features", failing_features)
+        refresh(store, *revision, run_id="tuesday")
+    assert rows_of(store.gold().read(spark)) == before
+    assert spark.table(store.name("features")).count() == 3
+    assert rows_of(refresh(store, *revision, run_id="tuesday")) == [(4, day(0), day(3), 3)]
+    assert spark.table(store.name("features")).count() == 4
+
+
+def test_landing_rewrites_only_the_folders_with_news(spark, store):
+    def land_values(*responses) -> set[Path]:
+        ingest.ingest_observations(store, observation_payloads(spark, *responses))
+        return set(Path(store.raw_observations().path).rglob("*.parquet"))
+
+    values = [(0, "1"), (400, "2")]
+    stored = land_values(*(observation_response(n, f"S{n}", values) for n in range(30)))
+    assert land_values(observation_response(31, "S3", values)) == stored
+    revised = land_values(observation_response(32, "S3", [(0, "1"), (400, "3")]))
+    assert len(stored) > 10 and len(stored - revised) == 1
+
+
 def test_a_stage_that_fails_once_is_tried_again(store, payloads, monkeypatch):
-    calls = failing(monkeypatch, layers, "publish_gold", times=1)
+    calls = failing(monkeypatch, layers, "rebuild_gold", times=1)
     assert rows_of(refresh(store, *payloads)) == [(3, day(0), day(2), 2)]
     assert len(calls) == 2
 
@@ -162,8 +202,8 @@ def sparse_history() -> list[dict]:
 
 
 def test_updating_gold_equals_rebuilding_it(spark, store, sparse_history):
-    gold, observations = store.gold_by_month(), samples.observations(spark, [(100, 20.0)])
-    incremental.build_gold(gold, samples.candles(spark, sparse_history), observations, rows=5)
+    gold, observations = store.gold(), samples.observations(spark, [(100, 20.0)])
+    layers.import_history(store, samples.candles(spark, sparse_history), observations)
     changes = [candle("DAILY", 100, 9.0), candle("RARE", 95, 9.0), candle("OTHER", 101, 9.0)]
     responses = candle_payloads(
         spark,
@@ -175,7 +215,7 @@ def test_updating_gold_equals_rebuilding_it(spark, store, sparse_history):
     updated = {(row["inst_id"], row["dt"]): row for row in sparse_history + changes}
     rebuilt = market_macro_features(samples.candles(spark, updated.values()), observations, rows=5)
     for _ in range(2):
-        written = incremental.update_gold(gold, responses, observations, rows=5)
+        written = incremental.update_gold(store, responses, rows=5)
         assert dict(written.groupBy("inst_id").count().collect()) == {
             "DAILY": 6, "RARE": 3, "OTHER": 1
         }
@@ -183,12 +223,10 @@ def test_updating_gold_equals_rebuilding_it(spark, store, sparse_history):
 
 
 def test_a_backfill_uses_distant_history_and_leaves_other_dates(spark, store, sparse_history):
-    gold, observations = store.gold_by_month(), samples.observations(spark, [(100, 20.0)])
-    incremental.build_gold(
-        gold, samples.candles(spark, history("STALE", [1.0] * 120)), observations
-    )
+    gold, observations = store.gold(), samples.observations(spark, [(100, 20.0)])
+    layers.rebuild_gold(store, samples.candles(spark, history("STALE", [1.0] * 120)), observations)
     before, candles = rows_of(gold.read(spark)), samples.candles(spark, sparse_history)
-    incremental.backfill_gold(gold, candles, observations, day(85), day(105), rows=5)
+    incremental.backfill_gold(gold, candles_in(candles), observations, day(85), day(105), rows=5)
     rebuilt = rows_of(market_macro_features(candles, observations, rows=5))
     inside = [row for row in rebuilt if day(85) <= row[0] <= day(105)]
     assert_same_rows(
@@ -214,12 +252,34 @@ def test_a_response_saved_late_takes_its_place_in_the_history(spark, store):
 
 def test_stored_sketches_combine_over_a_range(spark, store):
     trades = [samples.trade(n, f"I{n % 4 + n // 10}", n // 10 * 86_400_000) for n in range(30)]
-    for part in (trades[:20], trades[10:] * 2):
+    for name, part in (("first", trades[:15]), ("late", trades[13:]), ("late", trades[13:])):
         sketches = incremental.add_coverage_sketches(
-            samples.frame(spark, part, schemas.TRADES), store.path("coverage")
+            samples.frame(spark, part, schemas.TRADES), store.path("coverage"), name
         )
     coverage = trade_flow.coverage_between(sketches.read(spark), day(0), day(1))
-    assert rows_of(coverage) == [(30, 20, 5)]
+    assert rows_of(coverage) == [(22, 20, 5)]
+    assert rows_of(trade_flow.daily_coverage(sketches.read(spark)))[1] == (day(1), 12, 10, 4, 5)
+
+
+def test_names_and_scripts_follow_a_compaction(spark, store, payloads):
+    name = store.name("raw")
+    layers.import_history(store, samples.candles(spark, history(BTC, [1])), samples.observations(spark, []))
+    catalog.register(spark, name, store.raw_candles())
+    compaction.compact_candles(store, "1D", "year")
+    ingest.ingest_candles(store, payloads[0])
+    catalog.register(spark, name, store.raw_candles())
+    assert spark.table(name).count() == 3
+    assert rows_of(sql_scripts.run_scripts(store)) == [(3, day(0), day(2), 3)]
+    assert spark.table(store.name("pair")).count() == spark.table(store.name("silver_candles")).count() == 3
+
+
+def test_a_failed_script_keeps_the_table_that_it_was_to_replace(spark, store, tmp_path):
+    script = tmp_path / "script.sql"
+    script.write_text("INSERT OVERWRITE DIRECTORY '${new:gold/t}' USING PARQUET SELECT int('${value}') AS v")
+    sql_scripts.run_scripts(store, [script], {"value": "1"})
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        sql_scripts.run_scripts(store, [script], {"value": "one"})
+    assert rows_of(spark.read.parquet(store.path("gold", "t"))) == [(1,)]
 
 
 def test_compaction_keeps_the_rows_and_takes_later_landings(spark, store):
@@ -267,7 +327,7 @@ def test_scripts_build_the_same_gold_as_the_library_under_any_root(spark, store,
         apart = Store(spark.newSession(), store.root, store.database)
         report = sql_scripts.run_scripts(apart, [script])
     assert rows_of(report) == [(86, day(0), day(4), 4)]
-    pair = store.gold("pair", schemas.renamed(schemas.FEATURES, defaults.PAIR_COLUMNS))
+    pair = Table(store.path("gold", "pair"), schemas.renamed(schemas.FEATURES, defaults.PAIR_COLUMNS))
     assert_same_rows(
         pair.read(spark), market_macro_features(candles, observations, instruments=[BTC])
     )

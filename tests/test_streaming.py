@@ -1,6 +1,7 @@
 """Each stream, fed out of order, stopped and restarted, against the SQL of its final state."""
 
 import random
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow as pa
@@ -99,11 +100,9 @@ def test_feed_health(spark, store, small_dir, feed_in_parts):
 
 
 def test_gold(spark, store, tiny_dir, feed_in_parts):
-    observations = load(spark, tiny_dir, "macro_observations")
-    feed_in_parts(
-        lambda candles: gold.maintain_gold(store, candles, observations), tiny_dir, "daily_candles"
-    )
-    assert_final_state(spark, store.gold_by_month(), streams.STREAM_GOLD_FEATURES_SQL, tiny_dir)
+    store.raw_observations().overwrite(load(spark, tiny_dir, "macro_observations").distinct())
+    feed_in_parts(lambda candles: gold.maintain_gold(store, candles), tiny_dir, "daily_candles")
+    assert_final_state(spark, store.gold(), streams.STREAM_GOLD_FEATURES_SQL, tiny_dir)
 
 
 @pytest.fixture
@@ -161,3 +160,31 @@ def test_a_late_trade_joins_two_spells_across_midnight(spark, store, tmp_path):
         trades.track_spells(store, arrivals).awaitTermination()
         counts = rows_of(trades.spells_table(store).read(spark).select("n_trades"))
         assert counts == ([(1,), (1,)] if part == 0 else [(3,)])
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [(trades.build_minute_bars, trades.minute_bars_table), (trades.track_spells, trades.spells_table)],
+)
+def test_one_late_trade_rewrites_one_folder_of_a_long_history(spark, store, tmp_path, job, table):
+    hours = [day * 24 + hour for day in range(3) for hour in (1, 5)]
+    history = [trade(n * 100 + hour, f"I{n}", hour * HOUR_MS) for n in range(12) for hour in hours]
+    written = []
+    for part, listed in enumerate([history, [trade(9999, "I3", 49 * HOUR_MS + 5)]]):
+        pq.write_table(samples.arrow_table(listed, schemas.TRADES), tmp_path / f"{part}.parquet")
+        job(store, stream_parquet(spark, str(tmp_path), schemas.TRADES)).awaitTermination()
+        written.append(set(Path(table(store).path).rglob("*.parquet")))
+    assert len(written[0]) > 10 and len(written[0] - written[1]) == 1
+    assert table(store).read(spark).groupBy().sum("n_trades").first()[0] == len(history) + 1
+
+
+def test_the_board_refuses_another_number_of_buckets(spark, store, tmp_path):
+    def feed(part: int, n_buckets: int) -> None:
+        rows = samples.arrow_table([trade(part, "A", part)], schemas.TRADES)
+        pq.write_table(rows, tmp_path / f"{part}.parquet")
+        arrivals = stream_parquet(spark, str(tmp_path), schemas.TRADES)
+        trades.maintain_price_board(replace(store, n_buckets=n_buckets), arrivals).awaitTermination()
+
+    feed(0, 64)
+    with pytest.raises(StreamingQueryException, match="bucket_of_64"):
+        feed(1, 8)

@@ -1,13 +1,15 @@
 """Stored tables: layouts, replacement, the catalog and recovery from a stop."""
 
+import re
 import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests import samples
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, plan_of, rows_of
 from tests.samples import AWKWARD_IDS, candle, day, history
 from wickline.plans import layers
 from wickline.plans.ingest import land
@@ -16,6 +18,7 @@ from wickline.sources import catalog
 from wickline.sources.candle_feed import CANDLE_FEED
 from wickline.sources.layouts import LAYOUTS
 from wickline.sources.tables import Table
+from wickline.support import files
 from wickline.support.skew import GROUP_ROWS_SETTING
 
 
@@ -57,20 +60,63 @@ def test_a_folder_per_key_and_day_holds_one_file_without_the_keys(spark, tmp_pat
         candle("A", 1, 2.0), candle("A", 0, 1.0, dt=None)
     ]
     land(samples.candles(spark, rows).repartition(5), table_at(tmp_path, "key_day"), "inst_id")
-    files = sorted(data_files(tmp_path))
-    assert [str(file.parent.relative_to(tmp_path)) for file in files] == [
+    written = sorted(data_files(tmp_path))
+    assert [str(file.parent.relative_to(tmp_path)) for file in written] == [
         "inst_id=A/dt=2024-01-01",
         "inst_id=A/dt=2024-01-02",
     ]
-    assert not {"inst_id", "dt"} & set(pq.read_schema(files[0]).names)
+    assert not {"inst_id", "dt"} & set(pq.read_schema(written[0]).names)
 
 
-def test_an_oversized_folder_is_written_whole(spark, configure, tmp_path):
+def test_an_oversized_folder_is_written_whole_and_as_one_file(spark, configure, tmp_path):
     configure({GROUP_ROWS_SETTING: 10})
     rows = samples.candles(spark, [candle("A", 0, 1.0)] * 50, history("B", [1, 2]))
     table = table_at(tmp_path, "key_day")
     land(rows, table, "inst_id")
     assert_same_rows(table.read(spark), rows)
+    assert len(data_files(tmp_path)) == 3
+
+
+def test_key_and_date_conditions_prune_folders(spark, tmp_path):
+    rows = [candle(f"I{number}", offset, 1.0) for number in range(30) for offset in (0, 40, 400)]
+    table = table_at(tmp_path, "month_bucket")
+    table.overwrite(samples.candles(spark, rows))
+    chosen = table.select(spark, day(35), day(45), inst_id=["I7"])
+    assert rows_of(chosen.select("inst_id", "dt")) == [("I7", day(40))]
+    filters = re.search(r"PartitionFilters: \[(.*)", plan_of(chosen))[1]
+    assert "month" in filters and "bucket_of_8" in filters
+
+
+@pytest.mark.parametrize("layout", ["month", None])
+def test_a_failed_task_leaves_the_old_table(spark, tmp_path, layout):
+    table = table_at(tmp_path / "t", layout) if layout else Table(f"{tmp_path}/t", CANDLE_FEED.row_schema)
+    old, new = (samples.candles(spark, history(name, [1, 2])) for name in "AB")
+    table.overwrite(old)
+    with pytest.raises(Exception, match="disk full"):
+        table.overwrite(new.withColumn("close", F.raise_error(F.lit("disk full")).cast("double")))
+    assert_same_rows(table.read(spark), old)
+    table.overwrite(new)
+    assert_same_rows(table.read(spark), new)
+    assert not list((tmp_path / "_t.next").iterdir())
+
+
+@pytest.mark.parametrize("n_moves", [0, 1])
+def test_a_stop_while_switching_tables_shows_the_whole_new_one(spark, tmp_path, monkeypatch, n_moves):
+    table, move, moved = table_at(tmp_path / "t"), files.move, []
+    table.overwrite(samples.candles(spark, history("OLD", [1, 2], first=30)))
+    new = history("NEW", [3, 4], first=30)
+
+    def move_some(*args):
+        if len(moved) == n_moves:
+            raise OSError("stopped")
+        moved.append(move(*args))
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(files, "move", move_some)
+        table.overwrite(samples.candles(spark, new))
+    assert_same_rows(table.read(spark), samples.candles(spark, new))
+    land(samples.candles(spark, history("B", [5])), table, "inst_id")
+    assert_same_rows(table.read(spark), samples.candles(spark, new, history("B", [5])))
 
 
 def test_untouched_folders_keep_their_files(spark, tmp_path):
@@ -128,11 +174,13 @@ def test_landing_refuses_a_table_in_another_layout(spark, tmp_path, stored, assu
         land(rows, table_at(tmp_path, assumed), "inst_id")
 
 
-def test_overwriting_refuses_a_folder_with_other_content(spark, tmp_path):
-    (tmp_path / "raw").mkdir()
+@pytest.mark.parametrize("other", ["raw", "trades.parquet"])
+def test_overwriting_refuses_a_folder_with_other_content(spark, tmp_path, other):
+    for name in (*(f"month={number}" for number in range(150)), other):
+        (tmp_path / name).mkdir()
     with pytest.raises(ValueError, match="not a Parquet table"):
         table_at(tmp_path).overwrite(samples.candles(spark))
-    assert (tmp_path / "raw").exists()
+    assert (tmp_path / other).exists()
 
 
 def test_files_with_64_bit_confirm_flags_are_read(spark, tmp_path):
@@ -153,10 +201,10 @@ def test_an_external_table_shows_folders_once_they_are_discovered(spark, store,
     land(first, table, "inst_id")
     catalog.register_external(spark, name, table)
     assert spark.table(name).count() == 0
-    layers.register(spark, name, table)
+    catalog.register(spark, name, table)
     land(samples.candles(spark, [candle("007", 1, 2.0)]), table, "inst_id")
     assert_same_rows(catalog.read_named(spark, name, table), first)
-    layers.register(spark, name, table)
+    catalog.register(spark, name, table)
     assert spark.table(name).count() == len(AWKWARD_IDS) + 1
     spark.sql(f"DROP TABLE {name}")
     assert table.read(spark).count() == len(AWKWARD_IDS) + 1

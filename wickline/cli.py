@@ -11,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from wickline import defaults, queries, schemas
 from wickline.plans import compaction, incremental, ingest, layers, sql_scripts
 from wickline.plans.refresh import refresh
-from wickline.plans.store import Store
+from wickline.plans.store import LIVE_LAYOUTS, Store
 from wickline.session import build_session
+from wickline.sources import catalog
 from wickline.sources.candle_feed import CANDLE_FEED
 from wickline.sources.datasets import read_parquet, stream_parquet
 from wickline.sources.layouts import LAYOUTS
@@ -39,7 +40,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _store(spark: SparkSession, args: Arguments) -> Store:
     layouts = args.daily_layout, args.intraday_layout, args.observation_layout
-    return Store(spark, args.root, args.database, *layouts)
+    return Store(spark, args.root, args.database, *layouts, args.buckets, args.live_layout)
 
 
 def _responses(spark: SparkSession, args: Arguments, feed: Feed, path: str) -> DataFrame:
@@ -84,8 +85,8 @@ def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _register(spark: SparkSession, args: Arguments) -> None:
     store = _store(spark, args)
-    layers.register(spark, store.name(f"raw_candles_{args.bar}"), store.raw_candles(args.bar))
-    layers.register(spark, store.name("raw_observations"), store.raw_observations())
+    catalog.register(spark, store.name(f"raw_candles_{args.bar}"), store.raw_candles(args.bar))
+    catalog.register(spark, store.name("raw_observations"), store.raw_observations())
 
 
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -95,34 +96,24 @@ def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     store = _store(spark, args)
-    silver = store.silver_candles().read(spark), store.silver_observations().read(spark)
-    incremental.backfill_gold(
-        store.gold_by_month(), *silver, args.start, args.end, series=args.series, rows=args.rows
-    )
+    incremental.backfill_store(store, args.start, args.end, series=args.series, rows=args.rows)
 
 
 def _update_gold(spark: SparkSession, args: Arguments) -> DataFrame:
     store, payloads = _store(spark, args), _responses(spark, args, CANDLE_FEED, args.responses)
-    observations = store.silver_observations().read(spark)
-    return incremental.update_gold(
-        store.gold_by_month(), payloads, observations, series=args.series, rows=args.rows
-    )
+    return incremental.update_gold(store, payloads, series=args.series, rows=args.rows)
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
     compaction.compact_candles(_store(spark, args), args.bar, args.layout)
 
 
-def _maintain_gold(store: Store, candles: DataFrame, every: str | None) -> StreamingQuery:
-    return gold.maintain_gold(store, candles, store.silver_observations().read(store.spark), every)
-
-
 # Each streaming job, and the schemas of the folders it reads.
 _STREAMS = {
     "candles": (feeds.land_candles, [schemas.CANDLE_PAYLOADS]),
     "observations": (feeds.land_observations, [schemas.OBSERVATION_PAYLOADS]),
     "feed-health": (feeds.watch_feeds, [schemas.CANDLE_PAYLOADS, schemas.OBSERVATION_PAYLOADS]),
-    "gold": (_maintain_gold, [schemas.CANDLES]),
+    "gold": (gold.maintain_gold, [schemas.CANDLES]),
     "minute-bars": (trades.build_minute_bars, [schemas.TRADES]),
     "price-board": (trades.maintain_price_board, [schemas.TRADES]),
     "spells": (trades.track_spells, [schemas.TRADES]),
@@ -166,6 +157,8 @@ def _parser() -> argparse.ArgumentParser:
     store.add_argument("--daily-layout", choices=LAYOUTS, default=Store.daily_layout)
     store.add_argument("--intraday-layout", choices=LAYOUTS, default=Store.intraday_layout)
     store.add_argument("--observation-layout", choices=LAYOUTS, default=Store.observation_layout)
+    store.add_argument("--live-layout", choices=LIVE_LAYOUTS, default=Store.live_layout)
+    store.add_argument("--buckets", type=int, default=Store.n_buckets, help="folders by hash of id")
 
     saved = argparse.ArgumentParser(add_help=False)
     saved.add_argument(
@@ -235,7 +228,7 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("--set", type=_assignment, action="append", default=[], metavar="NAME=VALUE")
 
     added = command(
-        "backfill", _backfill, "Recompute the monthly gold table for some dates.", store, features
+        "backfill", _backfill, "Recompute gold for some dates.", store, features
     )
     added.add_argument("start", type=date.fromisoformat)
     added.add_argument("end", type=date.fromisoformat)
@@ -243,7 +236,7 @@ def _parser() -> argparse.ArgumentParser:
     added = command(
         "update-gold",
         _update_gold,
-        "Apply candle responses to the monthly gold table.",
+        "Land candle responses and update the gold rows they affect.",
         store,
         saved,
         features,

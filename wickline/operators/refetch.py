@@ -12,7 +12,10 @@ from wickline.sources.responses import is_sound
 def candle_requests(
     candles: DataFrame, bar: str, page_bars: int = defaults.LATEST_BARS
 ) -> DataFrame:
-    """Ranges of at most ``page_bars`` bars that cover every missing, invalid or unconfirmed bar."""
+    """Ranges of at most ``page_bars`` bars that cover every missing, invalid or unconfirmed bar.
+
+    A range runs to the last millisecond of its last slot, since a bar may be stamped within it.
+    """
     width = width_ms(bar)
     is_settled = broken_rule().isNull() & (F.col("confirm") == 1)
     settled = candles.where(is_settled).select("inst_id", "ts")
@@ -26,9 +29,9 @@ def candle_requests(
     return (
         candle_gaps(settled.unionByName(fences), bar)
         .withColumn("from_ts", F.explode(F.sequence(from_ts, to_ts, F.lit(page_bars * width))))
-        .withColumn("to_ts", F.least(to_ts, from_ts + (page_bars - 1) * width))
+        .withColumn("to_ts", F.least(to_ts + width, from_ts + page_bars * width) - 1)
         .select(
-            "inst_id", from_ts, to_ts, ((to_ts - from_ts) / width + 1).cast("long").alias("n_bars")
+            "inst_id", from_ts, to_ts, ((to_ts + 1 - from_ts) / width).cast("long").alias("n_bars")
         )
     )
 

@@ -161,11 +161,10 @@ def daily_coverage(sketches: DataFrame) -> DataFrame:
         .groupBy(F.date_add("dt", "ahead").alias("dt"))
         .agg(_estimate_union("instruments").alias("approx_instruments_7d"))
     )
-    days = sketches.select(
-        "dt",
-        "n_rows",
-        F.theta_sketch_estimate("trades").alias("approx_trades"),
-        F.theta_sketch_estimate("instruments").alias("approx_instruments"),
+    days = sketches.groupBy("dt").agg(
+        F.sum("n_rows").alias("n_rows"),
+        _estimate_union("trades").alias("approx_trades"),
+        _estimate_union("instruments").alias("approx_instruments"),
     )
     return days.join(weeks, "dt")
 

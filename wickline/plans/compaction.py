@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.plans.store import LIVE_SUFFIX, Store, feed_table
+from wickline.plans.store import LIVE_SUFFIX, Store
 from wickline.sources.candle_feed import CANDLE_FEED
 from wickline.sources.tables import Table
 from wickline.support import files
@@ -39,7 +39,7 @@ def compact_candles(store: Store, bar: str, layout: str = "month") -> Table:
         if name[0].isdigit()
     ]
     path = files.join(generations, f"{max(taken, default=0) + 1:06d}-{layout}")
-    compacted = feed_table(CANDLE_FEED, path, layout)
+    compacted = store.table_of(CANDLE_FEED, path, layout)
 
     compacted.overwrite(source.read(spark))
     # The source is listed again, so that a day landed in the meantime stops the switch.

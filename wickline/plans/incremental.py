@@ -1,63 +1,89 @@
 """Updates of stored tables that rewrite only what new data can affect."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wickline import defaults
+from wickline import defaults, schemas
 from wickline.operators import revisions, trade_flow
-from wickline.operators.features import daily_features
-from wickline.operators.recompute import features_after_change, features_between
-from wickline.plans.ingest import screened
+from wickline.operators.recompute import Candles, features_after_change, features_between
+from wickline.operators.selection import with_keys
+from wickline.plans import layers
+from wickline.plans.ingest import land_changes, screened
+from wickline.plans.store import Store
 from wickline.sources.candle_feed import CANDLE_FEED, of_width
 from wickline.sources.layouts import by_period
 from wickline.sources.observation_feed import OBSERVATION_FEED, entries
 from wickline.sources.responses import newest_row
 from wickline.sources.tables import Table
+from wickline.support import files
 from wickline.support.parallel import meanwhile
 from wickline.support.scratch import materialize, staged
 
 
-def build_gold(
-    gold: Table,
-    candles: DataFrame,
-    observations: DataFrame,
+def update_gold(
+    store: Store,
+    candle_payloads: DataFrame,
     *,
     series: str = defaults.VOLATILITY_INDEX,
     rows: int = defaults.VOLATILITY_ROWS,
-) -> None:
-    """Fill a gold table with one row per instrument and date, ready for updates by key."""
-    closes = candles.select("inst_id", "dt", "close").distinct()
-    gold.overwrite(daily_features(closes, observations, series=series, rows=rows))
+) -> DataFrame:
+    """Apply daily candle responses to raw and gold, and return the gold rows that were written.
 
+    Each instrument-day takes the last bar that its newest sound response lists. Faulty responses
+    go to quarantine.
+    """
+    daily, keys = of_width(candle_payloads, defaults.DAILY_BAR), ["inst_id", "dt"]
+    with screened(CANDLE_FEED, daily, store.quarantine(CANDLE_FEED)) as inspected:
+        bars = newest_row(with_keys(CANDLE_FEED.rows(inspected), keys), keys).distinct()
+        return apply_candles(store, bars, series=series, rows=rows)
 
-def update_gold(
-    gold: Table,
-    candle_payloads: DataFrame,
-    observations: DataFrame,
+
+def apply_candles(
+    store: Store,
+    bars: DataFrame,
     *,
     series: str = defaults.VOLATILITY_INDEX,
     rows: int = defaults.VOLATILITY_ROWS,
 ) -> DataFrame:
-    """Apply daily candle responses to gold and return the rows that were written.
+    """Land daily bars in raw, and rewrite the gold rows that they affect, which are returned.
 
-    Gold keeps every close, so it is its own history and the candle tables are not read.
+    Gold then equals a full rebuild, if it did before. A store that has no gold yet gets it whole.
     """
-    spark, keys = observations.sparkSession, ["inst_id", "dt"]
-    fetched = CANDLE_FEED.decode(of_width(candle_payloads, defaults.DAILY_BAR))
-    gold.finish_interrupted(spark)
-    with staged(newest_row(fetched, keys).select(*keys, "close"), "changes") as changes:
+    spark, keys = store.spark, ["inst_id", "dt"]
+    raw, gold, observations = store.raw_candles(), store.gold(), _macro_values(store, series)
+    with staged(schemas.conform(bars, raw.schema), "bars") as batch:
+        land_changes(batch, raw, keys)
         affected = features_after_change(
-            gold.read(spark), changes, observations, series=series, rows=rows
+            _raw_candles(store), batch, observations, series=series, rows=rows
         )
         affected = materialize(affected, "gold-update")
-    gold.replace(affected, keys, touched=affected)
+    if not _seed_gold(store, series, rows):
+        gold.replace(affected, keys, touched=affected)
+        layers.name_gold(store)
     return affected
 
 
+def backfill_store(
+    store: Store,
+    start: date,
+    end: date,
+    *,
+    series: str = defaults.VOLATILITY_INDEX,
+    rows: int = defaults.VOLATILITY_ROWS,
+) -> None:
+    """Recompute a range of the store's gold from its raw tables, or all of it if there is none."""
+    if not _seed_gold(store, series, rows):
+        inputs = _raw_candles(store), _macro_values(store, series)
+        backfill_gold(store.gold(), *inputs, start, end, series=series, rows=rows)
+        layers.name_gold(store)
+
+
 def backfill_gold(
     gold: Table,
-    candles: DataFrame,
+    candles: Candles,
     observations: DataFrame,
     start: date,
     end: date,
@@ -72,6 +98,32 @@ def backfill_gold(
     gold.replace_between(features, start, end)
 
 
+def _seed_gold(store: Store, series: str, rows: int) -> bool:
+    """Build gold from the raw tables if the store has none, and tell whether that was so."""
+    store.gold().finish_interrupted(store.spark)
+    if files.exists(store.spark, store.gold().path):
+        return False
+    candles = _raw_candles(store)(date.min, date.max, None)
+    layers.rebuild_gold(store, candles, _macro_values(store, series), series=series, rows=rows)
+    return True
+
+
+def _raw_candles(store: Store) -> Candles:
+    raw = store.raw_candles()
+    raw.finish_interrupted(store.spark)
+
+    def read(start: date, end: date, instruments: Sequence[str] | None) -> DataFrame:
+        if instruments is None:
+            return raw.read_between(store.spark, start, end)
+        return raw.select(store.spark, start, end, inst_id=instruments)
+
+    return read
+
+
+def _macro_values(store: Store, series: str) -> DataFrame:
+    return store.raw_observations().select(store.spark, series_id=[series])
+
+
 def history_tables(path: str) -> tuple[Table, Table]:
     """The tables under ``path`` of what each fetch said, and of the versions derived from it."""
     levels, order = (by_period("year"),), ("series_id", "dt")
@@ -102,8 +154,13 @@ def load_observation_history(payloads: DataFrame, path: str, quarantine: Table)
     return versions
 
 
-def add_coverage_sketches(trades: DataFrame, path: str) -> Table:
-    """Store a summary of each day in ``trades``, in place of any earlier one for that day."""
-    sketches = Table(path, trade_flow.COVERAGE_SKETCHES, (by_period("month"),), ("dt",))
-    sketches.replace(trade_flow.coverage_sketches(trades), ["dt"])
+def add_coverage_sketches(trades: DataFrame, path: str, batch: str) -> Table:
+    """Store a summary of each day in a named batch of trades, beside those of other batches.
+
+    Readers combine them, so late trades add to their day. Repeating a batch changes nothing.
+    """
+    schema = schemas.extended(trade_flow.COVERAGE_SKETCHES, batch=schemas.STRING)
+    sketches = Table(path, schema, (by_period("month"),), ("dt",))
+    summaries = trade_flow.coverage_sketches(trades).withColumn("batch", F.lit(batch))
+    sketches.replace(summaries, ["dt", "batch"])
     return sketches

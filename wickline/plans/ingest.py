@@ -58,6 +58,16 @@ def land(rows: DataFrame, table: Table, key: str) -> None:
     table.replace(with_keys(rows, [key, "dt"]), [key, "dt"])
 
 
+def land_changes(batch: DataFrame, table: Table, keys: Sequence[str]) -> None:
+    """Replace the stored rows of those keys for which ``batch``, a cheap read, has other ones.
+
+    Services repeat long histories in every response, so most of a batch is usually no news.
+    """
+    with staged(table.changed_keys(batch, keys), "changed-keys") as changed:
+        if not changed.isEmpty():
+            table.replace(batch.join(changed, list(keys), "left_semi"), keys, touched=changed)
+
+
 def ingest(
     feed: Feed,
     payloads: DataFrame,
@@ -69,7 +79,8 @@ def ingest(
 ) -> None:
     """Land each key and day from the newest sound response that holds it. Other days stay.
 
-    Faulty responses go to ``quarantine``; ``report`` gets the rows written per key and day.
+    Faulty responses go to ``quarantine``; ``report`` gets the rows landed per key and day. A folder
+    is rewritten only if one of its days differs from what is stored.
     """
     keys = [feed.key, "dt"]
     with screened(feed, payloads, quarantine, strict=strict) as inspected:
@@ -78,7 +89,7 @@ def ingest(
             staged(schemas.conform(newest, table.schema), "batch") as batch,
             meanwhile(batch.sparkSession, lambda: report.overwrite(rows_per_day(batch, feed.key))),
         ):
-            table.replace(batch, keys, touched=batch)
+            land_changes(batch, table, keys)
 
 
 def ingest_candles(

@@ -1,4 +1,4 @@
-"""Full rebuilds of the silver and gold layers, and names for the raw tables."""
+"""Full rebuilds of the silver and gold layers."""
 
 from collections.abc import Mapping, Sequence
 
@@ -10,7 +10,7 @@ from wickline.functions.dates import DAY_MS, utc_date
 from wickline.operators.bars import time_bars
 from wickline.operators.features import daily_features, market_macro_features
 from wickline.operators.quality import screen_candles
-from wickline.plans.store import Store
+from wickline.plans.store import GOLD_NAME, Store
 from wickline.sources import catalog
 from wickline.sources.layouts import Level
 from wickline.sources.tables import Table
@@ -27,17 +27,29 @@ def import_history(store: Store, daily_candles: DataFrame, observations: DataFra
         store.raw_candles().overwrite(daily_candles)
 
 
-def register(spark: SparkSession, name: str, table: Table) -> None:
-    """Make a stored table, with all folders landed so far, available under a catalog name."""
-    catalog.register_external(spark, name, table)
-    if table.levels:
-        catalog.discover_partitions(spark, name)
-
-
 def rebuild_silver(spark: SparkSession, raw: Table, silver: Table, name: str) -> None:
     """Replace a named silver table by all of raw. Nothing is cleaned and nothing old remains."""
     raw.finish_interrupted(spark)
-    silver.overwrite(raw.read(spark), name=name, shuffle=raw.level_names != silver.level_names)
+    silver.overwrite(raw.read(spark), shuffle=raw.level_names != silver.level_names)
+    catalog.register(spark, name, silver)
+
+
+def rebuild_gold(
+    store: Store,
+    candles: DataFrame,
+    observations: DataFrame,
+    *,
+    series: str = defaults.VOLATILITY_INDEX,
+    rows: int = defaults.VOLATILITY_ROWS,
+) -> None:
+    """Replace the store's named gold table by the features of all ``candles``."""
+    store.gold().overwrite(market_macro_features(candles, observations, series=series, rows=rows))
+    name_gold(store)
+
+
+def name_gold(store: Store) -> None:
+    """Make the store's gold table, as it is now, available under its catalog name."""
+    catalog.register(store.spark, store.name(GOLD_NAME), store.gold())
 
 
 def publish_gold(

@@ -2,13 +2,16 @@
 
 import re
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from pathlib import Path
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from wickline import defaults
 from wickline.plans.store import Store
 from wickline.sources.catalog import escape_text, quote_name
+from wickline.sources.tables import Table
 from wickline.support import files
 
 REBUILD_SCRIPTS = tuple(
@@ -25,6 +28,7 @@ _PIECE = re.compile(
     re.VERBOSE | re.DOTALL,
 )
 _PLACEHOLDER = re.compile(r"\$\{(\w+)\}")
+_REPLACEMENT = re.compile(r"\$\{new:(\w+(?:/\w+)*)\}")
 
 
 def split_statements(script: str) -> list[str]:
@@ -45,12 +49,18 @@ def run_scripts(
 ) -> DataFrame:
     """Run the statements of each file in order and return the result of the last one.
 
-    ``${database}`` stands for a name. ``${root}``, ``${instrument}``, ``${series}`` and further
-    ``variables`` stand inside string literals. The first failure ends the run, and an unknown
-    placeholder does so before anything has run.
+    ``${database}`` stands for a name and ``${buckets}`` for a number. ``${root}``, the live tables
+    ``${raw_candles}`` and ``${raw_observations}``, ``${instrument}``, ``${series}`` and further
+    ``variables`` stand inside string literals. So does ``${new:<folder>}``: a fresh path, whose
+    content replaces that folder under the root once the statement has succeeded. The first failure
+    ends the run, and an unknown placeholder does so before anything has run.
     """
+    spark = store.spark
+    raw = {"raw_candles": store.raw_candles(), "raw_observations": store.raw_observations()}
     texts = {
-        "root": files.qualify(store.spark, store.root),
+        "root": files.qualify(spark, store.root),
+        **{name: files.qualify(spark, table.path) for name, table in raw.items()},
+        "buckets": str(store.n_buckets),
         "instrument": defaults.BENCHMARK,
         "series": defaults.VOLATILITY_INDEX,
         **(variables or {}),
@@ -72,7 +82,16 @@ def run_scripts(
         raise ValueError("the scripts hold no statement")
     for statement in statements[:-1]:
         # Commands run at once. A query would not, and so could not fail the run.
-        result = store.spark.sql(statement)
-        if result.columns:
+        if (result := _run(store, statement)).columns:
             result.write.format("noop").mode("overwrite").save()
-    return store.spark.sql(statements[-1])
+    return _run(store, statements[-1])
+
+
+def _run(store: Store, statement: str) -> DataFrame:
+    with ExitStack() as replacements:
+
+        def fresh_path(placeholder: re.Match) -> str:
+            table = Table(store.path(placeholder[1]), StructType())
+            return escape_text(replacements.enter_context(table.replacement(store.spark)))
+
+        return store.spark.sql(_REPLACEMENT.sub(fresh_path, statement))

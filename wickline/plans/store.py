@@ -11,7 +11,7 @@ from wickline import defaults, schemas
 from wickline.functions.dates import utc_date
 from wickline.sources import catalog
 from wickline.sources.candle_feed import CANDLE_FEED
-from wickline.sources.layouts import by_period, named_layout
+from wickline.sources.layouts import BUCKETS, by_period, named_layout
 from wickline.sources.observation_feed import OBSERVATION_FEED
 from wickline.sources.responses import Feed
 from wickline.sources.tables import Table
@@ -21,14 +21,27 @@ from wickline.support.scratch import new_folder
 # A compacted table replaces the one before it once a marker with this suffix stands beside it.
 LIVE_SUFFIX = ".live"
 
+# Silver is read by key and by date, so its folders divide both.
+SILVER_LAYOUT = "year_bucket"
+
+# A live feed needs small folders, since each batch rewrites those it touches. A catch-up of many
+# days at once is better served by large ones.
+LIVE_LAYOUTS = ("hour_bucket", "day_bucket", "day")
+
+# The name of the main gold table, as a folder and in the catalog.
+GOLD_NAME = "features"
+
 QUALITY_REPORT = schemas.schema_of(
     n_rows=schemas.LONG, min_dt=schemas.DATE, max_dt=schemas.DATE, n_missing=schemas.LONG
 )
 
 
-def feed_table(feed: Feed, path: str, layout: str, schema: StructType | None = None) -> Table:
+def feed_table(
+    feed: Feed, path: str, layout: str, schema: StructType | None = None, n_buckets: int = BUCKETS
+) -> Table:
     """A table of a feed's rows in one of the named layouts."""
-    return Table(path, schema or feed.row_schema, named_layout(layout, feed.key), feed.row_order)
+    levels = named_layout(layout, feed.key, n_buckets)
+    return Table(path, schema or feed.row_schema, levels, feed.row_order)
 
 
 def with_origin(schema: StructType) -> StructType:
@@ -42,7 +55,9 @@ def with_origin(schema: StructType) -> StructType:
 class Store:
     """The raw, silver and gold layers under one root, which is any path or URI Hadoop can write.
 
-    The layouts are those of ``named_layout`` and must stay the same for the life of a store.
+    The layouts are those of ``named_layout``, and ``LIVE_LAYOUTS`` for tables built from trades.
+    They and ``n_buckets``, which a large universe should raise, must stay the same for the life of
+    a store.
     """
 
     spark: SparkSession
@@ -50,7 +65,9 @@ class Store:
     database: str = "market"
     daily_layout: str = "month"
     intraday_layout: str = "key_day"
-    observation_layout: str = "year"
+    observation_layout: str = "year_bucket"
+    n_buckets: int = BUCKETS
+    live_layout: str = "hour_bucket"
 
     def path(self, *parts: str) -> str:
         """A location in the store."""
@@ -61,6 +78,10 @@ class Store:
         catalog.ensure_database(self.spark, self.database, self.path("catalog"))
         return f"{self.database}.{table}"
 
+    def table_of(self, feed: Feed, path: str, layout: str, schema: StructType | None = None) -> Table:
+        """A table of a feed's rows, with this store's number of buckets."""
+        return feed_table(feed, path, layout, schema, self.n_buckets)
+
     def raw_candles(self, bar: str = defaults.DAILY_BAR) -> Table:
         """The landed candles of one width: as last compacted, or else as first laid out."""
         if not bar.isalnum():
@@ -72,9 +93,9 @@ class Store:
         if live:
             generation = live[-1].removesuffix(LIVE_SUFFIX)
             layout = generation.partition("-")[2]
-            return feed_table(CANDLE_FEED, files.join(generations, generation), layout)
+            return self.table_of(CANDLE_FEED, files.join(generations, generation), layout)
         layout = self.daily_layout if bar == defaults.DAILY_BAR else self.intraday_layout
-        return feed_table(CANDLE_FEED, self.path("raw", "candles", bar), layout)
+        return self.table_of(CANDLE_FEED, self.path("raw", "candles", bar), layout)
 
     def compacted_candles(self, bar: str) -> str:
         """The folder that holds the compacted generations of a raw candle table."""
@@ -82,26 +103,20 @@ class Store:
 
     def raw_observations(self) -> Table:
         """The landed macro values."""
-        return feed_table(
-            OBSERVATION_FEED, self.path("raw", "observations"), self.observation_layout
-        )
+        path = self.path("raw", "observations")
+        return self.table_of(OBSERVATION_FEED, path, self.observation_layout)
 
     def silver_candles(self) -> Table:
         """The daily candles as of the last rebuild."""
-        return feed_table(CANDLE_FEED, self.path("silver", "candles"), self.daily_layout)
+        return self.table_of(CANDLE_FEED, self.path("silver", "candles"), SILVER_LAYOUT)
 
     def silver_observations(self) -> Table:
         """The macro values as of the last rebuild."""
-        path = self.path("silver", "observations")
-        return feed_table(OBSERVATION_FEED, path, self.observation_layout)
-
-    def gold(self, name: str = "features", schema: StructType = schemas.FEATURES) -> Table:
-        """An unpartitioned gold table, replaced whole by each run."""
-        return Table(self.path("gold", name), schema)
+        return self.table_of(OBSERVATION_FEED, self.path("silver", "observations"), SILVER_LAYOUT)
 
-    def gold_by_month(self) -> Table:
-        """The gold features in monthly folders, for jobs that update some rows."""
-        path = self.path("gold", "features_by_month")
+    def gold(self) -> Table:
+        """The features of all instruments, which the daily run replaces and other jobs update."""
+        path = self.path("gold", GOLD_NAME)
         return Table(path, schemas.FEATURES, (by_period("month"),), ("inst_id", "dt"))
 
     def quarantine(self, feed: Feed) -> Table:

@@ -150,5 +150,5 @@ def approx_trade_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct trades and active instruments per day and trailing week, from stored sketches."""
     path = scratch_store(spark, "coverage").path("coverage")
-    sketches = incremental.add_coverage_sketches(load(spark, data_dir, "trades"), path)
+    sketches = incremental.add_coverage_sketches(load(spark, data_dir, "trades"), path, "export")
     return trade_flow.daily_coverage(sketches.read(spark))

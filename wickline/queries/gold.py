@@ -36,7 +36,7 @@ def publish_gold_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored gold table of the benchmark against the volatility index, under public names."""
     gold = layers.publish_gold(
         *_silver(spark, data_dir),
-        scratch_store(spark, "gold-pair").gold("pair").path,
+        scratch_store(spark, "gold-pair").path("gold", "pair"),
         instruments=[defaults.BENCHMARK],
         series=defaults.VOLATILITY_INDEX,
         names=defaults.PAIR_COLUMNS,
@@ -114,11 +114,12 @@ FROM (SELECT {sql.QUALITY_COLUMNS} FROM gold WHERE inst_id = 'BTC-USDT')"""
 
 def incremental_gold_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored gold rows that fetched daily candles affect, after only those were rewritten."""
-    gold = scratch_store(spark, "gold-update").gold_by_month()
-    candles, observations = _silver(spark, data_dir)
-    incremental.build_gold(gold, candles, observations)
-    written = incremental.update_gold(gold, load(spark, data_dir, "candle_payloads"), observations)
-    return gold.read(spark).join(written, ["dt", "inst_id"], "left_semi")
+    store = scratch_store(spark, "gold-update")
+    candles, observations = (rows.distinct() for rows in _silver(spark, data_dir))
+    layers.import_history(store, candles, observations)
+    layers.rebuild_gold(store, store.raw_candles().read(spark), store.raw_observations().read(spark))
+    written = incremental.update_gold(store, load(spark, data_dir, "candle_payloads"))
+    return store.gold().read(spark).join(written, ["dt", "inst_id"], "left_semi")
 
 
 INCREMENTAL_GOLD_UPDATE_SQL = f"""
@@ -152,7 +153,7 @@ def gold_from_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     trades, observations = load(spark, data_dir, "trades"), load(
         spark, data_dir, "macro_observations"
     )
-    path = scratch_store(spark, "gold-from-trades").gold("trade_features").path
+    path = scratch_store(spark, "gold-from-trades").path("gold", "trade_features")
     return layers.publish_gold_from_trades(trades, observations, path).read(spark)
 
 
@@ -175,7 +176,8 @@ def _payloads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
 
 
 def _published(spark: SparkSession, data_dir: str) -> Table:
-    return layers.publish_gold(*_silver(spark, data_dir), scratch_store(spark, "gold").gold().path)
+    path = scratch_store(spark, "gold").path("gold", "published")
+    return layers.publish_gold(*_silver(spark, data_dir), path)
 
 
 def _store_with_history(spark: SparkSession, data_dir: str) -> Store:

@@ -118,7 +118,8 @@ wanted AS (
 runs AS (
     SELECT *, slot - row_number() OVER (PARTITION BY bar, inst_id ORDER BY slot) AS run FROM wanted
 )
-SELECT bar, inst_id, min(slot * width) AS from_ts, max(slot * width) AS to_ts, count(*) AS n_bars
+SELECT bar, inst_id, min(slot * width) AS from_ts, max((slot + 1) * width - 1) AS to_ts,
+    count(*) AS n_bars
 FROM (SELECT *, (slot - min(slot) OVER (PARTITION BY bar, inst_id, run)) // 300 AS page FROM runs)
 GROUP BY bar, inst_id, run, page"""
 

@@ -54,14 +54,14 @@ def register_raw_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     is_latest = F.col("dt") == candles.agg(F.max("dt")).first()[0]
 
     ingest.land(candles.where(~is_latest), raw, "inst_id")
-    layers.register(spark, name, raw)
+    catalog.register(spark, name, raw)
     counts = catalog.read_named(spark, name, raw).groupBy("inst_id").agg(
         F.count("*").alias("n_before")
     )
     before = materialize(counts, "rows-before")
 
     ingest.land(candles.where(is_latest), raw, "inst_id")
-    layers.register(spark, name, raw)
+    catalog.register(spark, name, raw)
     return (
         catalog.read_named(spark, name, raw)
         .groupBy("inst_id")
@@ -83,7 +83,7 @@ def register_raw_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     store = replace(scratch_store(spark, "register-observations"), observation_layout="key")
     raw, name = store.raw_observations(), store.name("raw_observations")
     raw.overwrite(load(spark, data_dir, "macro_observations"))
-    layers.register(spark, name, raw)
+    catalog.register(spark, name, raw)
     return (
         catalog.read_named(spark, name, raw)
         .groupBy("series_id")
@@ -136,7 +136,7 @@ def external_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The macro values, read through a catalog name given to their files where they lie."""
     table = Table(files.join(data_dir, "macro_observations.parquet"), schemas.OBSERVATIONS)
     name = scratch_store(spark, "external").name("observations")
-    layers.register(spark, name, table)
+    catalog.register(spark, name, table)
     return catalog.read_named(spark, name, table)
 
 

@@ -1,9 +1,11 @@
 """The streaming jobs, run until they have worked through an exported table's files."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline import schemas
-from wickline.plans.store import scratch_store
+from wickline.plans.store import Store, scratch_store
 from wickline.queries import shared_sql as sql
 from wickline.sources.datasets import load, load_stream
 from wickline.streaming import feeds, gold, trades
@@ -65,11 +67,9 @@ FROM (
 def stream_gold_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold features kept current as daily candles arrive, late ones included."""
     store = scratch_store(spark, "stream-gold")
-    candles, observations = load_stream(spark, data_dir, "daily_candles"), load(
-        spark, data_dir, "macro_observations"
-    )
-    gold.maintain_gold(store, candles, observations).awaitTermination()
-    return store.gold_by_month().read(spark)
+    store.raw_observations().overwrite(load(spark, data_dir, "macro_observations").distinct())
+    gold.maintain_gold(store, load_stream(spark, data_dir, "daily_candles")).awaitTermination()
+    return store.gold().read(spark)
 
 
 STREAM_GOLD_FEATURES_SQL = f"""
@@ -79,7 +79,7 @@ SELECT {sql.GOLD_COLUMNS} FROM gold"""
 
 def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute bars from a trade feed that repeats trades and delivers some too late."""
-    store = scratch_store(spark, "stream-bars")
+    store = _catch_up_store(spark, "stream-bars")
     trades.build_minute_bars(store, load_stream(spark, data_dir, "trades")).awaitTermination()
     return trades.minute_bars_table(store).read(spark)
 
@@ -113,7 +113,7 @@ QUALIFY row_number() OVER (PARTITION BY inst_id ORDER BY ts DESC, trade_id DESC)
 
 def stream_trading_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instrument's spells of activity, between which silences and outages show."""
-    store = scratch_store(spark, "stream-spells")
+    store = _catch_up_store(spark, "stream-spells")
     trades.track_spells(store, load_stream(spark, data_dir, "trades")).awaitTermination()
     return trades.spells_table(store).read(spark).select(*trades.SPELLS.names)
 
@@ -127,3 +127,8 @@ WITH marked AS (
 SELECT inst_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS n_trades
 FROM (SELECT *, sum(starts::INT) OVER (PARTITION BY inst_id ORDER BY ts) AS spell FROM marked)
 GROUP BY inst_id, spell"""
+
+
+def _catch_up_store(spark: SparkSession, label: str) -> Store:
+    """A new store with daily folders, since an export delivers weeks of trades at once."""
+    return replace(scratch_store(spark, label), live_layout="day")

@@ -1,5 +1,7 @@
 """Names for stored tables, so that SQL users can query them."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.sources.tables import Table
@@ -23,25 +25,52 @@ def ensure_database(spark: SparkSession, database: str, location: str) -> None:
 
 
 def register_external(spark: SparkSession, name: str, table: Table) -> None:
-    """Declare a table over existing files unless the name is taken.
+    """Declare a table over existing files, unless the name already stands for just that.
 
-    No data is copied and dropping the table leaves the files. Its partitions become visible
-    with ``discover_partitions``.
+    An external table of that name with another location or layout is declared anew. No data is
+    copied and dropping the table leaves the files. Its partitions become visible with
+    ``discover_partitions``.
     """
+    location = files.qualify(spark, table.path)
+    if spark.catalog.tableExists(quote_name(name)):
+        if _is_declared(spark, name, table, location):
+            return
+        if spark.catalog.getTable(quote_name(name)).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is not an external table; dropping it would lose its data")
+        spark.sql(f"DROP TABLE {quote_name(name)}")
     columns = ", ".join(
         f"{quote_name(field.name)} {field.dataType.simpleString()}" for field in table.stored_schema
     )
     levels = ", ".join(map(quote_name, table.level_names))
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {quote_name(name)} ({columns}) USING PARQUET "
+        f"CREATE TABLE {quote_name(name)} ({columns}) USING PARQUET "
         + (f"PARTITIONED BY ({levels}) " if levels else "")
-        + f"LOCATION '{escape_text(files.qualify(spark, table.path))}'"
+        + f"LOCATION '{escape_text(location)}'"
     )
 
 
 def discover_partitions(spark: SparkSession, name: str) -> None:
-    """Make the folders that have landed since the last discovery visible."""
-    spark.catalog.recoverPartitions(quote_name(name))
+    """Make the folders that have landed since the last discovery visible, and forget lost ones."""
+    spark.sql(f"MSCK REPAIR TABLE {quote_name(name)} SYNC PARTITIONS")
+
+
+def register(spark: SparkSession, name: str, table: Table) -> None:
+    """Make a stored table, as it is now, available under a catalog name."""
+    register_external(spark, name, table)
+    if table.levels:
+        discover_partitions(spark, name)
+    else:
+        spark.catalog.refreshTable(quote_name(name))
+
+
+def _is_declared(spark: SparkSession, name: str, table: Table, location: str) -> bool:
+    described = spark.sql(f"DESCRIBE EXTENDED {quote_name(name)} AS JSON").first()[0]
+    details = json.loads(described)
+    return (
+        files.qualify(spark, details.get("location", "/")) == location
+        and details.get("partition_columns", []) == table.level_names
+        and {column["name"] for column in details["columns"]} == set(table.stored_schema.names)
+    )
 
 
 def read_named(spark: SparkSession, name: str, table: Table) -> DataFrame:

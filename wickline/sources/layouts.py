@@ -6,7 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-LAYOUTS = ("key_day", "key", "day", "month", "year")
+from wickline.functions.dates import utc_hour
+
+LAYOUTS = ("key_day", "key", "day", "month", "year", "month_bucket", "year_bucket")
+BUCKETS = 8
 
 # How many characters of yyyy-mm-dd name each period.
 _PERIOD_LENGTHS = {"year": 4, "month": 7, "day": 10}
@@ -18,13 +21,16 @@ class Level:
 
     It is a column of the table unless ``derive`` computes it, as text, from other columns. The
     values of a ``dated`` level are leading parts of ISO dates. A level ``per_key`` has as many
-    folders as there are instruments or series.
+    folders as there are instruments or series. A level that ``hashes`` a key column gives any
+    value of it a folder through ``bucket_of``.
     """
 
     name: str
     derive: Callable[[], Column] | None = None
     dated: bool = False
     per_key: bool = False
+    hashes: str | None = None
+    bucket_of: Callable[[Column], Column] | None = None
 
     def text(self) -> Column:
         """The value in the folder name of a row."""
@@ -37,17 +43,31 @@ def by_period(period: str, day: Callable[[], Column] = lambda: F.col("dt")) -> L
     return Level(period, lambda: F.substring(day().cast("string"), 1, length), dated=True)
 
 
+def by_hour(ts: str) -> Level:
+    """A folder per UTC hour of an instant, to stand below one per day."""
+    return Level("hour", lambda: utc_hour(ts).cast("string"))
+
+
 def by_hash(key: str, n_buckets: int) -> Level:
-    """A fixed number of folders, each with all rows of some keys."""
-    return Level("bucket", lambda: F.pmod(F.xxhash64(key), F.lit(n_buckets)).cast("string"))
+    """A fixed number of folders, each with all rows of some keys.
+
+    The number is part of the folder names, so a writer that assumes another one is refused.
+    """
+
+    def bucket_of(value: Column) -> Column:
+        return F.pmod(F.xxhash64(value), F.lit(n_buckets)).cast("string")
+
+    name = f"bucket_of_{n_buckets}"
+    return Level(name, lambda: bucket_of(F.col(key)), hashes=key, bucket_of=bucket_of)
 
 
-def named_layout(name: str, key: str) -> tuple[Level, ...]:
+def named_layout(name: str, key: str, n_buckets: int = BUCKETS) -> tuple[Level, ...]:
     """The folder levels of a table with the columns ``key`` and ``dt``.
 
     ``key_day`` replaces a day without reading anything, but daily data then has one row per
     file. ``day``, ``month`` and ``year`` keep files large and let a batch of recent days touch
-    few folders. ``key`` suits readers who want a few instruments over their whole history.
+    few folders. ``key`` suits readers who want a few instruments over their whole history. The
+    ``bucket`` layouts serve both: a batch or a reader of few keys touches a part of each period.
     """
     own, day = Level(key, per_key=True), Level("dt", dated=True)
     layouts = {
@@ -56,6 +76,8 @@ def named_layout(name: str, key: str) -> tuple[Level, ...]:
         "day": (day,),
         "month": (by_period("month"),),
         "year": (by_period("year"),),
+        "month_bucket": (by_period("month"), by_hash(key, n_buckets)),
+        "year_bucket": (by_period("year"), by_hash(key, n_buckets)),
     }
     if name not in LAYOUTS:
         raise ValueError(f"the layout must be one of {', '.join(LAYOUTS)}, not {name!r}")

@@ -3,17 +3,18 @@
 Spark's dynamic overwrite swaps a folder by deleting it and moving the new one in. When the new
 folder carries rows over from the old one, a stop between the two would lose them for good. Such
 rewrites are therefore staged under ``_pending`` first, and the next writer publishes whatever an
-interrupted one left there. A table takes one writer at a time.
+interrupted one left there. A whole table is likewise written beside the old one, which serves
+readers until the new one is complete. A table takes one writer at a time.
 """
 
 import json
 import secrets
 import uuid
-from collections.abc import Callable, Sequence
-from contextlib import nullcontext
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, replace
 from datetime import date
-from itertools import islice
+from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -21,22 +22,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wickline import schemas
+from wickline.functions.dates import date_literal
 from wickline.sources.layouts import Level
 from wickline.support import files
 from wickline.support.scratch import staged
-from wickline.support.skew import split_hot_groups, spread
+from wickline.support.skew import count_copies, spread
 
 # Spark skips names that start with an underscore when it reads a table.
 _PENDING = "_pending"
 _REPLACES = "_REPLACES"
 _READY = "_READY"
+_CLEARED = "_CLEARED"
 _PUBLISHED = "_PUBLISHED"
+_ROWS = "rows"
+
+_COPIES_AT_ONCE = 100_000
 
 # The folder value that Spark writes for empty text, and reads back as null.
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
-_NAMES_CHECKED = 100
-
 FolderValues = tuple[str, ...]
 
 
@@ -62,21 +66,39 @@ class Table:
 
     def read(self, spark: SparkSession, folders: Sequence[str] | None = None) -> DataFrame:
         """All rows, or those in the given folders. A missing table is an empty one."""
-        if folders is None:
-            paths = [self.path] if files.exists(spark, self.path) else []
-        else:
-            paths = [files.join(self.path, folder) for folder in folders]
-        if not paths:
-            return self._no_rows(spark)
-        reader = spark.read.schema(schemas.widened(self.stored_schema))
-        if folders is not None:
-            reader = reader.option("basePath", self.path)
-        return self.restore(reader.parquet(*paths))
+        return self.restore(self._scan(spark, folders))
+
+    def select(
+        self,
+        spark: SparkSession,
+        start: date = date.min,
+        end: date = date.max,
+        **keys: Sequence[str] | None,
+    ) -> DataFrame:
+        """The rows in a closed range of ``dt`` whose key columns have the given values.
+
+        The conditions are repeated on the derived folder levels, so that the scan skips folders.
+        """
+        stored, wanted = self._scan(spark), {k: v for k, v in keys.items() if v is not None}
+        is_ranged = (start, end) != (date.min, date.max)
+        for level in self.levels:
+            if level.hashes in wanted:
+                buckets = [level.bucket_of(F.lit(value)) for value in wanted[level.hashes]]
+                stored = stored.where(F.col(level.name).isin(buckets))
+            elif level.dated and level.derive and is_ranged:
+                period = F.col(level.name)
+                first = F.left(F.lit(start.isoformat()), F.length(period))
+                stored = stored.where(period.between(first, F.lit(end.isoformat())))
+        if is_ranged:
+            stored = stored.where(F.col("dt").between(date_literal(start), date_literal(end)))
+        rows = self.restore(stored)
+        return reduce(DataFrame.where, (F.col(k).isin(list(v)) for k, v in wanted.items()), rows)
 
     def read_between(self, spark: SparkSession, start: date, end: date) -> DataFrame:
         """The rows whose ``dt`` is in a closed range. Other dates' folders are not listed."""
         folders = self.folders_between(spark, start, end) if self.levels else None
-        return self.read(spark, folders).where(F.col("dt").between(start, end))
+        in_range = F.col("dt").between(date_literal(start), date_literal(end))
+        return self.read(spark, folders).where(in_range)
 
     def restore(self, stored: DataFrame) -> DataFrame:
         """Scanned rows in the table's own columns, with empty keys as they were written."""
@@ -129,19 +151,29 @@ class Table:
         wanted = {values[:depth] for values in touched for depth in depths}
         return self.folders(spark, wanted.__contains__)
 
-    def overwrite(self, rows: DataFrame, *, name: str | None = None, shuffle: bool = True) -> None:
-        """Replace the whole table, and with ``name`` its catalog entry.
+    def overwrite(self, rows: DataFrame, *, shuffle: bool = True) -> None:
+        """Replace the whole table, once all new rows are written.
 
         Pass ``shuffle=False`` if each task already holds rows of few folders.
         """
-        spark = rows.sparkSession
+        with self.replacement(rows.sparkSession) as path:
+            self._writer(rows, shuffle).save(path)
+
+    @contextmanager
+    def replacement(self, spark: SparkSession) -> Iterator[str]:
+        """A new path to write a whole table to. It takes this one's place if the block succeeds."""
+        self._finish_replacement(spark)
         self._refuse_other_content(spark)
-        writer = self._writer(rows, shuffle).mode("overwrite")
-        writer = writer.option("partitionOverwriteMode", "static")
-        if name is None:
-            writer.save(self.path)
-        else:
-            writer.option("path", files.qualify(spark, self.path)).saveAsTable(name)
+        staging = files.join(self._replacements, uuid.uuid4().hex)
+        try:
+            yield files.qualify(spark, files.join(staging, _ROWS))
+        except BaseException:
+            files.remove_own(spark, staging)
+            raise
+        files.touch(spark, files.join(staging, _READY))
+        self._switch_to(spark, staging)
+        files.remove_own(spark, files.join(staging, _READY))
+        files.remove_own(spark, staging)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at the stored ones."""
@@ -177,6 +209,18 @@ class Table:
 
         self.merge(batch, combine, touched)
 
+    def changed_keys(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The keys for which ``batch`` does not hold exactly the stored rows, copy for copy."""
+        self.finish_interrupted(batch.sparkSession)
+        fetched = batch.select(*keys).distinct()
+        if not (folders := self.folders_touched_by(batch)):
+            return fetched
+        stored = self.read(batch.sparkSession, folders).join(fetched, list(keys), "left_semi")
+        signed = schemas.conform(batch, self.schema).withColumn("_sign", F.lit(1))
+        both = signed.unionByName(stored.withColumn("_sign", F.lit(-1)))
+        surplus = both.groupBy(*self.schema.names).agg(F.sum("_sign").alias("_surplus"))
+        return surplus.where(F.col("_surplus") != 0).select(*keys).distinct()
+
     def merge(
         self,
         batch: DataFrame,
@@ -220,7 +264,8 @@ class Table:
         files.remove_own(spark, staging)
 
     def finish_interrupted(self, spark: SparkSession) -> None:
-        """Check the stored layout, and publish a rewrite that a stopped writer had staged."""
+        """Check the stored layout, and publish what a stopped writer had staged."""
+        self._finish_replacement(spark)
         self._stored_levels(spark)
         for name in files.children(spark, files.join(self.path, _PENDING)):
             staging = files.join(self.path, _PENDING, name)
@@ -229,6 +274,58 @@ class Table:
                 self._publish(spark, staging)
                 files.touch(spark, files.join(staging, _PUBLISHED))
 
+    @property
+    def _replacements(self) -> str:
+        """The folder beside the table in which whole new versions are written."""
+        parent, _, name = self.path.rstrip("/").rpartition("/")
+        return f"{parent or '.'}/_{name}.next"
+
+    def _unfinished_replacement(self, spark: SparkSession) -> str | None:
+        """A complete new version whose writer stopped before it had taken the table's place."""
+        for name in files.children(spark, self._replacements):
+            markers = files.children(spark, files.join(self._replacements, name))
+            if _READY in markers and _PUBLISHED not in markers:
+                return files.join(self._replacements, name)
+        return None
+
+    def _finish_replacement(self, spark: SparkSession) -> None:
+        if staging := self._unfinished_replacement(spark):
+            self._switch_to(spark, staging)
+            files.touch(spark, files.join(staging, _PUBLISHED))
+
+    def _switch_to(self, spark: SparkSession, staging: str) -> None:
+        """Empty the table and move the new files in. No task runs, and a repeat does no harm."""
+        rows, cleared = files.join(staging, _ROWS), files.join(staging, _CLEARED)
+        if not files.exists(spark, self.path):
+            files.touch(spark, cleared)
+            files.move(spark, rows, self.path)
+            return
+        if not files.exists(spark, cleared):
+            # Without rows, a partitioned write leaves no data file.
+            nothing = spark.range(0, numPartitions=1).withColumn("part", F.col("id"))
+            writer = nothing.write.option("partitionOverwriteMode", "static").partitionBy("part")
+            writer.mode("overwrite").parquet(self.path)
+            files.touch(spark, cleared)
+        for name in files.children(spark, rows):
+            if not name.startswith(("_", ".")):
+                files.move(spark, files.join(rows, name), files.join(self.path, name))
+
+    def _scan(self, spark: SparkSession, folders: Sequence[str] | None = None) -> DataFrame:
+        """The stored rows with their folder levels, also while a stopped switch is unfinished."""
+        roots = [self.path]
+        if staging := self._unfinished_replacement(spark):
+            if folders is not None:
+                raise RuntimeError(f"{self.path} is half replaced; run its job again")
+            has_moved = files.exists(spark, files.join(staging, _CLEARED))
+            roots = [files.join(staging, _ROWS), *roots[:has_moved]]
+        schema = schemas.widened(self.stored_schema)
+        if folders:
+            paths = (files.join(self.path, folder) for folder in folders)
+            return spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+        found = [root for root in roots if folders is None and files.exists(spark, root)]
+        scans = [spark.read.schema(schema).parquet(root) for root in found]
+        return reduce(DataFrame.unionByName, scans or [spark.read.schema(schema).parquet().limit(0)])
+
     def _update(
         self, spark: SparkSession, folders: Sequence[str], change: Callable[[DataFrame], DataFrame]
     ) -> None:
@@ -268,11 +365,13 @@ class Table:
         if not any(level.per_key for level in self.levels):
             # Rebalancing splits a large folder over many tasks and merges small ones.
             return rows.hint("rebalance", *names)
-        # Folders per key are many and small: one file each, unless one is too big for a task.
-        split = split_hot_groups(rows, names)
-        if split is None:
-            return spread(rows, *names)
-        return spread(split.ordinary, *names).unionByName(split.hot.repartition(split.n_hot_blocks))
+        # A folder per key is one file. The calendar bounds its distinct rows, and copies travel as
+        # a count, which the writing task expands in steps that keep the arrays small.
+        counted = spread(count_copies(rows, "_copies"), *names)
+        steps = F.sequence(F.col("_copies"), F.lit(1), F.lit(-_COPIES_AT_ONCE))
+        copies = F.array_repeat(F.lit(0), F.least("_left", F.lit(_COPIES_AT_ONCE)).cast("int"))
+        repeated = counted.withColumn("_left", F.explode(steps)).withColumn("_copy", F.explode(copies))
+        return repeated.select(*rows.columns)
 
     def _require_levels(self) -> None:
         if not self.levels:
@@ -290,8 +389,8 @@ class Table:
 
     def _refuse_other_content(self, spark: SparkSession) -> None:
         """Overwriting clears the path, so a mistaken one must not take other data with it."""
-        for name in islice(files.iterate(spark, self.path), _NAMES_CHECKED):
-            if not (name.startswith(("_", ".")) or name.endswith(".parquet") or "=" in name):
+        for name in files.iterate(spark, self.path):
+            if not (name.startswith(("_", ".", "part-")) or "=" in name):
                 raise ValueError(f"{self.path} is not a Parquet table: it holds {name!r}")
 
     def _no_rows(self, spark: SparkSession) -> DataFrame:

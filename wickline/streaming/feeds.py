@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wickline import schemas
 from wickline.functions.dates import HOUR_MS, bucket_start, utc_date
 from wickline.plans.ingest import keep_newest
-from wickline.plans.store import Store, feed_table, with_origin
+from wickline.plans.store import Store, with_origin
 from wickline.sources import responses
 from wickline.sources.candle_feed import CANDLE_FEED
 from wickline.sources.layouts import Level, by_period
@@ -35,7 +35,7 @@ def candles_table(store: Store) -> Table:
 def observations_table(store: Store) -> Table:
     """The current value of each series and date."""
     path, schema = store.path("live", "observations"), with_origin(schemas.OBSERVATIONS)
-    return feed_table(OBSERVATION_FEED, path, store.observation_layout, schema)
+    return store.table_of(OBSERVATION_FEED, path, store.observation_layout, schema)
 
 
 def health_table(store: Store) -> Table:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wickline import defaults
-from wickline.operators.recompute import features_after_change
+from wickline.operators.selection import with_keys
+from wickline.plans.incremental import apply_candles
 from wickline.plans.store import Store
 from wickline.streaming import batches
 
@@ -12,24 +13,17 @@ from wickline.streaming import batches
 def maintain_gold(
     store: Store,
     candles: DataFrame,
-    observations: DataFrame,
     every: str | None = None,
     *,
     series: str = defaults.VOLATILITY_INDEX,
     rows: int = defaults.VOLATILITY_ROWS,
 ) -> StreamingQuery:
-    """Upsert each arriving candle into the store's monthly gold, and correct the rows after it.
+    """Land each arriving candle once, upsert its gold row and correct the rows after it.
 
-    Gold keeps every close, so it serves as the state: a late candle finds its neighbours there.
+    The store's raw tables serve as the state: a late candle finds its neighbours there.
     """
-    gold = store.gold_by_month()
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        gold.finish_interrupted(spark)
-        affected = features_after_change(
-            gold.read(spark), batch, observations, series=series, rows=rows
-        )
-        gold.replace(affected, ["inst_id", "dt"])
+        apply_candles(store, batch.distinct(), series=series, rows=rows)
 
-    return batches.start(store, "gold", candles.select("inst_id", "dt", "close"), update, every)
+    return batches.start(store, "gold", with_keys(candles, ["inst_id", "dt"]), update, every)

@@ -1,10 +1,11 @@
 """Bars, a price board and spells of activity from a live trade feed.
 
-A trade can be repeated at any distance, so the trades seen so far are kept in daily folders
-rather than in the state store. A copy has the ``ts`` of its original, which lets a batch read
-only the days, and within them the time span, that it touches.
+A trade can be repeated at any distance, so the trades seen so far are kept in folders rather
+than in the state store. A copy has the ``ts`` and instrument of its original, so a batch reads only
+the folders it touches, and narrows their rows down to its own before anything is shuffled.
 """
 
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -18,10 +19,11 @@ from wickline.operators.bars import TRADE_ORDER, time_bars
 from wickline.operators.selection import valid_trades
 from wickline.operators.trade_flow import LATE_AFTER_MS, arrival_delay
 from wickline.plans.store import Store
-from wickline.sources.layouts import by_hash, by_period
+from wickline.sources.layouts import by_hash, by_hour, by_period
 from wickline.sources.tables import Table
 from wickline.streaming import batches
 from wickline.support.parallel import meanwhile
+from wickline.support.skew import broadcast_if_small
 
 MINUTE_BARS = schemas.schema_of(
     inst_id=schemas.STRING,
@@ -39,8 +41,6 @@ SPELLS = schemas.schema_of(
     inst_id=schemas.STRING, first_ts=schemas.LONG, last_ts=schemas.LONG, n_trades=schemas.LONG
 )
 
-BOARD_BUCKETS = 8
-
 _COUNTED_TRADES = schemas.schema_of(
     trade_id=schemas.LONG,
     inst_id=schemas.STRING,
@@ -48,48 +48,46 @@ _COUNTED_TRADES = schemas.schema_of(
     price=schemas.DOUBLE,
     qty=schemas.DOUBLE,
 )
-_SEEN_TRADES = schemas.schema_of(trade_id=schemas.LONG, ts=schemas.LONG, batch_id=schemas.LONG)
+_SEEN_TRADES = schemas.schema_of(
+    trade_id=schemas.LONG, inst_id=schemas.STRING, ts=schemas.LONG, batch_id=schemas.LONG
+)
 
 
 def minute_bars_table(store: Store) -> Table:
     """The one-minute bars."""
-    return _daily_table(store, "minute_bars", MINUTE_BARS)
+    return _live_table(store, "minute_bars", MINUTE_BARS)
 
 
 def late_trades_table(store: Store) -> Table:
     """The trades that arrived too late for their bar, each once."""
-    return _daily_table(store, "late_trades", schemas.TRADES)
+    return _live_table(store, "late_trades", schemas.TRADES)
 
 
-def price_board_table(store: Store, n_buckets: int = BOARD_BUCKETS) -> Table:
+def price_board_table(store: Store) -> Table:
     """Each instrument's last price and the range of its latest trading day."""
-    levels = (by_hash("inst_id", n_buckets),)
+    levels = (by_hash("inst_id", store.n_buckets),)
     return Table(store.path("live", "price_board"), PRICE_BOARD, levels, ("inst_id",))
 
 
 def spells_table(store: Store) -> Table:
     """The spells of activity, filed under the day they end on, with the batch that wrote them."""
-    return _daily_table(store, "spells", schemas.extended(SPELLS, batch_id=schemas.LONG), "last_ts")
+    table = _live_table(store, "spells", schemas.extended(SPELLS, batch_id=schemas.LONG), "last_ts")
+    return replace(table, levels=tuple(level for level in table.levels if level.name != "hour"))
 
 
 def build_minute_bars(
     store: Store, trades: DataFrame, every: str | None = None, late_after_ms: int = LATE_AFTER_MS
 ) -> StreamingQuery:
     """Keep the minute bars current. Each batch rebuilds the bars that it has trades for."""
-    counted = _daily_table(store, "counted_trades", _COUNTED_TRADES)
+    counted = _live_table(store, "counted_trades", _COUNTED_TRADES)
     bars, late = minute_bars_table(store), late_trades_table(store)
     minute = bucket_start("ts", MINUTE_MS)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         spark, is_late = batch.sparkSession, arrival_delay() > late_after_ms
         on_time = batch.where(~is_late).select(*_COUNTED_TRADES.names)
-        touched = on_time.select("inst_id", minute.alias("minute"))
-        earlier = (
-            _stored_around(counted, on_time, MINUTE_MS)
-            .withColumn("minute", minute)
-            .join(touched.distinct(), ["inst_id", "minute"], "left_semi")
-            .drop("minute")
-        )
+        touched = on_time.select("inst_id", minute.alias("ts"))
+        earlier = _stored_around(counted, on_time, MINUTE_MS)
         rebuilt = time_bars(earlier.unionByName(on_time), MINUTE_MS)
         too_late = batch.where(is_late).distinct()
         # A repeated append is harmless, since bars count a trade once.
@@ -97,7 +95,7 @@ def build_minute_bars(
             meanwhile(spark, lambda: counted.append(on_time)),
             meanwhile(spark, lambda: late.add_missing(too_late, ["trade_id"])),
         ):
-            bars.replace(rebuilt, ["inst_id", "ts"], touched.withColumnRenamed("minute", "ts"))
+            bars.replace(rebuilt, ["inst_id", "ts"], touched)
 
     return batches.start(store, "minute_bars", valid_trades(trades), update, every)
 
@@ -123,14 +121,14 @@ def latest_prices(trades: DataFrame) -> DataFrame:
 
 
 def maintain_price_board(
-    store: Store, trades: DataFrame, every: str | None = None, n_buckets: int = BOARD_BUCKETS
+    store: Store, trades: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep the price board current.
 
-    Each bucket's changes are written by one task, so a large universe needs more of them. Their
-    number must stay the same for the life of the board.
+    Each bucket's changes are written by one task, so a large universe needs a store with more
+    of them.
     """
-    prices, board = latest_prices(trades), price_board_table(store, n_buckets)
+    prices, board = latest_prices(trades), price_board_table(store)
     return batches.start_upserts(store, "price_board", prices, board, ["inst_id"], every)
 
 
@@ -153,14 +151,16 @@ def track_spells(
     """Keep the spells current. A silence longer than ``gap_ms`` ends a spell.
 
     Unseen trades are summed per slot of ``gap_ms``, within which they are surely one spell. That
-    leaves an instrument a few rows per day to merge with the stored spells they can reach.
+    leaves an instrument a few rows per day to merge with the stored spells they can reach, which
+    lie in its bucket and end no earlier than that bucket's oldest trade in the batch.
     """
-    seen, spells = _daily_table(store, "seen_trades", _SEEN_TRADES), spells_table(store)
+    seen, spells = _live_table(store, "seen_trades", _SEEN_TRADES), spells_table(store)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        earliest = batch.agg(F.min("ts")).first()[0]
-        if earliest is None:
+        buckets = [level.text() for level in spells.levels if level.hashes]
+        earliest = {tuple(row[:-1]): row[-1] for row in batch.groupBy(*buckets).min("ts").collect()}
+        if not any(ts is not None for ts in earliest.values()):
             return
         earlier = _stored_around(seen, batch, 1).where(F.col("batch_id") < batch_id)
         pieces = (
@@ -179,9 +179,19 @@ def track_spells(
             joined = join_spells(stored.drop("batch_id").unionByName(pieces), gap_ms)
             return joined.withColumn("batch_id", F.lit(batch_id))
 
+        reach = {
+            bucket: (EPOCH + timedelta(days=(ts - gap_ms) // DAY_MS)).isoformat()
+            for bucket, ts in earliest.items()
+            if ts is not None
+        }
+
+        def is_in_reach(values: tuple[str, ...]) -> bool:
+            if len(values) < len(spells.levels):
+                return values[0] >= min(reach.values())
+            return values[0] >= reach.get(values[1:], date.max.isoformat())
+
         spells.finish_interrupted(spark)
-        reach = EPOCH + timedelta(days=(earliest - gap_ms) // DAY_MS)
-        folders = spells.folders_between(spark, reach, date.max)
+        folders = spells.folders(spark, is_in_reach)
         with meanwhile(spark, lambda: seen.append(batch.withColumn("batch_id", F.lit(batch_id)))):
             # Counts add up, so a repeated batch must find out that it was applied before.
             if spells.read(spark, folders).where(F.col("batch_id") == batch_id).isEmpty():
@@ -190,15 +200,20 @@ def track_spells(
     return batches.start(store, "spells", trades.select("trade_id", "inst_id", "ts"), update, every)
 
 
-def _daily_table(store: Store, name: str, schema: StructType, ts: str = "ts") -> Table:
-    return Table(store.path("live", name), schema, (by_period("day", lambda: utc_date(ts)),), (ts,))
+def _live_table(store: Store, name: str, schema: StructType, ts: str = "ts") -> Table:
+    day, bucket = by_period("day", lambda: utc_date(ts)), by_hash("inst_id", store.n_buckets)
+    layouts = {"hour_bucket": (day, by_hour(ts), bucket), "day_bucket": (day, bucket), "day": (day,)}
+    return Table(store.path("live", name), schema, layouts[store.live_layout], (ts,))
 
 
 def _stored_around(table: Table, batch: DataFrame, width: int) -> DataFrame:
-    """The stored trades that can share a bucket of ``width`` milliseconds with one in ``batch``."""
+    """The stored trades that share an instrument and a slot of ``width`` ms with one in ``batch``."""
     folders = table.folders_touched_by(batch)
     stored = table.read(batch.sparkSession, folders)
     if not folders:
         return stored
-    first, last = batch.agg(F.min("ts"), F.max("ts")).first()
-    return stored.where(F.col("ts").between(first - width + 1, last + width - 1))
+    slot = bucket_start("ts", width).alias("slot")
+    slots = batch.select("inst_id", slot).distinct()
+    first, last, count = slots.agg(F.min("slot"), F.max("slot"), F.count("*")).first()
+    near = stored.where(F.col("ts").between(first, last + width - 1)).select("*", slot)
+    return near.join(broadcast_if_small(slots, count), ["inst_id", "slot"], "left_semi").drop("slot")

@@ -69,6 +69,14 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is not in use."""
+    system, location = _locate(spark, source)
+    destination = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(target)
+    if system.exists(destination) or not system.rename(location, destination):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a staging file or folder that the caller made under a fresh name in this run."""
     system, location = _locate(spark, path)
