@@ -37,7 +37,9 @@ def test_updates_after_a_refresh_equal_a_full_rebuild(spark, store, tiny_dir, tm
 
     def assert_gold_is_current() -> None:
         raw = store.raw_candles().read(spark), store.raw_observations().read(spark)
-        assert_same_rows(spark.table(store.name("features")).drop("month"), market_macro_features(*raw))
+        assert_same_rows(
+            spark.table(store.name("features")).drop("month"), market_macro_features(*raw)
+        )
 
     nothing, arrivals = str(tmp_path / "nothing"), str(tmp_path / "arrivals")
     load(spark, tiny_dir, "candle_payloads").limit(0).write.parquet(nothing)

@@ -139,7 +139,9 @@ def test_a_request_covers_a_bar_stamped_in_the_afternoon(spark):
 def test_a_failed_gold_write_keeps_the_old_gold_and_is_resumed(spark, store, payloads, monkeypatch):
     refresh(store, *payloads)
     before = rows_of(store.gold().read(spark))
-    revision = candle_payloads(spark, candle_response(3, BTC, [bar(3, 8)])), observation_payloads(spark)
+    revision = (
+        candle_payloads(spark, candle_response(3, BTC, [bar(3, 8)])), observation_payloads(spark)
+    )
 
     def failing_features(*args, **options):
         failure = F.raise_error(F.lit("executor lost")).cast("double")
@@ -263,19 +265,25 @@ def test_stored_sketches_combine_over_a_range(spark, store):
 
 def test_names_and_scripts_follow_a_compaction(spark, store, payloads):
     name = store.name("raw")
-    layers.import_history(store, samples.candles(spark, history(BTC, [1])), samples.observations(spark, []))
+    layers.import_history(
+        store, samples.candles(spark, history(BTC, [1])), samples.observations(spark, [])
+    )
     catalog.register(spark, name, store.raw_candles())
     compaction.compact_candles(store, "1D", "year")
     ingest.ingest_candles(store, payloads[0])
     catalog.register(spark, name, store.raw_candles())
     assert spark.table(name).count() == 3
     assert rows_of(sql_scripts.run_scripts(store)) == [(3, day(0), day(2), 3)]
-    assert spark.table(store.name("pair")).count() == spark.table(store.name("silver_candles")).count() == 3
+    assert spark.table(store.name("pair")).count() == spark.table(
+        store.name("silver_candles")
+    ).count() == 3
 
 
 def test_a_failed_script_keeps_the_table_that_it_was_to_replace(spark, store, tmp_path):
     script = tmp_path / "script.sql"
-    script.write_text("INSERT OVERWRITE DIRECTORY '${new:gold/t}' USING PARQUET SELECT int('${value}') AS v")
+    script.write_text(
+        "INSERT OVERWRITE DIRECTORY '${new:gold/t}' USING PARQUET SELECT int('${value}') AS v"
+    )
     sql_scripts.run_scripts(store, [script], {"value": "1"})
     with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
         sql_scripts.run_scripts(store, [script], {"value": "one"})
@@ -327,7 +335,9 @@ def test_scripts_build_the_same_gold_as_the_library_under_any_root(spark, store,
         apart = Store(spark.newSession(), store.root, store.database)
         report = sql_scripts.run_scripts(apart, [script])
     assert rows_of(report) == [(86, day(0), day(4), 4)]
-    pair = Table(store.path("gold", "pair"), schemas.renamed(schemas.FEATURES, defaults.PAIR_COLUMNS))
+    pair = Table(
+        store.path("gold", "pair"), schemas.renamed(schemas.FEATURES, defaults.PAIR_COLUMNS)
+    )
     assert_same_rows(
         pair.read(spark), market_macro_features(candles, observations, instruments=[BTC])
     )

@@ -164,7 +164,10 @@ def test_a_late_trade_joins_two_spells_across_midnight(spark, store, tmp_path):
 
 @pytest.mark.parametrize(
     ("job", "table"),
-    [(trades.build_minute_bars, trades.minute_bars_table), (trades.track_spells, trades.spells_table)],
+    [
+        (trades.build_minute_bars, trades.minute_bars_table),
+        (trades.track_spells, trades.spells_table),
+    ],
 )
 def test_one_late_trade_rewrites_one_folder_of_a_long_history(spark, store, tmp_path, job, table):
     hours = [day * 24 + hour for day in range(3) for hour in (1, 5)]
@@ -183,7 +186,9 @@ def test_the_board_refuses_another_number_of_buckets(spark, store, tmp_path):
         rows = samples.arrow_table([trade(part, "A", part)], schemas.TRADES)
         pq.write_table(rows, tmp_path / f"{part}.parquet")
         arrivals = stream_parquet(spark, str(tmp_path), schemas.TRADES)
-        trades.maintain_price_board(replace(store, n_buckets=n_buckets), arrivals).awaitTermination()
+        trades.maintain_price_board(
+            replace(store, n_buckets=n_buckets), arrivals
+        ).awaitTermination()
 
     feed(0, 64)
     with pytest.raises(StreamingQueryException, match="bucket_of_64"):

@@ -89,7 +89,9 @@ def test_key_and_date_conditions_prune_folders(spark, tmp_path):
 
 @pytest.mark.parametrize("layout", ["month", None])
 def test_a_failed_task_leaves_the_old_table(spark, tmp_path, layout):
-    table = table_at(tmp_path / "t", layout) if layout else Table(f"{tmp_path}/t", CANDLE_FEED.row_schema)
+    table = table_at(tmp_path / "t", layout) if layout else Table(
+        f"{tmp_path}/t", CANDLE_FEED.row_schema
+    )
     old, new = (samples.candles(spark, history(name, [1, 2])) for name in "AB")
     table.overwrite(old)
     with pytest.raises(Exception, match="disk full"):
@@ -101,7 +103,9 @@ def test_a_failed_task_leaves_the_old_table(spark, tmp_path, layout):
 
 
 @pytest.mark.parametrize("n_moves", [0, 1])
-def test_a_stop_while_switching_tables_shows_the_whole_new_one(spark, tmp_path, monkeypatch, n_moves):
+def test_a_stop_while_switching_tables_shows_the_whole_new_one(
+    spark, tmp_path, monkeypatch, n_moves
+):
     table, move, moved = table_at(tmp_path / "t"), files.move, []
     table.overwrite(samples.candles(spark, history("OLD", [1, 2], first=30)))
     new = history("NEW", [3, 4], first=30)

@@ -95,7 +95,9 @@ def test_a_series_is_stale_after_three_usual_gaps_and_a_week(run):
 
 def test_outliers_need_thirty_returns(run):
     returns = [-0.01] * 15 + [0.01] * 14 + [0.5]
-    found = run("return_outliers", daily_candles=from_returns("A", returns) + from_returns("B", returns[1:]))
+    found = run(
+        "return_outliers", daily_candles=from_returns("A", returns) + from_returns("B", returns[1:])
+    )
     assert_same_rows(found, [("A", day(30), 100 * exp(0.49), 0.5, 0.5 / 0.014826)])
 
 
@@ -109,7 +111,9 @@ def test_the_first_broken_rule_is_the_verdict(run):
         *[candle("A", 5, 1.0, confirm=0)] * 2,
     ]
     faults = ["missing_price", "nonpositive_price", "bad_range", "bad_volume", "never_confirmed"]
-    expected = [("A", day(n), 1, fault) for n, fault in enumerate(faults)] + [("A", day(5), 2, "ok")]
+    expected = (
+        [("A", day(n), 1, fault) for n, fault in enumerate(faults)] + [("A", day(5), 2, "ok")]
+    )
     assert_same_rows(run("screen_daily_candles", daily_candles=rows), expected)
 
 
@@ -157,7 +161,11 @@ def test_a_revision_is_the_last_finite_version_minus_the_first(run):
 
 def test_the_60th_pair_has_the_first_correlation(run):
     index = series("VIXCLS", {n: 10.0 * 2 ** (n % 2) for n in range(61)})
-    found = run("rolling_macro_correlation", daily_candles=from_returns("A", [-0.1, 0.1] * 31), macro_observations=index)
+    found = run(
+        "rolling_macro_correlation",
+        daily_candles=from_returns("A", [-0.1, 0.1] * 31),
+        macro_observations=index,
+    )
     assert found.count() == 60
     assert_same_rows(found.dropna(), [("A", day(60), 0.1, -LN2, -1.0)])
 
@@ -189,12 +197,18 @@ def test_a_lead_needs_six_pairs(run):
     months = [(date(2024, month, 1) - JAN).days for month in range(1, 9)]
     levels = [0.0, 1.0, 3.0, 2.0, 6.0, 5.0, 5.5]
     closes = [candle(BTC, offset, exp(level)) for offset, level in zip(months[1:], levels)]
-    found = run("macro_lead_screen", daily_candles=closes, macro_observations=series("S", dict(zip(months, levels))))
+    found = run(
+        "macro_lead_screen",
+        daily_candles=closes,
+        macro_observations=series("S", dict(zip(months, levels))),
+    )
     assert_same_rows(found, [("S", 1, 6, 1.0)])
 
 
 def test_a_true_range_reaches_back_to_the_last_used_close(run):
-    rows = [candle("A", 0, 2.0, open=1.0, low=1.0), candle("A", 1, 3.0, high=2.0), candle("A", 5, 8.0)]
+    rows = [
+        candle("A", 0, 2.0, open=1.0, low=1.0), candle("A", 1, 3.0, high=2.0), candle("A", 5, 8.0)
+    ]
     squared = LN2**2 * (1.5 - 2 * LN2)
     assert_same_rows(run("range_volatility", daily_candles=rows), [
         ("A", day(0), sqrt(LN2 / 4), sqrt(squared), 1.0),
@@ -205,7 +219,9 @@ def test_a_true_range_reaches_back_to_the_last_used_close(run):
 def test_realized_volatility_crosses_midnight_but_no_gap(run):
     closes = {0: 2.0, 1: 0.5, 3: 100.0}
     rows = [candle("A", 1, close, slot * FIVE_MINUTES) for slot, close in closes.items()]
-    found = run("realized_volatility", intraday_candles=[candle("A", 0, 1.0, DAY_MS - FIVE_MINUTES), *rows])
+    found = run(
+        "realized_volatility", intraday_candles=[candle("A", 0, 1.0, DAY_MS - FIVE_MINUTES), *rows]
+    )
     assert_same_rows(found, [("A", day(1), 2, sqrt(5) * LN2, 2 * LN2, 2 * LN2)])
 
 
@@ -219,7 +235,9 @@ def test_the_101st_return_has_the_first_loss_limit_and_a_tie_is_no_breach(run):
 
 def test_a_backtest_counts_the_days_with_a_limit_and_their_breaches(run):
     rows = from_returns("A", [0.01] * 95 + [-0.01] * 5 + [0.02] * 19 + [-0.5])
-    assert_same_rows(run("value_at_risk_backtest", daily_candles=rows).select("n_days", "n_breaches"), [(20, 1)])
+    assert_same_rows(
+        run("value_at_risk_backtest", daily_candles=rows).select("n_days", "n_breaches"), [(20, 1)]
+    )
 
 
 def test_the_60th_pair_has_the_first_beta(run):
@@ -241,12 +259,20 @@ def test_ten_top_movers_with_ties_to_the_smaller_id(run):
     rows += history("FLAT", [1.0, 1.0]) + history("LOSS", [2.0, 1.0])
     rows += [candle("GAP", -1, 1.0), candle("GAP", 1, 9.0)]
     ups = [(day(1), "up", place, name, 2.0, LN2) for place, name in enumerate("BCDEFGHIJK", 1)]
-    assert_same_rows(run("daily_top_movers", daily_candles=rows), [*ups, (day(1), "down", 1, "LOSS", 1.0, -LN2)])
+    assert_same_rows(
+        run("daily_top_movers", daily_candles=rows), [*ups, (day(1), "down", 1, "LOSS", 1.0, -LN2)]
+    )
 
 
 def test_three_instruments_fill_the_first_second_and_fourth_quintile(run):
-    closes = {"A": (1.0, 2.0, 2.0), "B": (1.0, 2.0, 8.0), "C": (2.0, 1.0, 2.0), "D": (1.0, None, 2.0)}
-    rows = [candle(name, offset, close) for name in closes for offset, close in zip((0, 31, 60), closes[name])]
+    closes = {
+        "A": (1.0, 2.0, 2.0), "B": (1.0, 2.0, 8.0), "C": (2.0, 1.0, 2.0), "D": (1.0, None, 2.0)
+    }
+    rows = [
+        candle(name, offset, close)
+        for name in closes
+        for offset, close in zip((0, 31, 60), closes[name])
+    ]
     assert_same_rows(run("momentum_quintiles", daily_candles=rows), [
         (MAR, 1, 1, -LN2, LN2), (MAR, 2, 1, LN2, 0.0), (MAR, 4, 1, LN2, 2 * LN2)
     ])
@@ -264,7 +290,9 @@ def test_the_weekend_begins_at_midnight_utc(run):
     rows = [candle("A", 4, 2.0, 23 * HOUR_MS, open=1.0, volume=3.0), candle("A", 4, 1.0)]
     rows += [candle("A", 5, 1.0, volume=0.0), candle("A", 5, 1.0, FIVE_MINUTES, volume=-1.0)]
     assert_same_rows(run("intraday_seasonality", intraday_candles=rows), [
-        ("A", False, 23, 1, 3.0, LN2, 0.75), ("A", False, 0, 1, 1.0, 0.0, 0.25), ("A", True, 0, 1, 0.0, 0.0, None)
+        ("A", False, 23, 1, 3.0, LN2, 0.75),
+        ("A", False, 0, 1, 1.0, 0.0, 0.25),
+        ("A", True, 0, 1, 0.0, 0.0, None),
     ])
 
 
@@ -272,7 +300,9 @@ def test_a_liquid_pair_needs_thirty_common_days(run):
     rows = from_returns("A-USDT", [0.1, -0.1] * 15) + from_returns("B-USDT", [-0.2, 0.2] * 15)
     rows += history("C-USDT", [1.0] * 31) + history("D-USDT", [1.0, 2.0] * 15)
     assert_same_rows(run("liquid_correlation_matrix", daily_candles=rows), [
-        ("A-USDT", "B-USDT", 30, -0.02, -1.0), ("A-USDT", "C-USDT", 30, 0.0, None), ("B-USDT", "C-USDT", 30, 0.0, None)
+        ("A-USDT", "B-USDT", 30, -0.02, -1.0),
+        ("A-USDT", "C-USDT", 30, 0.0, None),
+        ("B-USDT", "C-USDT", 30, 0.0, None),
     ])
 
 
@@ -281,7 +311,10 @@ def test_a_request_fails_if_its_newest_response_does(run):
     responses += [candle_response(3, "B", ""), candle_response(4, "B", [])]
     found = run("failing_requests", candle_payloads=responses)
     sound_at = datetime(2024, 6, 1, 1, tzinfo=timezone.utc)
-    assert_same_rows(found.select("feed_key", "verdict", "last_sound_at", "n_faulty"), [("A", "json", sound_at, 1)])
+    assert_same_rows(
+        found.select("feed_key", "verdict", "last_sound_at", "n_faulty"),
+        [("A", "json", sound_at, 1)],
+    )
 
 
 def test_a_preview_names_the_first_action_that_applies(run):
@@ -309,7 +342,11 @@ def test_only_confirmed_bars_with_other_numbers_are_revisions(run):
 
 def test_macro_values_are_carried_over_nulls_however_old(run):
     observations = series("VIXCLS", {1: 14.0, 2: None}) + series("OUTPUTQ", {-900: 7.0, 9: 8.0})
-    found = run("features_with_carried_macro", daily_candles=history("A", [None, 1.0, 2.0]), macro_observations=observations)
+    found = run(
+        "features_with_carried_macro",
+        daily_candles=history("A", [None, 1.0, 2.0]),
+        macro_observations=observations,
+    )
     assert_same_rows(found, [
         ("A", day(0), None, None, None, None, None, None, 7.0),
         ("A", day(1), 1.0, 14.0, 0, None, None, None, 7.0),
@@ -320,7 +357,9 @@ def test_macro_values_are_carried_over_nulls_however_old(run):
 def test_a_day_closes_with_its_last_valid_trade(run):
     trades = [trade(2, "A", 5, 1.0, delay=DAY_MS), trade(1, "A", 5, 7.0), trade(3, "A", 6, None)]
     trades += [trade(4, "A", DAY_MS, 2.0), trade(5, "A", 3 * DAY_MS, 1.0)] * 2
-    found = run("gold_from_trades", trades=trades, macro_observations=series("VIXCLS", {1: 14.0}) * 2)
+    found = run(
+        "gold_from_trades", trades=trades, macro_observations=series("VIXCLS", {1: 14.0}) * 2
+    )
     assert_same_rows(found, [
         (day(0), "A", 1.0, None, None, None, 2),
         (day(1), "A", 2.0, LN2, 0.0, 14.0, 1),

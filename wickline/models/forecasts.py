@@ -97,8 +97,12 @@ def train_volatility(examples: DataFrame, before: date) -> LinearScore:
     training = known.select((outcome - F.col("size_20")).alias("label"), feature_vector(FEATURES))
     # Outcomes overlap, so it takes a horizon's worth of examples to learn as much as from one.
     penalty = _PRIOR_EXAMPLES * HORIZON_RETURNS / n_examples
-    change = LinearScore.of(LinearRegression(solver="normal", regParam=penalty).fit(training), FEATURES)
-    return LinearScore(change.intercept, {**change.weights, "size_20": change.weights["size_20"] + 1})
+    change = LinearScore.of(
+        LinearRegression(solver="normal", regParam=penalty).fit(training), FEATURES
+    )
+    return LinearScore(
+        change.intercept, {**change.weights, "size_20": change.weights["size_20"] + 1}
+    )
 
 
 def forecast_volatility(examples: DataFrame, model: LinearScore) -> DataFrame:

@@ -112,7 +112,9 @@ def _targets(releases: DataFrame, today: Column) -> DataFrame:
 def _market_vintages(candles: DataFrame) -> DataFrame:
     """The running total of all instruments' mean return, as a series published daily."""
     mean_move = F.avg(clamp("log_ret", -_LARGEST_MOVE, _LARGEST_MOVE))
-    return _running_total(daily_returns(candles).groupBy("dt").agg(mean_move.alias("move")), _MARKET)
+    return _running_total(
+        daily_returns(candles).groupBy("dt").agg(mean_move.alias("move")), _MARKET
+    )
 
 
 def _breadth_vintages(releases: DataFrame) -> DataFrame:

@@ -53,7 +53,9 @@ def regime_histories(
     return materialize(histories(days, "log_ret", "z", "band"), "regime-histories")
 
 
-def fit_regimes(histories: DataFrame, max_passes: int = 300, tolerance: float = 2e-5) -> RegimeModel:
+def fit_regimes(
+    histories: DataFrame, max_passes: int = 300, tolerance: float = 2e-5
+) -> RegimeModel:
     """Fit the model until a pass gains less than ``tolerance`` log-likelihood per return.
 
     Plain passes creep, so each step is stretched for as long as that pays (Salakhutdinov and

@@ -27,7 +27,7 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
 
 
 def _survey(edges: DataFrame) -> tuple[int, int | None]:
-    """How many nodes have several roots or are roots that have one, and the most edges of a node."""
+    """The number of nodes that are not yet in a single star, and the most edges of any node."""
     ends = F.array(
         F.struct(F.col("node").alias("id"), F.col("root").alias("root")),
         F.struct(F.col("root").alias("id"), F.col("root").alias("root")),

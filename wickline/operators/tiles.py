@@ -2,8 +2,9 @@
 
 Instruments that need comparing are hashed into blocks of a few tiles of a bounded size. A task gets
 two blocks, correlates their tiles with a few matrix products and emits only what it finds. Searches
-that may miss a few pairs first narrow them down by random-hyperplane hashing (Charikar, 2002), which
-puts alike histories in one bucket; a crowded bucket is cut into blocks in turn, so nothing is capped.
+that may miss a few pairs first narrow them down by random-hyperplane hashing (Charikar, 2002),
+which puts alike histories in one bucket; a crowded bucket is cut into blocks in turn, so nothing is
+capped.
 
 Histories are rows of ``inst_id`` and the arrays ``day`` and ``value``.
 """

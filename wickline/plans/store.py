@@ -78,7 +78,9 @@ class Store:
         catalog.ensure_database(self.spark, self.database, self.path("catalog"))
         return f"{self.database}.{table}"
 
-    def table_of(self, feed: Feed, path: str, layout: str, schema: StructType | None = None) -> Table:
+    def table_of(
+        self, feed: Feed, path: str, layout: str, schema: StructType | None = None
+    ) -> Table:
         """A table of a feed's rows, with this store's number of buckets."""
         return feed_table(feed, path, layout, schema, self.n_buckets)
 

@@ -117,7 +117,9 @@ def incremental_gold_update(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_store(spark, "gold-update")
     candles, observations = (rows.distinct() for rows in _silver(spark, data_dir))
     layers.import_history(store, candles, observations)
-    layers.rebuild_gold(store, store.raw_candles().read(spark), store.raw_observations().read(spark))
+    layers.rebuild_gold(
+        store, store.raw_candles().read(spark), store.raw_observations().read(spark)
+    )
     written = incremental.update_gold(store, load(spark, data_dir, "candle_payloads"))
     return store.gold().read(spark).join(written, ["dt", "inst_id"], "left_semi")
 

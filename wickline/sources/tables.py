@@ -324,7 +324,9 @@ class Table:
             return spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
         found = [root for root in roots if folders is None and files.exists(spark, root)]
         scans = [spark.read.schema(schema).parquet(root) for root in found]
-        return reduce(DataFrame.unionByName, scans or [spark.read.schema(schema).parquet().limit(0)])
+        return reduce(
+            DataFrame.unionByName, scans or [spark.read.schema(schema).parquet().limit(0)]
+        )
 
     def _update(
         self, spark: SparkSession, folders: Sequence[str], change: Callable[[DataFrame], DataFrame]
@@ -370,7 +372,9 @@ class Table:
         counted = spread(count_copies(rows, "_copies"), *names)
         steps = F.sequence(F.col("_copies"), F.lit(1), F.lit(-_COPIES_AT_ONCE))
         copies = F.array_repeat(F.lit(0), F.least("_left", F.lit(_COPIES_AT_ONCE)).cast("int"))
-        repeated = counted.withColumn("_left", F.explode(steps)).withColumn("_copy", F.explode(copies))
+        repeated = counted.withColumn("_left", F.explode(steps)).withColumn(
+            "_copy", F.explode(copies)
+        )
         return repeated.select(*rows.columns)
 
     def _require_levels(self) -> None:

@@ -202,12 +202,14 @@ def track_spells(
 
 def _live_table(store: Store, name: str, schema: StructType, ts: str = "ts") -> Table:
     day, bucket = by_period("day", lambda: utc_date(ts)), by_hash("inst_id", store.n_buckets)
-    layouts = {"hour_bucket": (day, by_hour(ts), bucket), "day_bucket": (day, bucket), "day": (day,)}
+    layouts = {
+        "hour_bucket": (day, by_hour(ts), bucket), "day_bucket": (day, bucket), "day": (day,)
+    }
     return Table(store.path("live", name), schema, layouts[store.live_layout], (ts,))
 
 
 def _stored_around(table: Table, batch: DataFrame, width: int) -> DataFrame:
-    """The stored trades that share an instrument and a slot of ``width`` ms with one in ``batch``."""
+    """The stored trades in the instruments and slots of ``width`` ms that ``batch`` touches."""
     folders = table.folders_touched_by(batch)
     stored = table.read(batch.sparkSession, folders)
     if not folders:
@@ -216,4 +218,6 @@ def _stored_around(table: Table, batch: DataFrame, width: int) -> DataFrame:
     slots = batch.select("inst_id", slot).distinct()
     first, last, count = slots.agg(F.min("slot"), F.max("slot"), F.count("*")).first()
     near = stored.where(F.col("ts").between(first, last + width - 1)).select("*", slot)
-    return near.join(broadcast_if_small(slots, count), ["inst_id", "slot"], "left_semi").drop("slot")
+    return (
+        near.join(broadcast_if_small(slots, count), ["inst_id", "slot"], "left_semi").drop("slot")
+    )
