@@ -6,10 +6,22 @@ get the results that the operators in ``wickline.llm`` state. ``data_dir`` holds
 ``labels`` and ``benchmark``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.llm import corpus, decontamination, jaccard, packing, quality, queries, repeats, tokens
+from wickline.llm import (
+    corpus,
+    decontamination,
+    jaccard,
+    packing,
+    quality,
+    queries,
+    repeats,
+    tokens,
+)
+from wickline.session import build_session
 from wickline.support.scratch import Workspace
 
 
@@ -63,3 +75,16 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
         for _, stage in STAGES[:-1]:
             docs = work.save(stage(spark, docs, data_dir))
         return work.keep(STAGES[-1][1](spark, docs, data_dir))
+
+
+def main() -> None:
+    """Run the pipeline under ``spark-submit`` and write the packed pieces as Parquet."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed sequences.")
+    parser.add_argument("data_dir", help="holds documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="a new folder for the result")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

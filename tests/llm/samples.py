@@ -29,9 +29,13 @@ def edited(text: str, seed: int, n_edits: int) -> str:
 
 def odd_rows(first_id: int = 9000) -> Rows:
     """Null, blank and very long texts, repeated rows, a repeated id and a missing one."""
-    texts = [None, "", " \t\r\n", "Ä", "a" * 70_000, prose(77, 40_000), "nul\0byte 😀 <|endoftext|> x"]
+    texts = [
+        None, "", " \t\r\n", "Ä", "a" * 70_000, prose(77, 40_000), "nul\0byte 😀 <|endoftext|> x"
+    ]
     twice = (first_id + 50, prose(78, 80))
-    return [*enumerate(texts, first_id), twice, twice, (twice[0], prose(79, 60)), (None, prose(80, 60))]
+    return [
+        *enumerate(texts, first_id), twice, twice, (twice[0], prose(79, 60)), (None, prose(80, 60))
+    ]
 
 
 def frame(spark: SparkSession, rows: Rows) -> DataFrame:

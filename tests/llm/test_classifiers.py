@@ -33,9 +33,10 @@ def held_out_errors(spark, data_dir, scores, column):
 @pytest.fixture(scope="module")
 def quality_model(spark):
     """Bad documents are good ones with one stretch of junk, which attention has to find."""
+    middles = [prose(n + 900, 50) if n % 2 else junk(n, 40) for n in range(300)]
     texts = [
-        f"{prose(n, 100 + n % 150)} {prose(n + 900, 50) if n % 2 else junk(n, 40)} {prose(n + 500, 90)}"
-        for n in range(300)
+        f"{prose(n, 100 + n % 150)} {middle} {prose(n + 500, 90)}"
+        for n, middle in enumerate(middles)
     ]
     labels = labelled(spark, [(n, n % 2) for n in range(300)] + [(0, None), (None, 1)])
     return quality.fit_quality(frame(spark, [*enumerate(texts), *odd_rows()]), labels, steps=300)
@@ -43,7 +44,9 @@ def quality_model(spark):
 
 @pytest.fixture(scope="module")
 def toxicity_model(spark):
-    texts = [f"{prose(n, 6)} {'' if n % 4 else INSULTS[n % 3]} {prose(n + 900, 4)}." for n in range(600)]
+    texts = [
+        f"{prose(n, 6)} {'' if n % 4 else INSULTS[n % 3]} {prose(n + 900, 4)}." for n in range(600)
+    ]
     labels = labelled(spark, [(n, int(n % 4 == 0)) for n in range(600)] + [(0, None), (None, 1)])
     return toxicity.fit_toxicity(frame(spark, [*enumerate(texts), *odd_rows()]), labels)
 
@@ -67,7 +70,9 @@ def test_attention_finds_junk_at_the_end_of_a_long_document(spark, quality_model
 
 def test_the_gradients_are_those_of_the_loss():
     draw = np.random.default_rng(0)
-    weights = {name: draw.normal(0, 0.3, w.shape) for name, w in quality._initial_weights(draw).items()}
+    weights = {
+        name: draw.normal(0, 0.3, w.shape) for name, w in quality._initial_weights(draw).items()
+    }
     features, sizes = quality.passage_features(pa.array([prose(1, 150), junk(2, 70), ""]))
     labels = np.array([1.0, 0.0, 1.0])
 
@@ -90,7 +95,9 @@ def test_the_kernel_equals_its_definition_and_landmarks_reproduce_it():
                 found[letters] = found.get(letters, 0) + 0.7 ** (places[-1] - places[0] - 3)
             return found
 
-        return sum(value * weights(right).get(letters, 0) for letters, value in weights(left).items())
+        return sum(
+            value * weights(right).get(letters, 0) for letters, value in weights(left).items()
+        )
 
     words = [b"nitwit", b"nitxwit", b"banana", b"wit"]
     raw = np.array([[by_definition(a, b) for b in words] for a in words])
@@ -102,18 +109,28 @@ def test_the_kernel_equals_its_definition_and_landmarks_reproduce_it():
 
 
 def test_disguised_insults_are_caught_wherever_they_stand(spark, toxicity_model):
-    disguises = ["NITWIT", "nit7wit", "blockxhead", "s.c.o.u.n.d.r.e.l", "n i t w i t", "scoun*drel"]
+    disguises = [
+        "NITWIT", "nit7wit", "blockxhead", "s.c.o.u.n.d.r.e.l", "n i t w i t", "scoun*drel"
+    ]
     texts = [f"{prose(2000, 5)} {word}, {prose(2001, 5)}" for word in disguises]
-    texts += [f"{prose(2002, 3000)} blockhead", prose(2003, 10), prose(2004, 3000), "a block of wit"]
-    scores = dict(toxicity.score_toxicity(frame(spark, [*enumerate(texts)]), toxicity_model).collect())
+    texts += [
+        f"{prose(2002, 3000)} blockhead", prose(2003, 10), prose(2004, 3000), "a block of wit"
+    ]
+    scores = dict(
+        toxicity.score_toxicity(frame(spark, [*enumerate(texts)]), toxicity_model).collect()
+    )
     assert [scores[n] >= 0.3 for n in range(len(texts))] == [True] * 7 + [False] * 3
 
 
 def test_every_odd_row_gets_a_score(spark, quality_model, toxicity_model):
     docs, none = frame(spark, odd_rows()), frame(spark, [])
-    for score, model in ((quality.score_quality, quality_model), (toxicity.score_toxicity, toxicity_model)):
+    for score, model in (
+        (quality.score_quality, quality_model), (toxicity.score_toxicity, toxicity_model)
+    ):
         rows = score(docs, model).collect()
-        assert in_order([row.doc_id] for row in rows) == in_order([doc_id] for doc_id, _ in odd_rows())
+        assert in_order([row.doc_id] for row in rows) == in_order(
+            [doc_id] for doc_id, _ in odd_rows()
+        )
         assert all(0 <= row.score <= 1 for row in rows)
         assert dict(rows)[9000] == pytest.approx(dict(rows)[9001], abs=1e-6)
         assert score(none, model).collect() == []
@@ -143,5 +160,7 @@ def test_held_out_quality(spark, data_root):
 
 def test_held_out_toxicity(spark, data_root):
     data_dir = str(data_root / "sf0.1")
-    clean, toxic = held_out_errors(spark, data_dir, queries.toxicity_scores(spark, data_dir), "toxic")
+    clean, toxic = held_out_errors(
+        spark, data_dir, queries.toxicity_scores(spark, data_dir), "toxic"
+    )
     assert clean < 0.01 and toxic < 0.1

@@ -70,7 +70,9 @@ def test_empty_tables(spark):
     some, none = [(1, "a b c")], []
     find = decontamination.find_contamination
     assert find(frame(spark, none), benchmark(spark, some)).collect() == []
-    assert in_order(find(frame(spark, some), benchmark(spark, none)).collect()) == [(1, 3, 0, [], False)]
+    assert in_order(
+        find(frame(spark, some), benchmark(spark, none)).collect()
+    ) == [(1, 3, 0, [], False)]
 
 
 def test_the_query_equals_brute_force(spark, small_dir):
@@ -80,4 +82,6 @@ def test_the_query_equals_brute_force(spark, small_dir):
         for doc_id, n_words, n_hit, ids, flag in brute_force(rows, items)
     ]
     assert any(row[-1] for row in expected)
-    assert in_order(queries.benchmark_contamination(spark, small_dir).collect()) == in_order(expected)
+    assert (
+        in_order(queries.benchmark_contamination(spark, small_dir).collect()) == in_order(expected)
+    )

@@ -23,7 +23,9 @@ def brute_force(rows, width, threshold):
             for member in merged:
                 groups[member] = merged
     ids = [[rows[m][0] for m in group if rows[m][0] is not None] for group in groups]
-    return in_order((rows[at][0], len(sets[at]), min(ids[at], default=None)) for at in range(len(rows)))
+    return in_order(
+        (rows[at][0], len(sets[at]), min(ids[at], default=None)) for at in range(len(rows))
+    )
 
 
 def families():

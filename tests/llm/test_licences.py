@@ -10,7 +10,9 @@ FULL_TEXTS = dict(reversed(TEMPLATES))
 
 
 def names(text, threshold=0.8):
-    return [match.licence for match in licences.Matcher(TEMPLATES, threshold).matches(text.encode())]
+    return [
+        match.licence for match in licences.Matcher(TEMPLATES, threshold).matches(text.encode())
+    ]
 
 
 def test_every_template_finds_itself_and_nothing_else():
@@ -25,7 +27,9 @@ def test_size_bounds_lose_no_template(threshold):
     matcher = licences.Matcher(TEMPLATES, threshold)
     sets = [set(pairwise(licences.normalised(text.encode()))) for _, text in TEMPLATES]
     for whole in (licences.normalised(text.encode()) for _, text in TEMPLATES[:20]):
-        for passage in (whole[: len(whole) * 7 // 10], whole + [b"w%d" % n for n in range(len(whole) // 2)]):
+        for passage in (
+            whole[: len(whole) * 7 // 10], whole + [b"w%d" % n for n in range(len(whole) // 2)]
+        ):
             bigrams = set(pairwise(passage))
             best = max(2 * len(bigrams & other) / (len(bigrams) + len(other)) for other in sets)
             found = [match.dice for match in matcher.matches(b" ".join(passage))]
@@ -39,7 +43,9 @@ def test_a_reworded_licence_in_comments_is_found():
 
 
 def test_talk_about_licences_is_no_notice():
-    assert names("We wondered whether the MIT License would suit the project, and all rights too.") == []
+    assert names(
+        "We wondered whether the MIT License would suit the project, and all rights too."
+    ) == []
 
 
 def test_spans_odd_rows_and_no_rows(spark):
@@ -62,7 +68,12 @@ def test_own_templates_or_none(spark):
 
 
 def test_the_query_finds_the_notices_that_stand_in_the_texts(spark, small_dir):
-    found = {row.doc_id: row.licences.split(",") for row in queries.document_licences(spark, small_dir).collect()}
-    for name, phrase in {"MIT": "the MIT License", "GPL-3.0": "General Public License, version 3"}.items():
+    found = {
+        row.doc_id: row.licences.split(",")
+        for row in queries.document_licences(spark, small_dir).collect()
+    }
+    for name, phrase in {
+        "MIT": "the MIT License", "GPL-3.0": "General Public License, version 3"
+    }.items():
         stating = {doc_id for doc_id, text in read_rows(spark, small_dir) if phrase in text}
         assert stating and {doc_id for doc_id in found if name in found[doc_id]} == stating

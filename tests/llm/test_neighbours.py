@@ -9,18 +9,27 @@ from wickline.llm import neighbours, queries
 
 def vectors(spark, rows):
     ids, embeddings = zip(*rows) if rows else ((), ())
-    columns = {"vec_id": pa.array(ids, pa.int64()), "embedding": pa.array(embeddings, pa.list_(pa.float64()))}
-    return spark.createDataFrame(pa.table(columns | {"task": columns["vec_id"], "score": columns["vec_id"]}))
+    columns = {
+        "vec_id": pa.array(ids, pa.int64()),
+        "embedding": pa.array(embeddings, pa.list_(pa.float64())),
+    }
+    return spark.createDataFrame(
+        pa.table(columns | {"task": columns["vec_id"], "score": columns["vec_id"]})
+    )
 
 
 def recall(found, ids, points, k=5):
     """The share of the true neighbours found. Every score must be the exact cosine."""
     units = dict(zip(ids, points / np.linalg.norm(points, axis=1, keepdims=True)))
-    assert [row.score for row in found] == pytest.approx([units[r.query_id] @ units[r.vec_id] for r in found], abs=1e-12)
+    assert [row.score for row in found] == pytest.approx(
+        [units[r.query_id] @ units[r.vec_id] for r in found], abs=1e-12
+    )
     true = {
         (query, other)
         for query in {row.query_id for row in found}
-        for other in sorted(set(ids) - {query}, key=lambda other: -(units[query] @ units[other]))[:k]
+        for other in sorted(
+            set(ids) - {query}, key=lambda other: -(units[query] @ units[other])
+        )[:k]
     }
     return len(true & {(row.query_id, row.vec_id) for row in found}) / len(true)
 
@@ -32,7 +41,9 @@ def test_chi_square_quantiles_are_those_of_the_tables():
 
 def test_the_stopping_test_spares_most_vectors_of_clustered_data():
     draw = np.random.default_rng(0)
-    points = np.repeat(draw.normal(size=(200, 64)), 50, axis=0) + 0.1 * draw.normal(size=(10_000, 64))
+    points = (
+        np.repeat(draw.normal(size=(200, 64)), 50, axis=0) + 0.1 * draw.normal(size=(10_000, 64))
+    )
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     index = neighbours.ProjectedIndex(np.arange(10_000), points, draw.normal(size=(64, 16)))
     near, _, n_verified = index.search(points[0], 0, 5, neighbours.chi_square_quantile(0.99, 16))
@@ -42,22 +53,36 @@ def test_the_stopping_test_spares_most_vectors_of_clustered_data():
 def test_recall_over_many_shards_and_blocks(spark):
     points = np.random.default_rng(1).normal(size=(3000, 32))
     table = vectors(spark, list(enumerate(points.tolist())))
-    found = neighbours.nearest_neighbours(table, table.where("vec_id % 20 = 0"), shard_rows=1000, block_rows=60).collect()
+    found = neighbours.nearest_neighbours(
+        table, table.where("vec_id % 20 = 0"), shard_rows=1000, block_rows=60
+    ).collect()
     assert len(found) == 150 * 5 and recall(found, range(3000), points) >= 0.9
 
 
 def test_ties_go_to_the_smaller_id_in_a_heap_of_copies(spark):
     table = vectors(spark, [(n, [0.1, 0.7, 0.3]) for n in range(900)] + [(900, [1.0, 0.0, 0.0])])
-    found = neighbours.nearest_neighbours(table, table.where("vec_id = 2"), shard_rows=400).collect()
-    assert sorted((row.rank, row.vec_id) for row in found) == [(1, 0), (2, 1), (3, 3), (4, 4), (5, 5)]
+    found = (
+        neighbours.nearest_neighbours(table, table.where("vec_id = 2"), shard_rows=400).collect()
+    )
+    assert sorted((row.rank, row.vec_id) for row in found) == [
+        (1, 0), (2, 1), (3, 3), (4, 4), (5, 5)
+    ]
 
 
 def test_unusable_rows_take_no_part_and_repeated_ids_count_once(spark):
-    unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 1.0, 1.0]]
-    rows = [(1, [1.0, 0.0]), (2, [1e300, 1e300]), (2, [0.0, 1.0]), (3, [-1.0, 0.0]), (None, [1.0, 0.0])]
+    unusable = [
+        None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 1.0, 1.0]
+    ]
+    rows = [
+        (1, [1.0, 0.0]), (2, [1e300, 1e300]), (2, [0.0, 1.0]), (3, [-1.0, 0.0]), (None, [1.0, 0.0])
+    ]
     table = vectors(spark, [*rows, rows[0], *enumerate(unusable, 10)])
-    found = sorted(neighbours.nearest_neighbours(table, table.where("vec_id = 1 OR vec_id > 9")).collect())
-    assert [(*row[:3], round(row.score, 4)) for row in found] == [(1, 1, 2, 0.7071), (1, 2, 3, -1.0)]
+    found = sorted(
+        neighbours.nearest_neighbours(table, table.where("vec_id = 1 OR vec_id > 9")).collect()
+    )
+    assert [(*row[:3], round(row.score, 4)) for row in found] == [
+        (1, 1, 2, 0.7071), (1, 2, 3, -1.0)
+    ]
 
 
 def test_empty_tables(spark):
@@ -68,7 +93,9 @@ def test_empty_tables(spark):
 
 def test_recall_of_the_query(spark, data_root):
     data_dir = str(data_root / "sf0.1")
-    ids, points = zip(*queries.read_table(spark, data_dir, "embeddings").select("vec_id", "embedding").collect())
+    ids, points = zip(
+        *queries.read_table(spark, data_dir, "embeddings").select("vec_id", "embedding").collect()
+    )
     found = queries.embedding_neighbours(spark, data_dir).collect()
     assert {row.query_id for row in found} == {n for n in ids if n % 50 == 0}
     assert recall(found, ids, np.array(points)) >= 0.9

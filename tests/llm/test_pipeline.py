@@ -33,7 +33,9 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, data_dir):
         gone.append({row.doc_id for row in docs.collect()} - {row.doc_id for row in kept.collect()})
         docs = kept
     assert gone == [set(range(100, 120)), {2}, set(), {3}]
-    assert docs.where("doc_id = 4").first() == (4, f"{prose(14, 90)}.", *CLASHING, len(prose(14, 90)) + 1)
+    assert docs.where("doc_id = 4").first() == (
+        4, f"{prose(14, 90)}.", *CLASHING, len(prose(14, 90)) + 1
+    )
     packed = corpus_pipeline.pack_sequences(spark, docs, data_dir)
     assert {row.doc_id for row in packed.collect()} == {1, 4, 5, *range(120, 160)}
 
@@ -41,7 +43,10 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, data_dir):
 @pytest.mark.parametrize("rows", [[], odd_rows()], ids=["empty", "odd"])
 def test_each_stage_takes_odd_rows_and_none(spark, data_dir, rows):
     docs = frame(spark, rows)
-    kept = [stage(spark, docs, data_dir).select("doc_id").collect() for _, stage in corpus_pipeline.STAGES]
+    kept = [
+        stage(spark, docs, data_dir).select("doc_id").collect()
+        for _, stage in corpus_pipeline.STAGES
+    ]
     everyone = {doc_id for doc_id, _ in rows}
     assert [{row.doc_id for row in of_stage} for of_stage in kept[1::2]] == [everyone, everyone]
     assert [len(of_stage) for of_stage in kept[:4]] == ([11, 10, 8, 11] if rows else [0] * 4)
@@ -49,5 +54,8 @@ def test_each_stage_takes_odd_rows_and_none(spark, data_dir, rows):
 
 def test_the_whole_run_packs_most_documents_and_no_bad_ones(spark, tiny_dir):
     packed = {row.doc_id for row in corpus_pipeline.run(spark, tiny_dir).select("doc_id").collect()}
-    bad = {row.doc_id for row in queries.read_labels(spark, tiny_dir, "quality").where("label = 0").collect()}
+    bad = {
+        row.doc_id
+        for row in queries.read_labels(spark, tiny_dir, "quality").where("label = 0").collect()
+    }
     assert len(packed) > 130 and not packed & bad

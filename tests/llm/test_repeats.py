@@ -26,7 +26,9 @@ def brute_force(rows, length):
 
 
 def plain(found):
-    return in_order((r.doc_id, r.n_bytes, [*map(tuple, r.spans)], bytes(r.kept)) for r in found.collect())
+    return in_order(
+        (r.doc_id, r.n_bytes, [*map(tuple, r.spans)], bytes(r.kept)) for r in found.collect()
+    )
 
 
 @settings(deadline=None, max_examples=150)
@@ -44,7 +46,9 @@ def test_induced_sorting_equals_plain_sorting_in_any_memory(symbols, times, memo
 def test_removal_equals_brute_force(spark, length, shard_bytes):
     texts = [edited(prose(seed % 3, 300), seed, seed % 5) for seed in range(20)]
     texts += [f"{prose(n, 20)} {prose(50, 40)} {prose(n + 100, 20)}" for n in range(200, 240)]
-    texts += [prose(60, 50) * 2, "ab" * 101, "c" * 200, "d" * 201, prose(77, 40_000)[130_900:131_300]]
+    texts += [
+        prose(60, 50) * 2, "ab" * 101, "c" * 200, "d" * 201, prose(77, 40_000)[130_900:131_300]
+    ]
     rows = [*enumerate(texts), *odd_rows()]
     found = repeats.remove_repeats(frame(spark, rows), length, shard_bytes)
     assert plain(found) == in_order(brute_force(rows, length))

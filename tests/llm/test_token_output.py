@@ -18,7 +18,27 @@ from wickline.llm import packing, queries, token_store, tokens
 
 BYTE_LEVEL = tokens.tokenizer_path(queries.BYTE_LEVEL_TOKENIZER)
 WORD_LEVEL = tokens.tokenizer_path(queries.WORD_LEVEL_TOKENIZER)
-FRAGMENTS = [" ", "  ", "\n", "\xa0", " ", "\x85", "a", "É", "é", "́", "'s", "'", "1", "!", "Σ", "字", "<|endoftext|>"]
+FRAGMENTS = [
+    " ",
+    "  ",
+    "\n",
+    "\xa0",
+    " ",
+    "\x85",
+    "a",
+    "É",
+    "é",
+    "́",
+    "'s",
+    "'",
+    "1",
+    "!",
+    ".",
+    "×",
+    "Σ",
+    "字",
+    "<|endoftext|>",
+]
 
 
 @cache
@@ -56,7 +76,9 @@ def count_sequences(placed, capacity):
 
 @pytest.mark.parametrize("path", [BYTE_LEVEL, WORD_LEVEL])
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1, max_size=4))
+@given(
+    st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1, max_size=4)
+)
 def test_encoding_by_words_equals_encoding_whole_texts(path, texts):
     ids, bounds = encoder(path).encode(pa.array(texts, pa.string()))
     found = [part.tobytes() for part in np.split(ids, bounds[1:-1])]
@@ -66,19 +88,29 @@ def test_encoding_by_words_equals_encoding_whole_texts(path, texts):
 def test_pieces_are_whole_documents_or_full_but_for_the_first(spark):
     rows = [(1, "a" + " a" * 62), (2, "a" + " a" * 63), (3, "a" + " a" * 126), *odd_rows()]
     found = packing.cut_pieces(frame(spark, rows), BYTE_LEVEL, end_id=0, capacity=64).collect()
-    assert in_order((*row[:4], bytes(row.ids)) for row in found) == in_order(expected_pieces(rows, 64))
+    assert in_order((*row[:4], bytes(row.ids)) for row in found) == in_order(
+        expected_pieces(rows, 64)
+    )
 
 
 def test_best_fit_takes_the_tightest_bin():
-    assert packing.best_fit([7, 6, 4, 3, 2], 10) == ([0, 1, 1, 0, 4], [0, 0, 6, 7, 0], [10, 10, 0, 0, 2])
+    assert packing.best_fit([7, 6, 4, 3, 2], 10) == (
+        [0, 1, 1, 0, 4], [0, 0, 6, 7, 0], [10, 10, 0, 0, 2]
+    )
 
 
 def test_levels_recover_what_small_groups_waste(spark):
     lengths = np.random.default_rng(0).integers(1, 60, 3000)
-    pieces = spark.createDataFrame(pa.table({"length": lengths, "item": lengths, "offset": lengths}))
-    placed = packing.pack_pieces(pieces, capacity=100, full_share=0.98, group_items=20).collect()
-    assert sorted(row.item for row in placed) == sorted(lengths)
-    assert count_sequences(placed, 100) <= 1.015 * lengths.sum() / 100
+    pieces = spark.createDataFrame(
+        pa.table({"length": lengths, "item": lengths, "offset": lengths})
+    )
+    wasted = []
+    # With a share of 0 every bin is final at once, so there is a single level.
+    for full_share in (0, 0.98):
+        placed = packing.pack_pieces(pieces, 100, full_share, group_items=20).collect()
+        assert sorted(row.item for row in placed) == sorted(lengths)
+        wasted.append(100 * count_sequences(placed, 100) - lengths.sum())
+    assert wasted[1] < wasted[0] / 2
 
 
 def test_a_piece_that_cannot_fit_fails_the_job(spark):
@@ -96,13 +128,17 @@ def test_sequences_hold_their_pieces_in_order(spark):
 
 def test_the_packing_query_is_right_and_tight(spark, small_dir):
     placed = queries.packed_sequences(spark, small_dir).collect()
-    expected = [(*p[:4], zlib.crc32(p[4])) for p in expected_pieces(read_rows(spark, small_dir), 2048)]
+    expected = [
+        (*p[:4], zlib.crc32(p[4])) for p in expected_pieces(read_rows(spark, small_dir), 2048)
+    ]
     assert in_order(row[:5] for row in placed) == in_order(expected)
     assert count_sequences(placed, 2048) <= 1.01 * sum(row.length for row in placed) / 2048
 
 
 def test_the_store_gives_back_every_row_in_id_order(spark, tmp_path):
-    rows, store = [(n, prose(n, n % 30)) for n in range(300)] + odd_rows(), str(tmp_path / "a store")
+    rows, store = (
+        [(n, prose(n, n % 30)) for n in range(300)] + odd_rows(), str(tmp_path / "a store")
+    )
     token_store.write_tokens(frame(spark, rows), store, WORD_LEVEL, end_id=2, dictionary_bytes=4096)
     found = token_store.read_tokens(spark, store).orderBy("start").collect()
     assert in_order((row.doc_id, bytes(row.ids)) for row in found) == in_order(
@@ -121,7 +157,9 @@ def test_the_dictionary_shrinks_short_documents(spark, tmp_path):
     sizes = []
     for name, sample_rows in (("trained", 1000), ("untrained", 0)):
         token_store.write_tokens(docs, str(tmp_path / name), WORD_LEVEL, 2, 8192, sample_rows)
-        sizes.append(spark.read.parquet(str(tmp_path / name / "index")).agg(F.sum("size")).first()[0])
+        sizes.append(
+            spark.read.parquet(str(tmp_path / name / "index")).agg(F.sum("size")).first()[0]
+        )
     assert sizes[0] < 0.8 * sizes[1]
 
 

@@ -12,8 +12,12 @@ from wickline.llm import queries, tokens, transducer
 
 PATH = tokens.tokenizer_path(queries.BYTE_LEVEL_TOKENIZER)
 BLANKS = [" ", "  ", "\n", "\t", "\xa0", "\x85", "\x1c"]
-FRAGMENTS = [*BLANKS, "a", "aaaaaaa", "the", "É", "'", "'s", "'ll", "l", "000", "=====", "😀", "<|endoftext|>"]
-TEXTS = st.one_of(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), st.text(max_size=20))
+FRAGMENTS = [
+    *BLANKS, "a", "aaaaaaa", "the", "É", "'", "'s", "'ll", "l", "000", "=====", "😀", "<|endoftext|>"
+]
+TEXTS = st.one_of(
+    st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), st.text(max_size=20)
+)
 
 
 @cache
@@ -55,7 +59,9 @@ def test_odd_rows_and_no_rows(spark):
 
 def test_another_kind_of_tokenizer_is_refused(spark):
     with pytest.raises(ValueError, match="byte-level"):
-        transducer.count_tokens(frame(spark, []), tokens.tokenizer_path(queries.WORD_LEVEL_TOKENIZER))
+        transducer.count_tokens(
+            frame(spark, []), tokens.tokenizer_path(queries.WORD_LEVEL_TOKENIZER)
+        )
 
 
 def test_the_query_equals_the_library(spark, small_dir):

@@ -13,8 +13,8 @@ from wickline.llm import corpus
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
     """``text`` and ``label`` of a repeatable sample of the labelled documents, within both bounds.
 
-    ``labels`` has ``doc_id`` and a ``label`` of 0 or 1. Null labels and ids teach nothing, copies of
-    a text count once, and where their labels disagree, 1 wins.
+    ``labels`` has ``doc_id`` and a ``label`` of 0 or 1. Null labels and ids teach nothing, copies
+    of a text count once, and where their labels disagree, 1 wins.
     """
     known = labels.select("doc_id", F.col("label").cast("int").alias("label")).dropna()
     drawn = known.distinct().orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_rows)

@@ -86,7 +86,9 @@ def _report(
         occurrences = work.save(_verified(candidates))
 
         last_word = F.col("start") + F.size(F.split("window", " ")) - 1
-        hit_words = occurrences.select("key", F.explode(F.sequence("start", last_word)).alias("word"))
+        hit_words = occurrences.select(
+            "key", F.explode(F.sequence("start", last_word)).alias("word")
+        )
         n_hit = hit_words.groupBy("key").agg(F.count_distinct("word").alias("n_hit"))
         items = look_up(occurrences.select("key", "window").distinct(), item_windows, "window")
         items = items.groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
@@ -159,7 +161,9 @@ def _rarest_shingles(windows: DataFrame, counts: DataFrame) -> DataFrame:
     """Each window's rarest ``shingle`` and its ``offset``, if the corpus holds all its shingles."""
     members = windows.select("window", F.posexplode("shingles").alias("offset", "shingle"))
     ranked = salted_join(members, counts, ["shingle"], "left").fillna({"count": 0})
-    rarest = ranked.groupBy("window").agg(F.min(F.struct("count", "shingle", "offset")).alias("first"))
+    rarest = ranked.groupBy("window").agg(
+        F.min(F.struct("count", "shingle", "offset")).alias("first")
+    )
     possible = rarest.where("first.count > 0").select("window", "first.shingle", "first.offset")
     return possible.join(windows.drop("width"), "window")
 

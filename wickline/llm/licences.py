@@ -19,15 +19,19 @@ from pyspark.sql import DataFrame
 from wickline.llm import corpus, words
 from wickline.llm.licence_texts import TEMPLATES
 
-# Spellings that licence texts use interchangeably, and words that any English text strings together.
+# Spellings that licence texts use interchangeably, and words that any English text is full of.
 _SPELLINGS = {b"licence": b"license", b"licenced": b"licensed", b"https": b"http", b"v": b"version"}
-_FUNCTION_WORDS = frozenset(b"a an and are as at be by for from in is it of on or that the this to was with".split())
+_FUNCTION_WORDS = frozenset(
+    b"a an and are as at be by for from in is it of on or that the this to was with".split()
+)
 _WORD = re.compile(rb"[0-9a-z]+")
 _SENTENCE_END = re.compile(rb"\n|[.!?]\s")
 _IS_WORD_BYTE = words.LETTER_OR_DIGIT & (np.arange(256) < 0x80)
 _SLACK = 1e-9
 _FOUND = pa.list_(
-    pa.struct({"licence": pa.string(), "dice": pa.float64(), "start": pa.int64(), "end": pa.int64()})
+    pa.struct(
+        {"licence": pa.string(), "dice": pa.float64(), "start": pa.int64(), "end": pa.int64()}
+    )
 )
 
 Bigram = tuple[bytes, bytes]
@@ -45,26 +49,32 @@ class Match(NamedTuple):
 def scan_licences(
     docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.8
 ) -> DataFrame:
-    """Per document: ``doc_id`` and its ``matches``, each a ``licence``, ``dice``, ``start``, ``end``.
+    """Per document: ``doc_id`` and ``matches`` of ``licence``, ``dice``, ``start`` and ``end``.
 
-    ``templates`` pairs licence names with their wording. Both sides are normalised to ASCII words in
-    lower case, with variant spellings made one. A passage begins and ends with a sentence that has
-    a bigram of some template, other than two function words. Of overlapping passages that reach
+    ``templates`` pairs licence names with their wording. Both sides are normalised to ASCII words
+    in lower case, with variant spellings made one. A passage begins and ends with a sentence that
+    has a bigram of some template, other than two function words. Of overlapping passages that reach
     ``threshold``, the one sharing most bigrams, net of those that differ, stays; further ties go to
     the first place and name. Matches are in text order. A null or empty text has none.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be within (0, 1]")
-    matcher = corpus.per_worker(docs.sparkSession, lambda listed: Matcher(listed, threshold), list(templates))
+    matcher = corpus.per_worker(
+        docs.sparkSession, lambda listed: Matcher(listed, threshold), list(templates)
+    )
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in corpus.slices(batches):
             yield pa.record_batch(
-                {"doc_id": batch["doc_id"], "matches": pa.array(matcher().scan(batch["text"]), _FOUND)}
+                {
+                    "doc_id": batch["doc_id"],
+                    "matches": pa.array(matcher().scan(batch["text"]), _FOUND),
+                }
             )
 
     return corpus.texts(docs).mapInArrow(
-        scan, "doc_id long, matches array<struct<licence: string, dice: double, start: long, end: long>>"
+        scan,
+        "doc_id long, matches array<struct<licence: string, dice: double, start: long, end: long>>",
     )
 
 
@@ -81,12 +91,16 @@ class Matcher:
         self._templates = sorted((pair for pair in sets if pair[1]), key=lambda pair: len(pair[1]))
         self._sizes = [len(bigrams) for _, bigrams in self._templates]
         self._threshold, self._factor = threshold - _SLACK, (2 - threshold) / threshold + _SLACK
-        self._telling = {b for _, bigrams in sets for b in bigrams if not _FUNCTION_WORDS.issuperset(b)}
+        self._telling = {
+            b for _, bigrams in sets for b in bigrams if not _FUNCTION_WORDS.issuperset(b)
+        }
 
         def spellings(word: bytes) -> list[bytes]:
             return [word, *(variant for variant, usual in _SPELLINGS.items() if usual == word)]
 
-        written = [b"%s %s" % (a, b) for x, y in self._telling for a in spellings(x) for b in spellings(y)]
+        written = [
+            b"%s %s" % (a, b) for x, y in self._telling for a in spellings(x) for b in spellings(y)
+        ]
         self._cues = np.sort(_bigram_hashes(pa.array(written, pa.binary()))[0])
 
     def scan(self, texts: pa.Array) -> list[list[Match]]:
@@ -110,7 +124,9 @@ class Matcher:
 
     def _passages(self, text: bytes) -> Iterator[tuple[int, int, str, int, float]]:
         edges = [0, *(end.end() for end in _SENTENCE_END.finditer(text)), len(text)]
-        sentences = [(a, b, listed) for a, b in pairwise(edges) if (listed := normalised(text[a:b]))]
+        sentences = [
+            (a, b, listed) for a, b in pairwise(edges) if (listed := normalised(text[a:b]))
+        ]
         is_live = [not self._telling.isdisjoint(pairwise(listed)) for _, _, listed in sentences]
         most = self._sizes[-1] * self._factor
         for first in np.flatnonzero(is_live).tolist():

@@ -3,8 +3,8 @@
 Unit vectors are projected onto a few Gaussian directions and indexed by a kd-tree. A query takes
 its neighbours in the projection one batch after another, and verifies each on the full vectors. A
 projected squared distance is the true one times a chi-square variable, so the search stops once any
-vector nearer than the k-th found would, with the wanted confidence, have come up already. See Sun et
-al., "SRS: Solving c-Approximate Nearest Neighbor Queries ... with a Tiny Index" (VLDB 2014).
+vector nearer than the k-th found would, with the wanted confidence, have come up already. See Sun
+et al., "SRS: Solving c-Approximate Nearest Neighbor Queries ... with a Tiny Index" (VLDB 2014).
 
 The rows are hashed into shards, each with its own tree, and every block of queries visits every
 shard. So equal vectors never crowd a task, and a task's memory does not grow with the table.
@@ -15,9 +15,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from wickline.llm.words import ramp
+
 SHARD_ROWS = 20_000
 BLOCK_ROWS = 2_000
 _LEAF_ROWS = 64
@@ -35,11 +37,11 @@ def nearest_neighbours(
     block_rows: int = BLOCK_ROWS,
     seed: int = 0,
 ) -> DataFrame:
-    """Per query, its ``k`` nearest vectors by cosine: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Per query, the ``k`` nearest by cosine: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both tables have ``vec_id`` and ``embedding``, and a query never finds its own id. Each true
-    neighbour is found with a probability of ``confidence`` or more, and scores are exact. Ties go to
-    the smaller id, and an id that occurs in several rows counts once, with its best score.
+    neighbour is found with a probability of ``confidence`` or more, and scores are exact. Ties go
+    to the smaller id, and an id that occurs in several rows counts once, with its best score.
 
     A row takes no part if its id is null, or its vector is null, zero or has a null or non-finite
     component. Vectors of different lengths are not compared. A query with fewer than ``k``
@@ -64,14 +66,14 @@ def nearest_neighbours(
 
     n_shards = max(math.ceil(vectors.count() / shard_rows), 1)
     n_blocks = max(math.ceil(queries.count() / block_rows), 1)
-    tasks = [
-        _usable(rows).withColumn("task", task).repartition(n_shards * n_blocks, "task").groupBy("task")
-        for rows, task in (
-            (queries, F.explode(_tasks(n_blocks, n_shards, n_shards, 1))),
-            (vectors, F.explode(_tasks(n_shards, n_blocks, 1, n_shards))),
-        )
-    ]
-    found = tasks[0].cogroup(tasks[1]).applyInArrow(search, "query_id long, vec_id long, score double")
+
+    def in_tasks(rows: DataFrame, tasks: Column) -> GroupedData:
+        routed = _usable(rows).withColumn("task", F.explode(tasks))
+        return routed.repartition(n_shards * n_blocks, "task").groupBy("task")
+
+    blocks = in_tasks(queries, _tasks(n_blocks, n_shards, n_shards, 1))
+    shards = in_tasks(vectors, _tasks(n_shards, n_blocks, 1, n_shards))
+    found = blocks.cogroup(shards).applyInArrow(search, "query_id long, vec_id long, score double")
     best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -125,7 +127,7 @@ class ProjectedIndex:
         while len(closed) or len(rows):
             opened, closed = np.split(closed, [4 * batch // _LEAF_ROWS])
             sizes = self._sizes[opened]
-            fresh = np.arange(sizes.sum()) + np.repeat(self._firsts[opened] - sizes.cumsum() + sizes, sizes)
+            fresh = np.repeat(self._firsts[opened], sizes) + ramp(sizes)
             offsets = self._projected.take(fresh, axis=0) - centre
             rows = np.append(rows, fresh)
             distances = np.append(distances, np.einsum("ij,ij->i", offsets, offsets))
@@ -142,7 +144,9 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     """The inverse of the distribution function, for an even number of degrees of freedom."""
 
     def below(value: float) -> float:
-        terms = (n * math.log(value / 2) - math.lgamma(n + 1) - value / 2 for n in range(degrees // 2))
+        terms = (
+            n * math.log(value / 2) - math.lgamma(n + 1) - value / 2 for n in range(degrees // 2)
+        )
         return 1 - sum(map(math.exp, terms))
 
     low, high = 0.0, 100.0 + 10 * degrees
@@ -186,5 +190,6 @@ def _leaves(points: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
         yield rows
         return
     widest = points[rows].var(axis=0).argmax()
-    for half in np.array_split(rows[np.argpartition(points[rows, widest], len(rows) // 2)], [len(rows) // 2]):
+    middle = len(rows) // 2
+    for half in np.split(rows[np.argpartition(points[rows, widest], middle)], [middle]):
         yield from _leaves(points, half)

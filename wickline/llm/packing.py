@@ -22,7 +22,9 @@ GROUP_ITEMS = 100_000
 _LEAST_GAIN = 0.001
 
 
-def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 2048) -> DataFrame:
+def cut_pieces(
+    docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 2048
+) -> DataFrame:
     """Per piece: ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``.
 
     A document is its token ids and then ``end_id``, so a null or empty text is that id alone. One
@@ -37,7 +39,9 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int
             counts = -(-np.diff(bounds) // capacity)
             owner, piece = np.repeat(np.arange(len(counts)), counts), words.ramp(counts)
             edges = np.append(0, bounds[owner + 1] - (counts[owner] - 1 - piece) * capacity)
-            buffers = [None, pa.py_buffer(4 * edges.astype(np.int32)), pa.py_buffer(ids.astype("<u4"))]
+            buffers = [
+                None, pa.py_buffer(4 * edges.astype(np.int32)), pa.py_buffer(ids.astype("<u4"))
+            ]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(owner),
@@ -54,7 +58,10 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = 2048, full_share: float = 0.995, group_items: int = GROUP_ITEMS
+    pieces: DataFrame,
+    capacity: int = 2048,
+    full_share: float = 0.995,
+    group_items: int = GROUP_ITEMS,
 ) -> DataFrame:
     """``pieces`` with a ``sequence_id`` and the ``offset`` in that sequence, gapless from 0.
 
@@ -76,7 +83,7 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Per sequence: ``sequence_id``, its ``ids`` in order, and where each document's piece starts."""
+    """Per sequence: ``sequence_id``, its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = packed.groupBy("sequence_id").agg(parts.alias("parts"))
     return sequences.select(
@@ -125,14 +132,18 @@ def _pack(
     n_groups = max(math.ceil(n_items / group_items), 1)
     group = F.pmod(F.xxhash64("item", F.lit(n_items)), F.lit(n_groups))
     groups = items.withColumn("group", group).repartition(n_groups, "group").groupBy("group")
-    placed = work.save(groups.applyInArrow(pack_group, "item long, bin long, offset long, fill long"))
+    placed = work.save(
+        groups.applyInArrow(pack_group, "item long, bin long, offset long, fill long")
+    )
 
     underfull = placed.where((F.col("fill") > 0) & (F.col("fill") < full))
     n_underfull = underfull.count()
     if n_groups == 1 or n_underfull > (1 - _LEAST_GAIN) * n_items:
         return placed.drop("fill")
     residual = underfull.select("item", F.col("fill").alias("size"))
-    above = _pack(work, residual, n_underfull, capacity, full, group_items).toDF("bin", "outer", "shift")
+    above = _pack(
+        work, residual, n_underfull, capacity, full, group_items
+    ).toDF("bin", "outer", "shift")
     return placed.join(above, "bin", "left").select(
         "item",
         F.coalesce("outer", "bin").alias("bin"),

@@ -19,8 +19,19 @@ from wickline.llm import classifiers, corpus, words
 from wickline.llm.classifiers import sigmoid
 
 PASSAGE_BYTES = 256
-_KINDS = [string.ascii_lowercase, string.ascii_uppercase, string.digits, " \t", "\r\n", ".,", string.punctuation]
-_KIND = np.array([next((k for k, of in enumerate(_KINDS) if chr(b) in of), len(_KINDS)) for b in range(256)], np.uint8)
+_KINDS = [
+    string.ascii_lowercase,
+    string.ascii_uppercase,
+    string.digits,
+    " \t",
+    "\r\n",
+    ".,",
+    string.punctuation,
+]
+_KIND = np.array(
+    [next((k for k, of in enumerate(_KINDS) if chr(b) in of), len(_KINDS)) for b in range(256)],
+    np.uint8,
+)
 _MARK = np.array([string.punctuation.find(chr(byte)) + 1 for byte in range(256)], np.uint8)
 _N_KINDS, _N_MARKS, _N_LENGTHS = len(_KINDS) + 1, len(string.punctuation) + 1, 14
 _N_FEATURES = _N_KINDS**2 + _N_MARKS + _N_LENGTHS + 4
@@ -57,9 +68,9 @@ def fit_quality(
 ) -> QualityModel:
     """Learn from documents with a ``label`` of 1 for good and 0 for bad, matched by ``doc_id``.
 
-    Executors encode a sample of at most ``sample_rows`` whole texts and ``sample_bytes`` in all, and
-    the small network is fitted to it in ``steps`` steps. A null text is one empty passage. With no
-    usable label, every score is 0.5.
+    Executors encode a sample of at most ``sample_rows`` whole texts and ``sample_bytes`` in all,
+    and the small network is fitted to it in ``steps`` steps. A null text is one empty passage. With
+    no usable label, every score is 0.5.
     """
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,11 +113,15 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.diff(offsets)
     sizes = np.maximum(-(-lengths // PASSAGE_BYTES), 1)
     owner = np.repeat(np.arange(len(sizes)), sizes)
-    edges = np.append(offsets[owner] + words.ramp(sizes) * lengths[owner] // sizes[owner], len(data))
+    edges = np.append(
+        offsets[owner] + words.ramp(sizes) * lengths[owner] // sizes[owner], len(data)
+    )
     n_bytes = np.diff(edges)
     of_byte = np.repeat(np.arange(len(owner)), n_bytes)
 
-    def shares(passage: np.ndarray, value: np.ndarray, n_values: int, totals: np.ndarray) -> np.ndarray:
+    def shares(
+        passage: np.ndarray, value: np.ndarray, n_values: int, totals: np.ndarray
+    ) -> np.ndarray:
         counts = np.bincount(passage * n_values + value, minlength=len(owner) * n_values)
         return np.sqrt(counts.reshape(-1, n_values) / np.maximum(totals, 1)[:, None])
 
@@ -132,7 +147,7 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _repetitions(hashes: np.ndarray, text: np.ndarray, passage: np.ndarray) -> list[np.ndarray]:
-    """Whether a word equals the last, recurs in its passage, or ends a pair that recurs in its text."""
+    """Whether a word equals the last, recurs in its passage, or ends a pair that recurs."""
 
     def recurs(values: np.ndarray, scope: np.ndarray) -> np.ndarray:
         values = values ^ words.scramble(scope.astype(np.uint64))
@@ -203,7 +218,11 @@ def _initial_weights(draw: np.random.Generator) -> Weights:
 
 
 def _train(
-    weights: Weights, bags: list[np.ndarray], labels: np.ndarray, steps: int, draw: np.random.Generator
+    weights: Weights,
+    bags: list[np.ndarray],
+    labels: np.ndarray,
+    steps: int,
+    draw: np.random.Generator,
 ) -> None:
     """Adam on batches of 48 bags, with a small weight penalty and a rate that falls to zero."""
     mean = {name: np.zeros_like(values) for name, values in weights.items()}

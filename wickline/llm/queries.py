@@ -132,4 +132,6 @@ def _in_fold(fold: int, of: int) -> Column:
 
 def _decisions(scores: DataFrame, held_out: Column) -> DataFrame:
     predicted = (F.col("score") >= DECISION_THRESHOLD).cast("int")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )

@@ -6,15 +6,19 @@ characters put in. See Lodhi et al., "Text Classification using String Kernels"
 """
 
 from collections.abc import Iterator
-from functools import cache
 from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
 
+from wickline.llm.words import ramp
+
 ORDER, MOST_SKIPPED, DECAY = 4, 3, 0.7
 _EDGE = ord(" ")
 _CHUNK_WORDS = 2048
+_PATTERNS = np.array(
+    [(0, *rest) for rest in combinations(range(1, ORDER + MOST_SKIPPED), ORDER - 1)]
+)
 
 
 class Spans(NamedTuple):
@@ -40,7 +44,9 @@ class Landmarks:
     """A basis of words, in which any word has coordinates whose products approximate the kernel."""
 
     def __init__(self, words: list[bytes]) -> None:
-        chunks = [(which[row], code, value) for which, row, code, value in _features(Spans.of(words))]
+        chunks = [
+            (which[row], code, value) for which, row, code, value in _features(Spans.of(words))
+        ]
         owner, codes, values = map(np.concatenate, zip(*chunks))
         self.codes, column = np.unique(codes, return_inverse=True)
         order = np.argsort(column, kind="stable")
@@ -57,10 +63,12 @@ class Landmarks:
         for which, row, code, value in _features(words):
             is_known, column = _find(self.codes, code)
             counts = np.diff(self._firsts)[column]
-            entry = np.arange(counts.sum()) + np.repeat(self._firsts[column] - counts.cumsum() + counts, counts)
+            entry = np.repeat(self._firsts[column], counts) + ramp(counts)
             cells = np.repeat(row[is_known], counts) * self._size + self._owner[entry]
             products = np.repeat(value[is_known], counts) * self._values[entry]
-            result[which] = np.bincount(cells, products, len(which) * self._size).reshape(len(which), -1)
+            result[which] = (
+                np.bincount(cells, products, len(which) * self._size).reshape(len(which), -1)
+            )
         return result
 
     def coordinates(self, words: Spans) -> np.ndarray:
@@ -68,7 +76,7 @@ class Landmarks:
         return self.kernel(words) @ self._whitening
 
     def subsequence_weights(self, direction: np.ndarray) -> np.ndarray:
-        """A linear function of the coordinates, as an equal one of the subsequences in ``codes``."""
+        """A linear function of the coordinates, as one of the subsequences in ``codes``."""
         return np.bincount(self._column, self._values * (self._whitening @ direction)[self._owner])
 
 
@@ -88,16 +96,10 @@ def _find(codes: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return is_known, places[is_known]
 
 
-@cache
 def _subsequences(length: int) -> np.ndarray:
     """The positions of every subsequence of a string that skips few enough characters."""
-    return np.array(
-        [
-            (first, *rest)
-            for first in range(length)
-            for rest in combinations(range(first + 1, min(first + ORDER + MOST_SKIPPED, length)), ORDER - 1)
-        ]
-    )
+    places = (np.arange(length)[:, None, None] + _PATTERNS).reshape(-1, ORDER)
+    return places[places[:, -1] < length]
 
 
 def _features(words: Spans) -> Iterator[tuple[np.ndarray, ...]]:
@@ -117,4 +119,6 @@ def _features(words: Spans) -> Iterator[tuple[np.ndarray, ...]]:
             firsts, tagged = np.flatnonzero(is_first), tagged.ravel()
             values = np.add.reduceat((DECAY ** np.arange(MOST_SKIPPED + 1))[tagged & 0xFF], firsts)
             row = firsts // len(places)
-            yield which, row, tagged[firsts] >> 8, values / np.sqrt(np.bincount(row, values**2))[row]
+            yield (
+                which, row, tagged[firsts] >> 8, values / np.sqrt(np.bincount(row, values**2))[row]
+            )

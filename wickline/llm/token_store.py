@@ -48,7 +48,9 @@ class _Codec(NamedTuple):
         return hashlib.sha256(self.dictionary).digest()
 
     def options(self) -> dict:
-        return {"dict_data": zstandard.ZstdCompressionDict(self.dictionary)} if self.dictionary else {}
+        return (
+            {"dict_data": zstandard.ZstdCompressionDict(self.dictionary)} if self.dictionary else {}
+        )
 
     def serialize(self, ids: np.ndarray, bounds: np.ndarray) -> list[bytes]:
         narrow = ids.astype(f"<u{self.id_bytes}")
@@ -167,8 +169,10 @@ def read_tokens(spark: SparkSession, path: str, doc_ids: list[int] | None = None
     index = spark.read.schema(_INDEX).parquet(files.join(path, "index"))
     if doc_ids is not None:
         index = index.where(F.col("doc_id").isin(doc_ids))
-    # Index rows are tiny beside the frames they stand for, so they are dealt out by what they cover.
-    dealt = index.repartitionByRange(shuffle_partitions(spark), "start").sortWithinPartitions("start")
+    # Index rows are tiny beside their frames, so they are spread over tasks before reading.
+    dealt = (
+        index.repartitionByRange(shuffle_partitions(spark), "start").sortWithinPartitions("start")
+    )
     return dealt.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 

@@ -68,10 +68,12 @@ def fit_toxicity(
     """Learn from sentences or documents with a ``label`` of 1 for toxic and 0 for clean.
 
     Labels are matched by ``doc_id``. Each of the two gives at most ``sample_rows`` whole texts and
-    ``sample_bytes`` in all, and the curve is corrected for their true shares. Without any word
-    that points to toxic texts, every score is the toxic share of the labels, or 0 if there are none.
+    ``sample_bytes`` in all, and the curve is corrected for their true shares. Without any word that
+    points to toxic texts, every score is the toxic share of the labels, or 0 if there are none.
     """
-    totals = dict(labels.dropna(subset="doc_id").groupBy(F.col("label").cast("int")).count().collect())
+    totals = dict(
+        labels.dropna(subset="doc_id").groupBy(F.col("label").cast("int")).count().collect()
+    )
     texts = [
         sorted(
             row[0]
@@ -89,15 +91,17 @@ def fit_toxicity(
     suspicion = _suspicion(word, sample.owner, is_toxic)
     witnesses = _witnesses(word, sample, is_toxic, suspicion)
     if not len(witnesses):
-        share = np.clip(totals.get(1, 0) / max(totals.get(0, 0) + totals.get(1, 0), 1), 1e-9, 1 - 1e-9)
+        share = np.clip(
+            totals.get(1, 0) / max(totals.get(0, 0) + totals.get(1, 0), 1), 1e-9, 1 - 1e-9
+        )
         curve = np.append(np.zeros(_N_WORST + 1), np.log(share / (1 - share)))
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), _LOWEST_MARGIN, curve)
 
     as_toxic = np.bincount(witnesses, minlength=len(first))
     as_clean = np.bincount(word[~is_toxic[sample.owner]], minlength=len(first))
     machine = _fit_machine(vocabulary, as_toxic, as_clean, n_landmarks)
-    seen = np.unique(word)
-    margins = string_kernel.weigh(vocabulary.pick(seen), *machine[:2])[word] + machine[2]
+    codes, weights, bias = machine
+    margins = string_kernel.weigh(vocabulary, codes, weights)[word] + bias
     shares = np.array([totals.get(label, 0) / max(len(texts[label]), 1) for label in (0, 1)])
     importance = shares[is_toxic.astype(int)]
     pooled = _pooled(margins, sample.owner, len(is_toxic))
@@ -129,7 +133,9 @@ def _read(texts: pa.Array) -> _Reading:
     owner = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(first))
     is_next = np.diff(owner) == 0
     after, lengths = data.take(ends[:-1], mode="clip"), ends - starts
-    ends_sentence = np.isin(after, list(b".!?")) & (starts[1:] > ends[:-1] + 1) | (after == ord("\n"))
+    ends_sentence = (
+        np.isin(after, list(b".!?")) & (starts[1:] > ends[:-1] + 1) | (after == ord("\n"))
+    )
     sentence = np.append(0, (ends_sentence | ~is_next).cumsum(dtype=np.int32))[: len(starts)]
 
     is_letter_pair = (lengths[:-1] == 1) & (lengths[1:] == 1)
@@ -139,7 +145,8 @@ def _read(texts: pa.Array) -> _Reading:
     parts = np.repeat(joined.starts, n_parts) + words.ramp(n_parts)
     rejoined = data[np.repeat(starts[parts], lengths[parts]) + words.ramp(lengths[parts])]
     edges = len(data) + np.append(0, lengths[parts].cumsum())[np.append(0, n_parts.cumsum())]
-    data, starts, ends = np.append(data, rejoined), np.append(starts, edges[:-1]), np.append(ends, edges[1:])
+    data = np.append(data, rejoined)
+    starts, ends = np.append(starts, edges[:-1]), np.append(ends, edges[1:])
 
     stride = _LONGEST_WORD // 2
     long = np.flatnonzero(ends - starts > _LONGEST_WORD)
@@ -180,8 +187,10 @@ def _suspicion(word: np.ndarray, owner: np.ndarray, is_toxic: np.ndarray) -> np.
     return toxic * np.log(telling / chance) + (both - toxic) * np.log((1 - telling) / (1 - chance))
 
 
-def _witnesses(word: np.ndarray, sample: _Reading, is_toxic: np.ndarray, suspicion: np.ndarray) -> np.ndarray:
-    """The witness of each toxic sentence: a toxic text's most suspicious sentences are taken as such."""
+def _witnesses(
+    word: np.ndarray, sample: _Reading, is_toxic: np.ndarray, suspicion: np.ndarray
+) -> np.ndarray:
+    """The witnesses of each toxic text's most suspicious sentences, which count as toxic."""
     suspects = np.flatnonzero(is_toxic[sample.owner] & (suspicion[word] > 0))
     suspects = suspects[np.argsort(-suspicion[word[suspects]], kind="stable")]
     worst = suspects[np.sort(np.unique(sample.sentence[suspects], return_index=True)[1])]
@@ -211,13 +220,17 @@ def _fit_machine(
     positives = Spans.of(insults + [variant for listed in variants for variant in listed])
     n_variants = np.array([*map(len, variants)])
     toxic_cost = as_toxic[toxic] ** 0.75
-    toxic_cost = np.append(toxic_cost, np.repeat(toxic_cost / np.maximum(n_variants, 1) / 2, n_variants))
+    toxic_cost = np.append(
+        toxic_cost, np.repeat(toxic_cost / np.maximum(n_variants, 1) / 2, n_variants)
+    )
 
     clean = np.flatnonzero(as_clean)
     rivals, closest = clean[top(as_clean[clean], _CLEAN_WORDS // 2)], clean[:0]
     for is_last in (False, True):
         basis = Landmarks(insults + vocabulary.pick(closest[: n_landmarks - len(insults)]).listed())
-        features = np.concatenate([basis.coordinates(positives), basis.coordinates(vocabulary.pick(rivals))])
+        features = np.concatenate(
+            [basis.coordinates(positives), basis.coordinates(vocabulary.pick(rivals))]
+        )
         signs = np.repeat([1.0, -1.0], [len(toxic_cost), len(rivals)])
         direction, bias = _fit_svm(features, signs, np.append(toxic_cost, as_clean[rivals] ** 0.75))
         weights = basis.subsequence_weights(direction)
@@ -228,7 +241,9 @@ def _fit_machine(
     return basis.codes, weights, bias
 
 
-def _fit_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, float]:
+def _fit_svm(
+    features: np.ndarray, signs: np.ndarray, costs: np.ndarray
+) -> tuple[np.ndarray, float]:
     """A linear machine with the squared hinge loss, by Newton steps on the violated margins.
 
     The bias is drawn towards -1, so a word that resembles no landmark is clean.
@@ -238,7 +253,9 @@ def _fit_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tupl
     for _ in range(20):
         scaled = features[active] * np.sqrt(costs[active], dtype=np.float32)[:, None]
         curvature = scaled.T @ scaled + np.eye(len(solution))
-        solution = np.linalg.solve(curvature, scaled.T @ (np.sqrt(costs) * targets)[active].astype(np.float32))
+        solution = np.linalg.solve(
+            curvature, scaled.T @ (np.sqrt(costs) * targets)[active].astype(np.float32)
+        )
         before, active = active, signs * (features @ solution.astype(np.float32) - 1) < 1
         if np.count_nonzero(before != active) <= len(signs) // 1000:
             break
@@ -247,7 +264,8 @@ def _fit_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tupl
 
 def _fit_curve(features: np.ndarray, labels: np.ndarray, importance: np.ndarray) -> np.ndarray:
     """Weighted logistic regression with a small penalty, by damped Newton steps."""
-    curve, penalty = np.zeros(features.shape[1]), np.append(np.full(features.shape[1] - 1, 0.5), 0.01)
+    curve = np.zeros(features.shape[1])
+    penalty = np.append(np.full(len(curve) - 1, 0.5), 0.01)
     for _ in range(50):
         predicted = classifiers.sigmoid(features @ curve)
         slope = features.T @ (importance * (predicted - labels)) + penalty * curve

@@ -64,7 +64,9 @@ class TokenCounter:
     def __init__(self, definition: str) -> None:
         parsed = json.loads(definition)
         self._machine = Transducer(parsed["model"])
-        specials = sorted((t["content"].encode() for t in parsed["added_tokens"]), key=len, reverse=True)
+        specials = sorted(
+            (t["content"].encode() for t in parsed["added_tokens"]), key=len, reverse=True
+        )
         self._special = re.compile(b"|".join(map(re.escape, specials)) or b"(?!)")
         self._kinds = np.zeros(0x110000, np.uint8)
 
@@ -85,7 +87,7 @@ class TokenCounter:
         return np.diff(totals[offsets[np.append(0, n_parts.cumsum())]]) + n_parts - 1
 
     def _word_starts(self, data: bytes, offsets: np.ndarray) -> np.ndarray:
-        """The bytes at which the tokenizer's split pattern begins a word, by rules on neighbours."""
+        """The bytes at which the split pattern begins a word, by rules on their neighbours."""
         leads = np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)
         points = np.frombuffer((data.decode() + "  ").encode("utf-32-le"), "<u4")
         kinds, size = self._kinds_of(points), len(leads)
@@ -114,7 +116,9 @@ class TokenCounter:
         split = pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str
         for point in np.unique(points[kinds == 0]).tolist():
             examples = {_LETTER: "a", _NUMBER: "1", _OTHER: "!"}
-            joins = (kind for kind, first in examples.items() if len(split(first + chr(point))) == 1)
+            joins = (
+                kind for kind, first in examples.items() if len(split(first + chr(point))) == 1
+            )
             self._kinds[point] = next(joins, _BLANK)
         return self._kinds[points]
 
@@ -147,7 +151,7 @@ class Transducer:
         self._clear()
 
     def trim(self, state: int) -> int:
-        """Forget the compiled part if it has grown too large. Gives ``state``'s number afterwards."""
+        """Forget the compiled part if it has grown too large. Gives ``state``'s new number."""
         if len(self._states) < _MOST_STATES:
             return state
         attempts = self._states[state]
@@ -191,18 +195,24 @@ class Transducer:
                 self._table = np.pad(self._table, ((0, len(self._table) // 2), (0, 0)))
         return self._numbers[attempts]
 
-    def _compile(self, attempts: tuple[Attempt, ...], byte: bytes) -> tuple[tuple[Attempt, ...], int]:
+    def _compile(
+        self, attempts: tuple[Attempt, ...], byte: bytes
+    ) -> tuple[tuple[Attempt, ...], int]:
         """One transition. Exactly one attempt becomes a token that may follow the one before it."""
         grown = [(text + byte, before, since) for text, before, since in attempts]
         for text, before, since in grown:
             if (last := self._ids.get(text)) is not None and self._may_follow(before, last):
                 emitted = 1 - since
                 break
-        still_open = (self._reduced((text, before, since + emitted)) for text, before, since in grown if text in self._longer)
+        still_open = (
+            self._reduced((text, before, since + emitted))
+            for text, before, since in grown
+            if text in self._longer
+        )
         return (*filter(None, still_open), (b"", last, 0)), emitted
 
     def _reduced(self, attempt: Attempt) -> Attempt | None:
-        """Drop an attempt that cannot succeed and forget a past that cannot matter, to save states."""
+        """To save states, drop a hopeless attempt and forget a past that cannot matter."""
         if attempt not in self._shared:
             text, before, since = self._shared[attempt] = attempt
             if len(endings := self._longer[text]) <= _FEW_TOKENS:
@@ -212,7 +222,7 @@ class Transducer:
         return self._shared[attempt]
 
     def _may_follow(self, left: int, right: int) -> bool:
-        """Whether two tokens encode as themselves: undo merges, and see that none across came first."""
+        """Whether two tokens encode as themselves: no merge across comes before their own."""
         if left == _ANY:
             return True
         next_rank = len(self._halves)
@@ -239,18 +249,22 @@ def _scan(
     # From its first reset on, a chunk runs alike for every entry state. Before that lies its head.
     heads = np.where(resets.any(axis=0), resets.argmax(axis=0), sizes)
     everywhere = np.arange(n_chunks)
-    emitted, exits = _run(machine, np.full(n_chunks, _START), everywhere, heads, sizes, columns, resets)
+    emitted, exits = _run(
+        machine, np.full(n_chunks, _START), everywhere, heads, sizes, columns, resets
+    )
 
     # Each possible exit of a chunk is an entry of the next. Only a long word needs further turns.
     chunk, state = everywhere, np.append(entry, exits[:-1])
     tried, cases = np.empty(0, np.int64), []
     while len(chunk):
-        early, after = _run(machine, state, chunk, np.zeros_like(chunk), heads[chunk], columns, resets)
+        early, after = _run(
+            machine, state, chunk, np.zeros_like(chunk), heads[chunk], columns, resets
+        )
         cases.append((early, np.where(heads[chunk] < sizes[chunk], exits[chunk], after)))
         tried = np.append(tried, chunk << 32 | state)
         reached = (chunk + 1 << 32 | cases[-1][1])[chunk + 1 < n_chunks]
         chunk, state = np.divmod(np.setdiff1d(reached, tried), 1 << 32)
-    early, leaves = np.concatenate([c[0] for c in cases], axis=1), np.concatenate([c[1] for c in cases])
+    early, leaves = (np.concatenate(parts, axis=-1) for parts in zip(*cases))
 
     # The maps as pointers from each case to the case it leads to, composed by doubling.
     order = np.argsort(tried)
