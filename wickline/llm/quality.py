@@ -86,11 +86,12 @@ def fit_quality(
     if not examples:
         return QualityModel(np.zeros(_N_FEATURES), np.ones(_N_FEATURES), weights)
     bags = [np.frombuffer(bag, np.float32).reshape(-1, _N_FEATURES) for bag, _ in examples]
-    passages = np.concatenate(bags)
-    centre, scale = passages.mean(axis=0), passages.std(axis=0) + np.float32(0.05)
-    bags = [(bag - centre) / scale for bag in bags]
-    _train(weights, bags, np.array([label for _, label in examples], np.float32), steps, draw)
-    return QualityModel(centre, scale, weights)
+    n_passages = sum(map(len, bags))
+    centre = sum(bag.sum(axis=0) for bag in bags) / n_passages
+    variance = sum(((bag - centre) ** 2).sum(axis=0) for bag in bags) / n_passages
+    model = QualityModel(centre, np.sqrt(variance) + 0.05, weights)
+    _train(model, bags, np.array([label for _, label in examples], np.float32), steps, draw)
+    return model
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -218,19 +219,21 @@ def _initial_weights(draw: np.random.Generator) -> Weights:
 
 
 def _train(
-    weights: Weights,
+    model: QualityModel,
     bags: list[np.ndarray],
     labels: np.ndarray,
     steps: int,
     draw: np.random.Generator,
 ) -> None:
     """Adam on batches of 48 bags, with a small weight penalty and a rate that falls to zero."""
+    weights = model.weights
     mean = {name: np.zeros_like(values) for name, values in weights.items()}
     square = {name: np.zeros_like(values) for name, values in weights.items()}
     for step in range(1, steps + 1):
         chosen = draw.integers(len(bags), size=48)
         batch = [bags[at] for at in chosen]
-        forward = _Pass(weights, np.concatenate(batch), np.array([*map(len, batch)]))
+        features = (np.concatenate(batch) - model.centre) / model.scale
+        forward = _Pass(weights, features, np.array([*map(len, batch)]))
         rate = 0.01 * (1 - step / (steps + 1)) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
         for name, gradient in forward.gradients(labels[chosen]).items():
             gradient = gradient + 2e-4 * weights[name]
