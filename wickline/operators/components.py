@@ -19,14 +19,14 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
     """
     with Workspace(edges.sparkSession, "components") as work:
         while True:
-            n_unsettled, most_edges = _survey(edges)
+            n_unsettled, most_edges = _progress(edges)
             if not n_unsettled:
                 return work.keep(edges.distinct())
             has_hub = most_edges > max_group_rows(edges.sparkSession)
             edges = work.save(_small_star(_large_star(edges, has_hub), has_hub).distinct())
 
 
-def _survey(edges: DataFrame) -> tuple[int, int | None]:
+def _progress(edges: DataFrame) -> tuple[int, int | None]:
     """The number of nodes that are not yet in a single star, and the most edges of any node."""
     ends = F.array(
         F.struct(F.col("node").alias("id"), F.col("root").alias("root")),

@@ -89,18 +89,6 @@ WITH {_LANDED}, {sql.gold("new_candles", "new_observations")}
 SELECT {sql.GOLD_COLUMNS} FROM gold"""
 
 
-def resume_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold's quality per instrument after a daily run stopped before silver and was resumed."""
-    store, payloads = _store_with_history(spark, data_dir), _payloads(spark, data_dir)
-    refresh(store, *payloads, run_id="daily", land_only=True)
-    refresh(store, *payloads, run_id="daily")
-    return quality.quality_report(store.gold().read(spark), by=["inst_id"])
-
-
-RESUME_DAILY_REFRESH_SQL = f"""
-WITH {_REFRESHED_GOLD} SELECT inst_id, {sql.QUALITY_COLUMNS} FROM gold GROUP BY inst_id"""
-
-
 def run_sql_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report printed by the SQL scripts that rebuild silver and the benchmark's gold table."""
     return run_scripts(_store_with_history(spark, data_dir))
