@@ -1,10 +1,10 @@
 """Suffix and common-prefix arrays by induced sorting in external memory.
 
-Suffixes travel as tuples ``(key, position, tag)`` through priority queues that spill to disk. The
-tag is the name of a suffix's class while substrings are being named, and its common prefix with
-the preceding suffix in the last pass. See Nong, Zhang and Chan, "Two Efficient Algorithms for
-Linear Time Suffix Array Construction" (2011), and Bingmann, Fischer and Osipov, "Inducing Suffix
-and LCP Arrays in External Memory" (2013).
+Suffixes travel as tuples of key, position, tag and preceding symbol through priority queues that
+spill to disk. The tag is the name of a suffix's class while substrings are being named, and its
+common prefix with the preceding suffix in the last pass. See Nong, Zhang and Chan, "Two Efficient
+Algorithms for Linear Time Suffix Array Construction" (2011), and Bingmann, Fischer and Osipov,
+"Inducing Suffix and LCP Arrays in External Memory" (2013).
 
 A suffix is *rising* (S) if it is smaller than the one after it, else *falling* (L). A *valley*
 (LMS) is a rising suffix after a falling one. Every array that grows with the text is a file once it
@@ -13,15 +13,16 @@ passes ``memory`` rows, and is read in chunks or through a memory map.
 
 import os
 import tempfile
-from collections.abc import Iterable, Iterator
-from typing import BinaryIO, Protocol
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
+from typing import BinaryIO
 
 import numpy as np
 
-KEY, POSITION, TAG = range(3)
+KEY, POSITION, TAG, BEFORE = range(4)
 MEMORY_ROWS = 1 << 19
-_LOOKAHEAD = 4096
-_BLOCKS = 512
+_STEP_ROWS = 32_768
+_BLOCKS, _BLOCK_ROWS = 512, 4096
 
 
 def sorted_suffixes(
@@ -71,49 +72,55 @@ class SpillingQueue:
     """A monotone priority queue of tuples; those with equal keys leave in the order they came.
 
     ``bounds`` cut the keys into blocks. Tuples wait unsorted in their block, on disk if need be,
-    and only the block at the front is sorted. A block of a single key is streamed, whatever its size.
+    and leave a block at a time. A block of a single key is streamed, whatever its size.
     """
 
     def __init__(self, bounds: np.ndarray, memory: int) -> None:
         self._bounds, self._memory = bounds, memory
-        self._blocks: list[list] = [[] for _ in bounds]
+        # Looking a key's block up is faster than searching for it, where such a table is small.
+        sizes = np.diff(bounds) if bounds[-1] <= 4 * memory else []
+        self._block_of = np.repeat(np.arange(len(sizes), dtype=np.int16), np.array(sizes, int))
+        self._blocks: list[list] = [[] for _ in bounds[1:]]
         self._unfiled: list[np.ndarray] = []
         self._file: BinaryIO | None = None
-        self._held = self._block = self._front_end = 0
-        self._front = np.empty((0, 3), np.int64)
+        self._held = 0
 
     def push(self, rows: np.ndarray) -> None:
-        near = rows[:, KEY] < self._front_end
-        if near.any():
-            self._front = _by_key(np.concatenate([self._front, rows.compress(near, axis=0)]))
-            rows = rows.compress(~near, axis=0)
         self._unfiled.append(rows)
         self._held += len(rows)
         if self._held > self._memory:
             self._spill()
 
-    def front(self) -> np.ndarray:
-        """The smallest tuples in order, without removing them; none if the queue is empty."""
-        if not len(self._front):
-            self._advance()
-        return self._front
-
-    def pop(self, count: int) -> np.ndarray:
-        rows, self._front = self._front[:count], self._front[count:]
-        return rows
-
-    def close(self) -> None:
+    def drain(self) -> Iterator[tuple[np.ndarray, int]]:
+        """Batches of the smallest tuples in order, each with the least key still allowed."""
+        for chunks, (low, high) in zip(self._blocks, pairwise(self._bounds.tolist())):
+            self._file_away()
+            while chunks:
+                is_single = high == low + 1
+                count = 1 if is_single and isinstance(chunks[0], tuple) else len(chunks)
+                rows = np.concatenate([self._load(chunk) for chunk in chunks[:count]])
+                del chunks[:count]
+                if is_single:
+                    for at in range(0, len(rows), _STEP_ROWS):
+                        yield rows[at : at + _STEP_ROWS], low
+                else:
+                    yield rows.take(_stable_order(rows[:, KEY]), axis=0), high
+                self._file_away()
         if self._file:
             self._file.close()
 
     def _file_away(self) -> None:
         if self._unfiled:
             rows, self._unfiled = np.concatenate(self._unfiled), []
-            blocks = (self._bounds.searchsorted(rows[:, KEY], "right") - 1).astype(np.int16)
+            if len(self._block_of):
+                blocks = self._block_of.take(rows[:, KEY])
+            else:
+                blocks = (self._bounds.searchsorted(rows[:, KEY], "right") - 1).astype(np.int16)
             rows = rows.take(np.argsort(blocks, kind="stable"), axis=0)
             counts = np.bincount(blocks)
             used = np.flatnonzero(counts)
-            for block, end, count in zip(*(a.tolist() for a in (used, counts.cumsum()[used], counts[used]))):
+            places = np.column_stack([used, counts.cumsum()[used], counts[used]])
+            for block, end, count in places.tolist():
                 self._blocks[block].append(rows[end - count : end].copy())
 
     def _spill(self) -> None:
@@ -133,51 +140,52 @@ class SpillingQueue:
             self._held -= len(chunk)
             return chunk
         self._file.seek(chunk[0])
-        return np.frombuffer(self._file.read(chunk[1]), np.int64).reshape(-1, 3)
+        return np.frombuffer(self._file.read(chunk[1]), self._bounds.dtype).reshape(-1, 4)
+
+
+class _NoTags:
+    """For a scan that only orders."""
+
+    by_single_keys = False
+
+    def places(self, rows: np.ndarray) -> np.ndarray:
+        """Rising numbers for sorted rows, equal only where their order does not matter."""
+        return np.arange(len(rows))
 
-    def _advance(self) -> None:
-        self._file_away()
-        while self._block < len(self._bounds) - 1 and not self._blocks[self._block]:
-            self._block += 1
-        if chunks := self._blocks[self._block]:
-            low, high = self._bounds[self._block : self._block + 2]
-            is_single = high == low + 1
-            count = 1 if is_single and isinstance(chunks[0], tuple) else len(chunks)
-            rows = np.concatenate([self._load(chunk) for chunk in chunks[:count]])
-            del chunks[:count]
-            self._front, self._front_end = (rows, 0) if is_single else (_by_key(rows), high)
-
-
-class _Tags(Protocol):
     def step(self, rows: np.ndarray, inducing: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """Settle the tags of popped ``rows`` in place, and give those of the induced tuples."""
+        return keys
 
     def reverse(self, tags: np.ndarray, following: np.ndarray) -> np.ndarray:
         """The tags for a scan in the other direction; ``following`` are those one row on."""
+        return tags
 
 
-class _Names:
+class _Names(_NoTags):
     """Suffixes get one name if they have the same key and their successors had one name."""
 
     def __init__(self) -> None:
         self._last, self._name = (-1, -1), 0
 
+    def places(self, rows: np.ndarray) -> np.ndarray:
+        return np.append(0, self._differ(rows).cumsum())
+
+    def _differ(self, rows: np.ndarray) -> np.ndarray:
+        return (rows[1:, KEY] != rows[:-1, KEY]) | (rows[1:, TAG] != rows[:-1, TAG])
+
     def step(self, rows: np.ndarray, inducing: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        is_new = np.empty(len(rows), bool)
-        is_new[0] = (rows[0, KEY], rows[0, TAG]) != self._last
-        is_new[1:] = (rows[1:, KEY] != rows[:-1, KEY]) | (rows[1:, TAG] != rows[:-1, TAG])
+        is_new = np.append((rows[0, KEY], rows[0, TAG]) != self._last, self._differ(rows))
         self._last = (rows[-1, KEY], rows[-1, TAG])
         rows[:, TAG] = self._name + is_new.cumsum()
         self._name = rows[-1, TAG]
-        return rows[inducing, TAG]
-
-    def reverse(self, tags: np.ndarray, following: np.ndarray) -> np.ndarray:
-        return tags
+        return rows[:, TAG].take(inducing)
 
 
-class _CommonPrefixes:
+class _CommonPrefixes(_NoTags):
     """Two suffixes induced into one bucket share one symbol more than the least between them."""
 
+    by_single_keys = True
+
     def __init__(self, text: np.ndarray, longest: int) -> None:
         self._text, self._longest = text, longest
         self._least_since = np.zeros(2 * int(text.max()) + 2, np.int64)
@@ -206,23 +214,38 @@ class _CommonPrefixes:
         return following
 
 
-def common_prefix(text: np.ndarray, left: np.ndarray, right: np.ndarray, longest: int) -> np.ndarray:
+def common_prefix(
+    text: np.ndarray, left: np.ndarray, right: np.ndarray, longest: int
+) -> np.ndarray:
     """The lengths of the common prefixes of pairs of suffixes, by comparing them up to a limit."""
     lengths, equal = np.zeros(len(left), np.int64), np.arange(len(left))
-    done, step = 0, 4
+    done, step = 0, 8
     while len(equal) and done < longest:
-        ahead = np.arange(done, min(done + step, longest))
-        same = text.take(left[equal, None] + ahead, mode="clip") == text.take(
-            right[equal, None] + ahead, mode="clip"
-        )
-        is_whole = same.all(axis=1)
-        lengths[equal] += np.where(is_whole, len(ahead), same.argmin(axis=1))
-        equal, done = equal[is_whole], done + len(ahead)
-        step = int(np.clip(2 * step, 4, max(MEMORY_ROWS // (len(equal) + 1), 4)))
+        step = min(step, longest - done)
+        same = _windows(text, left[equal] + done, step) == _windows(text, right[equal] + done, step)
+        first = same.argmin(axis=1)
+        is_whole = same[:, 0] & (first == 0)
+        lengths[equal] += np.where(is_whole, step, first)
+        equal, done = equal[is_whole], done + step
+        step = max(min(4 * step, 8 * MEMORY_ROWS // (len(equal) + 1)), 8)
     return lengths
 
 
-def _neighbours(text: np.ndarray, order: np.ndarray, at: int, count: int, longest: int) -> np.ndarray:
+def _windows(text: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """``size`` symbols from each start, with the final zero repeated beyond the end."""
+    if starts.max() + size > len(text):
+        is_cut = starts + size > len(text)
+        windows = np.empty((len(starts), size), text.dtype)
+        windows[is_cut] = text.take(starts[is_cut, None] + np.arange(size), mode="clip")
+        if not is_cut.all():
+            windows[~is_cut] = _windows(text, starts[~is_cut], size)
+        return windows
+    return np.lib.stride_tricks.sliding_window_view(text, size)[starts]
+
+
+def _neighbours(
+    text: np.ndarray, order: np.ndarray, at: int, count: int, longest: int
+) -> np.ndarray:
     """The common prefixes of ``count`` sorted suffixes from ``at`` on with those before them."""
     positions = order[at : at + count]
     return common_prefix(text, positions, np.append(order[at - 1], positions[:-1]), longest)
@@ -234,58 +257,92 @@ def _spill_file() -> BinaryIO:
     return tempfile.TemporaryFile(dir=folder if os.path.isdir(folder) else None)
 
 
-def _by_key(rows: np.ndarray) -> np.ndarray:
-    return rows.take(np.argsort(rows[:, KEY], kind="stable"), axis=0)
+def _stable_order(keys: np.ndarray) -> np.ndarray:
+    """Keys with the row numbers in their low bits sort faster than any indices."""
+    shift = len(keys).bit_length()
+    return np.sort(keys.astype(np.int64) << shift | np.arange(len(keys))) & (1 << shift) - 1
+
+
+def _number_type(text: np.ndarray) -> type:
+    return np.int32 if len(text) < 1 << 29 else np.int64
 
 
 def _tuples(text: np.ndarray, positions: np.ndarray, tags: np.ndarray | int) -> np.ndarray:
     """Seeds for an ascending scan. Their odd keys put them behind the induced of their bucket."""
-    rows = np.empty((len(positions), 3), np.int64)
-    rows[:, KEY], rows[:, POSITION], rows[:, TAG] = text[positions], positions, tags
+    rows = np.empty((len(positions), 4), _number_type(text))
+    rows[:, KEY], rows[:, POSITION], rows[:, TAG] = text.take(positions), positions, tags
     rows[:, KEY] += rows[:, KEY] + 1
+    rows[:, BEFORE] = text.take(positions - 1)
     return rows
 
 
 def _scan(
-    text: np.ndarray, seeds: Iterable[np.ndarray], tags: _Tags, descending: bool, memory: int
+    text: np.ndarray, seeds: Iterable[np.ndarray], tags: _NoTags, descending: bool, memory: int
 ) -> Iterator[np.ndarray]:
     """Pop the seeds and all that they induce, in order. Induced tuples have even keys."""
-    top = int(text.max())
+    top, number = int(text.max()), _number_type(text)
 
     def keys_of(symbols: np.ndarray) -> np.ndarray:
-        return 2 * (top - symbols.astype(np.int64) if descending else symbols.astype(np.int64))
-
-    sample = keys_of(text[:: max(len(text) // _BLOCKS, min(memory, 2 * _LOOKAHEAD))])
+        return 2 * (top - symbols if descending else symbols)
+
+    def induce(rows: np.ndarray, low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
+        """The rows that induce a suffix with a key in a range, and those suffixes."""
+        keys = keys_of(rows[:, BEFORE])
+        is_due = (keys >= np.maximum(rows[:, KEY], low)) & (keys < high) & (rows[:, POSITION] > 0)
+        inducing = is_due.nonzero()[0]
+        induced = rows.take(inducing, axis=0)
+        induced[:, KEY] = keys.take(inducing)
+        induced[:, POSITION] -= 1
+        induced[:, BEFORE] = text.take(induced[:, POSITION] - 1)
+        return inducing, induced
+
+    sample = keys_of(text[:: max(len(text) // _BLOCKS, min(memory, _BLOCK_ROWS))].astype(number))
     sampled, counts = np.unique(sample, return_counts=True)
-    common = sampled[counts > 1]
+    common = np.arange(2 * top + 1) if tags.by_single_keys else sampled[counts > 1]
     bounds = np.unique(np.concatenate([[0, 2 * top + 2], sampled, common + 1, common + 2]))
-    queue = SpillingQueue(bounds, memory)
+    queue = SpillingQueue(bounds.astype(number), memory)
     for rows in seeds:
         queue.push(rows)
-
-    while len(front := queue.front()):
-        if front[0, KEY] != front[-1, KEY]:
-            front = front[: max(_LOOKAHEAD, front[:, KEY].searchsorted(front[0, KEY], "right"))]
-        keys = keys_of(text[front[:, POSITION] - 1])
-        induces = (keys >= front[:, KEY]) & (front[:, POSITION] > 0)
-        # Take as many at once as no tuple induced by one of them can come between.
-        soonest = np.minimum.accumulate(np.where(induces, keys, 2 * top + 2))
-        rows = queue.pop(1 + np.count_nonzero(front[1:, KEY] <= soonest[:-1])).copy()
-        inducing = np.flatnonzero(induces[: len(rows)])
-        induced = np.empty((len(inducing), 3), np.int64)
-        induced[:, KEY], induced[:, POSITION] = keys[inducing], rows[inducing, POSITION] - 1
+    for rows, end in queue.drain():
+        if rows[0, KEY] < end:
+            rows = _completed(rows, lambda wave: induce(wave, 0, end), tags)
+        inducing, induced = induce(rows, end, 2 * top + 2)
         induced[:, TAG] = tags.step(rows, inducing, induced[:, KEY])
         queue.push(induced)
         yield rows
-    queue.close()
 
 
-def _induce(text: np.ndarray, valleys: Iterable[np.ndarray], new_tags, memory: int) -> Iterator[np.ndarray]:
+def _completed(rows: np.ndarray, induce: Callable, tags: _NoTags) -> np.ndarray:
+    """A sorted block together with the tuples that it induces into itself.
+
+    Those follow the popped tuples of their key, in the order of their successors. That order is
+    found for all of them at once, by doubling along the chains of induction.
+    """
+    waves, successors, n_before = [rows], [np.arange(len(rows))], 0
+    while len((found := induce(waves[-1]))[0]):
+        successors.append(n_before + found[0])
+        n_before += len(waves[-1])
+        waves.append(found[1])
+    if len(waves) == 1:
+        return rows
+    block, successor = np.concatenate(waves), np.concatenate(successors)
+    places = np.append(tags.places(rows), np.full(len(block) - len(rows), len(rows)))
+    ranks = np.unique(block[:, KEY].astype(np.int64) * len(block) + places, return_inverse=True)[1]
+    for _ in range((len(waves) - 1).bit_length()):
+        ranks = np.unique(ranks * len(block) + ranks[successor], return_inverse=True)[1]
+        successor = successor[successor]
+    block[:, TAG] = ranks
+    return block.take(_stable_order(ranks), axis=0)
+
+
+def _induce(
+    text: np.ndarray, valleys: Iterable[np.ndarray], new_tags: Callable[[], _NoTags], memory: int
+) -> Iterator[np.ndarray]:
     """From the valleys, induce the falling suffixes upward and from those all, downward.
 
     The final zero, which is the smallest suffix, is left out.
     """
-    tags, falling = new_tags(), Tape(np.int64, memory, (3,))
+    tags, falling = new_tags(), Tape(_number_type(text), memory, (4,))
     for rows in _scan(text, valleys, tags, False, memory):
         falling.append(rows.compress(rows[:, KEY] & 1 == 0, axis=0))
     falling, top = falling.finish(), int(text.max())
@@ -326,10 +383,9 @@ def _sorted_valleys(text: np.ndarray, memory: int) -> np.ndarray:
     for at in range(0, len(text) // 2 + 1, memory):
         slots.append(np.zeros(min(memory, len(text) // 2 + 1 - at)))
     slots, ranked = slots.finish(), Tape(np.int64, memory)
-    n_names, last_tag = 0, -1
+    n_names, last_tag, top = 0, -1, int(text.max())
     for rows in _induce(text, (_tuples(text, valleys[c], 0) for c in chunks), _Names, memory):
-        positions = rows[:, POSITION]
-        is_valley = (rows[:, KEY] & 1 == 0) & (text[positions - 1] > text[positions])
+        is_valley = (rows[:, KEY] & 1 == 0) & (2 * (top - rows[:, BEFORE]) < rows[:, KEY])
         if len(rows := rows.compress(is_valley, axis=0)):
             names = n_names + (np.diff(rows[:, TAG], prepend=last_tag) != 0).cumsum()
             slots[rows[:, POSITION] // 2] = names
@@ -338,14 +394,14 @@ def _sorted_valleys(text: np.ndarray, memory: int) -> np.ndarray:
     slots[valleys[-1] // 2] = n_names + 1
 
     if n_names + 1 < len(valleys):
-        reduced, ranked = Tape(np.int64, memory), Tape(np.int64, memory)
+        reduced, ranked = Tape(_number_type(text), memory), Tape(np.int64, memory)
         for chunk in chunks:
             reduced.append(n_names + 1 - slots[valleys[chunk] // 2])
         del slots
         reduced = reduced.finish()
         inner = _sorted_valleys(reduced, memory)
         seeds = (_tuples(reduced, inner[c], 0) for c in chunks)
-        for rows in _induce(reduced, seeds, _Names, memory):
+        for rows in _induce(reduced, seeds, _NoTags, memory):
             ranked.append(valleys[rows[:, POSITION]])
     ranked.append(valleys[-1:])
     return ranked.finish()[::-1]

@@ -7,7 +7,8 @@ anchor form a *passage*, and passages are sharded by anchor.
 
 Only digests travel at first. A passage whose anchor occurs just once holds no repeat, and copies of
 a passage are merged before sorting, which also settles them. The text of the remaining passages
-goes to the shards, where induced sorting gives the suffix and common-prefix arrays.
+goes to the shards, where induced sorting gives the suffix and common-prefix arrays. Anchors that
+neighbour each other in a text get one shard, so that their overlapping passages are sorted once.
 """
 
 import math
@@ -23,11 +24,13 @@ from pyspark.sql import functions as F
 from wickline.llm import corpus, words
 from wickline.llm.induced_sort import MEMORY_ROWS, Tape, sorted_suffixes
 from wickline.support.scratch import Workspace
-from wickline.support.skew import broadcast_if_small, salted_join, shuffle_partitions
+from wickline.support.skew import broadcast_if_small, salted_join
 
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 1 << 20
 _CHUNK_BYTES = 1 << 17
+_REGION_BYTES = 4096
 _MOST_STRINGS = 512
+_CROWDED = -1
 _SEPARATOR = 1
 _SPANS = "key long, start long, end long"
 
@@ -40,8 +43,17 @@ def remove_repeats(docs: DataFrame, length: int = 200, shard_bytes: int = SHARD_
     all its text. Null texts and those shorter than ``length`` have no spans. Spans are maximal,
     sorted and half-open. ``shard_bytes`` sizes the shards and has no effect on the result.
     """
-    cut = _cut(corpus.keyed(docs), length, shard_bytes)
-    return cut.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "spans", "kept")
+
+    @F.arrow_udf("binary")
+    def kept(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array(map(b"".join, _between(texts, spans)), pa.binary())
+
+    return _with_spans(corpus.keyed(docs), length, shard_bytes).select(
+        "doc_id",
+        F.octet_length("text").cast("long").alias("n_bytes"),
+        "spans",
+        kept(F.col("text").cast("binary"), "spans").alias("kept"),
+    )
 
 
 def strip_repeats(docs: DataFrame, length: int = 200, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -52,12 +64,15 @@ def strip_repeats(docs: DataFrame, length: int = 200, shard_bytes: int = SHARD_B
     """
 
     @F.arrow_udf("string")
-    def decoded(kept: pa.Array) -> pa.Array:
-        return pa.array([data.decode(errors="ignore") for data in kept.to_pylist()], pa.string())
+    def kept(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        decoded = ((p.decode(errors="ignore") for p in parts) for parts in _between(texts, spans))
+        return pa.array(map("".join, decoded), pa.string())
 
-    cut = _cut(corpus.keyed(docs), length, shard_bytes)
+    cut = _with_spans(corpus.keyed(docs), length, shard_bytes)
     is_whole = F.size("spans") == 0
-    text = F.when(is_whole, F.col("row.text")).otherwise(decoded("kept"))
+    text = F.when(is_whole, F.col("row.text")).otherwise(
+        kept(F.col("text").cast("binary"), "spans")
+    )
     n_removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     left = cut.where(is_whole | (n_removed < F.octet_length("text")))
     return left.select(F.col("row").withField("text", text).alias("row")).select("row.*")
@@ -69,26 +84,23 @@ class _Search(NamedTuple):
     shard_bytes: int
 
 
-def _cut(rows: DataFrame, length: int, shard_bytes: int) -> DataFrame:
-    """A ``keyed`` table with each row's ``spans`` and ``kept`` bytes."""
+def _with_spans(rows: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+    """A ``keyed`` table with each row's ``spans``."""
     if length < 8:
         raise ValueError("length must be 8 bytes or more")
-
-    @F.arrow_udf("binary")
-    def keep(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        kept = texts.to_pylist()
-        for at, gaps in enumerate(spans.to_pylist()):
-            if gaps:
-                bounds = [0, *(edge for gap in gaps for edge in gap.values()), len(kept[at])]
-                kept[at] = b"".join(kept[at][a:b] for a, b in zip(bounds[::2], bounds[1::2]))
-        return pa.array(kept, pa.binary())
-
-    data = F.col("text").cast("binary")
+    texts = rows.select("key", F.col("text").cast("binary").alias("text"))
     search = _Search(length, max(length // 3, 8), shard_bytes)
     with Workspace(rows.sparkSession, "repeats") as work:
-        spans = work.keep(_merged(_repeats(work, rows.select("key", data.alias("text")), search)))
-    joined = rows.join(spans, "key", "left").withColumn("spans", F.coalesce("spans", F.array()))
-    return joined.withColumn("kept", keep(data, "spans"))
+        spans = work.keep(_merged(_repeats(work, texts, search)))
+    return rows.join(spans, "key", "left").withColumn("spans", F.coalesce("spans", F.array()))
+
+
+def _between(texts: pa.Array, spans: pa.Array) -> Iterator[list[bytes]]:
+    """For each text, its parts outside the spans."""
+    for text, gaps in zip(texts, spans.to_pylist()):
+        data = text.as_py()
+        bounds = [0, *(edge for gap in gaps for edge in gap.values()), len(data)]
+        yield [data[first:last] for first, last in zip(bounds[::2], bounds[1::2])]
 
 
 def _merged(spans: DataFrame) -> DataFrame:
@@ -97,7 +109,9 @@ def _merged(spans: DataFrame) -> DataFrame:
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = spans.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
     runs = opens.withColumn("run", F.count_if("opens").over(in_order)).groupBy("key", "run")
-    runs = runs.agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
+    runs = runs.agg(
+        F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span")
+    )
     return runs.groupBy("key").agg(F.sort_array(F.collect_list("span")).alias("spans"))
 
 
@@ -109,30 +123,50 @@ def _repeats(work: Workspace, texts: DataFrame, search: _Search) -> DataFrame:
         anchors = first.save(anchors.where("count > 1"))
         shared = work.save(salted_join(passages, anchors, ["anchor"], sizes=anchors).drop("count"))
 
-    place = [F.first(name).alias(name) for name in ("key", "start", "end", "n_anchors")]
-    variants = work.save(shared.groupBy("anchor", "digest").agg(F.count("*").alias("count"), *place))
+    variants = shared.groupBy("anchor", "digest").agg(
+        F.count("*").alias("count"),
+        F.min("key").alias("key"),
+        F.min_by("start", "key").alias("start"),
+        F.first(F.col("end") - F.col("start")).alias("size"),
+        F.first("n_anchors").alias("n_anchors"),
+    )
+    variants = work.save(variants)
     copied = variants.where("count > 1").select("anchor", "digest", "count")
-    spans = salted_join(shared, copied, ["anchor", "digest"], sizes=copied).select("key", "start", "end")
+    spans = salted_join(
+        shared, copied, ["anchor", "digest"], sizes=copied
+    ).select("key", "start", "end")
 
     # Sorting is needed where an anchor still occurs twice, and one of its passages is unsettled.
     groups = variants.groupBy("anchor").agg(
         F.sum("n_anchors").alias("count"),
         F.min("count").alias("fewest_copies"),
-        F.sum(F.col("end") - F.col("start")).alias("n_bytes"),
+        F.sum("size").alias("n_bytes"),
+        F.xxhash64(F.min("key"), F.floor(F.min_by("start", "key") / _REGION_BYTES)).alias("region"),
     )
     groups = work.save(groups.where("count > 1 AND fewest_copies = 1"))
     n_bytes, most_bytes = groups.agg(F.sum("n_bytes"), F.max("n_bytes")).first()
     if not n_bytes:
         return spans
-    wanted = salted_join(variants.drop("count", "digest", "n_anchors"), groups, ["anchor"], sizes=groups)
-    contested = work.save(_with_text(texts, work.save(wanted)))
 
-    if most_bytes > search.shard_bytes and search.anchor_bytes < search.length:
-        is_crowded = F.col("n_bytes") > search.shard_bytes
-        spans = spans.union(_crowded_repeats(work, contested.where(is_crowded), search))
-        contested = contested.where(~is_crowded)
+    # A region has some dozens of anchors, so only small groups may follow theirs into one shard.
     n_shards = math.ceil(n_bytes / search.shard_bytes)
-    return spans.union(work.save(_sorted_repeats(contested, n_shards, search.length)))
+    home = F.when(F.col("n_bytes") <= search.shard_bytes // 64, F.col("region"))
+    shard = F.pmod(F.coalesce(home, "anchor"), F.lit(n_shards)).cast("int")
+    has_crowded = most_bytes > search.shard_bytes and search.anchor_bytes < search.length
+    if has_crowded:
+        shard = F.when(F.col("n_bytes") > search.shard_bytes, _CROWDED).otherwise(shard)
+    shards = groups.select("anchor", shard.alias("shard"))
+    wanted = salted_join(
+        variants.select("anchor", "key", "start", "size"), shards, ["anchor"], sizes=groups
+    )
+    contested = work.save(_with_text(texts, work.save(wanted.drop("anchor"))))
+
+    is_crowded = F.col("shard") == _CROWDED
+    if has_crowded:
+        spans = spans.union(_crowded_repeats(work, contested.where(is_crowded), search))
+    return spans.union(
+        work.save(_sorted_repeats(contested.where(~is_crowded), n_shards, search.length))
+    )
 
 
 def _crowded_repeats(work: Workspace, passages: DataFrame, search: _Search) -> DataFrame:
@@ -161,7 +195,9 @@ def _passages(texts: DataFrame, search: _Search) -> DataFrame:
         for batch in corpus.slices(batches):
             for key, text in zip(batch["key"].to_pylist(), batch["text"].to_pylist()):
                 for origin in range(0, len(text) - search.length + 1, _CHUNK_BYTES):
-                    group.append((key, origin, text[origin : origin + _CHUNK_BYTES + search.length - 1]))
+                    group.append(
+                        (key, origin, text[origin : origin + _CHUNK_BYTES + search.length - 1])
+                    )
                     size += len(group[-1][2])
                     if size >= _CHUNK_BYTES:
                         yield group
@@ -176,7 +212,9 @@ def _passages(texts: DataFrame, search: _Search) -> DataFrame:
             anchors, leading = _anchors(np.frombuffer(data, np.uint8), search)
             part, starts, ends = _runs(anchors, offsets, search.length)
             n_passed = leading.searchsorted(ends - search.length) - leading.searchsorted(starts)
-            digests = [xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
+            digests = [
+                xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(starts.tolist(), ends.tolist())
+            ]
             shift = (np.array(origins) - offsets[:-1])[part]
             yield pa.record_batch(
                 {
@@ -224,42 +262,54 @@ def _runs(anchors: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
 
 
 def _with_text(texts: DataFrame, passages: DataFrame) -> DataFrame:
-    """The passages with their ``text``. Each document is read once for all of its own."""
+    """The ``text`` of the passages, joined where they overlap within a shard.
+
+    So no shard holds a place of a document twice. Each document is read once for all of its own.
+    """
 
     def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in corpus.slices(batches):
             data, offsets = corpus.flatten(batch["text"])
             owner = np.repeat(np.arange(batch.num_rows), batch["wanted"].value_lengths())
-            wanted = pa.RecordBatch.from_struct_array(batch["wanted"].flatten())
-            edges = ((wanted[edge].to_numpy() + offsets[owner]).tolist() for edge in ("start", "end"))
-            parts = pa.array([data[a:b].tobytes() for a, b in zip(*edges)], pa.binary())
-            yield wanted.append_column("text", parts)
+            shard, start, size = (field.to_numpy() for field in batch["wanted"].flatten().flatten())
+            firsts = offsets[owner] + start
+            opens = np.ones(len(owner), bool)
+            opens[1:] = (np.diff(owner) != 0) | (np.diff(shard) != 0) | (
+                np.diff(start) >= size[:-1]
+            )
+            opens = np.flatnonzero(opens)
+            edges = zip(firsts[opens].tolist(), np.maximum.reduceat(firsts + size, opens).tolist())
+            yield pa.record_batch(
+                {
+                    "shard": shard[opens],
+                    "key": batch["key"].take(owner[opens]),
+                    "start": start[opens],
+                    "text": [data[first:last].tobytes() for first, last in edges],
+                }
+            )
 
-    fields = F.struct("anchor", "n_bytes", "key", "start", "end")
-    requests = passages.groupBy("key").agg(F.collect_list(fields).alias("wanted"))
+    wanted = F.sort_array(F.collect_list(F.struct("shard", "start", "size")))
+    requests = passages.groupBy("key").agg(wanted.alias("wanted"))
     holders = texts.join(broadcast_if_small(passages.select("key").distinct()), "key", "left_semi")
     return holders.join(requests, "key").mapInArrow(
-        fetch, f"anchor long, n_bytes long, {_SPANS}, text binary"
+        fetch, "shard int, key long, start long, text binary"
     )
 
 
 def _sorted_repeats(passages: DataFrame, n_shards: int, length: int) -> DataFrame:
     """The repeats within each shard of passages."""
 
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text, places = Tape(np.uint16, 8 * MEMORY_ROWS), Tape(np.int64, MEMORY_ROWS, (3,))
         for batch in corpus.slices(batches):
             data, offsets = corpus.flatten(batch["text"])
             firsts = text.size + offsets[:-1] + np.arange(batch.num_rows)
             places.append(np.column_stack([firsts, batch["key"], batch["start"]]))
             text.append(np.insert(data.astype(np.uint16) + 2, offsets[1:], _SEPARATOR))
-        if text.size:
-            text.append(np.zeros(1))
-            yield from _shard_repeats(text.finish(), places.finish(), length)
+        text.append(np.zeros(1))
+        yield from _shard_repeats(text.finish(), places.finish(), length)
 
-    n_shards = max(n_shards, min(shuffle_partitions(passages.sparkSession), 4 * n_shards))
-    shards = passages.select("anchor", "key", "start", "text").repartition(n_shards, "anchor")
-    return shards.mapInArrow(search, _SPANS)
+    return passages.repartitionById(n_shards, "shard").groupBy("shard").applyInArrow(search, _SPANS)
 
 
 def _shard_repeats(text: np.ndarray, places: np.ndarray, length: int) -> Iterator[pa.RecordBatch]:
