@@ -365,3 +365,22 @@ def test_a_day_closes_with_its_last_valid_trade(run):
         (day(1), "A", 2.0, LN2, 0.0, 14.0, 1),
         (day(3), "A", 1.0, -LN2, LN2, None, 1),
     ])
+
+
+def test_indicators_start_at_their_first_input(run):
+    found = run("technical_indicators", daily_candles=history("A", [1.0] * 19 + [2.0]))
+    macd, width = 2 / 13 - 2 / 27, 2 * sqrt(0.0475)
+    assert_same_rows(found.where(found.dt >= day(18)), [
+        ("A", day(18), 1.0, 0.0, 0.0, None, None, None),
+        ("A", day(19), 2.0, macd, macd / 5, 100.0, 1.05 - width, 1.05 + width),
+    ])
+
+
+def test_the_change_log_holds_only_new_and_changed_days(run):
+    stored = history("A", [1.0, 2.0]) + [candle("B", 0, float("nan"))] * 2 + history("C", [3.0]) * 2
+    responses = [candle_response(1, "A", [bar(0, 1), bar(1, 4), bar(2, 4)])]
+    responses += [candle_response(2, "C", [bar(0, 3)])]
+    found = run("gold_change_log", daily_candles=stored, candle_payloads=responses)
+    assert_same_rows(found.select("change", "dt", "inst_id", "close"), [
+        ("update", day(1), "A", 4.0), ("insert", day(2), "A", 4.0), ("update", day(0), "C", 3.0)
+    ])

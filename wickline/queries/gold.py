@@ -1,14 +1,17 @@
 """The gold features: computed, published, refreshed and updated."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline import defaults
+from wickline import defaults, schemas
 from wickline.operators import features, quality
-from wickline.plans import incremental, layers
+from wickline.plans import change_log, incremental, layers
 from wickline.plans.refresh import refresh
 from wickline.plans.sql_scripts import run_scripts
-from wickline.plans.store import Store, scratch_store
+from wickline.plans.store import GOLD_NAME, Store, scratch_store
 from wickline.queries import shared_sql as sql
+from wickline.sources import catalog
 from wickline.sources.datasets import load
 from wickline.sources.tables import Table
 
@@ -102,12 +105,7 @@ FROM (SELECT {sql.QUALITY_COLUMNS} FROM gold WHERE inst_id = 'BTC-USDT')"""
 
 def incremental_gold_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored gold rows that fetched daily candles affect, after only those were rewritten."""
-    store = scratch_store(spark, "gold-update")
-    candles, observations = (rows.distinct() for rows in _silver(spark, data_dir))
-    layers.import_history(store, candles, observations)
-    layers.rebuild_gold(
-        store, store.raw_candles().read(spark), store.raw_observations().read(spark)
-    )
+    store = _store_with_gold(spark, *(rows.distinct() for rows in _silver(spark, data_dir)))
     written = incremental.update_gold(store, load(spark, data_dir, "candle_payloads"))
     return store.gold().read(spark).join(written, ["dt", "inst_id"], "left_semi")
 
@@ -127,6 +125,24 @@ SELECT {sql.GOLD_COLUMNS} FROM gold
 QUALIFY bool_or(is_new) OVER (PARTITION BY inst_id ORDER BY dt ROWS 20 PRECEDING)"""
 
 
+def gold_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All of gold, read by its catalog name after a full build, an update and a backfill."""
+    store = _store_with_gold(spark, *(rows.distinct() for rows in _silver(spark, data_dir)))
+    incremental.update_gold(store, load(spark, data_dir, "candle_payloads"))
+    incremental.backfill_store(store, date(2025, 3, 1), date(2025, 4, 10))
+    return catalog.read_named(spark, store.name(GOLD_NAME), store.gold())
+
+
+GOLD_BY_NAME_SQL = INCREMENTAL_GOLD_UPDATE_SQL.rpartition("QUALIFY")[0]
+
+
+def gold_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored log of the gold rows that a daily run added or changed."""
+    store = _store_with_gold(spark, *_silver(spark, data_dir))
+    log = change_log.refresh_with_log(store, *_payloads(spark, data_dir), run_id="daily")
+    return log.read(spark).select("change", *schemas.FEATURES.names)
+
+
 def intraday_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold features of five-minute bars, running on across midnight and gaps."""
     candles = load(spark, data_dir, "intraday_candles")
@@ -175,3 +191,12 @@ def _store_with_history(spark: SparkSession, data_dir: str) -> Store:
     store = scratch_store(spark, "store")
     layers.import_history(store, *_silver(spark, data_dir))
     return store
+
+
+def _store_with_gold(spark: SparkSession, candles: DataFrame, observations: DataFrame) -> Store:
+    """A new store with these raw tables, and the gold built from them."""
+    store = scratch_store(spark, "store")
+    layers.import_history(store, candles, observations)
+    raw = store.raw_candles().read(spark), store.raw_observations().read(spark)
+    layers.rebuild_gold(store, *raw)
+    return store

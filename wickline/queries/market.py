@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.operators import comovement, conversion, cross_section
+from wickline.operators.indicators import technical_indicators as with_indicators
 from wickline.queries import shared_sql as sql
 from wickline.sources.datasets import load
 
@@ -171,3 +172,8 @@ QUALIFY row_number() OVER (PARTITION BY dt, currency ORDER BY len(route), route)
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tails and centre of all instruments' daily returns, by month and overall."""
     return cross_section.return_quantiles(load(spark, data_dir, "daily_candles"))
+
+
+def technical_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each daily close with its MACD, relative strength index and Bollinger bands."""
+    return with_indicators(load(spark, data_dir, "daily_candles"))

@@ -1,6 +1,7 @@
 """Storing, naming, copying and compacting the raw tables."""
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -185,3 +186,35 @@ def replace_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 REPLACE_PARTITIONS_SQL = f"""
 WITH {sql.landed_candles("intraday_candles", "5m")}
 SELECT inst_id, dt, count(*) AS n_rows FROM landed_candles GROUP BY ALL"""
+
+
+
+def read_silver_slice(
+    spark: SparkSession,
+    data_dir: str,
+    instrument: str = defaults.BENCHMARK,
+    series: str = defaults.VOLATILITY_INDEX,
+    start: date = date(2024, 10, 15),
+    end: date = date(2025, 2, 14),
+) -> DataFrame:
+    """One instrument and one series over some dates, from only their silver folders."""
+    store = scratch_store(spark, "silver-slice")
+    candles, observations = store.silver_candles(), store.silver_observations()
+    candles.overwrite(load(spark, data_dir, "daily_candles"))
+    observations.overwrite(load(spark, data_dir, "macro_observations"))
+    closes = candles.select(spark, start, end, inst_id=[instrument])
+    values = observations.select(spark, start, end, series_id=[series])
+    return (
+        closes.select(F.lit("candles"), "inst_id", "dt", "close")
+        .union(values.select(F.lit("observations"), "series_id", "dt", "value"))
+        .toDF("feed", "feed_key", "dt", "value")
+    )
+
+
+READ_SILVER_SLICE_SQL = """
+FROM (
+    SELECT 'candles' AS feed, inst_id AS feed_key, dt, close AS value
+    FROM daily_candles WHERE inst_id = 'BTC-USDT'
+    UNION ALL SELECT 'observations', series_id, dt, value
+    FROM macro_observations WHERE series_id = 'VIXCLS'
+) WHERE dt BETWEEN DATE '2024-10-15' AND DATE '2025-02-14'"""
