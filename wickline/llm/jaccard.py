@@ -29,6 +29,7 @@ from wickline.support.skew import broadcast_if_small, max_group_rows, salted_joi
 _CELL_BITS = 22
 _REST_BITS = 63 - _CELL_BITS
 _SECTIONS = 64
+_PIVOT_STEP = 1024
 _BITMAP_LONGS = 8
 _PROBE_GROWTH = 256
 
@@ -39,10 +40,10 @@ def jaccard_components(
     """Per document: ``doc_id``, ``n_shingles`` and ``component_id``.
 
     Words are the runs between ASCII white space, with A-Z in lower case. A document's set holds its
-    distinct runs of ``width`` words, or its whole sequence if that is shorter. Two documents link if
-    their Jaccard similarity is ``threshold`` or more, and ``component_id`` is the smallest id that
-    links lead to. A null or blank text has an empty set and stays alone. N-grams are compared by
-    63-bit hashes.
+    distinct runs of ``width`` words, or its whole sequence if that is shorter. Two documents link
+    if their Jaccard similarity is ``threshold`` or more, and ``component_id`` is the smallest id
+    that links lead to. A null or blank text has an empty set and stays alone. N-grams are compared
+    by 63-bit hashes.
     """
     members = _group(corpus.keyed(docs), width, threshold, fragments)
     roots = members.where("key = root").select("root", F.col("doc_id").alias("component_id"))
@@ -89,8 +90,11 @@ def _group(rows: DataFrame, width: int, threshold: float, fragments: int) -> Dat
 
         # Documents with equal sets are one node from here on.
         filled = sets.where("size > 0")
-        nodes = work.save(filled.groupBy("digest").agg(F.min("key").alias("node"), F.count("*").alias("count")))
-        distinct = filled.join(nodes.select(F.col("node").alias("key")), "key", "left_semi")
+        equal = filled.groupBy("digest")
+        nodes = work.save(equal.agg(F.min("key").alias("node"), F.count("*").alias("count")))
+        firsts = nodes.select(F.col("node").alias("key"))
+        copies = work.save(filled.select("key").join(firsts, "key", "left_anti"))
+        distinct = filled.join(broadcast_if_small(copies), "key", "left_anti")
         forest = _link(work, rows, distinct, order, least)
 
         roots = nodes.join(forest, "node", "left").select(
@@ -142,24 +146,28 @@ def _rarity_order(rows: DataFrame, width: int, fragments: int) -> _Order:
     for section, counts in parts.repartition("section").mapInArrow(add, schema).collect():
         cells[section] = np.frombuffer(counts, np.float32)
 
-    by_rarity = np.argsort(cells.ravel(), kind="stable")
-    ranks = np.empty(cells.size, np.int32)
-    ranks[by_rarity] = np.arange(cells.size)
-    weight = np.cumsum(cells.ravel()[by_rarity], dtype=np.float64)
-    pivots = np.searchsorted(weight, weight[-1] * np.arange(1, fragments) / fragments)
+    cells, ranks = cells.ravel(), np.empty(cells.size, np.int32)
+    ranks[np.argsort(cells, kind="stable")] = np.arange(cells.size, dtype=np.int32)
+    cells.sort()
+    weight = cells.reshape(-1, _PIVOT_STEP).sum(axis=1, dtype=np.float64).cumsum()
+    pivots = _PIVOT_STEP * weight.searchsorted(weight[-1] * np.arange(1, fragments) / fragments)
     return _Order(width, rows.sparkSession.sparkContext.broadcast(ranks), pivots << _REST_BITS)
 
 
 def _summaries(rows: DataFrame, order: _Order, least: Fraction) -> DataFrame:
-    """Each set's size, digest, prefix, and the parity of its n-grams in each of some hash cells."""
-    n_bits = 64 * _BITMAP_LONGS
+    """Each set's size, digest, prefix and two bitmaps.
+
+    A bit is the parity of the set's n-grams in one hash cell, so two sets differ in at least as
+    many n-grams as bits. ``bitmap`` is short enough to travel with every prefix n-gram, and
+    ``fine_bitmap`` has a bit per n-gram or more, which also tells long sets apart.
+    """
 
     def prefix(grams: np.ndarray) -> np.ndarray:
         needed = -(-len(grams) * least.numerator // least.denominator)
         return grams[: len(grams) - needed + 1]
 
-    def bitmap(grams: np.ndarray) -> np.ndarray:
-        return np.packbits(np.bincount(grams % n_bits, minlength=n_bits) & 1).view(np.int64)
+    def bitmap(grams: np.ndarray, n_bits: int) -> np.ndarray:
+        return np.packbits(np.bincount(grams & n_bits - 1, minlength=n_bits) & 1).view(np.int64)
 
     def summarize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in corpus.slices(batches):
@@ -170,14 +178,18 @@ def _summaries(rows: DataFrame, order: _Order, least: Fraction) -> DataFrame:
                     "doc_id": batch["doc_id"],
                     "size": [len(grams) for grams in sets],
                     "digest": [xxhash.xxh3_128_digest(grams) for grams in sets],
-                    "bitmap": corpus.list_array([bitmap(grams) for grams in sets]),
+                    "bitmap": corpus.list_array([bitmap(g, 64 * _BITMAP_LONGS) for g in sets]),
+                    "fine_bitmap": [
+                        bitmap(g, 64 << (len(g) // 64).bit_length()).tobytes() for g in sets
+                    ],
                     "prefix": corpus.list_array([prefix(grams) for grams in sets]),
                 }
             )
 
     return rows.select("key", "doc_id", "text").mapInArrow(
         summarize,
-        "key long, doc_id long, size long, digest binary, bitmap array<long>, prefix array<long>",
+        "key long, doc_id long, size long, digest binary, bitmap array<long>, fine_bitmap binary, "
+        "prefix array<long>",
     )
 
 
@@ -206,6 +218,8 @@ def _link(
         entries = work.save(listed.withColumn("probes", probes).drop("head", "count"))
 
         pairs = work.save(_candidates(entries.join(details, "key"), lists, least))
+        if not pairs.isEmpty():
+            pairs = work.save(_close(pairs, sets, least))
         if not pairs.isEmpty():
             overlaps = _overlaps(work, rows, pairs, order)
             links = overlaps.where(_reaches(F.col("overlap"), F.col("sizes"), least))
@@ -217,7 +231,9 @@ def _link(
 
         labels = forest.withColumnRenamed("node", "key")
         entries = entries.where(~F.col("probes")).join(labels, "key", "left")
-        entries = entries.select("key", "place", "gram", F.coalesce("root", "key").alias("component"))
+        entries = entries.select(
+            "key", "place", "gram", F.coalesce("root", "key").alias("component")
+        )
         n_probes *= _PROBE_GROWTH
     return forest
 
@@ -245,8 +261,7 @@ def _candidates(entries: DataFrame, lists: DataFrame, least: Fraction) -> DataFr
     """The pairs of a probe and another set of its list that no bound on their overlap rules out."""
     own = ["key", "component", "size", "place", "bitmap"]
     probes = entries.where("probes").select("gram", *(F.col(c).alias(f"probe_{c}") for c in own))
-    limit = max(max_group_rows(entries.sparkSession) // _PROBE_GROWTH, 1)
-    met = salted_join(entries, probes, ["gram"], sizes=lists, limit=limit)
+    met = salted_join(entries, probes, ["gram"], sizes=lists, limit=_heavy_rows(entries))
 
     sizes = F.col("size") + F.col("probe_size")
     by_place = F.least(F.col("size") - F.col("place"), F.col("probe_size") - F.col("probe_place"))
@@ -263,6 +278,37 @@ def _candidates(entries: DataFrame, lists: DataFrame, least: Fraction) -> DataFr
     )
 
 
+def _close(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
+    """The pairs that the fine bitmaps do not rule out."""
+
+    def differing_bits(*bitmaps: bytes) -> int:
+        """A longer bitmap folds exactly onto the cells of a shorter one."""
+        size, parity = min(map(len, bitmaps)), 0
+        for bitmap in bitmaps:
+            for at in range(0, len(bitmap), size):
+                parity ^= int.from_bytes(bitmap[at : at + size], "little")
+        return parity.bit_count()
+
+    @F.arrow_udf("long")
+    def differing(own: pa.Array, other: pa.Array) -> pa.Array:
+        return pa.array(map(differing_bits, own.to_pylist(), other.to_pylist()), pa.int64())
+
+    bitmaps, both = sets.select("key", "fine_bitmap"), pairs
+    for end in ("key", "probe_key"):
+        sizes = pairs.groupBy(end).count()
+        both = salted_join(
+            both, bitmaps.toDF(end, f"{end}_bits"), [end], sizes=sizes, limit=_heavy_rows(pairs)
+        )
+    most = (F.col("sizes") - differing("key_bits", "probe_key_bits")) / 2
+    close = both.withColumn("most", most).where(_reaches(F.col("most"), F.col("sizes"), least))
+    return close.select(*pairs.columns)
+
+
+def _heavy_rows(rows: DataFrame) -> int:
+    """The most rows of one key in a task, where each carries a set or meets many probes."""
+    return max(max_group_rows(rows.sparkSession) // _PROBE_GROWTH, 1)
+
+
 def _overlaps(work: Workspace, rows: DataFrame, pairs: DataFrame, order: _Order) -> DataFrame:
     """``pairs`` with their ``overlap``: the sum of the overlaps counted in each fragment."""
 
@@ -279,23 +325,23 @@ def _overlaps(work: Workspace, rows: DataFrame, pairs: DataFrame, order: _Order)
                 }
             )
 
-    ends = pairs.select(F.explode(F.array("key", "probe_key")).alias("key"))
-    degrees = work.save(ends.groupBy("key").count())
-    involved = rows.join(broadcast_if_small(degrees.select("key")), "key", "left_semi")
+    def segments_of(end: str) -> DataFrame:
+        keys = degrees[end].select(F.col(end).alias("key"))
+        return segments.join(broadcast_if_small(keys), "key", "left_semi")
+
+    degrees = {end: work.save(pairs.groupBy(end).count()) for end in ("key", "probe_key")}
+    ends = degrees["key"].union(degrees["probe_key"]).select("key")
+    involved = rows.join(broadcast_if_small(ends), "key", "left_semi")
     segments = involved.select("key", "text").mapInArrow(
         cut, "key long, fragment long, segment array<long>"
     )
     segments = work.save(segments.where(F.size("segment") > 0))
 
-    limit = max(max_group_rows(rows.sparkSession) // _PROBE_GROWTH, 1)
-    as_probe = {"key": "probe_key", "segment": "probe_segment"}
-    halves = salted_join(pairs, segments, ["key"], sizes=degrees, limit=limit)
+    limit = _heavy_rows(pairs)
+    halves = salted_join(pairs, segments_of("key"), ["key"], sizes=degrees["key"], limit=limit)
+    of_probes = segments_of("probe_key").toDF("probe_key", "fragment", "probe_segment")
     both = salted_join(
-        halves,
-        segments.withColumnsRenamed(as_probe),
-        ["probe_key", "fragment"],
-        sizes=degrees.withColumnsRenamed(as_probe),
-        limit=limit,
+        halves, of_probes, ["probe_key", "fragment"], sizes=degrees["probe_key"], limit=limit
     )
     partial = F.size(F.array_intersect("segment", "probe_segment"))
     return both.groupBy(*pairs.columns).agg(F.sum(partial).alias("overlap"))
