@@ -3,7 +3,7 @@
 import json
 import os
 from collections.abc import Callable
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,9 @@ from wickline.support import files
 
 _CACHED_WORDS = 1_000_000
 _LONGEST_CACHED = 64
+_SEPARATORS = " \n.,;:!?*#$%&"
+_IS_SEPARATOR = np.array([chr(byte) in _SEPARATORS for byte in range(256)])
+_IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
@@ -36,14 +39,16 @@ def with_valid_text(rows: DataFrame) -> DataFrame:
 
 def encoder(spark: SparkSession, path: str, end_id: int) -> Callable[[], "Encoder"]:
     """A function that gives a task its worker's ``Encoder``."""
-    return corpus.per_worker(spark, lambda text: Encoder(text, end_id), read_definition(spark, path))
+    return corpus.per_worker(
+        spark, lambda text: Encoder(text, end_id), read_definition(spark, path)
+    )
 
 
 class Encoder:
     """Gives the library's ids, without added special tokens, and an end id after each text.
 
-    Where the tokenizer never joins across the space that follows a word, texts are cut there and
-    the ids of words are remembered. Any other tokenizer is given whole texts.
+    Where the tokenizer never joins a word with the space or punctuation after it, texts are cut
+    there and the ids of words are remembered. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str, end_id: int) -> None:
@@ -58,7 +63,9 @@ class Encoder:
         """The ids of all texts in a row, and where those of each start and the last ones end."""
         data, offsets = corpus.flatten(texts)
         cuts = _word_cuts(data, offsets) if self._by_words else np.unique(offsets)
-        parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        parts = pa.LargeStringArray.from_buffers(
+            len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
+        )
         coded = parts.dictionary_encode()
         slots = self._slots(coded.dictionary)[coded.indices.to_numpy()]
         counts = self._ends[slots + 1] - self._ends[slots]
@@ -75,7 +82,7 @@ class Encoder:
         if len(self._ends) > _CACHED_WORDS or len(self._ids) > 8 * _CACHED_WORDS:
             self._forget()
         listed, known = distinct.to_numpy(zero_copy_only=False), self._known
-        slots = np.fromiter((known.get(word, -1) for word in listed), np.int64, len(listed))
+        slots = np.fromiter(map(known.get, listed, repeat(-1)), np.int64, len(listed))
         if len(new := listed[slots < 0].tolist()):
             encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
             ids = [encoding.ids for encoding in encoded]
@@ -88,11 +95,13 @@ class Encoder:
 
 
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The edges of the texts, and each space after a character that is surely no white space."""
-    spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
-    last, lead = data[spaces - 1], data[spaces - 2]
+    """The edges of the texts, and each separator that follows a character it surely never joins."""
+    found = np.flatnonzero(_IS_SEPARATOR[data[2:]]) + 2
+    last, lead, is_blank = data[found - 1], data[found - 2], data[found] <= ord(" ")
+    is_letter = _IS_ALPHANUMERIC[last] | (lead == 0xC3) & (last != 0x97) & (last != 0xB7)
+    is_visible = (last > 0x20) & (last < 0x7F) | (lead >= 0xC3) & (lead <= 0xDF)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[(last > 0x20) & (last < 0x7F) | (lead >= 0xC3) & (lead <= 0xDF)]] = True
+    is_cut[found[is_letter | is_blank & is_visible]] = True
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)
 
@@ -111,13 +120,19 @@ def _splits_at_spaces(definition: dict) -> bool:
 
     def splits(step: dict) -> bool:
         if step["type"] == "Split":
-            return step["pattern"] == {"Regex": _WORD_PATTERN} and step["invert"] and step["behavior"] == "Removed"
+            return step["pattern"] == {
+                "Regex": _WORD_PATTERN
+            } and step["invert"] and step["behavior"] == "Removed"
         return step["type"] == "ByteLevel" and step["use_regex"] and not step["add_prefix_space"]
 
+    def stays_whole(token: dict) -> bool:
+        is_greedy = token["lstrip"] or token["rstrip"] or token["single_word"]
+        return not is_greedy and set(token["content"]).isdisjoint(_SEPARATORS)
+
     splitters = steps(definition["pre_tokenizer"])
     return (
         all(map(is_local, steps(definition["normalizer"])))
         and bool(splitters and splits(splitters[0]))
         and not definition["model"].get("dropout")
-        and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] for t in definition["added_tokens"])
+        and all(map(stays_whole, definition["added_tokens"]))
     )
