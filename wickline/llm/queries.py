@@ -1,9 +1,11 @@
 """Ready-made queries over a folder of exported tables, each a function of ``(spark, data_dir)``.
 
-They read ``documents``, ``labels``, ``benchmark`` and ``embeddings``. Texts and token ids are
-reported as digests, which is enough to compare two runs; the operators give the data themselves.
+They read ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``pages``. Texts and token ids
+are reported as digests, which is enough to compare two runs; the operators give the data itself.
 """
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +21,11 @@ from wickline.llm import (
     tokens,
     toxicity,
     transducer,
+    vector_codes,
+    warc,
 )
 from wickline.support import files
-from wickline.support.scratch import new_folder
+from wickline.support.scratch import materialize, new_folder
 
 BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
 WORD_LEVEL_TOKENIZER = "word_bpe_49k.json"
@@ -126,6 +130,31 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_store.read_tokens(spark, store).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's four-byte code, with its squared error and that of all vectors of its label."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    books = vector_codes.fit_codebooks(vectors, n_parts=4, n_entries=256, rounds=4, scale=1024)
+    coded = materialize(vector_codes.encode_vectors(vectors, books), "codes")
+    components = ",".join(map(str, books.entries.ravel().tolist()))
+    return vector_codes.with_group_error(coded, "label", "label_error").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(components.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's WARC record, written to new archives in the shared folder and read back."""
+    archives = new_folder(spark, "archives")
+    warc.write_archives(read_table(spark, data_dir, "pages"), archives, revisit_bytes=1000)
+    salvaged = warc.salvage_archives(spark, archives, new_folder(spark, "records"), payloads=False)
+    return salvaged.records.select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % of == fold
 
