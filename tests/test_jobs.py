@@ -14,7 +14,8 @@ from wickline.operators import refetch, trade_flow
 from wickline.operators.features import market_macro_features
 from wickline.operators.recompute import candles_in
 from wickline.plans import compaction, incremental, ingest, layers, sql_scripts
-from wickline.plans.refresh import Run, refresh
+from wickline.plans.refresh import refresh
+from wickline.plans.runs import Run
 from wickline.plans.store import Store, feed_table, with_origin
 from wickline.sources import catalog
 from wickline.sources.candle_feed import CANDLE_FEED
@@ -64,11 +65,11 @@ def failing(monkeypatch, module, name: str, times: int) -> list:
 
 
 def test_ingest_reports_what_it_wrote_and_what_it_rejected(spark, store, payloads):
-    for _ in range(2):
+    for outcome in ("added", "unchanged"):
         raw = ingest.ingest_candles(store, payloads[0])
         assert raw.read(spark).count() == 3
         written = store.landing_report(CANDLE_FEED, "1D").read(spark)
-        assert rows_of(written) == [(BTC, day(n), 1) for n in range(3)]
+        assert rows_of(written) == [(BTC, day(n), 1, outcome) for n in range(3)]
         rejected = store.quarantine(CANDLE_FEED).read(spark).select("payload_id", "body", "verdict")
         assert rows_of(rejected) == [(2, "", "json")]
     assert store.raw_candles("5m").read(spark).count() == 0
@@ -188,9 +189,8 @@ def test_a_failed_feed_blocks_gold_but_not_the_other_feed(spark, store, payloads
 
 def test_resuming_replaces_a_half_written_silver_table(spark, store, payloads):
     refresh(store, *payloads, run_id="monday", land_only=True)
-    store.silver_candles().append(
-        samples.candles(spark, history("PARTIAL", [1], first=90), history(BTC, [1]))
-    )
+    left_behind = feed_table(CANDLE_FEED, f"{store.silver_candles().path}/builds/killed", "year_bucket")
+    left_behind.append(samples.candles(spark, history("PARTIAL", [1], first=90), history(BTC, [1])))
     assert rows_of(refresh(store, *payloads, run_id="monday")) == [(3, day(0), day(2), 2)]
     assert_same_rows(store.silver_candles().read(spark), store.raw_candles().read(spark))
 
@@ -335,9 +335,7 @@ def test_scripts_build_the_same_gold_as_the_library_under_any_root(spark, store,
         apart = Store(spark.newSession(), store.root, store.database)
         report = sql_scripts.run_scripts(apart, [script])
     assert rows_of(report) == [(86, day(0), day(4), 4)]
-    pair = Table(
-        store.path("gold", "pair"), schemas.renamed(schemas.FEATURES, defaults.PAIR_COLUMNS)
-    )
+    pair = store.pair()
     assert_same_rows(
         pair.read(spark), market_macro_features(candles, observations, instruments=[BTC])
     )
@@ -350,6 +348,7 @@ def test_scripts_build_the_same_gold_as_the_library_under_any_root(spark, store,
         ("SELECT * FROM nowhere", AnalysisException),
         ("SELECT raise_error('check failed')", PySparkException),
         ("SELECT '${unknown}'", ValueError),
+        ("SELECT '${publish:unknown}'", ValueError),
     ],
 )
 def test_a_script_stops_at_its_first_failure(store, tmp_path, statement, error):

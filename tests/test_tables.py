@@ -1,6 +1,5 @@
 """Stored tables: layouts, replacement, the catalog and recovery from a stop."""
 
-import re
 import shutil
 from pathlib import Path
 
@@ -9,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import samples
-from tests.compare import assert_same_rows, plan_of, rows_of
+from tests.compare import assert_same_rows, rows_of
 from tests.samples import AWKWARD_IDS, candle, day, history
 from wickline.plans import layers
 from wickline.plans.ingest import land
@@ -83,8 +82,34 @@ def test_key_and_date_conditions_prune_folders(spark, tmp_path):
     table.overwrite(samples.candles(spark, rows))
     chosen = table.select(spark, day(35), day(45), inst_id=["I7"])
     assert rows_of(chosen.select("inst_id", "dt")) == [("I7", day(40))]
-    filters = re.search(r"PartitionFilters: \[(.*)", plan_of(chosen))[1]
-    assert "month" in filters and "bucket_of_8" in filters
+    assert len(chosen.inputFiles()) == 1 < len(table.select(spark, day(35), day(45)).inputFiles())
+    assert table.select(spark, inst_id=[]).count() == 0
+
+
+@pytest.mark.parametrize("layout", ["key", "key_day", "year_bucket"])
+def test_any_id_can_be_selected(spark, tmp_path, layout):
+    names = [*AWKWARD_IDS, "a,b", "{x}", "[*]?", "back\\slash"]
+    table = table_at(tmp_path, layout)
+    table.overwrite(samples.candles(spark, *(history(name, [1]) for name in [*names, "OTHER"])))
+    chosen = table.select(spark, inst_id=[*names, "UNKNOWN"])
+    assert sorted(row.inst_id for row in chosen.collect()) == sorted(names)
+
+
+def test_calls_to_the_jvm_do_not_grow_with_the_folders(spark, tmp_path, monkeypatch):
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda text, **more: calls.append(text) or send(text, **more))
+
+    def count_calls(n_ids: int) -> int:
+        for folder in (f"inst_id={n}/dt={day(offset)}" for n in range(n_ids) for offset in (0, 1)):
+            (tmp_path / str(n_ids) / folder).mkdir(parents=True)
+        table = table_at(tmp_path / str(n_ids), "key_day")
+        calls.clear()
+        table.read(spark, folders := table.folders_between(spark, day(1), day(9)))
+        assert len(folders) == n_ids
+        return sum(text.startswith("c\n") for text in calls)
+
+    assert count_calls(2) >= count_calls(90)
 
 
 @pytest.mark.parametrize("layout", ["month", None])
@@ -216,12 +241,11 @@ def test_an_external_table_shows_folders_once_they_are_discovered(spark, store,
 
 def test_rebuilding_silver_leaves_nothing_of_the_last_build(spark, configure, store, tmp_path):
     configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
-    raw, silver = table_at(tmp_path / "raw", "key"), table_at(tmp_path / "silver")
-    name = store.name("silver")
+    raw, silver = table_at(tmp_path / "raw", "key"), store.silver_candles()
     for rows in (history("OLD", [1], first=100), history("007", [1, None]) * 2, []):
         raw.overwrite(samples.candles(spark, rows))
         raw_files = data_files(tmp_path / "raw")
-        layers.rebuild_silver(spark, raw, silver, name)
-        assert_same_rows(catalog.read_named(spark, name, silver), samples.candles(spark, rows))
+        layers.rebuild_silver(spark, raw, silver)
+        assert_same_rows(silver.read_by_name(spark), samples.candles(spark, rows))
         assert_same_rows(silver.read(spark), samples.candles(spark, rows))
         assert data_files(tmp_path / "raw") == raw_files

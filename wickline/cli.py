@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wickline import defaults, queries, schemas
-from wickline.plans import compaction, incremental, ingest, layers, sql_scripts
+from wickline.plans import change_log, compaction, incremental, ingest, layers, ledger, sql_scripts
 from wickline.plans.refresh import refresh
+from wickline.plans.rollback import roll_back
 from wickline.plans.store import LIVE_LAYOUTS, Store
 from wickline.session import build_session
 from wickline.sources import catalog
@@ -40,7 +41,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _store(spark: SparkSession, args: Arguments) -> Store:
     layouts = args.daily_layout, args.intraday_layout, args.observation_layout
-    return Store(spark, args.root, args.database, *layouts, args.buckets, args.live_layout)
+    others = args.buckets, args.live_layout, args.ids_per_bucket
+    return Store(spark, args.root, args.database, *layouts, *others)
 
 
 def _responses(spark: SparkSession, args: Arguments, feed: Feed, path: str) -> DataFrame:
@@ -67,11 +69,20 @@ def _ingest_observations(spark: SparkSession, args: Arguments) -> DataFrame:
     return store.landing_report(OBSERVATION_FEED).read(spark)
 
 
-def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
-    return refresh(
-        _store(spark, args),
+def _both_feeds(spark: SparkSession, args: Arguments) -> tuple[DataFrame, DataFrame]:
+    return (
         _responses(spark, args, CANDLE_FEED, args.candle_responses),
         _responses(spark, args, OBSERVATION_FEED, args.observation_responses),
+    )
+
+
+def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
+    if args.log_changes and (not args.run_id or args.land_only):
+        raise SystemExit("--log-changes needs a --run-id and a whole run")
+    store, job = _store(spark, args), change_log.refresh_with_log if args.log_changes else refresh
+    job(
+        store,
+        *_both_feeds(spark, args),
         series=args.series,
         rows=args.rows,
         instruments=[defaults.BENCHMARK] if args.pair else args.instrument,
@@ -81,12 +92,50 @@ def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
         land_only=args.land_only,
         retry_delay_s=args.retry_delay,
     )
+    return store.quality_report().read(spark)
+
+
+def _run_days(spark: SparkSession, args: Arguments) -> DataFrame:
+    store, payloads = _store(spark, args), _both_feeds(spark, args)
+    if args.day:
+        ledger.run_day(store, args.day, *payloads, series=args.series, rows=args.rows)
+    else:
+        ledger.catch_up(store, *payloads, series=args.series, rows=args.rows)
+    return ledger.ledger_table(store).read(spark).orderBy("run_dt", ascending=False)
+
+
+def _publish(spark: SparkSession, args: Arguments) -> None:
+    layers.publish_layers(_store(spark, args), args.series, rows=args.rows)
+
+
+def _roll_back(spark: SparkSession, args: Arguments) -> DataFrame:
+    store = _store(spark, args)
+    roll_back(store, args.run_id, partly=args.partly)
+    return store.quality_report().read(spark)
+
+
+def _changes(spark: SparkSession, args: Arguments) -> DataFrame | None:
+    changes = change_log.changes_between(_store(spark, args), args.since, args.until)
+    return changes.write.parquet(args.output) if args.output else changes
+
+
+def _generations(spark: SparkSession, args: Arguments) -> None:
+    for table in _store(spark, args).published_tables():
+        if args.unused:
+            for folder in table.unused_folders(spark, args.latest):
+                print(folder)
+            continue
+        for one in table.history(spark, args.latest):
+            kind = f"{len(one.updates)} folders updated" if one.updates else "whole"
+            print(table.name, one.number, one.run_id or "-", kind, sep="\t")
 
 
 def _register(spark: SparkSession, args: Arguments) -> None:
     store = _store(spark, args)
-    catalog.register(spark, store.name(f"raw_candles_{args.bar}"), store.raw_candles(args.bar))
-    catalog.register(spark, store.name("raw_observations"), store.raw_observations())
+    catalog.ensure_database(spark, store.database, store.path("catalog"))
+    catalog.register(spark, store.raw_name(CANDLE_FEED, args.bar), store.raw_candles(args.bar))
+    catalog.register(spark, store.raw_name(OBSERVATION_FEED), store.raw_observations())
+    store.point_names()
 
 
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -158,7 +207,8 @@ def _parser() -> argparse.ArgumentParser:
     store.add_argument("--intraday-layout", choices=LAYOUTS, default=Store.intraday_layout)
     store.add_argument("--observation-layout", choices=LAYOUTS, default=Store.observation_layout)
     store.add_argument("--live-layout", choices=LIVE_LAYOUTS, default=Store.live_layout)
-    store.add_argument("--buckets", type=int, default=Store.n_buckets, help="folders by hash of id")
+    store.add_argument("--buckets", type=int, default=Store.n_buckets, help="fewest folders by id")
+    store.add_argument("--ids-per-bucket", type=int, default=Store.ids_per_bucket)
 
     saved = argparse.ArgumentParser(add_help=False)
     saved.add_argument(
@@ -214,11 +264,34 @@ def _parser() -> argparse.ArgumentParser:
     scope.add_argument(
         "--pair", action="store_true", help="only the benchmark, under its public names"
     )
+    scope.add_argument("--log-changes", action="store_true", help="log the gold rows that change")
     added.add_argument("--run-id", help="give the same id again to resume a stopped run")
     added.add_argument("--land-only", action="store_true", help="pause after landing")
     added.add_argument("--retry-delay", type=float, default=0.0, metavar="SECONDS")
 
-    added = command("register", _register, "Name the raw tables and discover new folders.", store)
+    added = command(
+        "run-days", _run_days, "Refresh once per day of fetching, with a ledger.", store, saved, features
+    )
+    added.add_argument("candle_responses")
+    added.add_argument("observation_responses")
+    added.add_argument("--day", type=date.fromisoformat, help="only this UTC day; default all")
+
+    command("publish", _publish, "Rebuild silver and gold from raw as it is.", store, features)
+
+    added = command("roll-back", _roll_back, "Show silver and gold as before a run again.", store)
+    added.add_argument("run_id")
+    added.add_argument("--partly", action="store_true", help="skip tables that were rebuilt since")
+
+    added = command("changes", _changes, "List the gold rows changed since a generation.", store)
+    added.add_argument("since", type=int)
+    added.add_argument("--until", type=int, help="a later generation; default the current one")
+    added.add_argument("--output", help="write Parquet here instead of printing")
+
+    added = command("generations", _generations, "List the generations of silver and gold.", store)
+    added.add_argument("--latest", type=int, default=10, help="how many of each table")
+    added.add_argument("--unused", action="store_true", help="list the folders those do not need")
+
+    added = command("register", _register, "Name all tables and discover new raw folders.", store)
     added.add_argument("--bar", default=defaults.DAILY_BAR)
 
     added = command(

@@ -39,9 +39,10 @@ def compact_candles(store: Store, bar: str, layout: str = "month") -> Table:
         if name[0].isdigit()
     ]
     path = files.join(generations, f"{max(taken, default=0) + 1:06d}-{layout}")
-    compacted = store.table_of(CANDLE_FEED, path, layout)
+    rows = source.read(spark)
+    compacted = store.table_of(CANDLE_FEED, path, layout).sized_for(rows, store.sizing)
 
-    compacted.overwrite(source.read(spark))
+    compacted.overwrite(rows)
     # The source is listed again, so that a day landed in the meantime stops the switch.
     before, after = source.read(spark), compacted.read(spark)
     if fingerprint(before) != fingerprint(after):

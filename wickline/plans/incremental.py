@@ -1,6 +1,5 @@
 """Updates of stored tables that rewrite only what new data can affect."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,11 +13,11 @@ from wickline.plans import layers
 from wickline.plans.ingest import land_changes, screened
 from wickline.plans.store import Store
 from wickline.sources.candle_feed import CANDLE_FEED, of_width
+from wickline.sources.generations import PublishedTable
 from wickline.sources.layouts import by_period
 from wickline.sources.observation_feed import OBSERVATION_FEED, entries
 from wickline.sources.responses import newest_row
 from wickline.sources.tables import Table
-from wickline.support import files
 from wickline.support.parallel import meanwhile
 from wickline.support.scratch import materialize, staged
 
@@ -51,18 +50,24 @@ def apply_candles(
     """Land daily bars in raw, and rewrite the gold rows that they affect, which are returned.
 
     Gold then equals a full rebuild, if it did before. A store that has no gold yet gets it whole.
+    Only the buckets of the batch are read, and only gold folders with a differing row are written.
     """
-    spark, keys = store.spark, ["inst_id", "dt"]
-    raw, gold, observations = store.raw_candles(), store.gold(), _macro_values(store, series)
+    keys, raw, gold = ["inst_id", "dt"], store.raw_candles(), store.gold()
     with staged(schemas.conform(bars, raw.schema), "bars") as batch:
-        land_changes(batch, raw, keys)
+        raw = land_changes(store, batch, raw, store.landing_report(CANDLE_FEED, defaults.DAILY_BAR))
         affected = features_after_change(
-            _raw_candles(store), batch, observations, series=series, rows=rows
+            raw.covering, batch, _macro_values(store, series), series=series, rows=rows
         )
         affected = materialize(affected, "gold-update")
-    if not _seed_gold(store, series, rows):
-        gold.replace(affected, keys, touched=affected)
-        layers.name_gold(store)
+    if _seed_gold(store, series, rows):
+        return affected
+    compared = gold.current(store.spark).compare(affected, keys)
+    news = affected.join(compared.where("outcome != 'unchanged'"), keys, "left_semi")
+    with staged(news, "gold-news") as news:
+        if news.isEmpty():
+            gold.point_name(store.spark)
+        else:
+            gold.replace(news, keys)
     return affected
 
 
@@ -76,13 +81,12 @@ def backfill_store(
 ) -> None:
     """Recompute a range of the store's gold from its raw tables, or all of it if there is none."""
     if not _seed_gold(store, series, rows):
-        inputs = _raw_candles(store), _macro_values(store, series)
+        inputs = _settled(store, store.raw_candles()).covering, _macro_values(store, series)
         backfill_gold(store.gold(), *inputs, start, end, series=series, rows=rows)
-        layers.name_gold(store)
 
 
 def backfill_gold(
-    gold: Table,
+    gold: PublishedTable,
     candles: Candles,
     observations: DataFrame,
     start: date,
@@ -100,28 +104,20 @@ def backfill_gold(
 
 def _seed_gold(store: Store, series: str, rows: int) -> bool:
     """Build gold from the raw tables if the store has none, and tell whether that was so."""
-    store.gold().finish_interrupted(store.spark)
-    if files.exists(store.spark, store.gold().path):
+    if store.gold().current(store.spark).build:
         return False
-    candles = _raw_candles(store)(date.min, date.max, None)
+    candles = _settled(store, store.raw_candles()).read(store.spark)
     layers.rebuild_gold(store, candles, _macro_values(store, series), series=series, rows=rows)
     return True
 
 
-def _raw_candles(store: Store) -> Candles:
-    raw = store.raw_candles()
+def _settled(store: Store, raw: Table) -> Table:
     raw.finish_interrupted(store.spark)
-
-    def read(start: date, end: date, instruments: Sequence[str] | None) -> DataFrame:
-        if instruments is None:
-            return raw.read_between(store.spark, start, end)
-        return raw.select(store.spark, start, end, inst_id=instruments)
-
-    return read
+    return raw
 
 
 def _macro_values(store: Store, series: str) -> DataFrame:
-    return store.raw_observations().select(store.spark, series_id=[series])
+    return _settled(store, store.raw_observations()).select(store.spark, series_id=[series])
 
 
 def history_tables(path: str) -> tuple[Table, Table]:

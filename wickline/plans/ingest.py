@@ -1,17 +1,18 @@
 """Saved responses into the raw tables. Every job here can be run again without effect."""
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline import defaults, schemas
-from wickline.operators.quality import rows_per_day
 from wickline.operators.selection import with_keys
 from wickline.plans.store import Store
-from wickline.sources import responses
+from wickline.sources import catalog, responses
 from wickline.sources.candle_feed import CANDLE_FEED, of_width
 from wickline.sources.observation_feed import OBSERVATION_FEED
 from wickline.sources.responses import Feed
@@ -28,26 +29,46 @@ class UnsoundResponses(ValueError):
     """A strict run met faulty responses and wrote nothing."""
 
 
+class Intake(NamedTuple):
+    """The responses of a batch, and its key-days by what landing them does."""
+
+    n_responses: int
+    n_rejected: int
+    days_added: int
+    days_changed: int
+    days_unchanged: int
+
+
+Note = Callable[[Feed, Intake], None]
+
+
 @contextmanager
 def screened(
-    feed: Feed, payloads: DataFrame, quarantine: Table, *, strict: bool = False
+    feed: Feed,
+    payloads: DataFrame,
+    quarantine: Table,
+    *,
+    strict: bool = False,
+    verdicts: Counter | None = None,
 ) -> Iterator[DataFrame]:
     """Inspect responses once for use within a block, during which faulty ones are quarantined.
 
-    With ``strict``, a faulty response raises before the block starts.
+    With ``strict``, a faulty response raises before the block starts. The responses are counted
+    into ``verdicts``.
     """
     is_faulty = ~responses.is_sound()
     inspected = feed.inspect(payloads).withColumn("body", F.when(is_faulty, F.col("body")))
+    verdicts = Counter() if verdicts is None else verdicts
     with cached(inspected):
-        faulty = inspected.where(is_faulty)
-        faults = dict(faulty.groupBy("verdict").count().collect())
+        verdicts.update(dict(inspected.groupBy("verdict").count().collect()))
+        faults = {name: n for name, n in verdicts.items() if name not in responses.SOUND_VERDICTS}
         if faults and strict:
             raise UnsoundResponses(f"{feed.name}: faulty responses by verdict: {faults}")
 
         def set_aside() -> None:
             if faults:
                 log.warning("%s: rejected responses by verdict: %s", feed.name, faults)
-                quarantine.add_missing(faulty, ["payload_id"])
+                quarantine.add_missing(inspected.where(is_faulty), ["payload_id"])
 
         with meanwhile(payloads.sparkSession, set_aside):
             yield inspected
@@ -58,55 +79,83 @@ def land(rows: DataFrame, table: Table, key: str) -> None:
     table.replace(with_keys(rows, [key, "dt"]), [key, "dt"])
 
 
-def land_changes(batch: DataFrame, table: Table, keys: Sequence[str]) -> None:
-    """Replace the stored rows of those keys for which ``batch``, a cheap read, has other ones.
+def land_changes(
+    store: Store,
+    batch: DataFrame,
+    table: Table,
+    report: Table,
+    announce: Callable[[Counter], None] = lambda outcomes: None,
+) -> Table:
+    """Land what is news in ``batch``, a cheap read, and return the table as it is then stored.
 
-    Services repeat long histories in every response, so most of a batch is usually no news.
+    Services repeat long histories in every response, so most of a batch is usually no news. Before
+    anything is landed, ``report`` gets each key-day's outcome and ``announce`` their counts.
     """
-    with staged(table.changed_keys(batch, keys), "changed-keys") as changed:
-        if not changed.isEmpty():
-            table.replace(batch.join(changed, list(keys), "left_semi"), keys, touched=changed)
+    spark, keys = store.spark, report.schema.names[:2]
+    table.finish_interrupted(spark)
+    if not table.has_folders(spark):
+        table = table.sized_for(batch, store.sizing)
+    report.overwrite(table.compare(batch, keys))
+    compared = report.read(spark)
+    outcomes = Counter(dict(compared.groupBy("outcome").count().collect()))
+    announce(outcomes)
+    table.apply(batch, keys, compared, outcomes)
+    return table
 
 
 def ingest(
+    store: Store,
     feed: Feed,
     payloads: DataFrame,
     table: Table,
-    quarantine: Table,
-    report: Table,
-    *,
+    *bar: str,
     strict: bool = False,
-) -> None:
+    note: Note | None = None,
+) -> Table:
     """Land each key and day from the newest sound response that holds it. Other days stay.
 
-    Faulty responses go to ``quarantine``; ``report`` gets the rows landed per key and day. A folder
-    is rewritten only if one of its days differs from what is stored.
+    A day that raw lacks rewrites no stored file, and one that differs rewrites only its folder.
+    Faulty responses go to quarantine, and the store's landing report gets the rows per key and day.
+    If the table is registered, its name shows the batch. ``note`` is told the intake first.
     """
-    keys = [feed.key, "dt"]
-    with screened(feed, payloads, quarantine, strict=strict) as inspected:
+    keys, verdicts, report = [feed.key, "dt"], Counter(), store.landing_report(feed, *bar)
+
+    def announce(days: Counter) -> None:
+        n_rejected = verdicts.total() - sum(verdicts[name] for name in responses.SOUND_VERDICTS)
+        counts = (days[outcome] for outcome in ("added", "changed", "unchanged"))
+        intake = Intake(verdicts.total(), n_rejected, *counts)
+        log.info("%s: %s", feed.name, intake)
+        if note:
+            note(feed, intake)
+
+    quarantine = store.quarantine(feed)
+    with screened(feed, payloads, quarantine, strict=strict, verdicts=verdicts) as inspected:
         newest = responses.newest_response(with_keys(feed.rows(inspected), keys), keys)
-        with (
-            staged(schemas.conform(newest, table.schema), "batch") as batch,
-            meanwhile(batch.sparkSession, lambda: report.overwrite(rows_per_day(batch, feed.key))),
-        ):
-            land_changes(batch, table, keys)
+        with staged(schemas.conform(newest, table.schema), "batch") as batch:
+            table = land_changes(store, batch, table, report, announce)
+            catalog.show_landed(store.raw_name(feed, *bar), table, batch)
+    return table
 
 
 def ingest_candles(
-    store: Store, payloads: DataFrame, bar: str = defaults.DAILY_BAR, *, strict: bool = False
+    store: Store,
+    payloads: DataFrame,
+    bar: str = defaults.DAILY_BAR,
+    *,
+    strict: bool = False,
+    note: Note | None = None,
 ) -> Table:
     """Land the responses for one bar width in that width's raw table."""
-    feed, table = CANDLE_FEED, store.raw_candles(bar)
-    report = store.landing_report(feed, bar)
-    ingest(feed, of_width(payloads, bar), table, store.quarantine(feed), report, strict=strict)
-    return table
+    wanted, table = of_width(payloads, bar), store.raw_candles(bar)
+    return ingest(store, CANDLE_FEED, wanted, table, bar, strict=strict, note=note)
 
 
-def ingest_observations(store: Store, payloads: DataFrame, *, strict: bool = False) -> Table:
+def ingest_observations(
+    store: Store, payloads: DataFrame, *, strict: bool = False, note: Note | None = None
+) -> Table:
     """Land the observations that have a value and a date. A withdrawal removes nothing."""
-    feed, table = OBSERVATION_FEED, store.raw_observations()
-    ingest(feed, payloads, table, store.quarantine(feed), store.landing_report(feed), strict=strict)
-    return table
+    table = store.raw_observations()
+    return ingest(store, OBSERVATION_FEED, payloads, table, strict=strict, note=note)
 
 
 def keep_newest(

@@ -1,6 +1,7 @@
 """Full rebuilds of the silver and gold layers."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from wickline.functions.dates import DAY_MS, utc_date
 from wickline.operators.bars import time_bars
 from wickline.operators.features import daily_features, market_macro_features
 from wickline.operators.quality import screen_candles
-from wickline.plans.store import GOLD_NAME, Store
-from wickline.sources import catalog
+from wickline.plans.store import Store
+from wickline.sources.generations import PublishedTable
 from wickline.sources.layouts import Level
 from wickline.sources.tables import Table
 from wickline.support import files
@@ -23,70 +24,66 @@ SCREENED_CANDLES = schemas.extended(schemas.CANDLES, n_copies=schemas.LONG, verd
 
 def import_history(store: Store, daily_candles: DataFrame, observations: DataFrame) -> None:
     """Replace a store's raw tables by exported history, which later responses then update."""
-    with meanwhile(store.spark, lambda: store.raw_observations().overwrite(observations)):
-        store.raw_candles().overwrite(daily_candles)
 
+    def fill(raw: Table, rows: DataFrame) -> None:
+        raw.sized_for(rows, store.sizing).overwrite(rows)
 
-def rebuild_silver(spark: SparkSession, raw: Table, silver: Table, name: str) -> None:
-    """Replace a named silver table by all of raw. Nothing is cleaned and nothing old remains."""
-    raw.finish_interrupted(spark)
-    silver.overwrite(raw.read(spark), shuffle=raw.level_names != silver.level_names)
-    catalog.register(spark, name, silver)
+    with meanwhile(store.spark, lambda: fill(store.raw_observations(), observations)):
+        fill(store.raw_candles(), daily_candles)
 
 
-def rebuild_gold(
-    store: Store,
-    candles: DataFrame,
-    observations: DataFrame,
-    *,
-    series: str = defaults.VOLATILITY_INDEX,
-    rows: int = defaults.VOLATILITY_ROWS,
+def rebuild_silver(
+    spark: SparkSession, raw: Table, silver: PublishedTable, run_id: str = ""
 ) -> None:
-    """Replace the store's named gold table by the features of all ``candles``."""
-    store.gold().overwrite(market_macro_features(candles, observations, series=series, rows=rows))
-    name_gold(store)
+    """Publish all of raw as silver. Nothing is cleaned, and nothing of earlier builds shows."""
+    raw.finish_interrupted(spark)
+    silver.overwrite(raw.read(spark), run_id)
+
+
+def publish_layers(store: Store, series: str = defaults.VOLATILITY_INDEX, **options: Any) -> None:
+    """Publish both silver tables and then gold from raw as it is, without landing anything."""
+    spark, candles, macro = store.spark, store.silver_candles(), store.silver_observations()
+    with meanwhile(spark, lambda: rebuild_silver(spark, store.raw_observations(), macro)):
+        rebuild_silver(spark, store.raw_candles(), candles)
+    observations = macro.select(spark, series_id=[series])
+    rebuild_gold(store, candles.read(spark), observations, series=series, **options)
 
 
-def name_gold(store: Store) -> None:
-    """Make the store's gold table, as it is now, available under its catalog name."""
-    catalog.register(store.spark, store.name(GOLD_NAME), store.gold())
+def rebuild_gold(store: Store, candles: DataFrame, observations: DataFrame, **options: Any) -> None:
+    """``publish_gold`` to the store's main gold table."""
+    publish_gold(candles, observations, store.gold(), **options)
 
 
 def publish_gold(
     candles: DataFrame,
     observations: DataFrame,
-    path: str,
+    gold: PublishedTable,
     *,
     series: str = defaults.VOLATILITY_INDEX,
     instruments: Sequence[str] | None = None,
     rows: int = defaults.VOLATILITY_ROWS,
-    names: Mapping[str, str] | None = None,
-) -> Table:
-    """Replace the unpartitioned gold table at ``path``. ``names`` renames its columns."""
-    names = dict(names or {})
+    run_id: str = "",
+) -> None:
+    """Publish the features of ``candles`` as a gold table, under that table's column names."""
     features = market_macro_features(
         candles, observations, series=series, instruments=instruments, rows=rows
     )
-    gold = Table(path, schemas.renamed(schemas.FEATURES, names))
-    gold.overwrite(features.withColumnsRenamed(names))
-    return gold
+    gold.overwrite(features.toDF(*gold.schema.names), run_id, ids=candles)
 
 
 def publish_gold_from_trades(
     trades: DataFrame,
     observations: DataFrame,
-    path: str,
+    gold: PublishedTable,
     *,
     series: str = defaults.VOLATILITY_INDEX,
     rows: int = defaults.VOLATILITY_ROWS,
-) -> Table:
-    """Replace the gold table at ``path`` by features of each day's last valid trade."""
+) -> None:
+    """Publish the features of each day's last valid trade as a table of ``TRADE_FEATURES``."""
     days = time_bars(trades, DAY_MS).select(
         "inst_id", utc_date("ts").alias("dt"), "close", "n_trades"
     )
-    gold = Table(path, TRADE_FEATURES)
     gold.overwrite(daily_features(days, observations, series=series, rows=rows))
-    return gold
 
 
 def split_screened(candles: DataFrame, path: str) -> tuple[Table, Table]:

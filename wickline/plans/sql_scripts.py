@@ -1,8 +1,9 @@
 """SQL script files run against a storage root. The bundled ones rebuild silver and gold."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
+from functools import cache
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 from wickline import defaults
 from wickline.plans.store import Store
 from wickline.sources.catalog import escape_text, quote_name
+from wickline.sources.generations import PublishedTable
+from wickline.sources.layouts import bucket_count
 from wickline.sources.tables import Table
 from wickline.support import files
 
@@ -28,7 +31,7 @@ _PIECE = re.compile(
     re.VERBOSE | re.DOTALL,
 )
 _PLACEHOLDER = re.compile(r"\$\{(\w+)\}")
-_REPLACEMENT = re.compile(r"\$\{new:(\w+(?:/\w+)*)\}")
+_TARGET = re.compile(r"\$\{(new|publish|buckets):(\w+(?:/\w+)*)\}")
 
 
 def split_statements(script: str) -> list[str]:
@@ -49,18 +52,19 @@ def run_scripts(
 ) -> DataFrame:
     """Run the statements of each file in order and return the result of the last one.
 
-    ``${database}`` stands for a name and ``${buckets}`` for a number. ``${root}``, the live tables
-    ``${raw_candles}`` and ``${raw_observations}``, ``${instrument}``, ``${series}`` and further
-    ``variables`` stand inside string literals. So does ``${new:<folder>}``: a fresh path, whose
-    content replaces that folder under the root once the statement has succeeded. The first failure
-    ends the run, and an unknown placeholder does so before anything has run.
+    ``${database}`` stands for a name, under which the published tables can be read. ``${root}``,
+    the live tables ``${raw_candles}`` and ``${raw_observations}``, ``${instrument}``, ``${series}``
+    and further ``variables`` stand inside string literals. So do two kinds of fresh path, whose
+    content takes effect once the statement has succeeded: ``${publish:<table>}`` becomes the next
+    generation of a published table, for which ``${buckets:<table>}`` is the number of buckets, and
+    ``${new:<folder>}`` replaces a plain folder under the root. The first failure ends the run, and
+    an unknown placeholder does so before anything has run.
     """
     spark = store.spark
     raw = {"raw_candles": store.raw_candles(), "raw_observations": store.raw_observations()}
     texts = {
         "root": files.qualify(spark, store.root),
         **{name: files.qualify(spark, table.path) for name, table in raw.items()},
-        "buckets": str(store.n_buckets),
         "instrument": defaults.BENCHMARK,
         "series": defaults.VOLATILITY_INDEX,
         **(variables or {}),
@@ -80,18 +84,43 @@ def run_scripts(
     ]
     if not statements:
         raise ValueError("the scripts hold no statement")
+    published = {table.name.rpartition(".")[2]: table for table in store.published_tables()}
+    for target in _TARGET.finditer(" ".join(statements)):
+        if target[1] != "new" and target[2] not in published:
+            raise ValueError(f"no published table for {target[0]}")
+
+    @cache
+    def n_buckets(name: str) -> int:
+        source = raw["raw_observations" if name == "silver_observations" else "raw_candles"]
+        levels = published[name].levels
+        return bucket_count(levels and store.sizing.fit(levels, source.read(spark)))
+
+    for table in raw.values():
+        table.finish_interrupted(spark)
+    store.point_names()
     for statement in statements[:-1]:
         # Commands run at once. A query would not, and so could not fail the run.
-        if (result := _run(store, statement)).columns:
+        if (result := _run(store, statement, published, n_buckets)).columns:
             result.write.format("noop").mode("overwrite").save()
-    return _run(store, statements[-1])
+    return _run(store, statements[-1], published, n_buckets)
 
 
-def _run(store: Store, statement: str) -> DataFrame:
-    with ExitStack() as replacements:
-
-        def fresh_path(placeholder: re.Match) -> str:
-            table = Table(store.path(placeholder[1]), StructType())
-            return escape_text(replacements.enter_context(table.replacement(store.spark)))
-
-        return store.spark.sql(_REPLACEMENT.sub(fresh_path, statement))
+def _run(
+    store: Store,
+    statement: str,
+    published: Mapping[str, PublishedTable],
+    n_buckets: Callable[[str], int],
+) -> DataFrame:
+    with ExitStack() as writes:
+
+        def fill(target: re.Match) -> str:
+            kind, name = target.groups()
+            if kind == "buckets":
+                return str(n_buckets(name))
+            if kind == "publish":
+                write = published[name].building(store.spark, n_buckets(name))
+            else:
+                write = Table(store.path(name), StructType()).replacement(store.spark)
+            return escape_text(writes.enter_context(write))
+
+        return store.spark.sql(_TARGET.sub(fill, statement))

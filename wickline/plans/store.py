@@ -1,7 +1,7 @@
 """Where each table lives under a storage root."""
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +11,11 @@ from wickline import defaults, schemas
 from wickline.functions.dates import utc_date
 from wickline.sources import catalog
 from wickline.sources.candle_feed import CANDLE_FEED
-from wickline.sources.layouts import BUCKETS, by_period, named_layout
+from wickline.sources.generations import PublishedTable
+from wickline.sources.layouts import BUCKETS, Sizing, by_period, layout_with, named_layout
 from wickline.sources.observation_feed import OBSERVATION_FEED
 from wickline.sources.responses import Feed
+from wickline.sources.scans import stored_level_names
 from wickline.sources.tables import Table
 from wickline.support import files
 from wickline.support.scratch import new_folder
@@ -21,15 +23,20 @@ from wickline.support.scratch import new_folder
 # A compacted table replaces the one before it once a marker with this suffix stands beside it.
 LIVE_SUFFIX = ".live"
 
-# Silver is read by key and by date, so its folders divide both.
+# Silver is read by key and by date, so its folders divide both. Gold is also updated, mostly in
+# its latest days, so its periods are shorter.
 SILVER_LAYOUT = "year_bucket"
+GOLD_LAYOUT = "month_bucket"
 
 # A live feed needs small folders, since each batch rewrites those it touches. A catch-up of many
 # days at once is better served by large ones.
 LIVE_LAYOUTS = ("hour_bucket", "day_bucket", "day")
 
-# The name of the main gold table, as a folder and in the catalog.
+# The names of the gold tables, as folders and in the catalog: the main one, that of a daily run
+# for some instruments, and that of the bundled SQL scripts.
 GOLD_NAME = "features"
+SELECTION_NAME = "selected_features"
+PAIR_NAME = "pair"
 
 QUALITY_REPORT = schemas.schema_of(
     n_rows=schemas.LONG, min_dt=schemas.DATE, max_dt=schemas.DATE, n_missing=schemas.LONG
@@ -56,18 +63,25 @@ class Store:
     """The raw, silver and gold layers under one root, which is any path or URI Hadoop can write.
 
     The layouts are those of ``named_layout``, and ``LIVE_LAYOUTS`` for tables built from trades.
-    They and ``n_buckets``, which a large universe should raise, must stay the same for the life of
-    a store.
+    A raw table keeps the layout it is stored in. Whenever a raw, silver or gold table is written
+    whole, it gets a bucket for every ``ids_per_bucket`` ids, and at least ``n_buckets``. The tables
+    of streams always have ``n_buckets``.
     """
 
     spark: SparkSession
     root: str
     database: str = "market"
-    daily_layout: str = "month"
+    daily_layout: str = "month_bucket"
     intraday_layout: str = "key_day"
     observation_layout: str = "year_bucket"
     n_buckets: int = BUCKETS
     live_layout: str = "hour_bucket"
+    ids_per_bucket: int = Sizing.ids_per_bucket
+
+    @property
+    def sizing(self) -> Sizing:
+        """The rule by which tables get their buckets."""
+        return Sizing(self.n_buckets, self.ids_per_bucket)
 
     def path(self, *parts: str) -> str:
         """A location in the store."""
@@ -95,9 +109,9 @@ class Store:
         if live:
             generation = live[-1].removesuffix(LIVE_SUFFIX)
             layout = generation.partition("-")[2]
-            return self.table_of(CANDLE_FEED, files.join(generations, generation), layout)
+            return self._raw(CANDLE_FEED, files.join(generations, generation), layout)
         layout = self.daily_layout if bar == defaults.DAILY_BAR else self.intraday_layout
-        return self.table_of(CANDLE_FEED, self.path("raw", "candles", bar), layout)
+        return self._raw(CANDLE_FEED, self.path("raw", "candles", bar), layout)
 
     def compacted_candles(self, bar: str) -> str:
         """The folder that holds the compacted generations of a raw candle table."""
@@ -106,20 +120,42 @@ class Store:
     def raw_observations(self) -> Table:
         """The landed macro values."""
         path = self.path("raw", "observations")
-        return self.table_of(OBSERVATION_FEED, path, self.observation_layout)
+        return self._raw(OBSERVATION_FEED, path, self.observation_layout)
+
+    def raw_name(self, feed: Feed, *bar: str) -> str:
+        """The catalog name that a raw table has once it is registered."""
+        return f"{self.database}.{'_'.join(['raw', feed.name, *bar])}"
 
-    def silver_candles(self) -> Table:
+    def silver_candles(self) -> PublishedTable:
         """The daily candles as of the last rebuild."""
-        return self.table_of(CANDLE_FEED, self.path("silver", "candles"), SILVER_LAYOUT)
+        return self._silver(CANDLE_FEED)
 
-    def silver_observations(self) -> Table:
+    def silver_observations(self) -> PublishedTable:
         """The macro values as of the last rebuild."""
-        return self.table_of(OBSERVATION_FEED, self.path("silver", "observations"), SILVER_LAYOUT)
+        return self._silver(OBSERVATION_FEED)
 
-    def gold(self) -> Table:
+    def gold(self) -> PublishedTable:
         """The features of all instruments, which the daily run replaces and other jobs update."""
-        path = self.path("gold", GOLD_NAME)
-        return Table(path, schemas.FEATURES, (by_period("month"),), ("inst_id", "dt"))
+        levels = named_layout(GOLD_LAYOUT, "inst_id")
+        return replace(self.flat_gold(GOLD_NAME), levels=levels, sort_by=("inst_id", "dt"))
+
+    def flat_gold(self, name: str, schema: StructType = schemas.FEATURES) -> PublishedTable:
+        """A further gold table, without partition folders."""
+        return self._published(name, self.path("gold", name), schema)
+
+    def pair(self) -> PublishedTable:
+        """The gold table of the benchmark and the volatility index, under its public names."""
+        return self.flat_gold(PAIR_NAME, schemas.renamed(schemas.FEATURES, defaults.PAIR_COLUMNS))
+
+    def published_tables(self) -> list[PublishedTable]:
+        """The tables that the daily run and the SQL scripts publish, gold before silver."""
+        gold = [self.gold(), self.flat_gold(SELECTION_NAME), self.pair()]
+        return [*gold, self.silver_candles(), self.silver_observations()]
+
+    def point_names(self) -> None:
+        """Make the catalog show the latest generation of each table that has one."""
+        for table in self.published_tables():
+            table.point_name(self.spark)
 
     def quarantine(self, feed: Feed) -> Table:
         """The faulty responses of a feed, with body and verdict, to be fetched again."""
@@ -128,16 +164,29 @@ class Store:
         return Table(self.path("quarantine", feed.name), schema, (fetch_month,))
 
     def landing_report(self, feed: Feed, *parts: str) -> Table:
-        """The rows that the latest batch of a feed wrote for each key and day."""
-        schema = schemas.schema_of(
-            **{feed.key: schemas.STRING}, dt=schemas.DATE, n_rows=schemas.LONG
-        )
+        """Each key and day of a feed's latest batch, with its rows and what landing it did."""
+        keys = schemas.schema_of(**{feed.key: schemas.STRING}, dt=schemas.DATE)
+        schema = schemas.extended(keys, n_rows=schemas.LONG, outcome=schemas.STRING)
         return Table(self.path("reports", "landed", feed.name, *parts), schema)
 
     def quality_report(self) -> Table:
         """The one-row summary of gold that the latest refresh produced."""
         return Table(self.path("reports", "quality"), QUALITY_REPORT)
 
+    def _raw(self, feed: Feed, path: str, layout: str) -> Table:
+        new = self.table_of(feed, path, layout)
+        stored = layout_with(stored_level_names(self.spark, path), feed.key)
+        return replace(new, levels=stored) if stored else new
+
+    def _silver(self, feed: Feed) -> PublishedTable:
+        path, levels = self.path("silver", feed.name), named_layout(SILVER_LAYOUT, feed.key)
+        table = self._published(f"silver_{feed.name}", path, feed.row_schema)
+        return replace(table, levels=levels, sort_by=feed.row_order)
+
+    def _published(self, name: str, path: str, schema: StructType) -> PublishedTable:
+        name, home = f"{self.database}.{name}", self.path("catalog")
+        return PublishedTable(name, path, schema, sizing=self.sizing, database_path=home)
+
 
 def scratch_store(spark: SparkSession, label: str) -> Store:
     """An empty store with a database of its own, in the session's shared folder."""

@@ -9,11 +9,11 @@ from wickline.operators import features, quality
 from wickline.plans import change_log, incremental, layers
 from wickline.plans.refresh import refresh
 from wickline.plans.sql_scripts import run_scripts
-from wickline.plans.store import GOLD_NAME, Store, scratch_store
+from wickline.plans.store import Store, scratch_store
 from wickline.queries import shared_sql as sql
-from wickline.sources import catalog
+from wickline.queries.stores import exported_history, exported_payloads, store_with
 from wickline.sources.datasets import load
-from wickline.sources.tables import Table
+from wickline.sources.generations import PublishedTable
 
 _LANDED = f"{sql.landed_candles('daily_candles', '1D')}, {sql.LANDED_OBSERVATIONS}"
 _REFRESHED_GOLD = f"{_LANDED}, {sql.gold('landed_candles', 'landed_observations')}"
@@ -21,7 +21,7 @@ _REFRESHED_GOLD = f"{_LANDED}, {sql.gold('landed_candles', 'landed_observations'
 
 def market_macro_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each daily candle's close, log return, 20-row volatility and that day's volatility index."""
-    return features.market_macro_features(*_silver(spark, data_dir))
+    return features.market_macro_features(*exported_history(spark, data_dir))
 
 
 MARKET_MACRO_FEATURES_SQL = f"WITH {sql.gold()} SELECT {sql.GOLD_COLUMNS} FROM gold"
@@ -29,7 +29,7 @@ MARKET_MACRO_FEATURES_SQL = f"WITH {sql.gold()} SELECT {sql.GOLD_COLUMNS} FROM g
 
 def publish_gold_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored gold table of all instruments."""
-    return _published(spark, data_dir).read(spark)
+    return _published(spark, data_dir).read_by_name(spark)
 
 
 PUBLISH_GOLD_FEATURES_SQL = MARKET_MACRO_FEATURES_SQL
@@ -37,14 +37,14 @@ PUBLISH_GOLD_FEATURES_SQL = MARKET_MACRO_FEATURES_SQL
 
 def publish_gold_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored gold table of the benchmark against the volatility index, under public names."""
-    gold = layers.publish_gold(
-        *_silver(spark, data_dir),
-        scratch_store(spark, "gold-pair").path("gold", "pair"),
+    gold = scratch_store(spark, "gold-pair").pair()
+    layers.publish_gold(
+        *exported_history(spark, data_dir),
+        gold,
         instruments=[defaults.BENCHMARK],
         series=defaults.VOLATILITY_INDEX,
-        names=defaults.PAIR_COLUMNS,
     )
-    return gold.read(spark)
+    return gold.read_by_name(spark)
 
 
 PUBLISH_GOLD_PAIR_SQL = f"""
@@ -65,7 +65,7 @@ GOLD_QUALITY_REPORT_SQL = f"WITH {sql.gold()} SELECT {sql.QUALITY_COLUMNS} FROM
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after the daily run has taken the saved responses through raw and silver."""
     store = _store_with_history(spark, data_dir)
-    refresh(store, *_payloads(spark, data_dir))
+    refresh(store, *exported_payloads(spark, data_dir))
     return store.gold().read(spark)
 
 
@@ -74,7 +74,7 @@ DAILY_REFRESH_SQL = f"WITH {_REFRESHED_GOLD} SELECT {sql.GOLD_COLUMNS} FROM gold
 
 def refresh_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality report that the daily run ends with."""
-    return refresh(_store_with_history(spark, data_dir), *_payloads(spark, data_dir))
+    return refresh(_store_with_history(spark, data_dir), *exported_payloads(spark, data_dir))
 
 
 REFRESH_REPORT_SQL = f"WITH {_REFRESHED_GOLD} SELECT {sql.QUALITY_COLUMNS} FROM gold"
@@ -83,7 +83,7 @@ REFRESH_REPORT_SQL = f"WITH {_REFRESHED_GOLD} SELECT {sql.QUALITY_COLUMNS} FROM
 def first_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after the daily run has filled an empty store from the saved responses alone."""
     store = scratch_store(spark, "first-refresh")
-    refresh(store, *_payloads(spark, data_dir))
+    refresh(store, *exported_payloads(spark, data_dir))
     return store.gold().read(spark)
 
 
@@ -105,21 +105,13 @@ FROM (SELECT {sql.QUALITY_COLUMNS} FROM gold WHERE inst_id = 'BTC-USDT')"""
 
 def incremental_gold_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored gold rows that fetched daily candles affect, after only those were rewritten."""
-    store = _store_with_gold(spark, *(rows.distinct() for rows in _silver(spark, data_dir)))
+    store = store_with(*(rows.distinct() for rows in exported_history(spark, data_dir)), gold=True)
     written = incremental.update_gold(store, load(spark, data_dir, "candle_payloads"))
     return store.gold().read(spark).join(written, ["dt", "inst_id"], "left_semi")
 
 
 INCREMENTAL_GOLD_UPDATE_SQL = f"""
-WITH {sql.FETCHED_CANDLES},
-landed AS (
-    SELECT inst_id, dt, ts, close, true AS is_new FROM fetched_candles WHERE bar = '1D'
-    QUALIFY row_number() OVER (PARTITION BY inst_id, dt {sql.NEWEST_ROW}) = 1
-),
-updated AS (
-    SELECT * FROM landed UNION
-    SELECT inst_id, dt, ts, close, false FROM daily_candles ANTI JOIN landed USING (inst_id, dt)
-),
+WITH {sql.UPDATED_CANDLES},
 {sql.gold("updated", sql.once("macro_observations"))}
 SELECT {sql.GOLD_COLUMNS} FROM gold
 QUALIFY bool_or(is_new) OVER (PARTITION BY inst_id ORDER BY dt ROWS 20 PRECEDING)"""
@@ -127,10 +119,10 @@ QUALIFY bool_or(is_new) OVER (PARTITION BY inst_id ORDER BY dt ROWS 20 PRECEDING
 
 def gold_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """All of gold, read by its catalog name after a full build, an update and a backfill."""
-    store = _store_with_gold(spark, *(rows.distinct() for rows in _silver(spark, data_dir)))
+    store = store_with(*(rows.distinct() for rows in exported_history(spark, data_dir)), gold=True)
     incremental.update_gold(store, load(spark, data_dir, "candle_payloads"))
     incremental.backfill_store(store, date(2025, 3, 1), date(2025, 4, 10))
-    return catalog.read_named(spark, store.name(GOLD_NAME), store.gold())
+    return store.gold().read_by_name(spark)
 
 
 GOLD_BY_NAME_SQL = INCREMENTAL_GOLD_UPDATE_SQL.rpartition("QUALIFY")[0]
@@ -138,11 +130,18 @@ GOLD_BY_NAME_SQL = INCREMENTAL_GOLD_UPDATE_SQL.rpartition("QUALIFY")[0]
 
 def gold_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored log of the gold rows that a daily run added or changed."""
-    store = _store_with_gold(spark, *_silver(spark, data_dir))
-    log = change_log.refresh_with_log(store, *_payloads(spark, data_dir), run_id="daily")
+    store = store_with(*exported_history(spark, data_dir), gold=True)
+    log = change_log.refresh_with_log(store, *exported_payloads(spark, data_dir), run_id="daily")
     return log.read(spark).select("change", *schemas.FEATURES.names)
 
 
+GOLD_CHANGE_LOG_SQL = f"""
+WITH {_LANDED},
+old AS (WITH {sql.gold()} FROM gold),
+new AS (WITH {sql.gold("landed_candles", "landed_observations")} FROM gold),
+{sql.GOLD_CHANGES} FROM gold_changes"""
+
+
 def intraday_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold features of five-minute bars, running on across midnight and gaps."""
     candles = load(spark, data_dir, "intraday_candles")
@@ -156,11 +155,10 @@ SELECT ts, {sql.GOLD_COLUMNS} FROM gold"""
 
 def gold_from_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored gold features of daily closes taken from single trades."""
-    trades, observations = load(spark, data_dir, "trades"), load(
-        spark, data_dir, "macro_observations"
-    )
-    path = scratch_store(spark, "gold-from-trades").path("gold", "trade_features")
-    return layers.publish_gold_from_trades(trades, observations, path).read(spark)
+    inputs = (load(spark, data_dir, name) for name in ("trades", "macro_observations"))
+    gold = scratch_store(spark, "trade-gold").flat_gold("trade_features", layers.TRADE_FEATURES)
+    layers.publish_gold_from_trades(*inputs, gold)
+    return gold.read_by_name(spark)
 
 
 GOLD_FROM_TRADES_SQL = f"""
@@ -173,30 +171,11 @@ days AS (
 SELECT {sql.GOLD_COLUMNS}, n_trades FROM gold"""
 
 
-def _silver(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return load(spark, data_dir, "daily_candles"), load(spark, data_dir, "macro_observations")
-
-
-def _payloads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return load(spark, data_dir, "candle_payloads"), load(spark, data_dir, "observation_payloads")
-
-
-def _published(spark: SparkSession, data_dir: str) -> Table:
-    path = scratch_store(spark, "gold").path("gold", "published")
-    return layers.publish_gold(*_silver(spark, data_dir), path)
+def _published(spark: SparkSession, data_dir: str) -> PublishedTable:
+    gold = scratch_store(spark, "gold").flat_gold("published")
+    layers.publish_gold(*exported_history(spark, data_dir), gold)
+    return gold
 
 
 def _store_with_history(spark: SparkSession, data_dir: str) -> Store:
-    """A new store whose raw tables start as the exported daily candles and macro values."""
-    store = scratch_store(spark, "store")
-    layers.import_history(store, *_silver(spark, data_dir))
-    return store
-
-
-def _store_with_gold(spark: SparkSession, candles: DataFrame, observations: DataFrame) -> Store:
-    """A new store with these raw tables, and the gold built from them."""
-    store = scratch_store(spark, "store")
-    layers.import_history(store, candles, observations)
-    raw = store.raw_candles().read(spark), store.raw_observations().read(spark)
-    layers.rebuild_gold(store, *raw)
-    return store
+    return store_with(*exported_history(spark, data_dir))

@@ -141,6 +141,36 @@ gold AS (
 )"""
 
 
+UPDATED_CANDLES = f"""{FETCHED_CANDLES},
+landed AS (
+    SELECT inst_id, dt, ts, close, true AS is_new FROM fetched_candles WHERE bar = '1D'
+    QUALIFY row_number() OVER (PARTITION BY inst_id, dt {NEWEST_ROW}) = 1
+),
+updated AS (
+    SELECT * FROM landed UNION
+    SELECT inst_id, dt, ts, close, false FROM daily_candles ANTI JOIN landed USING (inst_id, dt)
+)"""
+
+_IN_DAY = """*, row_number() OVER (
+    PARTITION BY inst_id, dt ORDER BY close, macro_value, log_ret, roll_vol
+) AS in_day"""
+
+# The rows of the gold table ``new`` on the days that ``old`` lacks or holds differently.
+GOLD_CHANGES = f"""
+changed_days AS (
+    SELECT inst_id, dt, if(count(a.in_day) = 0, 'insert', 'update') AS change
+    FROM (SELECT {_IN_DAY} FROM old) a FULL JOIN (SELECT {_IN_DAY} FROM new) b
+        USING (inst_id, dt, in_day)
+    GROUP BY inst_id, dt HAVING bool_or((
+        a.in_day = b.in_day AND a.close IS NOT DISTINCT FROM b.close
+        AND a.macro_value IS NOT DISTINCT FROM b.macro_value
+        AND (a.log_ret IS NOT DISTINCT FROM b.log_ret OR abs(a.log_ret - b.log_ret) <= 1e-9)
+        AND (a.roll_vol IS NOT DISTINCT FROM b.roll_vol OR abs(a.roll_vol - b.roll_vol) <= 1e-9)
+    ) IS NOT TRUE)
+),
+gold_changes AS (SELECT change, {GOLD_COLUMNS} FROM new JOIN changed_days USING (inst_id, dt))"""
+
+
 def once(table: str) -> str:
     """A table without its repeats."""
     return f"(SELECT DISTINCT * FROM {table})"

@@ -25,9 +25,8 @@ def rebuild_silver_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_store(spark, "silver-candles")
     raw = replace(store, daily_layout="key").raw_candles()
     raw.overwrite(load(spark, data_dir, "daily_candles"))
-    silver, name = store.silver_candles(), store.name("silver_candles")
-    layers.rebuild_silver(spark, raw, silver, name)
-    return catalog.read_named(spark, name, silver)
+    layers.rebuild_silver(spark, raw, store.silver_candles())
+    return store.silver_candles().read_by_name(spark)
 
 
 REBUILD_SILVER_CANDLES_SQL = f"SELECT {sql.CANDLE_COLUMNS} FROM daily_candles"
@@ -38,9 +37,8 @@ def rebuild_silver_observations(spark: SparkSession, data_dir: str) -> DataFrame
     store = scratch_store(spark, "silver-observations")
     raw = replace(store, observation_layout="key").raw_observations()
     raw.overwrite(load(spark, data_dir, "macro_observations"))
-    silver, name = store.silver_observations(), store.name("silver_observations")
-    layers.rebuild_silver(spark, raw, silver, name)
-    return catalog.read_named(spark, name, silver)
+    layers.rebuild_silver(spark, raw, store.silver_observations())
+    return store.silver_observations().read_by_name(spark)
 
 
 REBUILD_SILVER_OBSERVATIONS_SQL = f"SELECT {sql.OBSERVATION_COLUMNS} FROM macro_observations"
@@ -62,7 +60,7 @@ def register_raw_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     before = materialize(counts, "rows-before")
 
     ingest.land(candles.where(is_latest), raw, "inst_id")
-    catalog.register(spark, name, raw)
+    catalog.show_landed(name, raw, candles.where(is_latest))
     return (
         catalog.read_named(spark, name, raw)
         .groupBy("inst_id")
@@ -188,7 +186,6 @@ WITH {sql.landed_candles("intraday_candles", "5m")}
 SELECT inst_id, dt, count(*) AS n_rows FROM landed_candles GROUP BY ALL"""
 
 
-
 def read_silver_slice(
     spark: SparkSession,
     data_dir: str,

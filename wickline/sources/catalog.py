@@ -1,12 +1,22 @@
-"""Names for stored tables, so that SQL users can query them."""
+"""Names for stored tables, so that SQL users can query them.
 
+A table that is changed in place is an external table. A name that has to switch all its rows at
+once is a view over *parts*: external tables that never change once they are declared.
+"""
+
+import hashlib
 import json
+import re
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField
 
-from wickline.sources.tables import Table
+from wickline.sources.scans import EMPTY_VALUE, PartitionedRows, values_of
 from wickline.support import files
 
+_PARTITIONS_AT_ONCE = 1000
+
 
 def escape_text(text: str) -> str:
     """``text`` as it must stand between the single quotes of a SQL string."""
@@ -24,37 +34,46 @@ def ensure_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(database)} LOCATION '{path}'")
 
 
-def register_external(spark: SparkSession, name: str, table: Table) -> None:
+def register_external(spark: SparkSession, name: str, table: PartitionedRows) -> None:
     """Declare a table over existing files, unless the name already stands for just that.
 
     An external table of that name with another location or layout is declared anew. No data is
     copied and dropping the table leaves the files. Its partitions become visible with
     ``discover_partitions``.
     """
-    location = files.qualify(spark, table.path)
     if spark.catalog.tableExists(quote_name(name)):
-        if _is_declared(spark, name, table, location):
+        if _is_declared(spark, name, table):
             return
-        if spark.catalog.getTable(quote_name(name)).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is not an external table; dropping it would lose its data")
-        spark.sql(f"DROP TABLE {quote_name(name)}")
-    columns = ", ".join(
-        f"{quote_name(field.name)} {field.dataType.simpleString()}" for field in table.stored_schema
-    )
-    levels = ", ".join(map(quote_name, table.level_names))
-    spark.sql(
-        f"CREATE TABLE {quote_name(name)} ({columns}) USING PARQUET "
-        + (f"PARTITIONED BY ({levels}) " if levels else "")
-        + f"LOCATION '{escape_text(location)}'"
-    )
+        _drop_external(spark, name)
+    _create_external(spark, name, table)
 
 
 def discover_partitions(spark: SparkSession, name: str) -> None:
-    """Make the folders that have landed since the last discovery visible, and forget lost ones."""
+    """Search a whole table for folders that others have landed, and forget lost ones."""
     spark.sql(f"MSCK REPAIR TABLE {quote_name(name)} SYNC PARTITIONS")
 
 
-def register(spark: SparkSession, name: str, table: Table) -> None:
+def add_partitions(
+    spark: SparkSession, name: str, table: PartitionedRows, roots: Mapping[str, str]
+) -> None:
+    """Make partition folders visible, each where it lies under its root. Nothing is listed."""
+    qualified = {root: files.qualify(spark, root) for root in set(roots.values())}
+
+    def clause(folder: str) -> str:
+        spec = ", ".join(
+            f"{quote_name(level)} = '{escape_text(value or EMPTY_VALUE)}'"
+            for level, value in zip(table.level_names, values_of(folder))
+        )
+        location = files.join(qualified[roots[folder]], folder)
+        return f"PARTITION ({spec}) LOCATION '{escape_text(location)}'"
+
+    clauses = list(map(clause, roots))
+    for at in range(0, len(clauses), _PARTITIONS_AT_ONCE):
+        listed = " ".join(clauses[at : at + _PARTITIONS_AT_ONCE])
+        spark.sql(f"ALTER TABLE {quote_name(name)} ADD IF NOT EXISTS {listed}")
+
+
+def register(spark: SparkSession, name: str, table: PartitionedRows) -> None:
     """Make a stored table, as it is now, available under a catalog name."""
     register_external(spark, name, table)
     if table.levels:
@@ -63,21 +82,116 @@ def register(spark: SparkSession, name: str, table: Table) -> None:
         spark.catalog.refreshTable(quote_name(name))
 
 
-def _is_declared(spark: SparkSession, name: str, table: Table, location: str) -> bool:
-    described = spark.sql(f"DESCRIBE EXTENDED {quote_name(name)} AS JSON").first()[0]
-    details = json.loads(described)
-    return (
-        files.qualify(spark, details.get("location", "/")) == location
-        and details.get("partition_columns", []) == table.level_names
-        and {column["name"] for column in details["columns"]} == set(table.stored_schema.names)
-    )
+def show_landed(name: str, table: PartitionedRows, batch: DataFrame) -> None:
+    """If the table has this name, make a landed batch visible by adding just its folders."""
+    spark = batch.sparkSession
+    if not spark.catalog.tableExists(quote_name(name)):
+        return
+    if not _is_declared(spark, name, table):
+        register(spark, name, table)
+        return
+    add_partitions(spark, name, table, dict.fromkeys(table.folders_touched_by(batch), table.path))
+    spark.catalog.refreshTable(quote_name(name))
 
 
-def read_named(spark: SparkSession, name: str, table: Table) -> DataFrame:
+def read_named(spark: SparkSession, name: str, table: PartitionedRows) -> DataFrame:
     """A table's rows, read through its catalog name."""
     return table.restore(spark.table(quote_name(name)))
 
 
-def create_view(spark: SparkSession, name: str, table: Table) -> None:
+def create_view(spark: SparkSession, name: str, table: PartitionedRows) -> None:
     """Expose a stored table as a session view, replacing any view of that name."""
     table.read(spark).createOrReplaceTempView(name)
+
+
+def part_name(view: str, *content: object) -> str:
+    """The name of a part, which follows from what it holds."""
+    return f"{view}__{hashlib.sha256(json.dumps(content).encode()).hexdigest()[:16]}"
+
+
+def declare_part(
+    spark: SparkSession, name: str, table: PartitionedRows, roots: Mapping[str, str] | None = None
+) -> None:
+    """Declare a part over all of a table, or over the folders in ``roots``, unless it exists.
+
+    It gets its name last, so a part that exists is complete.
+    """
+    if spark.catalog.tableExists(quote_name(name)):
+        return
+    draft = f"{name}_draft"
+    register_external(spark, draft, table)
+    if table.levels:
+        add_partitions(spark, draft, table, roots or dict.fromkeys(table.folders(spark), table.path))
+    spark.sql(f"ALTER TABLE {quote_name(draft)} RENAME TO {quote_name(name)}")
+
+
+def select_part(
+    name: str, table: PartitionedRows, columns: Sequence[StructField], leave_out: Sequence[str] = ()
+) -> str:
+    """A query for the rows of a part, but for those in the folders to ``leave_out``.
+
+    It restates how an id gives its bucket. That holds for every row, and lets the optimizer turn a
+    user's ``WHERE inst_id = ...`` into a partition filter.
+    """
+    conditions = ["true", *(level.bucket_rule() for level in table.levels if level.n_buckets)]
+    if leave_out:
+        levels = ", ".join(map(quote_name, table.level_names))
+        joined = (escape_text("/".join(filter(None, values_of(folder)))) for folder in leave_out)
+        listed = ", ".join(f"'{values}'" for values in joined)
+        conditions.append(f"concat_ws('/', {levels}) NOT IN ({listed})")
+    selected = ", ".join(quote_name(column.name) for column in columns)
+    return f"SELECT {selected} FROM {quote_name(name)} WHERE {' AND '.join(conditions)}"
+
+
+def select_nothing(columns: Sequence[StructField]) -> str:
+    """A query with the given columns and no rows."""
+    nulls = (f"CAST(NULL AS {c.dataType.simpleString()}) AS {quote_name(c.name)}" for c in columns)
+    return f"SELECT {', '.join(nulls)} WHERE false"
+
+
+def point_view(spark: SparkSession, name: str, query: str) -> None:
+    """Let a name stand for a query, in one change. ``CREATE OR REPLACE`` would drop it first."""
+    if spark.catalog.tableExists(quote_name(name)):
+        if spark.catalog.getTable(quote_name(name)).tableType == "VIEW":
+            spark.sql(f"ALTER VIEW {quote_name(name)} AS {query}")
+            return
+        _drop_external(spark, name)
+    spark.sql(f"CREATE VIEW {quote_name(name)} AS {query}")
+
+
+def drop_parts(spark: SparkSession, view: str, keep: Collection[str]) -> None:
+    """Forget a view's parts other than those to ``keep``. Their files stay."""
+    database, dot, own = view.rpartition(".")
+    within = f"IN {quote_name(database)}" if database else ""
+    for table in spark.sql(f"SHOW TABLES {within} LIKE '{escape_text(own)}__*'").collect():
+        suffix = table.tableName[len(own) :]
+        if re.fullmatch("__[0-9a-f]{16}(_draft)?", suffix) and view + suffix not in keep:
+            _drop_external(spark, database + dot + table.tableName)
+
+
+def _create_external(spark: SparkSession, name: str, table: PartitionedRows) -> None:
+    columns = ", ".join(
+        f"{quote_name(field.name)} {field.dataType.simpleString()}" for field in table.stored_schema
+    )
+    levels = ", ".join(map(quote_name, table.level_names))
+    spark.sql(
+        f"CREATE TABLE {quote_name(name)} ({columns}) USING PARQUET "
+        + (f"PARTITIONED BY ({levels}) " if levels else "")
+        + f"LOCATION '{escape_text(files.qualify(spark, table.path))}'"
+    )
+
+
+def _drop_external(spark: SparkSession, name: str) -> None:
+    if spark.catalog.getTable(quote_name(name)).tableType != "EXTERNAL":
+        raise ValueError(f"{name} is not an external table; dropping it would lose its data")
+    spark.sql(f"DROP TABLE {quote_name(name)}")
+
+
+def _is_declared(spark: SparkSession, name: str, table: PartitionedRows) -> bool:
+    described = spark.sql(f"DESCRIBE EXTENDED {quote_name(name)} AS JSON").first()[0]
+    details = json.loads(described)
+    return (
+        files.qualify(spark, details.get("location", "/")) == files.qualify(spark, table.path)
+        and details.get("partition_columns", []) == table.level_names
+        and {column["name"] for column in details["columns"]} == set(table.stored_schema.names)
+    )

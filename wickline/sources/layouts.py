@@ -1,9 +1,10 @@
 """How a stored table is divided into partition folders."""
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.dates import utc_hour
@@ -11,6 +12,8 @@ from wickline.functions.dates import utc_hour
 LAYOUTS = ("key_day", "key", "day", "month", "year", "month_bucket", "year_bucket")
 BUCKETS = 8
 
+_BUCKET_PREFIX = "bucket_of_"
+
 # How many characters of yyyy-mm-dd name each period.
 _PERIOD_LENGTHS = {"year": 4, "month": 7, "day": 10}
 
@@ -20,22 +23,54 @@ class Level:
     """One level of ``name=value`` folders.
 
     It is a column of the table unless ``derive`` computes it, as text, from other columns. The
-    values of a ``dated`` level are leading parts of ISO dates. A level ``per_key`` has as many
-    folders as there are instruments or series. A level that ``hashes`` a key column gives any
-    value of it a folder through ``bucket_of``.
+    values of a ``dated`` level are leading parts of ISO dates. A level with a ``key`` tells the ids
+    in that column apart: by their hash in ``n_buckets`` folders, or else in a folder each.
     """
 
     name: str
     derive: Callable[[], Column] | None = None
     dated: bool = False
-    per_key: bool = False
-    hashes: str | None = None
-    bucket_of: Callable[[Column], Column] | None = None
+    key: str | None = None
+    n_buckets: int = 0
+
+    @property
+    def per_key(self) -> bool:
+        """Whether there are as many folders as instruments or series."""
+        return self.key is not None and not self.n_buckets
 
     def text(self) -> Column:
         """The value in the folder name of a row."""
         return self.derive() if self.derive else F.col(self.name).cast("string")
 
+    def home_of(self, value: Column) -> Column:
+        """The value in the folder name of an id."""
+        return _bucket(value, self.n_buckets) if self.n_buckets else value
+
+    def bucket_rule(self) -> str:
+        """In SQL, the condition that a row lies in the bucket of its id."""
+        return f"{self.name} = CAST(pmod(xxhash64(`{self.key}`), {self.n_buckets}) AS STRING)"
+
+
+@dataclass(frozen=True)
+class Sizing:
+    """How many buckets a table gets when it is written whole.
+
+    They grow with the ids, so that reading or correcting one id costs the same in any universe.
+    More ``ids_per_bucket`` give fewer and larger files, and ``most`` bounds the folders.
+    """
+
+    least: int = BUCKETS
+    ids_per_bucket: int = 256
+    most: int = 4096
+
+    def fit(self, levels: tuple[Level, ...], rows: DataFrame) -> tuple[Level, ...]:
+        """The levels with enough buckets for the ids in ``rows``, which one sketch counts."""
+        if not (hashed := [level.key for level in levels if level.n_buckets]):
+            return levels
+        n_ids = rows.agg(F.approx_count_distinct(hashed[0], 0.1)).first()[0]
+        needed = min(math.ceil(n_ids / self.ids_per_bucket), self.most)
+        return with_buckets(levels, max(needed, self.least))
+
 
 def by_period(period: str, day: Callable[[], Column] = lambda: F.col("dt")) -> Level:
     """A folder per ``year``, ``month`` or ``day`` of a date, by default the column ``dt``."""
@@ -53,12 +88,18 @@ def by_hash(key: str, n_buckets: int) -> Level:
 
     The number is part of the folder names, so a writer that assumes another one is refused.
     """
+    name = f"{_BUCKET_PREFIX}{n_buckets}"
+    return Level(name, lambda: _bucket(F.col(key), n_buckets), key=key, n_buckets=n_buckets)
+
+
+def bucket_count(levels: Sequence[Level]) -> int:
+    """The number of buckets in a layout, 0 if it has none."""
+    return max((level.n_buckets for level in levels), default=0)
 
-    def bucket_of(value: Column) -> Column:
-        return F.pmod(F.xxhash64(value), F.lit(n_buckets)).cast("string")
 
-    name = f"bucket_of_{n_buckets}"
-    return Level(name, lambda: bucket_of(F.col(key)), hashes=key, bucket_of=bucket_of)
+def with_buckets(levels: Sequence[Level], n_buckets: int) -> tuple[Level, ...]:
+    """The same layout with another number of buckets."""
+    return tuple(by_hash(level.key, n_buckets) if level.n_buckets else level for level in levels)
 
 
 def named_layout(name: str, key: str, n_buckets: int = BUCKETS) -> tuple[Level, ...]:
@@ -69,7 +110,7 @@ def named_layout(name: str, key: str, n_buckets: int = BUCKETS) -> tuple[Level,
     few folders. ``key`` suits readers who want a few instruments over their whole history. The
     ``bucket`` layouts serve both: a batch or a reader of few keys touches a part of each period.
     """
-    own, day = Level(key, per_key=True), Level("dt", dated=True)
+    own, day = Level(key, key=key), Level("dt", dated=True)
     layouts = {
         "key_day": (own, day),
         "key": (own,),
@@ -82,3 +123,14 @@ def named_layout(name: str, key: str, n_buckets: int = BUCKETS) -> tuple[Level,
     if name not in LAYOUTS:
         raise ValueError(f"the layout must be one of {', '.join(LAYOUTS)}, not {name!r}")
     return layouts[name]
+
+
+def layout_with(level_names: Sequence[str], key: str) -> tuple[Level, ...] | None:
+    """The named layout whose folder levels have these names, if there is one."""
+    count = level_names[-1].removeprefix(_BUCKET_PREFIX) if level_names else ""
+    layouts = (named_layout(name, key, int(count) if count.isdecimal() else 1) for name in LAYOUTS)
+    return next((one for one in layouts if [level.name for level in one] == level_names), None)
+
+
+def _bucket(value: Column, n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64(value), F.lit(n_buckets)).cast("string")

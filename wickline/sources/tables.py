@@ -1,29 +1,29 @@
-"""Parquet tables that can be replaced whole, by key or by date range.
-
-Spark's dynamic overwrite swaps a folder by deleting it and moving the new one in. When the new
-folder carries rows over from the old one, a stop between the two would lose them for good. Such
-rewrites are therefore staged under ``_pending`` first, and the next writer publishes whatever an
-interrupted one left there. A whole table is likewise written beside the old one, which serves
-readers until the new one is complete. A table takes one writer at a time.
+"""Parquet tables that are changed where they lie: whole, by key or by date range.
+
+New keys are appended as new files. Changed ones need Spark's dynamic overwrite, which swaps a
+folder by deleting it and moving the new one in. When the new folder carries rows over from the old
+one, a stop between the two would lose them for good. Such rewrites are therefore staged under
+``_pending`` first, and the next writer publishes whatever an interrupted one left there. A whole
+table is likewise written beside the old one. No row is ever lost, but other readers can catch a
+commit halfway; tables that must never look partial are in ``generations``. A table takes one writer
+at a time.
 """
 
 import json
 import secrets
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wickline import schemas
-from wickline.functions.dates import date_literal
-from wickline.sources.layouts import Level
+from wickline.sources.layouts import Sizing
+from wickline.sources.scans import PartitionedRows, stored_level_names
 from wickline.support import files
 from wickline.support.scratch import staged
 from wickline.support.skew import count_copies, spread
@@ -38,118 +38,29 @@ _ROWS = "rows"
 
 _COPIES_AT_ONCE = 100_000
 
-# The folder value that Spark writes for empty text, and reads back as null.
-_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
-
-FolderValues = tuple[str, ...]
-
 
 @dataclass(frozen=True)
-class Table:
-    """A Parquet folder with a declared schema, folder levels and a sort order within files."""
-
-    path: str
-    schema: StructType
-    levels: tuple[Level, ...] = ()
-    sort_by: tuple[str, ...] = ()
-
-    @property
-    def level_names(self) -> list[str]:
-        """The names of the partition columns."""
-        return [level.name for level in self.levels]
-
-    @property
-    def stored_schema(self) -> StructType:
-        """The schema with the derived partition columns added."""
-        derived = {level.name: schemas.STRING for level in self.levels if level.derive}
-        return schemas.extended(self.schema, **derived)
-
-    def read(self, spark: SparkSession, folders: Sequence[str] | None = None) -> DataFrame:
-        """All rows, or those in the given folders. A missing table is an empty one."""
-        return self.restore(self._scan(spark, folders))
+class Table(PartitionedRows):
+    """Partitioned rows that can be written."""
 
-    def select(
-        self,
-        spark: SparkSession,
-        start: date = date.min,
-        end: date = date.max,
-        **keys: Sequence[str] | None,
-    ) -> DataFrame:
-        """The rows in a closed range of ``dt`` whose key columns have the given values.
-
-        The conditions are repeated on the derived folder levels, so that the scan skips folders.
-        """
-        stored, wanted = self._scan(spark), {k: v for k, v in keys.items() if v is not None}
-        is_ranged = (start, end) != (date.min, date.max)
-        for level in self.levels:
-            if level.hashes in wanted:
-                buckets = [level.bucket_of(F.lit(value)) for value in wanted[level.hashes]]
-                stored = stored.where(F.col(level.name).isin(buckets))
-            elif level.dated and level.derive and is_ranged:
-                period = F.col(level.name)
-                first = F.left(F.lit(start.isoformat()), F.length(period))
-                stored = stored.where(period.between(first, F.lit(end.isoformat())))
-        if is_ranged:
-            stored = stored.where(F.col("dt").between(date_literal(start), date_literal(end)))
-        rows = self.restore(stored)
-        return reduce(DataFrame.where, (F.col(k).isin(list(v)) for k, v in wanted.items()), rows)
-
-    def read_between(self, spark: SparkSession, start: date, end: date) -> DataFrame:
-        """The rows whose ``dt`` is in a closed range. Other dates' folders are not listed."""
-        folders = self.folders_between(spark, start, end) if self.levels else None
-        in_range = F.col("dt").between(date_literal(start), date_literal(end))
-        return self.read(spark, folders).where(in_range)
-
-    def restore(self, stored: DataFrame) -> DataFrame:
-        """Scanned rows in the table's own columns, with empty keys as they were written."""
-        text_keys = [
-            field.name
-            for field in self.schema
-            if field.name in self.level_names and field.dataType == schemas.STRING
-        ]
-        if text_keys:
-            stored = stored.withColumns({key: F.coalesce(key, F.lit("")) for key in text_keys})
-        return schemas.conform(stored, self.schema)
-
-    def folders(
-        self, spark: SparkSession, keep: Callable[[FolderValues], bool] = lambda values: True
-    ) -> list[str]:
-        """The relative paths of the partition folders.
-
-        ``keep`` sees the values down to each level, and folders it refuses are not entered.
-        """
-        found: dict[str, FolderValues] = {"": ()}
-        for level in self.levels:
-            prefix = f"{level.name}="
-            below = {
-                f"{parent}{name}/": (*values, _folder_value(name.removeprefix(prefix)))
-                for parent, values in found.items()
-                for name in files.children(spark, files.join(self.path, parent))
-                if name.startswith(prefix)
-            }
-            found = {folder: values for folder, values in below.items() if keep(values)}
-        return list(found)
-
-    def folders_between(self, spark: SparkSession, start: date, end: date) -> list[str]:
-        """The folders that can hold a date of a closed range."""
-
-        def overlaps(values: FolderValues) -> bool:
-            period = values[-1]
-            first, last = start.isoformat()[: len(period)], end.isoformat()[: len(period)]
-            return not self.levels[len(values) - 1].dated or first <= period <= last
-
-        return self.folders(spark, overlaps)
+    def has_folders(self, spark: SparkSession) -> bool:
+        """Whether a partition folder is stored. Fails if it is not in this table's layout."""
+        stored = stored_level_names(spark, self.path)
+        if stored and stored != self.level_names:
+            raise ValueError(f"{self.path} is laid out by {stored}, not by {self.level_names}")
+        return bool(stored)
 
     def folders_touched_by(self, batch: DataFrame) -> list[str]:
-        """The existing folders that rows of ``batch`` belong in."""
-        spark = batch.sparkSession
         self._require_levels()
-        if not self._stored_levels(spark):
-            return []
-        touched = batch.select(*(level.text() for level in self.levels)).distinct().collect()
-        depths = range(1, len(self.levels) + 1)
-        wanted = {values[:depth] for values in touched for depth in depths}
-        return self.folders(spark, wanted.__contains__)
+        return super().folders_touched_by(batch) if self.has_folders(batch.sparkSession) else []
+
+    def sized_for(self, rows: DataFrame, sizing: Sizing) -> "Table":
+        """This table with the buckets that ``rows`` need, to be written anew."""
+        return replace(self, levels=sizing.fit(self.levels, rows))
+
+    def create(self, rows: DataFrame) -> None:
+        """Write the table to its path, which must not be in use."""
+        self._writer(rows).save(self.path)
 
     def overwrite(self, rows: DataFrame, *, shuffle: bool = True) -> None:
         """Replace the whole table, once all new rows are written.
@@ -209,17 +120,27 @@ class Table:
 
         self.merge(batch, combine, touched)
 
-    def changed_keys(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The keys for which ``batch`` does not hold exactly the stored rows, copy for copy."""
-        self.finish_interrupted(batch.sparkSession)
-        fetched = batch.select(*keys).distinct()
-        if not (folders := self.folders_touched_by(batch)):
-            return fetched
-        stored = self.read(batch.sparkSession, folders).join(fetched, list(keys), "left_semi")
-        signed = schemas.conform(batch, self.schema).withColumn("_sign", F.lit(1))
-        both = signed.unionByName(stored.withColumn("_sign", F.lit(-1)))
-        surplus = both.groupBy(*self.schema.names).agg(F.sum("_sign").alias("_surplus"))
-        return surplus.where(F.col("_surplus") != 0).select(*keys).distinct()
+    def apply(
+        self, batch: DataFrame, keys: Sequence[str], compared: DataFrame, outcomes: Collection[str]
+    ) -> None:
+        """Land a batch, given its stored result of ``compare`` and the ``outcomes`` in that.
+
+        Changed keys rewrite their own folders. Added keys go into new files and touch no stored one,
+        and unchanged keys cost nothing. After a stop, comparing and applying again completes it.
+        """
+
+        def news(*wanted: str) -> tuple[DataFrame, DataFrame]:
+            chosen = compared.where(F.col("outcome").isin(*wanted)).select(*keys)
+            return batch.join(chosen, list(keys), "left_semi"), chosen
+
+        if set(keys) == set(self.level_names):
+            self.replace(news("added", "changed")[0], keys)
+            return
+        if "changed" in outcomes:
+            rows, touched = news("changed")
+            self.replace(rows, keys, touched)
+        if "added" in outcomes:
+            self.append(batch if len(outcomes) == 1 else news("added")[0])
 
     def merge(
         self,
@@ -231,7 +152,7 @@ class Table:
         spark = batch.sparkSession
         self.finish_interrupted(spark)
         batch = schemas.conform(batch, self.schema)
-        is_reused = touched is None and self._stored_levels(spark)
+        is_reused = touched is None and self.has_folders(spark)
         with staged(batch, "batch") if is_reused else nullcontext(batch) as new:
             folders = self.folders_touched_by(new if touched is None else touched)
             self._update(spark, folders, lambda stored: combine(stored, new))
@@ -266,7 +187,7 @@ class Table:
     def finish_interrupted(self, spark: SparkSession) -> None:
         """Check the stored layout, and publish what a stopped writer had staged."""
         self._finish_replacement(spark)
-        self._stored_levels(spark)
+        self.has_folders(spark)
         for name in files.children(spark, files.join(self.path, _PENDING)):
             staging = files.join(self.path, _PENDING, name)
             markers = files.children(spark, staging)
@@ -310,23 +231,16 @@ class Table:
             if not name.startswith(("_", ".")):
                 files.move(spark, files.join(rows, name), files.join(self.path, name))
 
-    def _scan(self, spark: SparkSession, folders: Sequence[str] | None = None) -> DataFrame:
-        """The stored rows with their folder levels, also while a stopped switch is unfinished."""
-        roots = [self.path]
-        if staging := self._unfinished_replacement(spark):
-            if folders is not None:
-                raise RuntimeError(f"{self.path} is half replaced; run its job again")
-            has_moved = files.exists(spark, files.join(staging, _CLEARED))
-            roots = [files.join(staging, _ROWS), *roots[:has_moved]]
-        schema = schemas.widened(self.stored_schema)
-        if folders:
-            paths = (files.join(self.path, folder) for folder in folders)
-            return spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
-        found = [root for root in roots if folders is None and files.exists(spark, root)]
-        scans = [spark.read.schema(schema).parquet(root) for root in found]
-        return reduce(
-            DataFrame.unionByName, scans or [spark.read.schema(schema).parquet().limit(0)]
-        )
+    def _scan(self, spark: SparkSession, folders: Sequence[str] | None) -> DataFrame:
+        """The stored rows, also while a stopped switch is unfinished."""
+        if not (staging := self._unfinished_replacement(spark)):
+            return super()._scan(spark, folders)
+        if folders is not None:
+            raise RuntimeError(f"{self.path} is half replaced; run its job again")
+        waiting = PartitionedRows(files.join(staging, _ROWS), self.schema, self.levels).read(spark)
+        if not files.exists(spark, files.join(staging, _CLEARED)):
+            return waiting
+        return waiting.unionByName(self.restore(super()._scan(spark, None)))
 
     def _update(
         self, spark: SparkSession, folders: Sequence[str], change: Callable[[DataFrame], DataFrame]
@@ -338,11 +252,11 @@ class Table:
             self._overwrite_folders(change(self._no_rows(spark)))
 
     def _publish(self, spark: SparkSession, staging: str) -> None:
-        pending = replace(self, path=staging)
+        pending = PartitionedRows(staging, self.schema, self.levels)
         self._overwrite_folders(pending.read(spark), shuffle=False)
         # Dynamic overwrite never visits a folder that has lost all of its rows.
         replaced = json.loads(files.read_text(spark, files.join(staging, _REPLACES)))
-        for folder in sorted(set(replaced) - set(pending.folders(spark))):
+        for folder in sorted({name.rstrip("/") for name in replaced} - set(pending.folders(spark))):
             no_rows = self._no_rows(spark).drop(*self.level_names)
             no_rows.write.mode("overwrite").parquet(files.join(self.path, folder))
 
@@ -377,29 +291,8 @@ class Table:
         )
         return repeated.select(*rows.columns)
 
-    def _require_levels(self) -> None:
-        if not self.levels:
-            raise ValueError(f"{self.path} has no partition folders; overwrite it instead")
-
-    def _stored_levels(self, spark: SparkSession) -> list[str]:
-        """The levels of the first stored folder, if any. Fails if they are not this table's."""
-        path, stored = self.path, []
-        while name := next((name for name in files.iterate(spark, path) if "=" in name), None):
-            path = files.join(path, name)
-            stored.append(name.partition("=")[0])
-        if stored and stored != self.level_names:
-            raise ValueError(f"{self.path} is laid out by {stored}, not by {self.level_names}")
-        return stored
-
     def _refuse_other_content(self, spark: SparkSession) -> None:
         """Overwriting clears the path, so a mistaken one must not take other data with it."""
-        for name in files.iterate(spark, self.path):
+        for name in files.children(spark, self.path):
             if not (name.startswith(("_", ".", "part-")) or "=" in name):
                 raise ValueError(f"{self.path} is not a Parquet table: it holds {name!r}")
-
-    def _no_rows(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(self.schema).parquet().limit(0)
-
-
-def _folder_value(escaped: str) -> str:
-    return "" if escaped == _EMPTY_VALUE else unquote(escaped)

@@ -158,7 +158,7 @@ def track_spells(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        buckets = [level.text() for level in spells.levels if level.hashes]
+        buckets = [level.text() for level in spells.levels if level.n_buckets]
         earliest = {tuple(row[:-1]): row[-1] for row in batch.groupBy(*buckets).min("ts").collect()}
         if not any(ts is not None for ts in earliest.values()):
             return

@@ -1,18 +1,25 @@
 """The few file operations that DataFrames lack, on any Hadoop file system."""
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Sequence
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+_FOLDERS_PER_GLOB = 100
+
 
 def join(root: str, *parts: str) -> str:
     """A path below ``root``, which may be a local path or a URI."""
     return "/".join([root.rstrip("/"), *parts])
 
 
+def _java(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     configuration = spark._jsparkSession.sessionState().newHadoopConf()
     return location.getFileSystem(configuration), location
 
@@ -29,18 +36,35 @@ def qualify(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def iterate(spark: SparkSession, path: str) -> Iterator[str]:
-    """The names directly inside a folder, fetched as they are asked for; none if it is missing."""
-    system, location = _locate(spark, path)
-    if system.exists(location):
-        statuses = system.listStatusIterator(location)
-        while statuses.hasNext():
-            yield statuses.next().getPath().getName()
+def inside(spark: SparkSession, root: str, folders: Sequence[str]) -> list[str]:
+    """Everything directly inside some equally deep folders, sorted. All is relative to ``root``.
+
+    Paths cross to the JVM and back as one string, so the calls do not grow with their number.
+    """
+    if not folders:
+        return []
+    system, _ = _locate(spark, root)
+    strings = _java(spark, "org.apache.commons.lang3.StringUtils")
+    wanted = strings.split("\0".join(join(root, folder) for folder in folders), "\0")
+    listed = system.listStatus(_java(spark, "org.apache.hadoop.util.StringUtils").stringToPath(wanted))
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(listed)
+    found = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    depth = folders[0].count("/") + 2 if folders[0] else 1
+    return sorted("/".join(path.split("/")[-depth:]) for path in found.split("\0") if path)
 
 
 def children(spark: SparkSession, path: str) -> list[str]:
-    """All names directly inside a folder, sorted."""
-    return sorted(iterate(spark, path))
+    """All names directly inside a folder, sorted; none if it is missing."""
+    return inside(spark, path, [""]) if exists(spark, path) else []
+
+
+def globs(root: str, folders: Sequence[str]) -> list[str]:
+    """A few patterns that together match exactly these folders below ``root``."""
+    awkward = {folder for folder in folders if "," in folder or "}" in folder}
+    # With a slash in each alternative, Hadoop looks it up and does not list its siblings.
+    plain = [f"{folder}/" for folder in folders if folder not in awkward]
+    groups = (plain[at : at + _FOLDERS_PER_GLOB] for at in range(0, len(plain), _FOLDERS_PER_GLOB))
+    return [join(root, name) for name in (*awkward, *("{" + ",".join(g) + "}" for g in groups))]
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -59,6 +83,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that appears whole or not at all, at a path that is not in use."""
+    draft = join(path.rpartition("/")[0], f"_draft-{uuid.uuid4().hex}")
+    write_text(spark, draft, text)
+    move(spark, draft, path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small text file."""
     system, location = _locate(spark, path)
@@ -72,7 +103,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that is not in use."""
     system, location = _locate(spark, source)
-    destination = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(target)
+    destination = _java(spark, "org.apache.hadoop.fs.Path")(target)
     if system.exists(destination) or not system.rename(location, destination):
         raise OSError(f"could not move {source} to {target}")
 

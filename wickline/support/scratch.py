@@ -1,6 +1,7 @@
 """Working space that outlives any executor: the shared folder in ``spark.checkpoint.dir``."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,6 +13,10 @@ from wickline.support import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# For each session, its open workspaces and the setting that the last one to close puts back.
+_workspaces: dict[SparkSession, tuple[int, str]] = {}
+_workspaces_lock = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for intermediate results.
@@ -65,12 +70,20 @@ class Workspace:
         self._folder = new_folder(spark, label)
 
     def __enter__(self) -> "Workspace":
-        self._cleanup_before = self._spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-        self._spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+        with _workspaces_lock:
+            unused = 0, self._spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+            n_open, setting = _workspaces.get(self._spark, unused)
+            _workspaces[self._spark] = n_open + 1, setting
+            self._spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
         return self
 
     def __exit__(self, *_) -> None:
-        self._spark.conf.set(_SHUFFLE_CLEANUP_SETTING, self._cleanup_before)
+        with _workspaces_lock:
+            n_open, setting = _workspaces.pop(self._spark)
+            if n_open > 1:
+                _workspaces[self._spark] = n_open - 1, setting
+            else:
+                self._spark.conf.set(_SHUFFLE_CLEANUP_SETTING, setting)
         files.remove_own(self._spark, self._folder)
 
     def save(self, rows: DataFrame) -> DataFrame:
