@@ -6,6 +6,7 @@ with their start. An empty bucket has no bar.
 
 import math
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 from functools import reduce
 from operator import and_
 
@@ -22,10 +23,19 @@ from wickline.support.skew import split_hot_groups
 TRADE_ORDER = ("ts", "trade_id")
 
 
+def trade_rank(width: int) -> Column:
+    """One number that orders the trades of a bucket of ``width`` milliseconds by time, then id.
+
+    Unlike a pair it has a fixed size, so an aggregate by it updates a hash table and sorts nothing.
+    """
+    elapsed = F.pmod("ts", F.lit(width)).cast("decimal(16, 0)")
+    return elapsed * F.lit(Decimal(2**64)) + F.col("trade_id")
+
+
 def time_bars(trades: DataFrame, width: int) -> DataFrame:
     """Bars of ``width`` milliseconds from the valid trades. Repeated trades count once."""
     once = valid_trades(trades).select("inst_id", *TRADE_ORDER, "price", "qty").distinct()
-    order = F.struct(*TRADE_ORDER)
+    order = trade_rank(width)
     return (
         once.groupBy("inst_id", bucket_start("ts", width).alias("start"))
         .agg(

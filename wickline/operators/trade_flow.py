@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wickline import schemas
 from wickline.functions.dates import DAY_MS, MINUTE_MS, bucket_start, utc_date
-from wickline.operators.bars import TRADE_ORDER
+from wickline.operators.bars import TRADE_ORDER, trade_rank
 from wickline.operators.quality import rows_per_day
 from wickline.operators.selection import valid_trades
 from wickline.operators.sequences import number_rows, over_trailing_rows
@@ -49,7 +49,7 @@ def daily_trade_flow(trades: DataFrame) -> DataFrame:
     )
     side = F.coalesce("side", F.lit(""))
     midnight = bucket_start(F.max("ts"), DAY_MS) + DAY_MS
-    closing_price_ms = F.max_by("price", F.struct(*TRADE_ORDER)) * (midnight - F.max("ts"))
+    closing_price_ms = F.max_by("price", trade_rank(DAY_MS)) * (midnight - F.max("ts"))
     price_ms = F.coalesce(F.sum("price_ms"), F.lit(0.0)) + closing_price_ms
     return ordered.groupBy("inst_id", "dt").agg(
         F.count("*").alias("n_trades"),
