@@ -13,6 +13,17 @@ from wickline.support.scratch import materialize
 from wickline.support.skew import broadcast_if_small
 
 SLICE_BYTES = 1 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, let the session send Python a few slices at a time, unless it names a size.
+
+    A batch is held outside the heap, twice by the executor and once by its worker, and none of them
+    hands that memory back. The setting is never restored, so concurrent jobs cannot disturb it.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
 
 
 def text_or_empty() -> Column:

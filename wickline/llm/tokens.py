@@ -1,9 +1,12 @@
-"""Token ids of many texts through the ``tokenizers`` library, which sees each word only once."""
+"""Token ids of many texts through the ``tokenizers`` library, which rarely sees a word twice."""
 
 import json
 import os
-from collections.abc import Callable
-from itertools import chain, repeat
+import re
+import string
+from collections.abc import Callable, Iterator
+from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +17,11 @@ from tokenizers import Tokenizer
 from wickline.llm import corpus, words
 from wickline.support import files
 
-_CACHED_WORDS = 1_000_000
-_LONGEST_CACHED = 64
+# The word cache takes 44 MB of each worker, whatever the corpus.
+_CACHE_SLOTS, _CACHED_IDS, _KEY_BYTES = 1 << 20, 1 << 22, 24
+_BLOCK_BYTES = corpus.SLICE_BYTES * 5 // 4
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
 _SEPARATORS = " \n.,;:!?*#$%&"
 _IS_SEPARATOR = np.array([chr(byte) in _SEPARATORS for byte in range(256)])
 _IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
@@ -56,42 +62,100 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_words = _splits_at_spaces(json.loads(definition))
+        self._spelling = {ord(c): self._spelled(c) for c in f" {_LETTERS}" if self._by_words}
         self._end_id = end_id
-        self._forget()
+        self._keys = np.zeros((_CACHE_SLOTS, _KEY_BYTES // 8), np.uint64)
+        self._places = np.zeros(_CACHE_SLOTS, np.uint32)
+        self._ids, self._n_ids = np.zeros(_CACHED_IDS, np.uint32), 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where those of each start and the last ones end."""
         data, offsets = corpus.flatten(texts)
-        cuts = _word_cuts(data, offsets) if self._by_words else np.unique(offsets)
-        parts = pa.LargeStringArray.from_buffers(
-            len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
-        )
-        coded = parts.dictionary_encode()
-        slots = self._slots(coded.dictionary)[coded.indices.to_numpy()]
-        counts = self._ends[slots + 1] - self._ends[slots]
-        ids = self._ids[np.repeat(self._ends[slots], counts) + words.ramp(counts)]
-        bounds = np.append(0, counts.cumsum())[cuts.searchsorted(offsets)]
+        ids, bounds = [np.empty(0, np.uint32)], np.zeros(len(offsets), np.int64)
+        for cuts in _word_blocks(data, offsets) if self._by_words else [np.unique(offsets)]:
+            block, counts = self._encode_words(data, cuts)
+            ids.append(block)
+            bounds += np.append(0, counts.cumsum()).take(cuts.searchsorted(offsets), mode="clip")
+        ids = np.concatenate(ids)
         return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
-    def _forget(self) -> None:
-        self._known: dict[str, int] = {}
-        self._ids, self._ends = np.empty(0, np.uint32), np.zeros(1, np.int64)
-
-    def _slots(self, distinct: pa.Array) -> np.ndarray:
-        """For each word, the slot in which its ids lie."""
-        if len(self._ends) > _CACHED_WORDS or len(self._ids) > 8 * _CACHED_WORDS:
-            self._forget()
-        listed, known = distinct.to_numpy(zero_copy_only=False), self._known
-        slots = np.fromiter(map(known.get, listed, repeat(-1)), np.int64, len(listed))
-        if len(new := listed[slots < 0].tolist()):
-            encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            ids = [encoding.ids for encoding in encoded]
-            fresh = range(len(self._ends) - 1, len(self._ends) - 1 + len(new))
-            slots[slots < 0] = fresh
-            known.update(pair for pair in zip(new, fresh) if len(pair[0]) <= _LONGEST_CACHED)
-            self._ends = np.append(self._ends, len(self._ids) + np.cumsum([*map(len, ids)]))
-            self._ids = np.append(self._ids, np.fromiter(chain.from_iterable(ids), np.uint32))
-        return slots
+    def _encode_words(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words between ``cuts`` in a row, and how many each word has."""
+        coded = pa.LargeStringArray.from_buffers(
+            len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
+        ).dictionary_encode()
+        keys, slots = _keys_and_slots(coded.dictionary)
+        starts, counts = np.divmod(self._places[slots].astype(np.int64), 256)
+        new = np.flatnonzero((self._keys[slots] != keys).any(axis=1) | (keys[:, -1] == 0))
+        counts[new] = 0
+        known, starts = _gather(self._ids, starts, counts), counts.cumsum() - counts
+        fresh, counts[new] = self._tokenize(coded.dictionary.take(new))
+        starts[new] = len(known) + counts[new].cumsum() - counts[new]
+        self._remember(keys[new], slots[new], fresh, counts[new])
+        word = coded.indices.to_numpy()
+        return _gather(np.append(known, fresh), starts[word], counts[word]), counts[word]
+
+    def _tokenize(self, unknown: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``_encode_words``, by the library. Plain words go straight to its model."""
+        whole, model, spelling = self._tokenizer.encode, self._tokenizer.model, self._spelling
+        ids = [
+            [token.id for token in model.tokenize(word.translate(spelling))]
+            if spelling and _PLAIN_WORD.fullmatch(word)
+            else whole(word, add_special_tokens=False).ids
+            for word in unknown.to_numpy(zero_copy_only=False)
+        ]
+        counts = np.fromiter(map(len, ids), np.int64, len(ids))
+        return np.fromiter(chain.from_iterable(ids), np.uint32), counts
+
+    def _spelled(self, text: str) -> str:
+        """What the steps before the model make of a text."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        parts = splitter.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)
+        return "".join(part for part, _ in parts)
+
+    def _remember(
+        self, keys: np.ndarray, slots: np.ndarray, ids: np.ndarray, counts: np.ndarray
+    ) -> None:
+        """Let words take over their slots. When the ids no longer fit, all are forgotten first."""
+        fitting = np.flatnonzero((keys[:, -1] != 0) & (counts < 256))
+        slots, first = np.unique(slots[fitting], return_index=True)
+        chosen = fitting[first]
+        ids, counts = _gather(ids, (counts.cumsum() - counts)[chosen], counts[chosen]), counts[chosen]
+        if self._n_ids + len(ids) > len(self._ids):
+            self._keys[:], self._n_ids = 0, 0
+        if len(ids) <= len(self._ids):
+            self._keys[slots] = keys[chosen]
+            self._places[slots] = 256 * (self._n_ids + counts.cumsum() - counts) + counts
+            self._ids[self._n_ids : self._n_ids + len(ids)] = ids
+            self._n_ids += len(ids)
+
+
+def _gather(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The stretches of ``values`` with these starts and lengths, one after the other."""
+    return values[np.repeat(starts + counts - counts.cumsum(), counts) + np.arange(counts.sum())]
+
+
+def _keys_and_slots(distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's bytes and length as a row of numbers, all zero if it is too long, and its slot."""
+    data, offsets = corpus.flatten(distinct)
+    starts, sizes = offsets[:-1], np.diff(offsets)
+    keys = words.leading_lanes(data, starts, sizes, _KEY_BYTES // 8)
+    keys[:, -1] |= sizes.astype(np.uint64) << np.uint64(56)
+    keys[sizes >= _KEY_BYTES] = 0
+    hashes = reduce(lambda mixed, lane: words.scramble(mixed ^ lane), keys.T, np.uint64(0))
+    return keys, (hashes % np.uint64(_CACHE_SLOTS)).view(np.int64)
+
+
+def _word_blocks(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+    """The cuts between words, for a slice of bytes at a time, so that no text is too long."""
+    last = 0
+    for at in range(0, len(data), _BLOCK_BYTES):
+        first, stop = max(at - 2, 0), min(at + _BLOCK_BYTES, len(data))
+        edges = offsets[(offsets >= first) & (offsets <= stop)]
+        cuts = first + _word_cuts(data[first:stop], edges - first)
+        if len(cuts := np.append(last, cuts[cuts > last])) > 1:
+            last = cuts[-1]
+            yield cuts
 
 
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -107,7 +171,7 @@ def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _splits_at_spaces(definition: dict) -> bool:
-    """Whether every step of a tokenizer is known to treat the words of a text independently."""
+    """Whether a tokenizer is known to treat words independently, and plain ones as one piece."""
 
     def steps(part: dict | None) -> list[dict]:
         nested = part and (part.get("normalizers") or part.get("pretokenizers"))
@@ -127,12 +191,14 @@ def _splits_at_spaces(definition: dict) -> bool:
 
     def stays_whole(token: dict) -> bool:
         is_greedy = token["lstrip"] or token["rstrip"] or token["single_word"]
-        return not is_greedy and set(token["content"]).isdisjoint(_SEPARATORS)
+        is_apart = set(token["content"]).isdisjoint(_SEPARATORS) and not token["content"].isalpha()
+        return is_apart and not is_greedy
 
     splitters = steps(definition["pre_tokenizer"])
     return (
         all(map(is_local, steps(definition["normalizer"])))
         and bool(splitters and splits(splitters[0]))
+        and all(s["type"] == "ByteLevel" and not s["add_prefix_space"] for s in splitters[1:])
         and not definition["model"].get("dropout")
         and all(map(stays_whole, definition["added_tokens"]))
     )
