@@ -27,12 +27,14 @@ from wickline.support.scratch import Workspace
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop what a classifier, fitted to the quality labels, rejects. Without labels all stay."""
+    corpus.use_small_batches(spark)
     model = quality.fit_quality(docs, queries.read_labels(spark, data_dir, "quality"))
     return quality.drop_low_quality(docs, model, queries.DECISION_THRESHOLD)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the smallest id of each group of copies: 5-word shingles, and a similarity of 0.8."""
+    corpus.use_small_batches(spark)
     return jaccard.drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
@@ -41,6 +43,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
     A document of which nothing is left goes.
     """
+    corpus.use_small_batches(spark)
     stripped = repeats.strip_repeats(docs, length=200)
     if "n_chars" not in docs.columns:
         return stripped
@@ -55,6 +58,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document's token ids in pieces, with their places in sequences of 2048 tokens."""
+    corpus.use_small_batches(spark)
     pieces = packing.cut_pieces(docs, tokens.tokenizer_path(queries.BYTE_LEVEL_TOKENIZER), end_id=0)
     return packing.pack_pieces(pieces).withColumn("ids_crc32", F.crc32("ids"))
 
