@@ -1,18 +1,43 @@
+import re
+from collections import Counter
 from itertools import pairwise
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm.samples import frame, in_order, odd_rows, prose, read_rows
 from wickline.llm import licences, queries
-from wickline.llm.licence_texts import TEMPLATES
+from wickline.llm.licence_texts import FULL_TERMS, TEMPLATES
 
 FULL_TEXTS = dict(reversed(TEMPLATES))
-
-
-def names(text, threshold=0.8):
-    return [
-        match.licence for match in licences.Matcher(TEMPLATES, threshold).matches(text.encode())
-    ]
+MATCHER = licences.Matcher(TEMPLATES, 0.8)
+WORDING = st.lists(st.sampled_from("abc"), max_size=25).map(" ".join)
+
+
+def names(text):
+    return [match.licence for match in MATCHER.matches(text.encode())]
+
+
+def brute_force(text: bytes, templates, threshold):
+    """Dice of every window of every template, without any bound."""
+    spans = [word.span() for word in re.finditer(rb"[0-9a-z]+", text.lower())]
+    bigrams, passages = list(pairwise(licences.normalised(text))), set()
+    for name, wording in templates:
+        template = Counter(pairwise(licences.normalised(wording.encode())))
+        size = template.total()
+        for start in range(-size, len(bigrams)):
+            window = range(max(start, 0), min(start + size, len(bigrams)))
+            if hits := [at for at in window if bigrams[at] in template]:
+                passage = Counter(bigrams[hits[0] : hits[-1] + 1])
+                shared, total = (passage & template).total(), passage.total() + size
+                place = spans[hits[0]][0], name, spans[hits[-1] + 1][1]
+                passages.add((total - 3 * shared, *place, 2 * shared / total))
+    chosen = []
+    for _, start, name, end, dice in sorted(passages):
+        if dice >= threshold and all(end <= a or b <= start for _, _, a, b in chosen):
+            chosen.append((name, dice, start, end))
+    return sorted(chosen, key=lambda match: match[2])
 
 
 def test_every_template_finds_itself_and_nothing_else():
@@ -22,18 +47,37 @@ def test_every_template_finds_itself_and_nothing_else():
         assert [match[:2] for match in found] == [(name, 1.0)]
 
 
-@pytest.mark.parametrize("threshold", [0.5, 0.8])
-def test_size_bounds_lose_no_template(threshold):
-    matcher = licences.Matcher(TEMPLATES, threshold)
-    sets = [set(pairwise(licences.normalised(text.encode()))) for _, text in TEMPLATES]
-    for whole in (licences.normalised(text.encode()) for _, text in TEMPLATES[:20]):
-        for passage in (
-            whole[: len(whole) * 7 // 10], whole + [b"w%d" % n for n in range(len(whole) // 2)]
-        ):
-            bigrams = set(pairwise(passage))
-            best = max(2 * len(bigrams & other) / (len(bigrams) + len(other)) for other in sets)
-            found = [match.dice for match in matcher.matches(b" ".join(passage))]
-            assert found == pytest.approx([best] if best >= threshold else [], abs=0.05)
+@settings(max_examples=400, deadline=None)
+@given(WORDING, st.lists(WORDING, max_size=3), st.sampled_from([0.3, 0.5, 0.8, 1.0]))
+def test_size_bounds_lose_no_passage_and_ties_go_by_place_and_name(text, wordings, threshold):
+    templates = [(f"T{9 - n}", wording) for n, wording in enumerate(wordings * 2)]
+    found = licences.Matcher(templates, threshold).matches(text.encode())
+    assert found == brute_force(text.encode(), templates, threshold)
+
+
+@pytest.mark.parametrize(("name", "text"), FULL_TERMS, ids=dict(FULL_TERMS))
+def test_a_long_licence_is_found_whole_and_without_its_appendix(name, text):
+    terms = re.split("END OF TERMS AND CONDITIONS|\nExhibit A - |\nADDENDUM", text)[0]
+    assert names(text) == names(f"{prose(1, 50)}\n# {terms}".replace("\n", "\n# ")) == [name]
+
+
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("This project is licensed under the MIT License - see the LICENSE file.", ["MIT"]),
+        ("Copyright 2020 Example Corp, all rights reserved.", ["All-Rights-Reserved"]),
+        ("This work is licensed under CC BY-SA 3.0", ["CC-BY-SA-3.0"]),
+        ("Released under the GNU General Public License, version 3.0", ["GPL-3.0"]),
+        ("Why not? Licensed under the MIT License", ["MIT"]),
+        ("Not licensed under the MIT License.", []),
+        ("It isn't distributed under the MIT License.", []),
+        ("This work is licensed under the Example License.", []),
+        ("Licensed under the Apache License, Version 1.1", []),
+        ("Released under the GNU General Public License, version 2.7", []),
+    ],
+)
+def test_a_notice_needs_its_name_and_version_and_no_negation(text, expected):
+    assert names(text) == expected
 
 
 def test_a_reworded_licence_in_comments_is_found():
@@ -56,7 +100,7 @@ def test_spans_odd_rows_and_no_rows(spark):
         [(1, 2), (2, 300), *((doc_id, 0) for doc_id, _ in odd_rows())]
     )
     spans = [text.encode()[match.start : match.end] for match in dict(found)[1]]
-    assert spans == [b"All rights reserved.\n", b"Released under the MIT License."]
+    assert spans == [b"All rights reserved", b"Released under the MIT License"]
     assert licences.scan_licences(frame(spark, [])).collect() == []
 
 

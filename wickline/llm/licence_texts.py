@@ -1,4 +1,11 @@
-"""The wording of common licences and licence notices, by SPDX identifier where there is one."""
+"""The wording of common licences and licence notices, by SPDX identifier where there is one.
+
+Square brackets mark the words that tell a notice from its relatives. The long licences are kept
+verbatim in ``licence_terms``. The AGPL and the Creative Commons licences other than CC0 are known
+by their notices only.
+"""
+
+from importlib import resources
 
 _MIT = """\
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software
@@ -43,7 +50,7 @@ fee is hereby granted, provided that the above copyright notice and this permiss
 appear in all copies."""
 
 _APACHE_HEADER = """\
-Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except
+Licensed under the [Apache License, Version 2.0] (the "License"); you may not use this file except
 in compliance with the License. You may obtain a copy of the License at
 http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in
 writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT
@@ -52,17 +59,19 @@ specific language governing permissions and limitations under the License."""
 
 _GNU_HEADER = """\
 This program is free software: you can redistribute it and/or modify it under the terms of the
-{name} as published by the Free Software Foundation, either version {version} of the License, or
-(at your option) any later version."""
+[{name}] as published by the Free Software Foundation, either [version {version}] of the License,
+or (at your option) any later version."""
 
 _MPL_HEADER = """\
-This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy
+This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]. If a copy
 of the MPL was not distributed with this file, You can obtain one at
 https://mozilla.org/MPL/2.0/."""
 
 _GNU = {
+    "GPL-1.0": ("GNU General Public License", "1"),
     "GPL-2.0": ("GNU General Public License", "2"),
     "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.0": ("GNU Library General Public License", "2"),
     "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
     "LGPL-3.0": ("GNU Lesser General Public License", "3"),
     "AGPL-3.0": ("GNU Affero General Public License", "3"),
@@ -77,23 +86,34 @@ _CREATIVE_COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
+_EDITIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
 # How a one-line notice names each licence, and the phrases that lead up to the name.
 _NAMES = [
-    ("MIT", "the MIT License"),
-    ("ISC", "the ISC License"),
-    ("Apache-2.0", "the Apache License, Version 2.0"),
-    ("BSD-2-Clause", "the BSD 2-Clause License"),
-    ("BSD-3-Clause", "the BSD 3-Clause License"),
-    ("MPL-2.0", "the Mozilla Public License, version 2.0"),
-    ("CC0-1.0", "CC0 1.0 Universal"),
-    *((spdx, f"the {name}, version {version}") for spdx, (name, version) in _GNU.items()),
-    *((f"CC-{terms}-4.0", f"CC {terms} 4.0") for terms in _CREATIVE_COMMONS),
+    ("MIT", "the [MIT] License"),
+    ("ISC", "the [ISC] License"),
+    ("Apache-2.0", "the [Apache] License, Version [2.0]"),
+    ("Apache-2.0", "the [Apache] License [2.0]"),
+    ("BSD-2-Clause", "the [BSD 2-Clause] License"),
+    ("BSD-3-Clause", "the [BSD 3-Clause] License"),
+    ("MPL-2.0", "the [Mozilla] Public License, version [2.0]"),
+    ("CC0-1.0", "[CC0] 1.0 Universal"),
+    *((spdx, f"the [{name}], version [{version}]") for spdx, (name, version) in _GNU.items()),
     *(
-        (f"CC-{terms}-4.0", f"a Creative Commons {name} 4.0 International License")
+        (f"CC-{terms}-{version}", wording)
         for terms, name in _CREATIVE_COMMONS.items()
+        for version, edition in _EDITIONS.items()
+        for wording in (
+            f"[CC {terms} {version}]", f"a Creative [Commons {name} {version}] {edition} License"
+        )
     ),
 ]
-_LEADS = ["Licensed under", "Released under", "Distributed under", "This work is licensed under"]
+_LEADS = ["Licensed", "Released", "Distributed"]
+
+FULL_TERMS = sorted(
+    (file.name.removesuffix(".txt"), file.read_text(encoding="utf-8"))
+    for file in (resources.files(__package__) / "licence_terms").iterdir()
+)
 
 TEMPLATES: list[tuple[str, str]] = [
     ("MIT", _MIT),
@@ -102,11 +122,13 @@ TEMPLATES: list[tuple[str, str]] = [
     ("BSD-3-Clause", f"{_BSD_CONDITIONS} {_BSD_NO_ENDORSEMENT} {_BSD_DISCLAIMER}"),
     ("Apache-2.0", _APACHE_HEADER),
     ("MPL-2.0", _MPL_HEADER),
-    ("All-Rights-Reserved", "All rights reserved."),
+    ("All-Rights-Reserved", "[All rights reserved]."),
     *(
         (spdx, _GNU_HEADER.format(name=name, version=version))
         for spdx, (name, version) in _GNU.items()
     ),
-    *((spdx, f"{lead} {name}.") for spdx, name in _NAMES for lead in _LEADS),
-    *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in dict(_NAMES)),
+    *((spdx, f"{lead} [under] {name}.") for spdx, name in _NAMES for lead in _LEADS),
+    *((spdx, f"[SPDX-License-Identifier: {spdx}]") for spdx in dict([*_NAMES, *FULL_TERMS])),
+    # Brackets in the terms themselves hold blanks to fill in, which no copy needs to keep.
+    *((spdx, terms.replace("[", "(")) for spdx, terms in FULL_TERMS),
 ]

@@ -1,31 +1,33 @@
 """Licence texts and notices within documents, by the Dice coefficient over word bigrams.
 
-A notice is a small part of its document, so templates are compared with passages: runs of whole
-sentences or lines. Dice can reach a threshold ``t`` only between sets whose sizes are within the
-factor ``(2 - t) / t``, so a passage meets only the templates in that range of sizes, and stops
-growing when it has outgrown them all.
+A notice is a small part of its document, so a window of each template's size slides over the words.
+A *passage* is such a window, trimmed to its first and last bigram of the template. Bigrams count as
+often as they occur, so a size is a length. Dice can reach a threshold ``t`` only if a passage shares
+``t / (2 - t)`` of the template's size, so a text meets only the templates that are small enough for
+the bigrams it has, and most texts meet none.
 """
 
 import re
-from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from wickline.llm import corpus, words
 from wickline.llm.licence_texts import TEMPLATES
 
-# Spellings that licence texts use interchangeably, and words that any English text is full of.
+# Spellings that licence texts use interchangeably, and words that deny a notice ("t" ends "isn't").
 _SPELLINGS = {b"licence": b"license", b"licenced": b"licensed", b"https": b"http", b"v": b"version"}
-_FUNCTION_WORDS = frozenset(
-    b"a an and are as at be by for from in is it of on or that the this to was with".split()
-)
+_NEGATIONS = frozenset([b"not", b"never", b"neither", b"nor", b"longer", b"t"])
+_NEGATION_REACH = 3
 _WORD = re.compile(rb"[0-9a-z]+")
-_SENTENCE_END = re.compile(rb"\n|[.!?]\s")
+_CLAUSE_END = re.compile(rb"[\n.,;:!?]")
+_MORE_VERSION = re.compile(rb"(?<=[0-9])\.0*[1-9]")
 _IS_WORD_BYTE = words.LETTER_OR_DIGIT & (np.arange(256) < 0x80)
 _SLACK = 1e-9
 _FOUND = pa.list_(
@@ -34,8 +36,6 @@ _FOUND = pa.list_(
     )
 )
 
-Bigram = tuple[bytes, bytes]
-
 
 class Match(NamedTuple):
     """A passage that resembles a template, as a half-open span of UTF-8 bytes."""
@@ -52,10 +52,11 @@ def scan_licences(
     """Per document: ``doc_id`` and ``matches`` of ``licence``, ``dice``, ``start`` and ``end``.
 
     ``templates`` pairs licence names with their wording. Both sides are normalised to ASCII words
-    in lower case, with variant spellings made one. A passage begins and ends with a sentence that
-    has a bigram of some template, other than two function words. Of overlapping passages that reach
-    ``threshold``, the one sharing most bigrams, net of those that differ, stays; further ties go to
-    the first place and name. Matches are in text order. A null or empty text has none.
+    in lower case, with variant spellings made one. A template with phrases in square brackets is a
+    notice: a passage must hold these word for word, a version number in full, and must not be
+    negated. Of overlapping passages that reach ``threshold``, the one sharing most bigrams, net of
+    those that differ, stays; further ties go to the first place and name. Matches are in text
+    order. A null or empty text has none.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be within (0, 1]")
@@ -83,81 +84,120 @@ def normalised(text: bytes) -> list[bytes]:
     return [_SPELLINGS.get(word, word) for word in _WORD.findall(text.lower())]
 
 
+def affirms(text: bytes, start: int, end: int, wording: bytes) -> bool:
+    """Whether a passage has a template's bracketed phrases, and no negation that it lacks."""
+    if not (phrases := re.findall(rb"\[([^]]*)\]", wording)):
+        return True
+    found = list(_WORD.finditer(text[start:end].lower()))
+    own = [_SPELLINGS.get(word[0], word[0]) for word in found]
+    lead = normalised(_CLAUSE_END.split(text[max(start - 80, 0) : start])[-1])[-_NEGATION_REACH:]
+    if _NEGATIONS.intersection(lead + own).difference(normalised(wording)):
+        return False
+    return all(
+        any(
+            own[at - len(phrase) : at] == phrase
+            and not _MORE_VERSION.match(text, start + found[at - 1].end())
+            for at in range(len(phrase), len(own) + 1)
+        )
+        for phrase in map(normalised, phrases)
+    )
+
+
 class Matcher:
-    """Templates as bigram sets in order of size."""
+    """Templates as counts of numbered bigrams. Bigrams are told apart by 64-bit hashes."""
 
     def __init__(self, templates: Sequence[tuple[str, str]], threshold: float) -> None:
-        sets = [(name, frozenset(pairwise(normalised(text.encode())))) for name, text in templates]
-        self._templates = sorted((pair for pair in sets if pair[1]), key=lambda pair: len(pair[1]))
-        self._sizes = [len(bigrams) for _, bigrams in self._templates]
-        self._threshold, self._factor = threshold - _SLACK, (2 - threshold) / threshold + _SLACK
-        self._telling = {
-            b for _, bigrams in sets for b in bigrams if not _FUNCTION_WORDS.issuperset(b)
-        }
-
-        def spellings(word: bytes) -> list[bytes]:
-            return [word, *(variant for variant, usual in _SPELLINGS.items() if usual == word)]
-
-        written = [
-            b"%s %s" % (a, b) for x, y in self._telling for a in spellings(x) for b in spellings(y)
-        ]
-        self._cues = np.sort(_bigram_hashes(pa.array(written, pa.binary()))[0])
+        self._templates = [(name, wording.encode()) for name, wording in templates]
+        self._threshold = threshold - _SLACK
+        hashes, found = _bigrams(pa.array([wording for _, wording in self._templates], pa.binary()))
+        listed = [hashes[first:stop][:-1] for first, stop in pairwise(found.first)]
+        self._known = np.unique(np.concatenate([hashes[:0], *listed]))
+        self._counts = [Counter(self._known.searchsorted(own).tolist()) for own in listed]
+        self._sizes = np.array([len(own) for own in listed], np.int64)
+        self._needed = np.maximum(self._sizes * self._threshold / (2 - self._threshold), 1)
+        self._holders = defaultdict(list)
+        for template, counts in enumerate(self._counts):
+            for bigram in counts:
+                self._holders[bigram].append(template)
 
     def scan(self, texts: pa.Array) -> list[list[Match]]:
-        """The matches of each text. Hashes first show which texts have any telling bigram."""
-        hashes, owner = _bigram_hashes(texts)
-        found: list[list[Match]] = [[] for _ in range(len(texts))]
-        if len(self._cues):
-            is_cue = self._cues.take(self._cues.searchsorted(hashes), mode="clip") == hashes
-            for at in np.unique(owner[is_cue]).tolist():
-                found[at] = self.matches(texts[at].as_buffer().to_pybytes())
-        return found
+        """The best passages of each text that do not overlap."""
+        matches: list[list[Match]] = [[] for _ in range(len(texts))]
+        if not len(self._known):
+            return matches
+        (hashes, found), offsets = _bigrams(texts), corpus.flatten(texts)[1]
+        numbers = pc.index_in(hashes, pa.array(self._known)).fill_null(-1).to_numpy()
+        hits = np.flatnonzero(numbers >= 0)
+        bounds = hits.searchsorted(found.first)
+        for at in np.flatnonzero(np.diff(bounds) >= self._needed.min()).tolist():
+            places = hits[bounds[at] : bounds[at + 1]]
+            passages = [
+                (-merit, int(found.starts[first] - offsets[at]), name)
+                + (int(found.ends[last + 1] - offsets[at]), dice, wording)
+                for template in self._candidates(numbers[places])
+                for name, wording in [self._templates[template]]
+                for first, last, merit, dice in self._passages(template, places, numbers[places])
+            ]
+            if passages:
+                matches[at] = _best_apart(texts[at].as_buffer().to_pybytes(), sorted(passages))
+        return matches
 
     def matches(self, text: bytes) -> list[Match]:
-        """The best passages of one text that do not overlap."""
-        chosen, taken = [], bytearray(len(text))
-        for _, start, name, end, dice in sorted(self._passages(text)):
-            if taken.find(1, start, end) < 0:
-                taken[start:end] = b"\1" * (end - start)
-                chosen.append(Match(name, dice, start, end))
-        return sorted(chosen, key=lambda match: match.start)
-
-    def _passages(self, text: bytes) -> Iterator[tuple[int, int, str, int, float]]:
-        edges = [0, *(end.end() for end in _SENTENCE_END.finditer(text)), len(text)]
-        sentences = [
-            (a, b, listed) for a, b in pairwise(edges) if (listed := normalised(text[a:b]))
-        ]
-        is_live = [not self._telling.isdisjoint(pairwise(listed)) for _, _, listed in sentences]
-        most = self._sizes[-1] * self._factor
-        for first in np.flatnonzero(is_live).tolist():
-            bigrams: set[Bigram] = set()
-            last_word: list[bytes] = []
-            n_words = 0
-            for at in range(first, len(sentences)):
-                _, end, listed = sentences[at]
-                bigrams.update(pairwise(last_word + listed))
-                last_word, n_words = listed[-1:], n_words + len(listed)
-                # A text that repeats itself adds no bigrams, so its words are bounded as well.
-                if len(bigrams) > most or at > first and n_words > 2 * most:
-                    break
-                if is_live[at]:
-                    for name, merit, dice in self._compare(bigrams):
-                        yield -merit, sentences[first][0], name, end, dice
-
-    def _compare(self, bigrams: set[Bigram]) -> Iterator[tuple[str, int, float]]:
-        low = bisect_left(self._sizes, len(bigrams) / self._factor)
-        high = bisect_right(self._sizes, len(bigrams) * self._factor)
-        for name, template in self._templates[low:high]:
-            shared, total = len(template & bigrams), len(template) + len(bigrams)
-            if 2 * shared >= self._threshold * total:
-                yield name, shared - (total - 2 * shared), 2 * shared / total
-
-
-def _bigram_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each pair of neighbouring words, and the number of its text."""
-    data, offsets = corpus.flatten(texts)
-    found = words.find_words(_IS_WORD_BYTE[data], offsets)
-    hashes = words.hash_spans(words.ASCII_LOWER[data], found.starts, found.ends)
-    owner = np.repeat(np.arange(len(texts)), np.diff(found.first))
-    within = owner[1:] == owner[:-1]
-    return (words.scramble(hashes[:-1]) + hashes[1:])[within], owner[1:][within]
+        """The matches of one text."""
+        return self.scan(pa.array([text], pa.binary()))[0]
+
+    def _candidates(self, bigrams: np.ndarray) -> list[int]:
+        """The templates with which a whole text shares as many bigrams as their size requires."""
+        shared = Counter()
+        for bigram, count in Counter(bigrams.tolist()).items():
+            for template in self._holders[bigram]:
+                shared[template] += min(count, self._counts[template][bigram])
+        return [template for template, count in shared.items() if count >= self._needed[template]]
+
+    def _passages(self, template: int, places: np.ndarray, bigrams: np.ndarray) -> set[tuple]:
+        """The first and last bigram, merit and Dice of each passage that reaches the threshold.
+
+        A bigram is shared by the windows that hold it, except those that also hold as many earlier
+        copies as the template has. That is a range of windows, so all are counted in one sum.
+        """
+        counts, size = self._counts[template], self._sizes[template]
+        allowed = np.array([counts[bigram] for bigram in bigrams.tolist()])
+        places, bigrams, allowed = (values[allowed > 0] for values in (places, bigrams, allowed))
+        order = np.argsort(bigrams, kind="stable")
+        back = np.arange(len(order)) - allowed[order]
+        rival = order[np.maximum(back, 0)]
+        has_rival = (back >= 0) & (bigrams[rival] == bigrams[order])
+        since = np.maximum(places[order] - size, np.where(has_rival, places[rival], -size)) + 1
+
+        starts = np.union1d(places - size + 1, places[:-1] + 1)
+        first, last = places.searchsorted(starts), places.searchsorted(starts + size) - 1
+        shared = np.sort(since).searchsorted(starts, "right") - first
+        total = size + np.maximum(places[last] - places[first] + 1, 1)
+        columns = places[first], places[last], 3 * shared - total, 2 * shared / total
+        reaches = 2 * shared >= self._threshold * total
+        return set(zip(*(column[reaches].tolist() for column in columns)))
+
+
+def _best_apart(text: bytes, ranked: list[tuple]) -> list[Match]:
+    chosen, taken = [], bytearray(len(text))
+    for _, start, name, end, dice, wording in ranked:
+        if taken.find(1, start, end) < 0 and affirms(text, start, end, wording):
+            taken[start:end] = b"\1" * (end - start)
+            chosen.append(Match(name, dice, start, end))
+    return sorted(chosen, key=lambda match: match.start)
+
+
+def _bigrams(texts: pa.Array) -> tuple[np.ndarray, words.Words]:
+    """For each word, a hash of it and the next, or 0 at the end of its text; and the words."""
+
+    def hashed(strings: pa.Array) -> tuple[np.ndarray, words.Words]:
+        data, offsets = corpus.flatten(strings)
+        found = words.find_words(_IS_WORD_BYTE[data], offsets)
+        return words.hash_spans(words.ASCII_LOWER[data], found.starts, found.ends), found
+
+    hashes, found = hashed(texts)
+    for variant, usual in hashed(pa.array(map(b" ".join, _SPELLINGS.items())))[0].reshape(-1, 2):
+        hashes[hashes == variant] = usual
+    pairs = words.scramble(hashes) + np.roll(hashes, -1)
+    pairs[found.first[found.first > 0] - 1] = 0
+    return pairs, found
