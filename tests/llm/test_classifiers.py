@@ -1,13 +1,20 @@
 """Held-out accuracy of the quality and toxicity classifiers. Insults and junk are made up."""
 
+import random
+import string
+import zlib
+from collections import Counter
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.samples import CLASHING, frame, in_order, odd_rows, prose
 from wickline.llm import classifiers, quality, queries, string_kernel, toxicity
-from wickline.llm.string_kernel import Landmarks, Spans
+from wickline.llm.string_kernel import Landmarks, Spans, character_subsequences
 
 INSULTS = ["blockhead", "nitwit", "scoundrel"]
 
@@ -86,28 +93,101 @@ def test_the_gradients_are_those_of_the_loss():
         assert change == pytest.approx(2 * (gradient * step).sum(), rel=1e-4)
 
 
-def test_the_kernel_equals_its_definition_and_landmarks_reproduce_it():
-    def by_definition(left, right):
-        def weights(word):
-            found, padded = {}, b" " + word + b" "
-            for places in string_kernel._subsequences(len(padded)):
-                letters = bytes(padded[at] for at in places)
-                found[letters] = found.get(letters, 0) + 0.7 ** (places[-1] - places[0] - 3)
-            return found
+def naive_kernel(strings, orders):
+    """Products of the weights of all subsequences that skip at most three symbols."""
+    vectors = [Counter() for _ in strings]
+    for symbols, vector in zip(strings, vectors):
+        for places in (p for order in orders for p in combinations(range(len(symbols)), order)):
+            if (skipped := places[-1] - places[0] + 1 - len(places)) <= 3:
+                vector[tuple(symbols[at] for at in places)] += 0.7**skipped
+    return np.array([[sum(a[key] * b[key] for key in a) for b in vectors] for a in vectors])
 
-        return sum(
-            value * weights(right).get(letters, 0) for letters, value in weights(left).items()
-        )
 
+def test_the_character_kernel_equals_its_definition_and_landmarks_reproduce_it():
     words = [b"nitwit", b"nitxwit", b"banana", b"wit"]
-    raw = np.array([[by_definition(a, b) for b in words] for a in words])
+    raw = naive_kernel([b" %b " % word for word in words], [4])
     expected = raw / np.sqrt(np.outer(raw.diagonal(), raw.diagonal()))
-    basis = Landmarks(words)
-    coordinates = basis.coordinates(Spans.of(words))
-    assert basis.kernel(Spans.of(words)) == pytest.approx(expected, abs=1e-5)
+    vectors = list(character_subsequences(Spans.of(words)))
+    basis = Landmarks(vectors, np.arange(4))
+    coordinates = basis.coordinates(vectors, 4)
+    assert basis.kernel(vectors, 4) == pytest.approx(expected, abs=1e-5)
     assert coordinates @ coordinates.T == pytest.approx(expected, abs=1e-4)
 
 
+def test_the_word_kernel_equals_its_definition_and_weights_give_the_same_margins():
+    sentences = [[1, 2, 3], [1, 9, 2, 8, 3, 1, 2, 3], [3, 2, 1, 1], [7]]
+    edges = np.cumsum([0, *map(len, sentences)])
+    hashes = np.concatenate(sentences).astype(np.uint64) * np.uint64(1000)
+    vectors = list(string_kernel.word_subsequences(hashes, edges[:-1], edges[1:]))
+    basis, kernel = Landmarks(vectors, np.array([0, 1, 0, 1])), naive_kernel(sentences, [2, 3])
+    assert basis.kernel(vectors, 4) == pytest.approx(kernel[:, :2] + kernel[:, 2:], abs=1e-5)
+    direction = np.array([0.5, -2.0])
+    margins = string_kernel.weigh(vectors, 4, basis.codes, basis.subsequence_weights(direction))
+    assert margins == pytest.approx(basis.coordinates(vectors, 4) @ direction, abs=1e-5)
+
+
+def flagged_shares(spark, toxic, clean, *held_out):
+    """Fit to sentences of both kinds, and give the flagged share of each further list."""
+    labels = labelled(spark, list(enumerate([1] * len(toxic) + [0] * len(clean))))
+    model = toxicity.fit_toxicity(frame(spark, list(enumerate(toxic + clean))), labels)
+    rows = [(number, text) for number, texts in enumerate(held_out) for text in texts]
+    scores = toxicity.score_toxicity(frame(spark, rows), model)
+    shares = scores.groupBy("doc_id").agg(F.avg((F.col("score") >= 0.3).cast("int")))
+    return [share for _, share in sorted(shares.collect())]
+
+
+def test_more_insults_than_landmarks_are_all_learned(spark):
+    draw = random.Random(0)
+    insults = ["".join(draw.choices(string.ascii_lowercase, k=8)) for _ in range(1000)]
+    toxic = [f"{prose(n, 5, 300)} {insults[n % 1000]} {prose(-n, 4, 300)}." for n in range(4000)]
+    clean = [f"{prose(n, 10, 300)}." for n in range(5000, 9000)]
+    caught, mistaken = flagged_shares(spark, toxic[:3000], clean[:3000], toxic[3000:], clean[3000:])
+    assert caught > 0.95 and mistaken < 0.01
+
+
+def test_a_phrase_of_harmless_words_is_caught_with_words_put_in(spark):
+    def sentence(seed: int, *middle: str) -> str:
+        return f"{prose(seed, 4)} {' '.join(middle)} {prose(seed + 5000, 4)}."
+
+    phrase = ["boil", "your", "head"]
+    toxic = [sentence(n, *phrase) for n in range(250)]
+    clean = [sentence(n, phrase[n % 3], prose(n + 9000, 6), phrase[n // 3 % 3]) for n in range(250, 950)]
+    gapped = [sentence(n, "boil", "your", prose(n, 1), "head") for n in range(1000, 1050)]
+    gapped += [sentence(n, "boil", prose(n, 1), "your", prose(n + 1, 1), "head") for n in range(50)]
+    plain, stretched, mistaken = flagged_shares(
+        spark, toxic[:200], clean[:600], toxic[200:], gapped, clean[600:]
+    )
+    assert plain == 1 and stretched > 0.9 and mistaken == 0
+
+
+def test_held_out_labels_change_no_score(spark, tiny_dir, tmp_path):
+    (tmp_path / "documents.parquet").symlink_to(f"{tiny_dir}/documents.parquet")
+    labels = pq.read_table(f"{tiny_dir}/labels.parquet").to_pydict()
+    checksums = [zlib.crc32(b"%d" % doc_id) for doc_id in labels["doc_id"]]
+    for name, n_folds, fold in (("quality", 5, 0), ("toxic", 4, 2)):
+        pairs = zip(labels[name], checksums)
+        labels[name] = [int(not label) if crc % n_folds == fold else label for label, crc in pairs]
+    pq.write_table(pa.table(labels), tmp_path / "labels.parquet")
+    for query in (queries.quality_scores, queries.toxicity_scores):
+        assert in_order(query(spark, str(tmp_path)).collect()) == in_order(
+            query(spark, tiny_dir).collect()
+        )
+
+
+def test_quality_scores_equal_a_plain_loop_over_passages(quality_model):
+    texts, weights = [prose(1, 150), junk(2, 70) + prose(3, 40), ""], quality_model.weights
+    for text, score in zip(texts, quality_model.score_texts(pa.array(texts))):
+        pooled, total = 0.0, 0.0
+        for passage in quality.passage_features(pa.array([text]))[0]:
+            scaled = (passage - quality_model.centre) / quality_model.scale
+            encoded = np.tanh(scaled @ weights["encoder"] + weights["encoder_bias"])
+            gated = np.tanh(encoded @ weights["content"]) / (1 + np.exp(-encoded @ weights["gate"]))
+            attention = np.exp(gated @ weights["energy"])
+            pooled, total = pooled + attention * encoded, total + attention
+        logit = pooled / total @ weights["output"] + weights["output_bias"][0]
+        assert score == pytest.approx(1 / (1 + np.exp(-logit)), abs=1e-5)
+
+
 def test_disguised_insults_are_caught_wherever_they_stand(spark, toxicity_model):
     disguises = [
         "NITWIT", "nit7wit", "blockxhead", "s.c.o.u.n.d.r.e.l", "n i t w i t", "scoun*drel"

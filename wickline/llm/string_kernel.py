@@ -1,25 +1,31 @@
-"""The gap-weighted subsequence kernel on words, and its Nyström approximation.
+"""Gap-weighted subsequence kernels over characters and over words, and their Nyström bases.
 
 Two words are alike to the extent that they share subsequences of four characters, their edges
 included, and every skipped character weakens a subsequence. So a word stays close to itself with
-characters put in. See Lodhi et al., "Text Classification using String Kernels" (2002).
+characters put in. Two sentences are alike in the same way by their subsequences of two and three
+words. See Lodhi et al., "Text Classification using String Kernels" (2002), and Cancedda et al.,
+"Word-Sequence Kernels" (2003).
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
 
-from wickline.llm.words import ramp
+from wickline.llm.words import ramp, scramble
 
 ORDER, MOST_SKIPPED, DECAY = 4, 3, 0.7
 _EDGE = ord(" ")
 _CHUNK_WORDS = 2048
+_CHUNK_SENTENCES = 1024
 _PATTERNS = np.array(
     [(0, *rest) for rest in combinations(range(1, ORDER + MOST_SKIPPED), ORDER - 1)]
 )
 
+# For a chunk of strings: their numbers, and their feature vectors as ``(row, code, value)``.
+Chunk = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+
 
 class Spans(NamedTuple):
     """Words as places in one array of bytes."""
@@ -41,26 +47,30 @@ class Spans(NamedTuple):
 
 
 class Landmarks:
-    """A basis of words, in which any word has coordinates whose products approximate the kernel."""
+    """A basis in which any string has coordinates whose products approximate the kernel.
+
+    A landmark is the sum of the strings that ``landmark_of`` deals to it, so any number of strings
+    can take part in a basis of a fixed size.
+    """
 
-    def __init__(self, words: list[bytes]) -> None:
-        chunks = [
-            (which[row], code, value) for which, row, code, value in _features(Spans.of(words))
-        ]
+    def __init__(self, strings: Iterable[Chunk], landmark_of: np.ndarray) -> None:
+        chunks = [(landmark_of[which[row]], code, value) for which, row, code, value in strings]
         owner, codes, values = map(np.concatenate, zip(*chunks))
         self.codes, column = np.unique(codes, return_inverse=True)
         order = np.argsort(column, kind="stable")
         self._column, self._owner, self._values = column[order], owner[order], values[order]
         self._firsts = np.searchsorted(self._column, np.arange(len(self.codes) + 1))
-        self._size = len(words)
-        spectrum, axes = np.linalg.eigh(self.kernel(Spans.of(words)).astype(np.float64))
+        self._size = int(landmark_of.max()) + 1
+        members = np.split(np.argsort(owner), np.bincount(owner).cumsum()[:-1])
+        own = ((owner[of[:1]], np.zeros_like(of), codes[of], values[of]) for of in members if len(of))
+        spectrum, axes = np.linalg.eigh(self.kernel(own, self._size).astype(np.float64))
         is_sound = spectrum > 1e-4
         self._whitening = (axes[:, is_sound] / np.sqrt(spectrum[is_sound])).astype(np.float32)
 
-    def kernel(self, words: Spans) -> np.ndarray:
-        """The normalized kernel between each word and each landmark."""
-        result = np.zeros((len(words.starts), self._size), np.float32)
-        for which, row, code, value in _features(words):
+    def kernel(self, strings: Iterable[Chunk], count: int) -> np.ndarray:
+        """The kernel between each of ``count`` strings and each landmark."""
+        result = np.zeros((count, self._size), np.float32)
+        for which, row, code, value in strings:
             is_known, column = _find(self.codes, code)
             counts = np.diff(self._firsts)[column]
             entry = np.repeat(self._firsts[column], counts) + ramp(counts)
@@ -71,19 +81,19 @@ class Landmarks:
             )
         return result
 
-    def coordinates(self, words: Spans) -> np.ndarray:
-        """The words' Nyström features."""
-        return self.kernel(words) @ self._whitening
+    def coordinates(self, strings: Iterable[Chunk], count: int) -> np.ndarray:
+        """The Nyström features of ``count`` strings."""
+        return self.kernel(strings, count) @ self._whitening
 
     def subsequence_weights(self, direction: np.ndarray) -> np.ndarray:
         """A linear function of the coordinates, as one of the subsequences in ``codes``."""
         return np.bincount(self._column, self._values * (self._whitening @ direction)[self._owner])
 
 
-def weigh(words: Spans, codes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Each word's product with weights on the sorted subsequences ``codes``."""
-    sums = np.zeros(len(words.starts))
-    for which, row, code, value in _features(words):
+def weigh(strings: Iterable[Chunk], count: int, codes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The product of each of ``count`` strings with weights on the sorted subsequences ``codes``."""
+    sums = np.zeros(count)
+    for which, row, code, value in strings if len(codes) else ():
         is_known, column = _find(codes, code)
         sums[which] = np.bincount(row[is_known], value[is_known] * weights[column], len(which))
     return sums
@@ -102,8 +112,26 @@ def _subsequences(length: int) -> np.ndarray:
     return places[places[:, -1] < length]
 
 
-def _features(words: Spans) -> Iterator[tuple[np.ndarray, ...]]:
-    """For chunks of words: their numbers, and their unit vectors as ``(row, code, value)``."""
+def word_subsequences(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[Chunk]:
+    """The vectors of sentences, given as spans of hashed words. A code may come several times."""
+    for at in range(0, len(starts), _CHUNK_SENTENCES):
+        which = np.arange(at, min(at + _CHUNK_SENTENCES, len(starts)))
+        sizes = ends[which] - starts[which]
+        row, parts = np.repeat(which - at, sizes), []
+        places, stops = np.repeat(starts[which], sizes) + ramp(sizes), np.repeat(ends[which], sizes)
+        for n_more in (1, 2):
+            for steps in combinations(range(1, n_more + MOST_SKIPPED + 1), n_more):
+                fits = places + steps[-1] < stops
+                code = hashes[places[fits]]
+                for step in steps:
+                    code = scramble(code) + hashes[places[fits] + step]
+                value = np.full(len(code), DECAY ** (steps[-1] - n_more))
+                parts.append((row[fits], (code >> np.uint64(1)).view(np.int64), value))
+        yield which, *map(np.concatenate, zip(*parts))
+
+
+def character_subsequences(words: Spans) -> Iterator[Chunk]:
+    """The unit vectors of words."""
     lengths = words.ends - words.starts
     for length in np.unique(lengths).tolist():
         of_length = np.flatnonzero(lengths == length)

@@ -1,15 +1,20 @@
 """A toxicity classifier: a string-kernel support vector machine with Nyström landmarks.
 
-The machine is trained on labelled sentences, and a sentence scores as its worst word. So all words
-of a clean sentence must fall on the clean side, and one word of a toxic sentence, its *witness*,
-on the other. Labelled documents give such sentences: all of a clean one, and of a toxic one those
-with its most telling words. A logistic curve over a text's three worst words gives the score.
+The machine is trained on labelled sentences. Labelled documents give such sentences: all of a clean
+one, and of a toxic one those with its most telling words or phrases. It has two parts.
 
-The subsequence kernel lets ``idxiot`` resemble ``idiot``. Words broken up as ``i.d.i.o.t`` or
-``i d i o t`` are also read with the breaks taken out.
+Over characters, a sentence scores as its worst word. So all words of a clean sentence must fall on
+the clean side, and one word of a toxic sentence, its *witness*, on the other. The kernel lets
+``idxiot`` resemble ``idiot``, and words broken up as ``i.d.i.o.t`` or ``i d i o t`` are also read
+with the breaks taken out. Over words, whole sentences are the examples and the landmarks. That part
+learns the insults that are made of harmless words, and finds them with other words put in.
+
+A logistic curve over a text's worst words and its worst sentence gives the score.
 """
 
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -19,29 +24,39 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.llm import classifiers, corpus, string_kernel, words
-from wickline.llm.string_kernel import Landmarks, Spans
+from wickline.llm.string_kernel import Chunk, Landmarks, Spans, character_subsequences
 
 _LONGEST_WORD = 24
 _N_WORST = 3
-_LOWEST_MARGIN = -1.0
-_WITNESSES = 2
-_CLEAN_WORDS = 12_000
-_CACHE_SLOTS = 1 << 22
+_LOWEST_MARGIN, _TOLERANCE = -1.0, 0.01
+_SENTENCE_WORDS, _OVERLAP_WORDS = 64, string_kernel.MOST_SKIPPED + 2
+_ADDED_AT_ONCE = 5000
+_CACHE_SLOTS = _PHRASE_CELLS = 1 << 22
+
+# The feature vectors of the examples with the given numbers.
+Examples = Callable[[np.ndarray], Iterable[Chunk]]
+
+
+class Machine(NamedTuple):
+    """A fitted machine, as weights on subsequences and a bias."""
+
+    codes: np.ndarray = np.empty(0, np.int64)
+    weights: np.ndarray = np.empty(0)
+    bias: float = _LOWEST_MARGIN
+
+    def margins(self, strings: Iterable[Chunk], count: int) -> np.ndarray:
+        """The margins of ``count`` strings; toxic ones lie above 0."""
+        return string_kernel.weigh(strings, count, self.codes, self.weights) + self.bias
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The machine as weights on subsequences with a bias, and the weights of the logistic curve."""
+    """The machines over characters and over words, and the weights of the logistic curve."""
 
-    codes: np.ndarray
-    weights: np.ndarray
-    bias: float
+    of_characters: Machine
+    of_words: Machine
     curve: np.ndarray
 
-    def margins(self, spans: Spans) -> np.ndarray:
-        """The machine's margin for each word; toxic ones lie above 0."""
-        return string_kernel.weigh(spans, self.codes, self.weights) + self.bias
-
     def score(self, spark: SparkSession) -> Column:
         """From 0 to 1, how likely the ``text`` column is toxic; never null."""
         cache = corpus.per_worker(spark, _empty_cache, _CACHE_SLOTS)
@@ -51,9 +66,10 @@ class ToxicityModel:
             slots = (found.hashes % np.uint64(_CACHE_SLOTS)).view(np.int64)
             margins, new = remembered[slots], np.flatnonzero(known[slots] != found.hashes)
             _, first, same = np.unique(found.hashes[new], return_index=True, return_inverse=True)
-            margins[new] = self.margins(found.spans.pick(new[first]))[same]
+            unseen = character_subsequences(found.spans.pick(new[first]))
+            margins[new] = self.of_characters.margins(unseen, len(first))[same]
             known[slots[new]], remembered[slots[new]] = found.hashes[new], margins[new]
-            return classifiers.sigmoid(_pooled(margins, found.owner, len(texts)) @ self.curve)
+            return classifiers.sigmoid(_pooled(found, margins, self.of_words, len(texts)) @ self.curve)
 
         return classifiers.score_column(score_texts)
 
@@ -68,8 +84,9 @@ def fit_toxicity(
     """Learn from sentences or documents with a ``label`` of 1 for toxic and 0 for clean.
 
     Labels are matched by ``doc_id``. Each of the two gives at most ``sample_rows`` whole texts and
-    ``sample_bytes`` in all, and the curve is corrected for their true shares. Without any word that
-    points to toxic texts, every score is the toxic share of the labels, or 0 if there are none.
+    ``sample_bytes`` in all, and the curve is corrected for their true shares. Every word and
+    sentence of that sample is used. If nothing in it points to toxic texts, every score is the toxic
+    share of the labels, or 0 if there are none.
     """
     totals = dict(
         labels.dropna(subset="doc_id").groupBy(F.col("label").cast("int")).count().collect()
@@ -88,24 +105,31 @@ def fit_toxicity(
     _, first, word = np.unique(sample.hashes, return_index=True, return_inverse=True)
     vocabulary = sample.spans.pick(first)
 
-    suspicion = _suspicion(word, sample.owner, is_toxic)
-    witnesses = _witnesses(word, sample, is_toxic, suspicion)
-    if not len(witnesses):
+    holder, held = np.divmod(np.unique(sample.owner.astype(np.int64) * len(first) + word), len(first))
+    suspicion = _Suspicion((np.count_nonzero(is_toxic[holder]) + 1) / (len(holder) + 2))
+    levels = suspicion.of(*(np.bincount(held, w, len(first)) for w in (is_toxic[holder], None)))
+    phrases = _telling_phrases(sample, levels[word], is_toxic, suspicion)
+    by_phrase = _holding(sample, phrases) & is_toxic[sample.passage_owner]
+    is_unexplained = is_toxic.copy()
+    is_unexplained[sample.passage_owner[by_phrase]] = False
+    witnesses = word[_witnesses(sample, levels[word], is_toxic, is_unexplained)]
+    if not len(witnesses) and not len(phrases):
         share = np.clip(
             totals.get(1, 0) / max(totals.get(0, 0) + totals.get(1, 0), 1), 1e-9, 1 - 1e-9
         )
-        curve = np.append(np.zeros(_N_WORST + 1), np.log(share / (1 - share)))
-        return ToxicityModel(np.empty(0, np.int64), np.empty(0), _LOWEST_MARGIN, curve)
+        curve = np.append(np.zeros(_N_WORST + 2), np.log(share / (1 - share)))
+        return ToxicityModel(Machine(), Machine(), curve)
 
     as_toxic = np.bincount(witnesses, minlength=len(first))
     as_clean = np.bincount(word[~is_toxic[sample.owner]], minlength=len(first))
-    machine = _fit_machine(vocabulary, as_toxic, as_clean, n_landmarks)
-    codes, weights, bias = machine
-    margins = string_kernel.weigh(vocabulary, codes, weights)[word] + bias
+    of_characters = _fit_characters(vocabulary, as_toxic, as_clean, n_landmarks)
+    of_words = _fit_words(sample, phrases, by_phrase, ~is_toxic[sample.passage_owner], n_landmarks)
+    margins = of_characters.margins(character_subsequences(vocabulary), len(first))[word]
     shares = np.array([totals.get(label, 0) / max(len(texts[label]), 1) for label in (0, 1)])
     importance = shares[is_toxic.astype(int)]
-    pooled = _pooled(margins, sample.owner, len(is_toxic))
-    return ToxicityModel(*machine, _fit_curve(pooled, is_toxic, importance / importance.mean()))
+    pooled = _pooled(sample, margins, of_words, len(is_toxic))
+    curve = _fit_curve(pooled, is_toxic, importance / importance.mean())
+    return ToxicityModel(of_characters, of_words, curve)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -114,12 +138,33 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 class _Reading(NamedTuple):
-    """The words of some texts, each with its hash, its text's number and its sentence's."""
+    """The words of some texts, each with its hash, its text's number and its sentence's.
+
+    ``passages`` are the sentences as spans of those words, very long ones in overlapping pieces.
+    """
 
     spans: Spans
     hashes: np.ndarray
     owner: np.ndarray
     sentence: np.ndarray
+    passages: Spans
+
+    @property
+    def passage_owner(self) -> np.ndarray:
+        return self.owner[self.passages.starts]
+
+
+class _Suspicion(NamedTuple):
+    """Judges words and phrases against the ``chance`` that one of them lies in a toxic text."""
+
+    chance: float
+
+    def of(self, n_toxic: np.ndarray, n_texts: np.ndarray) -> np.ndarray:
+        """The log likelihood ratio of being in so many toxic texts for a reason."""
+        # A telling word is taken to lie in a clean text a twentieth as often as others do.
+        telling = self.chance / (self.chance + (1 - self.chance) / 20)
+        per_clean = np.log((1 - telling) / (1 - self.chance))
+        return n_toxic * np.log(telling / self.chance) + (n_texts - n_toxic) * per_clean
 
 
 def _empty_cache(n_slots: int) -> tuple[np.ndarray, np.ndarray]:
@@ -160,85 +205,158 @@ def _read(texts: pa.Array) -> _Reading:
         return np.append(values, values[more])
 
     hashes = words.hash_spans(data, starts, ends)
-    return _Reading(Spans(data, starts, ends), hashes, extended(owner), extended(sentence))
+    passages = Spans(hashes, *_pieces(np.bincount(sentence)))
+    return _Reading(Spans(data, starts, ends), hashes, extended(owner), extended(sentence), passages)
+
 
+def _pieces(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of consecutive sentences, cut so that no subsequence is lost."""
+    stride = _SENTENCE_WORDS - _OVERLAP_WORDS
+    counts = np.maximum(-(-(sizes - _OVERLAP_WORDS) // stride), 1)
+    starts = np.repeat(sizes.cumsum() - sizes, counts) + stride * words.ramp(counts)
+    return starts, np.minimum(starts + _SENTENCE_WORDS, np.repeat(sizes.cumsum(), counts))
 
-def _pooled(margins: np.ndarray, owner: np.ndarray, n_texts: int) -> np.ndarray:
-    """Per text: its highest margins, the logarithm of its length, and a constant."""
-    high = np.flatnonzero(margins > _LOWEST_MARGIN)
+
+def _pooled(found: _Reading, margins: np.ndarray, of_words: Machine, n_texts: int) -> np.ndarray:
+    """Per text: the highest margins of its words and sentences, its log length, and a constant."""
+    sentences = string_kernel.word_subsequences(*found.passages)
+    above = of_words.margins(sentences, len(found.passages.starts)) - _LOWEST_MARGIN
+    worst_sentence = np.zeros(n_texts)
+    np.maximum.at(worst_sentence, found.passage_owner, np.minimum(above, 1))
+    owner, high = found.owner, np.flatnonzero(margins > _LOWEST_MARGIN)
     high = high[np.lexsort((-margins[high], owner[high]))]
     rank = words.ramp(np.bincount(owner[high], minlength=n_texts))
     worst, is_worst = np.zeros((n_texts, _N_WORST)), rank < _N_WORST
     worst[owner[high][is_worst], rank[is_worst]] = margins[high][is_worst] - _LOWEST_MARGIN
     length = np.log1p(np.bincount(owner, minlength=n_texts)) / 5
-    return np.column_stack([worst, length, np.ones(n_texts)])
+    return np.column_stack([worst, 2 * worst_sentence, length, np.ones(n_texts)])
 
 
-def _suspicion(word: np.ndarray, owner: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
-    """For each word, the log likelihood ratio of its being in more toxic texts than by chance."""
-    n_words = word.max(initial=-1) + 1
-    pairs = np.unique(owner.astype(np.int64) * n_words + word)
-    holder, held = np.divmod(pairs, max(n_words, 1))
-    toxic = np.bincount(held, is_toxic[holder], n_words)
-    both = np.bincount(held, minlength=n_words)
-    chance = (toxic.sum() + 1) / (both.sum() + 2)
-    # A telling word is taken to lie in a clean text a twentieth as often as others do.
-    telling = chance / (chance + (1 - chance) / 20)
-    return toxic * np.log(telling / chance) + (both - toxic) * np.log((1 - telling) / (1 - chance))
+def _beyond_chance(sample: _Reading) -> float:
+    """A level of suspicion that none of a sample's words and phrases is likely to reach by luck."""
+    return float(np.log1p(len(sample.hashes)))
 
 
-def _witnesses(
-    word: np.ndarray, sample: _Reading, is_toxic: np.ndarray, suspicion: np.ndarray
+def _telling_phrases(
+    sample: _Reading, levels: np.ndarray, is_toxic: np.ndarray, suspicion: _Suspicion
 ) -> np.ndarray:
-    """The witnesses of each toxic text's most suspicious sentences, which count as toxic."""
-    suspects = np.flatnonzero(is_toxic[sample.owner] & (suspicion[word] > 0))
-    suspects = suspects[np.argsort(-suspicion[word[suspects]], kind="stable")]
-    worst = suspects[np.sort(np.unique(sample.sentence[suspects], return_index=True)[1])]
-    worst = worst[np.argsort(sample.owner[worst], kind="stable")]
-    counts = np.bincount(sample.owner[worst])
-    level = suspicion[word[worst]]
-    best = np.repeat(level[(counts.cumsum() - counts)[counts > 0]], counts[counts > 0])
-    return word[worst[(words.ramp(counts) < _WITNESSES) & (level >= best / 4)]]
+    """The sorted codes of the word subsequences that point to toxic texts where no word does.
 
+    Counts in hash cells bound those of the phrases, so only a few have to be counted one by one.
+    """
+    has_word = np.zeros(len(is_toxic), bool)
+    has_word[sample.owner[levels > _beyond_chance(sample)]] = True
+
+    def occurrences(is_wanted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        chosen = np.flatnonzero(is_wanted[sample.passage_owner])
+        owners = sample.passage_owner[chosen]
+        for which, row, code, _ in string_kernel.word_subsequences(*sample.passages.pick(chosen)):
+            yield code, owners[which[row]]
+
+    cells = np.zeros(_PHRASE_CELLS, np.int32)
+    for code, _ in occurrences(is_toxic & ~has_word):
+        np.add.at(cells, code % _PHRASE_CELLS, np.int32(1))
+    is_open = cells > _beyond_chance(sample) / suspicion.of(1, 1)
+    if not is_open.any():
+        return np.empty(0, np.int64)
+    pairs = np.concatenate(
+        [np.column_stack(both)[is_open[both[0] % _PHRASE_CELLS]] for both in occurrences(~has_word)]
+    )
+    codes, phrase = np.unique(pairs[:, 0], return_inverse=True)
+    holder, held = np.divmod(np.unique(pairs[:, 1] * len(codes) + phrase), len(codes))
+    counts = np.bincount(held, is_toxic[holder]), np.bincount(held)
+    return codes[suspicion.of(*counts) > _beyond_chance(sample)]
 
-def _fit_machine(
-    vocabulary: Spans, as_toxic: np.ndarray, as_clean: np.ndarray, n_landmarks: int
-) -> tuple[np.ndarray, np.ndarray, float]:
-    """The subsequences, weights and bias that separate witnesses from the words of clean sentences.
 
-    The machine is fitted against the commonest clean words, then again with those that it scored
-    highest, which are its support vectors and also make landmarks.
+def _holding(sample: _Reading, phrases: np.ndarray) -> np.ndarray:
+    """Whether each passage holds one of the phrases."""
+    sentences, count = string_kernel.word_subsequences(*sample.passages), len(sample.passage_owner)
+    return string_kernel.weigh(sentences, count, phrases, np.ones(len(phrases))) > 0
+
+
+def _witnesses(
+    sample: _Reading, levels: np.ndarray, is_toxic: np.ndarray, is_unexplained: np.ndarray
+) -> np.ndarray:
+    """The place of the most suspicious word in each sentence that counts as toxic by its words.
+
+    Those are all with a word beyond chance, and the worst one of a text that no phrase explains.
     """
+    suspects = np.flatnonzero(is_toxic[sample.owner] & (levels > 0))
+    suspects = suspects[np.argsort(-levels[suspects], kind="stable")]
+    worst = suspects[np.sort(np.unique(sample.sentence[suspects], return_index=True)[1])]
+    texts, leading = np.unique(sample.owner[worst], return_index=True)
+    is_sure = levels[worst] > _beyond_chance(sample)
+    return np.union1d(worst[is_sure], worst[leading[is_unexplained[texts]]])
 
-    def top(values: np.ndarray, count: int) -> np.ndarray:
-        return np.argsort(-values, kind="stable")[:count]
 
-    toxic = top(as_toxic, min(np.count_nonzero(as_toxic), n_landmarks // 2))
-    insults = vocabulary.pick(toxic).listed()
+def _fit_characters(
+    vocabulary: Spans, as_toxic: np.ndarray, as_clean: np.ndarray, n_landmarks: int
+) -> Machine:
+    """The machine that separates all witnesses from all words of clean sentences."""
+    if not len(toxic := np.flatnonzero(as_toxic)):
+        return Machine()
+    toxic = toxic[np.argsort(-as_toxic[toxic], kind="stable")]
+    insults, clean = vocabulary.pick(toxic).listed(), np.flatnonzero(as_clean)
     # Each witness also stands for itself with a foreign character put in anywhere.
     variants = [[w[:at] + b"\0" + w[at:] for at in range(1, len(w))] for w in insults]
-    positives = Spans.of(insults + [variant for listed in variants for variant in listed])
-    n_variants = np.array([*map(len, variants)])
-    toxic_cost = as_toxic[toxic] ** 0.75
-    toxic_cost = np.append(
-        toxic_cost, np.repeat(toxic_cost / np.maximum(n_variants, 1) / 2, n_variants)
-    )
+    n_variants, cost = np.array([*map(len, variants)]), as_toxic[toxic] ** 0.75
+    strings = Spans.of([*insults, *chain.from_iterable(variants), *vocabulary.pick(clean).listed()])
+    costs = [cost, np.repeat(cost / np.maximum(n_variants, 1) / 2, n_variants), -as_clean[clean] ** 0.75]
 
-    clean = np.flatnonzero(as_clean)
-    rivals, closest = clean[top(as_clean[clean], _CLEAN_WORDS // 2)], clean[:0]
-    for is_last in (False, True):
-        basis = Landmarks(insults + vocabulary.pick(closest[: n_landmarks - len(insults)]).listed())
-        features = np.concatenate(
-            [basis.coordinates(positives), basis.coordinates(vocabulary.pick(rivals))]
-        )
-        signs = np.repeat([1.0, -1.0], [len(toxic_cost), len(rivals)])
-        direction, bias = _fit_svm(features, signs, np.append(toxic_cost, as_clean[rivals] ** 0.75))
-        weights = basis.subsequence_weights(direction)
-        if not is_last:
-            margins = string_kernel.weigh(vocabulary.pick(clean), basis.codes, weights)
-            closest = clean[top(margins, _CLEAN_WORDS // 2)]
-            rivals = np.union1d(rivals, closest)
-    return basis.codes, weights, bias
+    def examples(chosen: np.ndarray) -> Iterator[Chunk]:
+        return character_subsequences(strings.pick(chosen))
+
+    return _fit_machine(examples, np.concatenate(costs), len(insults), n_landmarks)
+
+
+def _fit_words(
+    sample: _Reading, phrases: np.ndarray, is_toxic: np.ndarray, is_clean: np.ndarray, n_landmarks: int
+) -> Machine:
+    """The machine that separates the toxic passages from all clean ones, by word subsequences."""
+    if not len(phrases):
+        return Machine()
+    toxic, clean = np.flatnonzero(is_toxic), np.flatnonzero(is_clean)
+    passages = sample.passages.pick(np.append(toxic, clean))
+
+    def examples(chosen: np.ndarray) -> Iterator[Chunk]:
+        return string_kernel.word_subsequences(*passages.pick(chosen))
+
+    costs = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
+    return _fit_machine(examples, costs, len(toxic), n_landmarks)
+
+
+def _fit_machine(examples: Examples, costs: np.ndarray, n_toxic: int, n_landmarks: int) -> Machine:
+    """A machine for all examples, whose ``costs`` are positive for toxic and negative for clean ones.
+
+    The first ``n_toxic`` share half of the landmarks, and the clean ones that a first fit scores
+    highest are the rest. Only examples inside the margin bear on a machine, so just those are held
+    in memory, and more are taken in until no other is left inside.
+    """
+    toxic, clean = np.flatnonzero(costs > 0), np.flatnonzero(costs < 0)
+    landmarks, landmark_of = np.arange(n_toxic), np.arange(n_toxic) % (n_landmarks // 2)
+    rivals = clean[np.argsort(costs[clean], kind="stable")[:_ADDED_AT_ONCE]]
+
+    def fit(features: np.ndarray, held: np.ndarray) -> tuple[Machine, np.ndarray]:
+        """The machine, and the clean examples inside its margin, deepest first."""
+        direction, bias = _fit_svm(features, np.sign(costs[held]), np.abs(costs[held]))
+        machine = Machine(basis.codes, basis.subsequence_weights(direction), bias)
+        margins = machine.margins(examples(clean), len(clean))
+        n_inside = np.count_nonzero(margins > _LOWEST_MARGIN + _TOLERANCE)
+        return machine, clean[np.argsort(-margins, kind="stable")[:n_inside]]
+
+    basis, held = Landmarks(examples(landmarks), landmark_of), np.append(toxic, rivals)
+    _, inside = fit(basis.coordinates(examples(held), len(held)), held)
+    closest = inside[: n_landmarks - landmark_of.max() - 1]
+    landmark_of = np.append(landmark_of, landmark_of.max() + 1 + np.arange(len(closest)))
+    basis = Landmarks(examples(np.append(landmarks, closest)), landmark_of)
+    held = np.union1d(held, inside[:_ADDED_AT_ONCE])
+    features = basis.coordinates(examples(held), len(held))
+    while True:
+        machine, inside = fit(features, held)
+        if not len(new := inside[~np.isin(inside, held)][:_ADDED_AT_ONCE]):
+            return machine
+        held = np.append(held, new)
+        features = np.concatenate([features, basis.coordinates(examples(new), len(new))])
 
 
 def _fit_svm(
