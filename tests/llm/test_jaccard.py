@@ -51,6 +51,20 @@ def test_splitting_hot_groups_changes_nothing(spark, configure):
     assert in_order(found.collect()) == brute_force(rows, 5, 0.8)
 
 
+def test_pages_that_only_share_a_template_are_never_paired(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_candidates", lambda *_: pytest.fail("a list was opened"))
+    rows = [(n, f"{prose(0, 880)} {prose(n, 120)}") for n in range(1, 200)]
+    found = jaccard.jaccard_components(frame(spark, rows), width=4, threshold=0.85)
+    assert found.where("component_id = doc_id").count() == len(rows)
+
+
+def test_counts_summed_in_two_levels_give_the_same_order(spark, configure):
+    rows = frame(spark, families())
+    flat = jaccard._rarity_order(rows, 4, 8)
+    configure({"spark.sql.shuffle.partitions": 600})
+    assert (jaccard._rarity_order(rows, 4, 8).cell_ranks.value == flat.cell_ranks.value).all()
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     words = [f"w{n}" for n in range(20)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:17])), (3, " ".join(words[4:]))]

@@ -5,9 +5,10 @@ equal weight. A document's set thereby falls into one segment per fragment. Over
 fragment by fragment, in tasks that never see a whole set, and are summed per pair. See Rong et al.,
 "Fast and Scalable Distributed Set Similarity Joins for Big Data Analytics" (ICDE 2017).
 
-Only pairs that can still reach the threshold are counted. They share an n-gram in their prefixes
-and pass a length, a position and a bitmap bound, none of which loses a link. Pairs that are already
-connected are skipped, so a large group of near copies costs about one comparison per member.
+Only pairs that can still reach the threshold are counted. They share an n-gram in their prefixes,
+which for one of them lies in its still shorter index prefix, and pass a length, a position and a
+bitmap bound. None of this loses a link, and pages that merely share a template never meet. Pairs
+that are already connected are skipped, so a group of near copies costs a comparison per member.
 """
 
 from collections.abc import Iterable, Iterator
@@ -24,7 +25,13 @@ from pyspark.sql import functions as F
 from wickline.llm import corpus, words
 from wickline.operators.components import smallest_connected
 from wickline.support.scratch import Workspace
-from wickline.support.skew import broadcast_if_small, max_group_rows, salted_join
+from wickline.support.skew import (
+    broadcast_if_small,
+    max_group_rows,
+    salted_join,
+    shuffle_partitions,
+    spread,
+)
 
 _CELL_BITS = 22
 _REST_BITS = 63 - _CELL_BITS
@@ -142,6 +149,9 @@ def _rarity_order(rows: DataFrame, width: int, fragments: int) -> _Order:
 
     schema = "section long, counts binary"
     parts = rows.select("text").mapInArrow(count, schema)
+    if (n_branches := shuffle_partitions(rows.sparkSession) // _SECTIONS) > _SECTIONS // 8:
+        branches = parts.withColumn("branch", F.spark_partition_id() % n_branches)
+        parts = spread(branches, "section", "branch").mapInArrow(add, schema)
     cells = np.zeros((_SECTIONS, (1 << _CELL_BITS) // _SECTIONS), np.float32)
     for section, counts in parts.repartition("section").mapInArrow(add, schema).collect():
         cells[section] = np.frombuffer(counts, np.float32)
@@ -202,9 +212,13 @@ def _link(
     they are compared with all its sets in other components, and then leave it. First only the
     list's head probes, then ever more of the sets outside the head's component. A list is finished
     when it lies in one component, so no pair that could join two components is missed.
+
+    An entry is *early* if it could be the first overlap with a set at least as large. Every link
+    has one, so a list without any is finished too, and where they are few, just they probe.
     """
-    entries = sets.select("key", F.posexplode("prefix").alias("place", "gram"))
-    entries = entries.withColumn("component", F.col("key"))
+    entries = sets.select("key", "size", F.posexplode("prefix").alias("place", "gram"))
+    is_early = _reaches(F.col("size") - F.col("place"), 2 * F.col("size"), least)
+    entries = entries.withColumns({"is_early": is_early, "component": F.col("key")}).drop("size")
     details = sets.select("key", "size", "bitmap")
     forest = sets.select(F.col("key").alias("node"), F.col("key").alias("root")).limit(0)
     n_probes = 1
@@ -214,8 +228,9 @@ def _link(
         else:
             drawn = F.pmod(F.xxhash64("key"), F.col("count")) < n_probes
             probes = drawn & (F.col("component") != F.col("head"))
+        probes = F.when(F.col("n_early") <= n_probes, F.col("is_early")).otherwise(probes)
         listed = salted_join(entries, lists, ["gram"], sizes=lists)
-        entries = work.save(listed.withColumn("probes", probes).drop("head", "count"))
+        entries = work.save(listed.withColumn("probes", probes).drop("head", "count", "n_early"))
 
         pairs = work.save(_candidates(entries.join(details, "key"), lists, least))
         if not pairs.isEmpty():
@@ -232,24 +247,25 @@ def _link(
         labels = forest.withColumnRenamed("node", "key")
         entries = entries.where(~F.col("probes")).join(labels, "key", "left")
         entries = entries.select(
-            "key", "place", "gram", F.coalesce("root", "key").alias("component")
+            "key", "place", "gram", "is_early", F.coalesce("root", "key").alias("component")
         )
         n_probes *= _PROBE_GROWTH
     return forest
 
 
 def _open_lists(entries: DataFrame) -> DataFrame:
-    """The lists that span several components, with their length and their head's component.
+    """The unfinished lists, with their length, their early entries and their head's component.
 
     The head has the fewest rarer n-grams, which makes it the most typical of a group of copies.
     """
     precedence = F.shiftleft(F.col("place").cast("long"), 32) + F.hash("key")
     lists = entries.groupBy("gram").agg(
         F.count("*").alias("count"),
+        F.count_if("is_early").alias("n_early"),
         F.min_by("component", precedence).alias("head"),
         (F.min("component") != F.max("component")).alias("is_open"),
     )
-    return lists.where("is_open").drop("is_open")
+    return lists.where("is_open AND n_early > 0").drop("is_open")
 
 
 def _reaches(overlap: Column, sizes: Column, least: Fraction) -> Column:
