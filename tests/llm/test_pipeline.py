@@ -49,6 +49,7 @@ def test_each_stage_takes_odd_rows_and_none(spark, data_dir, rows):
     ]
     everyone = {doc_id for doc_id, _ in rows}
     assert [{row.doc_id for row in of_stage} for of_stage in kept[1::2]] == [everyone, everyone]
+    assert {row.doc_id for row in kept[4]} == everyone
     assert [len(of_stage) for of_stage in kept[:4]] == ([11, 10, 8, 11] if rows else [0] * 4)
 
 

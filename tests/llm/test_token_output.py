@@ -85,6 +85,35 @@ def test_encoding_by_words_equals_encoding_whole_texts(path, texts):
     assert found == [id_bytes(path, text, 7) for text in texts]
 
 
+@pytest.mark.parametrize("path", [BYTE_LEVEL, WORD_LEVEL])
+def test_a_tiny_cache_and_tiny_blocks_change_no_id(path, monkeypatch):
+    for name, size in (("_CACHE_SLOTS", 16), ("_CACHED_IDS", 200), ("_BLOCK_BYTES", 101)):
+        monkeypatch.setattr(tokens, name, size)
+    texts = [prose(1, 900, 50), "", "x" * 500, " ".join(map(chr, range(32, 400))), "a\0 a\0\0 ÀßÿÞ"]
+    ids, bounds = tokens.Encoder(Path(path).read_text(encoding="utf-8"), 7).encode(pa.array(texts))
+    found = [part.tobytes() for part in np.split(ids, bounds[1:-1])]
+    assert found == [id_bytes(path, text, 7) for text in texts]
+
+
+@given(st.lists(st.integers(1, 20), max_size=40))
+def test_best_fit_fills_bins_like_a_search_through_all_of_them(sizes):
+    fills, expected = [], []
+    for size in sizes:
+        tightest = max((fill for fill in fills if fill + size <= 20), default=0)
+        if tightest:
+            fills.remove(tightest)
+        fills.append(tightest + size)
+        expected.append(tightest)
+    _, offsets, found = packing.best_fit(sizes, 20)
+    assert offsets == expected and sorted(filter(None, found)) == sorted(fills)
+
+
+def test_no_two_sequences_would_fit_together(spark):
+    pieces = spark.createDataFrame(pa.table({"length": [70] * 2000 + [50, 45]}))
+    placed = packing.pack_pieces(pieces, 100, group_items=100).collect()
+    assert count_sequences(placed, 100) == 2001
+
+
 def test_pieces_are_whole_documents_or_full_but_for_the_first(spark):
     rows = [(1, "a" + " a" * 62), (2, "a" + " a" * 63), (3, "a" + " a" * 126), *odd_rows()]
     found = packing.cut_pieces(frame(spark, rows), BYTE_LEVEL, end_id=0, capacity=64).collect()

@@ -2,7 +2,7 @@
 
 Groups of pieces are packed side by side, longest piece first into the tightest bin that takes it.
 Bins that end nearly full are final. The others become the items of the next level, where bins from
-many groups meet and are packed again, until one group holds them all or nothing more fits.
+many groups meet and are packed again, until no two of them fit together.
 """
 
 import math
@@ -19,7 +19,6 @@ from wickline.llm import corpus, tokens, words
 from wickline.support.scratch import Workspace, materialize
 
 GROUP_ITEMS = 100_000
-_LEAST_GAIN = 0.001
 
 
 def cut_pieces(
@@ -67,7 +66,9 @@ def pack_pieces(
 
     Each row needs a ``length`` from 1 to ``capacity``; any other fails the job. Equal rows are
     packed separately, and columns already named like the two new ones are replaced. A bin is final
-    once it is filled to ``full_share``. A task packs about ``group_items`` items at a time.
+    once it is filled to ``full_share``. A task packs about ``group_items`` items at a time. Of
+    equally long pieces the one read first goes first, and of equally tight bins the one filled last
+    is taken, so the places, unlike the pieces, depend on how the input is partitioned.
     """
     rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
     rows = materialize(rows.withColumn("item", F.monotonically_increasing_id()), "pieces")
@@ -119,7 +120,13 @@ def best_fit(sizes: list[int], capacity: int) -> tuple[list[int], list[int], lis
 
 
 def _pack(
-    work: Workspace, items: DataFrame, n_items: int, capacity: int, full: float, group_items: int
+    work: Workspace,
+    items: DataFrame,
+    n_items: int,
+    capacity: int,
+    full: float,
+    group_items: int,
+    level: int = 0,
 ) -> DataFrame:
     """The final ``bin`` and ``offset`` of each ``item``, by this level and those above it."""
 
@@ -130,20 +137,21 @@ def _pack(
         return pa.table({"item": item, "bin": item.take(bins), "offset": offsets, "fill": fills})
 
     n_groups = max(math.ceil(n_items / group_items), 1)
-    group = F.pmod(F.xxhash64("item", F.lit(n_items)), F.lit(n_groups))
+    group = F.pmod(F.xxhash64("item", F.lit(level)), F.lit(n_groups))
     groups = items.withColumn("group", group).repartition(n_groups, "group").groupBy("group")
     placed = work.save(
         groups.applyInArrow(pack_group, "item long, bin long, offset long, fill long")
     )
 
     underfull = placed.where((F.col("fill") > 0) & (F.col("fill") < full))
-    n_underfull = underfull.count()
-    if n_groups == 1 or n_underfull > (1 - _LEAST_GAIN) * n_items:
+    smallest = [] if n_groups == 1 else underfull.select("fill").orderBy("fill").take(2)
+    if len(smallest) < 2 or smallest[0].fill + smallest[1].fill > capacity:
         return placed.drop("fill")
-    residual = underfull.select("item", F.col("fill").alias("size"))
-    above = _pack(
-        work, residual, n_underfull, capacity, full, group_items
-    ).toDF("bin", "outer", "shift")
+    # A bin without room for the smallest other is final, so every level has something to merge.
+    mergeable = underfull.where(F.col("fill") + smallest[0].fill <= capacity)
+    residual = mergeable.select("item", F.col("fill").alias("size"))
+    above = _pack(work, residual, residual.count(), capacity, full, group_items, level + 1)
+    above = above.toDF("bin", "outer", "shift")
     return placed.join(above, "bin", "left").select(
         "item",
         F.coalesce("outer", "bin").alias("bin"),

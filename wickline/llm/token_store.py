@@ -37,6 +37,7 @@ from wickline.support.skew import broadcast_if_small, shuffle_partitions
 _INDEX = "doc_id long, start long, n_tokens long, file string, offset long, size long"
 _HEADER = "dictionary binary, dictionary_sha256 string, id_bytes int"
 _LEVEL = 3
+_FEWEST_SAMPLES = 8
 
 
 class _Codec(NamedTuple):
@@ -68,9 +69,10 @@ def write_tokens(
 ) -> None:
     """Write each document's token ids and then ``end_id`` to a new store at ``path``.
 
-    The dictionary is trained on at most ``sample_rows`` texts of ``sample_bytes`` in all; a corpus
-    too small to train on gets an empty one. A null or empty text is the end id alone. Rows that
-    share an id lie next to each other, and those without one come last.
+    The dictionary is trained on at most ``sample_rows`` texts of ``sample_bytes`` in all. A sample
+    that fits into it, or has under eight texts, is taken as its content, and a failure to train is
+    raised. A null or empty text is the end id alone. Rows that share an id lie next to each other,
+    and those without one come last.
     """
     spark = docs.sparkSession
     if files.exists(spark, path):
@@ -198,10 +200,10 @@ def _id_bytes(definition: str, end_id: int) -> int:
 
 
 def _train(arrays: list[bytes], size: int) -> bytes:
-    try:
-        return zstandard.train_dictionary(size, arrays, k=200, d=6, level=_LEVEL).as_bytes()
-    except zstandard.ZstdError:
-        return b""
+    """A trained dictionary, or the sample itself where it is too small to choose from."""
+    if len(arrays) < _FEWEST_SAMPLES or sum(map(len, arrays)) <= size:
+        return b"".join(arrays)[:size]
+    return zstandard.train_dictionary(size, arrays, k=200, d=6, level=_LEVEL).as_bytes()
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
