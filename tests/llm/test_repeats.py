@@ -54,6 +54,19 @@ def test_removal_equals_brute_force(spark, length, shard_bytes):
     assert plain(found) == in_order(brute_force(rows, length))
 
 
+def test_a_shard_many_times_its_memory_is_sorted_on_disk(spark):
+    rows = [(n, edited(prose(n % 3, 600), n, n % 7)) for n in range(15)]
+    found = repeats.remove_repeats(frame(spark, rows), memory=512)
+    assert plain(found) == in_order(brute_force(rows, 200))
+
+
+def test_without_the_sorter_nothing_is_removed(spark, monkeypatch):
+    nothing = spark.createDataFrame([], "key long, start long, end long")
+    monkeypatch.setattr(repeats, "_sorted_repeats", lambda *_: nothing)
+    found = repeats.remove_repeats(frame(spark, [(n, prose(0, 100)) for n in range(5)]))
+    assert [row.spans for row in found.collect()] == [[]] * 5
+
+
 def test_a_match_never_crosses_documents(spark):
     text = "".join(f"{n:03d} " for n in range(75))
     rows = [(1, text[:150]), (2, text[150:]), (3, text)]

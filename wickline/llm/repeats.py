@@ -5,10 +5,11 @@ shards such that equal strings always meet. The *anchor* of a string is the smal
 substrings of a fixed length, so equal strings have one anchor. Consecutive strings with the same
 anchor form a *passage*, and passages are sharded by anchor.
 
-Only digests travel at first. A passage whose anchor occurs just once holds no repeat, and copies of
-a passage are merged before sorting, which also settles them. The text of the remaining passages
-goes to the shards, where induced sorting gives the suffix and common-prefix arrays. Anchors that
-neighbour each other in a text get one shard, so that their overlapping passages are sorted once.
+Only digests travel at first. A passage whose anchor occurs just once holds no repeat. All others go
+to the shards, where induced sorting gives the suffix and common-prefix arrays, which alone decide
+what is removed. Of many copies of a passage two are sorted, and the rest share their result. Anchors
+that neighbour each other in a text get one shard, so that their overlapping passages are sorted
+once, and an anchor with too many passages for one task is split by longer anchors.
 """
 
 import math
@@ -18,7 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.llm import corpus, words
@@ -35,20 +36,23 @@ _SEPARATOR = 1
 _SPANS = "key long, start long, end long"
 
 
-def remove_repeats(docs: DataFrame, length: int = 200, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 200, shard_bytes: int = SHARD_BYTES, memory: int = MEMORY_ROWS
+) -> DataFrame:
     """Per document: ``doc_id``, ``n_bytes``, the removed ``spans`` and the ``kept`` bytes.
 
     A byte of the UTF-8 text goes if it lies in a string of ``length`` bytes that also starts
     anywhere else, in the same document or another. No occurrence is spared, so a repeated row loses
     all its text. Null texts and those shorter than ``length`` have no spans. Spans are maximal,
-    sorted and half-open. ``shard_bytes`` sizes the shards and has no effect on the result.
+    sorted and half-open. ``shard_bytes`` sizes the shards, of which ``memory`` suffixes are held at
+    a time and the others on disk. Neither has an effect on the result.
     """
 
     @F.arrow_udf("binary")
     def kept(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.array(map(b"".join, _between(texts, spans)), pa.binary())
 
-    return _with_spans(corpus.keyed(docs), length, shard_bytes).select(
+    return _with_spans(corpus.keyed(docs), length, shard_bytes, memory).select(
         "doc_id",
         F.octet_length("text").cast("long").alias("n_bytes"),
         "spans",
@@ -68,7 +72,7 @@ def strip_repeats(docs: DataFrame, length: int = 200, shard_bytes: int = SHARD_B
         decoded = ((p.decode(errors="ignore") for p in parts) for parts in _between(texts, spans))
         return pa.array(map("".join, decoded), pa.string())
 
-    cut = _with_spans(corpus.keyed(docs), length, shard_bytes)
+    cut = _with_spans(corpus.keyed(docs), length, shard_bytes, MEMORY_ROWS)
     is_whole = F.size("spans") == 0
     text = F.when(is_whole, F.col("row.text")).otherwise(
         kept(F.col("text").cast("binary"), "spans")
@@ -82,14 +86,15 @@ class _Search(NamedTuple):
     length: int
     anchor_bytes: int
     shard_bytes: int
+    memory: int
 
 
-def _with_spans(rows: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+def _with_spans(rows: DataFrame, length: int, shard_bytes: int, memory: int) -> DataFrame:
     """A ``keyed`` table with each row's ``spans``."""
     if length < 8:
         raise ValueError("length must be 8 bytes or more")
     texts = rows.select("key", F.col("text").cast("binary").alias("text"))
-    search = _Search(length, max(length // 3, 8), shard_bytes)
+    search = _Search(length, max(length // 3, 8), shard_bytes, memory)
     with Workspace(rows.sparkSession, "repeats") as work:
         spans = work.keep(_merged(_repeats(work, texts, search)))
     return rows.join(spans, "key", "left").withColumn("spans", F.coalesce("spans", F.array()))
@@ -123,30 +128,26 @@ def _repeats(work: Workspace, texts: DataFrame, search: _Search) -> DataFrame:
         anchors = first.save(anchors.where("count > 1"))
         shared = work.save(salted_join(passages, anchors, ["anchor"], sizes=anchors).drop("count"))
 
+    # The first copy and the last stand for all. If those are in one document, so are the rest.
+    is_local = F.min("key") == F.max("key")
     variants = shared.groupBy("anchor", "digest").agg(
         F.count("*").alias("count"),
         F.min("key").alias("key"),
-        F.min_by("start", "key").alias("start"),
+        F.when(is_local, F.min("start")).otherwise(F.min_by("start", "key")).alias("start"),
+        F.max("key").alias("last_key"),
+        F.when(is_local, F.max("start")).otherwise(F.max_by("start", "key")).alias("last_start"),
         F.first(F.col("end") - F.col("start")).alias("size"),
-        F.first("n_anchors").alias("n_anchors"),
     )
     variants = work.save(variants)
-    copied = variants.where("count > 1").select("anchor", "digest", "count")
-    spans = salted_join(
-        shared, copied, ["anchor", "digest"], sizes=copied
-    ).select("key", "start", "end")
-
-    # Sorting is needed where an anchor still occurs twice, and one of its passages is unsettled.
     groups = variants.groupBy("anchor").agg(
-        F.sum("n_anchors").alias("count"),
-        F.min("count").alias("fewest_copies"),
-        F.sum("size").alias("n_bytes"),
+        F.count("*").alias("count"),
+        F.sum(F.col("size") * F.least("count", F.lit(2))).alias("n_bytes"),
         F.xxhash64(F.min("key"), F.floor(F.min_by("start", "key") / _REGION_BYTES)).alias("region"),
     )
-    groups = work.save(groups.where("count > 1 AND fewest_copies = 1"))
+    groups = work.save(groups)
     n_bytes, most_bytes = groups.agg(F.sum("n_bytes"), F.max("n_bytes")).first()
     if not n_bytes:
-        return spans
+        return shared.select("key", "start", "end").limit(0)
 
     # A region has some dozens of anchors, so only small groups may follow theirs into one shard.
     n_shards = math.ceil(n_bytes / search.shard_bytes)
@@ -156,23 +157,40 @@ def _repeats(work: Workspace, texts: DataFrame, search: _Search) -> DataFrame:
     if has_crowded:
         shard = F.when(F.col("n_bytes") > search.shard_bytes, _CROWDED).otherwise(shard)
     shards = groups.select("anchor", shard.alias("shard"))
-    wanted = salted_join(
-        variants.select("anchor", "key", "start", "size"), shards, ["anchor"], sizes=groups
-    )
-    contested = work.save(_with_text(texts, work.save(wanted.drop("anchor"))))
+    sharded = salted_join(variants.drop("digest"), shards, ["anchor"], sizes=groups)
+    last = F.struct(F.col("last_key").alias("key"), F.col("last_start").alias("start"))
+    chosen = F.inline(F.array_distinct(F.array(F.struct("key", "start"), last)))
+    contested = work.save(_with_text(texts, work.save(sharded.select("shard", "size", chosen))))
 
     is_crowded = F.col("shard") == _CROWDED
+    spans = _sorted_repeats(contested.where(~is_crowded), n_shards, search)
     if has_crowded:
         spans = spans.union(_crowded_repeats(work, contested.where(is_crowded), search))
-    return spans.union(
-        work.save(_sorted_repeats(contested.where(~is_crowded), n_shards, search.length))
+    spans = work.save(spans)
+    repeated = work.save(_found_whole(variants.where("count > 2"), spans))
+    copies = salted_join(shared, repeated, ["anchor", "digest"], sizes=repeated)
+    return spans.union(copies.select("key", "start", "end"))
+
+
+def _found_whole(variants: DataFrame, spans: DataFrame) -> DataFrame:
+    """The variants whose first copy is covered by the spans that sorting found."""
+
+    def region(edge: str) -> Column:
+        return F.floor(F.col(edge) / _REGION_BYTES)
+
+    regions = F.explode(F.sequence(region("span.start"), region("span.end")))
+    covered = _merged(spans).select("key", F.explode("spans").alias("span"))
+    met = variants.withColumn("region", region("start")).join(
+        covered.withColumn("region", regions), ["key", "region"]
     )
+    inside = met.where("span.start <= start AND start + size <= span.end")
+    return inside.select("anchor", "digest", "count")
 
 
 def _crowded_repeats(work: Workspace, passages: DataFrame, search: _Search) -> DataFrame:
     """The repeats among the passages of anchors that would overfill a shard, as boilerplate does.
 
-    The search runs again over just these, with whole strings as anchors, which spreads them evenly.
+    They are sharded anew with whole strings as anchors, which spreads them evenly, and sorted.
     """
     numbered = work.save(passages.withColumn("number", F.monotonically_increasing_id()))
     texts = numbered.select(F.col("number").alias("key"), "text")
@@ -296,37 +314,39 @@ def _with_text(texts: DataFrame, passages: DataFrame) -> DataFrame:
     )
 
 
-def _sorted_repeats(passages: DataFrame, n_shards: int, length: int) -> DataFrame:
+def _sorted_repeats(passages: DataFrame, n_shards: int, search: _Search) -> DataFrame:
     """The repeats within each shard of passages."""
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        text, places = Tape(np.uint16, 8 * MEMORY_ROWS), Tape(np.int64, MEMORY_ROWS, (3,))
+    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        text, places = Tape(np.uint16, 8 * search.memory), Tape(np.int64, search.memory, (3,))
         for batch in corpus.slices(batches):
             data, offsets = corpus.flatten(batch["text"])
             firsts = text.size + offsets[:-1] + np.arange(batch.num_rows)
             places.append(np.column_stack([firsts, batch["key"], batch["start"]]))
             text.append(np.insert(data.astype(np.uint16) + 2, offsets[1:], _SEPARATOR))
         text.append(np.zeros(1))
-        yield from _shard_repeats(text.finish(), places.finish(), length)
+        yield from _shard_repeats(text.finish(), places.finish(), search.length, search.memory)
 
-    return passages.repartitionById(n_shards, "shard").groupBy("shard").applyInArrow(search, _SPANS)
+    return passages.repartitionById(n_shards, "shard").groupBy("shard").applyInArrow(sort, _SPANS)
 
 
-def _shard_repeats(text: np.ndarray, places: np.ndarray, length: int) -> Iterator[pa.RecordBatch]:
+def _shard_repeats(
+    text: np.ndarray, places: np.ndarray, length: int, memory: int
+) -> Iterator[pa.RecordBatch]:
     """Spans of the strings that share ``length`` symbols with a neighbour in the suffix array.
 
     ``places`` has each passage's first position in ``text``, its document and its start there.
     """
-    marks = Tape(np.bool_, 8 * MEMORY_ROWS)
-    for at in range(0, len(text), MEMORY_ROWS):
-        marks.append(np.zeros(min(MEMORY_ROWS, len(text) - at), bool))
+    marks = Tape(np.bool_, 8 * memory)
+    for at in range(0, len(text), memory):
+        marks.append(np.zeros(min(memory, len(text) - at), bool))
     marks, last = marks.finish(), len(text) - 1
-    for positions, shared in sorted_suffixes(text, length):
+    for positions, shared in sorted_suffixes(text, length, memory):
         repeated = np.flatnonzero(shared >= length)
         marks[positions[repeated]] = marks[np.append(last, positions)[repeated]] = True
         last = positions[-1]
 
-    step = MEMORY_ROWS // length + 1
+    step = memory // length + 1
     for at in range(0, len(places), step):
         firsts, keys, origins = places[at : at + step].T
         stop = places[at + step, 0] if at + step < len(places) else len(text) - 1
