@@ -28,6 +28,7 @@ SPLITTING = (
     "daily_trade_flow",
     "off_market_trades",
     "trade_arrival_delays",
+    "trade_price_impact",
 )
 
 

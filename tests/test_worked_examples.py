@@ -6,7 +6,7 @@ from math import exp, log, sqrt
 import pytest
 
 from tests import samples
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 from tests.samples import bar, candle, candle_response, day, from_returns, history, midnight, trade
 from wickline import queries
 from wickline.defaults import BENCHMARK as BTC
@@ -384,3 +384,81 @@ def test_the_change_log_holds_only_new_and_changed_days(run):
     assert_same_rows(found.select("change", "dt", "inst_id", "close"), [
         ("update", day(1), "A", 4.0), ("insert", day(2), "A", 4.0), ("update", day(0), "C", 3.0)
     ])
+
+
+def test_indicators_equal_a_plain_loop_on_rising_and_falling_closes(run):
+    closes = [100 + 7 * (offset * offset % 11) - offset for offset in range(60)]
+    fast, slow, signal, gain, loss, expected = closes[0], closes[0], 0.0, None, None, []
+    for offset, (before, close) in enumerate(zip(closes, closes[1:]), 1):
+        fast, slow = fast + 2 / 13 * (close - fast), slow + 2 / 27 * (close - slow)
+        signal += 2 / 10 * (fast - slow - signal)
+        up, down = max(close - before, 0), max(before - close, 0)
+        gain, loss = (up, down) if gain is None else ((13 * gain + up) / 14, (13 * loss + down) / 14)
+        expected.append((day(offset), fast - slow, signal, 100 * gain / (gain + loss)))
+    found = run("technical_indicators", daily_candles=history("A", closes))
+    found = found.where(found.dt > day(0)).select("dt", "macd", "macd_signal", "rsi")
+    assert_same_rows(found, expected)
+
+
+def test_a_purchase_ends_at_its_first_barrier(run):
+    lead = [0.01, -0.01] * 10
+    after = {
+        "TARGET": [0.015, 0.006, -0.1], "STOP": [-0.03, 0.1], "TIME": [0.0005] * 21, "OPEN": [0.0] * 19
+    }
+    candles = [row for name, returns in after.items() for row in from_returns(name, lead + returns)]
+    found = run("stop_and_target_outcomes", daily_candles=candles + history("FLAT", [1.0] * 30))
+    assert_same_rows(found.where(found.dt <= day(20)), [
+        ("TARGET", day(20), 0.01, "target", day(22), 2, 0.021),
+        ("STOP", day(20), 0.01, "stop", day(21), 1, -0.03),
+        ("TIME", day(20), 0.01, "timeout", day(40), 20, 0.01),
+        ("OPEN", day(20), 0.01, "open", None, None, None),
+    ])
+
+
+def test_impact_takes_the_last_later_trade_up_to_the_horizon(run):
+    start, bps = DAY_MS - 1, 10_000 * LN2
+    trades = [trade(1, "A", start, 1.0, qty=3.0)] * 2 + [trade(2, "A", start, 2.0, side="sell")]
+    trades += [trade(n, "A", start + 60_000, price, side=None) for n, price in ((9, 4.0), (8, 7.0))]
+    trades += [trade(5, "A", start + 300_001, 8.0), trade(6, "A", start + 300_002, 0.0)]
+    assert_same_rows(run("trade_price_impact", trades=trades), [
+        ("A", day(0), 60, 2, 2, 1.25 * bps, 0.5 * bps),
+        ("A", day(0), 300, 2, 2, 1.25 * bps, 0.5 * bps),
+        ("A", day(0), 3600, 2, 2, 1.75 * bps, 0.5 * bps),
+        *(("A", day(1), horizon, 1, 0, None, None) for horizon in (60, 300, 3600)),
+    ])
+
+
+def test_bars_order_any_ids_within_a_millisecond_without_sorting(run):
+    ids = [(2**63 - 1, 0, 2.0), (-(2**63), 0, 1.0), (-(2**63) + 1, 1, 3.0), (-5, 1, 4.0)]
+    found = run("build_bars", trades=[trade(n, "A", ms, price) for n, ms, price in ids])
+    assert "Sort" not in plan_of(found)
+    assert_same_rows(found.select("open", "close"), [(1.0, 4.0)])
+
+
+def test_named_gold_takes_the_last_listed_bar_and_keeps_it_through_the_backfill(run):
+    march = (date(2025, 3, 1) - day(0)).days
+    response = candle_response(1, "A", [bar(march, 9), bar(march, 4), bar(march + 1, 4)])
+    found = run(
+        "gold_by_name",
+        daily_candles=history("A", [1.0, 2.0, 2.0], first=march - 2) * 2,
+        macro_observations=series("VIXCLS", {march: 14.0}) * 2,
+        candle_payloads=[response],
+    )
+    assert_same_rows(found, [
+        (day(march - 2), "A", 1.0, None, None, None),
+        (day(march - 1), "A", 2.0, LN2, 0.0, None),
+        (day(march), "A", 4.0, LN2, 0.0, 14.0),
+        (day(march + 1), "A", 4.0, 0.0, LN2 * sqrt(2) / 3, None),
+    ])
+
+
+def test_a_silver_slice_has_both_ends_and_only_its_ids(run):
+    first, last = ((end - day(0)).days for end in (date(2024, 10, 15), date(2025, 2, 14)))
+    found = run(
+        "read_silver_slice",
+        daily_candles=history(BTC, [1.0, None], first - 1) * 2 + history(BTC.lower(), [3.0], first),
+        macro_observations=series("VIXCLS", {last: 14.0, last + 1: 15.0}),
+    )
+    assert_same_rows(
+        found, [("candles", BTC, day(first), None)] * 2 + [("observations", "VIXCLS", day(last), 14.0)]
+    )

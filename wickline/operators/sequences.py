@@ -3,14 +3,14 @@
 A plain window sends all rows of a key to one task. That is right for daily data, where the
 calendar bounds a key, and wrong for trades. Here ordinary keys take the plain window with its
 single shuffle. Hot keys are cut into consecutive blocks by range partitioning, and each block
-is handed the little it needs from the blocks before it: some rows, or a count.
+is handed the little it needs from the blocks before it: some rows, a count or a value.
 
 ``order`` must tell apart any two rows of a key that are not copies of each other.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wickline.support.scratch import materialize
@@ -93,6 +93,32 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     )
 
 
+def carry_forward(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str
+) -> DataFrame:
+    """Fill each null in ``column`` with the last value before it in its key, however far back."""
+
+    def last_seen(name: str, window: WindowSpec, until: int = Window.currentRow) -> Column:
+        frame = window.rowsBetween(Window.unboundedPreceding, until)
+        return F.last(name, ignorenulls=True).over(frame)
+
+    split, by_key = split_hot_groups(rows, keys), Window.partitionBy(*keys)
+    ordinary = rows if split is None else split.ordinary
+    result = ordinary.withColumn(column, last_seen(column, by_key.orderBy(*order)))
+    if split is None:
+        return result
+
+    blocks, block = _cut_into_blocks(split.hot, keys, order, split.n_hot_blocks), [*keys, "_block"]
+    final = F.max_by(column, F.when(F.col(column).isNotNull(), F.struct(*order)))
+    handed = blocks.groupBy(*block).agg(final.alias("_final")).select(
+        *block, last_seen("_final", by_key.orderBy("_block"), -1).alias("_handed")
+    )
+    filled = blocks.withColumn(column, last_seen(column, Window.partitionBy(*block).orderBy(*order)))
+    joined = join_on_keys(filled, broadcast_if_small(materialize(handed, "carried")), block, "inner")
+    joined = joined.withColumn(column, F.coalesce(column, "_handed"))
+    return result.unionByName(joined.drop("_block", "_handed"))
+
+
 def _drop_copies(rows: DataFrame, window: WindowSpec) -> DataFrame:
     """Drop repeats within the sort that the window needs anyway. Copies tie in its order."""
     is_first = F.rank().over(window) == F.row_number().over(window)

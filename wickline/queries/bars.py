@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.operators import bars, trade_flow
+from wickline.operators import bars, price_impact, trade_flow
 from wickline.plans import incremental
 from wickline.plans.store import scratch_store
 from wickline.queries import shared_sql as sql
@@ -152,3 +152,25 @@ def approx_daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_store(spark, "coverage").path("coverage")
     sketches = incremental.add_coverage_sketches(load(spark, data_dir, "trades"), path, "export")
     return trade_flow.daily_coverage(sketches.read(spark))
+
+
+def trade_price_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far prices follow each instrument's trades of a day within 1, 5 and 60 minutes."""
+    return price_impact.daily_price_impact(load(spark, data_dir, "trades"))
+
+
+TRADE_PRICE_IMPACT_SQL = f"""
+WITH {sql.VALID_TRADES},
+ticks AS (SELECT inst_id, ts, arg_max(price, trade_id) AS price FROM valid_trades GROUP BY ALL),
+signed AS (
+    SELECT *, ts + 1000 * horizon_s AS horizon_ts
+    FROM valid_trades, (VALUES (60), (300), (3600)) horizons(horizon_s) WHERE side IN ('buy', 'sell')
+),
+impacts AS (
+    SELECT s.inst_id, dt, horizon_s, qty,
+        if(t.ts > s.ts, if(side = 'buy', 1, -1) * 10000 * ln(t.price / s.price), NULL) AS impact
+    FROM signed s ASOF JOIN ticks t ON s.inst_id = t.inst_id AND s.horizon_ts >= t.ts
+)
+SELECT inst_id, dt, horizon_s, count(*) AS n_trades, count(impact) AS n_matched,
+    sum(impact * qty) / sum(qty) FILTER (impact IS NOT NULL) AS mean_bps, median(impact) AS median_bps
+FROM impacts GROUP BY ALL"""

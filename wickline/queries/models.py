@@ -5,7 +5,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.models import cointegration, forecasts, market_factor, nowcast, regimes, segments
+from wickline import defaults
+from wickline.models import (
+    cointegration,
+    forecasts,
+    market_factor,
+    nowcast,
+    regimes,
+    segments,
+    spillover,
+)
 from wickline.models.linear import LinearScore
 from wickline.sources.datasets import load
 from wickline.support.scratch import materialize, new_folder
@@ -66,6 +75,14 @@ def macro_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def volatility_spillover(
+    spark: SparkSession, data_dir: str, series: str = defaults.VOLATILITY_INDEX
+) -> DataFrame:
+    """Whether a macro series foretells the size of each instrument's moves, and the reverse."""
+    inputs = (load(spark, data_dir, name) for name in ("daily_candles", "macro_observations"))
+    return spillover.volatility_spillover(*inputs, series)
+
+
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
     candles, observations = load(spark, data_dir, "daily_candles"), load(
         spark, data_dir, "macro_observations"

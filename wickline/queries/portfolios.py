@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.models.risk_parity import risk_parity
+from wickline.operators import barriers
 from wickline.operators.backtest import walk_forward
 from wickline.queries import shared_sql as sql
 from wickline.sources.datasets import load
@@ -62,3 +63,27 @@ FROM (
 def risk_parity_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly weights under which each instrument quoted in USDT adds the same risk."""
     return risk_parity(load(spark, data_dir, "daily_candles"))
+
+
+def stop_and_target_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a purchase at each close first meets its target, its stop or its time limit."""
+    return barriers.stop_and_target_outcomes(load(spark, data_dir, "daily_candles"))
+
+
+STOP_AND_TARGET_OUTCOMES_SQL = f"""
+WITH {sql.RETURNS},
+entries AS (
+    SELECT *, stddev_pop(log_ret) OVER (PARTITION BY inst_id ORDER BY dt ROWS 19 PRECEDING) AS roll_vol
+    FROM returns QUALIFY place >= 20 AND roll_vol > 1e-6
+),
+exits AS (
+    SELECT e.inst_id, e.dt, x.dt AS exit_dt, (x.place - e.place)::INT AS n_bars,
+        ln(x.close / e.close) AS gain
+    FROM entries e JOIN returns x ON e.inst_id = x.inst_id AND x.place - e.place BETWEEN 1 AND 20
+    WHERE abs(gain) >= 2 * roll_vol OR n_bars = 20
+    QUALIFY row_number() OVER (PARTITION BY e.inst_id, e.dt ORDER BY x.place) = 1
+)
+SELECT inst_id, dt, roll_vol, CASE
+    WHEN gain >= 2 * roll_vol THEN 'target' WHEN gain <= -2 * roll_vol THEN 'stop'
+    WHEN gain IS NOT NULL THEN 'timeout' ELSE 'open' END AS outcome, exit_dt, n_bars, gain AS log_ret
+FROM entries LEFT JOIN exits USING (inst_id, dt)"""
