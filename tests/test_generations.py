@@ -112,7 +112,7 @@ def test_ten_times_the_series_does_not_multiply_the_bytes_read_for_one(spark, st
                 "date_add('2024-01-01', int(id % 20)) AS dt",
             )
         )
-        chosen = replace(store, n_buckets=3).silver_observations().select(spark, series_id=["7"])
+        chosen = replace(store, ids_per_bucket=3).silver_observations().select(spark, series_id=["7"])
         assert chosen.count() == 20
         sizes.append(sum(Path(urlparse(uri).path).stat().st_size for uri in chosen.inputFiles()))
     assert sizes[1] < 1.5 * sizes[0]

@@ -1,5 +1,6 @@
 """The batch jobs: landing, the daily run, updates, compaction and SQL scripts."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -158,6 +159,8 @@ def test_a_failed_gold_write_keeps_the_old_gold_and_is_resumed(spark, store, pay
 
 
 def test_landing_rewrites_only_the_folders_with_news(spark, store):
+    store = replace(store, ids_per_bucket=4)
+
     def land_values(*responses) -> set[Path]:
         ingest.ingest_observations(store, observation_payloads(spark, *responses))
         return set(Path(store.raw_observations().path).rglob("*.parquet"))

@@ -1,5 +1,6 @@
 """A store over several runs: what a landing touches, the ledger, the change log and rolling back."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -49,7 +50,7 @@ def stop(*_, **__):
 def stocked(spark, store):
     """A store whose raw tables hold twenty instruments over forty days, and one macro value."""
     histories = (history(f"I{n}", [1.0 + offset % 3 for offset in range(40)]) for n in range(20))
-    observations = samples.observations(spark, [(0, 14.0)])
+    store, observations = replace(store, ids_per_bucket=2), samples.observations(spark, [(0, 14.0)])
     layers.import_history(store, samples.candles(spark, *histories), observations)
     return store
 

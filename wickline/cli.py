@@ -207,7 +207,7 @@ def _parser() -> argparse.ArgumentParser:
     store.add_argument("--intraday-layout", choices=LAYOUTS, default=Store.intraday_layout)
     store.add_argument("--observation-layout", choices=LAYOUTS, default=Store.observation_layout)
     store.add_argument("--live-layout", choices=LIVE_LAYOUTS, default=Store.live_layout)
-    store.add_argument("--buckets", type=int, default=Store.n_buckets, help="fewest folders by id")
+    store.add_argument("--buckets", type=int, default=Store.n_buckets, help="of a stream's tables")
     store.add_argument("--ids-per-bucket", type=int, default=Store.ids_per_bucket)
 
     saved = argparse.ArgumentParser(add_help=False)

@@ -64,8 +64,8 @@ class Store:
 
     The layouts are those of ``named_layout``, and ``LIVE_LAYOUTS`` for tables built from trades.
     A raw table keeps the layout it is stored in. Whenever a raw, silver or gold table is written
-    whole, it gets a bucket for every ``ids_per_bucket`` ids, and at least ``n_buckets``. The tables
-    of streams always have ``n_buckets``.
+    whole, it gets a bucket for every ``ids_per_bucket`` ids. The tables of streams, which are never
+    written whole, have ``n_buckets`` for the life of a store.
     """
 
     spark: SparkSession
@@ -81,7 +81,7 @@ class Store:
     @property
     def sizing(self) -> Sizing:
         """The rule by which tables get their buckets."""
-        return Sizing(self.n_buckets, self.ids_per_bucket)
+        return Sizing(self.ids_per_bucket)
 
     def path(self, *parts: str) -> str:
         """A location in the store."""

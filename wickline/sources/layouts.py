@@ -59,8 +59,8 @@ class Sizing:
     More ``ids_per_bucket`` give fewer and larger files, and ``most`` bounds the folders.
     """
 
-    least: int = BUCKETS
     ids_per_bucket: int = 256
+    least: int = 2
     most: int = 4096
 
     def fit(self, levels: tuple[Level, ...], rows: DataFrame) -> tuple[Level, ...]:
