@@ -151,7 +151,9 @@ def test_a_phrase_of_harmless_words_is_caught_with_words_put_in(spark):
 
     phrase = ["boil", "your", "head"]
     toxic = [sentence(n, *phrase) for n in range(250)]
-    clean = [sentence(n, phrase[n % 3], prose(n + 9000, 6), phrase[n // 3 % 3]) for n in range(250, 950)]
+    clean = [
+        sentence(n, phrase[n % 3], prose(n + 9000, 6), phrase[n // 3 % 3]) for n in range(250, 950)
+    ]
     gapped = [sentence(n, "boil", "your", prose(n, 1), "head") for n in range(1000, 1050)]
     gapped += [sentence(n, "boil", prose(n, 1), "your", prose(n + 1, 1), "head") for n in range(50)]
     plain, stretched, mistaken = flagged_shares(

@@ -33,7 +33,9 @@ def naive_codes(rows: list[tuple], n_entries: int) -> tuple[list[tuple], list]:
             for entry in set(nearest):
                 book[entry] = parts[nearest == entry].sum(axis=0) // (nearest == entry).sum()
         nearest, distances = naive_nearest(parts, book)
-        codes, errors, books = [*codes, nearest.tolist()], errors + distances, [*books, book.tolist()]
+        codes.append(nearest.tolist())
+        books.append(book.tolist())
+        errors = errors + distances
     totals = Counter()
     for row, error in zip(rows, errors.tolist()):
         totals[row[2]] += error
@@ -44,7 +46,8 @@ def naive_codes(rows: list[tuple], n_entries: int) -> tuple[list[tuple], list]:
 def assert_equals_naive(spark, rows: list[tuple], n_entries: int) -> None:
     vectors = spark.createDataFrame([(*row, "clash", 0, 0) for row in rows], SCHEMA).repartition(3)
     books = vector_codes.fit_codebooks(vectors, n_entries=n_entries)
-    coded = vector_codes.with_group_error(vector_codes.encode_vectors(vectors, books), "label", "sum")
+    coded = vector_codes.encode_vectors(vectors, books)
+    coded = vector_codes.with_group_error(coded, "label", "sum")
     expected, entries = naive_codes([tuple(row) for row in vectors.collect()], n_entries)
     assert books.entries.tolist() == entries
     assert in_order(coded.select("vec_id", "code", "error", "sum").collect()) == in_order(expected)

@@ -53,7 +53,9 @@ def test_each_failed_check_costs_one_record(damaged, reason):
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.sampled_from([PLAIN, PACKED]), st.floats(0, 1), st.integers(0, 400), st.binary(max_size=60))
+@given(
+    st.sampled_from([PLAIN, PACKED]), st.floats(0, 1), st.integers(0, 400), st.binary(max_size=60)
+)
 def test_every_untouched_record_survives_any_damage(members, place, n_lost, noise):
     data = b"".join(members)
     first = int(place * len(data))
@@ -77,7 +79,8 @@ def test_an_archive_packed_as_a_whole_is_salvaged_inside():
 def test_records_of_other_writers_are_read():
     record = (
         b"WARC/1.0\r\nwarc-type: metadata\r\nWARC-Record-ID: <urn:y>\r\nWARC-Date: 2020\r\n"
-        b"Note: folded\r\n\tline\r\nWARC-Block-Digest: SHA256:%b\r\nContent-Length:2\r\n\r\nok\r\n\r\n"
+        b"Note: folded\r\n\tline\r\nWARC-Block-Digest: SHA256:%b\r\n"
+        b"Content-Length:2\r\n\r\nok\r\n\r\n"
     ) % hashlib.sha256(b"ok").hexdigest().encode()
     (found,) = salvage(record)
     assert (found.payload, found.fields["note"]) == (b"ok", "folded line")

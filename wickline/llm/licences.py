@@ -2,9 +2,9 @@
 
 A notice is a small part of its document, so a window of each template's size slides over the words.
 A *passage* is such a window, trimmed to its first and last bigram of the template. Bigrams count as
-often as they occur, so a size is a length. Dice can reach a threshold ``t`` only if a passage shares
-``t / (2 - t)`` of the template's size, so a text meets only the templates that are small enough for
-the bigrams it has, and most texts meet none.
+often as they occur, so a size is a length. Dice can reach a threshold ``t`` only if a passage
+shares ``t / (2 - t)`` of the template's size, so a text meets only the templates that are small
+enough for the bigrams it has, and most texts meet none.
 """
 
 import re

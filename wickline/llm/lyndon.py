@@ -67,7 +67,8 @@ def common_extensions(
     lengths, pending, reach = np.zeros(len(firsts), np.int64), np.arange(len(firsts)), 1
     while len(pending):
         steps = direction * (lengths[pending, None] + np.arange(reach))
-        one, other = (symbols.take(at[pending, None] + steps, mode="clip") for at in (firsts, seconds))
+        one = symbols.take(firsts[pending, None] + steps, mode="clip")
+        other = symbols.take(seconds[pending, None] + steps, mode="clip")
         differs = one != other
         has_ended = differs.any(axis=1)
         lengths[pending] += np.where(has_ended, differs.argmax(axis=1), reach)

@@ -1,7 +1,8 @@
 """Ready-made queries over a folder of exported tables, each a function of ``(spark, data_dir)``.
 
-They read ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``pages``. Texts and token ids
-are reported as digests, which is enough to compare two runs; the operators give the data itself.
+They read ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``pages``. Texts and token
+ids are reported as digests, which is enough to compare two runs; the operators give the data
+itself.
 """
 
 import hashlib

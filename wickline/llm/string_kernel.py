@@ -62,7 +62,7 @@ class Landmarks:
         self._firsts = np.searchsorted(self._column, np.arange(len(self.codes) + 1))
         self._size = int(landmark_of.max()) + 1
         members = np.split(np.argsort(owner), np.bincount(owner).cumsum()[:-1])
-        own = ((owner[of[:1]], np.zeros_like(of), codes[of], values[of]) for of in members if len(of))
+        own = ((owner[of[:1]], 0 * of, codes[of], values[of]) for of in members if len(of))
         spectrum, axes = np.linalg.eigh(self.kernel(own, self._size).astype(np.float64))
         is_sound = spectrum > 1e-4
         self._whitening = (axes[:, is_sound] / np.sqrt(spectrum[is_sound])).astype(np.float32)
@@ -90,8 +90,10 @@ class Landmarks:
         return np.bincount(self._column, self._values * (self._whitening @ direction)[self._owner])
 
 
-def weigh(strings: Iterable[Chunk], count: int, codes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The product of each of ``count`` strings with weights on the sorted subsequences ``codes``."""
+def weigh(
+    strings: Iterable[Chunk], count: int, codes: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    """The products of ``count`` strings with weights on the sorted subsequences ``codes``."""
     sums = np.zeros(count)
     for which, row, code, value in strings if len(codes) else ():
         is_known, column = _find(codes, code)

@@ -120,7 +120,8 @@ class Encoder:
         fitting = np.flatnonzero((keys[:, -1] != 0) & (counts < 256))
         slots, first = np.unique(slots[fitting], return_index=True)
         chosen = fitting[first]
-        ids, counts = _gather(ids, (counts.cumsum() - counts)[chosen], counts[chosen]), counts[chosen]
+        starts, counts = (counts.cumsum() - counts)[chosen], counts[chosen]
+        ids = _gather(ids, starts, counts)
         if self._n_ids + len(ids) > len(self._ids):
             self._keys[:], self._n_ids = 0, 0
         if len(ids) <= len(self._ids):
@@ -136,7 +137,7 @@ def _gather(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.nd
 
 
 def _keys_and_slots(distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's bytes and length as a row of numbers, all zero if it is too long, and its slot."""
+    """Each word's bytes and length as a row of numbers, zeros if it is too long, and its slot."""
     data, offsets = corpus.flatten(distinct)
     starts, sizes = offsets[:-1], np.diff(offsets)
     keys = words.leading_lanes(data, starts, sizes, _KEY_BYTES // 8)

@@ -69,7 +69,8 @@ class ToxicityModel:
             unseen = character_subsequences(found.spans.pick(new[first]))
             margins[new] = self.of_characters.margins(unseen, len(first))[same]
             known[slots[new]], remembered[slots[new]] = found.hashes[new], margins[new]
-            return classifiers.sigmoid(_pooled(found, margins, self.of_words, len(texts)) @ self.curve)
+            pooled = _pooled(found, margins, self.of_words, len(texts))
+            return classifiers.sigmoid(pooled @ self.curve)
 
         return classifiers.score_column(score_texts)
 
@@ -85,8 +86,8 @@ def fit_toxicity(
 
     Labels are matched by ``doc_id``. Each of the two gives at most ``sample_rows`` whole texts and
     ``sample_bytes`` in all, and the curve is corrected for their true shares. Every word and
-    sentence of that sample is used. If nothing in it points to toxic texts, every score is the toxic
-    share of the labels, or 0 if there are none.
+    sentence of that sample is used. If nothing in it points to toxic texts, every score is the
+    toxic share of the labels, or 0 if there are none.
     """
     totals = dict(
         labels.dropna(subset="doc_id").groupBy(F.col("label").cast("int")).count().collect()
@@ -105,7 +106,8 @@ def fit_toxicity(
     _, first, word = np.unique(sample.hashes, return_index=True, return_inverse=True)
     vocabulary = sample.spans.pick(first)
 
-    holder, held = np.divmod(np.unique(sample.owner.astype(np.int64) * len(first) + word), len(first))
+    pairs = np.unique(sample.owner.astype(np.int64) * len(first) + word)
+    holder, held = np.divmod(pairs, len(first))
     suspicion = _Suspicion((np.count_nonzero(is_toxic[holder]) + 1) / (len(holder) + 2))
     levels = suspicion.of(*(np.bincount(held, w, len(first)) for w in (is_toxic[holder], None)))
     phrases = _telling_phrases(sample, levels[word], is_toxic, suspicion)
@@ -123,7 +125,7 @@ def fit_toxicity(
     as_toxic = np.bincount(witnesses, minlength=len(first))
     as_clean = np.bincount(word[~is_toxic[sample.owner]], minlength=len(first))
     of_characters = _fit_characters(vocabulary, as_toxic, as_clean, n_landmarks)
-    of_words = _fit_words(sample, phrases, by_phrase, ~is_toxic[sample.passage_owner], n_landmarks)
+    of_words = _fit_words(sample, by_phrase, ~is_toxic[sample.passage_owner], n_landmarks)
     margins = of_characters.margins(character_subsequences(vocabulary), len(first))[word]
     shares = np.array([totals.get(label, 0) / max(len(texts[label]), 1) for label in (0, 1)])
     importance = shares[is_toxic.astype(int)]
@@ -206,7 +208,8 @@ def _read(texts: pa.Array) -> _Reading:
 
     hashes = words.hash_spans(data, starts, ends)
     passages = Spans(hashes, *_pieces(np.bincount(sentence)))
-    return _Reading(Spans(data, starts, ends), hashes, extended(owner), extended(sentence), passages)
+    spans = Spans(data, starts, ends)
+    return _Reading(spans, hashes, extended(owner), extended(sentence), passages)
 
 
 def _pieces(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -301,7 +304,8 @@ def _fit_characters(
     variants = [[w[:at] + b"\0" + w[at:] for at in range(1, len(w))] for w in insults]
     n_variants, cost = np.array([*map(len, variants)]), as_toxic[toxic] ** 0.75
     strings = Spans.of([*insults, *chain.from_iterable(variants), *vocabulary.pick(clean).listed()])
-    costs = [cost, np.repeat(cost / np.maximum(n_variants, 1) / 2, n_variants), -as_clean[clean] ** 0.75]
+    variant_cost = np.repeat(cost / np.maximum(n_variants, 1) / 2, n_variants)
+    costs = [cost, variant_cost, -as_clean[clean] ** 0.75]
 
     def examples(chosen: np.ndarray) -> Iterator[Chunk]:
         return character_subsequences(strings.pick(chosen))
@@ -310,10 +314,10 @@ def _fit_characters(
 
 
 def _fit_words(
-    sample: _Reading, phrases: np.ndarray, is_toxic: np.ndarray, is_clean: np.ndarray, n_landmarks: int
+    sample: _Reading, is_toxic: np.ndarray, is_clean: np.ndarray, n_landmarks: int
 ) -> Machine:
     """The machine that separates the toxic passages from all clean ones, by word subsequences."""
-    if not len(phrases):
+    if not is_toxic.any():
         return Machine()
     toxic, clean = np.flatnonzero(is_toxic), np.flatnonzero(is_clean)
     passages = sample.passages.pick(np.append(toxic, clean))
@@ -326,7 +330,7 @@ def _fit_words(
 
 
 def _fit_machine(examples: Examples, costs: np.ndarray, n_toxic: int, n_landmarks: int) -> Machine:
-    """A machine for all examples, whose ``costs`` are positive for toxic and negative for clean ones.
+    """A machine for all examples. The ``costs`` of toxic ones are positive, of clean ones negative.
 
     The first ``n_toxic`` share half of the landmarks, and the clean ones that a first fit scores
     highest are the rest. Only examples inside the margin bear on a machine, so just those are held

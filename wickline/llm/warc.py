@@ -176,7 +176,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 def _revisits(work: Workspace, rows: DataFrame, least_bytes: int) -> DataFrame:
     """The ``key`` of each revisit, with the ``original``'s id and key. Only digests are moved."""
     large = rows.where(F.octet_length("text") >= least_bytes)
-    digests = work.save(large.select("key", "page_id", F.unhex(F.sha2("text", 256)).alias("digest")))
+    digest = F.unhex(F.sha2("text", 256))
+    digests = work.save(large.select("key", "page_id", digest.alias("digest")))
     groups = digests.groupBy("digest").agg(
         F.max(F.struct("page_id", "key")).alias("original"), F.count("*").alias("count")
     )

@@ -140,4 +140,5 @@ def _matches(labelled: str, data: bytes) -> bool:
     if algorithm not in _ALGORITHMS:
         return True
     digest = hashlib.new(algorithm, data).digest()
-    return value.rstrip("=") in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))
+    in_base_32 = base64.b32encode(digest).decode().lower().rstrip("=")
+    return value.rstrip("=") in (digest.hex(), in_base_32)

@@ -44,7 +44,9 @@ def eight_bytes_at(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
 
 
-def leading_lanes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, count: int) -> np.ndarray:
+def leading_lanes(
+    data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, count: int
+) -> np.ndarray:
     """For each span, its first bytes as ``count`` numbers of eight each; zeros follow its end."""
     done = 8 * np.arange(count)
     lanes = eight_bytes_at(data)[np.minimum(starts[:, None] + done, len(data))]
