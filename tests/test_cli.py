@@ -7,6 +7,7 @@ import pytest
 from tests.compare import assert_same_rows
 from wickline.cli import main
 from wickline.operators.features import market_macro_features
+from wickline.plans.change_log import log_table
 from wickline.sources.datasets import load
 from wickline.streaming.trades import price_board_table
 
@@ -58,6 +59,23 @@ def test_updates_after_a_refresh_equal_a_full_rebuild(spark, store, tiny_dir, tm
     assert_gold_is_current()
 
 
+def test_daily_runs_with_a_ledger_and_a_change_log(spark, store, tiny_dir, tmp_path, capsys):
+    def run(command: str, *arguments: str) -> str:
+        main([command, "--root", store.root, "--database", store.database, *arguments], spark)
+        return capsys.readouterr().out
+
+    feeds = [f"{tiny_dir}/{name}_payloads.parquet" for name in ("candle", "observation")]
+    run("import", f"{tiny_dir}/daily_candles.parquet", f"{tiny_dir}/macro_observations.parquet")
+    run("publish")
+    assert "|2025-04-01|" in run("run-days", *feeds, "--day", "2025-04-01")
+    run("refresh", *feeds, "--run-id", "rest", "--log-changes")
+    run("changes", "2", "--output", f"{tmp_path}/changes")
+    changes = spark.read.parquet(f"{tmp_path}/changes")
+    assert changes.count() > 0
+    assert_same_rows(log_table(store).read(spark).select(*changes.columns), changes)
+    assert len(run("generations", "--unused", "--latest", "2").splitlines()) == 3
+
+
 def test_a_query_is_written_where_asked(spark, tiny_dir, tmp_path):
     main(["query", "date_range", tiny_dir, "--output", str(tmp_path / "range")], spark)
     assert spark.read.parquet(str(tmp_path / "range")).columns == ["min_dt", "max_dt"]

@@ -33,7 +33,7 @@ def by_name(spark, table) -> list[tuple]:
 
 def recorded_statements(monkeypatch) -> list[str]:
     statements, sql = [], SparkSession.sql
-    monkeypatch.setattr(SparkSession, "sql", lambda s, text: statements.append(text) or sql(s, text))
+    monkeypatch.setattr(SparkSession, "sql", lambda *call: statements.append(call[1]) or sql(*call))
     return statements
 
 
@@ -112,7 +112,8 @@ def test_ten_times_the_series_does_not_multiply_the_bytes_read_for_one(spark, st
                 "date_add('2024-01-01', int(id % 20)) AS dt",
             )
         )
-        chosen = replace(store, ids_per_bucket=3).silver_observations().select(spark, series_id=["7"])
+        other_settings = replace(store, ids_per_bucket=3)
+        chosen = other_settings.silver_observations().select(spark, series_id=["7"])
         assert chosen.count() == 20
         sizes.append(sum(Path(urlparse(uri).path).stat().st_size for uri in chosen.inputFiles()))
     assert sizes[1] < 1.5 * sizes[0]

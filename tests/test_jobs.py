@@ -192,7 +192,8 @@ def test_a_failed_feed_blocks_gold_but_not_the_other_feed(spark, store, payloads
 
 def test_resuming_replaces_a_half_written_silver_table(spark, store, payloads):
     refresh(store, *payloads, run_id="monday", land_only=True)
-    left_behind = feed_table(CANDLE_FEED, f"{store.silver_candles().path}/builds/killed", "year_bucket")
+    killed = f"{store.silver_candles().path}/builds/killed"
+    left_behind = feed_table(CANDLE_FEED, killed, "year_bucket")
     left_behind.append(samples.candles(spark, history("PARTIAL", [1], first=90), history(BTC, [1])))
     assert rows_of(refresh(store, *payloads, run_id="monday")) == [(3, day(0), day(2), 2)]
     assert_same_rows(store.silver_candles().read(spark), store.raw_candles().read(spark))

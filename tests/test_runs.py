@@ -1,4 +1,4 @@
-"""A store over several runs: what a landing touches, the ledger, the change log and rolling back."""
+"""A store over several runs: what landings touch, the ledger, the change log and rolling back."""
 
 from dataclasses import replace
 from datetime import date
@@ -68,7 +68,8 @@ def test_a_new_day_rewrites_no_file_and_a_correction_one_bucket(spark, stocked,
     ingest.ingest_candles(stocked, bars(spark, "I3", {0: 9.0, 40: 5.0, 41: 7.0})[0])
     (rewritten,) = extended - data_files(raw.path)
     assert "month=2024-01/bucket_of_" in str(rewritten)
-    assert rows_of(stocked.landing_report(CANDLE_FEED, "1D").read(spark).select("dt", "outcome")) == [
+    report = stocked.landing_report(CANDLE_FEED, "1D").read(spark)
+    assert rows_of(report.select("dt", "outcome")) == [
         (day(0), "changed"), (day(40), "unchanged"), (day(41), "added")
     ]
     closes = dict(spark.table(name).where("inst_id = 'I3'").select("dt", "close").collect())

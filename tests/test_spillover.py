@@ -46,7 +46,8 @@ def test_a_planted_lead_is_found_in_its_direction_only(spark):
     others = [samples.candle("LED", 2 * n + 1, 77.0) for n in range(300)]
     others += samples.history("FLAT", [1.0] * 131) + samples.history("SHORT", closes[:130])
     observations = samples.observations(spark, zip(range(0, 600, 2), np.exp(level).tolist()), "X")
-    found = volatility_spillover(samples.candles(spark, led * 2, others), observations, "X").collect()
+    candles = samples.candles(spark, led * 2, others)
+    found = volatility_spillover(candles, observations, "X").collect()
     rows = {row[:2]: row for row in found}
     assert {key: row.n_days for key, row in rows.items()} == {
         (name, direction): n_days

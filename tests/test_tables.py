@@ -18,6 +18,7 @@ from wickline.sources.candle_feed import CANDLE_FEED
 from wickline.sources.layouts import LAYOUTS
 from wickline.sources.tables import Table
 from wickline.support import files
+from wickline.support.scratch import Workspace
 from wickline.support.skew import GROUP_ROWS_SETTING
 
 
@@ -98,7 +99,9 @@ def test_any_id_can_be_selected(spark, tmp_path, layout):
 def test_calls_to_the_jvm_do_not_grow_with_the_folders(spark, tmp_path, monkeypatch):
     client, calls = spark.sparkContext._gateway._gateway_client, []
     send = client.send_command
-    monkeypatch.setattr(client, "send_command", lambda text, **more: calls.append(text) or send(text, **more))
+    monkeypatch.setattr(
+        client, "send_command", lambda text, **more: calls.append(text) or send(text, **more)
+    )
 
     def count_calls(n_ids: int) -> int:
         for folder in (f"inst_id={n}/dt={day(offset)}" for n in range(n_ids) for offset in (0, 1)):
@@ -249,3 +252,22 @@ def test_rebuilding_silver_leaves_nothing_of_the_last_build(spark, configure, st
         assert_same_rows(silver.read_by_name(spark), samples.candles(spark, rows))
         assert_same_rows(silver.read(spark), samples.candles(spark, rows))
         assert data_files(tmp_path / "raw") == raw_files
+
+
+@pytest.mark.parametrize("layout", ["month", "year_bucket", "key_day"])
+def test_landing_a_new_day_keeps_every_stored_file(spark, tmp_path, layout):
+    table = table_at(tmp_path / "raw", layout)
+    table.overwrite(samples.candles(spark, history("A", [1, 2])))
+    stored = data_files(tmp_path)
+    land(samples.candles(spark, [candle("A", 2, 3.0)]), table, "inst_id")
+    assert stored < data_files(tmp_path) and len(closes(spark, table)) == 3
+
+
+def test_overlapping_workspaces_leave_the_session_as_it_was(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    first, second = (Workspace(spark, "test").__enter__() for _ in range(2))
+    first.__exit__()
+    assert spark.conf.get(setting) == "true"
+    second.__exit__()
+    assert spark.conf.get(setting) == before

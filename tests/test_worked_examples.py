@@ -393,7 +393,8 @@ def test_indicators_equal_a_plain_loop_on_rising_and_falling_closes(run):
         fast, slow = fast + 2 / 13 * (close - fast), slow + 2 / 27 * (close - slow)
         signal += 2 / 10 * (fast - slow - signal)
         up, down = max(close - before, 0), max(before - close, 0)
-        gain, loss = (up, down) if gain is None else ((13 * gain + up) / 14, (13 * loss + down) / 14)
+        gain = up if gain is None else (13 * gain + up) / 14
+        loss = down if loss is None else (13 * loss + down) / 14
         expected.append((day(offset), fast - slow, signal, 100 * gain / (gain + loss)))
     found = run("technical_indicators", daily_candles=history("A", closes))
     found = found.where(found.dt > day(0)).select("dt", "macd", "macd_signal", "rsi")
@@ -403,7 +404,10 @@ def test_indicators_equal_a_plain_loop_on_rising_and_falling_closes(run):
 def test_a_purchase_ends_at_its_first_barrier(run):
     lead = [0.01, -0.01] * 10
     after = {
-        "TARGET": [0.015, 0.006, -0.1], "STOP": [-0.03, 0.1], "TIME": [0.0005] * 21, "OPEN": [0.0] * 19
+        "TARGET": [0.015, 0.006, -0.1],
+        "STOP": [-0.03, 0.1],
+        "TIME": [0.0005] * 21,
+        "OPEN": [0.0] * 19,
     }
     candles = [row for name, returns in after.items() for row in from_returns(name, lead + returns)]
     found = run("stop_and_target_outcomes", daily_candles=candles + history("FLAT", [1.0] * 30))
@@ -460,5 +464,6 @@ def test_a_silver_slice_has_both_ends_and_only_its_ids(run):
         macro_observations=series("VIXCLS", {last: 14.0, last + 1: 15.0}),
     )
     assert_same_rows(
-        found, [("candles", BTC, day(first), None)] * 2 + [("observations", "VIXCLS", day(last), 14.0)]
+        found,
+        [("candles", BTC, day(first), None)] * 2 + [("observations", "VIXCLS", day(last), 14.0)],
     )

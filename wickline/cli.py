@@ -270,7 +270,7 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("--retry-delay", type=float, default=0.0, metavar="SECONDS")
 
     added = command(
-        "run-days", _run_days, "Refresh once per day of fetching, with a ledger.", store, saved, features
+        "run-days", _run_days, "Refresh day by day, with a ledger.", store, saved, features
     )
     added.add_argument("candle_responses")
     added.add_argument("observation_responses")

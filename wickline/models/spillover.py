@@ -75,7 +75,8 @@ def granger_test(explained: np.ndarray, other: np.ndarray, lags: int) -> tuple[f
 def f_tail(statistic: float, numerator: int, denominator: int) -> float:
     """The probability that an F distribution with these degrees of freedom exceeds a value."""
     total = denominator + numerator * statistic
-    x, rest, a, b = denominator / total, numerator * statistic / total, denominator / 2, numerator / 2
+    x, rest = denominator / total, numerator * statistic / total
+    a, b = denominator / 2, numerator / 2
     # The series converges quickly only below the mean, so the other side goes by symmetry.
     if x < (a + 1) / (a + b + 2):
         return _incomplete_beta(x, a, b)

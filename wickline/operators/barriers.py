@@ -20,7 +20,8 @@ def stop_and_target_outcomes(
     returns. After ``horizon`` closes without either it is a ``timeout``, and before that ``open``.
     """
     recent, places = last_rows(rows), range(1, horizon + 1)
-    volatility = F.when(F.count("log_ret").over(recent) == rows, F.stddev_pop("log_ret").over(recent))
+    is_full = F.count("log_ret").over(recent) == rows
+    volatility = F.when(is_full, F.stddev_pop("log_ret").over(recent))
     ahead = {
         f"{name}_{place}": F.lead(name, place).over(by_instrument())
         for name in ("dt", "close")

@@ -18,7 +18,7 @@ HORIZONS_S = (60, 300, 3600)
 def daily_price_impact(trades: DataFrame, horizons_s: Sequence[int] = HORIZONS_S) -> DataFrame:
     """Per instrument, UTC day and horizon: the weighted mean and exact median impact of its trades.
 
-    Every valid buy or sell counts once. It has an impact if a later trade follows within the horizon.
+    Every valid buy or sell counts once. It has an impact if a later trade lies within the horizon.
     """
     keys, impact = ["inst_id", "dt", "horizon_s"], F.col("impact_bps")
     once = valid_trades(trades).select("inst_id", *TRADE_ORDER, "price", "qty", "side").distinct()

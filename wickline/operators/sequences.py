@@ -113,8 +113,10 @@ def carry_forward(
     handed = blocks.groupBy(*block).agg(final.alias("_final")).select(
         *block, last_seen("_final", by_key.orderBy("_block"), -1).alias("_handed")
     )
-    filled = blocks.withColumn(column, last_seen(column, Window.partitionBy(*block).orderBy(*order)))
-    joined = join_on_keys(filled, broadcast_if_small(materialize(handed, "carried")), block, "inner")
+    in_block = Window.partitionBy(*block).orderBy(*order)
+    filled = blocks.withColumn(column, last_seen(column, in_block))
+    handed = broadcast_if_small(materialize(handed, "carried"))
+    joined = join_on_keys(filled, handed, block, "inner")
     joined = joined.withColumn(column, F.coalesce(column, "_handed"))
     return result.unionByName(joined.drop("_block", "_handed"))
 

@@ -76,7 +76,7 @@ def screened(
 
 def land(rows: DataFrame, table: Table, key: str) -> None:
     """Put ``rows`` in place of the stored rows of each key and day they hold."""
-    table.replace(with_keys(rows, [key, "dt"]), [key, "dt"])
+    table.upsert(with_keys(rows, [key, "dt"]), [key, "dt"])
 
 
 def land_changes(

@@ -164,7 +164,8 @@ WITH {sql.VALID_TRADES},
 ticks AS (SELECT inst_id, ts, arg_max(price, trade_id) AS price FROM valid_trades GROUP BY ALL),
 signed AS (
     SELECT *, ts + 1000 * horizon_s AS horizon_ts
-    FROM valid_trades, (VALUES (60), (300), (3600)) horizons(horizon_s) WHERE side IN ('buy', 'sell')
+    FROM valid_trades, (VALUES (60), (300), (3600)) horizons(horizon_s)
+    WHERE side IN ('buy', 'sell')
 ),
 impacts AS (
     SELECT s.inst_id, dt, horizon_s, qty,
@@ -172,5 +173,6 @@ impacts AS (
     FROM signed s ASOF JOIN ticks t ON s.inst_id = t.inst_id AND s.horizon_ts >= t.ts
 )
 SELECT inst_id, dt, horizon_s, count(*) AS n_trades, count(impact) AS n_matched,
-    sum(impact * qty) / sum(qty) FILTER (impact IS NOT NULL) AS mean_bps, median(impact) AS median_bps
+    sum(impact * qty) / sum(qty) FILTER (impact IS NOT NULL) AS mean_bps,
+    median(impact) AS median_bps
 FROM impacts GROUP BY ALL"""

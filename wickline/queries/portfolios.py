@@ -73,7 +73,8 @@ def stop_and_target_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 STOP_AND_TARGET_OUTCOMES_SQL = f"""
 WITH {sql.RETURNS},
 entries AS (
-    SELECT *, stddev_pop(log_ret) OVER (PARTITION BY inst_id ORDER BY dt ROWS 19 PRECEDING) AS roll_vol
+    SELECT *,
+        stddev_pop(log_ret) OVER (PARTITION BY inst_id ORDER BY dt ROWS 19 PRECEDING) AS roll_vol
     FROM returns QUALIFY place >= 20 AND roll_vol > 1e-6
 ),
 exits AS (
@@ -85,5 +86,6 @@ exits AS (
 )
 SELECT inst_id, dt, roll_vol, CASE
     WHEN gain >= 2 * roll_vol THEN 'target' WHEN gain <= -2 * roll_vol THEN 'stop'
-    WHEN gain IS NOT NULL THEN 'timeout' ELSE 'open' END AS outcome, exit_dt, n_bars, gain AS log_ret
+    WHEN gain IS NOT NULL THEN 'timeout' ELSE 'open' END AS outcome,
+    exit_dt, n_bars, gain AS log_ret
 FROM entries LEFT JOIN exits USING (inst_id, dt)"""

@@ -42,7 +42,8 @@ landed AS (
     SELECT 'candle' AS feed, inst_id AS id, dt, fetched_at::DATE AS since, close AS value
     FROM fetched_candles WHERE bar = '1D'
     QUALIFY rank() OVER (PARTITION BY since, id, dt {sql.NEWEST_RESPONSE}) = 1
-    UNION ALL SELECT 'macro', series_id, dt, fetched_at::DATE AS since, value FROM usable_observations
+    UNION ALL SELECT 'macro', series_id, dt, fetched_at::DATE AS since, value
+    FROM usable_observations
     QUALIFY rank() OVER (PARTITION BY since, series_id, dt {sql.NEWEST_RESPONSE}) = 1
     UNION ALL SELECT 'candle', inst_id, dt, DATE '0001-01-01', close FROM daily_candles
     UNION ALL SELECT 'macro', series_id, dt, DATE '0001-01-01', value FROM macro_observations
@@ -123,7 +124,8 @@ def _outcomes_sql(feed: str, key: str, columns: str, stored: str, new: str) -> s
     SELECT '{feed}' AS feed, {key} AS feed_key, dt, len(new.held) AS n_rows, CASE
         WHEN old.held IS NULL THEN 'added'
         WHEN old.held IS DISTINCT FROM new.held THEN 'changed' ELSE 'unchanged' END AS outcome
-    FROM {days(new)} new LEFT JOIN {days(f"(SELECT {columns} FROM {stored})")} old USING ({key}, dt)"""
+    FROM {days(new)} new
+    LEFT JOIN {days(f"(SELECT {columns} FROM {stored})")} old USING ({key}, dt)"""
 
 
 _CANDLE_OUTCOMES = _outcomes_sql(

@@ -121,7 +121,8 @@ def declare_part(
     draft = f"{name}_draft"
     register_external(spark, draft, table)
     if table.levels:
-        add_partitions(spark, draft, table, roots or dict.fromkeys(table.folders(spark), table.path))
+        roots = roots or dict.fromkeys(table.folders(spark), table.path)
+        add_partitions(spark, draft, table, roots)
     spark.sql(f"ALTER TABLE {quote_name(draft)} RENAME TO {quote_name(name)}")
 
 

@@ -37,7 +37,7 @@ _RECORD = re.compile(r"([0-9]{9})-(.*)\.json")
 class Generation(PartitionedRows):
     """One state of a published table, whose files under ``path`` never change.
 
-    ``build`` names its last whole write. ``updates`` names, for each partition folder changed since,
+    ``build`` names its last whole write. ``updates`` names, for each folder that has changed since,
     the write that holds it now, or none if it lost its rows. Generation 0 has no build and no rows.
     """
 
@@ -263,7 +263,7 @@ class PublishedTable:
 
     def _parts(self, generation: Generation) -> tuple[str, str]:
         """The names of the external tables for a generation's build and for its updates."""
-        build, updates = generation.build, sorted(generation.updates.items())
+        build, updates = [self.path, generation.build], sorted(generation.updates.items())
         return catalog.part_name(self.name, build), catalog.part_name(self.name, build, updates)
 
     def _declare(self, spark: SparkSession, generation: Generation) -> str:

@@ -70,7 +70,7 @@ class PartitionedRows:
         return reduce(DataFrame.where, conditions, self.read(spark, folders))
 
     def covering(self, ranges: DataFrame) -> DataFrame:
-        """The rows of all folders that can hold an id of ``ranges`` from its ``first`` to ``last``."""
+        """The rows of the folders that can hold each id of ``ranges``, ``first`` to ``last``."""
         level = next((level for level in self.levels if level.key in ranges.columns), None)
         by_home = ranges.groupBy(level.text() if level else F.lit(""))
         spans = {row[0]: row[1:] for row in by_home.agg(F.min("first"), F.max("last")).collect()}
@@ -100,12 +100,14 @@ class PartitionedRows:
             found = [
                 folder
                 for folder in files.inside(spark, self.path, found)
-                if folder.rpartition("/")[2].startswith(f"{level.name}=") and keep(values_of(folder))
+                if folder.rpartition("/")[2].startswith(f"{level.name}=")
+                and keep(values_of(folder))
             ]
         return found
 
     def folders_between(self, spark: SparkSession, start: date, end: date) -> list[str]:
         """The folders that can hold a date of a closed range."""
+        self._require_levels()
         return self._folders_within(spark, None, {"": (start, end)})
 
     def folders_touched_by(self, batch: DataFrame) -> list[str]:
@@ -152,11 +154,12 @@ class PartitionedRows:
 
         def overlaps(values: FolderValues) -> bool:
             named = list(zip(self.levels, values))
-            if not (span := next((spans.get(home) for level, home in named if level is by), widest)):
-                return False
+            span = next((spans.get(home) for level, home in named if level is by), widest)
+            if span in (None, (date.min, date.max)):
+                return span is not None
             first, last = (day.isoformat() for day in span)
             periods = (value for level, value in named if level.dated)
-            return span == (date.min, date.max) or all(first[: len(p)] <= p <= last for p in periods)
+            return all(first[: len(period)] <= period <= last for period in periods)
 
         return self.folders(spark, overlaps)
 

@@ -16,7 +16,6 @@ from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -105,8 +104,8 @@ class Table(PartitionedRows):
     ) -> None:
         """For each key in ``batch``, put its rows in place of all stored rows with that key.
 
-        Equal keys must share a folder. A caller who can list the keys without computing the batch
-        passes them as ``touched``, which saves staging it.
+        Equal keys must share a folder, which is rewritten. A caller who can list the keys without
+        computing the batch passes them as ``touched``, which saves staging it.
         """
         if set(keys) == set(self.level_names):
             self.finish_interrupted(batch.sparkSession)
@@ -120,12 +119,25 @@ class Table(PartitionedRows):
 
         self.merge(batch, combine, touched)
 
+    def upsert(self, batch: DataFrame, keys: Sequence[str]) -> None:
+        """Like ``replace``, but a folder is rewritten only for a stored key whose rows differ."""
+        self.finish_interrupted(batch.sparkSession)
+        if set(keys) == set(self.level_names) or not self.has_folders(batch.sparkSession):
+            self.replace(batch, keys)
+            return
+        with (
+            staged(schemas.conform(batch, self.schema), "batch") as batch,
+            staged(self.compare(batch, keys), "outcomes") as compared,
+        ):
+            outcomes = [row.outcome for row in compared.select("outcome").distinct().collect()]
+            self.apply(batch, keys, compared, outcomes)
+
     def apply(
         self, batch: DataFrame, keys: Sequence[str], compared: DataFrame, outcomes: Collection[str]
     ) -> None:
         """Land a batch, given its stored result of ``compare`` and the ``outcomes`` in that.
 
-        Changed keys rewrite their own folders. Added keys go into new files and touch no stored one,
+        Changed keys rewrite their own folders. Added keys go into new files and touch no other,
         and unchanged keys cost nothing. After a stop, comparing and applying again completes it.
         """
 

@@ -46,7 +46,8 @@ def inside(spark: SparkSession, root: str, folders: Sequence[str]) -> list[str]:
     system, _ = _locate(spark, root)
     strings = _java(spark, "org.apache.commons.lang3.StringUtils")
     wanted = strings.split("\0".join(join(root, folder) for folder in folders), "\0")
-    listed = system.listStatus(_java(spark, "org.apache.hadoop.util.StringUtils").stringToPath(wanted))
+    parents = _java(spark, "org.apache.hadoop.util.StringUtils").stringToPath(wanted)
+    listed = system.listStatus(parents)
     paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(listed)
     found = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
     depth = folders[0].count("/") + 2 if folders[0] else 1
