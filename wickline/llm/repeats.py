@@ -7,9 +7,9 @@ anchor form a *passage*, and passages are sharded by anchor.
 
 Only digests travel at first. A passage whose anchor occurs just once holds no repeat. All others go
 to the shards, where induced sorting gives the suffix and common-prefix arrays, which alone decide
-what is removed. Of many copies of a passage two are sorted, and the rest share their result. Anchors
-that neighbour each other in a text get one shard, so that their overlapping passages are sorted
-once, and an anchor with too many passages for one task is split by longer anchors.
+what is removed. Of many copies of a passage two are sorted, and the rest share their result.
+Anchors that neighbour each other in a text get one shard, so that their overlapping passages are
+sorted once, and an anchor with too many passages for one task is split by longer anchors.
 """
 
 import math
@@ -97,6 +97,7 @@ def _with_spans(rows: DataFrame, length: int, shard_bytes: int, memory: int) ->
     search = _Search(length, max(length // 3, 8), shard_bytes, memory)
     with Workspace(rows.sparkSession, "repeats") as work:
         spans = work.keep(_merged(_repeats(work, texts, search)))
+    spans = broadcast_if_small(spans, spans.agg(F.sum(F.size("spans"))).first()[0] or 0)
     return rows.join(spans, "key", "left").withColumn("spans", F.coalesce("spans", F.array()))
 
 
