@@ -23,7 +23,7 @@ from wickline.functions.numeric import is_finite
 from wickline.llm import corpus, words
 from wickline.support.skew import salted_join
 
-_BLOCK_ROWS = 1024
+_BLOCK_ROWS = 512
 _MOST_ENTRIES = 256
 
 
@@ -114,35 +114,35 @@ def walsh_hadamard(parts: np.ndarray) -> np.ndarray:
 def nearest_entries(parts: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each part, the lowest index among its nearest entries, and their squared distance.
 
-    All entries get the first quarter of the coefficients. Whenever the number of coefficients has
-    doubled, the leading entry is measured in full, which tightens the bound on all the others.
+    All entries get the first half of the coefficients. The one that leads then is measured in full,
+    which bounds the others, and those that exceed the bound drop out after every further eighth.
     """
     largest = max(int(np.abs(values).max(initial=0)) for values in (parts, entries))
-    exact = np.int64 if (4 * parts.shape[1] * largest) ** 2 < 2**63 else object
-    ours, theirs = (walsh_hadamard(values.astype(exact)).T.copy() for values in (parts, entries))
-    size, each = len(ours), np.arange(len(parts))
-
-    def whole_sums(chosen: np.ndarray) -> np.ndarray:
-        return ((ours - theirs[:, chosen]) ** 2).sum(axis=0)
-
-    def leaders() -> np.ndarray:
-        least = np.minimum.reduceat(sums, part.searchsorted(each))
-        tied = np.flatnonzero(sums == least[part])
-        return tied[part[tied].searchsorted(each)]
-
-    n_shared = max(size // 4, 1)
-    sums = sum((ours[k, :, None] - theirs[k]) ** 2 for k in range(n_shared))
-    bound = whole_sums(sums.argmin(axis=1))
-    part, entry = np.nonzero(sums <= bound[:, None])
-    sums = sums[part, entry]
-    for k in range(n_shared, size):
-        if k == 2 * n_shared:
-            bound = np.minimum(bound, whole_sums(entry[leaders()]))
-        sums += (ours[k].take(part) - theirs[k].take(entry)) ** 2
+    most = 2 * (2 * parts.shape[1] * largest) ** 2
+    exact = np.int32 if most < 2**31 else np.int64 if most < 2**63 else object
+    coefficients = walsh_hadamard(np.concatenate([parts, entries]).astype(exact)).T.copy()
+    ours, theirs = np.hsplit(coefficients, [len(parts)])
+    size = len(coefficients)
+
+    n_shared, step = max(size // 2, 1), max(size // 8, 1)
+    sums, squares = (np.zeros((len(parts), len(entries)), exact) for _ in range(2))
+    for k in range(n_shared):
+        np.subtract(ours[k, :, None], theirs[k], out=squares)
+        sums += np.square(squares, out=squares)
+    bound = ((ours - theirs[:, sums.argmin(axis=1)]) ** 2).sum(axis=0, dtype=exact)
+    alive = np.flatnonzero(sums <= bound[:, None])
+    part, sums = alive // len(entries), sums.take(alive)
+    entry = alive - part * len(entries)
+    for first in range(n_shared, size, step):
+        for k in range(first, first + step):
+            sums += (ours[k].take(part) - theirs[k].take(entry)) ** 2
         alive = np.flatnonzero(sums <= bound.take(part))
         part, entry, sums = part.take(alive), entry.take(alive), sums.take(alive)
-    best = leaders()
-    return entry[best], (sums[best] // size).astype(np.int64)
+
+    each = np.arange(len(parts))
+    least = np.minimum.reduceat(sums, part.searchsorted(each))
+    tied = np.flatnonzero(sums == least[part])
+    return entry[tied[part[tied].searchsorted(each)]], (least // size).astype(np.int64)
 
 
 def _is_usable() -> Column:
