@@ -101,6 +101,16 @@ def fit_toxicity(
         )
         for of_class in (labels.where(F.col("label").cast("int") == label) for label in (0, 1))
     ]
+    return _fit_sample(texts, totals, n_landmarks)
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Per document: ``doc_id`` and its ``score``. A null or empty text scores as a clean word."""
+    return corpus.texts(docs).select("doc_id", model.score(docs.sparkSession).alias("score"))
+
+
+def _fit_sample(texts: list[list[str]], totals: dict[int, int], n_landmarks: int) -> ToxicityModel:
+    """The model of the sampled clean and toxic ``texts``, given the ``totals`` of their labels."""
     is_toxic = np.repeat([False, True], [*map(len, texts)])
     sample = _read(pa.array(texts[0] + texts[1], pa.large_string()))
     _, first, word = np.unique(sample.hashes, return_index=True, return_inverse=True)
@@ -134,11 +144,6 @@ def fit_toxicity(
     return ToxicityModel(of_characters, of_words, curve)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Per document: ``doc_id`` and its ``score``. A null or empty text scores as a clean word."""
-    return corpus.texts(docs).select("doc_id", model.score(docs.sparkSession).alias("score"))
-
-
 class _Reading(NamedTuple):
     """The words of some texts, each with its hash, its text's number and its sentence's.
 
