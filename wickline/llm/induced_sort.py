@@ -227,7 +227,7 @@ def common_prefix(
         is_whole = same[:, 0] & (first == 0)
         lengths[equal] += np.where(is_whole, step, first)
         equal, done = equal[is_whole], done + step
-        step = max(min(4 * step, 8 * MEMORY_ROWS // (len(equal) + 1)), 8)
+        step = max(min(step * step // 2, 8 * MEMORY_ROWS // (len(equal) + 1)), 8)
     return lengths
 
 
@@ -240,7 +240,10 @@ def _windows(text: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
         if not is_cut.all():
             windows[~is_cut] = _windows(text, starts[~is_cut], size)
         return windows
-    return np.lib.stride_tricks.sliding_window_view(text, size)[starts]
+    # As one opaque item, a window is copied in a single step.
+    item = f"V{size * text.itemsize}"
+    items = np.ndarray(len(text) - size + 1, item, text, strides=text.strides)
+    return items[starts].view(text.dtype).reshape(len(starts), size)
 
 
 def _neighbours(
@@ -263,6 +266,15 @@ def _stable_order(keys: np.ndarray) -> np.ndarray:
     return np.sort(keys.astype(np.int64) << shift | np.arange(len(keys))) & (1 << shift) - 1
 
 
+def _dense_ranks(keys: np.ndarray) -> tuple[np.ndarray, int]:
+    """Each key's place among the distinct keys, and the number of those."""
+    has_room = int(keys.max()).bit_length() + len(keys).bit_length() < 64
+    order = _stable_order(keys) if has_room else np.argsort(keys)
+    ordered, ranks = keys.take(order), np.zeros(len(keys), np.int64)
+    ranks[order[1:]] = (ordered[1:] != ordered[:-1]).cumsum()
+    return ranks, int(ranks[order[-1]]) + 1
+
+
 def _number_type(text: np.ndarray) -> type:
     return np.int32 if len(text) < 1 << 29 else np.int64
 
@@ -327,10 +339,13 @@ def _completed(rows: np.ndarray, induce: Callable, tags: _NoTags) -> np.ndarray:
         return rows
     block, successor = np.concatenate(waves), np.concatenate(successors)
     places = np.append(tags.places(rows), np.full(len(block) - len(rows), len(rows)))
-    ranks = np.unique(block[:, KEY].astype(np.int64) * len(block) + places, return_inverse=True)[1]
+    ranks, n_ranks = _dense_ranks(block[:, KEY].astype(np.int64) * len(block) + places)
     for _ in range((len(waves) - 1).bit_length()):
-        ranks = np.unique(ranks * len(block) + ranks[successor], return_inverse=True)[1]
-        successor = successor[successor]
+        n_coarser = n_ranks
+        ranks, n_ranks = _dense_ranks(ranks * len(block) + ranks.take(successor))
+        if n_ranks in (n_coarser, len(block)):
+            break
+        successor = successor.take(successor)
     block[:, TAG] = ranks
     return block.take(_stable_order(ranks), axis=0)
 

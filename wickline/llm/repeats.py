@@ -31,6 +31,8 @@ SHARD_BYTES = 1 << 20
 _CHUNK_BYTES = 1 << 17
 _REGION_BYTES = 4096
 _MOST_STRINGS = 512
+# Neighbouring passages overlap about threefold, and a shard holds their bytes once.
+_PASSAGES_PER_BYTE = 3
 _CROWDED = -1
 _SEPARATOR = 1
 _SPANS = "key long, start long, end long"
@@ -151,7 +153,7 @@ def _repeats(work: Workspace, texts: DataFrame, search: _Search) -> DataFrame:
         return shared.select("key", "start", "end").limit(0)
 
     # A region has some dozens of anchors, so only small groups may follow theirs into one shard.
-    n_shards = math.ceil(n_bytes / search.shard_bytes)
+    n_shards = math.ceil(n_bytes / _PASSAGES_PER_BYTE / search.shard_bytes)
     home = F.when(F.col("n_bytes") <= search.shard_bytes // 64, F.col("region"))
     shard = F.pmod(F.coalesce(home, "anchor"), F.lit(n_shards)).cast("int")
     has_crowded = most_bytes > search.shard_bytes and search.anchor_bytes < search.length
