@@ -90,6 +90,7 @@ def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
         strict=args.strict,
         run_id=args.run_id,
         land_only=args.land_only,
+        incremental=args.incremental,
         retry_delay_s=args.retry_delay,
     )
     return store.quality_report().read(spark)
@@ -97,10 +98,11 @@ def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _run_days(spark: SparkSession, args: Arguments) -> DataFrame:
     store, payloads = _store(spark, args), _both_feeds(spark, args)
+    options = {"series": args.series, "rows": args.rows, "incremental": args.incremental}
     if args.day:
-        ledger.run_day(store, args.day, *payloads, series=args.series, rows=args.rows)
+        ledger.run_day(store, args.day, *payloads, **options)
     else:
-        ledger.catch_up(store, *payloads, series=args.series, rows=args.rows)
+        ledger.catch_up(store, *payloads, **options)
     return ledger.ledger_table(store).read(spark).orderBy("run_dt", ascending=False)
 
 
@@ -259,6 +261,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     added.add_argument("candle_responses")
     added.add_argument("observation_responses")
+    added.add_argument("--incremental", action="store_true", help="rewrite only what has changed")
     scope = added.add_mutually_exclusive_group()
     scope.add_argument("--instrument", action="append", help="limit gold to these; default all")
     scope.add_argument(
@@ -274,6 +277,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     added.add_argument("candle_responses")
     added.add_argument("observation_responses")
+    added.add_argument("--incremental", action="store_true", help="rewrite only what has changed")
     added.add_argument("--day", type=date.fromisoformat, help="only this UTC day; default all")
 
     command("publish", _publish, "Rebuild silver and gold from raw as it is.", store, features)

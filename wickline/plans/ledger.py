@@ -43,6 +43,7 @@ def run_day(
     *,
     series: str = defaults.VOLATILITY_INDEX,
     rows: int = defaults.VOLATILITY_ROWS,
+    incremental: bool = False,
 ) -> None:
     """Do the daily run over the responses fetched on a UTC day, and enter it in the ledger.
 
@@ -51,7 +52,7 @@ def run_day(
     """
     run, is_due = Run(store, run_dt.isoformat()), _fetched_on(run_dt)
     payloads = candle_payloads.where(is_due), observation_payloads.where(is_due)
-    refresh(store, *payloads, series=series, rows=rows, run_id=run.run_id)
+    refresh(store, *payloads, series=series, rows=rows, run_id=run.run_id, incremental=incremental)
 
     def enter() -> None:
         candles, macro = (Intake(**run.noted(f.name)) for f in (CANDLE_FEED, OBSERVATION_FEED))

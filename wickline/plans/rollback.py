@@ -24,6 +24,7 @@ def roll_back(store: Store, run_id: str, *, partly: bool = False) -> None:
     cannot be resumed afterwards. If the run's changes were logged, so is their reversal.
 
     If one of its tables has been rebuilt since, nothing is done, or with ``partly`` all but that.
+    A later incremental run counts as a rebuild.
     """
     spark, run, undo = store.spark, Run(store, run_id), undo_id(run_id)
     made = [(table, table.made_by(spark, run_id)) for table in store.published_tables()]
@@ -31,7 +32,8 @@ def roll_back(store: Store, run_id: str, *, partly: bool = False) -> None:
     replaced = {}
     for table, generation in made:
         if not table.made_by(spark, undo):
-            if (current := table.current(spark)).build == generation.build:
+            current = table.current(spark)
+            if (current.build, current.caught_up) == (generation.build, generation.caught_up):
                 replaced[table.name] = table.generation(spark, generation.number - 1)
                 replaced[table.name].require_files(spark)
             elif not partly:

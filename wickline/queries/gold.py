@@ -3,8 +3,10 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wickline import defaults, schemas
+from wickline.functions.dates import DAY_MS
 from wickline.operators import features, quality
 from wickline.plans import change_log, incremental, layers
 from wickline.plans.refresh import refresh
@@ -72,6 +74,19 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 DAILY_REFRESH_SQL = f"WITH {_REFRESHED_GOLD} SELECT {sql.GOLD_COLUMNS} FROM gold"
 
 
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold after a published store has taken the last day's responses in an incremental run."""
+    store, feeds = _store_with_history(spark, data_dir), exported_payloads(spark, data_dir)
+    day = F.floor(F.unix_millis("fetched_at") / DAY_MS)
+    last = max(feed.agg(F.max(day)).first()[0] or 0 for feed in feeds)
+    for is_due in (day < last, day == last):
+        refresh(store, *(feed.where(is_due) for feed in feeds), incremental=True)
+    return store.gold().read_by_name(spark)
+
+
+INCREMENTAL_REFRESH_SQL = DAILY_REFRESH_SQL
+
+
 def refresh_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality report that the daily run ends with."""
     return refresh(_store_with_history(spark, data_dir), *exported_payloads(spark, data_dir))

@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,8 @@ from wickline.support import files
 
 _RECORD = re.compile(r"([0-9]{9})-(.*)\.json")
 
+Origin = Mapping[str, Any]
+
 
 @dataclass(frozen=True)
 class Generation(PartitionedRows):
@@ -39,12 +42,16 @@ class Generation(PartitionedRows):
 
     ``build`` names its last whole write. ``updates`` names, for each folder that has changed since,
     the write that holds it now, or none if it lost its rows. Generation 0 has no build and no rows.
+    ``origin`` says what exactly the rows were derived from, if that is known. ``caught_up`` is the
+    number of the latest generation since the build that took the place of a rebuild.
     """
 
     number: int = 0
     run_id: str = ""
     build: str | None = None
     updates: Mapping[str, str | None] = field(default_factory=dict)
+    origin: Origin = field(default_factory=dict)
+    caught_up: int = 0
 
     @property
     def writes(self) -> set[str]:
@@ -69,9 +76,19 @@ class Generation(PartitionedRows):
         """The rows as they were before any update."""
         return PartitionedRows(files.join(self.path, self.build), self.schema, self.levels)
 
+    def replaced_by(self, batch: DataFrame, keys: Sequence[str]) -> tuple[list[str], DataFrame]:
+        """The folders of ``batch``, a cheap read, and their rows once it has replaced its keys."""
+        folders, outgoing = self.folders_touched_by(batch), batch.select(*keys).distinct()
+        kept = self.read(batch.sparkSession, folders).join(outgoing, list(keys), "left_anti")
+        return folders, kept.unionByName(schemas.conform(batch, self.schema))
+
+    def missing_writes(self, spark: SparkSession) -> set[str]:
+        """The folders that this generation reads and that have been expired."""
+        return self.writes - set(files.children(spark, self.path))
+
     def require_files(self, spark: SparkSession) -> None:
         """Fail if a folder was expired, since the rest would pass for the whole."""
-        if missing := self.writes - set(files.children(spark, self.path)):
+        if missing := self.missing_writes(spark):
             raise FileNotFoundError(f"generation {self.number} needs {missing} in {self.path}")
 
     def _scan(self, spark: SparkSession, folders: Sequence[str] | None) -> DataFrame:
@@ -139,7 +156,13 @@ class PublishedTable:
         """The rows as users of the catalog get them."""
         return spark.table(catalog.quote_name(self.name)).select(*self.schema.names)
 
-    def overwrite(self, rows: DataFrame, run_id: str = "", ids: DataFrame | None = None) -> None:
+    def overwrite(
+        self,
+        rows: DataFrame,
+        run_id: str = "",
+        ids: DataFrame | None = None,
+        origin: Origin | None = None,
+    ) -> None:
         """Publish ``rows`` as the whole table, unless the run has published it already.
 
         ``ids`` may stand in for the rows when the buckets are chosen, if it is cheaper to read.
@@ -149,24 +172,31 @@ class PublishedTable:
             self.point_name(spark)
             return
         levels = self.sizing.fit(self.levels, rows if ids is None else ids)
-        with self.building(spark, bucket_count(levels), run_id) as path:
+        with self.building(spark, bucket_count(levels), run_id, origin) as path:
             Table(path, self.schema, levels, self.sort_by).create(rows)
 
     @contextmanager
-    def building(self, spark: SparkSession, n_buckets: int, run_id: str = "") -> Iterator[str]:
+    def building(
+        self, spark: SparkSession, n_buckets: int, run_id: str = "", origin: Origin | None = None
+    ) -> Iterator[str]:
         """A new path to write the whole table to. It is published if the block succeeds."""
         number, levels = self.current(spark).number + 1, with_buckets(self.levels, n_buckets)
         with self._new_write(spark) as build:
             yield files.qualify(spark, files.join(self._builds, build))
         made = Generation(self._builds, self.schema, levels, self.sort_by, number, run_id, build)
-        self._publish(spark, made)
+        self._publish(spark, replace(made, origin=origin or {}))
 
     def replace(self, batch: DataFrame, keys: Sequence[str]) -> None:
         """For each key in ``batch``, a cheap read, put its rows in place of the stored ones."""
-        old, outgoing = self.current(batch.sparkSession), batch.select(*keys).distinct()
-        folders = old.folders_touched_by(batch)
-        kept = old.read(batch.sparkSession, folders).join(outgoing, list(keys), "left_anti")
-        self._update(old, folders, kept.unionByName(schemas.conform(batch, self.schema)))
+        old = self.current(batch.sparkSession)
+        self._update(old, *old.replaced_by(batch, keys))
+
+    def catch_up(
+        self, old: Generation, folders: Sequence[str], rows: DataFrame, run_id: str, origin: Origin
+    ) -> None:
+        """In place of a rebuild from ``origin``, put ``rows`` where ``old`` has ``folders``."""
+        stated = {"run_id": run_id, "origin": origin, "caught_up": old.number + 1}
+        self._publish(rows.sparkSession, replace(self._updated(old, folders, rows), **stated))
 
     def replace_between(self, rows: DataFrame, start: date, end: date) -> None:
         """Put the ``rows`` dated in a closed range in place of all stored rows in that range."""
@@ -224,6 +254,8 @@ class PublishedTable:
             run_id=run_id,
             build=stated["build"],
             updates=stated["updates"],
+            origin=stated.get("origin", {}),
+            caught_up=stated.get("caught_up", 0),
         )
 
     @contextmanager
@@ -236,17 +268,20 @@ class PublishedTable:
             raise
 
     def _update(self, old: Generation, folders: Sequence[str], rows: DataFrame) -> None:
-        """Publish ``old`` with ``rows`` in place of its ``folders``. They are written just once."""
-        spark = rows.sparkSession
-        if not old.build:
+        if old.build:
+            self._publish(rows.sparkSession, self._updated(old, folders, rows))
+        else:
             self.overwrite(rows)
-            return
+
+    def _updated(self, old: Generation, folders: Sequence[str], rows: DataFrame) -> Generation:
+        """``old`` with ``rows`` in place of its ``folders``. They are written just once."""
+        spark = rows.sparkSession
         with self._new_write(spark) as write:
             written = Table(files.join(self._builds, write), old.schema, old.levels, old.sort_by)
             written.create(rows)
         changed = dict.fromkeys(folders) | dict.fromkeys(written.folders(spark), write)
         updates = {**old.updates, **changed}
-        self._publish(spark, replace(old, number=old.number + 1, run_id="", updates=updates))
+        return replace(old, number=old.number + 1, run_id="", updates=updates, origin={})
 
     def _publish(self, spark: SparkSession, new: Generation) -> None:
         if self.current(spark).number != new.number - 1:
@@ -254,6 +289,8 @@ class PublishedTable:
         stated = {
             "build": new.build,
             "updates": dict(new.updates),
+            "origin": dict(new.origin),
+            "caught_up": new.caught_up,
             "n_buckets": bucket_count(new.levels),
             "schema": new.schema.jsonValue(),
         }

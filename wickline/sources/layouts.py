@@ -56,20 +56,22 @@ class Sizing:
     """How many buckets a table gets when it is written whole.
 
     They grow with the ids, so that reading or correcting one id costs the same in any universe.
-    More ``ids_per_bucket`` give fewer and larger files, and ``most`` bounds the folders.
+    More ``ids_per_bucket`` give fewer and larger files, and ``most`` bounds the folders. The count
+    is then rounded up to a ``multiple_of`` another table's, so that their buckets nest.
     """
 
     ids_per_bucket: int = 256
     least: int = 2
     most: int = 4096
+    multiple_of: int = 1
 
     def fit(self, levels: tuple[Level, ...], rows: DataFrame) -> tuple[Level, ...]:
         """The levels with enough buckets for the ids in ``rows``, which one sketch counts."""
         if not (hashed := [level.key for level in levels if level.n_buckets]):
             return levels
         n_ids = rows.agg(F.approx_count_distinct(hashed[0], 0.1)).first()[0]
-        needed = min(math.ceil(n_ids / self.ids_per_bucket), self.most)
-        return with_buckets(levels, max(needed, self.least))
+        needed = max(min(math.ceil(n_ids / self.ids_per_bucket), self.most), self.least)
+        return with_buckets(levels, math.ceil(needed / self.multiple_of) * self.multiple_of)
 
 
 def by_period(period: str, day: Callable[[], Column] = lambda: F.col("dt")) -> Level:

@@ -24,6 +24,11 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(configuration), location
 
 
+def hadoop_setting(spark: SparkSession, name: str) -> str | None:
+    """A storage setting as the session's readers and writers see it."""
+    return spark._jsparkSession.sessionState().newHadoopConf().get(name)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = _locate(spark, path)
