@@ -10,7 +10,7 @@ one ranged read can fetch. A store is a folder of:
 - ``header/``: one Parquet row with the dictionary, its hash and the id width. It is written last.
 
 Tasks write shards under fresh names and only the committed index refers to them, so a failed or
-repeated task leaves nothing that is ever read. Executors reach the shards through PyArrow.
+repeated task leaves nothing that is ever read. Executors reach the shards by ``task_files``.
 """
 
 import hashlib
@@ -19,17 +19,15 @@ import uuid
 from collections.abc import Iterable, Iterator
 from itertools import chain, groupby, pairwise
 from typing import NamedTuple
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wickline.llm import corpus, tokens
+from wickline.llm import corpus, task_files, tokens
 from wickline.support import files
 from wickline.support.scratch import Workspace
 from wickline.support.skew import broadcast_if_small, shuffle_partitions
@@ -89,13 +87,14 @@ def write_tokens(
     arrays = sorted(bytes(row.ids) for row in sample.mapInArrow(serialize, "ids binary").collect())
     codec = untrained._replace(dictionary=_train(arrays, dictionary_bytes))
     folder = files.qualify(spark, files.join(path, "shards"))
+    storage = task_files.storage_of(spark, folder)
 
     def write_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = corpus.slices(batches)
         if (first := next(parts, None)) is None:
             return
         name = f"{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}.bin"
-        system, location = _locate(folder)
+        system, location = storage.locate(folder)
         system.create_dir(location)
         compressor = zstandard.ZstdCompressor(_LEVEL, write_checksum=True, **codec.options())
         with system.open_output_stream(f"{location}/{name}") as shard:
@@ -146,9 +145,10 @@ def read_tokens(spark: SparkSession, path: str, doc_ids: list[int] | None = None
     if codec.digest.hex() != header.dictionary_sha256:
         raise ValueError(f"the dictionary of {path} does not match its hash")
     folder = files.qualify(spark, files.join(path, "shards"))
+    storage = task_files.storage_of(spark, folder)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, location = _locate(folder)
+        system, location = storage.locate(folder)
         decompressor = zstandard.ZstdDecompressor(**codec.options())
         for entries in chain.from_iterable(map(_adjacent, batches)):
             name, offsets = entries["file"][0].as_py(), entries["offset"].to_numpy()
@@ -204,11 +204,3 @@ def _train(arrays: list[bytes], size: int) -> bytes:
     if len(arrays) < _FEWEST_SAMPLES or sum(map(len, arrays)) <= size:
         return b"".join(arrays)[:size]
     return zstandard.train_dictionary(size, arrays, k=200, d=6, level=_LEVEL).as_bytes()
-
-
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """PyArrow's file system and path for a qualified Hadoop path."""
-    scheme, _, rest = uri.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), rest
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
