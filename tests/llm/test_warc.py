@@ -5,12 +5,14 @@ import hashlib
 import random
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.samples import in_order, prose
 from wickline.llm import queries, warc
+from wickline.llm.task_files import RangedBytes
 from wickline.llm.warc_records import Gap, Record, labelled_digest, record_bytes, salvage
 from wickline.support.skew import BROADCAST_ROWS_SETTING, GROUP_ROWS_SETTING
 
@@ -19,6 +21,8 @@ PAYLOADS = [b"%d \x1f\x8b\x08 WARC/1.1\r\n\r\n " % n + prose(n, 30).encode() for
 FIELDS = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:x>", "WARC-Date": "2024-01-01T00:00:00Z"}
 PLAIN = [record_bytes(FIELDS, payload) for payload in PAYLOADS]
 PACKED = [gzip.compress(record, mtime=0) for record in PLAIN]
+QUOTING = record_bytes(FIELDS, PLAIN[0] + b"between" + PACKED[1] + PLAIN[2])
+PARTS = [*PLAIN[:2], *PACKED[:2], QUOTING, gzip.compress(QUOTING, 0), PACKED[2][:50], bytes(700)]
 
 
 def pages_of(spark, rows):
@@ -67,6 +71,40 @@ def test_every_untouched_record_survives_any_damage(members, place, n_lost, nois
         start += len(member)
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.sampled_from(PARTS), max_size=8), st.integers(7, 2000))
+def test_ranges_give_what_one_pass_gives_wherever_they_are_cut(parts, size):
+    data, found = b"".join(parts), []
+    for first in range(0, len(data), size):
+        read_to = found[-1].end if found else 0
+        items = salvage(RangedBytes(pa.BufferReader(data)), first, first + size)
+        found += [item for item in items if item.start >= read_to]
+    assert found == list(salvage(data))
+
+
+def test_large_archives_are_read_in_ranges_with_the_same_result(spark, tmp_path):
+    long_header = record_bytes(FIELDS | {"Note": "n" * 70_000}, b"payload")
+    parts = [b"junk", *random.Random(1).choices(PARTS, k=200), long_header, bytes(50_000), PLAIN[0]]
+    (tmp_path / "large é%20.warc").write_bytes(b"".join(parts))
+    (tmp_path / "small.warc.gz").write_bytes(PACKED[0])
+    whole = warc.scan_archives(spark, str(tmp_path)).collect()
+    ranged = warc.scan_archives(spark, str(tmp_path), split_bytes=600).collect()
+    assert sorted(ranged, key=lambda row: row[:3]) == sorted(whole, key=lambda row: row[:3])
+    assert sum(row.end - row.start for row in ranged) == sum(map(len, parts)) + len(PACKED[0])
+    assert b"payload" in [row.payload for row in ranged]
+
+
+def test_a_long_gap_is_quarantined_in_pieces(spark, tmp_path):
+    (tmp_path / "holed.warc.gz").write_bytes(PACKED[0] + bytes(warc.GAP_BYTES + 5) + PACKED[1])
+    found = warc.scan_archives(spark, str(tmp_path), split_bytes=1 << 20).orderBy("start")
+    assert found.selectExpr("damage", "octet_length(payload)").collect() == [
+        (None, len(PAYLOADS[0])),
+        ("header", warc.GAP_BYTES),
+        ("header", 5),
+        (None, len(PAYLOADS[1])),
+    ]
+
+
 def test_an_archive_packed_as_a_whole_is_salvaged_inside():
     data = gzip.compress(PLAIN[0] + PLAIN[1][:40] + PLAIN[2] + b"junk" + PLAIN[3])
     items = list(salvage(data))

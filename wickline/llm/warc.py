@@ -4,7 +4,8 @@ Each record is a gzip member of its own, so damage costs only the records it tou
 skips to the next sound record and reports the bytes in between as a gap.
 
 Archives go through Spark's own writers and readers. They therefore reach every file system that the
-session does, and a failed or repeated task leaves no archive behind.
+session does, and a failed or repeated task leaves no archive behind. A large archive is read
+in ranges by many tasks, each of which finds its first record by the search that follows damage.
 """
 
 import base64
@@ -19,18 +20,21 @@ from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wickline.llm import corpus, warc_records
-from wickline.llm.warc_records import Gap, Record
+from wickline.llm import corpus, task_files, warc_records
+from wickline.llm.warc_records import Archive, Gap, Record
 from wickline.support import files
 from wickline.support.scratch import Workspace
-from wickline.support.skew import broadcast_if_small, salted_join
+from wickline.support.skew import broadcast_if_small, salted_join, spread
 
 log = logging.getLogger(__name__)
 
+SPLIT_BYTES = 64 << 20
+GAP_BYTES = 16 << 20
+
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = (
     b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
@@ -113,40 +117,48 @@ def write_archives(
             files.move(spark, files.join(path, name), files.join(path, archive))
 
 
-def scan_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
+def scan_archives(
+    spark: SparkSession, path: str, payloads: bool = True, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
     """A row per record and per gap of the ``.warc`` and ``.warc.gz`` files under a path.
 
     ``archive``, ``start`` and ``end`` place a row's bytes. A gap has the failed check as ``damage``
-    and its bytes as ``payload``. A record has a null ``damage``, and its ``payload_bytes`` and
-    hexadecimal SHA-1 ``payload_digest`` are those of the full payload, also for a revisit. Without
-    ``payloads`` that column is null. A task holds one archive in memory at a time.
+    and its bytes as ``payload``, in rows of up to ``GAP_BYTES``. A record has a null ``damage``,
+    and its ``payload_bytes`` and hexadecimal SHA-1 ``payload_digest`` are those of the full
+    payload, also for a revisit. Without ``payloads`` that column is null.
+
+    An archive of more than ``split_bytes`` is read in ranges of that size, with the same result and
+    one gzip member in memory at a time. On a file system that PyArrow lacks it is held whole.
     """
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, size = [], 0
         for batch in batches:
             for archive, content in zip(batch["path"].to_pylist(), batch["content"]):
                 data = content.as_py()
-                for item in warc_records.salvage(data):
-                    row = _gap_row(item, data) if isinstance(item, Gap) else _record_row(item)
-                    size += len(row["payload"]) + 512
-                    row |= {"archive": archive, "start": item.start, "end": item.end}
-                    rows.append(row if payloads else row | {"payload": None})
-                    if size >= corpus.SLICE_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, _SCANNED)
-                        rows, size = [], 0
-        yield pa.RecordBatch.from_pylist(rows, _SCANNED)
+                yield from _as_batches(archive, data, warc_records.salvage(data), payloads)
 
-    reader = spark.read.format("binaryFile")
+    def scan_whole(chosen: DataFrame) -> DataFrame:
+        return chosen.select("path", "content").mapInArrow(scan, from_arrow_schema(_SCANNED))
+
+    reader, is_large = spark.read.format("binaryFile"), F.col("length") > split_bytes
     archives = reader.load(path, pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    return archives.select("path", "content").mapInArrow(scan, from_arrow_schema(_SCANNED))
+    large = archives.where(is_large).select(F.col("path").alias("archive"), "length")
+    storage = task_files.storage_of(spark, files.qualify(spark, path))
+    if not storage.is_reachable or large.isEmpty():
+        return scan_whole(archives)
+    in_ranges = _scan_ranges(large, storage, split_bytes, payloads)
+    return scan_whole(archives.where(~is_large)).unionByName(in_ranges)
 
 
 def salvage_archives(
-    spark: SparkSession, path: str, output: str, payloads: bool = True
+    spark: SparkSession,
+    path: str,
+    output: str,
+    payloads: bool = True,
+    split_bytes: int = SPLIT_BYTES,
 ) -> Salvaged:
     """Read archives once into a new folder, with the records and the gaps in a subfolder each."""
-    scanned = scan_archives(spark, path, payloads)
+    scanned = scan_archives(spark, path, payloads, split_bytes)
     outcome = F.when(F.col("damage").isNull(), "record").otherwise("quarantine")
     scanned = scanned.withColumn("outcome", outcome)
     scanned.write.partitionBy("outcome").parquet(output)
@@ -173,6 +185,51 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return others.unionByName(filled)
 
 
+def _scan_ranges(
+    archives: DataFrame, storage: task_files.Storage, size: int, payloads: bool
+) -> DataFrame:
+    """The rows of large archives, each range of ``size`` bytes read on its own.
+
+    A range that begins inside a record may take one quoted there for real. So its rows count only
+    from where the ranges before it have read to, which one row per range settles.
+    """
+
+    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for archive, first in (row.values() for batch in batches for row in batch.to_pylist()):
+            system, location = storage.locate(archive)
+            with system.open_input_file(location) as file:
+                data = task_files.RangedBytes(file)
+                items = warc_records.salvage(data, first, first + size)
+                for rows in _as_batches(archive, data, items, payloads):
+                    yield rows.append_column("first", pa.repeat(first, rows.num_rows))
+
+    firsts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(size))
+    ranges = spread(archives.select("archive", F.explode(firsts).alias("first")))
+    with Workspace(archives.sparkSession, "warc-ranges") as work:
+        rows = work.keep(ranges.mapInArrow(scan, from_arrow_schema(_SCANNED).add("first", "long")))
+        ends = rows.groupBy("archive", "first").agg(F.max("end").alias("end"))
+        in_order = Window.partitionBy("archive").orderBy("first")
+        read_to = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        reached = work.keep(ends.select("archive", "first", read_to.alias("read_to")))
+    placed = rows.join(broadcast_if_small(reached), ["archive", "first"])
+    return placed.where("start >= coalesce(read_to, 0)").select(*_SCANNED.names)
+
+
+def _as_batches(
+    archive: str, data: Archive, items: Iterable[Record | Gap], payloads: bool
+) -> Iterator[pa.RecordBatch]:
+    rows, size = [], 0
+    for item in items:
+        for row in _gap_rows(item, data) if isinstance(item, Gap) else [_record_row(item)]:
+            size += len(row["payload"]) + 512
+            rows.append(row | {"archive": archive, "payload": row["payload"] if payloads else None})
+            if size >= corpus.SLICE_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, _SCANNED)
+                rows, size = [], 0
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows, _SCANNED)
+
+
 def _revisits(work: Workspace, rows: DataFrame, least_bytes: int) -> DataFrame:
     """The ``key`` of each revisit, with the ``original``'s id and key. Only digests are moved."""
     large = rows.where(F.octet_length("text") >= least_bytes)
@@ -220,8 +277,10 @@ def _as_line(members: bytes) -> pa.RecordBatch:
     return pa.record_batch({"line": [closed[:-1]]})
 
 
-def _gap_row(gap: Gap, data: bytes) -> dict:
-    return {"damage": gap.reason, "payload": data[gap.start : gap.end]}
+def _gap_rows(gap: Gap, data: Archive) -> Iterator[dict]:
+    for start in range(gap.start, gap.end, GAP_BYTES):
+        end = min(start + GAP_BYTES, gap.end)
+        yield {"start": start, "end": end, "damage": gap.reason, "payload": data[start:end]}
 
 
 def _record_row(record: Record) -> dict:
@@ -232,6 +291,8 @@ def _record_row(record: Record) -> dict:
         stated = re.fullmatch("sha1:([A-Z2-7]{32})", fields.get("warc-payload-digest", ""))
         size, digest = length and int(length[1]), stated and base64.b32decode(stated[1]).hex()
     return {
+        "start": record.start,
+        "end": record.end,
         "record_type": fields["warc-type"],
         "record_id": fields["warc-record-id"],
         "date": fields["warc-date"],

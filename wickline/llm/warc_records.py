@@ -7,6 +7,8 @@ import zlib
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
+from wickline.llm.task_files import RangedBytes
+
 # A Spark value holds under 2 GiB, and a small member can inflate to far more.
 LARGEST_MEMBER = 1 << 30
 
@@ -17,6 +19,10 @@ _HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:[\w.-]+:[^\r\n]*\r\n(?:[ \t][^\r\n]*
 _MANDATORY = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 _ALGORITHMS = ("sha1", "sha256", "sha512", "md5")
 _FEED_BYTES = 1 << 14
+_LONGEST_START = len(b"WARC/1.1\r\n")
+_LARGEST_HEADER = 1 << 26
+
+Archive = bytes | RangedBytes
 
 
 class Record(NamedTuple):
@@ -56,33 +62,58 @@ def record_bytes(fields: Mapping[str, object], block: bytes) -> bytes:
     return b"".join([f"WARC/1.1\r\n{lines}\r\n".encode(), block, _BLANK_LINE])
 
 
-def salvage(data: bytes, is_member: bool = False) -> Iterator[Record | Gap]:
+def salvage(
+    data: Archive, first: int = 0, last: int | None = None, is_member: bool = False
+) -> Iterator[Record | Gap]:
     """The records and gaps of an archive in order. Together they cover all its bytes.
 
     After a failed check, the search goes on from the next byte to the first gzip member or version
     line that passes all checks. A length is thus never trusted to skip a damaged record, and an
     intact record quoted inside a damaged one is taken for real.
+
+    The same search finds the way into a range of bytes from ``first`` to before ``last``. That
+    gives the records that start there, and the whole gaps after them.
     """
-    at, damaged_from, reason = 0, None, ""
+    last = len(data) if last is None else last
+    at, damaged_from, reason, is_entering = first, None, "", first > 0
     while at < len(data):
         try:
-            is_packed = data.startswith(_GZIP, at) and not is_member
+            is_packed = data[at : at + len(_GZIP)] == _GZIP and not is_member
             end, found = _member_at(data, at) if is_packed else _record_at(data, at)
         except _Damage as damage:
-            if damaged_from is None:
+            if damaged_from is None and not is_entering:
                 damaged_from, reason = at, str(damage)
-            candidate = _START.search(data, at + 1)
-            at = candidate.start() if candidate else len(data)
+            at = _next_start(data, at + 1, last if is_entering else len(data))
             continue
         if damaged_from is not None:
             yield Gap(damaged_from, at, reason)
+        if at >= last:
+            return
         yield from found
-        at, damaged_from = end, None
+        at, damaged_from, is_entering = end, None, False
     if damaged_from is not None:
         yield Gap(damaged_from, len(data), reason)
 
 
-def _member_at(data: bytes, start: int) -> tuple[int, Iterator[Record | Gap]]:
+def _next_start(data: Archive, first: int, last: int) -> int:
+    """The first gzip member or version line that begins in a range, or else the archive's end."""
+    for at in range(first, last, _FEED_BYTES):
+        if found := _START.search(data[at : at + _FEED_BYTES + _LONGEST_START]):
+            return at + found.start() if at + found.start() < last else len(data)
+    return len(data)
+
+
+def _head_at(data: Archive, start: int) -> bytes:
+    """Enough bytes to hold the header of a record, if one starts here."""
+    size = _FEED_BYTES
+    while len(head := data[start : start + size]) == size < _LARGEST_HEADER:
+        if _BLANK_LINE in head or not head.startswith(b"WARC/"):
+            break
+        size *= 4
+    return head
+
+
+def _member_at(data: Archive, start: int) -> tuple[int, Iterator[Record | Gap]]:
     """The end of a gzip member, and what it holds. All of that is placed at the whole member."""
     inflater, pieces, size, at = zlib.decompressobj(wbits=31), [], 0, start
     while not inflater.eof:
@@ -107,9 +138,9 @@ def _member_at(data: bytes, start: int) -> tuple[int, Iterator[Record | Gap]]:
     return end, placed(b"".join(pieces))
 
 
-def _record_at(data: bytes, start: int) -> tuple[int, list[Record]]:
+def _record_at(data: Archive, start: int) -> tuple[int, list[Record]]:
     """The end of an uncompressed record, and that record."""
-    if not (header := _HEADER.match(data, start)):
+    if not (header := _HEADER.match(_head_at(data, start))):
         raise _Damage("header")
     lines = re.sub(r"\r\n[ \t]+", " ", header[1].decode(errors="replace")).split("\r\n")[:-1]
     named = (line.split(":", 1) for line in lines)
@@ -117,10 +148,10 @@ def _record_at(data: bytes, start: int) -> tuple[int, list[Record]]:
     if not fields.keys() >= _MANDATORY or not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
         raise _Damage("header")
 
-    stop = header.end() + int(fields["content-length"])
-    if not data.startswith(_BLANK_LINE, stop):
+    stop = start + header.end() + int(fields["content-length"])
+    if data[stop : stop + len(_BLANK_LINE)] != _BLANK_LINE:
         raise _Damage("truncated" if stop + len(_BLANK_LINE) > len(data) else "length")
-    http_head, payload = b"", data[header.end() : stop]
+    http_head, payload = b"", data[start + header.end() : stop]
     if not _matches(fields.get("warc-block-digest", ""), payload):
         raise _Damage("block_digest")
     if fields.get("content-type", "").startswith("application/http"):
