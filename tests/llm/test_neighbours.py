@@ -50,15 +50,50 @@ def test_the_stopping_test_spares_most_vectors_of_clustered_data():
     assert near.tolist() == np.argsort(-(points @ points[0]))[1:6].tolist() and n_verified < 500
 
 
-def test_recall_over_many_shards_and_blocks(spark):
+@pytest.mark.parametrize("sample_rows", [3000, 40])
+def test_recall_over_many_shards_and_blocks(spark, sample_rows):
     points = np.random.default_rng(1).normal(size=(3000, 32))
     table = vectors(spark, list(enumerate(points.tolist())))
+    asked = table.where("vec_id % 20 = 0")
     found = neighbours.nearest_neighbours(
-        table, table.where("vec_id % 20 = 0"), shard_rows=1000, block_rows=60
+        table, asked, shard_rows=1000, block_rows=60, sample_rows=sample_rows
     ).collect()
     assert len(found) == 150 * 5 and recall(found, range(3000), points) >= 0.9
 
 
+def test_the_cells_within_reach_hold_every_point_within_reach():
+    points = np.random.default_rng(2).normal(size=(4000, 4))
+    cells = neighbours.Cells(points[:1000], depth=6)
+    homes = cells.homes(points)
+    for centre in points[:50]:
+        reached = set(cells.within(centre, 0.3))
+        assert set(homes[((points - centre) ** 2).sum(axis=1) <= 0.3]) <= reached
+        assert len(reached) < 48
+    assert set(cells.within(points[0], np.inf)) == set(homes) == set(range(64, 128))
+
+
+def test_ten_times_the_clustered_rows_cost_a_query_little_more(spark):
+    efforts = []
+    for n_rows in (2000, 20_000):
+        draw = np.random.default_rng(3)
+        centres = np.repeat(draw.normal(size=(n_rows // 50, 32)), 50, axis=0)
+        points = centres + 0.05 * draw.normal(size=centres.shape)
+        table = vectors(spark, list(enumerate(points.tolist())))
+        asked = table.where(f"vec_id % {n_rows // 40} = 0")
+        found = neighbours.nearest_neighbours(table, asked, shard_rows=700).collect()
+        assert len(found) == 40 * 5 and recall(found, range(n_rows), points) >= 0.9
+        efforts.append(np.mean([(row.n_shards, row.n_verified) for row in found], axis=0))
+    shard_growth, verified_growth = efforts[1] / efforts[0]
+    assert shard_growth < 3 and verified_growth < 1.5
+
+
+def test_a_query_leaves_a_cell_that_holds_too_few_candidates(spark):
+    points = np.random.default_rng(4).normal(size=(100, 8))
+    table = vectors(spark, list(enumerate(points.tolist())))
+    found = neighbours.nearest_neighbours(table, table.where("vec_id = 0"), k=200, shard_rows=20)
+    assert sorted(row.vec_id for row in found.collect()) == list(range(1, 100))
+
+
 def test_ties_go_to_the_smaller_id_in_a_heap_of_copies(spark):
     table = vectors(spark, [(n, [0.1, 0.7, 0.3]) for n in range(900)] + [(900, [1.0, 0.0, 0.0])])
     found = (

@@ -6,25 +6,59 @@ projected squared distance is the true one times a chi-square variable, so the s
 vector nearer than the k-th found would, with the wanted confidence, have come up already. See Sun
 et al., "SRS: Solving c-Approximate Nearest Neighbor Queries ... with a Tiny Index" (VLDB 2014).
 
-The rows are hashed into shards, each with its own tree, and every block of queries visits every
-shard. So equal vectors never crowd a task, and a task's memory does not grow with the table.
+The top of the tree partitions the table into cells. A query searches its own cell first, and takes
+the radius found there only to the cells that the test leaves open. On clustered vectors those are
+few; on uniform ones they are nearly all. A cell with too many rows is hashed into shards and one
+with too many visitors takes them in blocks, so a task's memory does not grow with the table.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from wickline.llm.words import ramp
+from wickline.support.scratch import Workspace
 
 SHARD_ROWS = 20_000
-BLOCK_ROWS = 2_000
+BLOCK_ROWS = 10_000
+SAMPLE_ROWS = 1 << 17
+_SAMPLED_PER_CELL = 16
+_ADJACENT_CELLS = 3
 _LEAF_ROWS = 64
-_FIRST_BATCH = 256
+_FIRST_BATCH = 32
 _ROUNDING = 1e-12
+_FOUND = pa.schema(
+    {
+        "query_id": pa.int64(),
+        "vec_id": pa.list_(pa.int64()),
+        "score": pa.list_(pa.float64()),
+        "n_verified": pa.int64(),
+    }
+)
+
+
+class _Search(NamedTuple):
+    k: int
+    stretch: float
+    n_projections: int
+    shard_rows: int
+    block_rows: int
+    seed: int
+
+    def directions(self, length: int) -> np.ndarray:
+        return np.random.default_rng(self.seed).standard_normal((length, self.n_projections))
+
+    def project(self, embeddings: pa.Array) -> np.ndarray:
+        projected = np.empty((len(embeddings), self.n_projections))
+        for length, (places, units) in _units_by_length(embeddings).items():
+            projected[places] = units @ self.directions(length)
+        return projected
 
 
 def nearest_neighbours(
@@ -36,12 +70,15 @@ def nearest_neighbours(
     shard_rows: int = SHARD_ROWS,
     block_rows: int = BLOCK_ROWS,
     seed: int = 0,
+    sample_rows: int = SAMPLE_ROWS,
 ) -> DataFrame:
     """Per query, the ``k`` nearest by cosine: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both tables have ``vec_id`` and ``embedding``, and a query never finds its own id. Each true
     neighbour is found with a probability of ``confidence`` or more, and scores are exact. Ties go
     to the smaller id, and an id that occurs in several rows counts once, with its best score.
+    ``n_shards`` and ``n_verified`` count the shards that the query visited and the vectors that it
+    was compared with. The cells are cut by a sample of at most ``sample_rows`` vectors.
 
     A row takes no part if its id is null, or its vector is null, zero or has a null or non-finite
     component. Vectors of different lengths are not compared. A query with fewer than ``k``
@@ -50,33 +87,53 @@ def nearest_neighbours(
     if k < 1 or n_projections < 2 or n_projections % 2 or not 0 < confidence < 1:
         raise ValueError("k must be positive, n_projections even, and confidence within (0, 1)")
     stretch = chi_square_quantile(confidence, n_projections)
+    search = _Search(k, stretch, n_projections, shard_rows, block_rows, seed)
+
+    with Workspace(vectors.sparkSession, "neighbours") as work:
+        rows = work.save(_contenders(_usable(vectors), k))
+        cells = _fit_cells(rows, search, sample_rows)
+        found = _search_outwards(work, rows, _usable(queries).distinct(), cells, search)
+        effort = found.groupBy("query_id").agg(
+            F.count("*").alias("n_shards"), F.sum("n_verified").alias("n_verified")
+        )
+        return work.keep(_ranked(found, k).join(effort, "query_id"))
 
-    def search(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        found = {"query_id": [], "vec_id": [], "score": []}
-        for (query_ids, points), (ids, rows) in _by_length(asked, shard):
-            directions = np.random.default_rng(seed).standard_normal((rows.shape[1], n_projections))
-            index = ProjectedIndex(ids, rows, directions)
-            for query_id, point in zip(query_ids.tolist(), points):
-                near, scores, _ = index.search(point, query_id, k, stretch)
-                found["query_id"] += [query_id] * len(near)
-                found["vec_id"] += near.tolist()
-                found["score"] += scores.tolist()
-        types = {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}
-        return pa.table(found, pa.schema(types))
-
-    n_shards = max(math.ceil(vectors.count() / shard_rows), 1)
-    n_blocks = max(math.ceil(queries.count() / block_rows), 1)
-
-    def in_tasks(rows: DataFrame, tasks: Column) -> GroupedData:
-        routed = _usable(rows).withColumn("task", F.explode(tasks))
-        return routed.repartition(n_shards * n_blocks, "task").groupBy("task")
-
-    blocks = in_tasks(queries, _tasks(n_blocks, n_shards, n_shards, 1))
-    shards = in_tasks(vectors, _tasks(n_shards, n_blocks, 1, n_shards))
-    found = blocks.cogroup(shards).applyInArrow(search, "query_id long, vec_id long, score double")
-    best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+class Cells:
+    """The top of the kd-tree: ``depth`` levels of median cuts through a sample of projections.
+
+    The root is node 1, and node n has the children 2n and 2n + 1. The lowest nodes are the cells.
+    """
+
+    def __init__(self, sample: np.ndarray, depth: int) -> None:
+        self.depth, n_cells = depth, 1 << depth
+        self._axes, self._cuts = np.zeros(n_cells, int), np.zeros(n_cells)
+        self._highs = np.full((2 * n_cells, sample.shape[1]), np.inf)
+        self._lows = -self._highs
+        members = {1: sample}
+        for node in range(1, n_cells):
+            points, below, above = members.pop(node), 2 * node, 2 * node + 1
+            axis = self._axes[node] = points.var(axis=0).argmax()
+            members[below], members[above] = np.array_split(points[points[:, axis].argsort()], 2)
+            self._cuts[node] = (members[below][-1, axis] + members[above][0, axis]) / 2
+            for edges in (self._lows, self._highs):
+                edges[[below, above]] = edges[node]
+            self._highs[below, axis] = self._lows[above, axis] = self._cuts[node]
+
+    def homes(self, points: np.ndarray) -> np.ndarray:
+        """The cell of each point."""
+        nodes, each = np.ones(len(points), np.int32), np.arange(len(points))
+        for _ in range(self.depth):
+            nodes = 2 * nodes + (points[each, self._axes[nodes]] >= self._cuts[nodes])
+        return nodes
+
+    def within(self, centre: np.ndarray, reach: float) -> np.ndarray:
+        """The cells whose squared distance from a point is at most ``reach``, nearest first."""
+        nodes = np.ones(1, np.int32)
+        for _ in range(self.depth):
+            nodes = np.concatenate([2 * nodes, 2 * nodes + 1])
+            nodes = nodes[_box_distances(self._lows[nodes], self._highs[nodes], centre) <= reach]
+        return nodes[_box_distances(self._lows[nodes], self._highs[nodes], centre).argsort()]
 
 
 class ProjectedIndex:
@@ -93,36 +150,35 @@ class ProjectedIndex:
         self._highs = np.maximum.reduceat(self._projected, self._firsts)
 
     def search(
-        self, point: np.ndarray, own_id: int, k: int, stretch: float
+        self, point: np.ndarray, own_id: int, k: int, stretch: float, floor: float = -np.inf
     ) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and cosines of the nearest found, and the number of vectors verified."""
+        """The ids and cosines of the nearest found from ``floor`` up, and the number verified."""
         ids, scores, n_verified = np.empty(0, np.int64), np.empty(0), 0
-        reach = np.inf
-        for rows, distances in self._outwards(point @ self._directions):
+        reach = _reach(floor, stretch)
+        for rows, distances in self._outwards(point @ self._directions, reach):
             if distances.min() > reach:
                 break
             rows = rows[(distances <= reach) & (self._ids[rows] != own_id)]
             cosines = np.einsum("ij,j->i", self._rows.take(rows, axis=0), point)
             n_verified += len(rows)
-            is_better = cosines >= (scores[-1] if len(scores) == k else -np.inf)
+            is_better = cosines >= floor
             ids = np.append(ids, self._ids[rows[is_better]])
             scores = np.append(scores, cosines[is_better])
             order = np.lexsort((ids, -scores))
             order = order[np.sort(np.unique(ids[order], return_index=True)[1])[:k]]
             ids, scores = ids[order], scores[order]
             if len(ids) == k:
-                reach = stretch * (2 - 2 * scores[-1] + _ROUNDING)
+                floor, reach = scores[-1], _reach(scores[-1], stretch)
         return ids, scores, n_verified
 
-    def _outwards(self, centre: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _outwards(self, centre: np.ndarray, reach: float) -> Iterator[tuple[np.ndarray, ...]]:
         """Batches of rows with their projected squared distances, each beyond the one before.
 
-        Leaves are opened in the order of their boxes' distances, and a row comes up once no closed
-        leaf can hold a nearer one.
+        The leaves within ``reach`` are opened in the order of their boxes' distances, and a row
+        comes up once no closed leaf can hold a nearer one.
         """
-        gaps = np.maximum(np.maximum(self._lows - centre, centre - self._highs), 0)
-        bounds = np.einsum("ij,ij->i", gaps, gaps)
-        closed = np.argsort(bounds)
+        bounds = _box_distances(self._lows, self._highs, centre)
+        closed = np.argsort(bounds)[: np.count_nonzero(bounds <= reach)]
         rows, distances, batch = np.empty(0, np.int64), np.empty(0), _FIRST_BATCH
         while len(closed) or len(rows):
             opened, closed = np.split(closed, [4 * batch // _LEAF_ROWS])
@@ -137,7 +193,7 @@ class ProjectedIndex:
             if (is_due := distances <= limit).any():
                 yield rows[is_due], distances[is_due]
                 rows, distances = rows[~is_due], distances[~is_due]
-            batch *= 2
+            batch *= 4
 
 
 def chi_square_quantile(probability: float, degrees: int) -> float:
@@ -163,25 +219,135 @@ def _usable(rows: DataFrame) -> DataFrame:
     return sound.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
 
 
-def _tasks(n_own: int, n_other: int, own_step: int, other_step: int) -> Column:
-    """The tasks in which a row's shard or block meets each of the other side."""
-    own = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(n_own)) * own_step
-    return F.sequence(own, own + (n_other - 1) * other_step, F.lit(other_step))
-
-
-def _by_length(*tables: pa.Table) -> Iterable[list[tuple[np.ndarray, np.ndarray]]]:
-    """For each vector length that all tables have, each one's ids and unit vectors."""
-    columns = [table["embedding"].combine_chunks() for table in tables]
-    lengths = [column.value_lengths().to_numpy() for column in columns]
-    for length in set.intersection(*(set(of_table.tolist()) for of_table in lengths)):
-        sides = []
-        for table, column, of_table in zip(tables, columns, lengths):
-            rows = column.filter(of_table == length).flatten().to_numpy().astype(np.float64)
-            rows = rows.reshape(-1, length)
-            rows /= np.abs(rows).max(axis=1, keepdims=True)
-            rows /= np.linalg.norm(rows, axis=1, keepdims=True)
-            sides.append((table["vec_id"].to_numpy()[of_table == length], rows))
-        yield sides
+def _contenders(rows: DataFrame, k: int) -> DataFrame:
+    """Equal vectors merged into their ``k + 1`` smallest ids, which win every tie among them."""
+    place = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    # Spark applies this limit on the map side too, so a heap of copies is never shuffled.
+    return rows.withColumn("place", place).where(F.col("place") <= k + 1).drop("place").distinct()
+
+
+def _fit_cells(rows: DataFrame, search: _Search, sample_rows: int) -> Cells:
+    """Cells of up to a shard's rows, or as many as the sample can tell apart."""
+
+    @F.arrow_udf("array<double>")
+    def projection(embeddings: pa.Array) -> pa.Array:
+        return pa.array(list(search.project(embeddings)), pa.list_(pa.float64()))
+
+    if (n_rows := rows.count()) <= search.shard_rows:
+        return Cells(np.empty((0, search.n_projections)), 0)
+    draw = F.xxhash64("vec_id", "embedding")
+    drawn = rows.where(F.pmod(draw, F.lit(n_rows)) < sample_rows)
+    drawn = drawn.select(draw.alias("draw"), projection("embedding").alias("point"))
+    points = drawn.orderBy("draw").limit(sample_rows).toArrow()["point"].combine_chunks()
+    sample = points.flatten().to_numpy().reshape(-1, search.n_projections)
+    n_cells = min(math.ceil(n_rows / search.shard_rows), len(sample) // _SAMPLED_PER_CELL)
+    return Cells(sample, max(n_cells - 1, 0).bit_length())
+
+
+def _search_outwards(
+    work: Workspace, rows: DataFrame, queries: DataFrame, cells: Cells, search: _Search
+) -> DataFrame:
+    """What each query finds in its own cell, and then in the others within the radius found.
+
+    A query at the edge of its cell may leave with a poor radius, so it visits the few nearest
+    cells before all that are still open.
+    """
+
+    @F.arrow_udf("int")
+    def home(embeddings: pa.Array) -> pa.Array:
+        return pa.array(cells.homes(search.project(embeddings)))
+
+    @F.arrow_udf("array<int>")
+    def open_cells(embeddings: pa.Array, floors: pa.Array) -> pa.Array:
+        reaches = _reach(floors.to_numpy(), search.stretch)
+        reached = map(cells.within, search.project(embeddings), reaches)
+        return pa.array(reached, pa.list_(pa.int32()))
+
+    rows = work.save(rows.withColumn("cell", home("embedding")))
+    start = {"cells": F.array(home("embedding")), "seen": F.array().cast("array<int>")}
+    due = work.save(queries.withColumns(start).withColumn("floor", F.lit(-math.inf)))
+    found = work.save(_visit(rows, due, search))
+    for most in (_ADJACENT_CELLS, 1 << cells.depth) if cells.depth else ():
+        last = _ranked(found, search.k).where(F.col("rank") == search.k)
+        floors = last.select(F.col("query_id").alias("vec_id"), F.col("score").alias("floor"))
+        due = due.drop("floor").join(floors, "vec_id", "left").fillna({"floor": -math.inf})
+        due = due.withColumn("seen", F.concat("seen", "cells"))
+        nearest = F.slice(F.array_except(open_cells("embedding", "floor"), "seen"), 1, most)
+        due = work.save(due.withColumn("cells", nearest)).where(F.size("cells") > 0)
+        if due.isEmpty():
+            break
+        found = found.union(work.save(_visit(rows, due, search)))
+    return found
+
+
+def _visit(rows: DataFrame, queries: DataFrame, search: _Search) -> DataFrame:
+    """A row of ``_FOUND`` for each query and each shard of its ``cells``."""
+    visits = queries.select("vec_id", "embedding", "floor", F.explode("cells").alias("cell"))
+
+    def search_shard(asked: pa.Table, shard: pa.Table) -> pa.Table:
+        query_ids, floors = asked["vec_id"].to_numpy(), asked["floor"].to_numpy()
+        ids, found = shard["vec_id"].to_numpy(), []
+        points, units = (_units_by_length(t["embedding"].combine_chunks()) for t in (asked, shard))
+        for length in points.keys() & units.keys():
+            places, vectors = units[length]
+            index = ProjectedIndex(ids[places], vectors, search.directions(length))
+            for at, point in zip(*points[length]):
+                nearest = index.search(point, query_ids[at], search.k, search.stretch, floors[at])
+                found.append(dict(zip(_FOUND.names, (query_ids[at], *nearest))))
+        return pa.Table.from_pylist(found, _FOUND)
+
+    def parts(table: DataFrame, size: int, name: str) -> DataFrame:
+        return table.groupBy("cell").agg(F.ceil(F.count("*") / size).alias(name))
+
+    # One row per cell, so the bound on the sample bounds this table too.
+    shards = parts(rows, search.shard_rows, "n_shards")
+    grid = shards.join(parts(visits, search.block_rows, "n_blocks"), "cell").toArrow()
+    n_tasks = grid["n_shards"].to_numpy() * grid["n_blocks"].to_numpy()
+    grid = grid.append_column("first", pa.array(n_tasks.cumsum() - n_tasks))
+    grid = F.broadcast(rows.sparkSession.createDataFrame(grid))
+
+    def in_tasks(table: DataFrame, own: str, other: str) -> GroupedData:
+        """Each row in one part of its ``own`` side, once for every part of the ``other``."""
+        routed = table.join(grid, "cell").select(
+            "*",
+            F.pmod(F.xxhash64("embedding", "vec_id"), f"n_{own}s").alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(f"n_{other}s") - 1)).alias(other),
+        )
+        task = F.expr("int(first + block * n_shards + shard)").alias("task")
+        routed = routed.select(*table.columns, task)
+        return routed.repartitionById(max(int(n_tasks.sum()), 1), "task").groupBy("task")
+
+    met = in_tasks(visits, "block", "shard").cogroup(in_tasks(rows, "shard", "block"))
+    return met.applyInArrow(search_shard, from_arrow_schema(_FOUND))
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` best ids over all its visits."""
+    pairs = found.select("query_id", F.inline(F.arrays_zip("vec_id", "score")))
+    best = pairs.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def _reach(cosine: np.ndarray | float, stretch: float) -> np.ndarray | float:
+    """The projected squared distance beyond which the test rules out a greater cosine."""
+    return stretch * (2 - 2 * cosine + _ROUNDING)
+
+
+def _box_distances(lows: np.ndarray, highs: np.ndarray, centre: np.ndarray) -> np.ndarray:
+    gaps = np.maximum(np.maximum(lows - centre, centre - highs), 0)
+    return np.einsum("ij,ij->i", gaps, gaps)
+
+
+def _units_by_length(embeddings: pa.Array) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For each vector length, the places of those vectors and their unit vectors."""
+    lengths, found = embeddings.value_lengths().to_numpy(), {}
+    for length in np.unique(lengths).tolist():
+        places = np.flatnonzero(lengths == length)
+        rows = embeddings.take(places).flatten().to_numpy().astype(np.float64).reshape(-1, length)
+        rows /= np.abs(rows).max(axis=1, keepdims=True)
+        found[length] = places, rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    return found
 
 
 def _leaves(points: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
