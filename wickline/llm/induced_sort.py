@@ -22,6 +22,7 @@ import numpy as np
 KEY, POSITION, TAG, BEFORE = range(4)
 MEMORY_ROWS = 1 << 19
 _STEP_ROWS = 32_768
+_COMPARED_PAIRS, _COMPARED_SYMBOLS = 2048, 256
 _BLOCKS, _BLOCK_ROWS = 512, 4096
 
 
@@ -79,7 +80,8 @@ class SpillingQueue:
         self._bounds, self._memory = bounds, memory
         # Looking a key's block up is faster than searching for it, where such a table is small.
         sizes = np.diff(bounds) if bounds[-1] <= 4 * memory else []
-        self._block_of = np.repeat(np.arange(len(sizes), dtype=np.int16), np.array(sizes, int))
+        numbers = np.arange(len(sizes), dtype=np.min_scalar_type(len(bounds)))
+        self._block_of = np.repeat(numbers, np.array(sizes, int))
         self._blocks: list[list] = [[] for _ in bounds[1:]]
         self._unfiled: list[np.ndarray] = []
         self._file: BinaryIO | None = None
@@ -98,7 +100,7 @@ class SpillingQueue:
             while chunks:
                 is_single = high == low + 1
                 count = 1 if is_single and isinstance(chunks[0], tuple) else len(chunks)
-                rows = np.concatenate([self._load(chunk) for chunk in chunks[:count]])
+                rows = _joined([self._load(chunk) for chunk in chunks[:count]])
                 del chunks[:count]
                 if is_single:
                     for at in range(0, len(rows), _STEP_ROWS):
@@ -111,7 +113,7 @@ class SpillingQueue:
 
     def _file_away(self) -> None:
         if self._unfiled:
-            rows, self._unfiled = np.concatenate(self._unfiled), []
+            rows, self._unfiled = _joined(self._unfiled), []
             if len(self._block_of):
                 blocks = self._block_of.take(rows[:, KEY])
             else:
@@ -140,7 +142,8 @@ class SpillingQueue:
             self._held -= len(chunk)
             return chunk
         self._file.seek(chunk[0])
-        return np.frombuffer(self._file.read(chunk[1]), self._bounds.dtype).reshape(-1, 4)
+        data = bytearray(self._file.read(chunk[1]))
+        return np.frombuffer(data, self._bounds.dtype).reshape(-1, 4)
 
 
 class _NoTags:
@@ -193,20 +196,23 @@ class _CommonPrefixes(_NoTags):
 
     def step(self, rows: np.ndarray, inducing: np.ndarray, keys: np.ndarray) -> np.ndarray:
         # The first tuple of a key has no induced value for its neighbour, so they are compared.
-        firsts = np.flatnonzero(np.diff(rows[:, KEY], prepend=self._last_key))
-        before = np.where(firsts, rows[firsts - 1, POSITION], self._last_position)
-        rows[firsts, TAG] = common_prefix(self._text, rows[firsts, POSITION], before, self._longest)
+        if rows[0, KEY] != self._last_key:
+            before = np.array([self._last_position])
+            rows[:1, TAG] = common_prefix(self._text, rows[:1, POSITION], before, self._longest)
         self._last_key, self._last_position = rows[-1, KEY], rows[-1, POSITION]
 
-        shared = np.append(rows[:, TAG], self._longest).astype(np.min_scalar_type(self._longest))
+        shared = np.full(len(rows) + 1, self._longest, np.min_scalar_type(self._longest + 1))
+        shared[:-1] = rows[:, TAG]
         since = np.minimum(self._least_since, shared.min())
-        tags = np.empty(len(keys), np.int64)
-        order = np.argsort(keys.astype(np.int16), kind="stable")
-        for same in np.split(order, np.flatnonzero(np.diff(keys[order])) + 1) if len(keys) else ():
-            key = keys[same[0]]
-            least = np.minimum.reduceat(shared, np.append(0, inducing[same] + 1))
+        tags, narrow = np.empty(len(keys), shared.dtype), keys.astype(np.int16)
+        order = np.argsort(narrow, kind="stable")
+        ordered, edges = narrow.take(order), np.append(0, inducing.take(order) + 1)
+        cuts = (np.flatnonzero(ordered[1:] != ordered[:-1]) + 1).tolist()
+        for first, last in pairwise([0, *cuts, len(keys)]) if len(keys) else ():
+            key, edges[first] = ordered[first], 0
+            least = np.minimum.reduceat(shared, edges[first : last + 1])
             least[0] = min(least[0], self._least_since[key])
-            tags[same], since[key] = least[:-1], least[-1]
+            tags[order[first:last]], since[key] = least[:-1], least[-1]
         self._least_since = since
         return np.minimum(tags + 1, self._longest)
 
@@ -218,16 +224,18 @@ def common_prefix(
     text: np.ndarray, left: np.ndarray, right: np.ndarray, longest: int
 ) -> np.ndarray:
     """The lengths of the common prefixes of pairs of suffixes, by comparing them up to a limit."""
-    lengths, equal = np.zeros(len(left), np.int64), np.arange(len(left))
-    done, step = 0, 8
-    while len(equal) and done < longest:
-        step = min(step, longest - done)
-        same = _windows(text, left[equal] + done, step) == _windows(text, right[equal] + done, step)
-        first = same.argmin(axis=1)
-        is_whole = same[:, 0] & (first == 0)
-        lengths[equal] += np.where(is_whole, step, first)
-        equal, done = equal[is_whole], done + step
-        step = max(min(step * step // 2, 8 * MEMORY_ROWS // (len(equal) + 1)), 8)
+    lengths = np.zeros(len(left), np.int64)
+    # Pairs go in lots that fit the processor's cache. Most differ at once or not at all.
+    for at in range(0, len(left), _COMPARED_PAIRS):
+        equal, done = np.arange(at, min(at + _COMPARED_PAIRS, len(left))), 0
+        while len(equal) and done < longest:
+            step = min(_COMPARED_SYMBOLS if done else 32, longest - done)
+            one, other = (_windows(text, side[equal] + done, step) for side in (left, right))
+            same = one == other
+            first = same.argmin(axis=1)
+            is_whole = same[:, 0] & (first == 0)
+            lengths[equal] += np.where(is_whole, step, first)
+            equal, done = equal[is_whole], done + step
     return lengths
 
 
@@ -260,10 +268,18 @@ def _spill_file() -> BinaryIO:
     return tempfile.TemporaryFile(dir=folder if os.path.isdir(folder) else None)
 
 
+def _joined(chunks: list[np.ndarray]) -> np.ndarray:
+    return chunks[0] if len(chunks) == 1 else np.concatenate(chunks)
+
+
 def _stable_order(keys: np.ndarray) -> np.ndarray:
     """Keys with the row numbers in their low bits sort faster than any indices."""
     shift = len(keys).bit_length()
-    return np.sort(keys.astype(np.int64) << shift | np.arange(len(keys))) & (1 << shift) - 1
+    packed = np.left_shift(keys, shift, dtype=np.int64)
+    packed |= np.arange(len(keys))
+    packed.sort()
+    packed &= (1 << shift) - 1
+    return packed
 
 
 def _dense_ranks(keys: np.ndarray) -> tuple[np.ndarray, int]:
@@ -297,15 +313,15 @@ def _scan(
     def keys_of(symbols: np.ndarray) -> np.ndarray:
         return 2 * (top - symbols if descending else symbols)
 
-    def induce(rows: np.ndarray, low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
+    def induce(rows: np.ndarray, low: np.ndarray | int, high: int) -> tuple[np.ndarray, np.ndarray]:
         """The rows that induce a suffix with a key in a range, and those suffixes."""
         keys = keys_of(rows[:, BEFORE])
-        is_due = (keys >= np.maximum(rows[:, KEY], low)) & (keys < high) & (rows[:, POSITION] > 0)
-        inducing = is_due.nonzero()[0]
+        # The first suffix has the final zero before it, whose key is outside every range.
+        inducing = ((keys >= low) & (keys < min(high, 2 * top + (not descending)))).nonzero()[0]
         induced = rows.take(inducing, axis=0)
-        induced[:, KEY] = keys.take(inducing)
-        induced[:, POSITION] -= 1
-        induced[:, BEFORE] = text.take(induced[:, POSITION] - 1)
+        positions = np.subtract(induced[:, POSITION], 1, dtype=np.intp)
+        induced[:, KEY], induced[:, POSITION] = keys.take(inducing), positions
+        induced[:, BEFORE] = text.take(positions - 1)
         return inducing, induced
 
     sample = keys_of(text[:: max(len(text) // _BLOCKS, min(memory, _BLOCK_ROWS))].astype(number))
@@ -317,7 +333,7 @@ def _scan(
         queue.push(rows)
     for rows, end in queue.drain():
         if rows[0, KEY] < end:
-            rows = _completed(rows, lambda wave: induce(wave, 0, end), tags)
+            rows = _completed(rows, lambda wave: induce(wave, wave[:, KEY], end), tags)
         inducing, induced = induce(rows, end, 2 * top + 2)
         induced[:, TAG] = tags.step(rows, inducing, induced[:, KEY])
         queue.push(induced)
