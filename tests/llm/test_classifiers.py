@@ -2,6 +2,7 @@
 
 import random
 import string
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -190,6 +191,25 @@ def test_quality_scores_equal_a_plain_loop_over_passages(quality_model):
         assert score == pytest.approx(1 / (1 + np.exp(-logit)), abs=1e-5)
 
 
+@pytest.mark.parametrize("window", [1, 3, 50])
+def test_the_size_of_a_window_changes_no_feature(monkeypatch, window):
+    looping = ["", "so " * 900, f"{prose(1, 70)} {'x' * 2000} {prose(1, 70)}", " " * 700, ""]
+    texts = pa.array([*looping, *((text or "")[:20_000] for _, text in odd_rows())])
+    whole = quality.passage_features(texts)[0]
+    monkeypatch.setattr(quality, "_WINDOW_PASSAGES", window)
+    assert np.array_equal(quality.passage_features(texts)[0], whole)
+
+
+def test_a_very_long_text_is_scored_in_a_few_times_its_size(quality_model):
+    text = pa.array([" ".join(random.Random(0).choices(prose(0, 5000).split(), k=2_000_000))])
+    tracemalloc.start()
+    try:
+        (score,), peak = quality_model.score_texts(text), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert score > 0.5 and peak < 6 * text.nbytes
+
+
 def test_disguised_insults_are_caught_wherever_they_stand(spark, toxicity_model):
     disguises = [
         "NITWIT", "nit7wit", "blockxhead", "s.c.o.u.n.d.r.e.l", "n i t w i t", "scoun*drel"

@@ -6,6 +6,7 @@ junk table counts even in a long document, and a clean footer does not rescue a
 Tomczak and Welling, "Attention-based Deep Multiple Instance Learning" (2018).
 """
 
+import re
 import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -19,6 +20,8 @@ from wickline.llm import classifiers, corpus, words
 from wickline.llm.classifiers import sigmoid
 
 PASSAGE_BYTES = 256
+_WINDOW_PASSAGES = 2048
+_REST_OF_WORD = re.compile(rb"\S*")
 _KINDS = [
     string.ascii_lowercase,
     string.ascii_uppercase,
@@ -55,7 +58,9 @@ class QualityModel:
     def score_texts(self, texts: pa.Array) -> np.ndarray:
         """The scores of texts within a task."""
         features, sizes = passage_features(texts)
-        return _Pass(self.weights, (features - self.centre) / self.scale, sizes).probability
+        features -= self.centre
+        features /= self.scale
+        return _Pass(self.weights, features, sizes).probability
 
 
 def fit_quality(
@@ -108,7 +113,8 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A row for each passage of the texts, and each text's number of passages.
 
     A text is cut into equal passages of up to ``PASSAGE_BYTES``. The features hold for any
-    language: pairs of character kinds, punctuation marks, word lengths and repetition.
+    language: pairs of character kinds, punctuation marks, word lengths and repetition. They are
+    counted a window of passages at a time, and across windows only a hash per word is kept.
     """
     data, offsets = corpus.flatten(texts)
     lengths = np.diff(offsets)
@@ -117,50 +123,85 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     edges = np.append(
         offsets[owner] + words.ramp(sizes) * lengths[owner] // sizes[owner], len(data)
     )
-    n_bytes = np.diff(edges)
-    of_byte = np.repeat(np.arange(len(owner)), n_bytes)
-
-    def shares(
-        passage: np.ndarray, value: np.ndarray, n_values: int, totals: np.ndarray
-    ) -> np.ndarray:
-        counts = np.bincount(passage * n_values + value, minlength=len(owner) * n_values)
-        return np.sqrt(counts.reshape(-1, n_values) / np.maximum(totals, 1)[:, None])
-
-    kinds = _KIND[data]
-    before = np.roll(kinds, 1)
-    before[offsets[:-1][lengths > 0]] = _KIND[ord("\n")]
-    found = words.find_words(words.NOT_BLANK[data], offsets)
-    of_word = of_byte[found.starts]
-    n_words = np.bincount(of_word, minlength=len(owner))
-    word_lengths = np.minimum(found.ends - found.starts, _N_LENGTHS) - 1
-    hashes = words.hash_spans(data, found.starts, found.ends)
-    repeats = _repetitions(hashes, owner[of_word], of_word)
-    features = np.column_stack(
-        [
-            shares(of_byte, before * _N_KINDS + kinds, _N_KINDS**2, n_bytes),
-            shares(of_byte, _MARK[data], _N_MARKS, n_bytes),
-            shares(of_word, word_lengths, _N_LENGTHS, n_words),
-            *(shares(of_word, is_repeat, 2, n_words)[:, 1] for is_repeat in repeats),
-            np.log1p(n_bytes) / np.log1p(PASSAGE_BYTES),
-        ]
-    )
-    return features.astype(np.float32), sizes
-
-
-def _repetitions(hashes: np.ndarray, text: np.ndarray, passage: np.ndarray) -> list[np.ndarray]:
-    """Whether a word equals the last, recurs in its passage, or ends a pair that recurs."""
-
-    def recurs(values: np.ndarray, scope: np.ndarray) -> np.ndarray:
-        values = values ^ words.scramble(scope.astype(np.uint64))
-        order = np.argsort(values)
-        equal = np.flatnonzero(np.diff(values[order]) == 0)
-        marks = np.zeros(len(values), bool)
-        marks[order[equal]] = marks[order[equal + 1]] = True
-        return marks
-
-    previous = np.where(np.diff(text, prepend=-1) == 0, np.roll(hashes, 1), np.uint64(0))
-    pairs = words.scramble(previous) + hashes
-    return [hashes == previous, recurs(hashes, passage), recurs(pairs, text)]
+    firsts = range(0, len(owner), _WINDOW_PASSAGES)
+    windows = [edges[first : first + _WINDOW_PASSAGES + 1] for first in firsts]
+    features, n_words = np.empty((len(owner), _N_FEATURES), np.float32), np.zeros_like(owner)
+    pairs, last_text, last_hash = [], -1, np.uint64(0)
+    for first, window, found in zip(firsts, windows, _words_by_window(data, offsets, windows)):
+        (starts, ends, hashes), rows = found, slice(first, first + _WINDOW_PASSAGES)
+        n_words[rows] = counts = np.diff(starts.searchsorted(window))
+        passage = np.repeat(np.arange(len(counts)), counts)
+        text = owner[rows][passage]
+        previous = np.append(last_hash, hashes)[:-1] * (np.diff(text, prepend=last_text) == 0)
+        (recurs,) = _recurring([_within(passage, hashes)])
+        features[rows, :-2] = np.column_stack(
+            [
+                *_character_shares(data, offsets, window),
+                _shares(np.minimum(ends - starts, _N_LENGTHS) - 1, _N_LENGTHS, counts),
+                *(_shares(marks, 2, counts)[:, 1] for marks in (hashes == previous, recurs)),
+            ]
+        )
+        pairs.append(_within(text, words.scramble(previous) + hashes))
+        if len(hashes):
+            last_text, last_hash = text[-1], hashes[-1]
+
+    for first, recurs in zip(firsts, _recurring(pairs)):
+        rows = slice(first, first + _WINDOW_PASSAGES)
+        features[rows, -2] = _shares(recurs, 2, n_words[rows])[:, 1]
+    features[:, -1] = np.log1p(np.diff(edges)) / np.log1p(PASSAGE_BYTES)
+    return features, sizes
+
+
+def _shares(values: np.ndarray, n_values: int, counts: np.ndarray) -> np.ndarray:
+    """For consecutive passages with ``counts`` of the values each, the roots of their shares."""
+    cells = np.repeat(np.arange(len(counts)) * n_values, counts) + values
+    found = np.bincount(cells, minlength=len(counts) * n_values).reshape(-1, n_values)
+    return np.sqrt(found / np.maximum(counts, 1)[:, None])
+
+
+def _character_shares(data: np.ndarray, offsets: np.ndarray, edges: np.ndarray) -> list[np.ndarray]:
+    """The shares of pairs of character kinds, and of punctuation marks, between ``edges``."""
+    first, last, n_bytes = edges[0], edges[-1], np.diff(edges)
+    kinds = _KIND[data[first:last]]
+    before = np.append(_KIND[data[first - 1] if first else 0], kinds)[:-1]
+    before[offsets[(offsets >= first) & (offsets < last)] - first] = _KIND[ord("\n")]
+    return [
+        _shares(before * _N_KINDS + kinds, _N_KINDS**2, n_bytes),
+        _shares(_MARK[data[first:last]], _N_MARKS, n_bytes),
+    ]
+
+
+def _words_by_window(
+    data: np.ndarray, offsets: np.ndarray, windows: list[np.ndarray]
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """The starts, ends and hashes of the words that begin in each window, wherever they end."""
+    first = 0
+    for edges in windows:
+        last = max(edges[-1], first)
+        text_end = offsets[offsets.searchsorted(last)]
+        if last < text_end and words.NOT_BLANK[data[last - 1]]:
+            last = _REST_OF_WORD.match(data, last, text_end).end()
+        block, inner = data[first:last], offsets[(offsets >= first) & (offsets <= last)]
+        starts, ends, _ = words.find_words(words.NOT_BLANK[block], inner - first)
+        yield first + starts, first + ends, words.hash_spans(block, starts, ends)
+        first = last
+
+
+def _within(scopes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Hashes that are equal only within one scope."""
+    return hashes ^ words.scramble(scopes.astype(np.uint64))
+
+
+def _recurring(blocks: list[np.ndarray]) -> Iterator[np.ndarray]:
+    """For each block of hashes, which of them occur more than once in all blocks together."""
+    ordered = np.concatenate([np.empty(0, np.uint64), *blocks])
+    ordered.sort()
+    repeated = ordered[1:][ordered[1:] == ordered[:-1]]
+    for block in blocks:
+        if len(repeated):
+            yield repeated.take(repeated.searchsorted(block), mode="clip") == block
+        else:
+            yield np.zeros(len(block), bool)
 
 
 class _Pass:
