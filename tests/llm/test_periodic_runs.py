@@ -6,9 +6,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.samples import frame, in_order, odd_rows, prose
+from tests.llm.samples import CLASHING, frame, in_order, odd_rows, prose
 from wickline.llm import lyndon
-from wickline.llm.periodic_runs import detect_runs, strongest_run
+from wickline.llm.periodic_runs import detect_runs, strip_runs, strongest_run
 
 TEXTS = st.lists(st.lists(st.integers(0, 2), max_size=40), min_size=1, max_size=3)
 
@@ -107,6 +107,20 @@ def test_documents_equal_brute_force(spark, min_repeats):
     ) == in_order(expected)
 
 
+def test_stripping_drops_the_same_words_and_keeps_the_layout(spark):
+    laid_out = "  Title\n\nbuy now\tbuy now buy\nnow buy now buy\n\n  the  end\n"
+    texts = [laid_out, " ".join(fibonacci(700)), "ü ü ü ü ü ü\tü\n\nstop " * 5]
+    rows = strip_runs(frame(spark, [*enumerate(texts), *odd_rows()]), 3).collect()
+    stripped = [row.text for row in sorted(row for row in rows if row.doc_id in range(3))]
+    assert stripped[0] == "  Title\n\nbuy now\n\n  the  end\n"
+    for text, kept in zip(texts, stripped):
+        words = text.encode().split()
+        assert kept.encode().split() == naive_collapsed(words, naive_runs(words, 3)).split()
+    untouched = (row for row in rows if row.doc_id not in range(3))
+    assert in_order(untouched) == in_order((*row, *CLASHING) for row in odd_rows())
+    assert strip_runs(frame(spark, [])).collect() == []
+
+
 def test_no_documents_give_no_rows_and_one_repeat_is_no_run(spark):
     assert detect_runs(frame(spark, [])).collect() == []
     with pytest.raises(ValueError, match="twice"):

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.llm import corpus, lyndon
+from wickline.llm import corpus, lyndon, words
 
 _RUN = "struct<start: long, length: long, period: long>"
 _SLICE_BYTES = 1 << 17
@@ -27,8 +27,7 @@ def detect_runs(docs: DataFrame, min_repeats: int = 4, min_words: int = 6) -> Da
     ``collapsed`` joins by single spaces the words that no run holds after its first period. A null
     or blank text has no runs and collapses to the empty text.
     """
-    if min_repeats < 2:
-        raise ValueError("a run repeats its period at least twice")
+    _require_repeats(min_repeats)
 
     def detect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in corpus.slices(batches, _SLICE_BYTES):
@@ -42,6 +41,27 @@ def detect_runs(docs: DataFrame, min_repeats: int = 4, min_words: int = 6) -> Da
     )
 
 
+def strip_runs(docs: DataFrame, min_repeats: int = 4, min_words: int = 6) -> DataFrame:
+    """The documents with each run of ``detect_runs`` cut down to its first period.
+
+    A dropped word takes the white space before it along, and every other byte stays. So lines keep
+    their layout, and a text without runs, null included, stays as it is. So do all other columns.
+    """
+    _require_repeats(min_repeats)
+
+    @F.arrow_udf("binary")
+    def stripped(texts: pa.Array) -> pa.Array:
+        kept = []
+        for batch in corpus.slices([pa.record_batch({"text": texts})], _SLICE_BYTES):
+            listed = batch["text"].to_pylist()
+            runs = _runs_of(listed, min_repeats, min_words)["runs"].to_pylist()
+            kept += map(_without_repeats, listed, runs)
+        return pa.array(kept, pa.binary())
+
+    text = stripped(corpus.text_or_empty().cast("binary")).cast("string")
+    return docs.withColumn("text", F.when(F.col("text").isNotNull(), text))
+
+
 def strongest_run(runs: Column | str) -> Column:
     """The run with the most periods, compared exactly; the first on a tie, and null without any."""
 
@@ -52,6 +72,22 @@ def strongest_run(runs: Column | str) -> Column:
     return F.aggregate(runs, F.lit(None).cast(_RUN), stronger)
 
 
+def _require_repeats(min_repeats: int) -> None:
+    if min_repeats < 2:
+        raise ValueError("a run repeats its period at least twice")
+
+
+def _without_repeats(text: bytes, runs: list[dict[str, int]]) -> bytes:
+    if not runs:
+        return text
+    data, is_kept = np.frombuffer(text, np.uint8), np.ones(len(text), bool)
+    ends = words.find_words(words.NOT_BLANK[data], np.array([0])).ends
+    for run in runs:
+        before = run["start"] - 1
+        is_kept[ends[before + run["period"]] : ends[before + run["length"]]] = False
+    return data[is_kept].tobytes()
+
+
 def _runs_of(texts: list[bytes], min_repeats: int, min_words: int) -> dict[str, pa.Array]:
     """The columns ``n_words``, ``runs`` and ``collapsed`` of a slice of texts."""
     listed = pa.array((text.split() for text in texts), pa.large_list(pa.large_binary()))
