@@ -99,6 +99,27 @@ def test_a_code_decodes_to_its_entries(spark):
     assert books.decode(code).tolist() == [0.5, -0.25, 1.0, 0.0]
 
 
+def test_saved_codebooks_decode_each_vector_to_within_its_error(spark, tmp_path):
+    originals = np.random.default_rng(1).normal(size=(60, 8)).astype(np.float32)
+    rows = [(n, vector.tolist(), 0, "", 0, 0) for n, vector in enumerate(originals)]
+    vectors, path = spark.createDataFrame(rows, SCHEMA).coalesce(2), f"{tmp_path}/codebooks.json"
+    fitted = vector_codes.fit_codebooks(vectors, n_entries=9, rounds=1)
+    fitted.save(spark, path)
+    with pytest.raises(OSError):
+        fitted.save(spark, path)
+
+    books = vector_codes.Codebooks.load(spark, path)
+    coded = vector_codes.encode_vectors(vectors, fitted)
+    coded = coded.selectExpr("vec_id", "if(vec_id % 7 = 0, NULL, code) AS code", "error")
+    decoded = vector_codes.decode_vectors(coded, books).collect()
+    assert {row.vec_id for row in decoded if row.embedding is None} == set(range(0, 60, 7))
+    for vec_id, _, error, embedding in (row for row in decoded if row.code):
+        missed = np.floor(1024 * originals[vec_id]) - 1024 * np.array(embedding)
+        assert (missed**2).sum() == error
+    with pytest.raises(Exception, match="each below 9"):
+        vector_codes.decode_vectors(spark.sql("SELECT X'00000009' AS code"), books).collect()
+
+
 def test_no_vectors_give_no_rows_and_huge_ones_are_refused(spark):
     nothing = spark.createDataFrame([], SCHEMA)
     assert vector_codes.encode_vectors(nothing, vector_codes.fit_codebooks(nothing)).collect() == []

@@ -10,17 +10,19 @@ After the first rounding nothing is floating point, so no code depends on the pa
 of fitting is one scan, of which only the sums per entry are shuffled.
 """
 
+import json
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.functions.numeric import is_finite
 from wickline.llm import corpus, words
+from wickline.support import files
 from wickline.support.skew import salted_join
 
 _BLOCK_ROWS = 512
@@ -38,6 +40,19 @@ class Codebooks:
         """The vector that a code stands for."""
         return self.entries[np.arange(len(code)), list(code)].ravel() / self.scale
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new JSON file. One that exists is refused, since stored codes depend on it."""
+        components = self.entries.ravel().tolist()
+        stated = {"scale": self.scale, "shape": self.entries.shape, "components": components}
+        files.publish_text(spark, files.qualify(spark, path), json.dumps(stated))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Codebooks":
+        """The codebooks that ``save`` wrote."""
+        stated = json.loads(files.read_text(spark, path))
+        entries = np.array(stated["components"], np.int64).reshape(stated["shape"])
+        return cls(entries, stated["scale"])
+
 
 def fit_codebooks(
     vectors: DataFrame, n_parts: int = 4, n_entries: int = 256, rounds: int = 4, scale: int = 1024
@@ -88,6 +103,25 @@ def encode_vectors(vectors: DataFrame, books: Codebooks) -> DataFrame:
     return coded.withColumns(fields).drop("embedding")
 
 
+def decode_vectors(coded: DataFrame, books: Codebooks) -> DataFrame:
+    """The rows with the ``embedding`` that their ``code`` stands for, padding included.
+
+    A null code gives null, and one that these codebooks cannot have made fails the job.
+    """
+    n_parts, n_entries, width = books.entries.shape
+
+    @F.arrow_udf("array<double>")
+    def decode(codes: pa.Array) -> pa.Array:
+        indexes, offsets = corpus.flatten(codes.drop_null())
+        if (np.diff(offsets) != n_parts).any() or (indexes.astype(int) >= n_entries).any():
+            raise ValueError(f"a code must have {n_parts} bytes, each below {n_entries}")
+        entries = books.entries[np.arange(n_parts), indexes.reshape(-1, n_parts)]
+        edges = np.append(0, np.cumsum(codes.is_valid())).astype(np.int32) * (n_parts * width)
+        return pa.ListArray.from_arrays(edges, entries.ravel() / books.scale, mask=codes.is_null())
+
+    return coded.withColumn("embedding", decode("code"))
+
+
 def with_group_error(coded: DataFrame, by: str, name: str) -> DataFrame:
     """Add ``name``, the ``error`` summed over the rows with an equal ``by``, nulls together."""
     rows = coded.select(F.array(by).alias("group"), F.struct("*").alias("row"))
