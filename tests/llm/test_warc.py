@@ -82,6 +82,33 @@ def test_ranges_give_what_one_pass_gives_wherever_they_are_cut(parts, size):
     assert found == list(salvage(data))
 
 
+def test_a_header_cut_anywhere_is_a_gap_and_lends_no_field_to_the_next_record():
+    revisit = record_bytes(FIELDS | {"WARC-Refers-To": "<urn:y>"}, b"")
+    (sound,) = salvage(PLAIN[0])
+    for size in range(1, revisit.index(b"\r\n\r\n")):
+        moved = sound._replace(start=size, end=size + sound.end)
+        assert list(salvage(revisit[:size] + PLAIN[0])) == [Gap(0, size, "header"), moved]
+
+
+def test_a_value_may_end_like_a_version_line():
+    record = record_bytes(FIELDS | {"WARC-Target-URI": "http://example.org/WARC/1.1"}, b"ok")
+    assert outcomes(record) == [b"ok"]
+
+
+@pytest.mark.parametrize("line", [b"WARC/1.1\r\n", b"Note: WARC/1.0\r\n"])
+def test_a_flood_of_version_lines_costs_in_proportion_to_its_size(line):
+    class Counted(bytes):
+        n_read = 0
+
+        def __getitem__(self, span: slice) -> bytes:
+            self.n_read += len(part := super().__getitem__(span))
+            return part
+
+    small, large = (Counted(line * count + b"\0" + PACKED[0]) for count in (5_000, 20_000))
+    assert outcomes(small) == outcomes(large) == ["header", PAYLOADS[0]]
+    assert large.n_read < 5 * small.n_read
+
+
 def test_large_archives_are_read_in_ranges_with_the_same_result(spark, tmp_path):
     long_header = record_bytes(FIELDS | {"Note": "n" * 70_000}, b"payload")
     parts = [b"junk", *random.Random(1).choices(PARTS, k=200), long_header, bytes(50_000), PLAIN[0]]

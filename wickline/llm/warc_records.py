@@ -20,7 +20,8 @@ _MANDATORY = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 _ALGORITHMS = ("sha1", "sha256", "sha512", "md5")
 _FEED_BYTES = 1 << 14
 _LONGEST_START = len(b"WARC/1.1\r\n")
-_LARGEST_HEADER = 1 << 26
+_USUAL_HEADER, _LARGEST_HEADER = 1 << 10, 1 << 26
+_MOST_STARTS_IN_HEADER = 8
 
 Archive = bytes | RangedBytes
 
@@ -104,11 +105,16 @@ def _next_start(data: Archive, first: int, last: int) -> int:
 
 
 def _head_at(data: Archive, start: int) -> bytes:
-    """Enough bytes to hold the header of a record, if one starts here."""
-    size = _FEED_BYTES
+    """Enough bytes to hold the header of a record, if one starts here.
+
+    The search gives up after a few more version lines, so a flood of them costs linear time.
+    """
+    size = _USUAL_HEADER
     while len(head := data[start : start + size]) == size < _LARGEST_HEADER:
         if _BLANK_LINE in head or not head.startswith(b"WARC/"):
             break
+        if len(_START.findall(head)) > _MOST_STARTS_IN_HEADER:
+            break
         size *= 4
     return head
 
@@ -143,10 +149,14 @@ def _record_at(data: Archive, start: int) -> tuple[int, list[Record]]:
     if not (header := _HEADER.match(_head_at(data, start))):
         raise _Damage("header")
     lines = re.sub(r"\r\n[ \t]+", " ", header[1].decode(errors="replace")).split("\r\n")[:-1]
-    named = (line.split(":", 1) for line in lines)
+    named = [line.split(":", 1) for line in lines]
     fields = {name.lower(): value.strip(" \t") for name, value in named}
     if not fields.keys() >= _MANDATORY or not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
         raise _Damage("header")
+    # A header that is cut off within a value runs on into the next one, and so has fields twice.
+    if len(named) > len(fields) and _START.search(header[1]):
+        if sum(name.lower() in _MANDATORY for name, _ in named) > len(_MANDATORY):
+            raise _Damage("header")
 
     stop = start + header.end() + int(fields["content-length"])
     if data[stop : stop + len(_BLANK_LINE)] != _BLANK_LINE:
