@@ -1,9 +1,10 @@
 """The few file operations that DataFrames lack, on any Hadoop file system."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cache, reduce
 
-from py4j.java_gateway import JavaClass, JavaObject
+from py4j.java_gateway import JavaObject, JVMView
 from pyspark.sql import SparkSession
 
 _FOLDERS_PER_GLOB = 100
@@ -14,12 +15,14 @@ def join(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
-def _java(spark: SparkSession, name: str) -> JavaClass:
-    return getattr(spark._jvm, name)
+@cache
+def _java(jvm: JVMView, *names: str) -> Callable[..., JavaObject]:
+    """A class, or a static method of one. Looking either up is a call to the JVM."""
+    return reduce(getattr, names, jvm)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     configuration = spark._jsparkSession.sessionState().newHadoopConf()
     return location.getFileSystem(configuration), location
 
@@ -49,19 +52,23 @@ def inside(spark: SparkSession, root: str, folders: Sequence[str]) -> list[str]:
     if not folders:
         return []
     system, _ = _locate(spark, root)
-    strings = _java(spark, "org.apache.commons.lang3.StringUtils")
-    wanted = strings.split("\0".join(join(root, folder) for folder in folders), "\0")
-    parents = _java(spark, "org.apache.hadoop.util.StringUtils").stringToPath(wanted)
-    listed = system.listStatus(parents)
-    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(listed)
-    found = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    split = _java(spark._jvm, "org.apache.commons.lang3.StringUtils", "split")
+    wanted = split("\0".join(join(root, folder) for folder in folders), "\0")
+    parents = _java(spark._jvm, "org.apache.hadoop.util.StringUtils", "stringToPath")(wanted)
     depth = folders[0].count("/") + 2 if folders[0] else 1
-    return sorted("/".join(path.split("/")[-depth:]) for path in found.split("\0") if path)
+    return _last_names(spark, system.listStatus(parents), depth)
 
 
 def children(spark: SparkSession, path: str) -> list[str]:
     """All names directly inside a folder, sorted; none if it is missing."""
-    return inside(spark, path, [""]) if exists(spark, path) else []
+    system, location = _locate(spark, path)
+    return _last_names(spark, system.listStatus(location), 1) if system.exists(location) else []
+
+
+def _last_names(spark: SparkSession, listed: JavaObject, depth: int) -> list[str]:
+    paths = _java(spark._jvm, "org.apache.hadoop.fs.FileUtil", "stat2Paths")(listed)
+    found = _java(spark._jvm, "scala.Predef", "genericWrapArray")(paths).mkString("\0")
+    return sorted("/".join(path.split("/")[-depth:]) for path in found.split("\0") if path)
 
 
 def globs(root: str, folders: Sequence[str]) -> list[str]:
@@ -109,7 +116,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that is not in use."""
     system, location = _locate(spark, source)
-    destination = _java(spark, "org.apache.hadoop.fs.Path")(target)
+    destination = _java(spark._jvm, "org.apache.hadoop.fs.Path")(target)
     if system.exists(destination) or not system.rename(location, destination):
         raise OSError(f"could not move {source} to {target}")
 
