@@ -1,6 +1,7 @@
 """Full rebuilds of the silver and gold layers."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from wickline.operators.features import daily_features, market_macro_features
 from wickline.operators.quality import screen_candles
 from wickline.plans.store import Store
 from wickline.sources.generations import PublishedTable
-from wickline.sources.layouts import Level
+from wickline.sources.layouts import Level, Sizing, bucket_count
 from wickline.sources.tables import Table
 from wickline.support import files
 from wickline.support.parallel import meanwhile
@@ -45,13 +46,22 @@ def publish_layers(store: Store, series: str = defaults.VOLATILITY_INDEX, **opti
     spark, candles, macro = store.spark, store.silver_candles(), store.silver_observations()
     with meanwhile(spark, lambda: rebuild_silver(spark, store.raw_observations(), macro)):
         rebuild_silver(spark, store.raw_candles(), candles)
-    observations = macro.select(spark, series_id=[series])
-    rebuild_gold(store, candles.read(spark), observations, series=series, **options)
+    gold_from_silver(store, series, **options)
 
 
-def rebuild_gold(store: Store, candles: DataFrame, observations: DataFrame, **options: Any) -> None:
-    """``publish_gold`` to the store's main gold table."""
-    publish_gold(candles, observations, store.gold(), **options)
+def gold_from_silver(store: Store, series: str = defaults.VOLATILITY_INDEX, **options: Any) -> None:
+    """Rebuild the main gold table. It has the ids of silver, and so takes its number of buckets."""
+    spark, silver = store.spark, store.silver_candles().current(store.spark)
+    inputs = silver.read(spark), store.silver_observations().select(spark, series_id=[series])
+    rebuild_gold(store, *inputs, n_buckets=bucket_count(silver.levels), series=series, **options)
+
+
+def rebuild_gold(
+    store: Store, candles: DataFrame, observations: DataFrame, n_buckets: int = 0, **options: Any
+) -> None:
+    """``publish_gold`` to the store's main gold table. Without ``n_buckets``, ids are counted."""
+    sizing = Sizing(least=n_buckets, most=n_buckets) if n_buckets else store.sizing
+    publish_gold(candles, observations, replace(store.gold(), sizing=sizing), **options)
 
 
 def publish_gold(

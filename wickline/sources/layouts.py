@@ -69,7 +69,8 @@ class Sizing:
         """The levels with enough buckets for the ids in ``rows``, which one sketch counts."""
         if not (hashed := [level.key for level in levels if level.n_buckets]):
             return levels
-        n_ids = rows.agg(F.approx_count_distinct(hashed[0], 0.1)).first()[0]
+        has_choice = self.least < self.most
+        n_ids = rows.agg(F.approx_count_distinct(hashed[0], 0.1)).first()[0] if has_choice else 0
         needed = max(min(math.ceil(n_ids / self.ids_per_bucket), self.most), self.least)
         return with_buckets(levels, math.ceil(needed / self.multiple_of) * self.multiple_of)
 
