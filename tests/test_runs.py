@@ -76,6 +76,22 @@ def test_a_new_day_rewrites_no_file_and_a_correction_one_bucket(spark, stocked,
     assert (spark.table(name).count(), closes[day(0)], closes[day(41)]) == (803, 9.0, 7.0)
 
 
+def test_a_gold_update_shows_its_new_month_under_the_raw_name(spark, stocked, monkeypatch):
+    layers.publish_layers(stocked)
+    silver, gold = (table.current(spark) for table in (stocked.silver_candles(), stocked.gold()))
+    assert silver.level_names[-1] == gold.level_names[-1]
+    name = stocked.name("raw_candles_1D")
+    catalog.register(spark, name, stocked.raw_candles())
+    assert spark.table(name).count() == 800
+    monkeypatch.setattr(catalog, "discover_partitions", stop)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(catalog, "show_landed", stop)
+        incremental.update_gold(stocked, bars(spark, "I3", {0: 9.0, 70: 6.0})[0])
+    incremental.update_gold(stocked, bars(spark, "I3", {0: 9.0, 70: 6.0})[0])
+    closes = dict(spark.table(name).where("inst_id = 'I3'").select("dt", "close").collect())
+    assert (len(closes), closes[day(0)], closes[day(70)]) == (41, 9.0, 6.0)
+
+
 def test_a_gold_update_reads_and_writes_only_the_bucket_of_its_batch(spark, stocked, monkeypatch):
     layers.publish_layers(stocked)
     before, opened, read = data_files(stocked.gold().path), [], PartitionedRows.read

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import samples
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, plan_of, rows_of
 from tests.samples import AWKWARD_IDS, candle, day, history
 from wickline.plans import layers
 from wickline.plans.ingest import land
@@ -55,6 +55,39 @@ def test_landing_replaces_only_the_days_in_the_batch(spark, tmp_path, layout):
         assert closes(spark, table) == rows_of(expected)
 
 
+@pytest.mark.parametrize("failing", ["append", "rewrite", "_publish"])
+def test_a_mixed_batch_is_completed_whichever_of_its_writes_fails(
+    spark, tmp_path, monkeypatch, failing
+):
+    def stopped(*_):
+        raise OSError("stopped")
+
+    table = table_at(tmp_path)
+    land(samples.candles(spark, history("A", [1, 2])), table, "inst_id")
+    batch = samples.candles(spark, history("A", [3, 4], first=1), history("A", [5], first=40))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Table, failing, stopped)
+        land(batch, table, "inst_id")
+    land(batch, table, "inst_id")
+    expected = {0: 1.0, 1: 3.0, 2: 4.0, 40: 5.0}
+    assert closes(spark, table) == rows_of([("A", day(n), close) for n, close in expected.items()])
+    # The added day of the corrected month went into that month's one new file.
+    assert sorted(file.parent.name for file in data_files(tmp_path)) == [
+        "month=2024-01",
+        "month=2024-02",
+    ]
+
+
+def test_a_comparison_hands_the_dates_of_its_batch_to_the_scan(spark, configure, tmp_path):
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    table = table_at(tmp_path)
+    table.overwrite(samples.candles(spark, history("A", [1] * 20)))
+    compared = table.compare(samples.candles(spark, history("A", [1, 1], 19)), ["inst_id", "dt"])
+    for pushed in (f"GreaterThanOrEqual(dt,{day(19)})", f"LessThanOrEqual(dt,{day(20)})"):
+        assert pushed in plan_of(compared)
+    assert table.tally(compared) == ({("2024-01",): 1}, {}, {("2024-01",): 1})
+
+
 def test_a_folder_per_key_and_day_holds_one_file_without_the_keys(spark, tmp_path):
     rows = [candle("A", 0, 1.0, ms) for ms in range(50)] + [
         candle("A", 1, 2.0), candle("A", 0, 1.0, dt=None)

@@ -54,7 +54,7 @@ def apply_candles(
     """
     keys, raw, gold = ["inst_id", "dt"], store.raw_candles(), store.gold()
     with staged(schemas.conform(bars, raw.schema), "bars") as batch:
-        raw = land_changes(store, batch, raw, store.landing_report(CANDLE_FEED, defaults.DAILY_BAR))
+        raw = land_changes(store, CANDLE_FEED, batch, raw, defaults.DAILY_BAR)
         affected = features_after_change(
             raw.covering, batch, _macro_values(store, series), series=series, rows=rows
         )

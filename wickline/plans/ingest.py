@@ -4,6 +4,7 @@ import logging
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from wickline.sources import catalog, responses
 from wickline.sources.candle_feed import CANDLE_FEED, of_width
 from wickline.sources.observation_feed import OBSERVATION_FEED
 from wickline.sources.responses import Feed
-from wickline.sources.tables import Table
+from wickline.sources.tables import Outcomes, Table
 from wickline.support.parallel import meanwhile
 from wickline.support.scratch import cached, materialize, staged
 
@@ -81,25 +82,29 @@ def land(rows: DataFrame, table: Table, key: str) -> None:
 
 def land_changes(
     store: Store,
+    feed: Feed,
     batch: DataFrame,
     table: Table,
-    report: Table,
-    announce: Callable[[Counter], None] = lambda outcomes: None,
+    *bar: str,
+    announce: Callable[[Outcomes], None] = lambda outcomes: None,
 ) -> Table:
     """Land what is news in ``batch``, a cheap read, and return the table as it is then stored.
 
     Services repeat long histories in every response, so most of a batch is usually no news. Before
-    anything is landed, ``report`` gets each key-day's outcome and ``announce`` their counts.
+    anything is landed, the store's landing report gets each key-day's outcome and ``announce``
+    their counts. If the table is registered, its name shows the batch afterwards.
     """
-    spark, keys = store.spark, report.schema.names[:2]
+    spark, keys, report = store.spark, [feed.key, "dt"], store.landing_report(feed, *bar)
     table.finish_interrupted(spark)
     if not table.has_folders(spark):
         table = table.sized_for(batch, store.sizing)
     report.overwrite(table.compare(batch, keys))
     compared = report.read(spark)
-    outcomes = Counter(dict(compared.groupBy("outcome").count().collect()))
+    outcomes = table.tally(compared)
     announce(outcomes)
     table.apply(batch, keys, compared, outcomes)
+    # Unchanged days count too, since a stopped attempt may have landed them without showing them.
+    catalog.show_landed(spark, store.raw_name(feed, *bar), table, chain(*outcomes))
     return table
 
 
@@ -118,12 +123,11 @@ def ingest(
     Faulty responses go to quarantine, and the store's landing report gets the rows per key and day.
     If the table is registered, its name shows the batch. ``note`` is told the intake first.
     """
-    keys, verdicts, report = [feed.key, "dt"], Counter(), store.landing_report(feed, *bar)
+    keys, verdicts = [feed.key, "dt"], Counter()
 
-    def announce(days: Counter) -> None:
+    def announce(outcomes: Outcomes) -> None:
         n_rejected = verdicts.total() - sum(verdicts[name] for name in responses.SOUND_VERDICTS)
-        counts = (days[outcome] for outcome in ("added", "changed", "unchanged"))
-        intake = Intake(verdicts.total(), n_rejected, *counts)
+        intake = Intake(verdicts.total(), n_rejected, *(sum(days.values()) for days in outcomes))
         log.info("%s: %s", feed.name, intake)
         if note:
             note(feed, intake)
@@ -132,9 +136,7 @@ def ingest(
     with screened(feed, payloads, quarantine, strict=strict, verdicts=verdicts) as inspected:
         newest = responses.newest_response(with_keys(feed.rows(inspected), keys), keys)
         with staged(schemas.conform(newest, table.schema), "batch") as batch:
-            table = land_changes(store, batch, table, report, announce)
-            catalog.show_landed(store.raw_name(feed, *bar), table, batch)
-    return table
+            return land_changes(store, feed, batch, table, *bar, announce=announce)
 
 
 def ingest_candles(

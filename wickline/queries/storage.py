@@ -60,7 +60,7 @@ def register_raw_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     before = materialize(counts, "rows-before")
 
     ingest.land(candles.where(is_latest), raw, "inst_id")
-    catalog.show_landed(name, raw, candles.where(is_latest))
+    catalog.show_landed(spark, name, raw, raw.homes_of(candles.where(is_latest)))
     return (
         catalog.read_named(spark, name, raw)
         .groupBy("inst_id")

@@ -7,12 +7,12 @@ once is a view over *parts*: external tables that never change once they are dec
 import hashlib
 import json
 import re
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField
 
-from wickline.sources.scans import EMPTY_VALUE, PartitionedRows, values_of
+from wickline.sources.scans import EMPTY_VALUE, FolderValues, PartitionedRows, values_of
 from wickline.support import files
 
 _PARTITIONS_AT_ONCE = 1000
@@ -82,15 +82,16 @@ def register(spark: SparkSession, name: str, table: PartitionedRows) -> None:
         spark.catalog.refreshTable(quote_name(name))
 
 
-def show_landed(name: str, table: PartitionedRows, batch: DataFrame) -> None:
+def show_landed(
+    spark: SparkSession, name: str, table: PartitionedRows, homes: Iterable[FolderValues]
+) -> None:
     """If the table has this name, make a landed batch visible by adding just its folders."""
-    spark = batch.sparkSession
     if not spark.catalog.tableExists(quote_name(name)):
         return
     if not _is_declared(spark, name, table):
         register(spark, name, table)
         return
-    add_partitions(spark, name, table, dict.fromkeys(table.folders_touched_by(batch), table.path))
+    add_partitions(spark, name, table, dict.fromkeys(table.folders_with(spark, homes), table.path))
     spark.catalog.refreshTable(quote_name(name))
 
 

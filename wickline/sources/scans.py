@@ -1,6 +1,6 @@
 """Reading a tree of partition folders. Only the branches that a reader needs are listed."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -110,24 +110,39 @@ class PartitionedRows:
         self._require_levels()
         return self._folders_within(spark, None, {"": (start, end)})
 
+    def homes_of(self, batch: DataFrame) -> list[FolderValues]:
+        """The partition values of each folder that rows of ``batch`` belong in."""
+        self._require_levels()
+        return batch.select(*(level.text() for level in self.levels)).distinct().collect()
+
     def folders_touched_by(self, batch: DataFrame) -> list[str]:
         """The existing folders that rows of ``batch`` belong in."""
-        self._require_levels()
-        touched = batch.select(*(level.text() for level in self.levels)).distinct().collect()
+        return self.folders_with(batch.sparkSession, self.homes_of(batch))
+
+    def folders_with(self, spark: SparkSession, homes: Iterable[FolderValues]) -> list[str]:
+        """The existing folders whose partition values are among ``homes``."""
         depths = range(1, len(self.levels) + 1)
-        wanted = {values[:depth] for values in touched for depth in depths}
-        return self.folders(batch.sparkSession, wanted.__contains__)
+        wanted = {values[:depth] for values in homes for depth in depths}
+        return self.folders(spark, wanted.__contains__)
 
     def compare(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Each key of ``batch`` with its ``n_rows`` there, and the ``outcome`` of landing it.
 
         That is ``added`` if the table lacks the key, ``unchanged`` if it holds exactly these rows,
-        copy for copy, and else ``changed``. Only the folders of the batch are read.
+        copy for copy, and else ``changed``. Only the folders of the batch are read. Where ``dt`` is
+        a key, the scan also gets the batch's range of dates, and skips the files of other days.
         """
-        if not (folders := self.folders_touched_by(batch)):
+        self._require_levels()
+        spark, day = batch.sparkSession, F.unix_date("dt") if "dt" in keys else F.lit(None)
+        by_folder = batch.groupBy(*(level.text() for level in self.levels))
+        spans = by_folder.agg(F.min(day), F.max(day)).collect()
+        if not (folders := self.folders_with(spark, (span[:-2] for span in spans))):
             counted = batch.groupBy(*keys).agg(F.count("*").alias("n_rows"))
             return counted.withColumn("outcome", F.lit("added"))
-        stored = self.read(batch.sparkSession, folders)
+        stored = self.read(spark, folders)
+        if days := [number for span in spans for number in span[-2:] if number is not None]:
+            edges = (F.date_from_unix_date(F.lit(edge(days))) for edge in (min, max))
+            stored = stored.where(F.col("dt").between(*edges))
         stored = stored.join(batch.select(*keys).distinct(), list(keys), "left_semi")
         fetched = schemas.conform(batch, self.schema).withColumn("_is_new", F.lit(True))
         both = fetched.unionByName(stored.withColumn("_is_new", F.lit(False)))

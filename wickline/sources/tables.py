@@ -12,18 +12,20 @@ at a time.
 import json
 import secrets
 import uuid
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, replace
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from wickline import schemas
 from wickline.sources.layouts import Sizing
-from wickline.sources.scans import PartitionedRows, stored_level_names
+from wickline.sources.scans import FolderValues, PartitionedRows, stored_level_names
 from wickline.support import files
+from wickline.support.parallel import meanwhile
 from wickline.support.scratch import staged
 from wickline.support.skew import count_copies, spread
 
@@ -38,6 +40,14 @@ _ROWS = "rows"
 _COPIES_AT_ONCE = 100_000
 
 
+class Outcomes(NamedTuple):
+    """What landing a batch does: for each outcome, its number of keys in each folder."""
+
+    added: Mapping[FolderValues, int]
+    changed: Mapping[FolderValues, int]
+    unchanged: Mapping[FolderValues, int]
+
+
 @dataclass(frozen=True)
 class Table(PartitionedRows):
     """Partitioned rows that can be written."""
@@ -129,30 +139,50 @@ class Table(PartitionedRows):
             staged(schemas.conform(batch, self.schema), "batch") as batch,
             staged(self.compare(batch, keys), "outcomes") as compared,
         ):
-            outcomes = [row.outcome for row in compared.select("outcome").distinct().collect()]
-            self.apply(batch, keys, compared, outcomes)
+            self.apply(batch, keys, compared, self.tally(compared))
+
+    def tally(self, compared: DataFrame) -> Outcomes:
+        """Count a result of ``compare`` by outcome and folder."""
+        counts = {outcome: {} for outcome in Outcomes._fields}
+        by_folder = compared.groupBy("outcome", *(level.text() for level in self.levels))
+        for outcome, *home, n_keys in by_folder.count().collect():
+            counts[outcome][tuple(home)] = n_keys
+        return Outcomes(**counts)
 
     def apply(
-        self, batch: DataFrame, keys: Sequence[str], compared: DataFrame, outcomes: Collection[str]
+        self, batch: DataFrame, keys: Sequence[str], compared: DataFrame, outcomes: Outcomes
     ) -> None:
-        """Land a batch, given its stored result of ``compare`` and the ``outcomes`` in that.
+        """Land a batch, given its stored result of ``compare`` and the ``tally`` of that.
 
-        Changed keys rewrite their own folders. Added keys go into new files and touch no other,
-        and unchanged keys cost nothing. After a stop, comparing and applying again completes it.
+        A folder with a changed key is rewritten, and takes its added keys in with it. Meanwhile,
+        all other added keys go into new files and touch no stored one. Unchanged keys cost nothing.
+        After a stop, comparing and applying again completes it.
         """
-
-        def news(*wanted: str) -> tuple[DataFrame, DataFrame]:
-            chosen = compared.where(F.col("outcome").isin(*wanted)).select(*keys)
-            return batch.join(chosen, list(keys), "left_semi"), chosen
-
+        spark, keys = batch.sparkSession, list(keys)
+        news = compared.where(F.col("outcome") != "unchanged").select(*keys)
         if set(keys) == set(self.level_names):
-            self.replace(news("added", "changed")[0], keys)
+            self.replace(batch.join(news, keys, "left_semi"), keys)
             return
-        if "changed" in outcomes:
-            rows, touched = news("changed")
-            self.replace(rows, keys, touched)
-        if "added" in outcomes:
-            self.append(batch if len(outcomes) == 1 else news("added")[0])
+        if not outcomes.changed:
+            if outcomes.added:
+                self.append(batch.join(news, keys, "left_semi") if outcomes.unchanged else batch)
+            return
+
+        home = F.concat_ws("/", *(level.text() for level in self.levels))
+        is_rewritten = home.isin(["/".join(values) for values in outcomes.changed])
+
+        def corrected(stored: DataFrame) -> DataFrame:
+            chosen = news.where(is_rewritten)
+            kept = stored.join(chosen, keys, "left_anti")
+            return kept.unionByName(batch.join(chosen, keys, "left_semi"))
+
+        def append_elsewhere() -> None:
+            if outcomes.added.keys() - outcomes.changed.keys():
+                self.append(batch.join(news.where(~is_rewritten), keys, "left_semi"))
+
+        folders = self.folders_with(spark, outcomes.changed)
+        with meanwhile(spark, append_elsewhere):
+            self.rewrite(spark, folders, corrected)
 
     def merge(
         self,
