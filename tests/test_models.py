@@ -261,3 +261,20 @@ def test_nowcasts_beat_the_last_known_figure_and_ignore_later_publications(spark
     assert on_the_eve["nowcast"].to_dict() == pytest.approx(
         full["nowcast"][: len(on_the_eve)].to_dict()
     )
+
+
+@pytest.mark.parametrize("merges_partitions", [True, False])
+def test_nowcasts_are_the_same_when_tables_are_too_large_to_broadcast(
+    spark, vintages, configure, merges_partitions
+):
+    candles = samples.candles(spark, from_returns("A", [0.01, -0.02] * 50, first=-300))
+    versions = samples.frame(spark, vintages, schemas.OBSERVATIONS)
+    expected = nowcast.nowcast(versions, candles, ["FAST"]).collect()
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.coalescePartitions.enabled": merges_partitions,
+        }
+    )
+    assert len(expected) == 71
+    assert_same_rows(nowcast.nowcast(versions, candles, ["FAST"]), list(map(tuple, expected)))

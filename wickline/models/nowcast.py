@@ -58,7 +58,7 @@ def nowcast(
     span = published.agg(F.min("released_on"), F.date_add(F.max("released_on"), 1)).first()
     first_day, today = (date_literal(day or EPOCH) for day in span)
 
-    targets = _targets(releases, today)
+    targets = materialize(_targets(releases, today), "targets")
     of_targets = vintages.join(targets, "series_id", "left_semi")
     bases = latest_known(of_targets, first_day, today).select(
         "series_id",
@@ -96,17 +96,20 @@ def _targets(releases: DataFrame, today: Column) -> DataFrame:
         .where(F.col("months").isin(1, 3))
         .withColumn("months", F.col("months").cast("int"))
     )
-    released = slow.select(
-        "series_id",
+    released = F.struct(
         F.col("dt").alias("period"),
-        "months",
         F.col("released_on").alias("as_of"),
         F.col("first_value").alias("first_release"),
     )
-    coming = slow.where("is_last").select(
-        "series_id", F.add_months("dt", "months").alias("period"), "months", today.alias("as_of")
+    coming = F.struct(
+        F.add_months("dt", "months").alias("period"),
+        today.alias("as_of"),
+        F.lit(None).cast("double").alias("first_release"),
     )
-    return released.unionByName(coming, allowMissingColumns=True)
+    # Both come from one pass. Spark 4.1 takes a union of two branches that are shuffled by series
+    # for one such shuffle, and a join on it fails once adaptive execution has changed a branch.
+    periods = F.when(F.col("is_last"), F.array(released, coming)).otherwise(F.array(released))
+    return slow.select("series_id", "months", F.inline(periods))
 
 
 def _market_vintages(candles: DataFrame) -> DataFrame:
