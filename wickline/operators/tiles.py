@@ -6,17 +6,20 @@ that may miss a few pairs first narrow them down by random-hyperplane hashing (C
 which puts alike histories in one bucket; a crowded bucket is cut into blocks in turn, so nothing is
 capped.
 
+A task holds its two blocks once, as they arrived, and the matrices of one pair of tiles. More
+instruments therefore make more tasks, and no larger ones.
+
 Histories are rows of ``inst_id`` and the arrays ``day`` and ``value``.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from itertools import combinations_with_replacement, product
+from functools import reduce
+from itertools import combinations_with_replacement, pairwise, product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +29,10 @@ from wickline.support.skew import broadcast_if_small, spread
 TILE_SIZE = 1024
 TILES_PER_BLOCK = 4
 
+# The sums for a pair of tiles are worked out for this many instruments of the left one at a time.
+_STRIP_ROWS = 128
+# Histories without groups are cut for the sake of idle cores, down to this share of a tile.
+_SMALLEST_BLOCK = 0.25
 # Below this share of the squared values, a variance is what rounding left of a constant.
 _CONSTANT = 1e-12
 # Hashing looks at values as they are and with those beyond this many median deviations cut back.
@@ -66,9 +73,15 @@ def compare_all(
     """
     groups_or_all = [*groups, "everything"]
     histories = histories.withColumn("everything", F.lit(True))
+    n_blocks = F.ceil(F.count("*") / (tile_size * TILES_PER_BLOCK))
+    if not groups:
+        n_cores = histories.sparkSession.sparkContext.defaultParallelism
+        for_all_cores = math.ceil(math.sqrt(2 * n_cores))
+        most = F.floor(F.count("*") / (tile_size * _SMALLEST_BLOCK))
+        n_blocks = F.greatest(n_blocks, F.least(most, F.lit(for_all_cores)))
     crowded = (
         histories.groupBy(*groups_or_all)
-        .agg(F.ceil(F.count("*") / (tile_size * TILES_PER_BLOCK)).alias("n_blocks"))
+        .agg(n_blocks.alias("n_blocks"))
         .where(F.col("n_blocks") > 1)
     )
     crowded = broadcast_if_small(materialize(crowded, "crowded-groups"))
@@ -93,6 +106,8 @@ def compare_all(
         results = []
         for left, right in _pairs_of_tiles(rows, tile_size, min_days):
             found = compare(left, right)
+            # Else these matrices would stay while those of the next pair are filled.
+            del left, right
             count = len(next(iter(found.values())))
             columns = {name: pa.repeat(rows[name][0], count) for name in groups}
             for name, values in found.items():
@@ -139,66 +154,87 @@ def correlated_pairs(
     left: Tile, right: Tile, min_days: int, min_correlation: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Row numbers, common days and Pearson correlation over those days, for the pairs that pass."""
-    n_days = left.present @ right.present.T
-    divisor = np.maximum(n_days, 1)
-    sum_left, sum_right = left.values @ right.present.T, left.present @ right.values.T
-    squares_left = left.values**2 @ right.present.T
-    squares_right = left.present @ (right.values**2).T
-    spread_left = squares_left - sum_left**2 / divisor
-    spread_right = squares_right - sum_right**2 / divisor
-    usable = (
-        (n_days >= min_days)
-        & (spread_left > _CONSTANT * squares_left)
-        & (spread_right > _CONSTANT * squares_right)
-    )
-    if left is right:
-        usable = np.triu(usable, 1)
-    joint = left.values @ right.values.T - sum_left * sum_right / divisor
-    correlations = joint / np.sqrt(np.where(usable, spread_left * spread_right, 1.0))
-    a, b = np.nonzero(usable & (correlations >= min_correlation))
-    return a, b, n_days[a, b].astype(np.int64), np.minimum(correlations[a, b], 1.0)
+    squares, found = right.values**2, []
+    for at in range(0, max(len(left.ids), 1), _STRIP_ROWS):
+        strip = left.take(slice(at, at + _STRIP_ROWS))
+        n_days = strip.present @ right.present.T
+        divisor = np.maximum(n_days, 1)
+        sum_left, sum_right = strip.values @ right.present.T, strip.present @ right.values.T
+        squares_left = strip.values**2 @ right.present.T
+        squares_right = strip.present @ squares.T
+        spread_left = squares_left - sum_left**2 / divisor
+        spread_right = squares_right - sum_right**2 / divisor
+        usable = (
+            (n_days >= min_days)
+            & (spread_left > _CONSTANT * squares_left)
+            & (spread_right > _CONSTANT * squares_right)
+        )
+        if left is right:
+            usable = np.triu(usable, at + 1)
+        joint = strip.values @ right.values.T - sum_left * sum_right / divisor
+        correlations = joint / np.sqrt(np.where(usable, spread_left * spread_right, 1.0))
+        a, b = np.nonzero(usable & (correlations >= min_correlation))
+        found.append((at + a, b, n_days[a, b].astype(np.int64), np.minimum(correlations[a, b], 1)))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def _pairs_of_tiles(rows: pa.Table, tile_size: int, min_days: int) -> Iterator[tuple[Tile, Tile]]:
-    """The pairs of tiles between two blocks, or within one, that can share ``min_days``."""
-    rows, blocks = rows.sort_by([("first", "ascending"), ("last", "ascending")]), []
+    """The pairs of tiles between two blocks, or within one, that can share ``min_days``.
+
+    Until it is compared, a tile is only its row numbers, so the histories are never copied.
+    """
+    ids, first, last, home = (
+        rows[name].to_numpy() for name in ("inst_id", "first", "last", "block")
+    )
+    days, values = (_views(rows[name].chunks) for name in ("day", "value"))
+
+    def to_tiles(left: np.ndarray, right: np.ndarray) -> tuple[Tile, Tile]:
+        chosen = left if left is right else np.concatenate([left, right])
+        matrices = _to_matrix([days[row] for row in chosen], [values[row] for row in chosen])
+        both = Tile(ids[chosen], *matrices)
+        if left is right:
+            return both, both
+        return both.take(slice(len(left))), both.take(slice(len(left), None))
+
+    by_start, blocks = np.lexsort((last, first)), []
     for number in {rows["low"][0].as_py(), rows["high"][0].as_py()}:
-        block = rows.filter(pc.equal(rows["block"], number))
-        blocks.append([block.slice(at, tile_size) for at in range(0, len(block), tile_size)])
+        block = by_start[home[by_start] == number]
+        blocks.append([block[at : at + tile_size] for at in range(0, len(block), tile_size)])
     pairs = product(*blocks) if len(blocks) == 2 else combinations_with_replacement(blocks[0], 2)
-    for left, right in pairs:
-        first = max(tile["first"][0].as_py() for tile in (left, right))
-        last = min(pc.max(tile["last"]).as_py() for tile in (left, right))
-        if last - first + 1 < min_days:
-            continue
-        if left is right:
-            yield (_to_tile(left),) * 2
-        else:
-            both = _to_tile(pa.concat_tables([left, right]))
-            yield both.take(slice(len(left))), both.take(slice(len(left), None))
+    for pair in pairs:
+        shared = min(last[tile].max() for tile in pair) - max(first[tile[0]] for tile in pair) + 1
+        if shared >= min_days:
+            yield to_tiles(*pair)
+
 
+def _views(chunks: Sequence[pa.Array]) -> list[np.ndarray]:
+    """Each list of a column as an array that shares its memory."""
+    views = []
+    for chunk in chunks:
+        flat, ends = chunk.values.to_numpy(), chunk.offsets.to_pylist()
+        views += [flat[start:end] for start, end in pairwise(ends)]
+    return views
 
-def _to_matrix(days: pa.Array, values: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+
+def _to_matrix(
+    days: Sequence[np.ndarray], values: Sequence[np.ndarray]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The days that occur, and a matrix of values and one of presence with a column for each."""
-    calendar, column = np.unique(days.flatten().to_numpy(), return_inverse=True)
-    row = np.repeat(np.arange(len(days)), days.value_lengths().to_numpy())
+    strips = (days[at : at + _STRIP_ROWS] for at in range(0, len(days), _STRIP_ROWS))
+    calendar = reduce(np.union1d, (np.concatenate(strip) for strip in strips), days[0][:0])
     matrix, present = np.zeros((2, len(days), len(calendar)))
-    matrix[row, column] = values.flatten().to_numpy()
-    present[row, column] = 1.0
+    for row, (own_days, own_values) in enumerate(zip(days, values)):
+        columns = calendar.searchsorted(own_days)
+        matrix[row, columns], present[row, columns] = own_values, 1.0
     return calendar, matrix, present
 
 
-def _to_tile(rows: pa.Table) -> Tile:
-    matrices = _to_matrix(rows["day"].combine_chunks(), rows["value"].combine_chunks())
-    return Tile(rows["inst_id"].to_numpy(), *matrices)
-
-
 def _hash_buckets(days: pa.Array, values: pa.Array, n_tables: int, n_bits: int) -> pa.Array:
     """Two buckets per table: one for the history as it is, one with its outliers cut back.
 
     One bad print decides a pair's correlation if both have that day, and must not if one lacks it.
     """
-    calendar, matrix, present = _to_matrix(days, values)
+    calendar, matrix, present = _to_matrix(_views([days]), _views([values]))
     # Each day seeds its own coordinates, so that all tasks use the same hyperplanes.
     planes = np.stack(
         [
