@@ -1,17 +1,22 @@
 """Incremental runs: equal to full rebuilds, and writing only what their sources changed."""
 
 from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from tests import samples
-from tests.compare import assert_same_rows
-from tests.samples import bar, candle_response, history, observation_response
+from tests.compare import assert_same_rows, rows_of
+from tests.samples import bar, candle, candle_response, day, history, observation_response
 from tests.test_runs import bars, data_files, named_rows, responses
 from wickline.operators.features import market_macro_features
 from wickline.plans import following, ingest, layers
 from wickline.plans.refresh import refresh
 from wickline.plans.rollback import LaterBuildPublished, roll_back
+from wickline.plans.store import Store
+from wickline.queries.runs import daily_run_ledger
+from wickline.sources.layouts import bucket_count
 
 
 def stock(store):
@@ -79,3 +84,65 @@ def test_silver_follows_raw_with_other_buckets_and_gold_loses_removed_days(
     assert silver.current(spark).updates
     assert_same_rows(silver.read_by_name(spark), raw.read(spark))
     assert store.gold().read_by_name(spark).where("inst_id = 'I3'").count() == 1
+
+
+def test_the_ledger_query_builds_silver_candles_and_gold_only_once(spark, store, tmp_path):
+    stock(store)
+    fetched = [candle_response(1, "I3", [bar(100, 4)], hour=1)]
+    fetched.append(candle_response(2, "I3", [bar(25, 9)], hour=25))
+    revised = [observation_response(1, "VIXCLS", [(100, "15")], hour=25)]
+    tables = {
+        "daily_candles": store.raw_candles().read(spark),
+        "macro_observations": store.raw_observations().read(spark),
+    }
+    tables["candle_payloads"], tables["observation_payloads"] = responses(spark, fetched, revised)
+    for name, rows in tables.items():
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+
+    entered = daily_run_ledger(spark, str(tmp_path))
+    assert [row[1:] for row in rows_of(entered)] == [
+        (1, 0, 1, 0, 0, 0, 1601, day(0), day(100), 1585),
+        (2, 0, 0, 1, 1, 0, 1601, day(0), day(100), 1584),
+    ]
+    root = Path(urlparse(entered.inputFiles()[0]).path).parents[3]
+    left = Store(spark, str(root), f"{store.database}_left")
+    silver, gold = (table.history(spark, 2) for table in (left.silver_candles(), left.gold()))
+    assert silver[0].build == silver[1].build and gold[0].build == gold[1].build
+    assert [name.split("/")[0] for name in silver[0].updates] == ["month=2024-01"]
+    left.point_names()
+    assert_equals_a_rebuild(left)
+
+
+def test_a_revised_macro_value_recomputes_no_volatility(spark, store, monkeypatch):
+    store = replace(store, ids_per_bucket=1, series_per_bucket=100)
+    repeats = [candle("A", 1, 2.0)] * 3 + [candle("B", 1, 5.0) | {"inst_id": None}]
+    candles = samples.candles(spark, *(history(name, [1, 2, 4]) for name in "AB"), repeats)
+    others = samples.observations(spark, [(0, 1.0)]).drop("series_id")
+    others = others.crossJoin(spark.range(8).selectExpr("string(id) AS series_id"))
+    macro = samples.observations(spark, [(0, 14.0), (1, 15.0), (1, 15.0)]).unionByName(others)
+    layers.import_history(store, candles, macro)
+    assert bucket_count(store.raw_observations().levels) == 2
+    refresh(store, *responses(spark), incremental=True)
+    built, recompute, changed = store.gold().current(spark), following.features_after_change, []
+
+    def watched(candles, changes, *args, **options):
+        changed.extend(rows_of(changes.select("inst_id", "dt")))
+        return recompute(candles, changes, *args, **options)
+
+    monkeypatch.setattr(following, "features_after_change", watched)
+    revised = [observation_response(1, "VIXCLS", [(1, "16"), (2, "17"), (2, "17")])]
+    ingest.ingest_observations(store, responses(spark, [], revised)[1])
+    following.follow_raw(spark, store.raw_observations(), store.silver_observations())
+    following.follow_silver(store)
+    assert not changed and store.gold().current(spark).build == built.build
+    assert_equals_a_rebuild(store)
+
+
+@pytest.mark.parametrize("dt", [None, day(-300)])
+def test_a_candle_that_is_not_dated_by_its_start_counts_in_its_place(spark, store, dt):
+    histories = (history(f"I{n}", [1.0 + offset % 3 for offset in range(100)]) for n in range(4))
+    candles = samples.candles(spark, *histories, [candle("I3", 99, 7.0, 1, dt=dt)])
+    layers.import_history(store, candles, samples.observations(spark, [(0, 14.0)]))
+    refresh(store, *responses(spark), incremental=True)
+    refresh(store, *bars(spark, "I3", {100: 9.0}), incremental=True)
+    assert_equals_a_rebuild(store)

@@ -19,7 +19,7 @@ from wickline.sources.layouts import LAYOUTS
 from wickline.sources.tables import Table
 from wickline.support import files
 from wickline.support.scratch import Workspace
-from wickline.support.skew import GROUP_ROWS_SETTING
+from wickline.support.skew import BROADCAST_ROWS_SETTING, GROUP_ROWS_SETTING
 
 
 def table_at(path: Path, layout: str = "month") -> Table:
@@ -304,3 +304,39 @@ def test_overlapping_workspaces_leave_the_session_as_it_was(spark):
     assert spark.conf.get(setting) == "true"
     second.__exit__()
     assert spark.conf.get(setting) == before
+
+
+def test_a_batch_too_large_to_broadcast_is_compared_without_shuffling_the_table(
+    spark, configure, tmp_path
+):
+    configure({BROADCAST_ROWS_SETTING: 10, "spark.sql.autoBroadcastJoinThreshold": -1})
+    table, epoch = table_at(tmp_path, "year_bucket"), -19_723
+    offsets = range(epoch - 70, epoch + 70)
+    stored = [candle(name, offset, 1.0) for name in "AB" for offset in offsets]
+    table.overwrite(samples.candles(spark, stored))
+    batch = samples.candles(spark, [candle("A", offset, 2.0) for offset in offsets[::3]])
+    assert "SortMergeJoin" not in plan_of(table.compare(batch, ["inst_id", "dt"]))
+    land(batch, table, "inst_id")
+    assert closes(spark, table) == rows_of([
+        (name, day(offset), 2.0 if name == "A" and offset in offsets[::3] else 1.0)
+        for name in "AB"
+        for offset in offsets
+    ])
+
+
+def test_listing_tasks_do_not_grow_with_the_folders(spark, tmp_path):
+    context, table = spark.sparkContext, table_at(tmp_path, "key")
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before, tracker = spark.conf.get(setting), context.statusTracker()
+    for number in range(40 + context.defaultParallelism):
+        (tmp_path / f"inst_id={number}").mkdir()
+    context.setLocalProperty("spark.jobGroup.id", str(tmp_path))
+    try:
+        table.read(spark, table.folders(spark))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    (job,) = tracker.getJobIdsForGroup(str(tmp_path))
+    (stage,) = tracker.getJobInfo(job).stageIds
+    assert tracker.getStageInfo(stage).numTasks == context.defaultParallelism
+    assert spark.conf.get(setting) == before

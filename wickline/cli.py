@@ -42,7 +42,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _store(spark: SparkSession, args: Arguments) -> Store:
     layouts = args.daily_layout, args.intraday_layout, args.observation_layout
     others = args.buckets, args.live_layout, args.ids_per_bucket
-    return Store(spark, args.root, args.database, *layouts, *others)
+    followed = args.series_per_bucket, args.silver_period
+    return Store(spark, args.root, args.database, *layouts, *others, *followed)
 
 
 def _responses(spark: SparkSession, args: Arguments, feed: Feed, path: str) -> DataFrame:
@@ -211,6 +212,8 @@ def _parser() -> argparse.ArgumentParser:
     store.add_argument("--live-layout", choices=LIVE_LAYOUTS, default=Store.live_layout)
     store.add_argument("--buckets", type=int, default=Store.n_buckets, help="of a stream's tables")
     store.add_argument("--ids-per-bucket", type=int, default=Store.ids_per_bucket)
+    store.add_argument("--series-per-bucket", type=int, help="by default --ids-per-bucket")
+    store.add_argument("--silver-period", choices=("year", "month"), help="of silver candles")
 
     saved = argparse.ArgumentParser(add_help=False)
     saved.add_argument(

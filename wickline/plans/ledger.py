@@ -29,6 +29,9 @@ LEDGER = schemas.schema_of(
     **{field.name: field.dataType for field in QUALITY_REPORT},
 )
 
+# The settings of a ``Store`` under which incremental runs have the least to rewrite.
+STORE_SETTINGS = {"silver_period": "month", "series_per_bucket": 4096}
+
 
 def ledger_table(store: Store) -> Table:
     """One row per finished day: what its run took in, and the quality of the gold it published."""
@@ -52,7 +55,9 @@ def run_day(
     """
     run, is_due = Run(store, run_dt.isoformat()), _fetched_on(run_dt)
     payloads = candle_payloads.where(is_due), observation_payloads.where(is_due)
-    refresh(store, *payloads, series=series, rows=rows, run_id=run.run_id, incremental=incremental)
+    is_resumed = bool(run.finished_stages())
+    options = {"series": series, "rows": rows, "run_id": run.run_id, "incremental": incremental}
+    latest_report = refresh(store, *payloads, **options)
 
     def enter() -> None:
         candles, macro = (Intake(**run.noted(f.name)) for f in (CANDLE_FEED, OBSERVATION_FEED))
@@ -64,7 +69,10 @@ def run_day(
             "macro_days_added": macro.days_added,
             "macro_days_replaced": macro.days_changed + macro.days_unchanged,
         }
-        report = quality_report(store.gold().made_by(store.spark, run.run_id).read(store.spark))
+        report = latest_report
+        if is_resumed:
+            # Other jobs may have changed gold and its report since this run published them.
+            report = quality_report(store.gold().made_by(store.spark, run.run_id).read(store.spark))
         row = report.withColumns({name: F.lit(figure) for name, figure in figures.items()})
         ledger_table(store).replace(row.withColumn("run_dt", date_literal(run_dt)), ["run_dt"])
 

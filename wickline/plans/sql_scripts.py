@@ -92,8 +92,8 @@ def run_scripts(
     @cache
     def n_buckets(name: str) -> int:
         source = raw["raw_observations" if name == "silver_observations" else "raw_candles"]
-        levels = published[name].levels
-        return bucket_count(levels and store.sizing.fit(levels, source.read(spark)))
+        levels, sizing = published[name].levels, published[name].sizing
+        return bucket_count(levels and sizing.fit(levels, source.read(spark)))
 
     for table in raw.values():
         table.finish_interrupted(spark)

@@ -23,8 +23,8 @@ _LANDED = f"{sql.landed_candles('daily_candles', '1D')}, {sql.LANDED_OBSERVATION
 
 def daily_run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ledger after one run for each day on which responses were fetched."""
-    store = store_with(*exported_history(spark, data_dir))
-    ledger.catch_up(store, *exported_payloads(spark, data_dir))
+    store = store_with(*exported_history(spark, data_dir), **ledger.STORE_SETTINGS)
+    ledger.catch_up(store, *exported_payloads(spark, data_dir), incremental=True)
     return ledger.ledger_table(store).read(spark)
 
 
